@@ -1,5 +1,7 @@
 """Jobs that score and decide new applications in batches."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.config import BatchRule, LimitPolicy
@@ -22,7 +24,7 @@ from loanloom.operators.lookup import attach_thresholds
 from loanloom.operators.policies import batch_policies
 from loanloom.operators.portfolio import BASELINE
 from loanloom.schema import FEATURES, require_columns
-from loanloom.session import checkpoint
+from loanloom.session import checkpoint, run_together
 from loanloom.sources.policy_pack import read_policy_pack
 from loanloom.sources.readers import scan_lines, scan_table, scan_typed, type_known_columns
 from loanloom.sources.writers import write_csv, write_json_report
@@ -57,10 +59,7 @@ def apply_policy(
         policies = batch_policies(scan_typed(spark, batches), scan_typed(spark, policy_files), use_frozen)
     elif policy_pack:
         policies = read_policy_pack(spark, policy_pack, use_frozen)
-    granted = decide_and_grant(scored, policies, rule, policy)
-    write_csv(granted, f"{out_dir}/decisions.csv")
-    write_json_report(summarize_batches(granted, batch_keys(granted)), f"{out_dir}/summary.json")
-    return granted
+    return _write_decisions(decide_and_grant(scored, policies, rule, policy), batch_keys(scored), out_dir)
 
 
 def decide_and_grant(
@@ -93,10 +92,8 @@ def score_files(
     """
     scorer = load_model(spark, model)
     scored = checkpoint(scorer.score(parse_application_lines(scan_lines(spark, files))))
-    granted = grant_limits(with_annual_pd(decide_batch(scored, ["file_name"], rule)), fund_reviews=False, policy=policy)
-    write_csv(granted, f"{out_dir}/decisions.csv")
-    write_json_report(summarize_batches(granted, ["file_name"]), f"{out_dir}/summary.json")
-    return granted
+    decided = with_annual_pd(decide_batch(scored, ["file_name"], rule))
+    return _write_decisions(grant_limits(decided, fund_reviews=False, policy=policy), ["file_name"], out_dir)
 
 
 def retune_batches(
@@ -112,7 +109,20 @@ def retune_batches(
     Writes ``tuned_decisions.csv`` and each batch's new rates and cut points as ``tuned_summary.json``.
     """
     scored = in_scenario(scan_typed(spark, decisions), scenario)
-    tuned = rethreshold(scored, batch_keys(scored), target, review_width)
-    write_csv(tuned, f"{out_dir}/tuned_decisions.csv")
-    write_json_report(summarize_rethreshold(tuned, batch_keys(scored)), f"{out_dir}/tuned_summary.json")
+    by = batch_keys(scored)
+    tuned = rethreshold(scored, by, target, review_width)
+    run_together(
+        spark,
+        lambda: write_csv(tuned, f"{out_dir}/tuned_decisions.csv"),
+        lambda: write_json_report(summarize_rethreshold(tuned, by), f"{out_dir}/tuned_summary.json"),
+    )
     return tuned
+
+
+def _write_decisions(granted: DataFrame, by: Sequence[str], out_dir: str) -> DataFrame:
+    run_together(
+        granted.sparkSession,
+        lambda: write_csv(granted, f"{out_dir}/decisions.csv"),
+        lambda: write_json_report(summarize_batches(granted, by), f"{out_dir}/summary.json"),
+    )
+    return granted

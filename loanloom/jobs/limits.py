@@ -24,7 +24,7 @@ from loanloom.operators.portfolio import (
 from loanloom.operators.ranking import global_rank
 from loanloom.operators.slices import available
 from loanloom.schema import DEFAULT_LIMIT, MissingColumnError, first_present, require_columns
-from loanloom.session import checkpoint
+from loanloom.session import checkpoint, run_together
 from loanloom.sources.readers import scan_typed
 from loanloom.sources.writers import write_csv, write_json_report, write_rollup
 
@@ -48,14 +48,18 @@ def set_limits(
     score = first_present(_MONTHLY_SCORES, decided.columns)
     if score is None:
         raise MissingColumnError(f"neither input has a score column; expected one of {_MONTHLY_SCORES}")
+    decided = checkpoint(decided)
     if "pd_1y" in decided.columns:
         annual = decided.withColumn("pd_1y", sanitize_pd("pd_1y", missing=None))
     else:
         annual = with_annual_pd(decided, score)
-    granted = checkpoint(grant_limits(annual, fund_reviews=True, policy=policy))
-    write_csv(granted, f"{out_dir}/decisions_with_limits.csv")
-    write_rollup(summarize_bands(granted), f"{out_dir}/portfolio_by_risk_band.csv", ["risk_band"])
-    write_json_report(summarize_portfolio(granted), f"{out_dir}/portfolio_summary.json")
+    granted = grant_limits(annual, fund_reviews=True, policy=policy)
+    run_together(
+        spark,
+        lambda: write_csv(granted, f"{out_dir}/decisions_with_limits.csv"),
+        lambda: write_rollup(summarize_bands(granted), f"{out_dir}/portfolio_by_risk_band.csv", ["risk_band"]),
+        lambda: write_json_report(summarize_portfolio(granted), f"{out_dir}/portfolio_summary.json"),
+    )
     return granted
 
 
@@ -78,16 +82,13 @@ def compare_portfolios(
         before = read_decisions(spark, decisions, applications, BASELINE).withColumn("scenario", F.lit(BASELINE))
         after = read_decisions(spark, tuned, applications).withColumn("scenario", F.lit(TUNED))
         decided = require_columns(before, "pd_month").unionByName(require_columns(after, "pd_month"), True)
-    by = batch_keys(require_columns(decided, "scenario", "pd_month"))
-    flagged = checkpoint(recompute_scenario_limits(decided, policy))
-    write_csv(flagged, f"{out_dir}/limits.csv", ["scenario"])
-
-    compared = with_scenario_delta(scenario_summary(flagged, by), by)
-    slices = funded_share_by_group(flagged, by)
-    summaries = checkpoint(documents.scenario_summaries(compared, slices, available(flagged), by))
-    write_json_report(summaries.where(F.col("scenario") != DELTA), f"{out_dir}/summary.json", ["scenario"])
-    write_json_report(documents.scenario_comparison(summaries, by), f"{out_dir}/comparison.json")
-    return summaries.select(*compared.columns)
+    flagged = recompute_scenario_limits(checkpoint(require_columns(decided, "scenario", "pd_month")), policy)
+    compared, _ = run_together(
+        spark,
+        lambda: _write_comparison(flagged, out_dir),
+        lambda: write_csv(flagged, f"{out_dir}/limits.csv", ["scenario"]),
+    )
+    return compared
 
 
 def read_decisions(spark: SparkSession, decisions: str, applications: str, scenario: str | None = None) -> DataFrame:
@@ -108,3 +109,13 @@ def read_decisions(spark: SparkSession, decisions: str, applications: str, scena
         numbered = scan_typed(spark, applications, number_as="_place").select("_place", *wanted)
         decided = placed.join(numbered, "_place").drop("_line", "_place")
     return fill_missing_columns(decided, DEFAULT_LIMIT)
+
+
+def _write_comparison(flagged: DataFrame, out_dir: str) -> DataFrame:
+    by = batch_keys(flagged)
+    compared = with_scenario_delta(scenario_summary(flagged, by), by)
+    slices = funded_share_by_group(flagged, by)
+    summaries = checkpoint(documents.scenario_summaries(compared, slices, available(flagged), by))
+    write_json_report(summaries.where(F.col("scenario") != DELTA), f"{out_dir}/summary.json", ["scenario"])
+    write_json_report(documents.scenario_comparison(summaries, by), f"{out_dir}/comparison.json")
+    return summaries.select(*compared.columns)

@@ -14,7 +14,7 @@ from loanloom.operators.frontier import (
 )
 from loanloom.operators.sweep import shortlist_policies, sweep_policies
 from loanloom.operators.thresholds import decide_by_search, summarize_search
-from loanloom.session import checkpoint
+from loanloom.session import checkpoint, run_together
 from loanloom.sources.policy_pack import write_policy_pack
 from loanloom.sources.readers import scan_table, scan_typed
 from loanloom.sources.writers import write_csv, write_json_report, write_rollup
@@ -33,9 +33,12 @@ def search_threshold(
     decided = decide_by_search(select_score_label(accounts), "_score", "_label", search)
     added = ["decision", "thr_approve", "score_direction", "cap_met"]
     decisions = select_columns(decided, [name for name in accounts.columns if name not in added] + added)
-    write_csv(decisions, f"{out_dir}/decisions.csv")
     used = [F.lit(score).alias("score_col"), F.lit(label).cast("string").alias("label_col")]
-    write_json_report(summarize_search(decided).select(*used, "*"), f"{out_dir}/threshold_summary.json")
+    run_together(
+        spark,
+        lambda: write_csv(decisions, f"{out_dir}/decisions.csv"),
+        lambda: write_json_report(summarize_search(decided).select(*used, "*"), f"{out_dir}/threshold_summary.json"),
+    )
     return decisions
 
 
@@ -88,5 +91,5 @@ def freeze_policy(
     """
     accounts = scan_typed(spark, cohort)
     decided = apply_policies(accounts, choose_policies(accounts, [el_cap_pct], policy=policy))
-    write_policy_pack(decided, checkpoint(final_portfolio(decided, policy)), out_dir)
+    write_policy_pack(decided, final_portfolio(decided, policy), out_dir)
     return decided

@@ -9,7 +9,7 @@ from loanloom.operators.line_files import parse_application_lines
 from loanloom.operators.profiling import class_balance
 from loanloom.operators.splitting import sample_batch, stratified_split
 from loanloom.schema import FEATURES
-from loanloom.session import checkpoint
+from loanloom.session import checkpoint, run_together
 from loanloom.sources.readers import scan_lines, scan_table, scan_typed
 from loanloom.sources.writers import write_parquet, write_rollup, write_splits
 
@@ -27,9 +27,14 @@ def prepare_accounts(spark: SparkSession, export: str, out_dir: str, seed: int =
     raw = scan_table(spark, export, number_as="row_id")
     typed = checkpoint(type_accounts(raw))
     usable = typed.where(F.col("row_status") == USABLE).drop("n_missing", "row_status")
-    clipped = winsorize(usable, clip_bounds(usable, FEATURES)).drop("n_clipped")
-    dataset = write_splits(stratified_split(clipped, seed=seed), f"{out_dir}/{DATASET_FILE}", f"{out_dir}/schema.csv")
-    write_parquet(badly_labelled(raw), f"{out_dir}/quarantine.parquet")
+    bounds, assigned, _ = run_together(
+        spark,
+        lambda: clip_bounds(usable, FEATURES),
+        lambda: stratified_split(usable, seed=seed),
+        lambda: write_parquet(badly_labelled(raw), f"{out_dir}/quarantine.parquet"),
+    )
+    clipped = winsorize(assigned, bounds).drop("n_clipped")
+    dataset = write_splits(clipped, f"{out_dir}/{DATASET_FILE}", f"{out_dir}/schema.csv")
     write_rollup(class_balance(dataset), f"{out_dir}/split_audit.csv", ["split", "target"])
     return dataset
 

@@ -11,7 +11,7 @@ from loanloom.operators.cleaning import select_columns
 from loanloom.operators.cohort import ALL, COHORT_COLUMNS, grade_cohort, roll_up_tiers, slice_cohort
 from loanloom.operators.metrics import DEFAULT_THRESHOLD, evaluate_scores
 from loanloom.schema import FEATURES, require_columns
-from loanloom.session import checkpoint
+from loanloom.session import checkpoint, run_together
 from loanloom.sources.files import read_text
 from loanloom.sources.readers import scan_typed
 from loanloom.sources.writers import write_json_report, write_rollup, write_table
@@ -33,10 +33,13 @@ def read_out_cohort(
     scorer = load_model(spark, model)
     labelled = require_columns(scan_typed(spark, accounts, number_as="row_id"), *FEATURES, "target")
     cohort = checkpoint(select_columns(grade_cohort(scorer.score(labelled)), [*COHORT_COLUMNS, "split"]))
-    write_table(cohort, f"{out_dir}/{cohort_file}")
-    write_readout(cohort, saved_threshold(spark, metrics), out_dir)
-    _write_slices(cohort, out_dir)
-    write_rollup(roll_up_tiers(cohort), f"{out_dir}/tier_rollup.csv", ["risk_tier"])
+    run_together(
+        spark,
+        lambda: write_table(cohort, f"{out_dir}/{cohort_file}"),
+        lambda: write_readout(cohort, saved_threshold(spark, metrics), out_dir),
+        lambda: _write_slices(cohort, out_dir),
+        lambda: write_rollup(roll_up_tiers(cohort), f"{out_dir}/tier_rollup.csv", ["risk_tier"]),
+    )
     return cohort
 
 

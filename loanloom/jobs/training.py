@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.config import Boosting
-from loanloom.jobs import documents
+from loanloom.jobs.documents import model_metrics
 from loanloom.models.boosted import BoostedModel
 from loanloom.models.importance import permutation_importance
 from loanloom.models.scoring import DefaultModel, load_model
 from loanloom.operators.metrics import evaluate_scores, precision_recall_points, roc_points
 from loanloom.operators.splitting import TEST, TRAIN, VALID, in_split
-from loanloom.session import checkpoint
+from loanloom.session import run_together
 from loanloom.sources.readers import scan_typed
 from loanloom.sources.writers import write_csv, write_json_report, write_parquet, write_rollup
 
@@ -27,13 +27,20 @@ def train_model(
     """
     accounts = scan_typed(spark, dataset)
     model = BoostedModel.fit(in_split(accounts, TRAIN), settings)
-    model.save(f"{out_dir}/{MODEL_FOLDER}")
     scored = model.score(in_split(accounts, VALID, TEST)).select("row_id", "split", "target", "pd_month")
     held_out = write_parquet(scored, f"{out_dir}/held_out_scores.parquet")
-    write_json_report(documents.model_metrics(evaluate_scores(held_out, by=["split"])), f"{out_dir}/{METRICS_FILE}")
+    by = ["split"]
+    steps = [
+        lambda: model.save(f"{out_dir}/{MODEL_FOLDER}"),
+        lambda: write_json_report(model_metrics(evaluate_scores(held_out, by=by)), f"{out_dir}/{METRICS_FILE}"),
+    ]
+    if diagnostics:
+        steps += [
+            lambda: write_curve(roc_points(held_out, by=by), f"{out_dir}/roc.csv"),
+            lambda: write_curve(precision_recall_points(held_out, by=by), f"{out_dir}/precision_recall.csv"),
+        ]
+    run_together(spark, *steps)
     if diagnostics:
-        write_curve(roc_points(held_out, by=["split"]), f"{out_dir}/roc.csv")
-        write_curve(precision_recall_points(held_out, by=["split"]), f"{out_dir}/precision_recall.csv")
         write_importance(model, accounts, out_dir)
     return held_out
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.config import SEED
-from loanloom.functions.sql import literal_rows, named
+from loanloom.functions.sql import literal_array, named
 from loanloom.models.scoring import DefaultModel
 from loanloom.operators.metrics import roc_auc
 from loanloom.operators.quantiles import name_columns
@@ -13,8 +13,6 @@ from loanloom.operators.ranking import global_rank
 from loanloom.operators.splitting import random_draw
 from loanloom.session import checkpoint, shuffle_partitions
 
-_UNCHANGED = {"slot": 0, "repeat": 0}
-
 
 def permutation_importance(model: DefaultModel, rows: DataFrame, repeats: int = 5, seed: int = SEED) -> DataFrame:
     """One row per model input ``feature``: the mean and population spread of its drops in exact AUC.
@@ -25,15 +23,11 @@ def permutation_importance(model: DefaultModel, rows: DataFrame, repeats: int =
     """
     encoded = model.encode(rows).select("row_id", "target", "inputs")
     base = checkpoint(model.score_inputs(encoded, "base_score"))
-    trials = [{"slot": slot, "repeat": repeat} for slot in model.used_slots for repeat in range(1, repeats + 1)]
-    swapped = (
-        _with_donors(base, repeats, seed)
-        .selectExpr("*", f"inline({literal_rows([_UNCHANGED, *trials])})")
-        .selectExpr("*", "versions[0] AS own", "versions[repeat][slot] AS donated")
-        .withColumn("inputs", F.expr("concat(slice(own, 1, slot), array(donated), slice(own, slot + 2, size(own)))"))
-    )
-    scores = model.score_inputs(swapped, "new_score").selectExpr(
-        "slot", "repeat", "target", "IF(donated = own[slot], base_score, new_score) AS score"
+    slots = f"IF(repeat = 0, array(0), cast({literal_array(model.used_slots)} AS array<int>))"
+    trials = _with_donors(base, repeats, seed).selectExpr("*", f"explode({slots}) AS slot")
+    swapped = "concat(slice(own, 1, slot), array(donor[slot]), slice(own, slot + 2, size(own)))"
+    scores = model.score_inputs(trials.withColumn("inputs", F.expr(swapped)), "new_score").selectExpr(
+        "slot", "repeat", "target", "IF(donor[slot] = own[slot], base_score, new_score) AS score"
     )
     aucs = checkpoint(roc_auc(scores, "score", "target", ["slot", "repeat"], range_edges(base, "base_score")))
 
@@ -65,20 +59,22 @@ def top_features(importances: DataFrame, size: int = 10) -> DataFrame:
 
 
 def _with_donors(base: DataFrame, repeats: int, seed: int) -> DataFrame:
-    """Per row, ``versions``: its own inputs, then those of its donor in each repeat.
+    """Each row once per ``repeat``, with its ``own`` inputs and those of a ``donor``.
 
     The rows are put in one random order for themselves and another for each repeat. Those at the
-    same position meet, which makes every repeat a uniform permutation of all rows.
+    same position meet, which makes every repeat a uniform permutation of all rows. In repeat 0 a
+    row is its own donor.
     """
     copies = base.selectExpr("*", f"explode(sequence(0, {repeats})) AS repeat")
     drawn = copies.withColumn("draw", random_draw("permutation", seed, "repeat", "row_id"))
     placed = global_rank(drawn, ["draw", "row_id"], by=["repeat"], name="position")
     # Each row now becomes hundreds of scorings, so the task count must not be cut to fit its bytes.
     spread = placed.repartition(shuffle_partitions(base.sparkSession), "position")
-    return spread.groupBy("position").agg(
-        *named(
-            target="min_by(target, repeat)",
-            base_score="min_by(base_score, repeat)",
-            versions="sort_array(collect_list(struct(repeat, inputs))).inputs",
-        )
+    own = "OVER (PARTITION BY position ORDER BY repeat)"
+    return spread.selectExpr(
+        "repeat",
+        f"first(target) {own} AS target",
+        f"first(base_score) {own} AS base_score",
+        f"first(inputs) {own} AS own",
+        "inputs AS donor",
     )

@@ -36,7 +36,7 @@ def cumulative_by_score(
     column if ``rows`` is too costly to sample.
     """
     sums = ["n", *measures]
-    steps = _steps(_ranged(rows, score, measures, by, edges), sums, by).withColumn("steps", F.lit(1))
+    steps = _add_up(_ranged(rows, score, measures, by, edges), [*by, RANGE, "value"], sums).withColumn("steps", F.lit(1))
     totalled = [*sums, "steps"]
     openings = _openings(steps, totalled, sums, by, descending)
     running = _running_totals(steps, openings, totalled, sums, by, descending)
@@ -72,7 +72,7 @@ def order_statistics(
     # A hash collision lets in a range that has no probes, which then yields no rows.
     cell = F.xxhash64(*map(quoted, by), RANGE).alias("_cell")
     nearby = lookup_join(ranged.select("*", cell), wanted.select(cell), ["_cell"], "left_semi")
-    running = _running_totals(_steps(nearby, sums, by), wanted, sums, ["value"], by)
+    running = _running_totals(_add_up(nearby, [*by, RANGE, "value"], sums), wanted, sums, ["value"], by)
     totals = [f"{prefix}{name}" for name in sums for prefix in ("", "cum_", "total_")]
     found = running.selectExpr(*map(quoted, by), "inline(probes)", "value", "next_value", *totals)
     return found.where("rank > cum_n - n AND rank <= cum_n")
@@ -110,14 +110,16 @@ def totals_at_cutoffs(
 def _ranged(
     rows: DataFrame, value: str, measures: Sequence[str], by: Sequence[str], edges: Sequence[float] | None = None
 ) -> DataFrame:
-    narrow = rows.selectExpr(*map(quoted, by), f"{quoted(value)} AS value", "1L AS n", *measures)
+    narrow = rows.selectExpr(*map(quoted, by), f"{quoted(value)} AS value", *measures)
     if edges is None:
         edges = range_edges(narrow, "value")
-    return with_range(narrow.where("value IS NOT NULL"), "value", edges)
+    return with_range(narrow.selectExpr("*", "bigint(value IS NOT NULL) AS n"), "value", edges)
 
 
-def _steps(ranged: DataFrame, sums: Sequence[str], by: Sequence[str]) -> DataFrame:
-    return ranged.groupBy(*map(quoted, by), RANGE, "value").agg(*named(**{x: f"sum({x})" for x in sums}))
+def _add_up(ranged: DataFrame, keys: Sequence[str], sums: Sequence[str], **others: str) -> DataFrame:
+    """Totals per key. Null values are dropped only here, as a group: a filter on the rows would be
+    pushed below the expression that computes them, and a model would then score every row twice."""
+    return ranged.groupBy(*map(quoted, keys)).agg(*named(**{x: f"sum({x})" for x in sums}, **others)).where("n > 0")
 
 
 def _openings(
@@ -125,9 +127,7 @@ def _openings(
 ) -> DataFrame:
     """Per group and range: the totals before it, after it and overall, and how the next range begins."""
     first_by = "max_by" if descending else "min_by"
-    totals = ranged.groupBy(*map(quoted, by), RANGE).agg(
-        *named(**{x: f"sum({x})" for x in sums}, **{f"first_{x}": f"{first_by}({x}, value)" for x in ahead})
-    )
+    totals = _add_up(ranged, [*by, RANGE], sums, **{f"first_{x}": f"{first_by}({x}, value)" for x in ahead})
     across = _window(by, RANGE, descending)
     return totals.selectExpr(
         *map(quoted, by),

@@ -26,7 +26,7 @@ def lookup_join(
 
     The lookup is measured first. If it fits the session's broadcast threshold, ``rows`` is not
     shuffled at all. Otherwise both sides are shuffled and the hot keys of ``rows`` are salted.
-    Measuring evaluates the lookup, so checkpoint one that is costly to compute.
+    Measuring reads the lookup, so it should be a stored or checkpointed table.
     """
     if fits_broadcast(lookup):
         return _equi_join(rows, F.broadcast(lookup), keys, how, match_nulls)
@@ -59,16 +59,18 @@ def attach_thresholds(rows: DataFrame, thresholds: DataFrame, by: Sequence[str]
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the table's measured size is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    """Whether the table's measured size is within ``spark.sql.autoBroadcastJoinThreshold``.
+
+    One task reads the table and stops as soon as it has seen more rows than could fit.
+    """
     budget = _broadcast_threshold(table.sparkSession)
     if budget <= 0:
         return False
-    budget -= table.count() * 8 * (len(table.columns) + 1)
+    fixed_bytes = 8 * (len(table.columns) + 1)
     texts = [quoted(field.name) for field in table.schema if not isinstance(field.dataType, _FIXED_WIDTH)]
-    if texts and budget >= 0:
-        lengths = " + ".join(f"coalesce(sum(octet_length(string({name}))), 0)" for name in texts)
-        budget -= table.selectExpr(lengths).first()[0]
-    return budget >= 0
+    row_bytes = " + ".join([f"{fixed_bytes}L", *[f"nvl(octet_length(string({name})), 0)" for name in texts]])
+    (size,) = table.coalesce(1).limit(budget // fixed_bytes + 1).selectExpr(f"nvl(sum({row_bytes}), 0)").first()
+    return size <= budget
 
 
 def _broadcast_threshold(spark: SparkSession) -> int:

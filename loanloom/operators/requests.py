@@ -25,8 +25,9 @@ VERDICT_COLUMNS = ("verdict", "n_records", "n_bad_records", "bad_fields")
 ANSWER_COLUMNS = ("request_id", "applicant_no", "applicant_id", "pd_month", "pd_1y", "decision", "limit_final")
 REJECTION_COLUMNS = ("request_id", "verdict", "bad_fields", "payload")
 
-# Features are read as text, which takes numbers and numeric strings alike. The id keeps its JSON type.
-_RECORD = f"struct<applicant_id variant, {', '.join(f'{name} string' for name in FEATURES)}>"
+# The id is a variant so that it keeps its JSON type. Text features take numbers and numeric strings alike.
+_NUMBER_RECORD = f"struct<applicant_id variant, {', '.join(f'{name} double' for name in FEATURES)}>"
+_TEXT_RECORD = f"struct<applicant_id variant, {', '.join(f'{name} string' for name in FEATURES)}>"
 _JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
 
 
@@ -41,7 +42,6 @@ def validate_applicants(requests: DataFrame) -> DataFrame:
     ``verdict`` is malformed (not a JSON object), no_applicants, bad_record or valid. ``bad_fields``
     lists what fails in any record; an element that is not an object fails every feature.
     """
-    typed = named_struct({"applicant_id": "r.applicant_id", **{name: number_sql(f"r.{name}") for name in FEATURES}})
     checks = {
         "applicant_id": "nvl(schema_of_variant(r.applicant_id), 'VOID') IN ('STRING', 'VOID')",
         **{name: f"abs(r.{name}) < double('inf')" for name in FEATURES},
@@ -58,9 +58,7 @@ def validate_applicants(requests: DataFrame) -> DataFrame:
         .otherwise("malformed")
     )
     return (
-        require_columns(requests, "request_id", "payload")
-        .withColumn("records", _applicants(F.col("payload")))
-        .withColumn("records", F.expr(f"transform(records, r -> {typed})"))
+        _with_records(require_columns(requests, "request_id", "payload"))
         .withColumn("_faults", F.expr(f"array_remove(transform(records, r -> {faults}), 0)"))
         .withColumn("verdict", verdict)
         .selectExpr(
@@ -131,20 +129,29 @@ def rejections(outcomes: DataFrame) -> DataFrame:
     return outcomes.where("outcome = 'rejected'").select(*REJECTION_COLUMNS)
 
 
-def _applicants(payload: Column) -> Column:
-    """The ``applicants`` array, with null for an element that is not an object; null without an array.
+def _with_records(requests: DataFrame) -> DataFrame:
+    """Add ``records``, the ``applicants`` array with null for all that is not a number; null without one.
 
-    A well-shaped payload takes a single parse. Only the others are taken apart level by level.
+    Nearly every payload takes a single parse. A second is tried only if that fails, for numbers sent as
+    strings, and only a payload of the wrong shape is then taken apart level by level.
     """
 
+    def parsed_as(record: str) -> Column:
+        return json_object("payload", f"applicants array<{record}>")["applicants"]
+
     def elements(text: Column, key: str) -> Column:
         return F.from_json(json_object(text, f"{key} string")[key], "array<string>", STRICT_JSON)
 
     # Read as text, a JSON string looks like whatever it spells. Marking every string tells them apart.
-    shapes = elements(F.regexp_replace(payload, _JSON_STRING, '"_$1"'), "_applicants")
+    shapes = elements(F.regexp_replace("payload", _JSON_STRING, '"_$1"'), "_applicants")
     one_by_one = F.zip_with(
         shapes,
-        elements(payload, "applicants"),
-        lambda shape, element: F.when(shape.startswith("{"), F.from_json(element, _RECORD, STRICT_JSON)),
+        elements(F.col("payload"), "applicants"),
+        lambda shape, element: F.when(shape.startswith("{"), F.from_json(element, _TEXT_RECORD, STRICT_JSON)),
+    )
+    typed = named_struct({"applicant_id": "r.applicant_id", **{name: number_sql(f"r.{name}") for name in FEATURES}})
+    return (
+        requests.withColumn("records", parsed_as(_NUMBER_RECORD))
+        .withColumn("_texts", F.when(F.isnull("records"), F.coalesce(parsed_as(_TEXT_RECORD), one_by_one)))
+        .withColumn("records", F.expr(f"IF(_texts IS NULL, records, transform(_texts, r -> {typed}))"))
     )
-    return F.coalesce(json_object(payload, f"applicants array<{_RECORD}>")["applicants"], one_by_one)

@@ -6,11 +6,13 @@ from loanloom.functions.decisions import decision_counts
 from loanloom.functions.sql import named
 from loanloom.jobs.batches import apply_policy, decide_and_grant, retune_batches
 from loanloom.jobs.late_batches import decide_at_closing, redo_late_batches
+from loanloom.jobs.policy import freeze_policy
 from loanloom.models.scoring import load_model
 from loanloom.operators.batches import decide_by_cutoffs, sketch_batch_cutoffs, summarize_batches
 from loanloom.operators.policies import batch_policies, decide_by_policy
 from loanloom.operators.slices import rank_groups_by_size
 from loanloom.session import checkpoint, new_folder
+from loanloom.sources.policy_pack import read_policy_pack
 from loanloom.sources.readers import read_table, table_path
 
 
@@ -59,6 +61,14 @@ def apply_frozen_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     return decided.select("row_id", "batch_id", "pd_month", "thr_source", "thr_approve", "review_upper", "decision")
 
 
+def apply_frozen_pack(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each batch's outcome under a policy pack that is first frozen on the scored cohort and read back."""
+    pack = new_folder(spark, "apply_frozen_pack")
+    freeze_policy(spark, table_path(data_dir, "scored_cohort"), pack)
+    policy = read_policy_pack(spark, pack, use_frozen=True)
+    return summarize_batches(decide_and_grant(_scored_applications(spark, data_dir), policy))
+
+
 def approx_batch_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated approval and review thresholds of each batch, and the exact decision counts at them."""
     scores = checkpoint(_scored_applications(spark, data_dir).select("batch_id", "pd_month"))

@@ -2,10 +2,12 @@
 
 from loanloom.plans.common_sql import (
     BASELINE_LOG,
+    COHORT,
     by_group,
     decide,
     each,
     finite,
+    frozen_policies,
     quantile,
     rates,
     scored,
@@ -38,6 +40,29 @@ def _with_policy(source: str) -> str:
         USING (policy_id))"""
 
 
+def _decided(policies: str) -> str:
+    """Every application under its batch's ``thr_batch`` and ``approval_rate``."""
+    return f"""
+        WITH risks AS MATERIALIZED {with_risk(scored("applications"))},
+        cuts AS (
+            SELECT batch_id, approval_rate::DECIMAL(16, 15) AS rate,
+                coalesce(thr_batch, {quantile("v", "rate")}) AS thr_approve,
+                {quantile("v", "least(rate + 0.10, 0.99)")} AS review_upper
+            FROM (SELECT batch_id, {sorted_list("pd_month")} AS v FROM risks GROUP BY ALL)
+            JOIN {policies} USING (batch_id))
+        SELECT row_id, batch_id, pd_month, pd_1y, thr_approve, review_upper,
+            {decide("thr_approve", "review_upper")} AS decision, IF(decision = 'Approve', lim, 0) AS limit_final
+        FROM risks JOIN cuts USING (batch_id)"""
+
+
+def _summary(decided: str) -> str:
+    return f"""
+        SELECT batch_id, count(*) AS n_applications, {rates("lower(decision)")}, thr_approve AS thr_pd_month,
+            review_upper, avg(limit_final) FILTER (WHERE decision = 'Approve') AS avg_limit_approved,
+            coalesce(sum(limit_final), 0) AS sum_limit_approved
+        FROM ({decided}) GROUP BY ALL"""
+
+
 _APPLICATION_BATCHES = "(SELECT DISTINCT batch_id, policy_id FROM applications LEFT JOIN batches USING (batch_id))"
 
 RESOLVE_BATCH_POLICIES_SQL = f"""
@@ -46,22 +71,17 @@ RESOLVE_BATCH_POLICIES_SQL = f"""
         IF(t IS NULL, 7e-2, coalesce(saved_upper, 145e-2 * thr_request)) AS review_upper_request
     FROM {_with_policy("batches")} b"""
 
-APPLY_POLICY_TO_BATCHES_SQL = f"""
-    WITH risks AS MATERIALIZED {with_risk(scored("applications"))},
-    cuts AS (
-        SELECT batch_id, approval_rate::DECIMAL(12, 10) AS rate, coalesce(thr_batch, {quantile("v", "rate")}) AS thr_approve,
-            {quantile("v", "least(rate + 0.10, 0.99)")} AS review_upper
-        FROM (SELECT batch_id, {sorted_list("pd_month")} AS v FROM risks GROUP BY ALL)
-        JOIN {_with_policy(_APPLICATION_BATCHES)} USING (batch_id))
-    SELECT row_id, batch_id, pd_month, pd_1y, thr_approve, review_upper,
-        {decide("thr_approve", "review_upper")} AS decision, IF(decision = 'Approve', lim, 0) AS limit_final
-    FROM risks JOIN cuts USING (batch_id)"""
-
-BATCH_SUMMARY_SQL = f"""
-    SELECT batch_id, count(*) AS n_applications, {rates("lower(decision)")}, thr_approve AS thr_pd_month, review_upper,
-        avg(limit_final) FILTER (WHERE decision = 'Approve') AS avg_limit_approved,
-        coalesce(sum(limit_final), 0) AS sum_limit_approved
-    FROM ({APPLY_POLICY_TO_BATCHES_SQL}) GROUP BY ALL"""
+APPLY_POLICY_TO_BATCHES_SQL = _decided(_with_policy(_APPLICATION_BATCHES))
+
+BATCH_SUMMARY_SQL = _summary(APPLY_POLICY_TO_BATCHES_SQL)
+
+_FROZEN_PACK = f"""(
+    SELECT * FROM {_APPLICATION_BATCHES}, (
+        SELECT 1 - pow(1 - max(pd_threshold_1y), 1 / 12) AS thr_batch,
+            coalesce(avg((pd_1y <= pd_threshold_1y)::INT), 5e-2) AS approval_rate
+        FROM {COHORT}, {frozen_policies(COHORT, "[12]")}))"""
+
+APPLY_FROZEN_PACK_SQL = _summary(_decided(_FROZEN_PACK))
 
 APPLY_FROZEN_THRESHOLD_SQL = f"""
     WITH cuts AS (

@@ -1,16 +1,52 @@
 """What the portfolio queries return, stated in DuckDB SQL."""
 
-from loanloom.plans.common_sql import COHORT, by_group, decide, each, graded, quantile, sorted_list, with_risk
+from loanloom.plans.batches_sql import RETHRESHOLD_BATCHES_SQL
+from loanloom.plans.common_sql import (
+    BASELINE_LOG,
+    COHORT,
+    by_group,
+    decide,
+    each,
+    graded,
+    quantile,
+    sorted_list,
+    with_risk,
+)
+from loanloom.plans.policy_sql import PICK_THRESHOLDS_SQL
+
+
+def _with_limit(log: str) -> str:
+    return with_risk(f"(SELECT d.*, a.limit_bal FROM {log} d LEFT JOIN applications a USING (row_id))")
+
+
+def _flagged(log: str) -> str:
+    return f"""(
+        SELECT *, IF(lower(decision) = 'approve', lim, 0) AS limit_final, nullif(limit_final, 0) AS funded,
+            34e-2 * pd_1y * limit_final AS expected_loss, (funded IS NOT NULL)::INT AS approved_flag,
+            IF(lower(decision) = 'review', 1, 0) AS review_flag, IF(lower(decision) = 'decline', 1, 0) AS decline_flag
+        FROM {_with_limit(log)})"""
+
+
+def _comparison(log: str) -> str:
+    change = "IF(abs(t.@ - b.@) < 1e-9 * abs(b.@), 0, t.@ - b.@) AS @"
+    return f"""
+        WITH summary AS (
+            SELECT batch_id, scenario, count(*) AS n_applications, avg(approved_flag) AS approval_rate,
+                avg(review_flag) AS review_rate, avg(decline_flag) AS decline_rate, avg(funded) AS avg_limit_approved,
+                coalesce(sum(funded), 0) AS sum_limit_approved,
+                coalesce(sum(expected_loss) / sum(funded), 0) AS expected_loss_rate
+            FROM {_flagged(log)} GROUP BY ALL)
+        SELECT * FROM summary
+        UNION ALL BY NAME
+        SELECT batch_id, 'delta' AS scenario,
+            {each(change, ["approval_rate", "avg_limit_approved", "sum_limit_approved", "expected_loss_rate"])}
+        FROM summary b JOIN summary t USING (batch_id) WHERE b.scenario = 'baseline' AND t.scenario = 'tuned'"""
+
 
-_LOG = with_risk("(SELECT d.*, a.limit_bal FROM decision_log d LEFT JOIN applications a USING (row_id))")
 _BASELINE = f"""(
     SELECT *, IF(lower(decision) = 'decline', 0, lim) AS limit_final, nullif(limit_final, 0) AS funded
-    FROM {_LOG} WHERE scenario = 'baseline')"""
-_SCENARIOS = f"""(
-    SELECT *, IF(lower(decision) = 'approve', lim, 0) AS limit_final, nullif(limit_final, 0) AS funded,
-        34e-2 * pd_1y * limit_final AS expected_loss, (funded IS NOT NULL)::INT AS approved_flag,
-        IF(lower(decision) = 'review', 1, 0) AS review_flag, IF(lower(decision) = 'decline', 1, 0) AS decline_flag
-    FROM {_LOG})"""
+    FROM {_with_limit(BASELINE_LOG)})"""
+_SCENARIOS = _flagged("decision_log")
 _LIMITS = """
     pd_1y, risk_band, limit_bal * factor AS baseline_limit,
     CASE WHEN pd_1y > 0 THEN least(1, 3e-2 / (34e-2 * pd_1y)) END AS el_cap_multiplier, lim AS limit_rec"""
@@ -77,17 +113,19 @@ SCENARIO_SLICES_SQL = f"""
     SELECT scenario, dimension, group_value, count(*) AS n, count(funded) AS n_funded, n_funded / n AS approval_rate
     FROM {by_group(_SCENARIOS)} GROUP BY scenario, dimension, group_value"""
 
-_CHANGE = "IF(abs(t.@ - b.@) < 1e-9 * abs(b.@), 0, t.@ - b.@) AS @"
-
-COMPARE_SCENARIOS_SQL = f"""
-    WITH summary AS (
-        SELECT batch_id, scenario, count(*) AS n_applications, avg(approved_flag) AS approval_rate,
-            avg(review_flag) AS review_rate, avg(decline_flag) AS decline_rate, avg(funded) AS avg_limit_approved,
-            coalesce(sum(funded), 0) AS sum_limit_approved,
-            coalesce(sum(expected_loss) / sum(funded), 0) AS expected_loss_rate
-        FROM {_SCENARIOS} GROUP BY ALL)
-    SELECT * FROM summary
-    UNION ALL BY NAME
-    SELECT batch_id, 'delta' AS scenario,
-        {each(_CHANGE, ["approval_rate", "avg_limit_approved", "sum_limit_approved", "expected_loss_rate"])}
-    FROM summary b JOIN summary t USING (batch_id) WHERE b.scenario = 'baseline' AND t.scenario = 'tuned'"""
+COMPARE_SCENARIOS_SQL = _comparison("decision_log")
+
+RETUNE_AND_COMPARE_SQL = _comparison(f"""(
+    SELECT * FROM {BASELINE_LOG}
+    UNION ALL
+    SELECT d.* REPLACE ('tuned' AS scenario, r.decision AS decision)
+    FROM {BASELINE_LOG} d JOIN (SELECT DISTINCT entry_id, decision FROM ({RETHRESHOLD_BATCHES_SQL})) r
+        ON r.entry_id = d.entry_id)""")
+
+SEARCHED_POLICY_PORTFOLIO_SQL = f"""
+    SELECT decision, risk_band, count(*) AS n_accounts, sum(granted) AS sum_limit,
+        sum(34e-2 * pd_1y * granted) AS expected_loss
+    FROM (
+        SELECT *, IF(decision = 'Decline', 0, coalesce(lim, 0)) AS granted
+        FROM {COHORT} JOIN ({PICK_THRESHOLDS_SQL}) USING (row_id))
+    GROUP BY ALL"""

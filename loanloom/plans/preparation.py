@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.jobs.preparation import cut_trial_batch, prepare_accounts
 from loanloom.operators import splitting
+from loanloom.operators.behaviour import RATIO_COLUMNS, with_ratios
 from loanloom.operators.cleaning import clip_bounds, coerce_types, type_accounts, winsorize
 from loanloom.operators.profiling import audit_cells, class_balance, profile_quantiles, sketch_clip_bounds
 from loanloom.schema import FEATURES, NUMERIC_FEATURES
@@ -44,6 +45,11 @@ def winsorize_on_train(spark: SparkSession, data_dir: str) -> DataFrame:
     return winsorize(coerce_types(accounts, [name for name in NUMERIC_FEATURES if name not in bounds]), bounds)
 
 
+def ratio_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each cardholder's utilisation, repayment ratio, balance growth and overdue months."""
+    return with_ratios(read_table(spark, data_dir, "cardholders")).select("row_id", *RATIO_COLUMNS)
+
+
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """A fresh 60/20/20 split of the cardholders with exact class shares."""
     accounts = read_table(spark, data_dir, "cardholders").select("row_id", "target")

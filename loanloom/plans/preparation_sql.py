@@ -1,7 +1,7 @@
 """What the preparation queries return, stated in DuckDB SQL."""
 
 from loanloom.plans.common_sql import each, finite, number, quantile, sorted_list
-from loanloom.schema import FEATURES, NUMERIC_FEATURES
+from loanloom.schema import BILL_AMOUNTS, FEATURES, NUMERIC_FEATURES, PAY_AMOUNTS, PAY_STATUS
 
 _RAW_NAMES = [name.replace("pay_1", "pay_0") for name in FEATURES]
 
@@ -41,6 +41,18 @@ WINSORIZE_ON_TRAIN_SQL = f"""
         {each("coalesce(a.@ NOT BETWEEN low_@ AND high_@, false)::INT", NUMERIC_FEATURES, " + ")} AS n_clipped
     FROM accounts a, bounds"""
 
+RATIO_FEATURES_SQL = f"""
+    SELECT row_id, bill_amt1 / granted AS utilization, list_max(bills) / granted AS peak_utilization,
+        list_sum([payments[m] FOR m IN months]) / list_sum([bills[m + 1] FOR m IN months]) AS repayment_ratio,
+        (bill_amt1 - bill_amt6) / granted AS balance_growth,
+        len([status FOR status IN [{each("@", PAY_STATUS)}] IF status > 0])::INT AS months_late
+    FROM (
+        SELECT *, CASE WHEN limit_bal > 0 THEN limit_bal END AS granted,
+            [m FOR m IN range(1, 6) IF payments[m] IS NOT NULL AND bills[m + 1] > 0] AS months
+        FROM (
+            SELECT *, [{each("@", BILL_AMOUNTS)}] AS bills, [{each("@", PAY_AMOUNTS)}] AS payments
+            FROM (SELECT row_id, {each(f"{finite('@')} AS @", FEATURES)} FROM cardholders)))"""
+
 SPLIT_AUDIT_SQL = """
     SELECT split, target, n, n / sum(n) OVER (PARTITION BY split) AS share,
         sum(n) OVER (PARTITION BY split) / sum(n) OVER () AS split_share

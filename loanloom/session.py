@@ -2,21 +2,28 @@
 
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# The JVM never compiles a method of over 8,000 bytes, a size that Spark's fused code for two dozen
+# features can pass. With this limit Spark generates smaller methods instead, which run 3 to 10 times faster.
+CODEGEN_SETTINGS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     # Spark drops a checkpoint's files once no DataFrame refers to them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording Python call sites costs several JVM calls for every column expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The queries share many generated classes, and compiling one again takes longer than a small stage.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
@@ -25,6 +32,14 @@ def build_session(app_name: str = "loanloom", settings: Mapping[str, str] | None
     return SparkSession.builder.appName(app_name).config(map=SESSION_SETTINGS | dict(settings or {})).getOrCreate()
 
 
+def set_defaults(spark: SparkSession, settings: Mapping[str, str] = CODEGEN_SETTINGS) -> list[str]:
+    """Apply those of ``settings`` on which the session has made no choice, and return their keys."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    return unset
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder, reachable from every executor, that ``spark.checkpoint.dir`` names.
 
@@ -61,6 +76,16 @@ def collect_bounded(rows: DataFrame, max_rows: int, what: str) -> list[Row]:
     return collected
 
 
+def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """Run independent steps side by side, so that the small stages of one leave no executors idle.
+
+    All steps end before this returns their results, or raises the first step's error among those that failed.
+    """
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks over which the session spreads a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

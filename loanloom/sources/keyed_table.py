@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from loanloom.session import checkpoint, collect_bounded
 from loanloom.sources.files import exists, read_text, write_text
-from loanloom.sources.writers import clustered_by, replace_partitions, write_parquet
+from loanloom.sources.writers import replace_partitions, write_parquet
 
 _BUCKET = "bucket"
 _STAGED = "staged"
@@ -67,7 +67,8 @@ class KeyedTable:
         return F.pmod(F.hash(self.key), F.lit(self.buckets))
 
     def _bucketed(self, rows: DataFrame) -> DataFrame:
-        return clustered_by(self.combine(rows).withColumn(_BUCKET, self._bucket()), _BUCKET)
+        """The bucket is the hash that ``combine`` has just shuffled by, so a task writes to few buckets."""
+        return self.combine(rows).withColumn(_BUCKET, self._bucket())
 
     def _scan(self, spark: SparkSession, path: str) -> DataFrame:
         return spark.read.schema(f"{self.schema}, {_BUCKET} int").parquet(path)

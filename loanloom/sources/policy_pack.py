@@ -1,10 +1,13 @@
 """The policy pack: a folder with a frozen policy's decisions, threshold and portfolio figures."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanloom.config import FixedThresholds
 from loanloom.operators.policies import resolve_policy
+from loanloom.session import checkpoint, run_together
 from loanloom.sources.files import read_text
 from loanloom.sources.writers import write_csv, write_json_report
 
@@ -15,11 +18,15 @@ PORTFOLIO_FILE = "portfolio.json"
 
 def write_policy_pack(decisions: DataFrame, portfolio: DataFrame, folder: str) -> None:
     """Write the pack from the decided accounts and their one ``final_portfolio`` row."""
-    write_csv(decisions, f"{folder}/{DECISIONS_FILE}")
-    threshold = portfolio.select("pd_threshold_1y", "approval_rate", "el_cap_pct", "cap_met")
-    write_json_report(threshold, f"{folder}/{THRESHOLD_FILE}")
+    portfolio, _ = run_together(
+        decisions.sparkSession,
+        partial(checkpoint, portfolio),
+        partial(write_csv, decisions, f"{folder}/{DECISIONS_FILE}"),
+    )
     figures = portfolio.select("approval_rate", "expected_loss_rate", "sum_limit", "avg_limit")
     write_json_report(figures, f"{folder}/{PORTFOLIO_FILE}")
+    threshold = portfolio.select("pd_threshold_1y", "approval_rate", "el_cap_pct", "cap_met")
+    write_json_report(threshold, f"{folder}/{THRESHOLD_FILE}")
 
 
 def read_policy(

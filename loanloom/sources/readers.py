@@ -10,6 +10,7 @@ from loanloom.functions.sql import quoted, with_sql_columns
 from loanloom.operators.cleaning import coerce_types
 from loanloom.operators.ranking import number_rows
 from loanloom.schema import FEATURES
+from loanloom.session import set_defaults
 from loanloom.sources.files import exists
 
 FORMATS = {".csv": "csv", ".parquet": "parquet", ".pq": "parquet"}
@@ -33,7 +34,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A named table from a folder of tables."""
-    return spark.read.parquet(table_path(data_dir, name))
+    return scan_table(spark, table_path(data_dir, name))
 
 
 def table_format(path: str) -> str:
@@ -44,8 +45,12 @@ def table_format(path: str) -> str:
     return FORMATS[suffix]
 
 
-def first_existing(spark: SparkSession, *paths: str) -> str:
-    """The first of ``paths`` that exists; it is an error if none does."""
+def open_input(spark: SparkSession, *paths: str) -> str:
+    """The first of ``paths`` that exists; it is an error if none does.
+
+    Every job, stream and query starts here, so this is also where the session gets ``set_defaults``.
+    """
+    set_defaults(spark)
     for path in paths:
         if exists(spark, path):
             return path
@@ -74,7 +79,7 @@ def scan_table(spark: SparkSession, *paths: str, number_as: str | None = None) -
 
     If the table has no column ``number_as``, one is added that numbers the rows in file order.
     """
-    path = first_existing(spark, *paths)
+    path = open_input(spark, *paths)
     rows = scan_csv(spark, path) if table_format(path) == "csv" else spark.read.parquet(path)
     if number_as is None or number_as in rows.columns:
         return rows
@@ -102,7 +107,7 @@ def scan_lines(spark: SparkSession, path: str) -> DataFrame:
     or else the CSV files in a folder. A large file is split among tasks."""
     if FORMATS.get(PurePosixPath(path).suffix.lower()) == "parquet":
         return scan_table(spark, path)
-    text = spark.read.text(first_existing(spark, path), pathGlobFilter="*.[cC][sS][vV]")
+    text = spark.read.text(open_input(spark, path), pathGlobFilter="*.[cC][sS][vV]")
     # Spark reports the name as part of a URI, in which a plus sign stands for itself.
     named = text.withColumn("file_name", F.expr("url_decode(replace(_metadata.file_name, '+', '%2B'))"))
     return _in_file_order(named, "line_id").selectExpr("line_id", "file_name", "value AS line_text")
@@ -110,7 +115,7 @@ def scan_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def fingerprint(spark: SparkSession, path: str) -> str:
     """A text that changes with the names, sizes or times of the files at ``path``. None is read."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(first_existing(spark, path))
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(open_input(spark, path))
     count, digest = files.selectExpr("count(1)", "hex(bit_xor(xxhash64(path, length, modificationTime)))").first()
     return f"{count}:{digest}"
 

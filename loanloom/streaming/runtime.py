@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from loanloom.session import set_defaults
 from loanloom.sources.files import exists, is_folder
-from loanloom.sources.readers import first_existing
+from loanloom.sources.readers import open_input
 
 # State lives on executor disks, not in their heaps, and only its changes go to the checkpoint.
 STATE_SETTINGS = {
@@ -37,7 +38,7 @@ class StreamOptions:
 
 def read_file_stream(spark: SparkSession, path: str, schema: str, options: StreamOptions) -> DataFrame:
     """The files that are, or will be, in a folder, or one single file, under a declared schema."""
-    if not is_folder(spark, first_existing(spark, path)):
+    if not is_folder(spark, open_input(spark, path)):
         # The file source takes a folder or a pattern, so one file has to be named by a pattern.
         folder, separator, name = path.rpartition("/")
         path = f"{folder}{separator}{{{name}}}"
@@ -73,13 +74,11 @@ def start(spark: SparkSession, writer: DataStreamWriter, table: str, options: St
     ``STATE_SETTINGS`` apply to this query alone, and only where the session makes no choice itself.
     """
     trigger = {"processingTime": options.interval} if options.interval else {"availableNow": True}
-    unset = {key: value for key, value in STATE_SETTINGS.items() if spark.conf.get(key, None) is None}
+    defaulted = set_defaults(spark, STATE_SETTINGS)
     try:
-        for key, value in unset.items():
-            spark.conf.set(key, value)
         return writer.option("checkpointLocation", f"{table}.checkpoint").trigger(**trigger).start()
     finally:
-        for key in unset:
+        for key in defaulted:
             spark.conf.unset(key)
 
 
