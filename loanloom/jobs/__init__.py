@@ -1,4 +1,5 @@
 """Batch entry points. Each takes input paths and an output folder, and returns its main table.
 
-Inputs may be CSV or Parquet. Outputs have fixed names inside the folder, and a rerun replaces them.
+Inputs may be CSV or Parquet. Outputs have fixed names that differ from job to job, so jobs can share
+a folder, and a rerun replaces them.
 """

@@ -29,6 +29,8 @@ from loanloom.sources.policy_pack import read_policy_pack
 from loanloom.sources.readers import scan_lines, scan_table, scan_typed, type_known_columns
 from loanloom.sources.writers import write_csv, write_json_report
 
+TUNED_DECISIONS_FILE = "tuned_decisions.csv"
+
 _SAVED = ("approval_rate", "thr_batch")
 
 
@@ -48,7 +50,7 @@ def apply_policy(
 
     The policy is one ``policy_pack`` for all batches, or each batch's own by way of the ``batches``
     and ``policy_files`` tables; with neither, ``rule`` applies. Absent feature columns take their
-    defaults and other columns pass through. Writes ``decisions.csv`` and ``summary.json``.
+    defaults and other columns pass through. Writes ``batch_decisions.csv`` and ``batch_summary.json``.
     """
     if bool(batches) != bool(policy_files) or (batches and policy_pack):
         raise ValueError("give either policy_pack, or batches together with policy_files")
@@ -59,7 +61,7 @@ def apply_policy(
         policies = batch_policies(scan_typed(spark, batches), scan_typed(spark, policy_files), use_frozen)
     elif policy_pack:
         policies = read_policy_pack(spark, policy_pack, use_frozen)
-    return _write_decisions(decide_and_grant(scored, policies, rule, policy), batch_keys(scored), out_dir)
+    return _write_decisions(decide_and_grant(scored, policies, rule, policy), batch_keys(scored), f"{out_dir}/batch")
 
 
 def decide_and_grant(
@@ -88,12 +90,12 @@ def score_files(
 ) -> DataFrame:
     """Score and decide application files whose headers differ; each file is one batch.
 
-    Writes ``decisions.csv`` and ``summary.json`` with a document per file.
+    Writes ``file_decisions.csv``, and ``file_summary.json`` with a document per file.
     """
     scorer = load_model(spark, model)
     scored = checkpoint(scorer.score(parse_application_lines(scan_lines(spark, files))))
     decided = with_annual_pd(decide_batch(scored, ["file_name"], rule))
-    return _write_decisions(grant_limits(decided, fund_reviews=False, policy=policy), ["file_name"], out_dir)
+    return _write_decisions(grant_limits(decided, fund_reviews=False, policy=policy), ["file_name"], f"{out_dir}/file")
 
 
 def retune_batches(
@@ -113,16 +115,16 @@ def retune_batches(
     tuned = rethreshold(scored, by, target, review_width)
     run_together(
         spark,
-        lambda: write_csv(tuned, f"{out_dir}/tuned_decisions.csv"),
+        lambda: write_csv(tuned, f"{out_dir}/{TUNED_DECISIONS_FILE}"),
         lambda: write_json_report(summarize_rethreshold(tuned, by), f"{out_dir}/tuned_summary.json"),
     )
     return tuned
 
 
-def _write_decisions(granted: DataFrame, by: Sequence[str], out_dir: str) -> DataFrame:
+def _write_decisions(granted: DataFrame, by: Sequence[str], prefix: str) -> DataFrame:
     run_together(
         granted.sparkSession,
-        lambda: write_csv(granted, f"{out_dir}/decisions.csv"),
-        lambda: write_json_report(summarize_batches(granted, by), f"{out_dir}/summary.json"),
+        lambda: write_csv(granted, f"{prefix}_decisions.csv"),
+        lambda: write_json_report(summarize_batches(granted, by), f"{prefix}_summary.json"),
     )
     return granted

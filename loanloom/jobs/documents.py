@@ -75,7 +75,9 @@ def scenario_summaries(
     """The rows of ``with_scenario_delta``, each with a map of approval rates for every dimension."""
     keys = [*by, "scenario"]
     figures = {name: f"max({name})" for name in compared.columns if name not in keys}
-    maps = {f"approval_rate_by_{each.name}": f"map_from_entries({_group_list('rate', each)}.rate)" for each in dimensions}
+    maps = {
+        f"approval_rate_by_{each.name}": f"map_from_entries({_group_list('rate', each)}.rate)" for each in dimensions
+    }
     rates = slices.selectExpr(*keys, "dimension", "group_no", "struct(group_value, approval_rate) AS rate")
     return compared.unionByName(rates, allowMissingColumns=True).groupBy(*keys).agg(*named(**figures, **maps))
 

@@ -1,7 +1,8 @@
 """From the raw export to a policy pack, as one job that can be restarted."""
 
 import logging
-from functools import partial
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,6 +21,12 @@ _COHORT_FILE = "scored_cohort.parquet"
 _log = logging.getLogger(__name__)
 
 
+class _Stage(NamedTuple):
+    folder: str
+    depends_on: tuple
+    run: Callable[[], DataFrame]
+
+
 def raw_to_policy(
     spark: SparkSession,
     export: str,
@@ -37,27 +44,28 @@ def raw_to_policy(
     """
     clean, training, readout, pack = (f"{out_dir}/{name}" for name in ("clean", "training", "readout", "policy"))
     dataset, model, metrics = f"{clean}/{DATASET_FILE}", f"{training}/{MODEL_FOLDER}", f"{training}/{METRICS_FILE}"
+    cohort = f"{readout}/{_COHORT_FILE}"
+    source = fingerprint(spark, export)
     stages = [
-        (clean, (fingerprint(spark, export), settings.seed), partial(prepare_accounts, export=export, seed=settings.seed)),
-        (training, settings, partial(train_model, dataset=dataset, settings=settings, diagnostics=False)),
-        (readout, (), partial(read_out_cohort, accounts=dataset, model=model, metrics=metrics, cohort_file=_COHORT_FILE)),
-        (
-            pack,
-            (el_cap_pct, policy),
-            partial(freeze_policy, cohort=f"{readout}/{_COHORT_FILE}", el_cap_pct=el_cap_pct, policy=policy),
-        ),
+        _Stage(clean, (source, settings.seed), lambda: prepare_accounts(spark, export, clean, settings.seed)),
+        _Stage(training, (settings,), lambda: train_model(spark, dataset, training, settings, diagnostics=False)),
+        _Stage(readout, (), lambda: read_out_cohort(spark, dataset, model, readout, metrics, _COHORT_FILE)),
+        _Stage(pack, (el_cap_pct, policy), lambda: freeze_policy(spark, cohort, pack, el_cap_pct, policy)),
     ]
+    _run_unfinished(spark, stages, f"{out_dir}/{PROGRESS_FILE}")
+    return scan_typed(spark, f"{pack}/{DECISIONS_FILE}")
 
-    progress = f"{out_dir}/{PROGRESS_FILE}"
-    recorded, finished = read_text(spark, progress) or "", ""
-    for folder, depends_on, run in stages:
-        line = f"{folder} {depends_on}\n"
-        if recorded.startswith(finished + line) and exists(spark, folder):
-            _log.info("%s is up to date", folder)
+
+def _run_unfinished(spark: SparkSession, stages: Sequence[_Stage], progress_file: str) -> None:
+    """A stage and those after it are struck from the record before it runs, so a stop leaves none half done."""
+    recorded, finished = read_text(spark, progress_file) or "", ""
+    for stage in stages:
+        line = f"{stage.folder} {stage.depends_on}\n"
+        if recorded.startswith(finished + line) and exists(spark, stage.folder):
+            _log.info("%s is up to date", stage.folder)
         else:
-            write_text(spark, progress, finished)
-            run(spark, out_dir=folder)
+            write_text(spark, progress_file, finished)
+            stage.run()
             recorded = finished + line
-            write_text(spark, progress, recorded)
+            write_text(spark, progress_file, recorded)
         finished += line
-    return scan_typed(spark, f"{pack}/{DECISIONS_FILE}")

@@ -74,7 +74,8 @@ def compare_portfolios(
     """Recompute limits for baseline and tuned decisions and compare the portfolios of each batch.
 
     ``decisions`` is a log with a ``scenario`` column, or the baseline if ``tuned`` is given. Writes
-    ``limits.csv`` and ``summary.json`` with a folder per scenario, and ``comparison.json``.
+    ``scenario_limits.csv`` and ``scenario_summary.json``, each with a folder per scenario, and
+    ``scenario_comparison.json``.
     """
     if tuned is None:
         decided = read_decisions(spark, decisions, applications)
@@ -86,7 +87,7 @@ def compare_portfolios(
     compared, _ = run_together(
         spark,
         lambda: _write_comparison(flagged, out_dir),
-        lambda: write_csv(flagged, f"{out_dir}/limits.csv", ["scenario"]),
+        lambda: write_csv(flagged, f"{out_dir}/scenario_limits.csv", ["scenario"]),
     )
     return compared
 
@@ -116,6 +117,6 @@ def _write_comparison(flagged: DataFrame, out_dir: str) -> DataFrame:
     compared = with_scenario_delta(scenario_summary(flagged, by), by)
     slices = funded_share_by_group(flagged, by)
     summaries = checkpoint(documents.scenario_summaries(compared, slices, available(flagged), by))
-    write_json_report(summaries.where(F.col("scenario") != DELTA), f"{out_dir}/summary.json", ["scenario"])
-    write_json_report(documents.scenario_comparison(summaries, by), f"{out_dir}/comparison.json")
+    write_json_report(summaries.where(F.col("scenario") != DELTA), f"{out_dir}/scenario_summary.json", ["scenario"])
+    write_json_report(documents.scenario_comparison(summaries, by), f"{out_dir}/scenario_comparison.json")
     return summaries.select(*compared.columns)

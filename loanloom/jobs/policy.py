@@ -19,6 +19,8 @@ from loanloom.sources.policy_pack import write_policy_pack
 from loanloom.sources.readers import scan_table, scan_typed
 from loanloom.sources.writers import write_csv, write_json_report, write_rollup
 
+SEARCH_DECISIONS_FILE = "threshold_decisions.csv"
+
 
 def search_threshold(
     spark: SparkSession, cohort: str, out_dir: str, search: ThresholdSearch = ThresholdSearch()
@@ -26,7 +28,7 @@ def search_threshold(
     """Pick an approval threshold under a bad-rate cap and decide every account.
 
     The score and label columns are found by name; without a label there is no search. Writes
-    ``decisions.csv`` and ``threshold_summary.json``.
+    ``threshold_decisions.csv`` and ``threshold_summary.json``.
     """
     accounts = scan_table(spark, cohort)
     score, label = find_score_label(accounts.columns)
@@ -36,7 +38,7 @@ def search_threshold(
     used = [F.lit(score).alias("score_col"), F.lit(label).cast("string").alias("label_col")]
     run_together(
         spark,
-        lambda: write_csv(decisions, f"{out_dir}/decisions.csv"),
+        lambda: write_csv(decisions, f"{out_dir}/{SEARCH_DECISIONS_FILE}"),
         lambda: write_json_report(summarize_search(decided).select(*used, "*"), f"{out_dir}/threshold_summary.json"),
     )
     return decisions

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanloom.config import LimitPolicy
-from loanloom.functions.demographics import EVERYONE, Dimension
+from loanloom.functions.demographics import EVERYONE
 from loanloom.jobs import documents
 from loanloom.operators.batches import batch_keys, batch_slices
 from loanloom.operators.fairness import fairness_by_group, overall_rates
@@ -23,15 +23,15 @@ LIMIT_COLUMNS = ("limit_final", "limit_granted")
 def report_batches(spark: SparkSession, decisions: str, out_dir: str, scenario: str = BASELINE) -> DataFrame:
     """Report decision rates, mean score and approved limits of each batch.
 
-    Writes ``overview.json``, ``by_sex.csv`` and ``by_age_band.csv``. A slice or figure whose column
-    the input lacks is left out.
+    Writes ``batch_overview.json``, and ``batch_slices.csv`` with a folder each for sex and age band.
+    A slice or figure whose column the input lacks is left out.
     """
     decided = in_scenario(scan_typed(spark, decisions), scenario)
     report = checkpoint(batch_slices(decided, first_present(LIMIT_COLUMNS, decided.columns), batch_keys(decided)))
-    overview = _one_dimension(report, EVERYONE).drop(EVERYONE.name).withColumnRenamed("n", "n_applications")
-    write_json_report(overview, f"{out_dir}/overview.json")
-    for dimension in available(decided):
-        write_csv(_one_dimension(report, dimension), f"{out_dir}/by_{dimension.name}.csv")
+    everyone = F.col("dimension") == EVERYONE.name
+    overview = report.where(everyone).drop("dimension", "group_value", "group_no")
+    write_json_report(overview.withColumnRenamed("n", "n_applications"), f"{out_dir}/batch_overview.json")
+    _write_by_dimension(report.where(~everyone), f"{out_dir}/batch_slices.csv")
     return report.drop("group_no")
 
 
@@ -40,19 +40,18 @@ def report_fairness(
 ) -> DataFrame:
     """Compare the decisions of each batch across sex and age groups.
 
-    Writes ``by_sex.csv`` and ``by_age_band.csv``, each if the input has its column, and the nested
-    ``fairness_summary.json``.
+    Writes ``fairness_groups.csv`` with a folder for each dimension whose column the input has, and
+    the nested ``fairness_summary.json``.
     """
     decided = in_scenario(scan_typed(spark, decisions), scenario)
-    by, dimensions = batch_keys(decided), available(decided)
+    by = batch_keys(decided)
     groups = checkpoint(fairness_by_group(decided, first_present(LIMIT_COLUMNS, decided.columns), by))
-    for dimension in dimensions:
-        write_csv(_one_dimension(groups, dimension), f"{out_dir}/by_{dimension.name}.csv")
-    summary = documents.fairness_summary(overall_rates(decided, by, policy), groups, dimensions, by)
+    _write_by_dimension(groups, f"{out_dir}/fairness_groups.csv")
+    summary = documents.fairness_summary(overall_rates(decided, by, policy), groups, available(decided), by)
     write_json_report(summary, f"{out_dir}/fairness_summary.json")
     return groups.drop("group_no")
 
 
-def _one_dimension(groups: DataFrame, dimension: Dimension) -> DataFrame:
-    chosen = groups.where(F.col("dimension") == dimension.name).sortWithinPartitions(*batch_keys(groups), "group_no")
-    return chosen.drop("dimension", "group_no").withColumnRenamed("group_value", dimension.name)
+def _write_by_dimension(groups: DataFrame, path: str) -> None:
+    ordered = groups.sortWithinPartitions("dimension", *batch_keys(groups), "group_no")
+    write_csv(ordered.drop("group_no"), path, ["dimension"])

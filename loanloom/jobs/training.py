@@ -31,7 +31,7 @@ def train_model(
     held_out = write_parquet(scored, f"{out_dir}/held_out_scores.parquet")
     by = ["split"]
     steps = [
-        lambda: model.save(f"{out_dir}/{MODEL_FOLDER}"),
+        lambda: model.save(spark, f"{out_dir}/{MODEL_FOLDER}"),
         lambda: write_json_report(model_metrics(evaluate_scores(held_out, by=by)), f"{out_dir}/{METRICS_FILE}"),
     ]
     if diagnostics:

@@ -7,8 +7,7 @@ from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.config import Boosting
 from loanloom.functions.sql import quoted
@@ -17,6 +16,7 @@ from loanloom.operators.cleaning import select_columns
 from loanloom.operators.splitting import random_draw
 from loanloom.schema import FEATURES
 from loanloom.session import checkpoint
+from loanloom.sources.files import require_replaceable
 
 # Every training task returns a full set of histograms for each tree level, so tasks should be few and full.
 MIN_ROWS_PER_TASK = 6_000
@@ -45,7 +45,8 @@ class BoostedModel:
         """
         columns = ["row_id", "target", *FEATURES]
         uniform = random_draw("early stopping", settings.seed, "row_id") / 2.0**64 + 0.5
-        train = select_columns(train, columns, columns).withColumn("_held_back", uniform < settings.early_stopping_share)
+        held_back = uniform < settings.early_stopping_share
+        train = select_columns(train, columns, required=columns).withColumn("_held_back", held_back)
         n_rows, n_held_back = train.selectExpr("count(1)", "count_if(_held_back)").first()
         if n_rows == 0:
             raise ValueError("there are no rows to train on")
@@ -66,8 +67,9 @@ class BoostedModel:
         """Read a model that ``save`` wrote."""
         return cls(PipelineModel.load(path))
 
-    def save(self, path: str) -> None:
-        """Save preprocessing and trees as one unit, replacing an older copy."""
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Save preprocessing and trees as one unit. This replaces an older copy, but nothing else."""
+        require_replaceable(spark, path, own_entries=("metadata", "stages"))
         self.pipeline.write().overwrite().save(path)
 
     @property
@@ -79,15 +81,24 @@ class BoostedModel:
         return self.pipeline.stages[-1].featureImportances.toArray().nonzero()[0].tolist()
 
     def score(self, rows: DataFrame, name: str = "pd_month") -> DataFrame:
-        return _with_probability(rows, self.pipeline.transform(rows), name)
+        """Equal to the pipeline's own ``transform``, but without its row-by-row vector assembler."""
+        encoded = self._with_inputs(rows, "_inputs")
+        return self._with_probability(encoded, "_inputs", name).drop("_inputs")
 
     def encode(self, rows: DataFrame) -> DataFrame:
-        inputs = f"array({', '.join(map(quoted, self._input_columns))}) AS inputs"
-        return self.pipeline.stages[0].transform(rows).selectExpr(*map(quoted, rows.columns), inputs)
+        return self._with_inputs(rows, "inputs")
 
     def score_inputs(self, rows: DataFrame, name: str) -> DataFrame:
-        vectors = rows.withColumn("_features", array_to_vector("inputs"))
-        return _with_probability(rows, self.pipeline.stages[-1].transform(vectors), name)
+        return self._with_probability(rows, "inputs", name)
+
+    def _with_inputs(self, rows: DataFrame, name: str) -> DataFrame:
+        inputs = f"array({', '.join(map(quoted, self._input_columns))}) AS {name}"
+        return self.pipeline.stages[0].transform(rows).selectExpr(*map(quoted, rows.columns), inputs)
+
+    def _with_probability(self, rows: DataFrame, inputs: str, name: str) -> DataFrame:
+        predicted = self.pipeline.stages[-1].transform(rows.withColumn("_features", array_to_vector(inputs)))
+        scored = predicted.withColumn(name, vector_to_array("_probability")[1])
+        return scored.drop("_features", "_margin", "_probability", "_prediction")
 
     @property
     def _input_columns(self) -> list[str]:
@@ -119,8 +130,3 @@ def _booster(settings: Boosting) -> GBTClassifier:
         seed=settings.seed,
     )
     return booster.setRawPredictionCol("_margin").setProbabilityCol("_probability")
-
-
-def _with_probability(rows: DataFrame, predicted: DataFrame, name: str) -> DataFrame:
-    kept = [quoted(column) for column in rows.columns if column != name]
-    return predicted.withColumn(name, vector_to_array(F.col("_probability"))[1]).selectExpr(*kept, name)

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from loanloom.functions.sql import ColumnOrName, named, to_column
 from loanloom.session import checkpoint
 
+MAX_ITERATIONS = 100
+
 
 @dataclass(frozen=True)
 class Calibration:
@@ -29,13 +31,16 @@ def fit_calibration(rows: DataFrame, score: str = "pd_month", label: str = "targ
 
     A unique finite maximum exists only if the score ranges of the two classes overlap.
     """
-    usable = _with_log_odds(rows, score).groupBy("log_odds", F.col(label).alias("label"))
-    points = checkpoint(usable.count().withColumn("features", array_to_vector(F.array("log_odds"))))
+    points = checkpoint(_with_log_odds(rows, score).select("log_odds", F.col(label).alias("label")))
     bad, good = "(log_odds) FILTER (WHERE label = 1)", "(log_odds) FILTER (WHERE label = 0)"
     (overlap,) = points.selectExpr(f"min{bad} < max{good} AND min{good} < max{bad}").first()
     if not overlap:
         return Calibration(None, None)
-    fitted = GeneralizedLinearRegression(family="binomial", weightCol="count", maxIter=100, tol=1e-8).fit(points)
+    # Tied scores are not merged into weights: MLlib starts a heavy row so far out that the fit diverges.
+    regression = GeneralizedLinearRegression(family="binomial", maxIter=MAX_ITERATIONS, tol=1e-8)
+    fitted = regression.fit(points.withColumn("features", array_to_vector(F.array("log_odds"))))
+    if fitted.summary.numIterations >= MAX_ITERATIONS:
+        raise ArithmeticError(f"the calibration did not converge in {MAX_ITERATIONS} iterations")
     return Calibration(float(fitted.intercept), float(fitted.coefficients[0]))
 
 

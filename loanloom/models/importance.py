@@ -4,50 +4,50 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.config import SEED
-from loanloom.functions.sql import literal_array, named
+from loanloom.functions.sql import literal, literal_array, named
 from loanloom.models.scoring import DefaultModel
-from loanloom.operators.metrics import roc_auc
+from loanloom.operators.metrics import approximate_auc, auc_bin_edges, roc_auc
 from loanloom.operators.quantiles import name_columns
-from loanloom.operators.ranges import range_edges
 from loanloom.operators.ranking import global_rank
 from loanloom.operators.splitting import random_draw
-from loanloom.session import checkpoint, shuffle_partitions
+from loanloom.schema import FEATURES
+from loanloom.session import checkpoint, run_together, shuffle_partitions
 
 
-def permutation_importance(model: DefaultModel, rows: DataFrame, repeats: int = 5, seed: int = SEED) -> DataFrame:
-    """One row per model input ``feature``: the mean and population spread of its drops in exact AUC.
+def permutation_importance(
+    model: DefaultModel, rows: DataFrame, repeats: int = 5, seed: int = SEED, tolerance: float = 0.0005
+) -> DataFrame:
+    """One row per model input ``feature``: the mean and population spread of its drops in AUC.
 
-    Also ``n`` and ``base_auc``, equal on all rows, and ``importance_rank``. The figures are null if
-    a class is absent. Every input and repeat is scored in one job; inputs that no tree uses are
-    skipped, and so is any row that the shuffle hands its own value back.
+    Also ``n`` and the exact ``base_auc``, equal on all rows, and ``importance_rank``. The figures are
+    null if a class is absent.
+
+    Every input and repeat is scored in one job, over all rows. Inputs that no tree uses are skipped,
+    and a row that is handed its own value back keeps its score. Sorting those hundreds of scores per
+    row would dwarf the rest, so the AUCs behind a drop come from histograms, each within ``tolerance``.
     """
-    encoded = model.encode(rows).select("row_id", "target", "inputs")
-    base = checkpoint(model.score_inputs(encoded, "base_score"))
-    slots = f"IF(repeat = 0, array(0), cast({literal_array(model.used_slots)} AS array<int>))"
-    trials = _with_donors(base, repeats, seed).selectExpr("*", f"explode({slots}) AS slot")
-    swapped = "concat(slice(own, 1, slot), array(donor[slot]), slice(own, slot + 2, size(own)))"
-    scores = model.score_inputs(trials.withColumn("inputs", F.expr(swapped)), "new_score").selectExpr(
-        "slot", "repeat", "target", "IF(donor[slot] = own[slot], base_score, new_score) AS score"
+    base = checkpoint(model.score(rows, "base_score").selectExpr("row_id", "target", "base_score", *FEATURES))
+    (exact,), aucs = run_together(
+        base.sparkSession,
+        lambda: roc_auc(base, "base_score").first(),
+        lambda: _trial_aucs(model, base, repeats, seed, tolerance),
     )
-    aucs = checkpoint(roc_auc(scores, "score", "target", ["slot", "repeat"], range_edges(base, "base_score")))
-
-    unchanged = aucs.where("repeat = 0").first()
-    base_auc = F.lit(unchanged.auc if unchanged else None).cast("double")
     drops = (
-        aucs.where("repeat > 0")
-        .withColumn("lost", base_auc - F.col("auc"))
+        aucs.selectExpr("slot", "repeat", "max(IF(repeat = 0, auc, NULL)) OVER () - auc AS lost")
+        .where("repeat > 0")
         .groupBy(F.col("slot").alias("column_no"))
         .agg(*named(mean="avg(lost)", std="stddev_pop(lost)"))
     )
+    # The last digits of a mean depend on the order of its terms, and must not reorder equal inputs.
     return (
         name_columns(drops, model.input_names, "feature")
-        .withColumn("base_auc", base_auc)
+        .selectExpr("*", f"double({literal(exact)}) AS base_auc")
         .selectExpr(
             "feature",
             f"{base.count()}L AS n",
             "base_auc",
-            "IF(base_auc IS NULL, NULL, nvl(mean, 0)) AS importance_mean",
-            "IF(base_auc IS NULL, NULL, nvl(std, 0)) AS importance_std",
+            "IF(base_auc IS NULL, NULL, nvl(round(mean, 12), 0)) AS importance_mean",
+            "IF(base_auc IS NULL, NULL, nvl(round(std, 12), 0)) AS importance_std",
         )
         .selectExpr("*", "row_number() OVER (ORDER BY importance_mean DESC, feature) AS importance_rank")
     )
@@ -58,7 +58,19 @@ def top_features(importances: DataFrame, size: int = 10) -> DataFrame:
     return importances.orderBy("importance_rank").limit(size)
 
 
-def _with_donors(base: DataFrame, repeats: int, seed: int) -> DataFrame:
+def _trial_aucs(model: DefaultModel, base: DataFrame, repeats: int, seed: int, tolerance: float) -> DataFrame:
+    """The ``auc`` with one ``slot`` shuffled in each ``repeat``; repeat 0 is the unchanged rows."""
+    slots = f"IF(repeat = 0, array(0), cast({literal_array(model.used_slots)} AS array<int>))"
+    trials = _with_donors(model, base, repeats, seed).selectExpr("*", f"explode({slots}) AS slot")
+    swapped = "concat(slice(own, 1, slot), array(donor[slot]), slice(own, slot + 2, size(own)))"
+    scores = model.score_inputs(trials.withColumn("inputs", F.expr(swapped)), "new_score").selectExpr(
+        "slot", "repeat", "target", "IF(donor[slot] = own[slot], base_score, new_score) AS score"
+    )
+    edges = auc_bin_edges(base, "base_score", tolerance)
+    return approximate_auc(scores, "score", "target", ["slot", "repeat"], tolerance, edges)
+
+
+def _with_donors(model: DefaultModel, base: DataFrame, repeats: int, seed: int) -> DataFrame:
     """Each row once per ``repeat``, with its ``own`` inputs and those of a ``donor``.
 
     The rows are put in one random order for themselves and another for each repeat. Those at the
@@ -71,7 +83,7 @@ def _with_donors(base: DataFrame, repeats: int, seed: int) -> DataFrame:
     # Each row now becomes hundreds of scorings, so the task count must not be cut to fit its bytes.
     spread = placed.repartition(shuffle_partitions(base.sparkSession), "position")
     own = "OVER (PARTITION BY position ORDER BY repeat)"
-    return spread.selectExpr(
+    return model.encode(spread).selectExpr(
         "repeat",
         f"first(target) {own} AS target",
         f"first(base_score) {own} AS base_score",

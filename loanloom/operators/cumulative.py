@@ -21,22 +21,16 @@ _ALL = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 
 
 def cumulative_by_score(
-    rows: DataFrame,
-    score: str,
-    measures: Sequence[str] = (),
-    by: Sequence[str] = (),
-    descending: bool = False,
-    edges: Sequence[float] | None = None,
+    rows: DataFrame, score: str, measures: Sequence[str] = (), by: Sequence[str] = (), descending: bool = False
 ) -> DataFrame:
     """One row per group and distinct non-null score, as ``value``, with running totals.
 
     For the row count ``n``, the count of distinct scores ``steps`` and each non-negative measure
     ``x`` there are ``x`` at this score, ``cum_x`` up to and including it, and ``total_x`` over the
-    group. ``next_n`` and ``next_x`` are those of the following score. Pass ``edges`` from a similar
-    column if ``rows`` is too costly to sample.
+    group. ``next_n`` and ``next_x`` are those of the following score.
     """
     sums = ["n", *measures]
-    steps = _add_up(_ranged(rows, score, measures, by, edges), [*by, RANGE, "value"], sums).withColumn("steps", F.lit(1))
+    steps = _add_up(_ranged(rows, score, measures, by), [*by, RANGE, "value"], sums).withColumn("steps", F.lit(1))
     totalled = [*sums, "steps"]
     openings = _openings(steps, totalled, sums, by, descending)
     running = _running_totals(steps, openings, totalled, sums, by, descending)
@@ -107,13 +101,9 @@ def totals_at_cutoffs(
     )
 
 
-def _ranged(
-    rows: DataFrame, value: str, measures: Sequence[str], by: Sequence[str], edges: Sequence[float] | None = None
-) -> DataFrame:
+def _ranged(rows: DataFrame, value: str, measures: Sequence[str], by: Sequence[str]) -> DataFrame:
     narrow = rows.selectExpr(*map(quoted, by), f"{quoted(value)} AS value", *measures)
-    if edges is None:
-        edges = range_edges(narrow, "value")
-    return with_range(narrow.selectExpr("*", "bigint(value IS NOT NULL) AS n"), "value", edges)
+    return with_range(narrow.selectExpr("*", "bigint(value IS NOT NULL) AS n"), "value", range_edges(narrow, "value"))
 
 
 def _add_up(ranged: DataFrame, keys: Sequence[str], sums: Sequence[str], **others: str) -> DataFrame:

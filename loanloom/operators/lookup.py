@@ -61,16 +61,16 @@ def attach_thresholds(rows: DataFrame, thresholds: DataFrame, by: Sequence[str]
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the table's measured size is within ``spark.sql.autoBroadcastJoinThreshold``.
 
-    One task reads the table and stops as soon as it has seen more rows than could fit.
+    The row count, which Parquet has in its footers, settles it for a large table.
     """
     budget = _broadcast_threshold(table.sparkSession)
     if budget <= 0:
         return False
-    fixed_bytes = 8 * (len(table.columns) + 1)
+    budget -= table.count() * 8 * (len(table.columns) + 1)
     texts = [quoted(field.name) for field in table.schema if not isinstance(field.dataType, _FIXED_WIDTH)]
-    row_bytes = " + ".join([f"{fixed_bytes}L", *[f"nvl(octet_length(string({name})), 0)" for name in texts]])
-    (size,) = table.coalesce(1).limit(budget // fixed_bytes + 1).selectExpr(f"nvl(sum({row_bytes}), 0)").first()
-    return size <= budget
+    if texts and budget >= 0:
+        budget -= sum(table.selectExpr(*[f"nvl(sum(octet_length(string({name}))), 0)" for name in texts]).first())
+    return budget >= 0
 
 
 def _broadcast_threshold(spark: SparkSession) -> int:

@@ -29,15 +29,11 @@ _BOTH_CLASSES = "max(positives) > 0 AND max(negatives) > 0"
 
 
 def threshold_counts(
-    rows: DataFrame,
-    score: str = "pd_month",
-    label: str = "target",
-    by: Sequence[str] = (),
-    edges: Sequence[float] | None = None,
+    rows: DataFrame, score: str = "pd_month", label: str = "target", by: Sequence[str] = ()
 ) -> DataFrame:
     """Per distinct score ``thr``: its ``bad`` and ``good`` rows, and the confusion matrix of flagging
     every row at or above it."""
-    steps = cumulative_by_score(_outcomes(rows, score, label, by), "score", ["bad"], by, descending=True, edges=edges)
+    steps = cumulative_by_score(_outcomes(rows, score, label, by), "score", ["bad"], by, descending=True)
     return steps.selectExpr(
         "*",
         "value AS thr",
@@ -51,15 +47,9 @@ def threshold_counts(
     )
 
 
-def roc_auc(
-    rows: DataFrame,
-    score: str = "pd_month",
-    label: str = "target",
-    by: Sequence[str] = (),
-    edges: Sequence[float] | None = None,
-) -> DataFrame:
+def roc_auc(rows: DataFrame, score: str = "pd_month", label: str = "target", by: Sequence[str] = ()) -> DataFrame:
     """``auc``: the chance that a bad row scores above a good one, ties counting half."""
-    return threshold_counts(rows, score, label, by, edges).groupBy(*by).agg(*named(auc=_AUC))
+    return threshold_counts(rows, score, label, by).groupBy(*by).agg(*named(auc=_AUC))
 
 
 def evaluate_scores(
@@ -209,20 +199,33 @@ def calibration_by_decile(
     )
 
 
+def auc_bin_edges(rows: DataFrame, score: str, tolerance: float) -> list[float]:
+    """Edges fine enough that an evenly spread score uses about a quarter of the ``tolerance``."""
+    return range_edges(rows, finite_sql(quoted(score)), math.ceil(2 / tolerance))
+
+
 def approximate_auc(
-    rows: DataFrame, score: str = "pd_month", label: str = "target", by: Sequence[str] = (), tolerance: float = 0.002
+    rows: DataFrame,
+    score: str = "pd_month",
+    label: str = "target",
+    by: Sequence[str] = (),
+    tolerance: float = 0.002,
+    edges: Sequence[float] | None = None,
 ) -> DataFrame:
     """``n``, ``n_bad`` and an ``auc`` within ``tolerance``, from a histogram instead of a sort.
 
     Only pairs inside a bin of several scores are uncertain, which bounds the error. A group whose
-    bound is too wide, because its scores crowd into few bins, is computed exactly instead.
+    bound is too wide, because its scores crowd into few bins, is computed exactly instead. Pass the
+    ``auc_bin_edges`` of a similar score if ``rows`` is too costly to sample.
     """
     outcomes = _outcomes(rows, score, label, by)
-    edges = range_edges(outcomes, "score", math.ceil(2 / tolerance))
+    if edges is None:
+        edges = auc_bin_edges(rows, score, tolerance)
     bins = (
-        with_range(outcomes.where("score IS NOT NULL"), "score", edges)
+        with_range(outcomes, "score", edges)
         .groupBy(*by, RANGE)
         .agg(*named(bad="sum(bad)", good="sum(1 - bad)", mixed="min(score) < max(score)"))
+        .where("mixed IS NOT NULL")
         .withColumn("good_so_far", F.sum("good").over(Window.partitionBy(*by).orderBy(RANGE)))
     )
     pairs = "double(sum(bad)) * sum(good)"

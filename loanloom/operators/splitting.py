@@ -51,6 +51,10 @@ def stratified_split(
 
 
 def sample_batch(accounts: DataFrame, size: int = 1_000) -> DataFrame:
-    """A trial batch: the first accounts of the test split by ``row_id``, without label or split."""
-    features = select_columns(in_split(accounts, TEST), ["row_id", *FEATURES], ["row_id"])
-    return nullify_non_finite(features).orderBy("row_id").limit(size)
+    """A trial batch: the first accounts of the test split by ``row_id``, without label or split.
+
+    Only the ids are searched. The features are then read through a filter that skips most of the table.
+    """
+    test = require_columns(in_split(accounts, TEST), "row_id")
+    (last,) = test.select("row_id").orderBy("row_id").limit(size).agg(F.max("row_id")).first()
+    return nullify_non_finite(select_columns(test.where(F.col("row_id") <= last), ["row_id", *FEATURES]))

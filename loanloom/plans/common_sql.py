@@ -61,7 +61,8 @@ def with_risk(source: str) -> str:
                 ['A (<=2%)', 'B (2–5%)', 'C (5–10%)', 'D (>10%)'][band_no] AS risk_band,
                 [12e-1, 1e0, 8e-1, 5e-1][band_no] AS factor
             FROM (
-                SELECT * REPLACE ({finite("pd_month")} AS pd_month, {finite("limit_bal")} AS limit_bal) FROM {source})))"""
+                SELECT * REPLACE ({finite("pd_month")} AS pd_month, {finite("limit_bal")} AS limit_bal)
+                FROM {source})))"""
 
 
 def scored(source: str) -> str:
@@ -117,21 +118,23 @@ def file_lines(table: str) -> str:
                  FOR c IN regexp_extract_all(',' || line_text, ',("(?:[^"]|"")*"?|[^,]*)', 1)] AS cells
             FROM {table}),
         headers AS (SELECT file_name, cells FROM lines WHERE is_header),
-        header_cells AS (SELECT file_name, unnest(cells) AS header, generate_subscripts(cells, 1) AS place FROM headers),
+        header_cells AS (
+            SELECT file_name, unnest(cells) AS header, generate_subscripts(cells, 1) AS place FROM headers),
         data AS (SELECT * FROM lines WHERE NOT is_header AND line_text <> '')"""
 
 
 def judged_requests(source: str) -> str:
     """CTEs ``requests`` (one row each), ``records`` (typed, with their faults) and ``valid_records``."""
-    cell = "CASE WHEN json_type(element, '$.@') IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'VARCHAR') THEN element ->> '$.@' END"
+    cell = "IF(json_type(element, '$.@') IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'VARCHAR'), element ->> '$.@', NULL)"
     doubles = [name for name in FEATURES if name not in INTEGER_FEATURES]
     return f"""
         requests AS MATERIALIZED (
             SELECT *, row_number() OVER () AS delivery, CASE WHEN json_valid(payload) THEN payload::JSON END AS body,
-                CASE WHEN json_type(body, '$.applicants') = 'ARRAY' THEN json_extract(body, '$.applicants[*]') END AS elements
+                CASE WHEN json_type(body, '$.applicants') = 'ARRAY'
+                     THEN json_extract(body, '$.applicants[*]') END AS elements
             FROM {source}),
         records AS MATERIALIZED (
-            SELECT *, element ->> '$.applicant_id' AS applicant_id, {each(f"{number(f'({cell})')} AS @", FEATURES)},
+            SELECT *, element ->> '$.applicant_id' AS applicant_id, {each(f"{number(cell)} AS @", FEATURES)},
                 list_distinct([
                     CASE WHEN json_type(element, '$.applicant_id') NOT IN ('VARCHAR', 'NULL') THEN 'applicant_id' END,
                     {each("CASE WHEN @ IS NULL THEN '@' END", doubles)},
@@ -141,7 +144,8 @@ def judged_requests(source: str) -> str:
                     generate_subscripts(elements, 1)::INT AS applicant_no
                 FROM requests)),
         valid_records AS (
-            SELECT * EXCLUDE (element, faults) FROM records QUALIFY max(len(faults)) OVER (PARTITION BY delivery) = 0)"""
+            SELECT * EXCLUDE (element, faults) FROM records
+            QUALIFY max(len(faults)) OVER (PARTITION BY delivery) = 0)"""
 
 
 def answered(source: str) -> str:

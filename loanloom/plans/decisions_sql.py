@@ -21,7 +21,9 @@ BATCH_REPORT_SQL = f"""
 
 DECISION_MIX_SQL = """
     SELECT *, n / sum(n) OVER (PARTITION BY scenario) AS share
-    FROM (SELECT scenario, coalesce(decision, '(missing)') AS decision_text, count(*) AS n FROM decision_log GROUP BY ALL)"""
+    FROM (
+        SELECT scenario, coalesce(decision, '(missing)') AS decision_text, count(*) AS n
+        FROM decision_log GROUP BY ALL)"""
 
 DECISION_MIGRATION_SQL = f"""
     WITH {_WINNERS}

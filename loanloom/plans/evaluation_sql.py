@@ -33,8 +33,10 @@ def _quality(source: str, keys: str) -> str:
 
 
 _CELLS = """
-    count(*) FILTER (WHERE target = 0 AND pd_month < thr) AS tn, count(*) FILTER (WHERE target = 0 AND pd_month >= thr) AS fp,
-    count(*) FILTER (WHERE target = 1 AND pd_month < thr) AS fn, count(*) FILTER (WHERE target = 1 AND pd_month >= thr) AS tp"""
+    count(*) FILTER (WHERE target = 0 AND pd_month < thr) AS tn,
+    count(*) FILTER (WHERE target = 0 AND pd_month >= thr) AS fp,
+    count(*) FILTER (WHERE target = 1 AND pd_month < thr) AS fn,
+    count(*) FILTER (WHERE target = 1 AND pd_month >= thr) AS tp"""
 
 EVALUATE_SPLITS_SQL = f"""
     SELECT split, n, pos_rate, auc, average_precision, brier, threshold_star FROM {_quality(_SCORED, "split")}"""

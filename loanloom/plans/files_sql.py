@@ -44,7 +44,8 @@ _SCORE_FILES = f"""{file_lines("score_lines")},
         SELECT file_name,
             min([coalesce(list_position({list(SCORE_NAMES)}, header), 99), place]) FILTER (
                 WHERE header IN {SCORE_NAMES} OR regexp_matches(lower(header), 'pd|prob|score'))[2] AS score_no,
-            min([list_position({list(LABEL_NAMES)}, header), place]) FILTER (WHERE header IN {LABEL_NAMES})[2] AS label_no
+            min([list_position({list(LABEL_NAMES)}, header), place]) FILTER (
+                WHERE header IN {LABEL_NAMES})[2] AS label_no
         FROM header_cells GROUP BY file_name),
     scores AS MATERIALIZED (
         SELECT file_name, line_id, {number("cells[score_no]")} AS score,

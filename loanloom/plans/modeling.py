@@ -51,7 +51,7 @@ def score_with_reloaded_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Applications decided by a model that was saved and loaded, beside its scores before saving."""
     fitted = BoostedModel.fit(in_split(read_table(spark, data_dir, "cardholders"), TRAIN))
     path = new_folder(spark, "model")
-    fitted.save(path)
+    fitted.save(spark, path)
     scored = load_model(spark, path).score(fitted.score(read_table(spark, data_dir, "applications"), "pd_before_save"))
     scores = checkpoint(scored.select("row_id", "batch_id", "pd_before_save", "pd_month"))
     return decide_batch(scores).select(*scores.columns, "decision")

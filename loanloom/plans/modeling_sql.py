@@ -18,10 +18,11 @@ _CATALOG = f"""
             coalesce(len(v), 0), NULL
         FROM (
             SELECT source_column, {sorted_list("IF(split = 'train', x, NULL)")} AS v
-            FROM cells WHERE source_column IN {NUMERIC_FEATURES} GROUP BY ALL)),
+            FROM unnest({list(NUMERIC_FEATURES)}) c(source_column) LEFT JOIN cells USING (source_column)
+            GROUP BY ALL)),
     catalog AS MATERIALIZED (
-        SELECT (row_number() OVER (ORDER BY list_position({_COLUMNS}, source_column), level NULLS LAST) - 1)::INT AS slot, *
-        FROM inputs)"""
+        SELECT (row_number() OVER w - 1)::INT AS slot, *
+        FROM inputs WINDOW w AS (ORDER BY list_position({_COLUMNS}, source_column), level NULLS LAST))"""
 
 FEATURE_CATALOG_SQL = f"WITH {_CATALOG} SELECT * EXCLUDE (level) FROM catalog"
 

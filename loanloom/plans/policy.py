@@ -42,7 +42,9 @@ def threshold_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The threshold search on each score column, and the decisions that it leads to."""
     scores = stack_columns(read_table(spark, data_dir, _COHORT), _SCORES, keep=["target"])
     decided = thresholds.decide_by_search(scores, "value", "target", by=["column_no"])
-    return name_columns(thresholds.summarize_search(decided, ["column_no"]), _SCORES, "score_col")
+    summary = name_columns(thresholds.summarize_search(decided, ["column_no"]), _SCORES, "score_col")
+    counts = [name for name in summary.columns if name.startswith("n_")]
+    return summary.fillna({"higher_is_riskier": True, "cap_met": False, **dict.fromkeys(counts, 0)})
 
 
 def risk_rank(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,8 @@ def _direction(score: str) -> str:
                 avg(target) FILTER (WHERE score <= q_low) AS bad_rate_low,
                 avg(target) FILTER (WHERE score >= q_high) AS bad_rate_high,
                 coalesce(bad_rate_high >= bad_rate_low, true) AS higher_is_riskier
-            FROM scores, (SELECT {quantile("v", 0.1)} AS q_low, {quantile("v", 0.9)} AS q_high FROM ordered)
+            FROM (SELECT {quantile("v", 0.1)} AS q_low, {quantile("v", 0.9)} AS q_high FROM ordered)
+            LEFT JOIN scores ON true
             GROUP BY q_low, q_high)"""
 
 
@@ -28,21 +29,21 @@ def _search(score: str, selected_pct: str) -> str:
         tried AS (
             SELECT steps.*, avg(target) FILTER (WHERE IF(higher_is_riskier, score <= thr_approve, score >= thr_approve))
                 AS approved_bad_rate
-            FROM steps, scores GROUP BY ALL),
+            FROM steps LEFT JOIN scores ON true GROUP BY ALL),
         stop AS (
             SELECT *, coalesce(approved_bad_rate <= 1e-1, false) AS cap_met FROM tried
             WHERE cap_met OR t = 20 ORDER BY t DESC LIMIT 1)
         SELECT *, IF(higher_is_riskier, 'higher_is_riskier', 'higher_is_safer') AS score_direction,
             CASE WHEN score IS NULL THEN NULL WHEN (score <= thr_approve) = higher_is_riskier THEN 'Approve'
                  WHEN (score <= edge) = higher_is_riskier THEN 'Review' ELSE 'Decline' END AS decision
-        FROM scores, stop)"""
+        FROM stop LEFT JOIN scores ON true)"""
 
 
 def _selections(cutoffs: str) -> str:
     """The portfolio at each ``cutoff`` of a table that also has the step ``t``."""
     return f"""(
         SELECT t::INT AS t, count(row_id) AS n_approved,
-            count(row_id) / (SELECT count(*) FROM scored_cohort) AS approval_rate,
+            count(row_id) / (SELECT greatest(1, count(*)) FROM scored_cohort) AS approval_rate,
             coalesce(avg(target), 0) AS approved_bad_rate, coalesce(avg(lim ORDER BY row_id), 0) AS avg_limit,
             coalesce(sum(lim ORDER BY row_id), 0) AS sum_limit,
             coalesce(sum(34e-2 * pd_1y * lim ORDER BY row_id), 0) AS expected_loss_total,
@@ -68,21 +69,25 @@ SCORE_DIRECTION_SQL = f"""
     UNION ALL (WITH {_direction("risk_score")} SELECT * FROM direction)"""
 
 PICK_THRESHOLDS_SQL = f"""
-    SELECT row_id, decision, thr_approve, score_direction, cap_met FROM {_search("pd_month", "100 - t")}"""
+    SELECT row_id, decision, thr_approve, score_direction, cap_met
+    FROM {_search("pd_month", "100 - t")} WHERE row_id IS NOT NULL"""
 
 PICK_THRESHOLDS_TARGET_SHARE_SQL = f"""
-    SELECT row_id, decision, thr_approve, score_direction, cap_met FROM {_search("risk_score", "t")}"""
+    SELECT row_id, decision, thr_approve, score_direction, cap_met
+    FROM {_search("risk_score", "t")} WHERE row_id IS NOT NULL"""
 
 THRESHOLD_SUMMARY_SQL = f"""
     SELECT score_col, higher_is_riskier, thr_approve, cap_met, approved_bad_rate,
-        count(*) FILTER (WHERE decision = 'Approve') / count(*) AS approval_rate,
-        count(*) FILTER (WHERE decision = 'Approve') AS n_approve, count(*) FILTER (WHERE decision = 'Review') AS n_review,
-        count(*) FILTER (WHERE decision = 'Decline') AS n_decline, count(*) - count(decision) AS n_undecided
+        count(*) FILTER (WHERE decision = 'Approve') / nullif(count(row_id), 0) AS approval_rate,
+        count(*) FILTER (WHERE decision = 'Approve') AS n_approve,
+        count(*) FILTER (WHERE decision = 'Review') AS n_review,
+        count(*) FILTER (WHERE decision = 'Decline') AS n_decline, count(row_id) - count(decision) AS n_undecided
     FROM ({_search("pd_month", "100 - t")} UNION ALL {_search("risk_score", "100 - t")}) GROUP BY ALL"""
 
 RISK_RANK_SQL = f"""
     SELECT row_id, split, m AS pd_clean, row_number() OVER (ORDER BY m, row_id) AS risk_rank,
-        row_number() OVER (PARTITION BY split ORDER BY m, row_id) AS split_rank, risk_rank / count(*) OVER () AS rank_share
+        row_number() OVER (PARTITION BY split ORDER BY m, row_id) AS split_rank,
+        risk_rank / count(*) OVER () AS rank_share
     FROM {COHORT}"""
 
 CUMULATIVE_BY_SCORE_SQL = f"""
@@ -102,7 +107,8 @@ POLICY_SWEEP_TARGET_SHARE_SQL = f"SELECT * FROM {_sweep('t')}"
 BEST_SWEEP_POLICIES_SQL = f"""
     SELECT el_cap_pct, (row_number() OVER (
             PARTITION BY el_cap_pct
-            ORDER BY IF(el_cap_met, -sum_limit, expected_loss_rate), sum_limit, bad_cap_pct, target_pct))::INT AS pick_no,
+            ORDER BY IF(el_cap_met, -sum_limit, expected_loss_rate), sum_limit, bad_cap_pct, target_pct
+        ))::INT AS pick_no,
         el_cap_met, bad_cap_pct, target_pct, expected_loss_rate, sum_limit
     FROM (
         SELECT *, expected_loss_rate <= el_cap_pct / 100 AS el_cap_met
@@ -113,7 +119,8 @@ BEST_SWEEP_POLICIES_SQL = f"""
 POLICY_FRONTIER_SQL = f"""
     SELECT a::INT AS approval_pct, count(*) AS n_approved, avg(34e-2 * pd_1y) AS expected_loss_rate,
         avg(target) AS approved_bad_rate
-    FROM (SELECT *, row_number() OVER (ORDER BY m, row_id) AS place, count(*) OVER () AS n FROM {COHORT}), range(5, 81) r(a)
+    FROM (SELECT *, row_number() OVER (ORDER BY m, row_id) AS place, count(*) OVER () AS n FROM {COHORT}),
+        range(5, 81) r(a)
     WHERE place <= round_even(a * n / 100, 0) GROUP BY a"""
 
 BEST_FRONTIER_POINTS_SQL = f"""
@@ -125,7 +132,8 @@ BEST_FRONTIER_POINTS_SQL = f"""
     QUALIFY approval_pct = max(approval_pct) OVER (PARTITION BY el_cap_pct)
     UNION ALL
     SELECT el_cap_pct,
-        (row_number() OVER (PARTITION BY el_cap_pct ORDER BY round(expected_loss_rate, 13), approval_pct))::INT AS pick_no,
+        (row_number() OVER (
+            PARTITION BY el_cap_pct ORDER BY round(expected_loss_rate, 13), approval_pct))::INT AS pick_no,
         * EXCLUDE (el_cap_pct)
     FROM points WHERE el_cap_pct NOT IN (SELECT el_cap_pct FROM points WHERE cap_met) QUALIFY pick_no <= 5"""
 

@@ -5,9 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from loanloom.config import FixedThresholds
 from loanloom.functions.limits import expected_loss
 from loanloom.functions.numbers import finite
-from loanloom.jobs.batches import retune_batches
+from loanloom.jobs.batches import TUNED_DECISIONS_FILE, retune_batches
 from loanloom.jobs.limits import compare_portfolios, read_decisions, set_limits
-from loanloom.jobs.policy import search_threshold
+from loanloom.jobs.policy import SEARCH_DECISIONS_FILE, search_threshold
 from loanloom.operators import portfolio
 from loanloom.operators.batches import decide_batch
 from loanloom.operators.cohort import grade_cohort, roll_up_tiers, slice_cohort
@@ -67,7 +67,7 @@ def searched_policy_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exposure and expected loss when the limit job funds the decisions file of the threshold search."""
     cohort, out_dir = table_path(data_dir, "scored_cohort"), new_folder(spark, "searched_policy_portfolio")
     search_threshold(spark, cohort, out_dir)
-    return portfolio.summarize_exposure(set_limits(spark, f"{out_dir}/decisions.csv", cohort, out_dir))
+    return portfolio.summarize_exposure(set_limits(spark, f"{out_dir}/{SEARCH_DECISIONS_FILE}", cohort, out_dir))
 
 
 def scenario_limits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,7 +93,7 @@ def retune_and_compare(spark: SparkSession, data_dir: str) -> DataFrame:
     log, applications = _decision_inputs(data_dir)
     out_dir = new_folder(spark, "retune_and_compare")
     retune_batches(spark, log, out_dir)
-    return compare_portfolios(spark, log, applications, out_dir, tuned=f"{out_dir}/tuned_decisions.csv")
+    return compare_portfolios(spark, log, applications, out_dir, tuned=f"{out_dir}/{TUNED_DECISIONS_FILE}")
 
 
 def _decision_inputs(data_dir: str) -> tuple[str, str]:

@@ -71,7 +71,9 @@ LOSS_ASSUMPTION_GRID_SQL = f"""
     FROM (
         SELECT *, pd_1y * lgd_pct / 100 * util_pct / 100 AS r, budget_pct / 100 AS b,
             IF(r IS NULL, NULL, least(200000, greatest(1000, limit_bal * factor * b / greatest(b, r)))) AS granted
-        FROM (SELECT * FROM unnest([70, 85, 100]) l(lgd_pct), unnest([20, 40, 60]) u(util_pct), unnest([2, 3, 5]) c(budget_pct))
+        FROM (
+            SELECT *
+            FROM unnest([70, 85, 100]) l(lgd_pct), unnest([20, 40, 60]) u(util_pct), unnest([2, 3, 5]) c(budget_pct))
         LEFT JOIN (SELECT * FROM {COHORT} WHERE pd_month <= 5e-2 AND limit_bal IS NOT NULL) ON true)
     GROUP BY lgd_pct, util_pct, budget_pct"""
 

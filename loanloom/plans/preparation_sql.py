@@ -3,7 +3,7 @@
 from loanloom.plans.common_sql import each, finite, number, quantile, sorted_list
 from loanloom.schema import BILL_AMOUNTS, FEATURES, NUMERIC_FEATURES, PAY_AMOUNTS, PAY_STATUS
 
-_RAW_NAMES = [name.replace("pay_1", "pay_0") for name in FEATURES]
+_RAW_NAMES = [*[name.replace("pay_1", "pay_0") for name in FEATURES], "default_payment_next_month"]
 
 COERCE_RAW_ACCOUNTS_SQL = f"""
     SELECT * EXCLUDE (label), CASE WHEN label IN (0, 1) THEN label::INT END AS target,
@@ -14,22 +14,25 @@ COERCE_RAW_ACCOUNTS_SQL = f"""
         SELECT row_id, {each(f"{number('@')} AS @", FEATURES)}, {number("default_payment_next_month")} AS label
         FROM (SELECT *, pay_0 AS pay_1 FROM raw_accounts))"""
 
-MISSINGNESS_AUDIT_SQL = f"""
-    WITH cells AS ({each("SELECT '@' AS column_name, @ AS cell FROM raw_accounts", _RAW_NAMES, " UNION ALL ")}
-        UNION ALL SELECT 'default_payment_next_month', default_payment_next_month FROM raw_accounts)
-    SELECT column_name, count(*) AS n_rows, count(*) FILTER (WHERE blank) AS n_blank,
+_COLUMN_AUDIT = f"""
+    SELECT '@' AS column_name, count(*) AS n_rows, count(*) FILTER (WHERE blank) AS n_blank,
         count(*) FILTER (WHERE NOT blank AND x IS NULL) AS n_unusable, count(x) AS n_number,
-        (n_blank + n_unusable) / n_rows AS missing_share, min(x) AS min_value, max(x) AS max_value, avg(x) AS mean_value
-    FROM (SELECT *, cell IS NULL OR replace(cell, ' ', '') = '' AS blank, {number("cell")} AS x FROM cells)
-    GROUP BY column_name"""
+        (n_blank + n_unusable) / nullif(n_rows, 0) AS missing_share, min(x) AS min_value, max(x) AS max_value,
+        avg(x) AS mean_value
+    FROM (SELECT @ IS NULL OR replace(@, ' ', '') = '' AS blank, {number("@")} AS x FROM raw_accounts)"""
+
+MISSINGNESS_AUDIT_SQL = each(_COLUMN_AUDIT, _RAW_NAMES, " UNION ALL ")
+
+_SORTED_FEATURE = f"""
+    SELECT '@' AS feature, count(x) AS n, count(*) - n AS n_null, {sorted_list("x")} AS v
+    FROM (SELECT {finite("@")} AS x FROM cardholders)"""
 
 FEATURE_QUANTILES_SQL = f"""
-    WITH cells AS ({each(f"SELECT '@' AS feature, {finite('@')} AS x FROM cardholders", FEATURES, " UNION ALL ")})
     SELECT feature, n, n_null, {quantile("v", 0.001)} AS q_low, {quantile("v", 0.25)} AS q25,
         {quantile("v", 0.5)} AS q50, {quantile("v", 0.75)} AS q75, {quantile("v", 0.999)} AS q_high,
         coalesce(len([x FOR x IN v IF x < q_low]), 0) AS n_below,
         coalesce(len([x FOR x IN v IF x > q_high]), 0) AS n_above
-    FROM (SELECT feature, count(x) AS n, count(*) - n AS n_null, {sorted_list("x")} AS v FROM cells GROUP BY feature)"""
+    FROM ({each(_SORTED_FEATURE, FEATURES, " UNION ALL ")})"""
 
 WINSORIZE_ON_TRAIN_SQL = f"""
     WITH accounts AS (SELECT row_id, split, {each(f"{finite('@')}::DOUBLE AS @", NUMERIC_FEATURES)} FROM cardholders),

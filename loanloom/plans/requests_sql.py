@@ -14,12 +14,14 @@ VALIDATE_REQUESTS_SQL = f"""
     SELECT request_id, n_deliveries,
         CASE WHEN json_type(body) IS DISTINCT FROM 'OBJECT' THEN 'malformed' WHEN n IS NULL THEN 'no_applicants'
              WHEN n_bad > 0 THEN 'bad_record' ELSE 'valid' END AS verdict,
-        coalesce(n, 0)::INT AS n_records, coalesce(n_bad, 0)::INT AS n_bad_records, IF(n_bad > 0, fields, NULL) AS bad_fields
+        coalesce(n, 0)::INT AS n_records, coalesce(n_bad, 0)::INT AS n_bad_records,
+        IF(n_bad > 0, fields, NULL) AS bad_fields
     FROM requests LEFT JOIN counts USING (request_id)"""
 
 FLATTEN_REQUESTS_SQL = f"""
     WITH {judged_requests(_DISTINCT_REQUESTS)}
-    SELECT request_id, applicant_no, applicant_id, {", ".join(f"{x}::{kind} AS {x}" for x, kind in FEATURE_TYPES.items())}
+    SELECT request_id, applicant_no, applicant_id,
+        {", ".join(f"{x}::{kind} AS {x}" for x, kind in FEATURE_TYPES.items())}
     FROM valid_records"""
 
 SCORE_REQUESTS_SQL = f"""

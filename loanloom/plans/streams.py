@@ -42,7 +42,7 @@ def stream_trained_model_scores(spark: SparkSession, data_dir: str) -> DataFrame
     """Every application scored and decided on arrival by a model that was trained, saved and loaded."""
     out_dir = new_folder(spark, "stream_trained_model_scores")
     model = f"{out_dir}/model"
-    BoostedModel.fit(in_split(read_table(spark, data_dir, "cardholders"), TRAIN)).save(model)
+    BoostedModel.fit(in_split(read_table(spark, data_dir, "cardholders"), TRAIN)).save(spark, model)
     scoring.stream_applications(spark, table_path(data_dir, "applications"), model, out_dir).awaitTermination()
     return scoring.read_scores(spark, out_dir)
 

@@ -14,7 +14,8 @@ STREAM_DAILY_DECISION_MIX_SQL = f"""
 STREAM_LATEST_DECISION_UPSERT_SQL = f"""
     WITH {answered("scoring_requests")}
     SELECT applicant_id, request_id, applicant_no, pd_month, decision FROM answers WHERE applicant_id IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY applicant_id ORDER BY sent_at DESC, request_id DESC, applicant_no DESC) = 1"""
+    QUALIFY row_number() OVER (
+        PARTITION BY applicant_id ORDER BY sent_at DESC, request_id DESC, applicant_no DESC) = 1"""
 
 STREAM_PARITY_MONITOR_SQL = f"""
     WITH figures AS (

@@ -1,5 +1,8 @@
 """Small control files, through the same Hadoop file systems that Spark reads tables from."""
 
+import re
+from collections.abc import Sequence
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -18,6 +21,21 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return file_system.getFileStatus(location).isDirectory()
 
 
+def require_replaceable(spark: SparkSession, path: str, own_entries: Sequence[str]) -> None:
+    """Fail unless ``path`` is free or holds an earlier output: a folder of only ``own_entries`` (globs)."""
+    file_system, location = _resolve(spark, path)
+    if not file_system.exists(location):
+        return
+    _, pattern = _resolve(spark, f"{glob_literal(path)}/{{{','.join(own_entries)}}}")
+    if len(file_system.listStatus(location)) > len(file_system.globStatus(pattern) or ()):
+        raise FileExistsError(f"{path} holds something other than an earlier output and will not be replaced")
+
+
+def glob_literal(path: str) -> str:
+    """A Hadoop glob that matches only the path itself."""
+    return re.sub(r"[\\*?\[\]{},]", r"\\\g<0>", path)
+
+
 def read_text(spark: SparkSession, path: str) -> str | None:
     """The text of a small file, or of the part files in a folder that Spark wrote; None if absent."""
     file_system, location = _resolve(spark, path)

@@ -11,9 +11,9 @@ from loanloom.session import checkpoint, run_together
 from loanloom.sources.files import read_text
 from loanloom.sources.writers import write_csv, write_json_report
 
-DECISIONS_FILE = "decisions.csv"
-THRESHOLD_FILE = "threshold.json"
-PORTFOLIO_FILE = "portfolio.json"
+DECISIONS_FILE = "policy_decisions.csv"
+THRESHOLD_FILE = "policy_threshold.json"
+PORTFOLIO_FILE = "policy_portfolio.json"
 
 
 def write_policy_pack(decisions: DataFrame, portfolio: DataFrame, folder: str) -> None:

@@ -1,10 +1,15 @@
-"""Writing results. Every output is a folder of part files, and writing it again replaces it."""
+"""Writing results.
+
+Every output is a folder of part files, and writing it again replaces it. A plain file or a folder
+with other content at the same path is an error, and is left as it is.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from loanloom.functions.sql import ColumnOrName, literal_table, quoted
+from loanloom.sources.files import require_replaceable
 from loanloom.sources.readers import table_format
 
 # Standard CSV that keeps cells as they are. By default Spark trims them and escapes with backslashes.
@@ -19,14 +24,14 @@ CSV_WRITE_OPTIONS = {
 
 def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a table and return it as stored, so that later steps do not compute it again."""
-    rows.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    _replacing(rows, path, partition_by).parquet(path)
     stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
     return stored.selectExpr(*map(quoted, rows.columns)) if partition_by else stored
 
 
 def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Write a table of any size as CSV files with a header."""
-    rows.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).partitionBy(*partition_by).csv(path)
+    _replacing(rows, path, partition_by).options(**CSV_WRITE_OPTIONS).csv(path)
 
 
 def write_table(rows: DataFrame, path: str) -> None:
@@ -41,7 +46,7 @@ def write_rollup(rollup: DataFrame, path: str, order: Sequence[ColumnOrName]) ->
 
 def write_json_report(documents: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Write one JSON document per row and line. A figure without a value is an explicit null."""
-    documents.write.mode("overwrite").partitionBy(*partition_by).json(path, ignoreNullFields=False)
+    _replacing(documents, path, partition_by).json(path, ignoreNullFields=False)
 
 
 def write_splits(accounts: DataFrame, path: str, manifest_path: str) -> DataFrame:
@@ -57,9 +62,14 @@ def write_splits(accounts: DataFrame, path: str, manifest_path: str) -> DataFram
 
 def replace_partitions(rows: DataFrame, path: str, column: str) -> None:
     """Replace the partitions of a Parquet table that ``rows`` has values for, and no others."""
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path)
+    _replacing(rows, path, [column]).option("partitionOverwriteMode", "dynamic").parquet(path)
 
 
 def clustered_by(rows: DataFrame, column: str) -> DataFrame:
     """Gather each partition's rows before a write, for few files. Spark splits a large partition."""
     return rows.hint("rebalance", column)
+
+
+def _replacing(rows: DataFrame, path: str, partition_by: Sequence[str]) -> DataFrameWriter:
+    require_replaceable(rows.sparkSession, path, own_entries=("part-*", "*=*", "_*", ".*"))
+    return rows.write.mode("overwrite").partitionBy(*partition_by)

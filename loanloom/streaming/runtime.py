@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from loanloom.session import set_defaults
-from loanloom.sources.files import exists, is_folder
+from loanloom.sources.files import exists, glob_literal, is_folder
 from loanloom.sources.readers import open_input
 
 # State lives on executor disks, not in their heaps, and only its changes go to the checkpoint.
@@ -25,6 +25,7 @@ STATE_SETTINGS = {
 class StreamOptions:
     """How a stream runs.
 
+    ``file_format`` is parquet, orc or json (one row per line).
     Without an ``interval`` such as "1 minute" it works off the files that are there and stops.
     ``retry_horizon``, such as "30 days", lets it forget a delivery that long after seeing it, which
     bounds its state; without one a repeat is recognised for ever. Late rows count in either case.
@@ -40,7 +41,7 @@ def read_file_stream(spark: SparkSession, path: str, schema: str, options: Strea
     """The files that are, or will be, in a folder, or one single file, under a declared schema."""
     if not is_folder(spark, open_input(spark, path)):
         # The file source takes a folder or a pattern, so one file has to be named by a pattern.
-        folder, separator, name = path.rpartition("/")
+        folder, separator, name = glob_literal(path).rpartition("/")
         path = f"{folder}{separator}{{{name}}}"
     reader = spark.readStream.format(options.file_format).schema(schema)
     if options.max_files_per_batch:

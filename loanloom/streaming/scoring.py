@@ -17,7 +17,7 @@ from loanloom.sources.keyed_table import KeyedTable
 from loanloom.sources.policy_pack import request_thresholds
 from loanloom.streaming.runtime import StreamOptions, read_file_stream, read_output, start
 
-_OUTCOMES = "outcomes.parquet"
+_OUTCOMES = "streamed_outcomes.parquet"
 _OUTCOME_SCHEMA = (
     "request_id bigint, verdict string, bad_fields string, payload string, applicant_no int, applicant_id string, "
     "pd_month double, pd_1y double, decision string, limit_final double, outcome string"
@@ -41,8 +41,8 @@ def stream_requests(
 ) -> StreamingQuery:
     """Answer scoring requests as they arrive.
 
-    Answers and rejected requests are appended to the two partitions of ``outcomes.parquet``, so one
-    commit covers both. The stream keeps no state and does not shuffle.
+    Answers and rejected requests are appended to the two partitions of ``streamed_outcomes.parquet``,
+    so one commit covers both. The stream keeps no state and does not shuffle.
     """
     arriving = read_file_stream(spark, requests, REQUEST_SCHEMA, options)
     thresholds = request_thresholds(spark, policy_file)

@@ -11,7 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from loanloom.session import build_session
-from tests.tables import write_awkward_tables
+from tests.tables import write_awkward_tables, write_empty_tables
 
 # Small tables spend their time on planning and compiling, so the JVM is set up to start fast.
 TEST_SETTINGS = {
@@ -72,3 +72,10 @@ def awkward_tables(small_tables, tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("awkward")
     write_awkward_tables(small_tables, folder)
     return str(folder)
+
+
+@pytest.fixture(scope="session")
+def empty_tables(small_tables, tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("empty")
+    write_empty_tables(small_tables, folder)
+    return str(folder)

@@ -60,6 +60,11 @@ def quantile(values: Iterable[float], p: float) -> float:
     return low + float(position % 1) * (high - low)
 
 
+def decide(score: float, approve: float, review_upper: float) -> str:
+    """The decision on a score at two cut points."""
+    return "Approve" if score <= approve else "Review" if score <= review_upper else "Decline"
+
+
 def pairwise_auc(scored: Iterable[tuple[float, int]]) -> float:
     """AUC by comparing every bad row with every good one."""
     scored = list(scored)

@@ -50,7 +50,9 @@ def test_the_readout(spark, table, out):
         assert sizes == Counter(group for row in cohort if None not in (group := tuple(row[key] for key in keys)))
 
 
-@pytest.mark.parametrize("text, expected", [('{"valid": {"threshold_star": 0.2}}', 0.2), ('{"valid": null}', 0.5), ("{", 0.5)])
+@pytest.mark.parametrize(
+    "text, expected", [('{"valid": {"threshold_star": 0.2}}', 0.2), ('{"valid": null}', 0.5), ("{", 0.5)]
+)
 def test_the_saved_threshold_or_a_half(spark, tmp_path, text, expected):
     (tmp_path / "metrics.json").write_text(text)
     assert readout.saved_threshold(spark, str(tmp_path / "metrics.json")) == expected
@@ -60,9 +62,10 @@ def test_the_threshold_search_finds_its_columns_and_keeps_the_rest(spark, csv_fi
     lines = [f"0{n},{n},{int(n <= 40)}" for n in range(1, 101)]
     policy.search_threshold(spark, csv_file("scores.csv", "ref,Bureau.Score,is_bad", *lines, "0,NA,x"), str(out))
     (summary,) = read_json(out / "threshold_summary.json")
-    assert (summary["score_col"], summary["label_col"], summary["higher_is_riskier"]) == ("Bureau.Score", "is_bad", False)
+    assert (summary["score_col"], summary["label_col"]) == ("Bureau.Score", "is_bad")
+    assert summary["higher_is_riskier"] is False
     assert [summary[name] for name in ("n_approve", "n_review", "n_undecided", "approved_bad_rate")] == [45, 10, 1, 0]
-    last = read_csv(out / "decisions.csv")[-1]
+    last = read_csv(out / "threshold_decisions.csv")[-1]
     assert (last["Bureau.Score"], last["decision"], last["score_direction"]) == ("NA", "", "higher_is_safer")
     with pytest.raises(MissingColumnError, match="score"):
         policy.search_threshold(spark, csv_file("none.csv", "ref,bad", "1,0"), str(out))
@@ -81,26 +84,27 @@ def test_sweep_and_frontier_reports(spark, csv_file, out):
 def test_a_frozen_pack_decides_the_trial_batch(spark, table, csv_file, out):
     cohort = csv_file("cohort.csv", "pd_month", *[str(n / 1000) for n in range(1, 101)])
     policy.freeze_policy(spark, cohort, str(out / "pack"), el_cap_pct=0)
-    assert read_json(out / "pack" / "threshold.json")[0]["cap_met"] is False
+    assert read_json(out / "pack" / "policy_threshold.json")[0]["cap_met"] is False
     policy.freeze_policy(spark, cohort, str(out / "pack"))
-    (frozen,), (portfolio,) = (read_json(out / "pack" / name) for name in ("threshold.json", "portfolio.json"))
+    (frozen,), (portfolio,) = (read_json(out / "pack" / f"policy_{name}.json") for name in ("threshold", "portfolio"))
     assert frozen["approval_rate"] == portfolio["approval_rate"] == 0.75
-    assert portfolio["sum_limit"] == sum(float(line["limit_final"]) for line in read_csv(out / "pack" / "decisions.csv"))
+    granted = [float(line["limit_final"]) for line in read_csv(out / "pack" / "policy_decisions.csv")]
+    assert portfolio["sum_limit"] == sum(granted)
 
     preparation.cut_trial_batch(spark, table("cardholders"), str(out), size=41)
     assert "target" not in read_csv(out / "trial_batch.csv")[0]
     inputs = (str(out / "trial_batch.csv"), table("saved_model"), str(out), str(out / "pack"))
     batches.apply_policy(spark, *inputs)
-    assert [summary["approval_rate"] for summary in read_json(out / "summary.json")] == [31 / 41]
+    assert [summary["approval_rate"] for summary in read_json(out / "batch_summary.json")] == [31 / 41]
     batches.apply_policy(spark, *inputs, use_frozen=True)
-    (summary,) = read_json(out / "summary.json")
+    (summary,) = read_json(out / "batch_summary.json")
     assert summary["thr_pd_month"] == pytest.approx(1 - (1 - frozen["pd_threshold_1y"]) ** (1 / 12))
 
 
 def test_a_partial_batch_gets_defaults_and_keeps_its_other_columns(spark, table, csv_file, out):
     applications = csv_file("new.CSV", "PAY_0,age,notes,zip", '-1,,"a, ""b""\n c ",007', "3,50,,08")
     batches.apply_policy(spark, applications, table("saved_model"), str(out))
-    first, second = read_csv(out / "decisions.csv")
+    first, second = read_csv(out / "batch_decisions.csv")
     assert [first[name] for name in ("notes", "zip", "age", "limit_bal")] == ['a, "b"\n c ', "007", "", "50000.0"]
     assert (first["decision"], second["decision"], second["limit_final"]) == ("Approve", "Decline", "0.0")
     with pytest.raises(FileNotFoundError, match="model"):
@@ -111,9 +115,9 @@ def test_a_partial_batch_gets_defaults_and_keeps_its_other_columns(spark, table,
 
 def test_each_scored_file_has_a_summary(spark, table, out):
     rows = batches.score_files(spark, table("application_lines"), table("saved_model"), str(out)).collect()
-    sizes = {summary["file_name"]: summary["n_applications"] for summary in read_json(out / "summary.json")}
+    sizes = {summary["file_name"]: summary["n_applications"] for summary in read_json(out / "file_summary.json")}
     assert sizes == Counter(row.file_name for row in rows)
-    assert len(read_csv(out / "decisions.csv")) == len(rows)
+    assert len(read_csv(out / "file_decisions.csv")) == len(rows)
 
 
 def test_a_retuned_batch_is_compared_with_its_baseline(spark, csv_file, out):
@@ -123,18 +127,19 @@ def test_a_retuned_batch_is_compared_with_its_baseline(spark, csv_file, out):
     batches.retune_batches(spark, baseline, str(out))
     assert read_json(out / "tuned_summary.json")[0]["approval_rate"] == 0.08
     limits.compare_portfolios(spark, baseline, applications, str(out), tuned=str(out / "tuned_decisions.csv"))
-    (comparison,) = read_json(out / "comparison.json")
+    (comparison,) = read_json(out / "scenario_comparison.json")
     assert comparison["baseline"]["approval_rate_by_sex"] == {"1": 0.04, "2": 0.06}
     assert comparison["tuned"]["approval_rate_by_age_band"] == {"[25, 35)": 0.08}
     assert (comparison["delta"]["sum_limit_approved"], comparison["delta"]["avg_limit_approved"]) == (600_000, 0)
     for scenario in ("baseline", "tuned"):
-        assert read_json(out / "summary.json" / f"scenario={scenario}") == [comparison[scenario]]
-        assert len(read_csv(out / "limits.csv" / f"scenario={scenario}")) == 100
+        assert read_json(out / "scenario_summary.json" / f"scenario={scenario}") == [comparison[scenario]]
+        assert len(read_csv(out / "scenario_limits.csv" / f"scenario={scenario}")) == 100
 
 
 def test_limits_pair_files_by_position_if_they_share_no_key(spark, csv_file, out):
     decisions = csv_file("decisions.csv", "score,decision", "0,Approve", "0,Review", "0,decline", "0,Approve")
-    limits.set_limits(spark, decisions, csv_file("a.csv", "limit_bal,x", "10000,", "20000,", "30000,", ",", "5,"), str(out))
+    applications = csv_file("a.csv", "limit_bal,x", "10000,", "20000,", "30000,", ",", "5,")
+    limits.set_limits(spark, decisions, applications, str(out))
     granted = Counter(line["limit_final"] for line in read_csv(out / "decisions_with_limits.csv"))
     assert granted == {"12000.0": 1, "24000.0": 1, "0.0": 1, "": 1}
     assert [line["apps"] for line in read_csv(out / "portfolio_by_risk_band.csv")] == ["2"]
@@ -149,8 +154,8 @@ def test_limits_pair_files_by_position_if_they_share_no_key(spark, csv_file, out
 def test_reports_leave_out_what_the_input_lacks(spark, csv_file, out):
     lines = ["1,1,0.1,Approve,500", "1,2,NaN,Decline,0", "1,2,,decline,0", "2,,0.5,Review,0"]
     decisions = csv_file("decisions.csv", "batch_id,sex,pd_month,decision,limit_final", *lines)
-    reports.report_fairness(spark, decisions, str(out / "fairness"))
-    first, second = sorted(read_json(out / "fairness" / "fairness_summary.json"), key=lambda summary: summary["batch_id"])
+    reports.report_fairness(spark, decisions, str(out))
+    first, second = sorted(read_json(out / "fairness_summary.json"), key=lambda summary: summary["batch_id"])
     assert first["overall"]["expected_loss_rate_proxy"] == pytest.approx(0.034 / 3)
     assert list(first["group_reports"]) == ["sex"] and first["group_reports"]["sex"]["reference_group"] == "2"
     groups = first["group_reports"]["sex"]["table"]
@@ -158,11 +163,13 @@ def test_reports_leave_out_what_the_input_lacks(spark, csv_file, out):
     assert second["group_reports"]["sex"] == {"reference_group": None, "table": []}
 
     bare = csv_file("bare.csv", "age,decision", "30,Approve", "31,approve")
-    reports.report_batches(spark, bare, str(out / "batch"))
-    assert read_json(out / "batch" / "overview.json") == [
+    reports.report_batches(spark, decisions, str(out))
+    reports.report_batches(spark, bare, str(out))
+    assert read_json(out / "batch_overview.json") == [
         {"n_applications": 2, "approval_rate": 0.5, "review_rate": 0, "decline_rate": 0}
     ]
-    assert {str(path.relative_to(out)) for path in out.glob("*/*.csv")} == {"fairness/by_sex.csv", "batch/by_age_band.csv"}
+    written = {str(path.relative_to(out)) for path in out.glob("*.csv/dimension=*")}
+    assert written == {"fairness_groups.csv/dimension=sex", "batch_slices.csv/dimension=age_band"}
     for job in (reports.report_fairness, batches.retune_batches):
         with pytest.raises(MissingColumnError, match="pd_month"):
             job(spark, bare, str(out))
@@ -206,9 +213,10 @@ def test_the_whole_run_learns_and_freezes_its_own_scores(spark, medium_tables):
 def test_a_restart_redoes_only_the_stages_that_are_not_finished(spark, table, out, monkeypatch):
     def run(**changes) -> list:
         quick = Boosting(max_trees=2, max_depth=2)
-        return sorted(end_to_end.raw_to_policy(spark, table("raw_accounts"), str(out), settings=quick, **changes).collect())
+        decided = end_to_end.raw_to_policy(spark, table("raw_accounts"), str(out), settings=quick, **changes)
+        return sorted(decided.collect())
 
-    def stop_halfway(spark, out_dir, **_):
+    def stop_halfway(spark, accounts, model, out_dir, *_):
         spark.range(3).write.parquet(f"{out_dir}/scored_cohort.parquet")
         raise InterruptedError
 

@@ -15,7 +15,7 @@ THRESHOLD = "spark.sql.autoBroadcastJoinThreshold"
 def test_broadcast_size_counts_rows_and_text(spark, setting):
     setting(THRESHOLD, "10kb")
     assert fits_broadcast(spark.range(100))
-    assert not fits_broadcast(spark.range(10**12))
+    assert not fits_broadcast(spark.range(1_000))
     assert not fits_broadcast(spark.range(2).selectExpr("repeat('x', 6000) AS note"))
     setting(THRESHOLD, "-1")
     assert not fits_broadcast(spark.range(1))
@@ -37,7 +37,8 @@ def test_a_hot_key_is_spread_over_all_tasks(spark, setting, hot_key, hot_value):
 def test_thresholds_reach_every_row(frame):
     rows = frame([(1, "a", 0.0), (2, None, 0.0), (3, "c", 0.0)], "id int, team string, cut double")
     cuts = frame([("a", 0.1), (None, 0.2)], "team string, cut double")
-    assert sorted(attach_thresholds(rows, cuts, ["team"]).select("id", "cut").collect()) == [(1, 0.1), (2, 0.2), (3, None)]
+    stamped = attach_thresholds(rows, cuts, ["team"])
+    assert sorted(stamped.select("id", "cut").collect()) == [(1, 0.1), (2, 0.2), (3, None)]
     assert {row.cut for row in attach_thresholds(rows, cuts.select("cut").limit(0)).collect()} == {None}
     with pytest.raises(ValueError, match="more than 1"):
         attach_thresholds(rows, cuts.select("cut"))

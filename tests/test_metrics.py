@@ -39,7 +39,8 @@ def test_the_precision_recall_curve_ends_at_full_precision(frame):
 
 
 def test_the_class_report(frame):
-    matrices = frame([("full", 4445, 228, 902, 425), ("no_bad", 5, 0, 0, 0)], "name string, tn int, fp int, fn int, tp int")
+    counts = [("full", 4445, 228, 902, 425), ("no_bad", 5, 0, 0, 0)]
+    matrices = frame(counts, "name string, tn int, fp int, fn int, tp int")
     lines = {(row.name, row.report_line): row[2:] for row in metrics.class_report(matrices, ["name"]).collect()}
     assert lines["full", "1"] == pytest.approx((0.650842, 0.320271, 0.429293, 1327, 0.811667), abs=1e-6)
     assert lines["full", "weighted avg"] == pytest.approx((0.791394, 0.811667, 0.785946, 6000, 0.811667), abs=1e-6)

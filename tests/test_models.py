@@ -6,6 +6,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.ml.functions import vector_to_array
 
 from loanloom.config import Boosting
 from loanloom.jobs.readout import saved_threshold
@@ -22,7 +23,7 @@ from loanloom.plans import modeling
 from loanloom.plans.common_sql import scored
 from loanloom.schema import FEATURES
 from loanloom.sources.readers import read_table, table_path
-from tests.support import pairwise_auc, quantile, read_csv, read_json, run_sql
+from tests.support import decide, pairwise_auc, quantile, read_csv, read_json, run_sql
 
 QUICK = Boosting(max_trees=2, max_depth=3, min_leaf_rows=5)
 TREE_SCHEMA = "feature string, cut double, low_value double, high_value double, missing_value double"
@@ -37,7 +38,8 @@ def trained(spark, medium_tables, tmp_path_factory):
 
 def test_the_model_beats_simple_yardsticks_on_held_out_rows(trained, medium_tables):
     _, rows = trained
-    status = dict(run_sql("SELECT row_id, coalesce(pay_1, 0) FROM cardholders WHERE split <> 'train'", medium_tables)[1])
+    held_out = "SELECT row_id, coalesce(pay_1, 0) FROM cardholders WHERE split <> 'train'"
+    status = dict(run_sql(held_out, medium_tables)[1])
     [(prior,)] = run_sql("SELECT avg(target) FROM cardholders WHERE split = 'train'", medium_tables)[1]
     assert sorted(row.row_id for row in rows) == sorted(status)
     assert all(0 <= row.pd_month <= 1 for row in rows)
@@ -56,7 +58,8 @@ def test_training_writes_its_reports(spark, trained):
             matrix = [[sum(y == bad and (p >= threshold) == flag for p, y in own) for flag in (0, 1)] for bad in (0, 1)]
             assert entry[f"confusion_at_{rule}"] == matrix
             assert entry[f"report_at_{rule}"]["1"]["recall"] == pytest.approx(matrix[1][1] / sum(matrix[1]))
-        assert read_csv(out / "roc.csv" / f"split={split}")[0] == {"point_no": "0", "thr": "", "fpr": "0.0", "tpr": "0.0"}
+        origin = read_csv(out / "roc.csv" / f"split={split}")[0]
+        assert origin == {"point_no": "0", "thr": "", "fpr": "0.0", "tpr": "0.0"}
         assert len(read_csv(out / "precision_recall.csv" / f"split={split}")) == len({p for p, _ in own}) + 1
     assert saved_threshold(spark, str(out / "metrics.json")) == metrics["valid"]["threshold_star"]
 
@@ -67,13 +70,17 @@ def test_training_writes_its_reports(spark, trained):
     assert float(importances[0]["base_auc"]) == pytest.approx(metrics["valid"]["AUC"])
 
 
-def test_the_saved_model_scores_as_the_fitted_one_did(spark, trained, medium_tables):
+def test_plain_mllib_gets_the_same_scores_from_the_saved_model(spark, trained, medium_tables):
     out, rows = trained
     valid = in_split(read_table(spark, medium_tables, "cardholders"), VALID)
-    model = BoostedModel(PipelineModel.load(str(out / "model")))
-    expected = sorted((row.row_id, row.pd_month, row.pd_month) for row in rows if row.split == VALID)
-    both_ways = model.score_inputs(model.encode(model.score(valid)), "again")
-    assert sorted(both_ways.select("row_id", "pd_month", "again").collect()) == expected
+    predicted = PipelineModel.load(str(out / "model")).transform(valid)
+    expected = sorted((row.row_id, row.pd_month) for row in rows if row.split == VALID)
+    assert sorted(predicted.select("row_id", vector_to_array("_probability")[1]).collect()) == expected
+
+
+def test_saving_a_model_spares_a_folder_with_other_content(spark, trained):
+    with pytest.raises(FileExistsError):
+        load_model(spark, str(trained[0] / "model")).save(spark, str(trained[0]))
 
 
 def test_missing_and_unseen_values_are_scored(spark, frame, trained):
@@ -123,7 +130,7 @@ def test_a_reloaded_model_decides_each_batch_by_its_quantiles(spark, small_table
     for row in rows:
         approve, review = (quantile(scores[row.batch_id], p) for p in (0.05, 0.15))
         assert row.pd_before_save == row.pd_month
-        assert row.decision == ("Approve" if row.pd_month <= approve else "Review" if row.pd_month <= review else "Decline")
+        assert row.decision == decide(row.pd_month, approve, review)
 
 
 def test_top_features_are_the_first_ten_in_order(spark, small_tables):
@@ -146,7 +153,8 @@ def test_importance_is_near_the_drop_expected_over_all_shuffles(spark, awkward_t
     assert sorted(row.feature for row in rows) == sorted(FEATURES)
     for row in rows:
         part = parts[row.feature]
-        drops = [base - pairwise_auc(zip((margin - part + draw.permutation(part)).tolist(), target)) for _ in range(150)]
+        shuffles = [margin - part + draw.permutation(part) for _ in range(150)]
+        drops = [base - pairwise_auc(zip(shuffled.tolist(), target)) for shuffled in shuffles]
         assert (row.n, row.base_auc) == (len(target), pytest.approx(base))
         assert abs(row.importance_mean - np.mean(drops)) <= 4 * np.std(drops) / math.sqrt(5) + 1e-12
 
@@ -168,7 +176,8 @@ def test_calibration_solves_the_likelihood_equations(request, spark, tables):
     rows = {row.split: row for row in modeling.calibrate_scores(spark, folder).collect()}
     assert set(rows) == {"train", "valid", "test"}
     for split, row in rows.items():
-        statement = f"SELECT pd_month, target FROM scored_cohort WHERE split = '{split}' AND pd_month > 0 AND pd_month < 1"
+        used = f"split = '{split}' AND pd_month > 0 AND pd_month < 1"
+        statement = f"SELECT pd_month, target FROM scored_cohort WHERE {used}"
         before, target = np.array(run_sql(statement, folder)[1]).T
         log_odds = np.log(before / (1 - before))
         after = 1 / (1 + np.exp(-(row.intercept + row.slope * log_odds)))
@@ -178,10 +187,16 @@ def test_calibration_solves_the_likelihood_equations(request, spark, tables):
             assert [np.mean(after - target), np.mean((after - target) * log_odds)] == pytest.approx([0, 0], abs=1e-10)
 
 
+def test_calibration_copes_with_one_score_on_a_third_of_the_rows(spark):
+    scores = spark.range(300_000).selectExpr("id", "IF(id % 3 = 0, 0.2D, (id % 997 + 1) / 999) AS pd_month")
+    line = fit_calibration(scores.selectExpr("pd_month", "int(pmod(hash(id), 1000) / 1000 < pd_month) AS target"))
+    assert (line.intercept, line.slope) == pytest.approx((0, 1), abs=0.02)
+
+
 def test_calibration_copes_with_extreme_scores(frame):
-    cases = [(1e-300, 1), (1e-200, 0), (1 - 1e-16, 0), *[(n / 50, int(n % 3 == 0 or n > 35)) for n in range(1, 50)]] + [
-        (n / 5000, int(n > 2500)) for n in range(1, 5000)
-    ]
+    cases = [(1e-300, 1), (1e-200, 0), (1 - 1e-16, 0)]
+    cases += [(n / 50, int(n % 3 == 0 or n > 35)) for n in range(1, 50)]
+    cases += [(n / 5000, int(n > 2500)) for n in range(1, 5000)]
     line = fit_calibration(frame(cases, "pd_month double, target int"))
     before, target = np.array(cases).T
     log_odds = np.log(before / (1 - before))

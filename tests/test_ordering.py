@@ -110,7 +110,9 @@ def test_totals_at_cutoffs_include_equal_scores(frame, rows):
 
 
 def test_ranges_stay_small_beside_a_huge_tie_and_far_outliers(spark):
-    table = spark.range(90_000).selectExpr("CASE WHEN id % 3 = 0 THEN 0.5D WHEN id < 9 THEN 1e300 ELSE 0.5 + (id - 4e4) * 1e-12 END AS x")
+    table = spark.range(90_000).selectExpr(
+        "CASE WHEN id % 3 = 0 THEN 0.5D WHEN id < 9 THEN 1e300 ELSE 0.5 + (id - 4e4) * 1e-12 END AS x"
+    )
     distinct = with_range(table, "x", range_edges(table, "x")).groupBy(RANGE).agg(F.countDistinct("x"), F.count("x"))
     sizes = [(row[1], row[2]) for row in distinct.collect()]
     assert max(values for values, _ in sizes) < 1_000

@@ -36,13 +36,18 @@ def columns_read(text: str) -> list[set[str]]:
 
 @pytest.mark.parametrize(
     "query",
-    [policy.cumulative_by_score, policy.policy_sweep_target_share, evaluation.evaluate_splits, portfolio.scenario_slices],
+    [
+        policy.cumulative_by_score,
+        policy.policy_sweep_target_share,
+        evaluation.evaluate_splits,
+        portfolio.scenario_slices,
+    ],
     ids=lambda query: query.__name__,
 )
 def test_no_pairs_no_python_and_one_partition_only_for_totals(spark, small_tables, plan, query):
     text = plan(query(spark, small_tables))
     assert not re.search("Cartesian|NestedLoop|Python|Pandas", text)
-    operators = [name for name in re.findall(r"- (?:\*\(\d+\) )?(\w+(?: SinglePartition)?)", text)]
+    operators = re.findall(r"- (?:\*\(\d+\) )?(\w+(?: SinglePartition)?)", text)
     feeding = [name for name in operators if name not in ("Filter", "Project")]
     assert all("Aggregate" in below for above, below in zip(feeding, feeding[1:]) if "SinglePartition" in above)
 
@@ -78,5 +83,5 @@ def test_requests_are_answered_without_a_shuffle_or_a_second_parse(spark, small_
 
 
 def test_evaluating_a_model_scores_each_row_once(spark, small_tables, plan, model):
-    text = plan(roc_auc(model.score(read_table(spark, small_tables, "cardholders")), edges=[0.1, 0.3]))
+    text = plan(roc_auc(model.score(read_table(spark, small_tables, "cardholders"))))
     assert text.count("EXP(") == 1

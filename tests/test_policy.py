@@ -97,13 +97,14 @@ def test_batch_rules(ladder):
 def test_policy_files_and_their_fallbacks(frame):
     # Made-up policy files, some of them deliberately corrupted.
     rate = '{"approval_rate": 0.3}'
+    annual = '{"review_upper": 1, "review_upper": 0.5, "pd_threshold_1y": 0.4}'
     cases = {
         (None, rate): ("absent", None, 0.3, "fallback", 0.05, 0.07),
         ('{"thr_pd_m": 0.1', rate): ("malformed", None, 0.05, "fallback", 0.05, 0.07),
         ("[]", rate): ("malformed", None, 0.05, "fallback", 0.05, 0.07),
         ('{"thr_pd_m": 0, "thr_approve": "0.2", "threshold": 3e-1}', "x"): ("read", 0.3, 0.05, "default", 0.05, 0.0725),
         ('{"thr_pd_m": true, "thr_pd_month": 0}', '{"approval_rate": 7}'): ("read", None, 0.05, "monthly", 0, 0),
-        ('{"review_upper": 1, "review_upper": 0.5, "pd_threshold_1y": 0.4}', None): ("read", None, 0.05, "default", 0.05, 0.5),
+        (annual, None): ("read", None, 0.05, "default", 0.05, 0.5),
     }
     files = frame(list(cases), "threshold_json string, portfolio_json string")
     assert [tuple(row) for row in resolve_policy(files).collect()] == [pytest.approx(row) for row in cases.values()]

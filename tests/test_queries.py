@@ -32,7 +32,7 @@ def run(session: SparkSession, name: str, folder: str) -> tuple[list[str], list]
 
 
 @pytest.fixture(scope="module")
-def results(request, spark, medium_tables, awkward_tables):
+def results(request, spark, medium_tables, awkward_tables, empty_tables):
     """The selected cases, run several at a time because each alone keeps only one core busy.
 
     The awkward tables run without broadcasts or merged partitions, which is how large tables run.
@@ -41,7 +41,11 @@ def results(request, spark, medium_tables, awkward_tables):
     at_scale.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     at_scale.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     at_scale.conf.set("spark.sql.shuffle.partitions", "3")
-    setups = {"medium_tables": (spark, medium_tables), "awkward_tables": (at_scale, awkward_tables)}
+    setups = {
+        "medium_tables": (spark, medium_tables),
+        "awkward_tables": (at_scale, awkward_tables),
+        "empty_tables": (spark, empty_tables),
+    }
     cases = [item.callspec.params for item in request.session.items if item.module is request.module]
     pool = ThreadPoolExecutor(5)
     yield {
@@ -53,10 +57,10 @@ def results(request, spark, medium_tables, awkward_tables):
 
 
 @pytest.mark.parametrize("name", QUERIES)
-@pytest.mark.parametrize("tables", ["medium_tables", "awkward_tables"])
+@pytest.mark.parametrize("tables", ["medium_tables", "awkward_tables", "empty_tables"])
 def test_query_matches_its_statement(request, results, name, tables):
     expected_columns, expected = run_sql(QUERIES[name][1], request.getfixturevalue(tables))
     columns, rows = results[name, tables].result()
     assert columns == expected_columns
-    assert rows
+    assert rows or tables == "empty_tables"
     assert_same_rows(rows, expected)

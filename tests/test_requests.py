@@ -87,7 +87,7 @@ def test_verdicts_and_records_match_a_plain_validator(frame):
     draw, whole = random.Random(3), payload(applicant(applicant_id="a"), applicant(age="41"))
     for _ in range(400):
         at = draw.randrange(len(whole))
-        bodies.append(whole[:at] + draw.choice(['"', "]", "}", "[", "{", ",", " ", "0", "."]) + whole[at + draw.randint(0, 2) :])
+        bodies.append(whole[:at] + draw.choice('"]}[{, 0.') + whole[at + draw.randint(0, 2) :])
     judged = validate_applicants(frame(list(enumerate(bodies)), SCHEMA))
     verdicts = judged.select("request_id", "payload", "verdict", "n_records", "n_bad_records", "bad_fields").collect()
     assert_same_rows(verdicts, [(n, body, *judge(body)[0]) for n, body in enumerate(bodies)])
@@ -109,7 +109,8 @@ def test_answers_follow_the_policy_file(spark, frame, small_tables, tmp_path):
 
     def answer(policy: str) -> list:
         policy_file.write_text(policy)
-        answers = answer_requests(spark, requests, f"{small_tables}/saved_model.parquet", str(tmp_path), str(policy_file))
+        model = f"{small_tables}/saved_model.parquet"
+        answers = answer_requests(spark, requests, model, str(tmp_path), str(policy_file))
         return answers.selectExpr("request_id", "decision", "limit_final > 0").collect()
 
     assert answer('{"thr_pd_month": 0.99}') == [(1, "Approve", True)]

@@ -33,6 +33,18 @@ def test_written_csv_and_json_are_standard(frame, tmp_path):
     assert read_json(tmp_path / "report.json") == [{"note": 'say "hi",\nbye', "mean": None}]
 
 
+def test_only_an_earlier_output_is_replaced(frame, tmp_path):
+    table, folder = frame([(1,)], "x int"), tmp_path / "odd [name], {1}"
+    for _ in range(2):
+        write_table(table, str(folder / "own.csv"))
+    (folder / "own.csv" / "notes.txt").write_text("keep")
+    (folder / "plain.csv").write_text("keep")
+    for name in ("own.csv", "plain.csv"):
+        with pytest.raises(FileExistsError):
+            write_table(table, str(folder / name))
+    assert (folder / "own.csv" / "notes.txt").read_text() == (folder / "plain.csv").read_text() == "keep"
+
+
 def test_the_first_existing_path_is_read_by_its_suffix(spark, tmp_path):
     (tmp_path / "second.csv").write_text("AGE,,age\n1,2,3\n")
     (tmp_path / "book.xlsx").write_text("")

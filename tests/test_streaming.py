@@ -15,7 +15,7 @@ from loanloom.plans.requests_sql import VALIDATE_REQUESTS_SQL
 from loanloom.sources.readers import read_table, table_path
 from loanloom.streaming import monitoring, scoring
 from loanloom.streaming.runtime import STATE_SETTINGS, StreamOptions
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, decide, run_sql
 
 ONE_FILE_AT_A_TIME = StreamOptions(max_files_per_batch=1)
 
@@ -57,9 +57,10 @@ def forget_commit(out: Path, batch: int) -> None:
 
 
 def test_every_delivery_is_answered_or_rejected_exactly_once(spark, feed, model, awkward_tables):
-    out = feed(
-        "scoring_requests", lambda inbox, out: scoring.stream_requests(spark, inbox, model, out, options=ONE_FILE_AT_A_TIME)
-    )
+    def start(inbox: str, out: str):
+        return scoring.stream_requests(spark, inbox, model, out, options=ONE_FILE_AT_A_TIME)
+
+    out = feed("scoring_requests", start)
     outcomes = scoring.read_outcomes(spark, out)
     assert_same_rows(answers(outcomes).collect(), run_sql(streams_sql.SCORE_REQUEST_STREAM_SQL, awkward_tables)[1])
     rejected = f"""
@@ -96,10 +97,12 @@ def test_weekly_parity_takes_in_late_entries(spark, feed, awkward_tables, retry_
 def test_a_trained_model_scores_a_stream_as_it_does_a_table(spark, feed, awkward_tables, tmp_path):
     train = in_split(read_table(spark, awkward_tables, "cardholders"), TRAIN)
     fitted, path = BoostedModel.fit(train, Boosting(max_trees=2, max_depth=3)), str(tmp_path / "model")
-    fitted.save(path)
-    out = feed(
-        "applications", lambda inbox, out: scoring.stream_applications(spark, inbox, path, out, options=ONE_FILE_AT_A_TIME)
-    )
+    fitted.save(spark, path)
+
+    def start(inbox: str, out: str):
+        return scoring.stream_applications(spark, inbox, path, out, options=ONE_FILE_AT_A_TIME)
+
+    out = feed("applications", start)
     expected = fitted.score(read_table(spark, awkward_tables, "applications")).select("row_id", "batch_id", "pd_month")
     assert sorted(scoring.read_scores(spark, out).drop("decision").collect()) == sorted(expected.collect())
 
@@ -108,7 +111,7 @@ def test_the_named_model_stream_decides_every_application(spark, small_tables):
     rows = streams.stream_trained_model_scores(spark, small_tables).collect()
     assert_same_rows([row[:2] for row in rows], run_sql("SELECT row_id, batch_id FROM applications", small_tables)[1])
     for row in rows:
-        assert row.decision == ("Approve" if row.pd_month <= 0.05 else "Review" if row.pd_month <= 0.0725 else "Decline")
+        assert row.decision == decide(row.pd_month, 0.05, 0.0725)
 
 
 def test_a_stream_without_input_has_an_empty_table(spark, tmp_path):
