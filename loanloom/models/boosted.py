@@ -8,9 +8,10 @@ from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loanloom.config import Boosting
-from loanloom.functions.sql import quoted
+from loanloom.functions.sql import literal, quoted
 from loanloom.models.encoding import fit_inputs
 from loanloom.operators.cleaning import select_columns
 from loanloom.operators.splitting import random_draw
@@ -32,7 +33,8 @@ class BoostedModel:
     """A ``DefaultModel`` of encoder, vector assembler and trees.
 
     All three are stock MLlib stages, so the saved model loads in any Spark application and scores
-    streams as it does tables.
+    streams as it does tables. The trees' ``thresholds`` are the class weights they were fitted with:
+    dividing the class probabilities by them, as MLlib does to predict a class, gives the true odds.
     """
 
     pipeline: PipelineModel
@@ -47,20 +49,21 @@ class BoostedModel:
         uniform = random_draw("early stopping", settings.seed, "row_id") / 2.0**64 + 0.5
         held_back = uniform < settings.early_stopping_share
         train = select_columns(train, columns, required=columns).withColumn("_held_back", held_back)
-        n_rows, n_held_back = train.selectExpr("count(1)", "count_if(_held_back)").first()
+        n_rows, n_bad, n_held_back = train.selectExpr("count(1)", "sum(target)", "count_if(_held_back)").first()
         if n_rows == 0:
             raise ValueError("there are no rows to train on")
-        booster = _booster(settings)
-        if 0 < n_held_back < n_rows:
-            booster.setValidationIndicatorCol("_held_back")
-
-        # Laying the rows out by key makes the fit independent of how the input files are arranged.
-        tasks = min(math.ceil(n_rows / MIN_ROWS_PER_TASK), train.sparkSession.sparkContext.defaultParallelism)
-        tasks = max(tasks, math.ceil(n_rows / MAX_ROWS_PER_TASK))
-        arranged = train.repartition(tasks, "row_id").sortWithinPartitions("row_id")
+        bad_weight = (n_rows - n_bad) / n_bad if settings.start_at_base_rate and 0 < n_bad < n_rows else 1.0
         preprocessing = _fit_preprocessing(train)
-        vectors = PipelineModel(preprocessing).transform(arranged).select("_features", "target", "_held_back")
-        return cls(PipelineModel([*preprocessing, booster.fit(checkpoint(vectors))]))
+        encoded = PipelineModel(preprocessing).transform(_arranged(train, n_rows))
+        weight = f"IF(target = 1, {literal(bad_weight)}, 1D) AS _weight"
+        vectors = checkpoint(encoded.selectExpr("_features", "target", "_held_back", weight))
+
+        booster = _booster(settings, n_rows, bad_weight)
+        early_stopping = {booster.validationIndicatorCol: "_held_back"} if 0 < n_held_back < n_rows else {}
+        trees = booster.fit(vectors, early_stopping)
+        if trees.getNumTrees < settings.min_trees <= settings.max_trees:
+            trees = booster.fit(vectors, {booster.maxIter: settings.min_trees})
+        return cls(PipelineModel([*preprocessing, trees]))
 
     @classmethod
     def load(cls, path: str) -> "BoostedModel":
@@ -81,7 +84,7 @@ class BoostedModel:
         return self.pipeline.stages[-1].featureImportances.toArray().nonzero()[0].tolist()
 
     def score(self, rows: DataFrame, name: str = "pd_month") -> DataFrame:
-        """Equal to the pipeline's own ``transform``, but without its row-by-row vector assembler."""
+        """Builds the same vectors as the pipeline's assembler, which works row by row and is slower."""
         encoded = self._with_inputs(rows, "_inputs")
         return self._with_probability(encoded, "_inputs", name).drop("_inputs")
 
@@ -96,8 +99,12 @@ class BoostedModel:
         return self.pipeline.stages[0].transform(rows).selectExpr(*map(quoted, rows.columns), inputs)
 
     def _with_probability(self, rows: DataFrame, inputs: str, name: str) -> DataFrame:
-        predicted = self.pipeline.stages[-1].transform(rows.withColumn("_features", array_to_vector(inputs)))
-        scored = predicted.withColumn(name, vector_to_array("_probability")[1])
+        trees = self.pipeline.stages[-1]
+        _, bad_weight = trees.getThresholds()
+        predicted = trees.transform(rows.withColumn("_features", array_to_vector(inputs)))
+        weighted = predicted.withColumn(name, vector_to_array("_probability")[1])
+        bad = F.col(name)
+        scored = weighted.withColumn(name, bad / (bad + bad_weight * (1 - bad)))
         return scored.drop("_features", "_margin", "_probability", "_prediction")
 
     @property
@@ -115,18 +122,25 @@ def _fit_preprocessing(train: DataFrame) -> list[Transformer]:
     ]
 
 
-def _booster(settings: Boosting) -> GBTClassifier:
+def _arranged(train: DataFrame, n_rows: int) -> DataFrame:
+    """The rows laid out by key, which makes the fit independent of how the input files are arranged."""
+    tasks = min(math.ceil(n_rows / MIN_ROWS_PER_TASK), train.sparkSession.sparkContext.defaultParallelism)
+    return train.repartition(max(tasks, math.ceil(n_rows / MAX_ROWS_PER_TASK)), "row_id").sortWithinPartitions("row_id")
+
+
+def _booster(settings: Boosting, n_rows: int, bad_weight: float) -> GBTClassifier:
     booster = GBTClassifier(
         featuresCol="_features",
         labelCol="target",
+        weightCol="_weight",
         predictionCol="_prediction",
         lossType="logistic",
         stepSize=settings.learning_rate,
         maxDepth=settings.max_depth,
-        minInstancesPerNode=settings.min_leaf_rows,
+        minInstancesPerNode=max(settings.min_leaf_rows, round(settings.leaf_growth * math.sqrt(n_rows))),
         maxIter=settings.max_trees,
         maxBins=settings.max_bins,
         validationTol=settings.early_stopping_tolerance,
         seed=settings.seed,
     )
-    return booster.setRawPredictionCol("_margin").setProbabilityCol("_probability")
+    return booster.setRawPredictionCol("_margin").setProbabilityCol("_probability").setThresholds([1.0, bad_weight])

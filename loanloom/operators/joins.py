@@ -18,8 +18,8 @@ def shared_key(decisions: DataFrame, cohort: DataFrame) -> str | None:
 def join_on_key(decisions: DataFrame, cohort: DataFrame, suffix: str = "_coh") -> DataFrame:
     """Keep every decision and add the cohort's columns by the shared key, plus ``matched``.
 
-    Cohort columns whose names are taken get ``suffix``. A null key matches nothing. Pass only the
-    cohort columns that are needed, since its size decides how the join runs.
+    Cohort columns whose names are taken get ``suffix``. The cohort should have one row per key, and
+    a null key matches nothing. Pass only the columns that are needed, since their size decides how the join runs.
     """
     key = shared_key(decisions, cohort)
     if key is None:

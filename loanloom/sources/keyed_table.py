@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from loanloom.session import checkpoint, collect_bounded
 from loanloom.sources.files import exists, read_text, write_text
@@ -68,7 +69,7 @@ class KeyedTable:
 
     def _bucketed(self, rows: DataFrame) -> DataFrame:
         """The bucket is the hash that ``combine`` has just shuffled by, so a task writes to few buckets."""
-        return self.combine(rows).withColumn(_BUCKET, self._bucket())
+        return self.combine(rows).to(StructType.fromDDL(self.schema)).withColumn(_BUCKET, self._bucket())
 
     def _scan(self, spark: SparkSession, path: str) -> DataFrame:
         return spark.read.schema(f"{self.schema}, {_BUCKET} int").parquet(path)

@@ -13,17 +13,26 @@ from pyspark.sql.types import StructType
 from loanloom.session import build_session
 from tests.tables import write_awkward_tables, write_empty_tables
 
-# Small tables spend their time on planning and compiling, so the JVM is set up to start fast.
+# Small tables spend their time on planning and compiling, so the JVM is set up to start fast and
+# expressions are interpreted. The query and plan tests turn code generation back on.
 TEST_SETTINGS = {
     "spark.master": "local[*]",
     "spark.driver.memory": "4g",
     "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     "spark.buffer.pageSize": "1m",
     "spark.sql.shuffle.partitions": "8",
+    "spark.sql.leafNodeDefaultParallelism": "3",
+    "spark.sql.codegen.wholeStage": "false",
+    "spark.sql.codegen.factoryMode": "NO_CODEGEN",
+    "spark.sql.maxPlanStringLength": "0",
     "spark.sql.ui.explainMode": "simple",
+    "spark.sql.ui.retainedExecutions": "10",
+    "spark.ui.retainedJobs": "50",
+    "spark.ui.retainedStages": "50",
     "spark.ui.showConsoleProgress": "false",
     "spark.log.level": "ERROR",
 }
+GENERATED_CODE = {"spark.sql.codegen.wholeStage": "true", "spark.sql.codegen.factoryMode": "FALLBACK"}
 
 
 @pytest.fixture(scope="session")

@@ -6,7 +6,6 @@ from collections import defaultdict
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
-from pyspark.ml.functions import vector_to_array
 
 from loanloom.config import Boosting
 from loanloom.jobs.readout import saved_threshold
@@ -48,6 +47,13 @@ def test_the_model_beats_simple_yardsticks_on_held_out_rows(trained, medium_tabl
     assert sum((row.pd_month - row.target) ** 2 for row in rows) < sum((prior - row.target) ** 2 for row in rows)
 
 
+def test_scores_are_centred_and_reach_the_range_where_approvals_are_made(trained):
+    scores, outcomes = np.array([(row.pd_month, row.target) for row in trained[1]]).T
+    assert scores.mean() == pytest.approx(outcomes.mean(), abs=0.02)
+    assert (scores <= 0.05).mean() > 0.05
+    assert outcomes[scores <= 0.05].mean() < 0.10
+
+
 def test_training_writes_its_reports(spark, trained):
     out, rows = trained
     (metrics,) = read_json(out / "metrics.json")
@@ -73,9 +79,11 @@ def test_training_writes_its_reports(spark, trained):
 def test_plain_mllib_gets_the_same_scores_from_the_saved_model(spark, trained, medium_tables):
     out, rows = trained
     valid = in_split(read_table(spark, medium_tables, "cardholders"), VALID)
-    predicted = PipelineModel.load(str(out / "model")).transform(valid)
-    expected = sorted((row.row_id, row.pd_month) for row in rows if row.split == VALID)
-    assert sorted(predicted.select("row_id", vector_to_array("_probability")[1]).collect()) == expected
+    pipeline = PipelineModel.load(str(out / "model"))
+    predicted = pipeline.transform(valid).select("row_id", "_probability").collect()
+    odds = {row_id: weighted.toArray() / pipeline.stages[-1].getThresholds() for row_id, weighted in predicted}
+    expected = {row.row_id: row.pd_month for row in rows if row.split == VALID}
+    assert {row_id: bad / (good + bad) for row_id, (good, bad) in odds.items()} == pytest.approx(expected, rel=1e-12)
 
 
 def test_saving_a_model_spares_a_folder_with_other_content(spark, trained):

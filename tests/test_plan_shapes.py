@@ -9,12 +9,16 @@ from loanloom.operators.metrics import roc_auc
 from loanloom.operators.requests import request_outcomes
 from loanloom.plans import decisions, evaluation, fairness, policy, portfolio, requests
 from loanloom.sources.readers import read_table
+from tests.conftest import GENERATED_CODE
 
 
 @pytest.fixture
 def plan(setting, capsys):
     """The whole text of a DataFrame's physical plan."""
+    for key, value in GENERATED_CODE.items():
+        setting(key, value)
     setting("spark.sql.adaptive.enabled", "false")
+    setting("spark.sql.maxPlanStringLength", "10000000")
     setting("spark.sql.maxMetadataStringLength", "10000")
     setting("spark.sql.debug.maxToStringFields", "10000")
 

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from loanloom import plans
+from tests.conftest import GENERATED_CODE
 from tests.support import assert_same_rows, run_sql
 
 
@@ -26,6 +27,13 @@ def stated_queries() -> dict:
 QUERIES = stated_queries()
 
 
+def session_with(spark: SparkSession, settings: dict[str, str]) -> SparkSession:
+    session = spark.newSession()
+    for key, value in settings.items():
+        session.conf.set(key, value)
+    return session
+
+
 def run(session: SparkSession, name: str, folder: str) -> tuple[list[str], list]:
     result = QUERIES[name][0](session, folder)
     return result.columns, result.collect()
@@ -37,17 +45,18 @@ def results(request, spark, medium_tables, awkward_tables, empty_tables):
 
     The awkward tables run without broadcasts or merged partitions, which is how large tables run.
     """
-    at_scale = spark.newSession()
-    at_scale.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    at_scale.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    at_scale.conf.set("spark.sql.shuffle.partitions", "3")
+    at_scale = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.shuffle.partitions": "3",
+    }
     setups = {
-        "medium_tables": (spark, medium_tables),
-        "awkward_tables": (at_scale, awkward_tables),
-        "empty_tables": (spark, empty_tables),
+        "medium_tables": (session_with(spark, GENERATED_CODE), medium_tables),
+        "awkward_tables": (session_with(spark, GENERATED_CODE | at_scale), awkward_tables),
+        "empty_tables": (session_with(spark, {}), empty_tables),
     }
     cases = [item.callspec.params for item in request.session.items if item.module is request.module]
-    pool = ThreadPoolExecutor(5)
+    pool = ThreadPoolExecutor(6)
     yield {
         (case["name"], case["tables"]): pool.submit(run, session, case["name"], folder)
         for case in cases
