@@ -20,8 +20,9 @@ from loanloom.session import checkpoint
 from loanloom.sources.files import require_replaceable
 
 # Every training task returns a full set of histograms for each tree level, so tasks should be few and full.
+ROWS_PER_TASK = 1_000_000
 MIN_ROWS_PER_TASK = 6_000
-MAX_ROWS_PER_TASK = 2_000_000
+MIN_TASKS = 8
 
 _INPUT_PREFIX = "_input_"
 # MLlib reads a dot in a column name as a struct field, and a clipped code can be a fraction.
@@ -102,9 +103,9 @@ class BoostedModel:
         trees = self.pipeline.stages[-1]
         _, bad_weight = trees.getThresholds()
         predicted = trees.transform(rows.withColumn("_features", array_to_vector(inputs)))
-        weighted = predicted.withColumn(name, vector_to_array("_probability")[1])
-        bad = F.col(name)
-        scored = weighted.withColumn(name, bad / (bad + bad_weight * (1 - bad)))
+        # The probability is used only once, so that Spark can skip the trees where the score goes unused.
+        odds_against = (F.try_divide(F.lit(1), vector_to_array("_probability")[1]) - 1) * bad_weight
+        scored = predicted.withColumn(name, F.coalesce(1 / (1 + odds_against), F.lit(0.0)))
         return scored.drop("_features", "_margin", "_probability", "_prediction")
 
     @property
@@ -123,9 +124,9 @@ def _fit_preprocessing(train: DataFrame) -> list[Transformer]:
 
 
 def _arranged(train: DataFrame, n_rows: int) -> DataFrame:
-    """The rows laid out by key, which makes the fit independent of how the input files are arranged."""
-    tasks = min(math.ceil(n_rows / MIN_ROWS_PER_TASK), train.sparkSession.sparkContext.defaultParallelism)
-    return train.repartition(max(tasks, math.ceil(n_rows / MAX_ROWS_PER_TASK)), "row_id").sortWithinPartitions("row_id")
+    """The rows in a layout that follows from the rows alone, and not from the input files or the cluster."""
+    tasks = min(max(math.ceil(n_rows / ROWS_PER_TASK), MIN_TASKS), math.ceil(n_rows / MIN_ROWS_PER_TASK))
+    return train.repartition(tasks, "row_id").sortWithinPartitions("row_id")
 
 
 def _booster(settings: Boosting, n_rows: int, bad_weight: float) -> GBTClassifier:

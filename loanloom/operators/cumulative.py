@@ -3,6 +3,15 @@
 Equal values are first added up into one *step*, so a tie of any size is a single row. Steps are
 summed in order inside each value range, starting from the totals of the ranges before it. The only
 window over a whole group runs on the range totals, of which there is a bounded number.
+
+With the scores 1, 1, 2, 7, 9, 9 and one edge at 5, two tasks work independently:
+
+    range   opening (before_n)   steps (value: n)   cum_n
+    0       0                    1: 2,  2: 1        2, 3
+    1       3                    7: 1,  9: 2        4, 6
+
+``cumulative_by_score`` returns every step. ``order_statistics`` needs only some: the openings show
+that rank 5 lies in range 1, so range 0 is never sorted.
 """
 
 from collections.abc import Mapping, Sequence

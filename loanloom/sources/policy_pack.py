@@ -1,5 +1,6 @@
 """The policy pack: a folder with a frozen policy's decisions, threshold and portfolio figures."""
 
+import logging
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,12 +10,15 @@ from loanloom.config import FixedThresholds
 from loanloom.operators.policies import resolve_policy
 from loanloom.session import checkpoint, run_together
 from loanloom.sources.files import read_text
+from loanloom.sources.readers import open_input
 from loanloom.sources.writers import write_csv, write_json_report
 
 DECISIONS_FILE = "policy_decisions.csv"
 THRESHOLD_FILE = "policy_threshold.json"
 PORTFOLIO_FILE = "policy_portfolio.json"
 
+_log = logging.getLogger(__name__)
+
 
 def write_policy_pack(decisions: DataFrame, portfolio: DataFrame, folder: str) -> None:
     """Write the pack from the decided accounts and their one ``final_portfolio`` row."""
@@ -39,7 +43,8 @@ def read_policy(
 
 
 def read_policy_pack(spark: SparkSession, folder: str, use_frozen: bool = False) -> DataFrame:
-    """``read_policy`` for the files of a pack."""
+    """``read_policy`` for the files of a pack. The folder itself must exist."""
+    open_input(spark, folder)
     return read_policy(spark, f"{folder}/{THRESHOLD_FILE}", f"{folder}/{PORTFOLIO_FILE}", use_frozen)
 
 
@@ -48,4 +53,6 @@ def request_thresholds(spark: SparkSession, policy_file: str | None, use_frozen:
     if policy_file is None:
         return FixedThresholds()
     policy = read_policy(spark, policy_file, use_frozen=use_frozen).first()
+    if policy.threshold_file != "read":
+        _log.warning("%s is %s; the fallback thresholds apply", policy_file, policy.threshold_file)
     return FixedThresholds(policy.thr_request, policy.review_upper_request)

@@ -17,6 +17,7 @@ from loanloom.operators.history import in_scenario
 from loanloom.operators.portfolio import BASELINE
 from loanloom.operators.slices import slice_by
 from loanloom.schema import DECISION_LOG_SCHEMA
+from loanloom.sources.policy_pack import request_thresholds
 from loanloom.sources.writers import write_parquet
 from loanloom.streaming.runtime import StreamOptions, drop_repeats, read_file_stream, read_output, start
 from loanloom.streaming.scoring import answered_applicants
@@ -36,11 +37,13 @@ def monitor_daily_mix(
     model: str,
     out_dir: str,
     policy_file: str | None = None,
+    use_frozen: bool = False,
     policy: LimitPolicy = LimitPolicy(),
     options: StreamOptions = StreamOptions(),
 ) -> StreamingQuery:
     """Keep applicants, mean score and granted limits per day and decision in ``daily_mix.parquet``."""
-    answered = answered_applicants(spark, requests, model, policy_file, policy, options).selectExpr(
+    thresholds = request_thresholds(spark, policy_file, use_frozen)
+    answered = answered_applicants(spark, requests, model, thresholds, policy, options).selectExpr(
         "request_id", "applicant_no", "date(sent_at) AS request_date", "decision", "pd_month", "limit_final"
     )
     figures = (

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from loanloom.config import LimitPolicy
+from loanloom.config import FixedThresholds, LimitPolicy
 from loanloom.functions.decisions import decide_fixed
 from loanloom.models.scoring import load_model
 from loanloom.operators.requests import answer_applicants, request_outcomes, unpack_records, validate_applicants
@@ -36,6 +36,7 @@ def stream_requests(
     model: str,
     out_dir: str,
     policy_file: str | None = None,
+    use_frozen: bool = False,
     policy: LimitPolicy = LimitPolicy(),
     options: StreamOptions = StreamOptions(),
 ) -> StreamingQuery:
@@ -45,7 +46,7 @@ def stream_requests(
     so one commit covers both. The stream keeps no state and does not shuffle.
     """
     arriving = read_file_stream(spark, requests, REQUEST_SCHEMA, options)
-    thresholds = request_thresholds(spark, policy_file)
+    thresholds = request_thresholds(spark, policy_file, use_frozen)
     outcomes = request_outcomes(arriving, load_model(spark, model).score, thresholds, policy)
     table = f"{out_dir}/{_OUTCOMES}"
     writer = outcomes.writeStream.format("parquet").option("path", table).partitionBy("outcome")
@@ -63,11 +64,12 @@ def stream_applications(
     model: str,
     out_dir: str,
     policy_file: str | None = None,
+    use_frozen: bool = False,
     options: StreamOptions = StreamOptions(),
 ) -> StreamingQuery:
     """Score and decide application files as they arrive, appending to ``scores.parquet``."""
     arriving = read_file_stream(spark, applications, APPLICATION_SCHEMA, options)
-    thresholds = request_thresholds(spark, policy_file)
+    thresholds = request_thresholds(spark, policy_file, use_frozen)
     decision = decide_fixed("pd_month", thresholds.approve, thresholds.review_upper).alias("decision")
     scores = load_model(spark, model).score(arriving).select("row_id", "batch_id", "pd_month", decision)
     table = f"{out_dir}/{_SCORES}"
@@ -85,6 +87,7 @@ def track_latest_decisions(
     model: str,
     out_dir: str,
     policy_file: str | None = None,
+    use_frozen: bool = False,
     buckets: int = KeyedTable.buckets,
     options: StreamOptions = StreamOptions(),
 ) -> StreamingQuery:
@@ -93,7 +96,8 @@ def track_latest_decisions(
     Latest goes by the time a request was sent and not by its arrival, so late requests and retries
     change nothing. The table is the only state.
     """
-    answered = answered_applicants(spark, requests, model, policy_file, options=options)
+    thresholds = request_thresholds(spark, policy_file, use_frozen)
+    answered = answered_applicants(spark, requests, model, thresholds, options=options)
     named = answered.where("applicant_id IS NOT NULL").select("applicant_id", *_LATEST_FIRST)
     table = _latest_table(out_dir, buckets)
     return start(spark, named.writeStream.foreachBatch(lambda batch, _: table.merge(batch)), table.folder, options)
@@ -108,14 +112,14 @@ def answered_applicants(
     spark: SparkSession,
     requests: str,
     model: str,
-    policy_file: str | None = None,
+    thresholds: FixedThresholds = FixedThresholds(),
     policy: LimitPolicy = LimitPolicy(),
     options: StreamOptions = StreamOptions(),
 ) -> DataFrame:
     """A stream of the records of valid requests, each with its score, decision and limit."""
     judged = validate_applicants(read_file_stream(spark, requests, REQUEST_SCHEMA, options))
     scored = load_model(spark, model).score(unpack_records(judged, ["request_id", "sent_at"]))
-    return answer_applicants(scored, request_thresholds(spark, policy_file), policy)
+    return answer_applicants(scored, thresholds, policy)
 
 
 def _latest_table(out_dir: str, buckets: int = KeyedTable.buckets) -> KeyedTable:

@@ -1,4 +1,4 @@
-"""Column expressions at their edges."""
+"""Column expressions at their edges. The cells, lines and JSON texts are made up, many deliberately corrupted."""
 
 import math
 

@@ -109,6 +109,8 @@ def test_a_partial_batch_gets_defaults_and_keeps_its_other_columns(spark, table,
     assert (first["decision"], second["decision"], second["limit_final"]) == ("Approve", "Decline", "0.0")
     with pytest.raises(FileNotFoundError, match="model"):
         batches.apply_policy(spark, applications, str(out / "model"), str(out))
+    with pytest.raises(FileNotFoundError, match="mistyped"):
+        batches.apply_policy(spark, applications, table("saved_model"), str(out), policy_pack=str(out / "mistyped"))
     with pytest.raises(ValueError, match="policy_files"):
         batches.apply_policy(spark, applications, table("saved_model"), str(out), batches=table("batches"))
 

@@ -2,12 +2,13 @@
 
 import math
 from collections import defaultdict
+from itertools import product
 
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
 
-from loanloom.config import Boosting
+from loanloom.config import SEED, Boosting
 from loanloom.jobs.readout import saved_threshold
 from loanloom.jobs.training import train_model
 from loanloom.models import encoding
@@ -17,11 +18,12 @@ from loanloom.models.importance import permutation_importance
 from loanloom.models.scoring import load_model
 from loanloom.models.stumps import Stump, StumpModel
 from loanloom.operators.cleaning import fill_missing_columns
-from loanloom.operators.splitting import TRAIN, VALID, in_split
+from loanloom.operators.splitting import TRAIN, VALID, in_split, random_draw
 from loanloom.plans import modeling
 from loanloom.plans.common_sql import scored
 from loanloom.schema import FEATURES
 from loanloom.sources.readers import read_table, table_path
+from tests.conftest import GENERATED_CODE
 from tests.support import decide, pairwise_auc, quantile, read_csv, read_json, run_sql
 
 QUICK = Boosting(max_trees=2, max_depth=3, min_leaf_rows=5)
@@ -91,6 +93,16 @@ def test_saving_a_model_spares_a_folder_with_other_content(spark, trained):
         load_model(spark, str(trained[0] / "model")).save(spark, str(trained[0]))
 
 
+def test_the_trees_are_skipped_where_the_score_goes_unused(spark, trained, setting):
+    for key, value in GENERATED_CODE.items():
+        setting(key, value)
+    model = load_model(spark, str(trained[0] / "model"))
+    # The trees would fail on the empty vector of the second row.
+    rows = spark.range(2).selectExpr("id", f"array_repeat(0D, IF(id = 0, {len(model.input_names)}, 0)) AS inputs")
+    scores = model.score_inputs(rows, "score").selectExpr("IF(id = 0, score > 0, false)")
+    assert scores.collect() == [(True,), (False,)]
+
+
 def test_missing_and_unseen_values_are_scored(spark, frame, trained):
     odd = [(None, None), (math.nan, None), (-math.inf, None), (1e300, 99)]
     applicants = fill_missing_columns(frame(odd, "limit_bal double, pay_1 int"))
@@ -167,6 +179,34 @@ def test_importance_is_near_the_drop_expected_over_all_shuffles(spark, awkward_t
         assert abs(row.importance_mean - np.mean(drops)) <= 4 * np.std(drops) / math.sqrt(5) + 1e-12
 
 
+def test_importance_equals_shuffling_each_input_by_hand(frame):
+    draw = np.random.default_rng(4)
+    status, limit = draw.choice([None, -1, 0, 2], 300).tolist(), draw.choice([math.nan, 1e4, 5e4, 2e5], 300).tolist()
+    target = [int(draw.random() < 0.1 + 0.5 * (late == 2) + 0.3 * (low == 1e4)) for late, low in zip(status, limit)]
+    built = list(zip(range(300), status, limit, target))
+    rows = fill_missing_columns(frame(built, "row_id bigint, pay_1 int, limit_bal double, target int"))
+    model = BoostedModel.fit(rows, QUICK)
+
+    inputs = np.array([row.inputs for row in model.encode(rows).orderBy("row_id").collect()])
+    copies = rows.selectExpr("row_id", "explode(array(0, 1, 2)) AS repeat")
+    drawn = copies.orderBy("repeat", random_draw("permutation", SEED, "repeat", "row_id")).collect()
+    own, *donors = np.array([row.row_id for row in drawn]).reshape(3, 300)
+    trials = [inputs]
+    for slot, donor in product(range(len(model.input_names)), donors):
+        trials.append(inputs.copy())
+        trials[-1][own, slot] = inputs[donor, slot]
+    stacked = frame(list(enumerate(np.concatenate(trials).tolist())), "place int, inputs array<double>")
+    scores = np.array(sorted(model.score_inputs(stacked, "score").select("place", "score").collect()))[:, 1]
+    base, *aucs = (pairwise_auc(zip(trial, target)) for trial in scores.reshape(-1, 300).tolist())
+    drops = dict(zip(model.input_names, base - np.reshape(aucs, (-1, 2))))
+
+    found = permutation_importance(model, rows, repeats=2).collect()
+    assert {row.feature for row in found} == set(drops) and drops["pay_1_2"].mean() > 0.1
+    for row in found:
+        expected = (base, drops[row.feature].mean(), drops[row.feature].std())
+        assert (row.base_auc, row.importance_mean, row.importance_std) == pytest.approx(expected, abs=0.001)
+
+
 def test_importance_is_repeatable_and_null_without_both_classes(spark):
     model = StumpModel([Stump("age", 50.0, -1.0, 1.0, 0.0), Stump("sex", 1.5, 0.5, -0.5, 0.0)])
     rows = fill_missing_columns(spark.range(400).selectExpr("id AS row_id", "id / 4 AS age", "int(id > 200) AS target"))
