@@ -11,6 +11,7 @@ from collections.abc import Callable, Sequence
 from enum import Enum
 from typing import Any, get_args, get_origin
 
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from loanloom.jobs import (
@@ -26,9 +27,20 @@ from loanloom.jobs import (
     requests,
     training,
 )
+from loanloom.plans import named_queries
 from loanloom.session import build_session
+from loanloom.sources.writers import write_table
 from loanloom.streaming import monitoring, scoring
 
+
+def run_query(spark: SparkSession, name: str, data_dir: str, out_dir: str, file_format: str = "parquet") -> None:
+    """Run a named query on a folder of tables and write its result as ``<name>.<file_format>``."""
+    queries = named_queries()
+    if name not in queries:
+        raise ValueError(f"there is no query {name!r}; choose among {', '.join(sorted(queries))}")
+    write_table(queries[name](spark, data_dir), f"{out_dir}/{name}.{file_format}")
+
+
 COMMANDS = (
     end_to_end.raw_to_policy,
     preparation.prepare_accounts,
@@ -58,6 +70,7 @@ COMMANDS = (
     scoring.track_latest_decisions,
     monitoring.monitor_daily_mix,
     monitoring.monitor_parity,
+    run_query,
 )
 
 
@@ -104,7 +117,7 @@ def _item_type(annotation: Any) -> Any:
 def _add_option(command: argparse.ArgumentParser, name: str, annotation: Any, default: Any) -> None:
     flag, kind = f"--{name.replace('_', '-')}", _item_type(annotation)
     if default is inspect.Parameter.empty:
-        command.add_argument(flag, required=True, metavar="PATH")
+        command.add_argument(flag, required=True)
     elif kind is bool:
         command.add_argument(flag, action=argparse.BooleanOptionalAction, default=default)
     else:

@@ -10,20 +10,18 @@ from loanloom.operators.batches import (
     BATCH,
     batch_cutoffs,
     batch_keys,
-    decide_batch,
-    decide_by_cutoffs,
+    batch_scores,
+    grant_by_cutoffs,
     rethreshold,
     summarize_batches,
     summarize_rethreshold,
 )
-from loanloom.operators.cleaning import canonicalize_columns, fill_missing_columns, select_columns
+from loanloom.operators.cleaning import canonicalize_columns, fill_missing_columns
 from loanloom.operators.history import in_scenario
-from loanloom.operators.limits import grant_limits, with_annual_pd
 from loanloom.operators.line_files import parse_application_lines
-from loanloom.operators.lookup import attach_thresholds
-from loanloom.operators.policies import batch_policies
+from loanloom.operators.policies import batch_policies, with_batch_policy
 from loanloom.operators.portfolio import BASELINE
-from loanloom.schema import FEATURES, require_columns
+from loanloom.schema import FEATURES
 from loanloom.session import checkpoint, run_together
 from loanloom.sources.policy_pack import read_policy_pack
 from loanloom.sources.readers import scan_lines, scan_table, scan_typed, type_known_columns
@@ -31,8 +29,6 @@ from loanloom.sources.writers import write_csv, write_json_report
 
 TUNED_DECISIONS_FILE = "tuned_decisions.csv"
 
-_SAVED = ("approval_rate", "thr_batch")
-
 
 def apply_policy(
     spark: SparkSession,
@@ -55,29 +51,14 @@ def apply_policy(
     if bool(batches) != bool(policy_files) or (batches and policy_pack):
         raise ValueError("give either policy_pack, or batches together with policy_files")
     named = canonicalize_columns(scan_table(spark, applications), FEATURES)
-    scored = load_model(spark, model).score(fill_missing_columns(type_known_columns(named)))
+    typed = type_known_columns(named, only=[*FEATURES, *(BATCH if batches else ())])
+    scored, by = load_model(spark, model).score(fill_missing_columns(typed)), batch_keys(typed)
     policies = None
     if batches:
         policies = batch_policies(scan_typed(spark, batches), scan_typed(spark, policy_files), use_frozen)
     elif policy_pack:
         policies = read_policy_pack(spark, policy_pack, use_frozen)
-    return _write_decisions(decide_and_grant(scored, policies, rule, policy), batch_keys(scored), f"{out_dir}/batch")
-
-
-def decide_and_grant(
-    scored: DataFrame, policies: DataFrame | None, rule: BatchRule = BatchRule(), policy: LimitPolicy = LimitPolicy()
-) -> DataFrame:
-    """The work of ``apply_policy`` on scored rows, with resolved policies by batch or one for all."""
-    if policies is not None:
-        keys = batch_keys(policies)
-        scored_under_policy = attach_thresholds(require_columns(scored, *keys), policies.select(*keys, *_SAVED), keys)
-    else:
-        scored_under_policy = scored.drop(*_SAVED)
-    # The quantiles take several passes, and these few columns are all that they need.
-    scores = checkpoint(select_columns(scored_under_policy, [*BATCH, *_SAVED, "pd_month"]))
-    by = batch_keys(scored)
-    decided = decide_by_cutoffs(scored, batch_cutoffs(scores, by, rule), by)
-    return grant_limits(with_annual_pd(decided), fund_reviews=False, policy=policy)
+    return _decide_and_write(scored, by, policies, rule, policy, f"{out_dir}/batch")
 
 
 def score_files(
@@ -94,8 +75,7 @@ def score_files(
     """
     scorer = load_model(spark, model)
     scored = checkpoint(scorer.score(parse_application_lines(scan_lines(spark, files))))
-    decided = with_annual_pd(decide_batch(scored, ["file_name"], rule))
-    return _write_decisions(grant_limits(decided, fund_reviews=False, policy=policy), ["file_name"], f"{out_dir}/file")
+    return _decide_and_write(scored, ["file_name"], None, rule, policy, f"{out_dir}/file")
 
 
 def retune_batches(
@@ -121,10 +101,20 @@ def retune_batches(
     return tuned
 
 
-def _write_decisions(granted: DataFrame, by: Sequence[str], prefix: str) -> DataFrame:
-    run_together(
-        granted.sparkSession,
-        lambda: write_csv(granted, f"{prefix}_decisions.csv"),
-        lambda: write_json_report(summarize_batches(granted, by), f"{prefix}_summary.json"),
-    )
-    return granted
+def _decide_and_write(
+    scored: DataFrame, by: Sequence[str], saved: DataFrame | None, rule: BatchRule, policy: LimitPolicy, prefix: str
+) -> DataFrame:
+    scores = batch_scores(scored, by)
+    cutoffs = checkpoint(batch_cutoffs(scores if saved is None else with_batch_policy(scores, saved), by, rule))
+
+    def write_decisions() -> DataFrame:
+        granted = grant_by_cutoffs(scored, cutoffs, by, policy)
+        write_csv(granted, f"{prefix}_decisions.csv")
+        return granted
+
+    def write_summary() -> None:
+        summary = summarize_batches(grant_by_cutoffs(scores, cutoffs, by, policy), by)
+        write_json_report(summary, f"{prefix}_summary.json")
+
+    decisions, _ = run_together(scored.sparkSession, write_decisions, write_summary)
+    return decisions

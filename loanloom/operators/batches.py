@@ -5,15 +5,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanloom.config import BatchRule
+from loanloom.config import BatchRule, LimitPolicy
 from loanloom.functions.decisions import APPROVE, decide_fixed, decision_rates
 from loanloom.functions.demographics import BATCH_DIMENSIONS, EVERYONE
 from loanloom.functions.numbers import finite, finite_sql
 from loanloom.functions.sql import literal, named
+from loanloom.operators.limits import grant_limits, with_annual_pd
 from loanloom.operators.lookup import attach_thresholds, lookup_join
 from loanloom.operators.quantiles import approximate_quantiles, quantile_table
 from loanloom.operators.slices import slice_by
 from loanloom.schema import require_columns
+from loanloom.session import checkpoint
 
 BATCH = ("batch_id",)
 
@@ -23,6 +25,11 @@ def batch_keys(rows: DataFrame) -> tuple[str, ...]:
     return BATCH if "batch_id" in rows.columns else ()
 
 
+def batch_scores(scored: DataFrame, by: Sequence[str] = BATCH) -> DataFrame:
+    """The few columns that cut points and summaries need, checkpointed so that no pass scores again."""
+    return checkpoint(scored.select(*by, "pd_month", "limit_bal"))
+
+
 def batch_cutoffs(scored: DataFrame, by: Sequence[str] = BATCH, rule: BatchRule = BatchRule()) -> DataFrame:
     """Per batch, ``thr_approve`` and ``review_upper`` as exact quantiles of its ``pd_month``.
 
@@ -61,6 +68,13 @@ def decide_batch(scored: DataFrame, by: Sequence[str] = BATCH, rule: BatchRule =
     return decide_by_cutoffs(scored, batch_cutoffs(scored, by, rule), by)
 
 
+def grant_by_cutoffs(
+    scored: DataFrame, cutoffs: DataFrame, by: Sequence[str] = BATCH, policy: LimitPolicy = LimitPolicy()
+) -> DataFrame:
+    """``decide_by_cutoffs``, then annual risk and a limit for each approval."""
+    return grant_limits(with_annual_pd(decide_by_cutoffs(scored, cutoffs, by)), fund_reviews=False, policy=policy)
+
+
 def rethreshold(
     scored: DataFrame, by: Sequence[str] = BATCH, target: float = 0.10, review_width: float = 0.05
 ) -> DataFrame:

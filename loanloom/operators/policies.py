@@ -11,8 +11,9 @@ from loanloom.config import FALLBACK_THRESHOLDS, REVIEW_UPPER_FACTOR, BatchRule,
 from loanloom.functions.decisions import decide_fixed
 from loanloom.functions.risk import monthly_pd
 from loanloom.functions.text import json_object
-from loanloom.operators.batches import BATCH
-from loanloom.operators.lookup import lookup_join
+from loanloom.operators.batches import BATCH, batch_keys
+from loanloom.operators.lookup import attach_thresholds
+from loanloom.schema import require_columns
 
 # Keys that may hold the monthly threshold for batch scoring, best first.
 BATCH_THRESHOLD_KEYS = ("thr_pd_m", "thr_approve", "threshold", "threshold_approve")
@@ -61,6 +62,12 @@ def batch_policies(batches: DataFrame, policy_files: DataFrame, use_frozen: bool
     return resolve_policy(batches.select("batch_id", "policy_id").join(files, "policy_id", "left"), use_frozen)
 
 
+def with_batch_policy(scores: DataFrame, policies: DataFrame) -> DataFrame:
+    """Add what ``batch_cutoffs`` takes from resolved policies: one for each batch, or one row for all."""
+    keys = batch_keys(policies)
+    return attach_thresholds(require_columns(scores, *keys), policies.select(*keys, "approval_rate", "thr_batch"), keys)
+
+
 def decide_by_policy(scored: DataFrame, policies: DataFrame) -> DataFrame:
     """Decide each application on its own, by the fixed thresholds of its batch's policy."""
     thresholds = policies.selectExpr(
@@ -71,7 +78,7 @@ def decide_by_policy(scored: DataFrame, policies: DataFrame) -> DataFrame:
         "thr_approve": FALLBACK_THRESHOLDS.approve,
         "review_upper": FALLBACK_THRESHOLDS.review_upper,
     }
-    stamped = lookup_join(scored, thresholds, BATCH).fillna(unknown_batch)
+    stamped = attach_thresholds(scored, thresholds, BATCH).fillna(unknown_batch)
     return stamped.withColumn("decision", decide_fixed("pd_month", F.col("thr_approve"), F.col("review_upper")))
 
 

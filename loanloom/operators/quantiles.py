@@ -70,9 +70,13 @@ def quantile_table(
 
 
 def stack_columns(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """One row per cell: ``column_no``, its place in ``columns``, and its finite ``value`` or null."""
-    cells = ", ".join(f"double({quoted(name)})" for name in columns)
-    stacked = rows.selectExpr(*keep, f"posexplode(array({cells})) AS (column_no, value)")
+    """One row per cell: ``column_no``, its place in ``columns``, and its finite ``value`` or null.
+
+    Only the places are exploded, so counting the cells reads none of the columns.
+    """
+    cell = " ".join(f"WHEN {place} THEN double({quoted(name)})" for place, name in enumerate(columns))
+    places = rows.selectExpr("*", f"explode(sequence(0, {len(columns) - 1})) AS column_no")
+    stacked = places.selectExpr(*keep, "column_no", f"CASE column_no {cell} END AS value")
     return stacked.withColumn("value", F.expr(finite_sql("value")))
 
 

@@ -9,6 +9,7 @@ from loanloom.operators.cleaning import nullify_non_finite, select_columns
 from loanloom.operators.cumulative import order_statistics
 from loanloom.operators.lookup import attach_thresholds
 from loanloom.schema import FEATURES, require_columns
+from loanloom.session import checkpoint
 
 TRAIN = "train"
 VALID = "valid"
@@ -39,11 +40,11 @@ def stratified_split(
     """Hold out exactly ``round(holdout * size)`` rows of each class: half for test, the rest valid.
 
     Each class is cut at two order statistics of a seeded draw on the unique ``key``. Finding them
-    takes narrow passes only, and the rows themselves are never shuffled.
+    reads only the draws, and the rows themselves are never shuffled.
     """
     drawn = rows.withColumn("_draw", random_draw("split", seed, key))
     rank = f"ceil(round(total_n * {literal(float(holdout))}) * probe)"
-    found = order_statistics(drawn, "_draw", "array(0.5D, 1D)", rank, by=[label])
+    found = order_statistics(checkpoint(drawn.select(label, "_draw")), "_draw", "array(0.5D, 1D)", rank, by=[label])
     cuts = found.groupBy(label).agg(*named(_last_test="min(value)", _last_valid="max(value)"))
     split = f"CASE WHEN _draw <= _last_test THEN '{TEST}' WHEN _draw <= _last_valid THEN '{VALID}' ELSE '{TRAIN}' END"
     assigned = attach_thresholds(drawn, cuts, [label]).withColumn(name, F.expr(split))

@@ -4,3 +4,21 @@ A query that runs a job writes that job's files to a new folder under ``spark.ch
 the job itself to choose the folder. Each ``<topic>_sql`` module states the results of the queries in
 ``<topic>`` in plain DuckDB SQL, and the tests hold the two against each other.
 """
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every query by name. A public function of a topic module is a query; nothing needs registering."""
+    topics = [module.name for module in pkgutil.iter_modules(__path__) if not module.name.endswith("_sql")]
+    return {
+        name: query
+        for module in (importlib.import_module(f"{__name__}.{topic}") for topic in topics)
+        for name, query in vars(module).items()
+        if inspect.isfunction(query) and query.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -4,14 +4,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.functions.decisions import decision_counts
 from loanloom.functions.sql import named
-from loanloom.jobs.batches import apply_policy, decide_and_grant, retune_batches
+from loanloom.jobs.batches import apply_policy, retune_batches
 from loanloom.jobs.late_batches import decide_at_closing, redo_late_batches
 from loanloom.jobs.policy import freeze_policy
 from loanloom.models.scoring import load_model
-from loanloom.operators.batches import decide_by_cutoffs, sketch_batch_cutoffs, summarize_batches
-from loanloom.operators.policies import batch_policies, decide_by_policy
+from loanloom.operators.batches import (
+    batch_cutoffs,
+    batch_scores,
+    decide_by_cutoffs,
+    grant_by_cutoffs,
+    sketch_batch_cutoffs,
+    summarize_batches,
+)
+from loanloom.operators.policies import batch_policies, decide_by_policy, with_batch_policy
 from loanloom.operators.slices import rank_groups_by_size
-from loanloom.session import checkpoint, new_folder
+from loanloom.session import new_folder
 from loanloom.sources.policy_pack import read_policy_pack
 from loanloom.sources.readers import read_table, table_path
 
@@ -52,7 +59,7 @@ def apply_policy_to_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def batch_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Thresholds, decision rates and approved limits that its saved policy gives each batch."""
-    return summarize_batches(decide_and_grant(_scored_applications(spark, data_dir), _policies(spark, data_dir)))
+    return _summary_under(_policies(spark, data_dir), _scored_applications(spark, data_dir))
 
 
 def apply_frozen_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,13 +72,12 @@ def apply_frozen_pack(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each batch's outcome under a policy pack that is first frozen on the scored cohort and read back."""
     pack = new_folder(spark, "apply_frozen_pack")
     freeze_policy(spark, table_path(data_dir, "scored_cohort"), pack)
-    policy = read_policy_pack(spark, pack, use_frozen=True)
-    return summarize_batches(decide_and_grant(_scored_applications(spark, data_dir), policy))
+    return _summary_under(read_policy_pack(spark, pack, use_frozen=True), _scored_applications(spark, data_dir))
 
 
 def approx_batch_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated approval and review thresholds of each batch, and the exact decision counts at them."""
-    scores = checkpoint(_scored_applications(spark, data_dir).select("batch_id", "pd_month"))
+    scores = batch_scores(_scored_applications(spark, data_dir))
     figures = named(n="count(1)", thr_approve="max(thr_approve)", review_upper="max(review_upper)")
     return decide_by_cutoffs(scores, sketch_batch_cutoffs(scores)).groupBy("batch_id").agg(*figures, *decision_counts())
 
@@ -101,6 +107,11 @@ def _scored_applications(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_model(spark, table_path(data_dir, "saved_model")).score(read_table(spark, data_dir, "applications"))
 
 
+def _summary_under(policies: DataFrame, scored: DataFrame) -> DataFrame:
+    scores = batch_scores(scored)
+    return summarize_batches(grant_by_cutoffs(scores, batch_cutoffs(with_batch_policy(scores, policies))))
+
+
 def _policies(spark: SparkSession, data_dir: str, use_frozen: bool = False) -> DataFrame:
     batches, files = read_table(spark, data_dir, "batches"), read_table(spark, data_dir, "policy_files")
     return batch_policies(batches, files, use_frozen)

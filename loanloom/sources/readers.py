@@ -94,9 +94,9 @@ def scan_typed(spark: SparkSession, path: str, number_as: str | None = None) ->
     return type_known_columns(scan_table(spark, path, number_as=number_as))
 
 
-def type_known_columns(rows: DataFrame) -> DataFrame:
-    """The typing step of ``scan_typed``."""
-    texts = {name for name, kind in rows.dtypes if kind == "string"}
+def type_known_columns(rows: DataFrame, only: Sequence[str] | None = None) -> DataFrame:
+    """The typing step of ``scan_typed``, for all the known columns or ``only`` some."""
+    texts = {name for name, kind in rows.dtypes if kind == "string" and (only is None or name in only)}
     numbers = coerce_types(rows, [name for name in _NUMBER_COLUMNS if name in texts])
     casts = {name: f"cast({name} AS {kind})" for name, kind in _OTHER_TYPES.items() if name in texts}
     return with_sql_columns(numbers, casts)

@@ -102,10 +102,12 @@ def test_a_frozen_pack_decides_the_trial_batch(spark, table, csv_file, out):
 
 
 def test_a_partial_batch_gets_defaults_and_keeps_its_other_columns(spark, table, csv_file, out):
-    applications = csv_file("new.CSV", "PAY_0,age,notes,zip", '-1,,"a, ""b""\n c ",007', "3,50,,08")
+    lines = ['May,Monday,-1,,"a, ""b""\n c ",007', "May,Friday,3,50,,08"]
+    applications = csv_file("new.CSV", "batch_id,received_at,PAY_0,age,notes,zip", *lines)
     batches.apply_policy(spark, applications, table("saved_model"), str(out))
     first, second = read_csv(out / "batch_decisions.csv")
     assert [first[name] for name in ("notes", "zip", "age", "limit_bal")] == ['a, "b"\n c ', "007", "", "50000.0"]
+    assert (first["batch_id"], first["received_at"]) == ("May", "Monday")
     assert (first["decision"], second["decision"], second["limit_final"]) == ("Approve", "Decline", "0.0")
     with pytest.raises(FileNotFoundError, match="model"):
         batches.apply_policy(spark, applications, str(out / "model"), str(out))
@@ -244,6 +246,14 @@ def test_the_command_line_runs_a_job(spark, table, out, capsys):
     assert str(out) in capsys.readouterr().out
 
 
+def test_the_command_line_runs_a_named_query(spark, small_tables, out):
+    options = ["--data-dir", small_tables, "--out-dir", str(out), "--file-format", "csv"]
+    cli.main(["run-query", "--name", "split_audit", *options])
+    assert {line["split"] for line in read_csv(out / "split_audit.csv")} == {"train", "valid", "test"}
+    with pytest.raises(ValueError, match="split_audit"):
+        cli.main(["run-query", "--name", "mistyped", *options])
+
+
 def test_command_line_options_become_settings():
     options = "--cohort a.csv --out-dir b --el-cap-pct 7 --grid.target-pcts 40 50 --grid.share target"
     job, arguments = cli.parse_command(["run-sweep", *options.split()])

@@ -1,27 +1,22 @@
 """Every named query that has a SQL statement returns what DuckDB computes from that statement."""
 
 import importlib
-import pkgutil
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import SparkSession
 
-from loanloom import plans
+from loanloom.plans import named_queries
 from tests.conftest import GENERATED_CODE
 from tests.support import assert_same_rows, run_sql
 
 
 def stated_queries() -> dict:
-    found = {}
-    for module in pkgutil.iter_modules(plans.__path__):
-        if not module.name.endswith("_sql"):
-            queries = importlib.import_module(f"loanloom.plans.{module.name}")
-            for constant, statement in vars(importlib.import_module(f"{queries.__name__}_sql")).items():
-                name = constant.removesuffix("_SQL").lower()
-                if constant.endswith("_SQL") and hasattr(queries, name):
-                    found[name] = getattr(queries, name), statement
-    return found
+    return {
+        name: (query, statement)
+        for name, query in named_queries().items()
+        if (statement := getattr(importlib.import_module(f"{query.__module__}_sql"), f"{name.upper()}_SQL", None))
+    }
 
 
 QUERIES = stated_queries()
