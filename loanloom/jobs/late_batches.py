@@ -13,7 +13,7 @@ from loanloom.operators.cleaning import fill_missing_columns
 from loanloom.operators.lookup import lookup_join
 from loanloom.session import checkpoint
 from loanloom.sources.readers import scan_table, scan_typed
-from loanloom.sources.writers import clustered_by, replace_partitions, write_parquet
+from loanloom.sources.writers import replace_partitions, write_parquet
 
 DECISIONS_FILE = "decisions.parquet"
 CLOSING_CUTOFFS_FILE = "closing_cutoffs.parquet"
@@ -32,7 +32,7 @@ def decide_at_closing(
     scored = _score(spark, marked.where("NOT is_late"), model)
     cutoffs = write_parquet(batch_cutoffs(scored, rule=rule), f"{out_dir}/{CLOSING_CUTOFFS_FILE}")
     decided = decide_by_cutoffs(scored, cutoffs).selectExpr(*_SCORED, "decision AS first_decision", "decision")
-    return write_parquet(clustered_by(decided, "batch_id"), f"{out_dir}/{DECISIONS_FILE}", BATCH)
+    return write_parquet(_by_batch(decided), f"{out_dir}/{DECISIONS_FILE}", BATCH)
 
 
 def redo_late_batches(
@@ -51,9 +51,14 @@ def redo_late_batches(
     with_first = at_closing.withColumn("first_decision", F.expr("IF(is_late, NULL, decision)"))
     decided = decide_by_cutoffs(with_first, batch_cutoffs(scored, rule=rule))
     stored = decided.select(*_SCORED, "first_decision", "decision")
-    replace_partitions(clustered_by(stored, "batch_id"), f"{out_dir}/{DECISIONS_FILE}", "batch_id")
+    replace_partitions(_by_batch(stored), f"{out_dir}/{DECISIONS_FILE}", "batch_id")
     return spark.read.schema(stored.schema).parquet(f"{out_dir}/{DECISIONS_FILE}").select(*stored.columns)
 
 
+def _by_batch(decided: DataFrame) -> DataFrame:
+    """Equal ranges of rows in batch order: a small batch gets one file, and a large one many tasks."""
+    return decided.repartitionByRange(*BATCH, "row_id")
+
+
 def _score(spark: SparkSession, applications: DataFrame, model: str) -> DataFrame:
     return checkpoint(load_model(spark, model).score(fill_missing_columns(applications)).select(*_SCORED))

@@ -65,11 +65,6 @@ def replace_partitions(rows: DataFrame, path: str, column: str) -> None:
     _replacing(rows, path, [column]).option("partitionOverwriteMode", "dynamic").parquet(path)
 
 
-def clustered_by(rows: DataFrame, column: str) -> DataFrame:
-    """Gather each partition's rows before a write, for few files. Spark splits a large partition."""
-    return rows.hint("rebalance", column)
-
-
 def _replacing(rows: DataFrame, path: str, partition_by: Sequence[str]) -> DataFrameWriter:
     require_replaceable(rows.sparkSession, path, own_entries=("part-*", "*=*", "_*", ".*"))
     return rows.write.mode("overwrite").partitionBy(*partition_by)

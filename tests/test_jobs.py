@@ -179,13 +179,15 @@ def test_reports_leave_out_what_the_input_lacks(spark, csv_file, out):
             job(spark, bare, str(out))
 
 
-def test_only_late_batches_are_rewritten(spark, awkward_tables, out):
+def test_only_late_batches_are_rewritten(spark, awkward_tables, out, setting):
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
     inputs = [table_path(awkward_tables, name) for name in ("applications", "batches", "saved_model")]
     late_batches.decide_at_closing(spark, *inputs, str(out))
     before = set((out / "decisions.parquet").rglob("part-*"))
     rows = late_batches.redo_late_batches(spark, *inputs, str(out)).collect()
     rewritten = {file.parent.name for file in set((out / "decisions.parquet").rglob("part-*")) ^ before}
     assert rewritten == {f"batch_id={row.batch_id}" for row in rows if row.is_late}
+    assert len(list((out / "decisions.parquet" / "batch_id=7001").glob("part-*"))) > 1
     assert sorted(late_batches.redo_late_batches(spark, *inputs, str(out)).collect()) == sorted(rows)
 
 
