@@ -20,19 +20,24 @@ _SALT = "_salt"
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", match_nulls: bool = False
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    match_nulls: bool = False,
+    broadcast_bytes: int | None = None,
 ) -> DataFrame:
-    """Join ``rows`` to a lookup table; ``how`` is left, inner or left_semi.
+    """Join ``rows`` to a lookup table; ``how`` is left, inner, left_semi or left_anti.
 
-    The lookup is measured first. If it fits the session's broadcast threshold, ``rows`` is not
-    shuffled at all. Otherwise both sides are shuffled and the hot keys of ``rows`` are salted.
-    Measuring reads the lookup, so it should be a stored or checkpointed table.
+    The lookup is measured first. If it fits ``broadcast_bytes``, by default the session's broadcast
+    threshold, ``rows`` is not shuffled at all. Otherwise both sides are shuffled and the hot keys of
+    ``rows`` are salted. Measuring reads the lookup, so it should be a stored or checkpointed table.
     """
-    if fits_broadcast(lookup):
+    if fits_broadcast(lookup, broadcast_bytes):
         return _equi_join(rows, F.broadcast(lookup), keys, how, match_nulls)
-    key_hash = f"xxhash64({', '.join(map(quoted, keys))})"
+    key_hash = _key_hash(rows, lookup, keys)
     hot = _hot_key_hashes(rows, key_hash)
-    if not hot or any(rows.schema[key].dataType != lookup.schema[key].dataType for key in keys):
+    if not hot:
         return _equi_join(rows, lookup, keys, how, match_nulls)
 
     # The input partition is the salt: it parts identical rows too, and a retried task repeats it.
@@ -58,15 +63,16 @@ def attach_thresholds(rows: DataFrame, thresholds: DataFrame, by: Sequence[str]
     return rows.withColumns({field.name: F.lit(values.get(field.name)).cast(field.dataType) for field in fields})
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the table's measured size is within ``spark.sql.autoBroadcastJoinThreshold``.
+def fits_broadcast(table: DataFrame, max_bytes: int | None = None) -> bool:
+    """Whether the table's measured size is within ``max_bytes``, or else ``spark.sql.autoBroadcastJoinThreshold``.
 
-    The row count, which Parquet has in its footers, settles it for a large table.
+    The row count, which Parquet has in its footers, settles it for a large table. Nothing fits in a
+    session that has turned broadcasts off.
     """
-    budget = _broadcast_threshold(table.sparkSession)
-    if budget <= 0:
+    threshold = _broadcast_threshold(table.sparkSession)
+    if threshold <= 0:
         return False
-    budget -= table.count() * 8 * (len(table.columns) + 1)
+    budget = (max_bytes or threshold) - table.count() * 8 * (len(table.columns) + 1)
     texts = [quoted(field.name) for field in table.schema if not isinstance(field.dataType, _FIXED_WIDTH)]
     if texts and budget >= 0:
         budget -= sum(table.selectExpr(*[f"nvl(sum(octet_length(string({name}))), 0)" for name in texts]).first())
@@ -79,6 +85,13 @@ def _broadcast_threshold(spark: SparkSession) -> int:
     return int(amount) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
 
 
+def _key_hash(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> str:
+    """SQL for a hash that is equal for equal keys, also where the two tables store them in different types."""
+    names = list(map(quoted, keys))
+    common = rows.selectExpr(*names).union(lookup.selectExpr(*names)).dtypes
+    return f"xxhash64({', '.join(f'try_cast({quoted(key)} AS {kind})' for key, kind in common)})"
+
+
 def _hot_key_hashes(rows: DataFrame, key_hash: str) -> list[int]:
     counts = rows.selectExpr(f"{key_hash} AS key").sample(HOT_KEY_SAMPLE, seed=0).groupBy("key").count()
     frequent = counts.where(F.col("count") >= HOT_KEY_MIN_ROWS * HOT_KEY_SAMPLE)

@@ -11,22 +11,22 @@ MAX_TEXT_BYTES = 1 << 20
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     return file_system.exists(location)
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether the existing ``path`` is a folder."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     return file_system.getFileStatus(location).isDirectory()
 
 
 def require_replaceable(spark: SparkSession, path: str, own_entries: Sequence[str]) -> None:
     """Fail unless ``path`` is free or holds an earlier output: a folder of only ``own_entries`` (globs)."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     if not file_system.exists(location):
         return
-    _, pattern = _resolve(spark, f"{glob_literal(path)}/{{{','.join(own_entries)}}}")
+    _, pattern = resolve(spark, f"{glob_literal(path)}/{{{','.join(own_entries)}}}")
     if len(file_system.listStatus(location)) > len(file_system.globStatus(pattern) or ()):
         raise FileExistsError(f"{path} holds something other than an earlier output and will not be replaced")
 
@@ -38,7 +38,7 @@ def glob_literal(path: str) -> str:
 
 def read_text(spark: SparkSession, path: str) -> str | None:
     """The text of a small file, or of the part files in a folder that Spark wrote; None if absent."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     if not file_system.exists(location):
         return None
     parts = list(file_system.listStatus(location))
@@ -58,7 +58,7 @@ def read_text(spark: SparkSession, path: str) -> str | None:
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small file, replacing its earlier text."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     stream = file_system.create(location, True)
     try:
         stream.write(text.encode("utf-8"))
@@ -66,6 +66,7 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
-def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that serves ``path``, and the path as Hadoop's own type."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
