@@ -17,9 +17,8 @@ from loanloom.staging import Scratch, store
 
 WINDOW_WORDS = 10
 
-# After A-Z are lower-cased, a word is a run of ASCII letters, digits and characters beyond ASCII.
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-_WORD_IN_ANY_CASE = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# A word is a run of ASCII letters, digits and characters beyond ASCII.
+_WORD = r"[\p{Alnum}\P{ASCII}]+"
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 # The hash tells apart rows that have the same id, or none.
@@ -43,7 +42,7 @@ def find_contamination(
     listed. Documents with a repeated or null id are each judged by their own text.
     """
     texts = texts_of(documents, id_col, text_col).withColumn("text_hash", F.xxhash64("text"))
-    n_words = F.regexp_count(F.nvl("text", F.lit("")), F.lit(_WORD_IN_ANY_CASE)).cast("long")
+    n_words = F.regexp_count(F.nvl("text", F.lit("")), F.lit(_WORD)).cast("long")
     found = attach(texts.select(*_DOCUMENT, n_words.alias("n_words")), _leaks(texts, benchmark, window_words), _DOCUMENT)
     return found.selectExpr(
         "doc_id",

@@ -48,6 +48,9 @@ FORMS = {
     "secret": r"\p{XDigit}{32,128}+|A[KS]IA[A-Z\d]{16}|(?:gh[pousr]_|sk[_-]|xox[abp]-)(?=[\w-]{0,40}\d)[\w-]{20,200}+",
 }
 
+# Every form has one of these signs in its first word, so an ordinary word is dismissed without trying each form.
+_MAY_BE_A_FORM = r"(?=[^\s\d@:]{0,64}+[\d@:]|A[KS]IA)"
+
 # Whatever is assigned to a name like these is a secret too.
 _ASSIGNED_SECRET = (
     r"""(?<=[=:"' ])(?<=[=:"']|[=:] )(?<=(?i:password|passwd|secret|token|api_?key)["']? ?[=:] ?["']?)"""
@@ -72,7 +75,7 @@ def mention_pattern(people: Column) -> Column:
     """A pattern for all mentions in one text. Each word of its ``people`` counts wherever it stands, alone too."""
     untitled = F.regexp_replace(F.array_join(people, " "), f"{_START}(?:{_ANY_TITLE}) ", "")
     names = F.sort_array(F.array_distinct(F.regexp_extract_all(untitled, F.lit(_NAME), 0)), asc=False)
-    forms = F.lit("|".join([*FORMS.values(), _ASSIGNED_SECRET]))
+    forms = F.lit(f"{_MAY_BE_A_FORM}(?:{'|'.join(FORMS.values())})|{_ASSIGNED_SECRET}")
     return F.concat(F.lit(f"{_START}(?:"), F.concat_ws("|", forms, names), F.lit(f"){_END}"))
 
 
