@@ -4,7 +4,7 @@ Expressions that repeat for every feature or grid point are written as SQL, beca
 the JVM in one call while the Column API makes several for every node.
 """
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +18,11 @@ def to_column(column: ColumnOrName) -> Column:
     return F.col(quoted(column)) if isinstance(column, str) else column
 
 
+def bind(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with ``value`` computed once per row, however often ``body`` or its lambdas read it."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
 def quoted(name: str) -> str:
     """A column name as an identifier, whatever dots, spaces or backticks it holds."""
     return "`" + name.replace("`", "``") + "`"

@@ -1,11 +1,13 @@
 """Headers, CSV cells and strict JSON held in string columns."""
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from loanloom.functions.sql import ColumnOrName, to_column
+from loanloom.functions.numbers import finite
+from loanloom.functions.sql import ColumnOrName, bind, to_column
 from loanloom.schema import HEADER_ALIASES
 
 # Spark's JSON reader takes single quotes and bare NaN unless told not to.
@@ -14,6 +16,7 @@ STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _HEADER_NOISE = "[^a-z0-9]"
 # A comma and the cell after it. A cell that opens with a quote runs on through commas until it closes.
 _CELL = r',((?:"(?:[^"]++|"")*+"?)?+[^,]*+)'
+_JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
 
 
 def header_key(header: str) -> str:
@@ -48,18 +51,38 @@ def json_object(text: ColumnOrName, fields: str) -> Column:
     """A text that is exactly one JSON object, as a struct of ``fields`` (in DDL); otherwise null.
 
     It is also null if a field has a type that cannot be converted. Of a repeated key the last counts.
-    ``from_json`` ignores whatever follows the first value, so the text is parsed inside an envelope
-    whose end is only reached if nothing does.
+    ``from_json`` ignores whatever follows the first value, so the text is parsed as the middle of three array
+    elements. The outer two hold the text's own SHA-256, which a text that closes the array cannot supply.
     """
-    envelope = F.from_json(
-        F.concat(F.lit('{"body":['), to_column(text), F.lit('],"closed":true}')),
-        f"body array<struct<{fields}>>, closed boolean, error string",
-        STRICT_JSON | {"columnNameOfCorruptRecord": "error"},
-    )
-
-    def body(parsed: Column) -> Column:
-        intact = parsed["closed"] & parsed["error"].isNull() & (F.size(parsed["body"]) == 1)
-        return F.when(intact, parsed["body"][0])
-
-    # Going through a one-element array makes Spark parse once, not once for each use of the result.
-    return F.transform(F.array(envelope), body)[0]
+    text = to_column(text)
+    schema = f"body array<struct<{fields}, _mark string>>, error string"
+
+    def parse(mark: Column) -> Column:
+        def middle(parsed: Column) -> Column:
+            body = parsed["body"]
+            sealed = (F.get(body, 0)["_mark"] == mark) & (F.get(body, 2)["_mark"] == mark)
+            return F.when(sealed & parsed["error"].isNull(), body[1].dropFields("_mark"))
+
+        seal = F.concat(F.lit('{"_mark":"'), mark, F.lit('"}'))
+        envelope = F.concat(F.lit('{"body":['), seal, F.lit(","), text, F.lit(","), seal, F.lit("]}"))
+        return bind(F.from_json(envelope, schema, STRICT_JSON | {"columnNameOfCorruptRecord": "error"}), middle)
+
+    return bind(F.sha2(text, 256), parse)
+
+
+def json_numbers(text: ColumnOrName, keys: Sequence[str]) -> Column:
+    """``json_object`` with a double for each of ``keys``, which is null unless its value is a finite JSON number."""
+
+    def numbers(values: Column) -> Column:
+        fields = [finite(values[f"_{key}"].try_cast("double")).alias(key) for key in keys]
+        return F.when(values.isNotNull(), F.struct(*fields))
+
+    return bind(json_object(mark_json_strings(text), ", ".join(f"_{key} string" for key in keys)), numbers)
+
+
+def mark_json_strings(text: ColumnOrName) -> Column:
+    """JSON with an underscore at the start of every string and key.
+
+    Read as text, a JSON string looks like whatever it spells. The mark tells it from a number or an object.
+    """
+    return F.regexp_replace(to_column(text), _JSON_STRING, '"_$1"')

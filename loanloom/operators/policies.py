@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from loanloom.config import FALLBACK_THRESHOLDS, REVIEW_UPPER_FACTOR, BatchRule, FixedThresholds
 from loanloom.functions.decisions import decide_fixed
 from loanloom.functions.risk import monthly_pd
-from loanloom.functions.text import json_object
+from loanloom.functions.text import json_numbers
 from loanloom.operators.batches import BATCH, batch_keys
 from loanloom.operators.lookup import attach_thresholds
 from loanloom.schema import require_columns
@@ -32,17 +32,17 @@ def resolve_policy(files: DataFrame, use_frozen: bool = False) -> DataFrame:
     """
     parsed = files.withColumns(
         {
-            "_thresholds": json_object("threshold_json", ", ".join(f"{key} variant" for key in _THRESHOLD_KEYS)),
-            "_portfolio": json_object("portfolio_json", "approval_rate variant"),
+            "_thresholds": json_numbers("threshold_json", _THRESHOLD_KEYS),
+            "_portfolio": json_numbers("portfolio_json", ["approval_rate"]),
         }
     )
     absent, read = F.col("threshold_json").isNull(), F.col("_thresholds").isNotNull()
-    monthly = _number("_thresholds.thr_pd_month")
-    frozen = monthly_pd(_number("_thresholds.pd_threshold_1y")) if use_frozen else F.lit(None).cast("double")
-    saved = [F.nullifzero(_number(f"_thresholds.{key}")) for key in BATCH_THRESHOLD_KEYS]
-    rate = _number("_portfolio.approval_rate")
+    monthly = F.col("_thresholds.thr_pd_month")
+    frozen = monthly_pd(F.col("_thresholds.pd_threshold_1y")) if use_frozen else F.lit(None).cast("double")
+    saved = [F.nullifzero(F.col(f"_thresholds.{key}")) for key in BATCH_THRESHOLD_KEYS]
+    rate = F.col("_portfolio.approval_rate")
     approve = F.coalesce(monthly, frozen, F.lit(FixedThresholds().approve))
-    review = F.coalesce(_number("_thresholds.review_upper"), approve * REVIEW_UPPER_FACTOR)
+    review = F.coalesce(F.col("_thresholds.review_upper"), approve * REVIEW_UPPER_FACTOR)
     source = F.when(~read, "fallback").when(monthly.isNotNull(), "monthly").when(frozen.isNotNull(), "annual")
     return parsed.withColumns(
         {
@@ -80,8 +80,3 @@ def decide_by_policy(scored: DataFrame, policies: DataFrame) -> DataFrame:
     }
     stamped = attach_thresholds(scored, thresholds, BATCH).fillna(unknown_batch)
     return stamped.withColumn("decision", decide_fixed("pd_month", F.col("thr_approve"), F.col("review_upper")))
-
-
-def _number(variant: str) -> Column:
-    """The value if it is a JSON number. As JSON text a string keeps its quotes and fails the cast."""
-    return F.expr(f"try_cast(to_json({variant}) AS double)")

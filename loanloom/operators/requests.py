@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from loanloom.config import FixedThresholds, LimitPolicy
 from loanloom.functions.decisions import decide_fixed
 from loanloom.functions.numbers import number_sql
-from loanloom.functions.sql import literal_array, named, named_struct, quoted
-from loanloom.functions.text import STRICT_JSON, json_object
+from loanloom.functions.sql import bind, literal_array, named, named_struct, quoted
+from loanloom.functions.text import STRICT_JSON, json_object, mark_json_strings
 from loanloom.operators.limits import grant_limits, with_annual_pd
 from loanloom.schema import FEATURE_TYPES, FEATURES, INTEGER_FEATURES, require_columns
 
@@ -28,7 +28,6 @@ REJECTION_COLUMNS = ("request_id", "verdict", "bad_fields", "payload")
 # The id is a variant so that it keeps its JSON type. Text features take numbers and numeric strings alike.
 _NUMBER_RECORD = f"struct<applicant_id variant, {', '.join(f'{name} double' for name in FEATURES)}>"
 _TEXT_RECORD = f"struct<applicant_id variant, {', '.join(f'{name} string' for name in FEATURES)}>"
-_JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
 
 
 def count_deliveries(requests: DataFrame) -> DataFrame:
@@ -142,13 +141,19 @@ def _with_records(requests: DataFrame) -> DataFrame:
     def elements(text: Column, key: str) -> Column:
         return F.from_json(json_object(text, f"{key} string")[key], "array<string>", STRICT_JSON)
 
-    # Read as text, a JSON string looks like whatever it spells. Marking every string tells them apart.
-    shapes = elements(F.regexp_replace("payload", _JSON_STRING, '"_$1"'), "_applicants")
-    one_by_one = F.zip_with(
-        shapes,
-        elements(F.col("payload"), "applicants"),
-        lambda shape, element: F.when(shape.startswith("{"), F.from_json(element, _TEXT_RECORD, STRICT_JSON)),
-    )
+    def read_alone(shape: Column, element: Column) -> Column:
+        # A variant refuses an object that repeats a key, so here the id's type is told from the marked text.
+        marked_id = F.from_json(shape, "_applicant_id string", STRICT_JSON)["_applicant_id"]
+
+        def with_typed_id(texts: Column) -> Column:
+            not_a_string = F.when(~marked_id.startswith("_"), F.lit(False).cast("variant"))
+            return texts.withField("applicant_id", not_a_string.otherwise(texts["applicant_id"].cast("variant")))
+
+        all_texts = F.from_json(element, _TEXT_RECORD.replace("variant", "string"), STRICT_JSON)
+        return F.when(shape.startswith("{"), bind(all_texts, with_typed_id))
+
+    shapes = elements(mark_json_strings("payload"), "_applicants")
+    one_by_one = F.zip_with(shapes, elements(F.col("payload"), "applicants"), read_alone)
     typed = named_struct({"applicant_id": "r.applicant_id", **{name: number_sql(f"r.{name}") for name in FEATURES}})
     return (
         requests.withColumn("records", parsed_as(_NUMBER_RECORD))

@@ -66,14 +66,35 @@ def setting(spark) -> Iterator[Callable[[str, str], None]]:
         spark.conf.set(key, value)
 
 
+def sample_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds the sample tables in {name}", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def small_tables() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return sample_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_tables() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return sample_folder("sf0.01")
+
+
+@pytest.fixture
+def tables(frame, small_tables, tmp_path) -> Callable[..., str]:
+    """Makes a folder of the given tables, each as rows and a DDL schema, and of the other sample tables."""
+
+    def make(**given: tuple[Sequence[Sequence], str]) -> str:
+        for name, (rows, ddl) in given.items():
+            frame(rows, ddl).write.parquet(str(tmp_path / "tables" / f"{name}.parquet"))
+        for sample in Path(small_tables).glob("*.parquet"):
+            if sample.stem not in given:
+                (tmp_path / "tables" / sample.name).symlink_to(sample.resolve())
+        return str(tmp_path / "tables")
+
+    return make
 
 
 @pytest.fixture(scope="session")

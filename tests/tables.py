@@ -1,11 +1,13 @@
 """Made-up inputs for the tests: hostile variants of the sample tables, and single applicants."""
 
 import json
+from collections.abc import Sequence
+from datetime import datetime
 from pathlib import Path
 
 import duckdb
 
-from loanloom.schema import FEATURE_DEFAULTS
+from loanloom.schema import FEATURE_DEFAULTS, FEATURE_TYPES
 
 # Every table gets a key, score or file that holds a third of its rows, and some get groups without values.
 _AWKWARD = {
@@ -38,6 +40,9 @@ _AWKWARD = {
         SELECT * FROM t
         UNION ALL VALUES (-1, 'only_header.csv', 'AGE', false), (-3, 'no_header.csv', NULL, false),
             (-2, 'no_header.csv', '1,2', false)""",
+    "application_outcomes": """
+        SELECT * REPLACE (IF(third, min(row_id) OVER (), row_id) AS row_id, IF(month = 3, 1, defaulted) AS defaulted)
+        FROM t WHERE month <> 12""",
     "batches": "SELECT * REPLACE (IF(third, 999, policy_id) AS policy_id) FROM t",
     "policy_files": "SELECT * FROM t",
     "saved_model": "SELECT * FROM t WHERE feature <> 'age'",
@@ -60,6 +65,14 @@ def applicant(**changes) -> dict:
     return FEATURE_DEFAULTS | changes
 
 
+def accounts(changes: Sequence[dict]) -> tuple[list[tuple], str]:
+    """Rows and schema of a table that serves as cardholders or applications: a default account per set of changes."""
+    types = {"row_id": "bigint", "split": "string", "batch_id": "bigint", "received_at": "timestamp_ntz"} | FEATURE_TYPES
+    usual = applicant(split="train", batch_id=1, received_at=datetime(2025, 1, 9))
+    rows = [tuple((usual | {"row_id": n} | changed)[name] for name in types) for n, changed in enumerate(changes)]
+    return rows, ", ".join(f"{name} {kind}" for name, kind in types.items())
+
+
 def payload(*records) -> str:
     """The body of a scoring request."""
     return json.dumps({"applicants": list(records)})

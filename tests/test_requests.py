@@ -7,6 +7,7 @@ import re
 
 from loanloom.jobs.requests import answer_requests, check_requests
 from loanloom.operators.requests import rejections, unpack_records, validate_applicants
+from loanloom.plans import batches, requests
 from loanloom.schema import FEATURES, INTEGER_FEATURES
 from tests.support import assert_same_rows, strict_json
 from tests.tables import applicant, payload
@@ -37,6 +38,14 @@ ODD_BODIES = [
     json.dumps({"applicants": f"[{GOOD}]"}),
     json.dumps({"applicants": ""}),
     json.dumps({"extra": {"applicants": 1}, "applicants": [applicant(note=[{}])]}, indent=2, sort_keys=True),
+    payload(applicant()) + '],"x":[1',
+    payload(applicant()) + '],"closed":true} junk',
+    payload(applicant()) + ',{"_mark":""}]} junk',
+    '{}],"body":[{},' + payload(applicant()),
+    "{}," + payload(applicant()),
+    f'{{"applicants": [{GOOD}], "_mark": [1]}}',
+    f'{{"applicants": [{GOOD[:-1]}, "applicant_id": {{"a": 1, "a": 2}}}}]}}',
+    f'{{"applicants": [{{"applicant_id": {{"a": 1, "a": 2}}, "applicant_id": "_x", {GOOD[1:]}]}}',
     payload(),
     payload(GOOD),
     payload(applicant(), None, 5, "", [applicant()], {}, applicant(age=0.5)),
@@ -95,6 +104,31 @@ def test_verdicts_and_records_match_a_plain_validator(frame):
     assert_same_rows(unpack_records(judged, ["request_id"]).collect(), records)
 
 
+def test_the_queries_reject_text_that_closes_the_json_itself(spark, tables):
+    good = payload(applicant())
+    bodies = [good, good + '],"x":[1', good + '],"closed":true} junk', good[:-3] + ', "applicant_id": {"a":1,"a":2}}]}']
+    folder = tables(scoring_requests=(list(enumerate(bodies)), SCHEMA))
+    verdicts = requests.validate_requests(spark, folder).orderBy("request_id").collect()
+    assert [row.verdict for row in verdicts] == ["valid", "malformed", "malformed", "bad_record"]
+    assert requests.score_requests(spark, folder).select("request_id").collect() == [(0,)]
+
+
+def test_policy_files_are_judged_by_strict_json(spark, tables):
+    expected = {
+        '{"threshold":0.9}],"x":[1': ("malformed", None),
+        '{"threshold":0.2,"review_upper":{"a":1,"a":2}}': ("read", 0.2),
+        '{"threshold":"0.9","_threshold":0.8,"thr_approve":1e999}': ("read", None),
+        '{"threshold":[],"threshold":3e-1}': ("read", 0.3),
+    }
+    files = [(n, text, None) for n, text in enumerate(expected)]
+    folder = tables(
+        policy_files=(files, "policy_id bigint, threshold_json string, portfolio_json string"),
+        batches=([(n, n) for n in range(len(files))], "batch_id bigint, policy_id bigint"),
+    )
+    resolved = batches.resolve_batch_policies(spark, folder).orderBy("batch_id")
+    assert resolved.select("threshold_file", "thr_batch").collect() == list(expected.values())
+
+
 def test_rejected_requests_are_quarantined_unchanged(spark, frame, tmp_path):
     broken = ' {"applicants": [\n'
     frame([(1, broken), (1, broken), (2, payload(applicant()))], SCHEMA).write.parquet(str(tmp_path / "in.parquet"))
@@ -104,13 +138,13 @@ def test_rejected_requests_are_quarantined_unchanged(spark, frame, tmp_path):
 
 
 def test_answers_follow_the_policy_file(spark, frame, small_tables, tmp_path):
-    requests, policy_file = str(tmp_path / "in.parquet"), tmp_path / "policy.json"
-    frame([(1, payload(applicant())), (2, payload(applicant(), applicant(sex="F")))], SCHEMA).write.parquet(requests)
+    inbox, policy_file = str(tmp_path / "in.parquet"), tmp_path / "policy.json"
+    frame([(1, payload(applicant())), (2, payload(applicant(), applicant(sex="F")))], SCHEMA).write.parquet(inbox)
 
     def answer(policy: str) -> list:
         policy_file.write_text(policy)
         model = f"{small_tables}/saved_model.parquet"
-        answers = answer_requests(spark, requests, model, str(tmp_path), str(policy_file))
+        answers = answer_requests(spark, inbox, model, str(tmp_path), str(policy_file))
         return answers.selectExpr("request_id", "decision", "limit_final > 0").collect()
 
     assert answer('{"thr_pd_month": 0.99}') == [(1, "Approve", True)]
