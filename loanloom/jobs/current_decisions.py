@@ -14,9 +14,7 @@ _SCHEMA = (
 )
 
 
-def merge_decisions(
-    spark: SparkSession, decisions: str, out_dir: str, scenario: str | None = None, buckets: int = KeyedTable.buckets
-) -> DataFrame:
+def merge_decisions(spark: SparkSession, decisions: str, out_dir: str, scenario: str | None = None) -> DataFrame:
     """Merge logged decisions, of one scenario or of all, into ``current_decisions``.
 
     The table remembers the latest entry of each scenario, so entries may be merged in any order and
@@ -24,6 +22,6 @@ def merge_decisions(
     """
     log = in_scenario(scan_typed(spark, decisions), scenario)
     require_columns(log, "row_id", "scenario", "decided_at", "entry_id", "batch_id", "decision")
-    table = KeyedTable(f"{out_dir}/current_decisions", "row_id", _SCHEMA, current_decisions, buckets)
+    table = KeyedTable(f"{out_dir}/current_decisions", _SCHEMA, current_decisions)
     table.merge(as_scenario_entries(log, "batch_id", "decision"))
     return table.read(spark).drop(*SCENARIOS)

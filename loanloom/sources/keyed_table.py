@@ -1,87 +1,102 @@
-"""Upserts into a plain Parquet table."""
+"""Upserts into plain Parquet, at a cost that follows the changes and not the size of the table.
 
-from collections.abc import Callable
+A merge appends its changes as a new segment, and a read combines the segments. Now and then the newest
+segments are compacted into one, so a row is rewritten only each time the data around it has doubled.
+"""
+
+import json
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
+from itertools import count
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from loanloom.session import checkpoint, collect_bounded
 from loanloom.sources.files import exists, read_text, write_text
-from loanloom.sources.writers import replace_partitions, write_parquet
+from loanloom.sources.writers import write_parquet
+
+# A compaction is not worth a job for fewer segments than this.
+MIN_COMPACTION_SEGMENTS = 4
+
+# Where a table without a manifest keeps all of its rows.
+_UNLISTED_ROWS = "rows"
+
+
+class _Segment(NamedTuple):
+    name: str
+    n_rows: int
 
-_BUCKET = "bucket"
-_STAGED = "staged"
-_PUBLISHED = "published"
+
+class _Manifest(NamedTuple):
+    version: int
+    segments: list[_Segment]
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table in ``folder/rows`` with one row per ``key``, for one writer at a time.
+    """A table in ``folder`` with one row per key, for one writer at a time.
 
     ``combine`` reduces rows to one per key, in the columns of ``schema``. It must give the same
     result when rows repeat or come in another order, which is what makes a merge safe to replay.
-    Rows are partitioned by a hash of the key, and a merge rewrites only the buckets that it touches;
-    ``buckets`` must stay the same for the life of the table.
+
+    A merge takes effect when its manifest is written. Two manifest files take turns, and only a segment
+    folder that neither of them lists is reused. So a merge that stops anywhere leaves the table as it was,
+    and a reader is not disturbed by the merge that follows.
     """
 
     folder: str
-    key: str
     schema: str
     combine: Callable[[DataFrame], DataFrame]
-    buckets: int = 16
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The stored rows; none if nothing was merged yet."""
-        if not exists(spark, self._rows):
+        segments = self._manifests(spark)[-1].segments
+        if not segments:
             return spark.createDataFrame([], self.schema)
-        return self._scan(spark, self._rows).drop(_BUCKET)
+        stored = self._scan(spark, segments)
+        return stored if len(segments) == 1 else self._combined(stored)
 
     def merge(self, changes: DataFrame) -> None:
-        """Combine ``changes`` with the stored rows of their keys.
-
-        Replacing partitions is not atomic. The merged buckets are therefore staged in full first,
-        and a merge that stopped while replacing them is finished by the next one.
-        """
+        """Combine ``changes`` with the stored rows of their keys."""
         spark = changes.sparkSession
-        self._publish_staged(spark)
-        if not exists(spark, self._rows):
-            replace_partitions(self._bucketed(changes), self._rows, _BUCKET)
-            return
-        changes = checkpoint(changes)
-        touched = collect_bounded(changes.select(self._bucket()).distinct(), self.buckets, "buckets")
-        if not touched:
+        manifests = self._manifests(spark)
+        version, segments = manifests[-1]
+        in_use = {segment.name for manifest in manifests for segment in manifest.segments}
+        added = self._write_segment(changes, in_use)
+        if not added.n_rows:
             return
-        stored = self._scan(spark, self._rows).where(F.col(_BUCKET).isin([row[0] for row in touched]))
-        merged = self._bucketed(stored.select(*changes.columns).unionByName(changes))
-        write_parquet(merged, self._staging, [_BUCKET])
-        write_text(spark, self._state, _STAGED)
-        self._publish_staged(spark)
-
-    def _publish_staged(self, spark: SparkSession) -> None:
-        if read_text(spark, self._state) == _STAGED:
-            replace_partitions(self._scan(spark, self._staging), self._rows, _BUCKET)
-            write_text(spark, self._state, _PUBLISHED)
-
-    def _bucket(self) -> Column:
-        return F.pmod(F.hash(self.key), F.lit(self.buckets))
-
-    def _bucketed(self, rows: DataFrame) -> DataFrame:
-        """The bucket is the hash that ``combine`` has just shuffled by, so a task writes to few buckets."""
-        return self.combine(rows).to(StructType.fromDDL(self.schema)).withColumn(_BUCKET, self._bucket())
-
-    def _scan(self, spark: SparkSession, path: str) -> DataFrame:
-        return spark.read.schema(f"{self.schema}, {_BUCKET} int").parquet(path)
-
-    @property
-    def _rows(self) -> str:
-        return f"{self.folder}/rows"
-
-    @property
-    def _staging(self) -> str:
-        return f"{self.folder}/staging"
-
-    @property
-    def _state(self) -> str:
-        return f"{self.folder}/state.txt"
+        segments = [*segments, added]
+        for first in range(len(segments) - MIN_COMPACTION_SEGMENTS + 1):
+            if segments[first].n_rows <= sum(newer.n_rows for newer in segments[first + 1 :]):
+                segments[first:] = [self._write_segment(self._scan(spark, segments[first:]), {*in_use, added.name})]
+                break
+        write_text(spark, self._manifest_file(version + 1), json.dumps({"version": version + 1, "segments": segments}))
+
+    def _manifests(self, spark: SparkSession) -> list[_Manifest]:
+        """The manifests that were written in full, oldest first."""
+        found = []
+        for turn in range(2):
+            try:
+                listed = json.loads(read_text(spark, self._manifest_file(turn)) or "")
+            except json.JSONDecodeError:
+                continue
+            found.append(_Manifest(listed["version"], [_Segment(*segment) for segment in listed["segments"]]))
+        if not found and exists(spark, f"{self.folder}/{_UNLISTED_ROWS}"):
+            n_rows = self._scan(spark, [_Segment(_UNLISTED_ROWS, 0)]).count()
+            return [_Manifest(0, [_Segment(_UNLISTED_ROWS, n_rows)])]
+        return sorted(found) or [_Manifest(0, [])]
+
+    def _write_segment(self, rows: DataFrame, in_use: Collection[str]) -> _Segment:
+        name = next(name for number in count() if (name := f"segment-{number}") not in in_use)
+        return _Segment(name, write_parquet(self._combined(rows), f"{self.folder}/{name}").count())
+
+    def _combined(self, rows: DataFrame) -> DataFrame:
+        return self.combine(rows).to(StructType.fromDDL(self.schema))
+
+    def _scan(self, spark: SparkSession, segments: Sequence[_Segment]) -> DataFrame:
+        paths = [f"{self.folder}/{segment.name}" for segment in segments]
+        return spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
+
+    def _manifest_file(self, version: int) -> str:
+        return f"{self.folder}/manifest-{version % 2}.json"

@@ -88,7 +88,6 @@ def track_latest_decisions(
     out_dir: str,
     policy_file: str | None = None,
     use_frozen: bool = False,
-    buckets: int = KeyedTable.buckets,
     options: StreamOptions = StreamOptions(),
 ) -> StreamingQuery:
     """Keep each named applicant's latest score and decision in the table ``latest_decisions``.
@@ -99,7 +98,7 @@ def track_latest_decisions(
     thresholds = request_thresholds(spark, policy_file, use_frozen)
     answered = answered_applicants(spark, requests, model, thresholds, options=options)
     named = answered.where("applicant_id IS NOT NULL").select("applicant_id", *_LATEST_FIRST)
-    table = _latest_table(out_dir, buckets)
+    table = _latest_table(out_dir)
     return start(spark, named.writeStream.foreachBatch(lambda batch, _: table.merge(batch)), table.folder, options)
 
 
@@ -122,9 +121,9 @@ def answered_applicants(
     return answer_applicants(scored, thresholds, policy)
 
 
-def _latest_table(out_dir: str, buckets: int = KeyedTable.buckets) -> KeyedTable:
+def _latest_table(out_dir: str) -> KeyedTable:
     def latest(records: DataFrame) -> DataFrame:
         greatest = F.max(F.struct(*_LATEST_FIRST)).alias("latest")
         return records.groupBy("applicant_id").agg(greatest).select("applicant_id", "latest.*")
 
-    return KeyedTable(f"{out_dir}/latest_decisions", "applicant_id", _LATEST_SCHEMA, latest, buckets)
+    return KeyedTable(f"{out_dir}/latest_decisions", _LATEST_SCHEMA, latest)

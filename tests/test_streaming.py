@@ -71,7 +71,7 @@ def test_every_delivery_is_answered_or_rejected_exactly_once(spark, feed, model,
 
 def test_late_requests_never_replace_a_newer_decision(spark, feed, model, awkward_tables):
     def start(inbox: str, out: str):
-        return scoring.track_latest_decisions(spark, inbox, model, out, buckets=3, options=ONE_FILE_AT_A_TIME)
+        return scoring.track_latest_decisions(spark, inbox, model, out, options=ONE_FILE_AT_A_TIME)
 
     latest = scoring.read_latest_decisions(spark, feed("scoring_requests", start)).drop("sent_at")
     assert_same_rows(latest.collect(), run_sql(streams_sql.STREAM_LATEST_DECISION_UPSERT_SQL, awkward_tables)[1])
