@@ -9,23 +9,27 @@ from loanloom.operators.line_files import parse_application_lines
 from loanloom.operators.profiling import class_balance
 from loanloom.operators.splitting import sample_batch, stratified_split
 from loanloom.schema import FEATURES
-from loanloom.session import checkpoint, run_together
+from loanloom.session import run_together
 from loanloom.sources.readers import scan_lines, scan_table, scan_typed
 from loanloom.sources.writers import write_parquet, write_rollup, write_splits
+from loanloom.staging import store
 
 DATASET_FILE = "dataset.parquet"
 TRIAL_BATCH_FILE = "trial_batch.csv"
 
 
-def prepare_accounts(spark: SparkSession, export: str, out_dir: str, seed: int = SEED) -> DataFrame:
+def prepare_accounts(
+    spark: SparkSession, export: str, out_dir: str, seed: int = SEED, multiline: bool | None = None
+) -> DataFrame:
     """Clean, clip and split the labelled account export.
 
     Headers are matched ignoring case and punctuation. Empty rows are dropped, and rows whose label
     is not 0 or 1 go to ``quarantine.parquet``. Writes ``dataset.parquet`` with a folder per split,
-    the manifest ``schema.csv`` and ``split_audit.csv``.
+    the manifest ``schema.csv`` and ``split_audit.csv``. Saying with ``multiline`` whether the cells
+    of a CSV export hold line breaks saves one pass over it.
     """
-    raw = scan_table(spark, export, number_as="row_id")
-    typed = checkpoint(type_accounts(raw))
+    raw = scan_table(spark, export, number_as="row_id", multiline=multiline)
+    typed = store(type_accounts(raw), "typed")
     usable = typed.where(F.col("row_status") == USABLE).drop("n_missing", "row_status")
     bounds, assigned, _ = run_together(
         spark,

@@ -1,5 +1,7 @@
 """The Spark session, and the shared folder in which intermediate results are kept."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Mapping
@@ -11,10 +13,6 @@ from pyspark.sql import DataFrame, Row, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-# The JVM never compiles a method of over 8,000 bytes, a size that Spark's fused code for two dozen
-# features can pass. With this limit Spark generates smaller methods instead, which run 3 to 10 times faster.
-CODEGEN_SETTINGS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
-
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -24,6 +22,9 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The queries share many generated classes, and compiling one again takes longer than a small stage.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The JVM never compiles a method of over 8,000 bytes, a size that Spark's fused code for two dozen
+    # features can pass. With this limit Spark generates smaller methods instead, which run 3 to 10 times faster.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 
@@ -32,7 +33,7 @@ def build_session(app_name: str = "loanloom", settings: Mapping[str, str] | None
     return SparkSession.builder.appName(app_name).config(map=SESSION_SETTINGS | dict(settings or {})).getOrCreate()
 
 
-def set_defaults(spark: SparkSession, settings: Mapping[str, str] = CODEGEN_SETTINGS) -> list[str]:
+def set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
     """Apply those of ``settings`` on which the session has made no choice, and return their keys."""
     unset = [key for key in settings if spark.conf.get(key, None) is None]
     for key in unset:
@@ -43,7 +44,8 @@ def set_defaults(spark: SparkSession, settings: Mapping[str, str] = CODEGEN_SETT
 def shared_folder(spark: SparkSession) -> str:
     """The folder, reachable from every executor, that ``spark.checkpoint.dir`` names.
 
-    Only a single-machine session may leave the setting out; it then gets a temporary folder.
+    Only a single-machine session may leave the setting out; it then gets a temporary folder, which is
+    removed when the program ends.
     """
     context = spark.sparkContext
     in_use = context.getCheckpointDir()
@@ -52,6 +54,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="loanloom-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if in_use is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")

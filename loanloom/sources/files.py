@@ -21,6 +21,19 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return file_system.getFileStatus(location).isDirectory()
 
 
+def folder_depth(spark: SparkSession, path: str) -> int:
+    """How many folders lead from the root to the existing folder ``path``, or to the folder of that file."""
+    file_system, location = resolve(spark, path)
+    return file_system.makeQualified(location).depth() - (not is_folder(spark, path))
+
+
+def is_inside(spark: SparkSession, path: str, folder: str) -> bool:
+    """Whether ``path`` is ``folder`` or lies below it, however the two are spelled."""
+    resolved = (resolve(spark, path), resolve(spark, folder))
+    inner, outer = (f"{file_system.makeQualified(location).toString()}/" for file_system, location in resolved)
+    return inner.startswith(outer)
+
+
 def require_replaceable(spark: SparkSession, path: str, own_entries: Sequence[str]) -> None:
     """Fail unless ``path`` is free or holds an earlier output: a folder of only ``own_entries`` (globs)."""
     file_system, location = resolve(spark, path)

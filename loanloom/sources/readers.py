@@ -1,5 +1,7 @@
 """Reading tables and folders of files."""
 
+import logging
+import re
 from collections.abc import Sequence
 from pathlib import PurePosixPath
 
@@ -10,22 +12,33 @@ from loanloom.functions.sql import quoted, with_sql_columns
 from loanloom.operators.cleaning import coerce_types
 from loanloom.operators.ranking import number_rows
 from loanloom.schema import FEATURES
-from loanloom.session import set_defaults
-from loanloom.sources.files import exists
+from loanloom.sources.files import exists, folder_depth
 
 FORMATS = {".csv": "csv", ".parquet": "parquet", ".pq": "parquet"}
 
 # Standard CSV: quotes are doubled, and a quoted cell may hold line breaks.
-CSV_READ_OPTIONS = {"escape": '"', "multiLine": "true"}
+CSV_READ_OPTIONS = {"escape": '"'}
+
+# The rows of a file that one task had to read are spread over tasks of about this size.
+CSV_TASK_BYTES = 32 << 20
+
+# A cell with a line break leaves a line with an odd number of quotes.
+_ODD_QUOTES = """(octet_length(value) - octet_length(replace(value, '"'))) % 2 = 1"""
+
+_COMPRESSIONS = ("gz", "bz2", "deflate", "lz4", "snappy", "zst")
+_CSV_GLOB = f"*.[cC][sS][vV]{{,.{',.'.join(_COMPRESSIONS)}}}"
+_CSV_NAME = rf"\.(?i:csv)(\.({'|'.join(_COMPRESSIONS)}))?$"
 
 # Columns whose type is known by name, for tables that come as text.
 _NUMBER_COLUMNS = (*FEATURES, "pd_month", "pd_1y", "pd_threshold_1y", "limit_granted", "limit_final", "target")
 _OTHER_TYPES = {
-    **dict.fromkeys(("row_id", "entry_id", "batch_id", "policy_id", "request_id"), "bigint"),
+    **dict.fromkeys(("row_id", "entry_id", "batch_id", "policy_id", "request_id", "report_id"), "bigint"),
     **dict.fromkeys(("received_at", "closed_at", "decided_at", "sent_at"), "timestamp_ntz"),
     "target": "int",
 }
 
+_log = logging.getLogger(__name__)
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a named table lies in a folder of tables."""
@@ -38,52 +51,56 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def table_format(path: str) -> str:
-    """``csv`` or ``parquet``, by the path's suffix in any case; any other suffix is an error."""
-    suffix = PurePosixPath(path).suffix.lower()
+    """``csv`` or ``parquet``, by the path's suffix in any case. CSV may be compressed; any other suffix is an error."""
+    suffix = ".csv" if re.search(_CSV_NAME, path) else PurePosixPath(path).suffix.lower()
     if suffix not in FORMATS:
         raise ValueError(f"cannot tell the format of {path}; expected a suffix among {list(FORMATS)}")
     return FORMATS[suffix]
 
 
 def open_input(spark: SparkSession, *paths: str) -> str:
-    """The first of ``paths`` that exists; it is an error if none does.
-
-    Every job, stream and query starts here, so this is also where the session gets ``set_defaults``.
-    """
-    set_defaults(spark)
+    """The first of ``paths`` that exists; it is an error if none does."""
     for path in paths:
         if exists(spark, path):
             return path
     raise FileNotFoundError(f"no input at {' or '.join(paths)}")
 
 
-def scan_csv(spark: SparkSession, path: str) -> DataFrame:
+def scan_csv(spark: SparkSession, path: str, number_as: str | None = None, multiline: bool | None = None) -> DataFrame:
     """A CSV file, or a folder of files with one header, with every cell as text.
 
-    Types are not inferred, which would take a pass and be spoiled by one junk cell. Of repeated
-    headers the last keeps the name. Cells may span lines, so each file is read by one task: deliver
-    a large table as many files, or as Parquet.
+    Types are not inferred, since one junk cell would spoil them. Of repeated headers the last keeps the name.
+    A large file is split among tasks unless its cells hold line breaks. Then one task has to read it, and the
+    rows are spread afterwards. ``multiline`` says whether they do; if it is left open, a quick pass finds out.
     """
-    header = spark.read.options(**CSV_READ_OPTIONS).csv(path).first()
+    if multiline is None:
+        multiline = not spark.read.text(path).where(_ODD_QUOTES).isEmpty()
+    options = CSV_READ_OPTIONS | {"multiLine": multiline}
+    header = spark.read.options(**options).csv(path).first()
     if header is None:
         raise ValueError(f"{path} has no header")
     names = _distinct_names(header)
     schema = ", ".join(f"{quoted(name)} string" for name in names)
     # With the header's own names Spark can check that all the files of a folder agree with it.
     by_position = names != list(header)
-    return spark.read.options(**CSV_READ_OPTIONS).csv(path, schema, header=True, enforceSchema=by_position)
+    rows = _numbered(spark.read.options(**options).csv(path, schema, header=True, enforceSchema=by_position), number_as)
+    if not multiline:
+        return rows
+    tasks, files = _list_files(spark, path).selectExpr(f"sum(ceil(length / {CSV_TASK_BYTES}))", "count(1)").first()
+    return rows.repartition(tasks) if tasks > files else rows
 
 
-def scan_table(spark: SparkSession, *paths: str, number_as: str | None = None) -> DataFrame:
+def scan_table(
+    spark: SparkSession, *paths: str, number_as: str | None = None, multiline: bool | None = None
+) -> DataFrame:
     """The first of ``paths`` that exists, read as CSV or Parquet by its suffix.
 
     If the table has no column ``number_as``, one is added that numbers the rows in file order.
     """
     path = open_input(spark, *paths)
-    rows = scan_csv(spark, path) if table_format(path) == "csv" else spark.read.parquet(path)
-    if number_as is None or number_as in rows.columns:
-        return rows
-    return _in_file_order(rows, number_as)
+    if table_format(path) == "csv":
+        return scan_csv(spark, path, number_as, multiline)
+    return _numbered(spark.read.parquet(path), number_as)
 
 
 def scan_typed(spark: SparkSession, path: str, number_as: str | None = None) -> DataFrame:
@@ -103,24 +120,39 @@ def type_known_columns(rows: DataFrame, only: Sequence[str] | None = None) -> Da
 
 
 def scan_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Files as ``line_id``, ``file_name`` and ``line_text``: a Parquet table of that shape as it is,
-    or else the CSV files in a folder. A large file is split among tasks."""
+    """Files as ``line_id``, ``file_name`` and ``line_text``: a Parquet table of that shape, or a folder's files.
+
+    All CSV files are read, compressed or not, at any depth; ``file_name`` is the path inside the folder.
+    Other files are reported in a warning. A large file is split among tasks unless its compression forbids it.
+    """
     if FORMATS.get(PurePosixPath(path).suffix.lower()) == "parquet":
         return scan_table(spark, path)
-    text = spark.read.text(open_input(spark, path), pathGlobFilter="*.[cC][sS][vV]")
-    # Spark reports the name as part of a URI, in which a plus sign stands for itself.
-    named = text.withColumn("file_name", F.expr("url_decode(replace(_metadata.file_name, '+', '%2B'))"))
-    return _in_file_order(named, "line_id").selectExpr("line_id", "file_name", "value AS line_text")
+    others = _list_files(spark, path).where(~F.col("path").rlike(_CSV_NAME))
+    n_skipped, example = others.selectExpr("count(1)", "min(path)").first()
+    if n_skipped:
+        _log.warning("skipping %d file(s) in %s that are not CSV, such as %s", n_skipped, path, example)
+
+    text = spark.read.text(path, pathGlobFilter=_CSV_GLOB, recursiveFileLookup=True)
+    outside = rf"^[^:]*:(//[^/]*)?(/[^/]+){{{folder_depth(spark, path)}}}/"
+    inside = F.regexp_replace("_metadata.file_path", outside, "")
+    # Spark reports the path as a URI, in which a plus sign stands for itself.
+    named = text.withColumn("file_name", F.url_decode(F.replace(inside, F.lit("+"), F.lit("%2B"))))
+    return _numbered(named, "line_id").selectExpr("line_id", "file_name", "value AS line_text")
 
 
 def fingerprint(spark: SparkSession, path: str) -> str:
     """A text that changes with the names, sizes or times of the files at ``path``. None is read."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(open_input(spark, path))
-    count, digest = files.selectExpr("count(1)", "hex(bit_xor(xxhash64(path, length, modificationTime)))").first()
-    return f"{count}:{digest}"
+    digest = "hex(bit_xor(xxhash64(path, length, modificationTime)))"
+    return "{}:{}".format(*_list_files(spark, path).selectExpr("count(1)", digest).first())
 
 
-def _in_file_order(rows: DataFrame, name: str) -> DataFrame:
+def _list_files(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(open_input(spark, path))
+
+
+def _numbered(rows: DataFrame, name: str | None) -> DataFrame:
+    if name is None or name in rows.columns:
+        return rows
     return number_rows(rows, F.struct("_metadata.file_path", "_metadata.file_block_start"), name=name)
 
 

@@ -1,18 +1,22 @@
 """Readers, writers, the shared folder and the keyed table."""
 
+import gzip
 from datetime import datetime
+from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from loanloom import session
 from loanloom.jobs.preparation import ingest_files
-from loanloom.sources import keyed_table
-from loanloom.sources.files import read_text, write_text
+from loanloom.sources import keyed_table, readers
+from loanloom.sources.files import exists, read_text, write_text
 from loanloom.sources.keyed_table import KeyedTable
 from loanloom.sources.readers import fingerprint, scan_lines, scan_table, scan_typed
 from loanloom.sources.writers import write_json_report, write_table
+from loanloom.staging import Scratch, store
 from tests.support import read_csv, read_json
 
 
@@ -76,6 +80,40 @@ def test_lines_keep_their_order_when_a_file_is_split(spark, setting, tmp_path):
     assert found == files
 
 
+def test_compressed_and_nested_files_are_read_and_others_reported(spark, tmp_path, caplog):
+    folder = tmp_path / "in take"
+    (folder / "sub dir").mkdir(parents=True)
+    (folder / "a.csv").write_text("one\n")
+    (folder / "b.csv.gz").write_bytes(gzip.compress(b"two\n"))
+    (folder / "sub dir" / "a.csv").write_text("three\n")
+    (folder / "book.xlsx").write_text("four\n")
+    found = scan_lines(spark, str(folder)).select("file_name", "line_text").collect()
+    assert sorted(found) == [("a.csv", "one"), ("b.csv.gz", "two"), ("sub dir/a.csv", "three")]
+    assert "1 file(s)" in caplog.text and "book.xlsx" in caplog.text
+    assert scan_lines(spark, str(folder / "a.csv")).collect() == [(1, "a.csv", "one")]
+    assert scan_table(spark, str(folder / "b.csv.gz")).columns == ["two"]
+
+
+@pytest.mark.parametrize("note", ['a, "b"', "two\nlines"])
+def test_a_large_csv_file_reaches_several_tasks_numbered_in_file_order(spark, setting, monkeypatch, tmp_path, note):
+    setting("spark.sql.files.maxPartitionBytes", "5000")
+    monkeypatch.setattr(readers, "CSV_TASK_BYTES", 5_000)
+    cell = '"' + note.replace('"', '""') + '"'
+    (tmp_path / "export.csv").write_text("id,note\n" + "".join(f"{n},{cell}\n" for n in range(1, 2_001)))
+    rows = scan_table(spark, str(tmp_path / "export.csv"), number_as="row_id")
+    found = rows.select("row_id", "id", "note", F.spark_partition_id()).collect()
+    assert sorted(row[:3] for row in found) == [(n, str(n), note) for n in range(1, 2_001)]
+    assert len({row[3] for row in found}) > 3
+
+
+def test_reading_leaves_the_session_settings_alone(spark, small_tables):
+    own = spark.newSession()
+    own.conf.unset("spark.sql.codegen.hugeMethodLimit")
+    before = own.conf.getAll
+    scan_table(own, f"{small_tables}/batches.parquet")
+    assert own.conf.getAll == before
+
+
 def test_each_file_of_a_folder_is_read_by_its_own_header(spark, tmp_path):
     # Made-up application files with deliberately corrupted cells.
     folder = tmp_path / "intake"
@@ -113,7 +151,7 @@ def test_a_cluster_must_name_its_shared_folder():
 def test_defaults_never_override_the_session(spark):
     own = spark.newSession()
     own.conf.set("spark.sql.codegen.hugeMethodLimit", "65535")
-    assert session.set_defaults(own) == []
+    assert session.set_defaults(own, {"spark.sql.codegen.hugeMethodLimit": "8000"}) == []
     assert own.conf.get("spark.sql.codegen.hugeMethodLimit") == "65535"
 
 
@@ -129,31 +167,59 @@ def table(tmp_path) -> KeyedTable:
     def greatest(rows):
         return rows.groupBy("id").agg(F.max("version").alias("version"))
 
-    return KeyedTable(str(tmp_path), "id", "id bigint, version int", greatest, buckets=4)
+    return KeyedTable(str(tmp_path), "id bigint, version int", greatest)
 
 
-def test_a_merge_rewrites_only_the_buckets_it_touches(spark, table, tmp_path):
+def rows_written_by(action, folder) -> int:
+    before = set(folder.rglob("part-*"))
+    action()
+    return sum(pq.read_metadata(file).num_rows for file in set(folder.rglob("part-*")) - before)
+
+
+def test_a_merge_writes_only_what_changed(spark, table, tmp_path):
     assert table.read(spark).collect() == []
-    table.merge(spark.range(40).selectExpr("id", "1 AS version"))
-    before = set((tmp_path / "rows").rglob("part-*"))
-    table.merge(spark.range(1).selectExpr("id", "2 AS version"))
+    table.merge(spark.range(100_000).selectExpr("id", "1 AS version"))
+    assert rows_written_by(lambda: table.merge(spark.range(100).selectExpr("id", "2 AS version")), tmp_path) == 100
     table.merge(spark.range(0).selectExpr("id", "9 AS version"))
-    replaced = before - set((tmp_path / "rows").rglob("part-*"))
-    assert len({file.parent for file in replaced}) == 1
-    assert sorted(table.read(spark).collect()) == [(0, 2), *[(n, 1) for n in range(1, 40)]]
+    versions = table.read(spark).groupBy("version").agg(F.count_distinct("id"), F.count("*"), F.min("id"))
+    assert sorted(versions.collect()) == [(1, 99_900, 99_900, 100), (2, 100, 100, 0)]
+
+
+def test_small_merges_are_compacted_without_rewriting_the_large_segment(spark, table, tmp_path):
+    table.merge(spark.range(1_000).selectExpr("id", "0 AS version"))
+    for version in range(1, 13):
+        changes = spark.range(version, version + 5).selectExpr("id", f"{version} AS version")
+        assert rows_written_by(lambda: table.merge(changes), tmp_path) < 30
+    assert len({Path(file).parent for file in table.read(spark).inputFiles()}) <= 5
+    assert sorted(table.read(spark).collect()) == [(n, min(n, 12) if n < 17 else 0) for n in range(1_000)]
 
 
 def test_a_merge_that_stopped_halfway_loses_nothing(spark, table, monkeypatch):
     table.merge(spark.range(40).selectExpr("id", "1 AS version"))
     changes = spark.range(30, 50).selectExpr("id", "2 AS version")
-    replace_partitions = keyed_table.replace_partitions
 
-    def lose_rows_and_stop(rows, path, column):
-        replace_partitions(rows.where("id > 35"), path, column)
+    def write_half_and_stop(spark, path, text):
+        write_text(spark, path, text[:20])
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(keyed_table, "replace_partitions", lose_rows_and_stop)
+        patch.setattr(keyed_table, "write_text", write_half_and_stop)
         table.merge(changes)
+    assert sorted(table.read(spark).collect()) == [(n, 1) for n in range(40)]
     table.merge(changes)
     assert sorted(table.read(spark).collect()) == [(n, 1 if n < 30 else 2) for n in range(50)]
+
+
+def test_a_table_kept_in_any_number_of_buckets_keeps_every_row(spark, table, tmp_path):
+    bucketed = spark.range(40).selectExpr("id", "1 AS version", "id % 7 AS bucket")
+    bucketed.write.partitionBy("bucket").parquet(str(tmp_path / "rows"))
+    table.merge(spark.range(5).selectExpr("id", "2 AS version"))
+    assert sorted(table.read(spark).collect()) == [(n, 2 if n < 5 else 1) for n in range(40)]
+
+
+def test_scratch_tables_go_when_their_block_ends(spark):
+    with Scratch(spark, "test") as scratch:
+        working = scratch.store(spark.range(3))
+        files, kept = working.inputFiles(), store(working, "test")
+    assert files and not any(exists(spark, file) for file in files)
+    assert sorted(kept.collect()) == [(0,), (1,), (2,)]
