@@ -1,6 +1,7 @@
 """How far new applications have moved from the population that the model knows."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
+from statistics import NormalDist
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,45 +9,77 @@ from pyspark.sql import functions as F
 from loanloom.functions.sql import literal, literal_array, named
 from loanloom.operators.lookup import lookup_join
 from loanloom.operators.quantiles import column_quantiles, stack_columns
+from loanloom.schema import CATEGORICAL_FEATURES
 from loanloom.session import checkpoint, collect_bounded
 
-# An empty bin counts as this share, which keeps the logarithm finite.
-MIN_SHARE = 1e-4
-
 # The customary readings of the index.
 MODERATE_SHIFT_FROM = 0.10
 MAJOR_SHIFT_FROM = 0.25
 
+# More levels than this mean that the columns do not hold category codes.
+MAX_LEVELS = 5_000
+
 
 def population_stability(
-    known: DataFrame, current: DataFrame, columns: Sequence[str], by: Sequence[str] = (), bins: int = 10
+    known: DataFrame,
+    current: DataFrame,
+    columns: Sequence[str],
+    by: Sequence[str] = (),
+    bins: int = 10,
+    codes: Sequence[str] = CATEGORICAL_FEATURES,
+    false_alarm_rate: float = 0.01,
 ) -> DataFrame:
     """The population stability index of each ``feature`` in ``columns``, per group of ``current``.
 
-    Values are binned at the exact quantiles of ``known``, with one more bin for missing values.
-    ``psi`` sums ``(now - then) * ln(now / then)`` over the bins' shares, and ``shift`` reads it as
-    stable, moderate or major. Only the bin counts are shuffled.
+    Numbers are binned at the exact quantiles of ``known``. Columns among ``codes`` get a bin for each level
+    that ``known`` has, and one for all others. Missing values have their own bin. ``psi`` sums
+    ``(now - then) * ln(now / then)`` over the bins' shares. So that an empty bin stays finite, each sample
+    first gets half a row per occupied bin, spread like both samples together.
+
+    A small group has a large index by chance alone. ``critical_psi`` is what chance exceeds at the
+    ``false_alarm_rate`` for these two sample sizes, and ``shift`` is moderate or major only above it.
+    Only the bin counts are shuffled.
     """
-    points = {f"cut{step}": step / bins for step in range(1, bins)}
-    quantiles = collect_bounded(column_quantiles(known, columns, points), len(columns), "columns")
-    cuts = {row.feature: [row[point] for point in points] for row in quantiles}
-    before = _bin_shares(known, columns, cuts, bins, ()).selectExpr("column_no", "shares AS known_shares")
-    compared = lookup_join(_bin_shares(current, columns, cuts, bins, by), checkpoint(before), ["column_no"], "inner")
-    psi = F.col("psi")
-    shift = F.when(psi >= MAJOR_SHIFT_FROM, "major").when(psi >= MODERATE_SHIFT_FROM, "moderate").otherwise("stable")
-    return compared.selectExpr(
+    bin_sql = _bin_sql(known, columns, bins, codes)
+    before = _bin_counts(known, columns, bin_sql, ()).selectExpr("column_no", "n AS m", "counts AS known_counts")
+    compared = lookup_join(_bin_counts(current, columns, bin_sql, by), checkpoint(before), ["column_no"], "inner")
+    cells = "map_values(map_zip_with(counts, known_counts, (bin, a, b) -> struct(nvl(a, 0) AS a, nvl(b, 0) AS b)))"
+
+    added = "size(cells) / 2"
+    now, then = (f"(({x} + {added} * (c.a + c.b) / (n + m)) / ({size} + {added}))" for x, size in [("c.a", "n"), ("c.b", "m")])
+    # Without a shift the index is chi-squared times 1/n + 1/m. This is Wilson and Hilferty's quantile of that.
+    freedom, z = "greatest(size(cells) - 1, 1)", literal(NormalDist().inv_cdf(1 - false_alarm_rate))
+    chi_squared = f"{freedom} * pow(1 - 2 / (9 * {freedom}) + {z} * sqrt(2 / (9 * {freedom})), 3)"
+    indexed = compared.withColumn("cells", F.expr(cells)).selectExpr(
         *by,
         f"{literal_array(columns)}[column_no] AS feature",
         "n",
-        "aggregate(zip_with(shares, known_shares, (a, b) -> (a - b) * ln(a / b)), 0D, (sum, x) -> sum + x) AS psi",
-    ).withColumn("shift", shift)
+        f"aggregate(cells, 0D, (total, c) -> total + ({now} - {then}) * ln({now} / {then})) AS psi",
+        f"{chi_squared} * (1 / n + 1 / m) AS critical_psi",
+    )
+    real = F.when(F.col("psi") > F.col("critical_psi"), F.col("psi"))
+    shift = F.when(real >= MAJOR_SHIFT_FROM, "major").when(real >= MODERATE_SHIFT_FROM, "moderate").otherwise("stable")
+    return indexed.withColumn("shift", shift)
 
 
-def _bin_shares(
-    rows: DataFrame, columns: Sequence[str], cuts: Mapping[str, Sequence[float | None]], bins: int, by: Sequence[str]
-) -> DataFrame:
-    own_cuts = f"cast(array({', '.join(literal_array(cuts[name]) for name in columns)}) AS array<array<double>>)"
-    below = " + ".join(f"IF({own_cuts}[column_no][{place}] < value, 1, 0)" for place in range(bins - 1))
-    binned = stack_columns(rows, columns, keep=by).withColumn("bin", F.expr(f"IF(value IS NULL, {bins}, {below})"))
-    shares = ", ".join(f"greatest(count_if(bin = {x}) / count(1), {literal(MIN_SHARE)})" for x in range(bins + 1))
-    return binned.groupBy(*by, "column_no").agg(*named(n="count(1)", shares=f"array({shares})"))
+def _bin_sql(known: DataFrame, columns: Sequence[str], bins: int, codes: Sequence[str]) -> str:
+    """SQL for the bin of a stacked cell: -1 if it is missing, and 0 for an unseen code."""
+    numbers, coded = [name for name in columns if name not in codes], [name for name in columns if name in codes]
+    rules = {}
+    if numbers:
+        points = {f"cut{step}": step / bins for step in range(1, bins)}
+        for row in collect_bounded(column_quantiles(known, numbers, points), len(numbers), "columns"):
+            rules[row.feature] = " + ".join(f"IF({literal(row[point])} < value, 1, 0)" for point in points)
+    if coded:
+        levels = collect_bounded(stack_columns(known, coded).dropna().distinct(), MAX_LEVELS, "category levels")
+        for place, name in enumerate(coded):
+            own = literal_array(sorted(value for column_no, value in levels if column_no == place))
+            rules[name] = f"array_position(cast({own} AS array<double>), value)"
+    cases = " ".join(f"WHEN column_no = {place} THEN {rules[name]}" for place, name in enumerate(columns))
+    return f"CASE WHEN value IS NULL THEN -1 {cases} END"
+
+
+def _bin_counts(rows: DataFrame, columns: Sequence[str], bin_sql: str, by: Sequence[str]) -> DataFrame:
+    counted = stack_columns(rows, columns, keep=by).groupBy(*by, "column_no", F.expr(bin_sql).alias("bin")).count()
+    counts = "map_from_entries(sort_array(collect_list(struct(bin, count))))"
+    return counted.groupBy(*by, "column_no").agg(*named(n="sum(count)", counts=counts))

@@ -3,9 +3,11 @@
 from collections.abc import Sequence
 
 from loanloom.plans.common_sql import each, finite, quantile, scored, sorted_list
-from loanloom.schema import FEATURES
+from loanloom.schema import CATEGORICAL_FEATURES, FEATURES
 
 _TRAIN = "(SELECT * FROM cardholders WHERE split = 'train')"
+# The 99% point of the standard normal distribution.
+_Z_99 = "2.3263478740408408e0"
 
 
 def _cells(source: str, key: str, columns: Sequence[str]) -> str:
@@ -14,25 +16,36 @@ def _cells(source: str, key: str, columns: Sequence[str]) -> str:
 
 
 def _stability(known: str, current: str, key: str, columns: Sequence[str]) -> str:
-    place = "IF(x IS NULL, 10, len([cut FOR cut IN cuts IF cut < x]))"
+    place = f"""CASE WHEN x IS NULL THEN 'missing'
+        WHEN feature NOT IN {CATEGORICAL_FEATURES} THEN len([cut FOR cut IN cuts IF cut < x])::VARCHAR
+        WHEN list_contains(v, x) THEN x::VARCHAR ELSE 'unseen' END"""
     return f"""(
         WITH known AS MATERIALIZED {_cells(known, "0", columns)},
+        later AS MATERIALIZED {_cells(current, key, columns)},
         cuts AS (
-            SELECT feature, list({quantile("v", "tenth * 0.1")}) AS cuts
+            SELECT feature, list({quantile("v", "tenth * 0.1")}) AS cuts, list_distinct(any_value(v)) AS v
             FROM (SELECT feature, {sorted_list("x")} AS v FROM known GROUP BY ALL), range(1, 10) r(tenth)
             GROUP BY feature),
-        earlier AS (
-            SELECT feature, bin, greatest(avg((place = bin)::INT), 1e-4) AS b
-            FROM (SELECT feature, {place} AS place FROM known JOIN cuts USING (feature)), range(11) r(bin)
-            GROUP BY feature, bin),
-        later AS (
-            SELECT key, feature, bin, count(*) AS n, greatest(avg((place = bin)::INT), 1e-4) AS a
-            FROM (SELECT key, feature, {place} AS place FROM {_cells(current, key, columns)} JOIN cuts USING (feature)),
-                range(11) r(bin)
-            GROUP BY key, feature, bin)
-        SELECT key, feature, n, sum((a - b) * ln(a / b)) AS psi,
-            CASE WHEN psi >= 25e-2 THEN 'major' WHEN psi >= 1e-1 THEN 'moderate' ELSE 'stable' END AS shift
-        FROM later JOIN earlier USING (feature, bin) GROUP BY key, feature, n)"""
+        bins AS (
+            SELECT key, feature, place, sum(a) AS a, sum(b) AS b
+            FROM (
+                SELECT key, feature, {place} AS place, 1 AS a, 0 AS b FROM later JOIN cuts USING (feature)
+                UNION ALL
+                SELECT key, feature, place, 0, b
+                FROM (SELECT feature, {place} AS place, count(*) AS b FROM known JOIN cuts USING (feature) GROUP BY ALL),
+                    (SELECT DISTINCT key FROM later))
+            GROUP BY ALL),
+        shares AS (
+            SELECT *, (a + k / 2 * (a + b) / (n + m)) / (n + k / 2) AS p, (b + k / 2 * (a + b) / (n + m)) / (m + k / 2) AS q,
+                greatest(k - 1, 1) AS d
+            FROM (
+                SELECT *, sum(a) OVER w AS n, sum(b) OVER w AS m, count(*) OVER w AS k
+                FROM bins WINDOW w AS (PARTITION BY key, feature)))
+        SELECT key, feature, n::BIGINT AS n, sum((p - q) * ln(p / q)) AS psi,
+            d * pow(1 - 2 / (9 * d) + {_Z_99} * sqrt(2 / (9 * d)), 3) * (1 / n + 1 / m) AS critical_psi,
+            CASE WHEN psi <= critical_psi OR psi < 1e-1 THEN 'stable' WHEN psi < 25e-2 THEN 'moderate' ELSE 'major' END
+                AS shift
+        FROM shares GROUP BY key, feature, n, m, d)"""
 
 
 def _parts(source: str) -> str:
@@ -43,11 +56,11 @@ def _parts(source: str) -> str:
 
 
 SCORE_STABILITY_SQL = f"""
-    SELECT key AS batch_id, n, psi, shift
+    SELECT key AS batch_id, n, psi, critical_psi, shift
     FROM {_stability(scored(_TRAIN), scored("applications"), "batch_id", ["pd_month"])}"""
 
 FEATURE_DRIFT_SQL = f"""
-    SELECT key AS month, feature, n, psi, shift
+    SELECT key AS month, feature, n, psi, critical_psi, shift
     FROM {_stability(_TRAIN, "applications", "date_trunc('month', received_at)::DATE", FEATURES)}"""
 
 DECLINE_REASONS_SQL = f"""
