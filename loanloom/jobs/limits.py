@@ -43,8 +43,9 @@ def set_limits(
     """Give every decision but a decline a limit within the expected-loss budget.
 
     Writes ``decisions_with_limits.csv``, ``portfolio_by_risk_band.csv`` and ``portfolio_summary.json``.
+    Files that share no key are paired by position, and then there must be an application for every decision.
     """
-    decided = read_decisions(spark, decisions, applications, scenario)
+    decided = read_decisions(spark, decisions, applications, scenario, require_all=True)
     score = first_present(_MONTHLY_SCORES, decided.columns)
     if score is None:
         raise MissingColumnError(f"neither input has a score column; expected one of {_MONTHLY_SCORES}")
@@ -92,10 +93,13 @@ def compare_portfolios(
     return compared
 
 
-def read_decisions(spark: SparkSession, decisions: str, applications: str, scenario: str | None = None) -> DataFrame:
+def read_decisions(
+    spark: SparkSession, decisions: str, applications: str, scenario: str | None = None, require_all: bool = False
+) -> DataFrame:
     """Decisions with the limit, score and demographics that only their applications have.
 
-    The inputs are joined on their best shared key, or else paired by their position in the files.
+    The inputs are joined on their best shared key, or else paired by their position in the files. Decisions
+    beyond the last application are then left out or, with ``require_all``, an error.
     ``limit_bal`` takes its default only if neither has the column.
     """
     decided = in_scenario(require_columns(scan_typed(spark, decisions), "decision"), scenario)
@@ -108,6 +112,8 @@ def read_decisions(spark: SparkSession, decisions: str, applications: str, scena
         lines = in_scenario(scan_typed(spark, decisions, number_as="_line"), scenario)
         placed = global_rank(lines, ["_line"], ["scenario"] if "scenario" in lines.columns else [], "_place")
         numbered = scan_typed(spark, applications, number_as="_place").select("_place", *wanted)
+        if require_all and (n_unpaired := placed.where(F.col("_place") > numbered.count()).count()):
+            raise ValueError(f"{applications} shares no key with the decisions and is too short for {n_unpaired} of them")
         decided = placed.join(numbered, "_place").drop("_line", "_place")
     return fill_missing_columns(decided, DEFAULT_LIMIT)
 
