@@ -73,12 +73,18 @@ def fits_broadcast(table: DataFrame, max_bytes: int | None = None) -> bool:
     if threshold <= 0:
         return False
     budget = (max_bytes or threshold) - table.count() * 8 * (len(table.columns) + 1)
-    texts = [quoted(field.name) for field in table.schema if not isinstance(field.dataType, _FIXED_WIDTH)]
-    if texts and budget >= 0:
-        budget -= sum(table.selectExpr(*[f"nvl(sum(octet_length(string({name}))), 0)" for name in texts]).first())
+    sizes = [_bytes_sql(field) for field in table.schema if not isinstance(field.dataType, _FIXED_WIDTH)]
+    if sizes and budget >= 0:
+        budget -= sum(table.selectExpr(*[f"nvl(sum({size}), 0)" for size in sizes]).first())
     return budget >= 0
 
 
+def _bytes_sql(field: T.StructField) -> str:
+    if isinstance(field.dataType, T.ArrayType) and isinstance(field.dataType.elementType, _FIXED_WIDTH):
+        return f"8L * array_size({quoted(field.name)})"
+    return f"octet_length(string({quoted(field.name)}))"
+
+
 def _broadcast_threshold(spark: SparkSession) -> int:
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
     amount, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()

@@ -21,11 +21,11 @@ def test_broadcast_size_counts_rows_and_text(spark, setting):
     assert not fits_broadcast(spark.range(1))
 
 
-@pytest.mark.parametrize("hot_key, hot_value", [("7L", 14), ("NULL", None)])
-def test_a_hot_key_is_spread_over_all_tasks(spark, setting, hot_key, hot_value):
+@pytest.mark.parametrize("hot_key, hot_value, kind", [("7", 14, "bigint"), ("NULL", None, "bigint"), ("7", 14, "int")])
+def test_a_hot_key_is_spread_over_all_tasks(spark, setting, hot_key, hot_value, kind):
     setting(THRESHOLD, "-1")
     setting("spark.sql.adaptive.enabled", "false")
-    rows = spark.range(120_000, numPartitions=32).selectExpr("id", f"IF(id % 2 = 0, {hot_key}, id) AS key")
+    rows = spark.range(120_000, numPartitions=32).selectExpr("id", f"{kind}(IF(id % 2 = 0, {hot_key}, id)) AS key")
     lookup = spark.range(100_000).selectExpr("id AS key", "2 * id AS value")
     joined = lookup_join(rows, lookup, ["key"]).select("id", "value", F.spark_partition_id().alias("task")).toPandas()
     found = {int(n): None if value != value else int(value) for n, value in zip(joined.id, joined.value)}
