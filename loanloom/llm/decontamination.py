@@ -11,8 +11,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanloom.functions.sql import quoted
-from loanloom.llm.frames import attach, bind, texts_of, unused_name
+from loanloom.functions.sql import bind, quoted
+from loanloom.llm.frames import attach, texts_of, unused_name
 from loanloom.staging import Scratch, store
 
 WINDOW_WORDS = 10

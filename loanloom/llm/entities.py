@@ -3,8 +3,6 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from loanloom.llm.frames import bind
-
 # Common given names by script and gender. They mark the start of a person's name, and serve as surrogates.
 GIVEN_NAMES = {
     ("latin", "female"): (

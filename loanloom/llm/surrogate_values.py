@@ -11,9 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from loanloom.functions.sql import literal_array
+from loanloom.functions.sql import bind, literal_array
 from loanloom.llm.entities import GIVEN_NAMES
-from loanloom.llm.frames import bind
 
 
 @dataclass(frozen=True)
@@ -38,7 +37,7 @@ SCRIPTS = {
 # A given name is first drawn from the list of real ones, then invented.
 LISTED_NAME_ATTEMPTS = 2
 # A format can run out of free values, so from this attempt on surrogates grow longer and the search ends.
-SAME_LENGTH_ATTEMPTS = 12
+SAME_LENGTH_ATTEMPTS = 8
 
 _SEPARATED_KINDS = ("phone", "card", "national_id", "iban")
 _NATIONAL_DIGITS = 10
@@ -71,8 +70,8 @@ def invent(kind: Column, value: Column, gender: Column, seed: Column, attempt: C
         "secret": _scramble(value, seed, kept_head=F.length(F.regexp_extract(value, _SECRET_PREFIX, 0))),
     }
     invented = F.coalesce(_select(kind, by_kind), _scramble(value, seed))
-    padding = F.repeat(F.lit("0"), attempt + 1 - SAME_LENGTH_ATTEMPTS)
-    return F.concat(invented, F.when(padding == "", "").otherwise(_scramble(padding, F.reverse(seed))))
+    extra_digits = F.left(F.regexp_replace(seed, r"\D", ""), attempt + 1 - SAME_LENGTH_ATTEMPTS)
+    return F.regexp_replace(invented, "^(?<own>[^@]*)", F.concat(F.lit("${own}"), extra_digits))
 
 
 def in_format_of(kind: Column, mention: Column, surrogate: Column) -> Column:
@@ -123,8 +122,7 @@ def _scramble(value: Column, seed: Column, kept_head: Column | int = 0, kept_tai
         alphabet = F.when(kept, old).when(old.rlike(r"\d"), "0123456789")
         alphabet = alphabet.when(old.rlike("[a-f]") & value.rlike("^[0-9a-f:]+$"), "abcdef")
         for script in SCRIPTS.values():
-            alphabet = alphabet.when(old.isin(*script.vowels), script.vowels)
-            alphabet = alphabet.when(old.rlike(f"[{script.letters}]"), script.consonants)
+            alphabet = alphabet.when(old.rlike(f"[{script.letters}]"), script.consonants + script.vowels)
         return bind(alphabet.otherwise(old), lambda signs: F.substring(signs, _draw(seed, at, F.length(signs)) + 1, 1))
 
     return _map_characters(value, replace)

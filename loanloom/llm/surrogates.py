@@ -7,9 +7,9 @@ agree. No surrogate equals another one or any real value of its kind, so that di
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loanloom.functions.sql import quoted, to_column
+from loanloom.functions.sql import bind, quoted, to_column
 from loanloom.llm.entities import find_people, gender_of, kind_of, mention_pattern
-from loanloom.llm.frames import attach, bind, texts_of, unused_name
+from loanloom.llm.frames import attach, texts_of, unused_name
 from loanloom.llm.surrogate_values import canonical_value, hmac_sha256, in_format_of, invent
 from loanloom.staging import Scratch, store
 
