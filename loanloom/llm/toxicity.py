@@ -3,7 +3,7 @@
 A text's evidence is its log-likelihood under the toxic model minus that under the ordinary one, per word.
 A logistic curve fitted on the training documents turns that into a score from 0 to 1.
 
-The models run over expressions: words and word pairs whose use differs between the classes beyond chance.
+The models run over expressions: words and word pairs that toxic documents use more often than by chance.
 All rarer or neutral words pool their counts in one shared symbol, within which they are equally likely in
 both classes. Without that, the small toxic sample would make every topic or language that it happens to
 favour look toxic. Each class backs off to its own continuation counts and then to those of both classes
@@ -126,8 +126,7 @@ def train_toxicity_model(
     """
     with Scratch(documents.sparkSession, "toxicity") as scratch:
         marks = scratch.store(known_labels(labels, label_col, id_col))
-        labelled = scratch.store(attach(texts_of(documents, id_col, text_col), marks, ["doc_id"], "inner"))
-        examples = _one_per_family(labelled, scratch)
+        examples = _one_per_family(attach(texts_of(documents, id_col, text_col), marks, ["doc_id"], "inner"), scratch)
         vocabulary = _choose_vocabulary(examples, settings)
         model = _estimate(scratch.store(_count_bigrams(examples, vocabulary)), vocabulary, settings)
 
@@ -153,11 +152,12 @@ def _one_per_family(labelled: DataFrame, scratch: Scratch) -> DataFrame:
         for chunk in row_chunks(batches):
             sets = _words(chunk["text"]).shingle_sets(_FAMILY_SHINGLE_WORDS)
             smallest = pa.array([tokens.view(np.int64)[0] if len(tokens) else None for tokens in sets], pa.int64())
-            yield pa.record_batch({"doc_id": chunk["doc_id"], "label": chunk["label"], "family": smallest})
+            yield chunk.drop_columns("text").append_column("family", smallest)
 
-    described = labelled.mapInArrow(families, "doc_id long, label int, family long").where("family IS NOT NULL")
-    firsts = described.groupBy("label", "family").agg(F.min("doc_id").alias("doc_id")).select("doc_id")
-    return attach(labelled, scratch.store(firsts), ["doc_id"], "left_semi")
+    stored = scratch.store(labelled.withColumn("serial", F.monotonically_increasing_id()))
+    described = stored.mapInArrow(families, "doc_id long, label int, serial long, family long").dropna(subset="family")
+    firsts = described.groupBy("label", "family").agg(F.min_by("serial", "doc_id").alias("serial")).select("serial")
+    return attach(stored, scratch.store(firsts), ["serial"], "left_semi")
 
 
 def _count_by_class(examples: DataFrame, keys_of: Callable[[Words], np.ndarray]) -> DataFrame:
@@ -187,7 +187,8 @@ def _choose_vocabulary(examples: DataFrame, settings: KneserNeySettings) -> Voca
         for name, size in sizes.items()
         for observed, margin in ((F.col(name), holders), (size - F.col(name), total - holders))
     )
-    tested = _count_by_class(examples, once_per_text).select("key", evidence.alias("evidence"))
+    more_toxic = F.col("toxic") * float(total) > holders * float(sizes["toxic"])
+    tested = _count_by_class(examples, once_per_text).where(more_toxic).select("key", evidence.alias("evidence"))
     telling = tested.where(F.col("evidence") >= settings.min_evidence).orderBy(F.desc("evidence"), "key")
     return Vocabulary(np.sort(telling.limit(settings.max_expressions).toArrow()["key"].to_numpy().view(np.uint64)))
 
