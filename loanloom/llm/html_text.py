@@ -39,6 +39,9 @@ _FURNITURE_WORDS = frozenset(
 _HEAD_WORDS = frozenset("banner header masthead topbar".split())
 _ARTICLE_WORDS = frozenset("article entry post story".split())
 
+# A stretch of no more blocks than this may be just the head of an article whose body follows.
+_TITLE_AND_LEAD = 2
+
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)
       | <(?P<raw>script|style|title|textarea|noscript|iframe)(?=[\s>]).*?(?:</(?P=raw)\s*>|\Z)
@@ -100,19 +103,21 @@ def main_text(markup: str, rule: LineBlockRule = LineBlockRule()) -> str:
 def content_stretches(lines: Sequence[Line], rule: LineBlockRule) -> list[Sequence[Line]]:
     """The stretches between a surge and a dive that make up the article.
 
-    Text that the page marks as an article is preferred to other text, and an article stays whole even if
-    the sum dives inside it. A title that stands apart just before the article is taken along.
+    Stretches with a title and a body are preferred, and after them those that the page marks as an article. A
+    marked article stays whole even if the sum dives inside it. A title that stands apart is taken along.
     """
     found = list(_stretches(lines, rule.window_lines))
-    marked = [stretch for stretch in found if stretch.articles]
-    rivals = [stretch for stretch in marked if stretch.has_title] or marked or found
-    if not rivals:
+    if not found:
         return []
+    marked = [stretch for stretch in found if stretch.articles]
+    titled = [stretch for stretch in found if stretch.has_title]
+    complete = [stretch for stretch in titled if stretch.articles or stretch.n_blocks > _TITLE_AND_LEAD]
+    rivals = complete or marked or found[found.index(titled[0]) if titled else 0 :]
     surge = min(rule.surge_chars, max(stretch.peak for stretch in rivals))
     surging = [stretch for stretch in rivals if stretch.peak >= surge]
     least_weight = rule.min_share * max(stretch.weight for stretch in surging)
     heavy = [stretch for stretch in surging if stretch.weight >= least_weight]
-    titles = [stretch for stretch in found if stretch.has_title and stretch.start <= heavy[0].start]
+    titles = [stretch for stretch in titled if stretch.start <= heavy[0].start]
     starts = {stretch.start for stretch in heavy + titles[-1:]}
     articles = frozenset().union(*[stretch.articles for stretch in heavy])
     return [lines[part.start : part.end] for part in found if part.start in starts or part.articles & articles]
@@ -123,6 +128,7 @@ class _Stretch(NamedTuple):
     end: int
     peak: int
     weight: int
+    n_blocks: int
     articles: frozenset[int]
     has_title: bool
 
@@ -138,7 +144,8 @@ def _stretches(lines: Sequence[Line], window: int) -> Iterator[_Stretch]:
             end = start + len(heights) - (window - 1)
             articles = frozenset(line.article for line in lines[start:end]) - {0}
             has_title = any(line.is_title for line in lines[start:end])
-            yield _Stretch(start, end, max(heights), sum(weights[start:end]), articles, has_title)
+            own = weights[start:end]
+            yield _Stretch(start, end, max(heights), sum(own), sum(map(bool, own)), articles, has_title)
         start += len(heights)
 
 
@@ -180,6 +187,7 @@ class _Stripper:
     _pieces: list[str] = field(default_factory=list)
     _link_chars: int = 0
     _articles: int = 0
+    _title_depth: int = 0
 
     def text(self, piece: str) -> None:
         inside = self._open[-1]
@@ -216,17 +224,25 @@ class _Stripper:
     def end_line(self) -> None:
         text, inside = " ".join("".join(self._pieces).split()), self._open[-1]
         if text:
-            mostly_links = 2 * self._link_chars > len(text) and not (inside.heading or inside.tag == "p" and inside.article)
+            is_prose = inside.heading or (inside.tag == "p" and inside.article)
+            mostly_links = 2 * self._link_chars > len(text) and not is_prose
             self.lines.append(Line(text, 0 if mostly_links else len(text), inside.article, inside.heading == "h1"))
         self._pieces, self._link_chars = [], 0
 
     def _separate(self, element: _Element, parent: _Element) -> None:
-        """Blank lines at an element's edge: a whole window at an article, one at a container outside articles."""
-        if element.furniture or element.hidden:
+        """Blank lines at the edge of an element outside articles.
+
+        A container leaves one. An article leaves a whole window, and so does a container that opens with the title.
+        """
+        if element.furniture or element.hidden or parent.article:
             return
-        if element.article != parent.article:
+        opens_container = element.tag == "h1" and self.lines[-1:] == [Line()]
+        closes_titled = len(self._open) < self._title_depth
+        if opens_container or closes_titled:
+            self._title_depth = len(self._open) if opens_container else 0
+        if element.article or opens_container or closes_titled:
             self.lines += [Line()] * self.gap_lines
-        elif element.tag in _CONTAINERS and not element.article:
+        elif element.tag in _CONTAINERS:
             self.lines.append(Line())
 
     def _describe(self, tag: str, attributes: str, parent: _Element) -> _Element:
@@ -238,7 +254,7 @@ class _Stripper:
         furniture = tag in _FURNITURE or bool(words & _FURNITURE_WORDS) or is_page_head
         # Some sites wrap the whole page in a form, or in a layout that is named after its sidebar.
         wrapped = tag == "main" or (tag == "article" and self._open_tags["form"] > 0)
-        furniture = tag != "main" and furniture or (parent.furniture and not wrapped)
+        furniture = (furniture and tag != "main") or (parent.furniture and not wrapped)
         starts_article = (tag == "article" or (named_article and not is_head)) and not parent.article
         self._articles += starts_article
         return _Element(
