@@ -5,6 +5,12 @@ for HTTP messages, the HTTP header. ``payload`` is the rest of the record's bloc
 tables: ``heads`` keeps every head exactly, and ``payloads`` keeps each distinct payload once under its SHA-256.
 """
 
+import gzip
+import io
+import re
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +25,9 @@ LINE_END = "\r\n"
 BLANK_LINE = b"\r\n\r\n"
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+_GZIP_MAGIC = b"\x1f\x8b"
+_CONTENT_LENGTH = re.compile(rb"\r\nContent-Length:\s*(\d+)", re.IGNORECASE)
+_BATCH_BYTES = 8 << 20
 _PAGE_URN = "urn:page:"
 _UNKNOWN_DATE = "1970-01-01T00:00:00Z"
 
@@ -144,6 +153,46 @@ def split_records(records: DataFrame, record_col: str = "record") -> DataFrame:
     )
 
 
+def read_warc_files(spark: SparkSession, path: str) -> DataFrame:
+    """``head`` and ``payload`` of the records in plain or gzipped WARC files. A broken record is an error.
+
+    A task holds one file as it is stored, which Spark limits to 2 GB, and unpacks it a few megabytes at a time.
+    """
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        records, size = [], 0
+        for name, content in (file for batch in batches for file in zip(*batch.columns)):
+            for record in _records_in(name.as_py(), content.as_py()):
+                records.append(record)
+                size += len(record)
+                if size >= _BATCH_BYTES:
+                    yield pa.record_batch({"record": records})
+                    records, size = [], 0
+        yield pa.record_batch({"record": pa.array(records, pa.binary())})
+
+    files = spark.read.format("binaryFile").load(path).select("path", "content")
+    return split_records(files.mapInArrow(unpack, "record binary"))
+
+
+def write_warc_files(records: DataFrame, path: str, max_records_per_file: int = 20_000) -> None:
+    """Write ``head`` and ``payload`` as gzipped WARC files into a new folder, for tools that read the format."""
+    blocks = records.selectExpr("string(concat(head, nvl(payload, X'')))").dropna()
+    writer = blocks.write.option("maxRecordsPerFile", max_records_per_file)
+    writer.text(path, compression="gzip", lineSep=BLANK_LINE.decode())
+
+
+def _records_in(name: str, content: bytes) -> Iterator[bytes]:
+    stream = gzip.open(io.BytesIO(content)) if content.startswith(_GZIP_MAGIC) else io.BytesIO(content)
+    while header := stream.readline():
+        while not header.endswith(BLANK_LINE) and (line := stream.readline()):
+            header += line
+        stated = _CONTENT_LENGTH.search(header)
+        rest = stream.read(int(stated[1]) + len(BLANK_LINE)) if stated else b""
+        if not stated or rest[int(stated[1]) :] != BLANK_LINE:
+            raise ValueError(f"{name} has a broken record")
+        yield header + rest
+
+
 def _header(first_line: str, fields: dict[str, Column | str]) -> Column:
     """A header block with its closing blank line. Fields whose value is null are left out."""
     lines = [F.concat(F.lit(f"{name}: "), F.lit(value).cast("string")) for name, value in fields.items()]
