@@ -122,23 +122,15 @@ FALLBACK_THRESHOLDS = FixedThresholds(approve=0.05, review_upper=0.07)
 class Boosting:
     """Settings of the gradient-boosted default model.
 
-    Three of them make up for habits of MLlib's boosting:
-
-    - It starts from even odds, which leaves the safest accounts with over twice their real risk.
-      ``start_at_base_rate`` weights the classes to be even and takes that weight out of the scores
-      again. This costs a little AUC, so turn it off if only the ranking matters.
-    - It does not shrink its first tree, so a leaf must also hold ``leaf_growth`` times the square
-      root of the number of training rows.
-    - It stops at the first tree that does not help. A model that ends short of ``min_trees`` has too
-      few distinct scores to cut at a quantile, and is fitted again with that many.
+    MLlib's boosting starts from even odds, so a model that stops early overstates the risk of the safest
+    accounts. ``calibrate-model`` corrects that afterwards. ``start_at_base_rate`` avoids it, at the cost of a
+    little AUC: it weights the classes to be even, and the model's last stage takes that weight out again.
     """
 
     learning_rate: float = 0.05
     max_depth: int = 7
     min_leaf_rows: int = 25
-    leaf_growth: float = 2.0
-    start_at_base_rate: bool = True
-    min_trees: int = 10
+    start_at_base_rate: bool = False
     max_trees: int = 100
     max_bins: int = 255
     early_stopping_share: float = 0.10

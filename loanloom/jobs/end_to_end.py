@@ -34,13 +34,15 @@ def raw_to_policy(
     el_cap_pct: int = FINAL_EL_CAP_PCT,
     settings: Boosting = Boosting(),
     policy: LimitPolicy = LimitPolicy(),
+    diagnostics: bool = True,
 ) -> DataFrame:
     """Clean, train, score and freeze a policy; returns the decisions of the policy pack.
 
     Each stage has its own folder (``clean``, ``training``, ``readout``, ``policy``) and reads what
     the stage before it saved. ``progress.txt`` lists the finished stages with the input and settings
     they ran on. A restart skips those that still apply, and redoes the first that does not and all
-    after it, replacing whatever they had written.
+    after it, replacing whatever they had written. Without ``diagnostics``, training writes no
+    curves or importances.
     """
     clean, training, readout, pack = (f"{out_dir}/{name}" for name in ("clean", "training", "readout", "policy"))
     dataset, model, metrics = f"{clean}/{DATASET_FILE}", f"{training}/{MODEL_FOLDER}", f"{training}/{METRICS_FILE}"
@@ -48,7 +50,7 @@ def raw_to_policy(
     source = fingerprint(spark, export)
     stages = [
         _Stage(clean, (source, settings.seed), lambda: prepare_accounts(spark, export, clean, settings.seed)),
-        _Stage(training, (settings,), lambda: train_model(spark, dataset, training, settings, diagnostics=False)),
+        _Stage(training, (settings, diagnostics), lambda: train_model(spark, dataset, training, settings, diagnostics)),
         _Stage(readout, (), lambda: read_out_cohort(spark, dataset, model, readout, metrics, _COHORT_FILE)),
         _Stage(pack, (el_cap_pct, policy), lambda: freeze_policy(spark, cohort, pack, el_cap_pct, policy)),
     ]

@@ -29,20 +29,27 @@ def train_model(
     model = BoostedModel.fit(in_split(accounts, TRAIN), settings)
     scored = model.score(in_split(accounts, VALID, TEST)).select("row_id", "split", "target", "pd_month")
     held_out = write_parquet(scored, f"{out_dir}/held_out_scores.parquet")
+
+    def save_and_explain() -> None:
+        # MLlib stages are not safe to use from two threads at once.
+        model.save(spark, f"{out_dir}/{MODEL_FOLDER}")
+        if diagnostics:
+            write_importance(model, accounts, out_dir)
+
+    run_together(spark, save_and_explain, lambda: write_evaluation(held_out, out_dir, curves=diagnostics))
+    return held_out
+
+
+def write_evaluation(held_out: DataFrame, out_dir: str, curves: bool = True) -> None:
+    """Write ``metrics.json`` and, with ``curves``, ``roc.csv`` and ``precision_recall.csv`` for scores by split."""
     by = ["split"]
-    steps = [
-        lambda: model.save(spark, f"{out_dir}/{MODEL_FOLDER}"),
-        lambda: write_json_report(model_metrics(evaluate_scores(held_out, by=by)), f"{out_dir}/{METRICS_FILE}"),
-    ]
-    if diagnostics:
+    steps = [lambda: write_json_report(model_metrics(evaluate_scores(held_out, by=by)), f"{out_dir}/{METRICS_FILE}")]
+    if curves:
         steps += [
             lambda: write_curve(roc_points(held_out, by=by), f"{out_dir}/roc.csv"),
             lambda: write_curve(precision_recall_points(held_out, by=by), f"{out_dir}/precision_recall.csv"),
         ]
-    run_together(spark, *steps)
-    if diagnostics:
-        write_importance(model, accounts, out_dir)
-    return held_out
+    run_together(held_out.sparkSession, *steps)
 
 
 def explain_model(spark: SparkSession, dataset: str, model: str, out_dir: str) -> DataFrame:

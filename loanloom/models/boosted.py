@@ -4,7 +4,7 @@ import math
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel, Transformer
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -31,11 +31,10 @@ _DOT = "%2E"
 
 @dataclass(frozen=True)
 class BoostedModel:
-    """A ``DefaultModel`` of encoder, vector assembler and trees.
+    """A ``DefaultModel`` of encoder, vector assembler, trees and a last stage that adds ``pd_month``.
 
-    All three are stock MLlib stages, so the saved model loads in any Spark application and scores
-    streams as it does tables. The trees' ``thresholds`` are the class weights they were fitted with:
-    dividing the class probabilities by them, as MLlib does to predict a class, gives the true odds.
+    All four are stock MLlib stages, so the saved model loads in any Spark application and scores
+    streams as it does tables.
     """
 
     pipeline: PipelineModel
@@ -59,12 +58,12 @@ class BoostedModel:
         weight = f"IF(target = 1, {literal(bad_weight)}, 1D) AS _weight"
         vectors = checkpoint(encoded.selectExpr("_features", "target", "_held_back", weight))
 
-        booster = _booster(settings, n_rows, bad_weight)
+        booster = _booster(settings, bad_weight)
         early_stopping = {booster.validationIndicatorCol: "_held_back"} if 0 < n_held_back < n_rows else {}
-        trees = booster.fit(vectors, early_stopping)
-        if trees.getNumTrees < settings.min_trees <= settings.max_trees:
-            trees = booster.fit(vectors, {booster.maxIter: settings.min_trees})
-        return cls(PipelineModel([*preprocessing, trees]))
+        # SQL cannot index an MLlib vector, but a vector's text is a JSON array that keeps every bit.
+        pd_month = _unweighted_sql("from_json(string(_probability), 'array<double>')[1]", bad_weight)
+        readout = SQLTransformer(statement=f"SELECT *, {pd_month} AS pd_month FROM __THIS__")
+        return cls(PipelineModel([*preprocessing, booster.fit(vectors, early_stopping), readout]))
 
     @classmethod
     def load(cls, path: str) -> "BoostedModel":
@@ -76,13 +75,18 @@ class BoostedModel:
         require_replaceable(spark, path, own_entries=("metadata", "stages"))
         self.pipeline.write().overwrite().save(path)
 
+    @property
+    def trees(self) -> GBTClassificationModel:
+        """The fitted ensemble. Its ``thresholds`` are the class weights that it was fitted with."""
+        return self.pipeline.stages[2]
+
     @property
     def input_names(self) -> list[str]:
         return [column.removeprefix(_INPUT_PREFIX).replace(_DOT, ".") for column in self._input_columns]
 
     @property
     def used_slots(self) -> list[int]:
-        return self.pipeline.stages[-1].featureImportances.toArray().nonzero()[0].tolist()
+        return self.trees.featureImportances.toArray().nonzero()[0].tolist()
 
     def score(self, rows: DataFrame, name: str = "pd_month") -> DataFrame:
         """Builds the same vectors as the pipeline's assembler, which works row by row and is slower."""
@@ -100,13 +104,11 @@ class BoostedModel:
         return self.pipeline.stages[0].transform(rows).selectExpr(*map(quoted, rows.columns), inputs)
 
     def _with_probability(self, rows: DataFrame, inputs: str, name: str) -> DataFrame:
-        trees = self.pipeline.stages[-1]
-        _, bad_weight = trees.getThresholds()
-        predicted = trees.transform(rows.withColumn("_features", array_to_vector(inputs)))
-        # The probability is used only once, so that Spark can skip the trees where the score goes unused.
-        odds_against = (F.try_divide(F.lit(1), vector_to_array("_probability")[1]) - 1) * bad_weight
-        scored = predicted.withColumn(name, F.coalesce(1 / (1 + odds_against), F.lit(0.0)))
-        return scored.drop("_features", "_margin", "_probability", "_prediction")
+        _, bad_weight = self.trees.getThresholds()
+        predicted = self.trees.transform(rows.withColumn("_features", array_to_vector(inputs)))
+        weighted = predicted.withColumn("_weighted", vector_to_array("_probability")[1])
+        scored = weighted.withColumn(name, F.expr(_unweighted_sql("_weighted", bad_weight)))
+        return scored.drop("_features", "_margin", "_probability", "_prediction", "_weighted")
 
     @property
     def _input_columns(self) -> list[str]:
@@ -129,7 +131,14 @@ def _arranged(train: DataFrame, n_rows: int) -> DataFrame:
     return train.repartition(tasks, "row_id").sortWithinPartitions("row_id")
 
 
-def _booster(settings: Boosting, n_rows: int, bad_weight: float) -> GBTClassifier:
+def _unweighted_sql(probability: str, bad_weight: float) -> str:
+    """SQL that takes the class weight out of a probability. It names the probability once, so the trees run once."""
+    if bad_weight == 1:
+        return probability
+    return f"coalesce(1 / (1 + (try_divide(1, {probability}) - 1) * {literal(bad_weight)}), 0D)"
+
+
+def _booster(settings: Boosting, bad_weight: float) -> GBTClassifier:
     booster = GBTClassifier(
         featuresCol="_features",
         labelCol="target",
@@ -138,7 +147,7 @@ def _booster(settings: Boosting, n_rows: int, bad_weight: float) -> GBTClassifie
         lossType="logistic",
         stepSize=settings.learning_rate,
         maxDepth=settings.max_depth,
-        minInstancesPerNode=max(settings.min_leaf_rows, round(settings.leaf_growth * math.sqrt(n_rows))),
+        minInstancesPerNode=settings.min_leaf_rows,
         maxIter=settings.max_trees,
         maxBins=settings.max_bins,
         validationTol=settings.early_stopping_tolerance,

@@ -6,36 +6,41 @@ from pyspark.sql import functions as F
 from loanloom.config import SEED
 from loanloom.functions.sql import literal, literal_array, named
 from loanloom.models.scoring import DefaultModel
-from loanloom.operators.metrics import approximate_auc, auc_bin_edges, roc_auc
+from loanloom.operators.cumulative import cumulative_by_score
+from loanloom.operators.metrics import roc_auc
 from loanloom.operators.quantiles import name_columns
 from loanloom.operators.ranking import global_rank
 from loanloom.operators.splitting import random_draw
 from loanloom.schema import FEATURES
 from loanloom.session import checkpoint, run_together, shuffle_partitions
+from loanloom.staging import store
 
+_TRIAL = ["slot", "repeat"]
 
-def permutation_importance(
-    model: DefaultModel, rows: DataFrame, repeats: int = 5, seed: int = SEED, tolerance: float = 0.0005
-) -> DataFrame:
-    """One row per model input ``feature``: the mean and population spread of its drops in AUC.
 
-    Also ``n`` and the exact ``base_auc``, equal on all rows, and ``importance_rank``. The figures are
-    null if a class is absent.
+def permutation_importance(model: DefaultModel, rows: DataFrame, repeats: int = 5, seed: int = SEED) -> DataFrame:
+    """One row per model input ``feature``: the mean and population spread of its exact drops in AUC.
 
-    Every input and repeat is scored in one job, over all rows. Inputs that no tree uses are skipped,
-    and a row that is handed its own value back keeps its score. Sorting those hundreds of scores per
-    row would dwarf the rest, so the AUCs behind a drop come from histograms, each within ``tolerance``.
+    Also ``n`` and ``base_auc``, equal on all rows, and ``importance_rank``. The figures are null if a
+    class is absent.
+
+    Every input and repeat is tried in one job, over all rows. A row is scored again only where it gets
+    another value of an input that some tree uses, and only the scores that move are sorted.
     """
     base = checkpoint(model.score(rows, "base_score").selectExpr("row_id", "target", "base_score", *FEATURES))
-    (exact,), aucs = run_together(
+    (exact,), (n_rows, n_bad), gains = run_together(
         base.sparkSession,
         lambda: roc_auc(base, "base_score").first(),
-        lambda: _trial_aucs(model, base, repeats, seed, tolerance),
+        lambda: base.selectExpr("count(1)", "count_if(target = 1)").first(),
+        lambda: checkpoint(_pairs_gained(base, _score_moves(model, base, repeats, seed))),
     )
+    # A trial that moves no score has no row, and counts as a drop of 0.
+    lost = f"collect_list(try_divide(-gained, {literal(float(n_bad * (n_rows - n_bad)))}))"
     drops = (
-        aucs.selectExpr("slot", "repeat", "max(IF(repeat = 0, auc, NULL)) OVER () - auc AS lost")
-        .where("repeat > 0")
-        .groupBy(F.col("slot").alias("column_no"))
+        gains.groupBy(F.col("slot").alias("column_no"))
+        .agg(*named(drops=f"concat({lost}, array_repeat(0D, {repeats} - int(count(1))))"))
+        .select("column_no", F.explode("drops").alias("lost"))
+        .groupBy("column_no")
         .agg(*named(mean="avg(lost)", std="stddev_pop(lost)"))
     )
     # The last digits of a mean depend on the order of its terms, and must not reorder equal inputs.
@@ -44,7 +49,7 @@ def permutation_importance(
         .selectExpr("*", f"double({literal(exact)}) AS base_auc")
         .selectExpr(
             "feature",
-            f"{base.count()}L AS n",
+            f"{n_rows}L AS n",
             "base_auc",
             "IF(base_auc IS NULL, NULL, nvl(round(mean, 12), 0)) AS importance_mean",
             "IF(base_auc IS NULL, NULL, nvl(round(std, 12), 0)) AS importance_std",
@@ -58,16 +63,33 @@ def top_features(importances: DataFrame, size: int = 10) -> DataFrame:
     return importances.orderBy("importance_rank").limit(size)
 
 
-def _trial_aucs(model: DefaultModel, base: DataFrame, repeats: int, seed: int, tolerance: float) -> DataFrame:
-    """The ``auc`` with one ``slot`` shuffled in each ``repeat``; repeat 0 is the unchanged rows."""
-    slots = f"IF(repeat = 0, array(0), cast({literal_array(model.used_slots)} AS array<int>))"
-    trials = _with_donors(model, base, repeats, seed).selectExpr("*", f"explode({slots}) AS slot")
+def _score_moves(model: DefaultModel, base: DataFrame, repeats: int, seed: int) -> DataFrame:
+    """Per trial and ``score``: how many bad and good rows it gains (``_in``) or loses (``_out``) on balance."""
+    changed = f"filter(cast({literal_array(model.used_slots)} AS array<int>), slot -> donor[slot] != own[slot])"
+    trials = _with_donors(model, base, repeats, seed).selectExpr("*", f"explode({changed}) AS slot")
     swapped = "concat(slice(own, 1, slot), array(donor[slot]), slice(own, slot + 2, size(own)))"
-    scores = model.score_inputs(trials.withColumn("inputs", F.expr(swapped)), "new_score").selectExpr(
-        "slot", "repeat", "target", "IF(donor[slot] = own[slot], base_score, new_score) AS score"
+    moves = model.score_inputs(trials.withColumn("inputs", F.expr(swapped)), "new_score").selectExpr(
+        *_TRIAL, "int(target <=> 1) AS bad", "stack(2, new_score, 1, base_score, -1) AS (score, sign)"
+    )
+    net = moves.groupBy(*_TRIAL, "score").agg(*named(bad="sum(sign * bad)", good="sum(sign * (1 - bad))"))
+    parts = [f"greatest({sign}{x}, 0) AS {x}_{way}" for x in ("bad", "good") for sign, way in (("", "in"), ("-", "out"))]
+    return store(net.where("bad != 0 OR good != 0").selectExpr(*_TRIAL, "score", *parts), "score-moves")
+
+
+def _pairs_gained(base: DataFrame, moves: DataFrame) -> DataFrame:
+    """Per trial, the change in the number of pairs in which the bad row outranks the good one, ties counting half.
+
+    That number is bilinear in the two classes' scores. So the change is that of the moved bad rows against
+    all good rows after the move, plus that of the moved good rows against the bad rows before it.
+    """
+    unchanged = base.selectExpr("base_score AS score", "int(target <=> 1) AS bad", "int(NOT target <=> 1) AS good")
+    ladder = cumulative_by_score(unchanged.union(moves.selectExpr("score", "0", "0")), "score", ["bad", "good"])
+    standing = ladder.selectExpr("value", "cum_good - good / 2 AS good_below", "total_bad - cum_bad + bad / 2 AS bad_above")
+    moved = cumulative_by_score(moves, "score", ["bad_in", "bad_out", "good_in", "good_out"], _TRIAL).selectExpr(
+        *_TRIAL, "value", "bad_in - bad_out AS bad", "good_in - good_out AS good", "cum_good_in - cum_good_out AS cum_good"
     )
-    edges = auc_bin_edges(base, "base_score", tolerance)
-    return approximate_auc(scores, "score", "target", ["slot", "repeat"], tolerance, edges)
+    gained = "sum(bad * (good_below + cum_good - good / 2) + good * bad_above)"
+    return moved.join(standing, "value").groupBy(*_TRIAL).agg(*named(gained=gained))
 
 
 def _with_donors(model: DefaultModel, base: DataFrame, repeats: int, seed: int) -> DataFrame:

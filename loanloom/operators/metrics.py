@@ -66,13 +66,12 @@ def evaluate_scores(
     false-positive rate (Youden's index), the highest on a tie. ``at_star`` and ``at_threshold`` are
     structs of ``thr`` and the confusion matrix there. Figures that need both classes are null without.
     """
-    flagged = f"thr >= {literal(float(threshold))}"
     at_threshold = {
         "thr": literal(float(threshold)),
-        "tn": f"nvl(sum(IF({flagged}, 0, good)), 0)",
-        "fp": f"nvl(sum(IF({flagged}, good, 0)), 0)",
-        "fn": f"nvl(sum(IF({flagged}, 0, bad)), 0)",
-        "tp": f"nvl(sum(IF({flagged}, bad, 0)), 0)",
+        "tn": "nvl(sum((1 - flag) * good), 0)",
+        "fp": "nvl(sum(flag * good), 0)",
+        "fn": "nvl(sum((1 - flag) * bad), 0)",
+        "tp": "nvl(sum(flag * bad), 0)",
     }
     # Cross-multiplied in decimals, so that ties are exact and large counts cannot overflow.
     youden = "cast(tp AS decimal(16)) * negatives - cast(fp AS decimal(16)) * positives"
@@ -86,14 +85,22 @@ def evaluate_scores(
         at_star=f"IF({_BOTH_CLASSES}, max_by(struct(thr, tn, fp, fn, tp), struct({youden}, thr)), NULL)",
         at_threshold=named_struct(at_threshold),
     )
-    evaluation = threshold_counts(rows, score, label, by).groupBy(*by).agg(*figures)
+    flagged = threshold_counts(rows, score, label, by).withColumn("flag", classify("thr", threshold))
+    evaluation = flagged.groupBy(*by).agg(*figures)
     return evaluation.withColumn("threshold_star", F.col("at_star.thr"))
 
 
 def youden_threshold(rows: DataFrame, score: str = "pd_month", label: str = "target") -> float:
     """The best threshold over all of ``rows``, or ``DEFAULT_THRESHOLD`` if a class is absent."""
-    (best,) = evaluate_scores(rows, score, label).select("threshold_star").first()
-    return DEFAULT_THRESHOLD if best is None else best
+    return youden_point(rows, score, label)[0]
+
+
+def youden_point(rows: DataFrame, score: str = "pd_month", label: str = "target") -> tuple[float, float | None]:
+    """``youden_threshold`` and Youden's index there, which is None if a class is absent."""
+    (best,) = evaluate_scores(rows, score, label).select("at_star").first()
+    if best is None:
+        return DEFAULT_THRESHOLD, None
+    return best.thr, best.tp / (best.tp + best.fn) - best.fp / (best.fp + best.tn)
 
 
 def confusion_matrix(
@@ -199,28 +206,17 @@ def calibration_by_decile(
     )
 
 
-def auc_bin_edges(rows: DataFrame, score: str, tolerance: float) -> list[float]:
-    """Edges fine enough that an evenly spread score uses about a quarter of the ``tolerance``."""
-    return range_edges(rows, finite_sql(quoted(score)), math.ceil(2 / tolerance))
-
-
 def approximate_auc(
-    rows: DataFrame,
-    score: str = "pd_month",
-    label: str = "target",
-    by: Sequence[str] = (),
-    tolerance: float = 0.002,
-    edges: Sequence[float] | None = None,
+    rows: DataFrame, score: str = "pd_month", label: str = "target", by: Sequence[str] = (), tolerance: float = 0.002
 ) -> DataFrame:
     """``n``, ``n_bad`` and an ``auc`` within ``tolerance``, from a histogram instead of a sort.
 
     Only pairs inside a bin of several scores are uncertain, which bounds the error. A group whose
-    bound is too wide, because its scores crowd into few bins, is computed exactly instead. Pass the
-    ``auc_bin_edges`` of a similar score if ``rows`` is too costly to sample.
+    bound is too wide, because its scores crowd into few bins, is computed exactly instead.
     """
     outcomes = _outcomes(rows, score, label, by)
-    if edges is None:
-        edges = auc_bin_edges(rows, score, tolerance)
+    # With this many bins an evenly spread score uses about a quarter of the tolerance.
+    edges = range_edges(outcomes, "score", math.ceil(2 / tolerance))
     bins = (
         with_range(outcomes, "score", edges)
         .groupBy(*by, RANGE)

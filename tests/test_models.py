@@ -49,8 +49,18 @@ def test_the_model_beats_simple_yardsticks_on_held_out_rows(trained, medium_tabl
     assert sum((row.pd_month - row.target) ** 2 for row in rows) < sum((prior - row.target) ** 2 for row in rows)
 
 
-def test_scores_are_centred_and_reach_the_range_where_approvals_are_made(trained):
-    scores, outcomes = np.array([(row.pd_month, row.target) for row in trained[1]]).T
+def test_the_default_fit_is_unweighted_stops_early_and_keeps_its_leaf_size(spark, trained):
+    trees = load_model(spark, str(trained[0] / "model")).trees
+    assert (trees.getThresholds(), trees.getMinInstancesPerNode(), trees.getMaxIter()) == ([1, 1], 25, 100)
+    assert trees.isSet("validationIndicatorCol") and trees.getNumTrees < 100
+
+
+def test_scores_are_centred_and_reach_the_range_where_approvals_are_made(spark, medium_tables):
+    accounts = read_table(spark, medium_tables, "cardholders")
+    model = BoostedModel.fit(in_split(accounts, TRAIN), Boosting(start_at_base_rate=True))
+    held_out = model.pipeline.transform(model.score(accounts.where(f"split != '{TRAIN}'"), "own"))
+    scores, own_scores, outcomes = np.array(held_out.select("pd_month", "own", "target").collect()).T
+    assert scores.tolist() == own_scores.tolist()
     assert scores.mean() == pytest.approx(outcomes.mean(), abs=0.02)
     assert (scores <= 0.05).mean() > 0.05
     assert outcomes[scores <= 0.05].mean() < 0.10
@@ -81,11 +91,8 @@ def test_training_writes_its_reports(spark, trained):
 def test_plain_mllib_gets_the_same_scores_from_the_saved_model(spark, trained, medium_tables):
     out, rows = trained
     valid = in_split(read_table(spark, medium_tables, "cardholders"), VALID)
-    pipeline = PipelineModel.load(str(out / "model"))
-    predicted = pipeline.transform(valid).select("row_id", "_probability").collect()
-    odds = {row_id: weighted.toArray() / pipeline.stages[-1].getThresholds() for row_id, weighted in predicted}
-    expected = {row.row_id: row.pd_month for row in rows if row.split == VALID}
-    assert {row_id: bad / (good + bad) for row_id, (good, bad) in odds.items()} == pytest.approx(expected, rel=1e-12)
+    predicted = PipelineModel.load(str(out / "model")).transform(valid).select("row_id", "pd_month")
+    assert dict(predicted.collect()) == {row.row_id: row.pd_month for row in rows if row.split == VALID}
 
 
 def test_saving_a_model_spares_a_folder_with_other_content(spark, trained):
@@ -204,7 +211,7 @@ def test_importance_equals_shuffling_each_input_by_hand(frame):
     assert {row.feature for row in found} == set(drops) and drops["pay_1_2"].mean() > 0.1
     for row in found:
         expected = (base, drops[row.feature].mean(), drops[row.feature].std())
-        assert (row.base_auc, row.importance_mean, row.importance_std) == pytest.approx(expected, abs=0.001)
+        assert (row.base_auc, row.importance_mean, row.importance_std) == pytest.approx(expected, abs=1e-9)
 
 
 def test_importance_is_repeatable_and_null_without_both_classes(spark):
