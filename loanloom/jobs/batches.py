@@ -10,7 +10,6 @@ from loanloom.operators.batches import (
     BATCH,
     batch_cutoffs,
     batch_keys,
-    batch_scores,
     grant_by_cutoffs,
     rethreshold,
     summarize_batches,
@@ -26,6 +25,7 @@ from loanloom.session import checkpoint, run_together
 from loanloom.sources.policy_pack import read_policy_pack
 from loanloom.sources.readers import scan_lines, scan_table, scan_typed, type_known_columns
 from loanloom.sources.writers import write_csv, write_json_report
+from loanloom.staging import store
 
 TUNED_DECISIONS_FILE = "tuned_decisions.csv"
 
@@ -74,7 +74,7 @@ def score_files(
     Writes ``file_decisions.csv``, and ``file_summary.json`` with a document per file.
     """
     scorer = load_model(spark, model)
-    scored = checkpoint(scorer.score(parse_application_lines(scan_lines(spark, files))))
+    scored = scorer.score(parse_application_lines(scan_lines(spark, files)))
     return _decide_and_write(scored, ["file_name"], None, rule, policy, f"{out_dir}/file")
 
 
@@ -104,17 +104,14 @@ def retune_batches(
 def _decide_and_write(
     scored: DataFrame, by: Sequence[str], saved: DataFrame | None, rule: BatchRule, policy: LimitPolicy, prefix: str
 ) -> DataFrame:
-    scores = batch_scores(scored, by)
-    cutoffs = checkpoint(batch_cutoffs(scores if saved is None else with_batch_policy(scores, saved), by, rule))
-
-    def write_decisions() -> DataFrame:
-        granted = grant_by_cutoffs(scored, cutoffs, by, policy)
-        write_csv(granted, f"{prefix}_decisions.csv")
-        return granted
-
-    def write_summary() -> None:
-        summary = summarize_batches(grant_by_cutoffs(scores, cutoffs, by, policy), by)
-        write_json_report(summary, f"{prefix}_summary.json")
-
-    decisions, _ = run_together(scored.sparkSession, write_decisions, write_summary)
-    return decisions
+    """The model runs once. The passes for cut points and summaries read only their few columns of its result."""
+    stored = store(scored, "scored")
+    scores = stored.select(*by, "pd_month")
+    cutoffs = batch_cutoffs(scores if saved is None else with_batch_policy(scores, saved), by, rule)
+    granted = grant_by_cutoffs(stored, cutoffs, by, policy)
+    run_together(
+        scored.sparkSession,
+        lambda: write_csv(granted, f"{prefix}_decisions.csv"),
+        lambda: write_json_report(summarize_batches(granted, by), f"{prefix}_summary.json"),
+    )
+    return granted

@@ -14,8 +14,8 @@ from loanloom.functions.numbers import finite_sql
 from loanloom.functions.sql import literal, literal_array, named, named_struct, quoted
 from loanloom.operators.cumulative import order_statistics
 
-# One task merges all the partial sketches of a group, so their number must not grow with the input.
-MAX_PARTIAL_SKETCHES = 4_096
+# A group's partial sketches, one per input task, are merged in this many lanes and only then into one.
+SKETCH_LANES = 512
 MAX_SKETCH_SIZE = 65_535
 
 
@@ -106,7 +106,9 @@ def approximate_quantiles(
     if size > MAX_SKETCH_SIZE:
         raise ValueError(f"a rank error of {rank_error} is beyond a sketch; use exact_quantiles")
     figures = named(n=f"count({quoted(value)})", sketch=f"kll_sketch_agg_double(double({quoted(value)}), {size})")
-    sketches = rows.coalesce(MAX_PARTIAL_SKETCHES).groupBy(*map(quoted, by)).agg(*figures)
+    lanes = rows.withColumn("_lane", F.spark_partition_id() % SKETCH_LANES).groupBy(*map(quoted, by), "_lane")
+    merged = named(n="nvl(sum(n), 0)", sketch=f"kll_merge_agg_double(sketch, {size})")
+    sketches = lanes.agg(*figures).groupBy(*map(quoted, by)).agg(*merged)
     estimates = f"kll_sketch_get_quantile_double(sketch, {literal_array(map(float, probabilities))})"
     return sketches.selectExpr(*map(quoted, by), "n", f"IF(n > 0, {estimates}, NULL) AS quantiles")
 

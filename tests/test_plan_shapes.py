@@ -4,11 +4,13 @@ import re
 
 import pytest
 
+from loanloom.jobs.batches import apply_policy
 from loanloom.models.stumps import StumpModel
 from loanloom.operators.metrics import roc_auc
+from loanloom.operators.quantiles import approximate_quantiles
 from loanloom.operators.requests import request_outcomes
 from loanloom.plans import decisions, evaluation, fairness, policy, portfolio, requests
-from loanloom.sources.readers import read_table
+from loanloom.sources.readers import read_table, table_path
 from tests.conftest import GENERATED_CODE
 
 
@@ -89,3 +91,16 @@ def test_requests_are_answered_without_a_shuffle_or_a_second_parse(spark, small_
 def test_evaluating_a_model_scores_each_row_once(spark, small_tables, plan, model):
     text = plan(roc_auc(model.score(read_table(spark, small_tables, "cardholders"))))
     assert text.count("EXP(") == 1
+
+
+def test_applying_a_policy_decides_from_stored_scores(spark, small_tables, plan, tmp_path):
+    inputs = (table_path(small_tables, name) for name in ("applications", "saved_model"))
+    text = plan(apply_policy(spark, *inputs, str(tmp_path)).select("row_id", "decision"))
+    assert "EXP(" not in text
+    assert columns_read(text) == [{"row_id", "batch_id", "pd_month"}]
+
+
+def test_sketches_scan_at_full_width_and_merge_in_two_levels(spark, plan):
+    text = plan(approximate_quantiles(spark.range(10_000, numPartitions=5_000), "id", [0.5], 0.01))
+    assert "Coalesce" not in text
+    assert re.findall(r"Exchange (\w+)", text) == ["SinglePartition", "hashpartitioning"]
