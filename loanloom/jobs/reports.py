@@ -7,8 +7,9 @@ from loanloom.config import LimitPolicy
 from loanloom.functions.demographics import EVERYONE
 from loanloom.jobs import documents
 from loanloom.operators.batches import batch_keys, batch_slices
-from loanloom.operators.fairness import fairness_by_group, overall_rates
+from loanloom.operators.fairness import fairness_by_group, fairness_ratio, overall_rates
 from loanloom.operators.history import in_scenario
+from loanloom.operators.outcomes import booked_fairness
 from loanloom.operators.portfolio import BASELINE
 from loanloom.operators.slices import available
 from loanloom.schema import first_present
@@ -52,6 +53,31 @@ def report_fairness(
     return groups.drop("group_no")
 
 
+def report_booked_fairness(
+    spark: SparkSession,
+    decisions: str,
+    outcomes: str,
+    out_dir: str,
+    scenario: str = BASELINE,
+    policy: LimitPolicy = LimitPolicy(),
+) -> DataFrame:
+    """Compare decisions, realised bad rate and expected loss of each batch across sex and age groups.
+
+    ``outcomes`` holds the monthly reports on opened accounts. Writes ``booked_fairness_groups.csv`` with a
+    folder for each dimension whose column the input has, and the nested ``booked_fairness_summary.json``.
+    """
+    decided = in_scenario(scan_typed(spark, decisions), scenario)
+    by = batch_keys(decided)
+    report = checkpoint(booked_fairness(decided, scan_typed(spark, outcomes), by, policy))
+    everyone = F.col("dimension") == EVERYONE.name
+    groups = fairness_ratio(report.where(~everyone), by)
+    overall = report.where(everyone).drop("dimension", "group_value", "group_no").withColumnRenamed("n", "n_applications")
+    _write_by_dimension(groups, f"{out_dir}/booked_fairness_groups.csv")
+    summary = documents.fairness_summary(overall, groups, available(decided), by)
+    write_json_report(summary, f"{out_dir}/booked_fairness_summary.json")
+    return report.drop("group_no")
+
+
 def _write_by_dimension(groups: DataFrame, path: str) -> None:
     ordered = groups.sortWithinPartitions("dimension", *batch_keys(groups), "group_no")
     write_csv(ordered.drop("group_no"), path, ["dimension"])

@@ -7,6 +7,7 @@ from loanloom.functions.decisions import decision_class
 from loanloom.functions.numbers import finite
 from loanloom.functions.sql import named
 from loanloom.operators.portfolio import BASELINE, TUNED
+from loanloom.schema import require_columns
 
 SCENARIOS = (BASELINE, TUNED)
 
@@ -16,6 +17,17 @@ def in_scenario(log: DataFrame, scenario: str | None = BASELINE) -> DataFrame:
     return log.where(F.col("scenario") == scenario) if scenario and "scenario" in log.columns else log
 
 
+def standing_entries(log: DataFrame, *fields: str) -> DataFrame:
+    """``fields`` of the latest entry for each application and scenario, by ``decided_at`` and then ``entry_id``.
+
+    Decisions that come straight from a job have no scenario, times or entry ids, and need none.
+    """
+    keys = [name for name in ("row_id", "scenario") if name in require_columns(log, "row_id").columns]
+    order = [name for name in ("decided_at", "entry_id") if name in log.columns]
+    entry = F.struct(*order, *[name for name in fields if name not in (*keys, *order)])
+    return log.groupBy(*keys).agg(F.max(entry).alias("entry")).select(*keys, "entry.*")
+
+
 def as_scenario_entries(log: DataFrame, *fields: str) -> DataFrame:
     """Per log row: ``row_id`` and the entry as a struct in its scenario's column, baseline or tuned.
 
