@@ -16,6 +16,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from loanloom.jobs import (
     batches,
+    calibration,
+    challenger,
     current_decisions,
     end_to_end,
     late_batches,
@@ -48,11 +50,15 @@ COMMANDS = (
     preparation.ingest_files,
     training.train_model,
     training.explain_model,
+    challenger.review_challenger,
+    calibration.calibrate_model,
+    calibration.decide_calibrated,
     readout.read_out_cohort,
     policy.search_threshold,
     policy.run_sweep,
     policy.run_frontier,
     policy.freeze_policy,
+    policy.decide_at_youden,
     limits.set_limits,
     limits.compare_portfolios,
     batches.apply_policy,
@@ -63,6 +69,7 @@ COMMANDS = (
     current_decisions.merge_decisions,
     reports.report_batches,
     reports.report_fairness,
+    reports.report_booked_fairness,
     requests.check_requests,
     requests.answer_requests,
     scoring.stream_requests,

@@ -1,9 +1,21 @@
 """Jobs that look for a lending policy on a scored cohort, and freeze one."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanloom.config import FINAL_EL_CAP_PCT, SHORTLIST_EL_CAP_PCT, LimitPolicy, SweepGrid, ThresholdSearch
+from loanloom.config import (
+    FINAL_EL_CAP_PCT,
+    REVIEW_UPPER_FACTOR,
+    SHORTLIST_EL_CAP_PCT,
+    LimitPolicy,
+    SweepGrid,
+    ThresholdSearch,
+)
+from loanloom.functions.decisions import APPROVE, decide_fixed, decision_counts, decision_rates
+from loanloom.functions.numbers import finite
+from loanloom.functions.sql import literal_table
 from loanloom.operators.cleaning import find_score_label, select_columns, select_score_label
 from loanloom.operators.frontier import (
     apply_policies,
@@ -12,8 +24,11 @@ from loanloom.operators.frontier import (
     pick_frontier_points,
     trace_frontier,
 )
+from loanloom.operators.metrics import youden_point
+from loanloom.operators.splitting import VALID, in_split
 from loanloom.operators.sweep import shortlist_policies, sweep_policies
 from loanloom.operators.thresholds import decide_by_search, summarize_search
+from loanloom.schema import require_columns
 from loanloom.session import checkpoint, run_together
 from loanloom.sources.policy_pack import write_policy_pack
 from loanloom.sources.readers import scan_table, scan_typed
@@ -95,3 +110,31 @@ def freeze_policy(
     decided = apply_policies(accounts, choose_policies(accounts, [el_cap_pct], policy=policy))
     write_policy_pack(decided, final_portfolio(decided, policy), out_dir)
     return decided
+
+
+def decide_at_youden(spark: SparkSession, cohort: str, out_dir: str) -> DataFrame:
+    """Decide every account at the threshold that best separates bad from good accounts of the valid split.
+
+    Writes ``youden_decisions.csv``, the rates of each split as ``youden_splits.csv``, and
+    ``youden_thresholds.json``, which the request and stream jobs accept as their policy file.
+    """
+    accounts = require_columns(scan_typed(spark, cohort), "pd_month", "target", "split")
+    best, index = youden_point(in_split(accounts, VALID))
+    review_upper = REVIEW_UPPER_FACTOR * best
+    # A score at the threshold is flagged as bad, so approvals end at the number just below it.
+    approve = math.nextafter(best, -math.inf)
+    chosen = {"threshold_star": best, "review_upper": review_upper, "youden_j": index}
+
+    score = finite("pd_month")
+    decided = accounts.withColumn("decision", F.when(score.isNotNull(), decide_fixed(score, approve, review_upper)))
+    decided = decided.withColumns({name: F.lit(value).cast("double") for name, value in chosen.items()})
+    bad_rate = F.avg(F.when(F.col("decision") == APPROVE, F.col("target"))).alias("approved_bad_rate")
+    splits = decided.groupBy("split").agg(F.count("*").alias("n"), *decision_counts(), *decision_rates(), bad_rate)
+    policy_file = literal_table(spark, [chosen | {"thr_pd_month": approve}])
+    run_together(
+        spark,
+        lambda: write_csv(decided, f"{out_dir}/youden_decisions.csv"),
+        lambda: write_rollup(splits, f"{out_dir}/youden_splits.csv", ["split"]),
+        lambda: write_json_report(policy_file, f"{out_dir}/youden_thresholds.json"),
+    )
+    return decided

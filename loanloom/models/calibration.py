@@ -21,9 +21,13 @@ class Calibration:
     slope: float | None
 
     def apply(self, probability: ColumnOrName) -> Column:
-        """The calibrated probability."""
+        """The calibrated probability. Exactly 0 and 1 have no log-odds and stay as they are."""
+        probability = to_column(probability)
         margin = _double(self.intercept) + _double(self.slope) * _log_odds(probability)
-        return 1 / (1 + F.exp(-margin))
+        return F.when(probability.isin(0.0, 1.0), probability).otherwise(1 / (1 + F.exp(-margin)))
+
+
+UNCHANGED = Calibration(intercept=0.0, slope=1.0)
 
 
 def fit_calibration(rows: DataFrame, score: str = "pd_month", label: str = "target") -> Calibration:

@@ -1,14 +1,19 @@
-"""What the jobs need from a default model, and loading one of either kind."""
+"""What the jobs need from a default model, and loading one of any kind."""
 
+import json
+from dataclasses import asdict, dataclass
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.models.boosted import BoostedModel
+from loanloom.models.calibration import Calibration
 from loanloom.models.stumps import StumpModel
-from loanloom.sources.files import exists
+from loanloom.sources.files import exists, read_text, write_text
 from loanloom.sources.readers import scan_table
 
+CALIBRATION_FILE = "calibration.json"
+
 
 class DefaultModel(Protocol):
     """A fitted model of the probability of default next month."""
@@ -31,10 +36,52 @@ class DefaultModel(Protocol):
         """The second half of ``score``: add the probability that follows from ``inputs``."""
 
 
+@dataclass(frozen=True)
+class CalibratedModel:
+    """A ``DefaultModel`` that passes the probabilities of another one through a calibration."""
+
+    base: BoostedModel | StumpModel
+    calibration: Calibration
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "CalibratedModel":
+        """Read what ``save`` wrote; fail if the calibration or its model is absent."""
+        text = read_text(spark, f"{path}/{CALIBRATION_FILE}")
+        if text is None:
+            raise FileNotFoundError(f"no saved calibration at {path}")
+        saved = json.loads(text)
+        return cls(load_model(spark, f"{path}/{saved['model']}"), Calibration(saved["intercept"], saved["slope"]))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Save a copy of the model together with its calibration, so that the two cannot drift apart."""
+        name = "trees.parquet" if isinstance(self.base, StumpModel) else "pipeline"
+        self.base.save(spark, f"{path}/{name}")
+        write_text(spark, f"{path}/{CALIBRATION_FILE}", json.dumps({"model": name, **asdict(self.calibration)}))
+
+    @property
+    def input_names(self) -> list[str]:
+        return self.base.input_names
+
+    @property
+    def used_slots(self) -> list[int]:
+        return self.base.used_slots
+
+    def score(self, rows: DataFrame, name: str = "pd_month") -> DataFrame:
+        return self.base.score(rows, name).withColumn(name, self.calibration.apply(name))
+
+    def encode(self, rows: DataFrame) -> DataFrame:
+        return self.base.encode(rows)
+
+    def score_inputs(self, rows: DataFrame, name: str) -> DataFrame:
+        return self.base.score_inputs(rows, name).withColumn(name, self.calibration.apply(name))
+
+
 def load_model(spark: SparkSession, path: str) -> DefaultModel:
-    """Load a trained model's folder or a table of one-split trees; fail if there is neither."""
+    """Load a trained or calibrated model's folder, or a table of one-split trees; fail if there is none."""
     if not exists(spark, path):
         raise FileNotFoundError(f"no saved model at {path}")
     if exists(spark, f"{path}/metadata"):
         return BoostedModel.load(path)
+    if exists(spark, f"{path}/{CALIBRATION_FILE}"):
+        return CalibratedModel.load(spark, path)
     return StumpModel.from_table(scan_table(spark, path))

@@ -5,12 +5,13 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanloom.functions.sql import literal, quoted
+from loanloom.functions.sql import literal, literal_table, quoted
 from loanloom.schema import FEATURES, require_columns
 from loanloom.session import collect_bounded
+from loanloom.sources.writers import write_parquet
 
 MAX_TREES = 10_000
 
@@ -46,6 +47,10 @@ class StumpModel:
             raise ValueError(f"the saved model splits on unknown features: {sorted(unknown)}")
         return cls(stumps)
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the trees as a Parquet table."""
+        write_parquet(literal_table(spark, (stump._asdict() for stump in self.stumps)), path)
+
     @property
     def input_names(self) -> list[str]:
         return list(FEATURES)

@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loanloom.jobs.calibration import CALIBRATED_MODEL_FOLDER, calibrate_model, decide_calibrated
+from loanloom.jobs.challenger import review_challenger
 from loanloom.jobs.readout import read_out_cohort
 from loanloom.jobs.training import train_model, write_importance
 from loanloom.models import encoding, importance
@@ -86,3 +88,19 @@ def calibrate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The effect on each split of recalibrating the monthly probabilities on the validation split."""
     cohort = read_table(spark, data_dir, "scored_cohort")
     return calibration_effect(cohort, fit_calibration(in_split(cohort, VALID)))
+
+
+def decide_with_calibrated_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Applications decided by the deployed model after it was calibrated, saved and loaded, and as it was before."""
+    out_dir = new_folder(spark, "decide_with_calibrated_model")
+    calibrate_model(spark, table_path(data_dir, "cardholders"), table_path(data_dir, "saved_model"), out_dir)
+    saved = f"{out_dir}/{CALIBRATED_MODEL_FOLDER}"
+    decided = decide_calibrated(spark, table_path(data_dir, "applications"), saved, out_dir)
+    scores = ("intercept", "slope", "pd_raw", "pd_month", "pd_1y")
+    return decided.select("row_id", "batch_id", *scores, "decision_raw", "decision", "limit_final")
+
+
+def challenger_model_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every labelled account scored by the deployed model and by a retrained one, with both AUCs of its split."""
+    export, deployed = table_path(data_dir, "raw_accounts"), table_path(data_dir, "saved_model")
+    return review_challenger(spark, export, deployed, new_folder(spark, "challenger_model_review"))

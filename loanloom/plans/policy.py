@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from loanloom.config import Share, SweepGrid, ThresholdSearch
 from loanloom.functions.risk import sanitize_pd
 from loanloom.jobs.end_to_end import raw_to_policy
-from loanloom.jobs.policy import freeze_policy, run_frontier, run_sweep, search_threshold
+from loanloom.jobs.policy import decide_at_youden, freeze_policy, run_frontier, run_sweep, search_threshold
 from loanloom.operators import frontier, sweep, thresholds
 from loanloom.operators.quantiles import name_columns, stack_columns
 from loanloom.operators.ranking import global_rank
@@ -120,3 +120,9 @@ def raw_to_policy_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every usable raw account after cleaning, training, scoring and freezing a policy in one job."""
     decided = raw_to_policy(spark, table_path(data_dir, "raw_accounts"), new_folder(spark, "raw_to_policy_run"))
     return decided.select("row_id", "target", "split", "pd_month", "pd_1y", "pd_threshold_1y", "decision")
+
+
+def decide_at_youden_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every account decided at the score that best separates bad from good accounts on validation."""
+    decided = decide_at_youden(spark, table_path(data_dir, _COHORT), new_folder(spark, "decide_at_youden_threshold"))
+    return decided.select("row_id", "split", "decision", "threshold_star", "review_upper", "youden_j")

@@ -160,3 +160,20 @@ HOLDOUT_POLICY_BACKTEST_SQL = f"""
         SELECT *, pd_1y <= pd_threshold_1y AS approved
         FROM {COHORT}, {frozen_policies(f"(SELECT * FROM {COHORT} WHERE split = 'valid')", "[12]")})
     GROUP BY split, pd_threshold_1y"""
+
+DECIDE_AT_YOUDEN_THRESHOLD_SQL = """
+    WITH valid AS (SELECT pd_month, target FROM scored_cohort WHERE split = 'valid' AND isfinite(pd_month)),
+    tried AS (
+        SELECT thr, count(*) FILTER (target = 1) AS bad, count(*) - bad AS good,
+            count(*) FILTER (pd_month >= thr AND target = 1) * good
+                - count(*) FILTER (pd_month >= thr AND target <> 1) * bad AS gap
+        FROM valid, (SELECT DISTINCT pd_month AS thr FROM valid) GROUP BY thr),
+    best AS (
+        SELECT coalesce(first(thr ORDER BY gap DESC, thr DESC), 5e-1) AS threshold_star,
+            145e-2 * threshold_star AS review_upper, max(gap / bad / good) AS youden_j
+        FROM tried WHERE bad > 0 AND good > 0)
+    SELECT row_id, split,
+        CASE WHEN NOT isfinite(pd_month) THEN NULL WHEN pd_month < threshold_star THEN 'Approve'
+            WHEN pd_month <= review_upper THEN 'Review' WHEN pd_month > review_upper THEN 'Decline' END AS decision,
+        best.*
+    FROM scored_cohort, best"""

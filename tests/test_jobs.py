@@ -1,5 +1,6 @@
 """What the batch jobs write, how they fail, and how they rerun."""
 
+import math
 from collections import Counter
 
 import pytest
@@ -7,13 +8,18 @@ import pytest
 from loanloom import cli
 from loanloom.config import Boosting, LimitPolicy, Share, SweepGrid
 from loanloom.jobs import batches, end_to_end, late_batches, limits, policy, preparation, readout, reports
+from loanloom.jobs.calibration import calibrate_model, decide_calibrated
+from loanloom.jobs.challenger import review_challenger
 from loanloom.jobs.current_decisions import merge_decisions
+from loanloom.plans.common_sql import scored
 from loanloom.plans.decisions_sql import UPSERT_CURRENT_DECISIONS_SQL
+from loanloom.plans.modeling import decide_with_calibrated_model
 from loanloom.plans.policy import raw_to_policy_run
 from loanloom.plans.preparation_sql import COERCE_RAW_ACCOUNTS_SQL
 from loanloom.schema import MissingColumnError
+from loanloom.sources.policy_pack import request_thresholds
 from loanloom.sources.readers import table_path
-from tests.support import assert_same_rows, pairwise_auc, quantile, read_csv, read_json, run_sql
+from tests.support import assert_same_rows, decide, pairwise_auc, quantile, read_csv, read_json, run_sql
 
 
 @pytest.fixture
@@ -148,6 +154,9 @@ def test_limits_pair_files_by_position_if_they_share_no_key(spark, csv_file, out
     assert granted == {"12000.0": 1, "24000.0": 1, "0.0": 1, "": 1}
     assert [line["apps"] for line in read_csv(out / "portfolio_by_risk_band.csv")] == ["2"]
 
+    with pytest.raises(ValueError, match="too short for 2"):
+        limits.set_limits(spark, decisions, csv_file("short.csv", "limit_bal", "10000", "20000"), str(out))
+
     no_limits = csv_file("b.csv", "x", "1")
     limits.set_limits(spark, decisions, no_limits, str(out))
     assert [summary["sum_limit"] for summary in read_json(out / "portfolio_summary.json")] == [180_000]
@@ -234,6 +243,7 @@ def test_a_restart_redoes_only_the_stages_that_are_not_finished(spark, table, ou
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(end_to_end, "read_out_cohort", stop_halfway)
         run()
+    assert all(read_csv(out / "training" / f"{name}.csv") for name in ("roc", "precision_recall", "feature_importance"))
     results = []
     assert stages_written_by(lambda: results.append(run())) == {"readout", "policy"}
     assert stages_written_by(lambda: results.append(run())) == set()
@@ -241,6 +251,69 @@ def test_a_restart_redoes_only_the_stages_that_are_not_finished(spark, table, ou
     assert stages_written_by(lambda: run(el_cap_pct=30)) == {"policy"}
 
 
+def test_the_youden_policy_never_approves_a_flagged_score(spark, csv_file, out):
+    valid = ["valid,0.1,0", "valid,0.2,1", "valid,0.25,0", "valid,0.2,1", "valid,0.4,1"]
+    cohort = csv_file("cohort.csv", "split,pd_month,target", *valid, "test,0.15,1", "test,NaN,0")
+    decided = policy.decide_at_youden(spark, cohort, str(out)).collect()
+    assert [row.decision for row in decided] == ["Approve", "Review", "Review", "Review", "Decline", "Approve", None]
+    (saved,) = read_json(out / "youden_thresholds.json")
+    assert (saved["threshold_star"], saved["review_upper"], saved["youden_j"]) == pytest.approx((0.2, 0.29, 0.5))
+    assert 0.1999 < request_thresholds(spark, str(out / "youden_thresholds.json"), False).approve < 0.2
+    rates = [(line["approval_rate"], line["approved_bad_rate"]) for line in read_csv(out / "youden_splits.csv")]
+    assert rates == [("0.5", "1.0"), ("0.2", "0.0")] and len(read_csv(out / "youden_decisions.csv")) == 7
+    with pytest.raises(MissingColumnError, match="target"):
+        policy.decide_at_youden(spark, csv_file("bare.csv", "split,pd_month", "valid,0.1"), str(out))
+
+
+def test_calibrated_decisions_follow_the_most_likely_line(spark, small_tables):
+    rows = decide_with_calibrated_model(spark, small_tables).collect()
+
+    def calibrated(raw: float) -> float:
+        return 1 / (1 + math.exp(-rows[0].intercept - rows[0].slope * math.log(raw / (1 - raw))))
+
+    valid = run_sql(f"SELECT pd_month, target FROM {scored('cardholders')} WHERE split = 'valid'", small_tables)[1]
+    gradient = [sum((calibrated(p) - y) * math.log(p / (1 - p)) ** power for p, y in valid) for power in (0, 1)]
+    assert gradient == pytest.approx([0, 0], abs=1e-7)
+    raw = dict(run_sql(f"SELECT row_id, pd_month FROM {scored('applications')}", small_tables)[1])
+    assert {row.row_id: row.pd_raw for row in rows} == pytest.approx(raw)
+    for row in rows:
+        assert row.pd_month == pytest.approx(calibrated(row.pd_raw))
+        assert [row.decision_raw, row.decision] == [decide(p, 0.05, 0.0725) for p in (row.pd_raw, row.pd_month)]
+        assert row.decision == "Approve" or row.limit_final == 0
+
+
+def test_a_calibrated_model_serves_other_jobs_and_is_required_where_asked_for(spark, table, csv_file, out):
+    one_class = str(out / "one_class.parquet")
+    spark.read.parquet(table("cardholders")).where("target = 0").write.parquet(one_class)
+    line = calibrate_model(spark, one_class, table("saved_model"), str(out)).calibration
+    assert (line.intercept, line.slope) == (0, 1)
+    calibrate_model(spark, table("cardholders"), str(out / "calibrated_model"), str(out))
+    inputs = (table("applications"), str(out / "calibrated_model"), str(out))
+    own, other = (job(spark, *inputs).select("row_id", "pd_month") for job in (decide_calibrated, batches.apply_policy))
+    assert sorted(own.collect()) == sorted(other.collect())
+    assert len(read_csv(out / "calibrated_decisions.csv")) == own.count()
+    with pytest.raises(FileNotFoundError, match="calibration"):
+        decide_calibrated(spark, table("applications"), table("saved_model"), str(out))
+
+
+def test_the_challenger_is_compared_on_the_same_accounts(spark, table, small_tables, out):
+    quick = Boosting(max_trees=2, max_depth=2)
+    rows = review_challenger(spark, table("raw_accounts"), table("saved_model"), str(out), quick).collect()
+    usable = f"(SELECT * FROM ({COERCE_RAW_ACCOUNTS_SQL}) WHERE row_status = 'usable')"
+    unclipped = dict(run_sql(f"SELECT row_id, pd_month FROM {scored(usable)}", small_tables)[1])
+    assert {row.row_id: row.pd_deployed for row in rows} == pytest.approx(unclipped) and len(rows) == len(unclipped)
+    for name in ("deployed", "challenger"):
+        (metrics,) = read_json(out / name / "metrics.json")
+        for split in ("valid", "test"):
+            own = [row for row in rows if row.split == split]
+            auc = pairwise_auc((row[f"pd_{name}"], row.target) for row in own)
+            assert [metrics[split]["AUC"], *{row[f"auc_{name}"] for row in own}] == pytest.approx([auc, auc])
+        assert read_csv(out / name / "roc.csv") and read_csv(out / name / "precision_recall.csv")
+    assert read_csv(out / "challenger" / "feature_importance.csv") and len(read_csv(out / "comparison.csv")) == 3
+    with pytest.raises(ValueError, match="would replace"):
+        review_challenger(spark, table("raw_accounts"), str(out / "challenger" / "model"), str(out), quick)
+
+
 def test_the_command_line_runs_a_job(spark, table, out, capsys):
     paths = ["--decisions", table("decision_log"), "--applications", table("applications"), "--out-dir", str(out)]
     cli.main(["set-limits", *paths, "--policy.floor", "7", "--policy.ceiling", "7"])
