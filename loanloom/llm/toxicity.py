@@ -3,13 +3,14 @@
 A text's evidence is its log-likelihood under the toxic model minus that under the ordinary one, per word.
 A logistic curve fitted on the training documents turns that into a score from 0 to 1.
 
-The models run over expressions: words and word pairs that toxic documents use more often than by chance.
+The models run over expressions: words, stems and word pairs that toxic documents use more than by chance.
 All rarer or neutral words pool their counts in one shared symbol, within which they are equally likely in
 both classes. Without that, the small toxic sample would make every topic or language that it happens to
 favour look toxic. Each class backs off to its own continuation counts and then to those of both classes
 together, so an expression that one class has never used keeps a small probability there.
 """
 
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 
@@ -21,12 +22,15 @@ from pyspark.sql import functions as F
 from loanloom.functions.sql import ColumnOrName, named
 from loanloom.llm.frames import attach, known_labels, texts_of
 from loanloom.llm.logistic import fit_platt, sigmoid
-from loanloom.llm.words import NON_WORD, Words, chain, look_up, row_chunks, text_chunks
+from loanloom.llm.words import NON_WORD, Words, chain, look_up, mix, row_chunks, text_chunks
 from loanloom.staging import Scratch
 
 # The classes, in the order of their labels.
 CLASSES = ("ordinary", "toxic")
 
+# Rare forms of a word pool their counts under its first few bytes.
+STEM_BYTES = 6
+
 # Training documents with the same smallest shingle are mostly copies of one text and count once.
 _FAMILY_SHINGLE_WORDS = 5
 
@@ -38,12 +42,13 @@ _RATIO_BINS = 2_000
 class KneserNeySettings:
     """How the classifier is trained. Every labelled document is read; the two maxima bound the model's size.
 
-    An expression needs a G statistic of ``min_evidence`` for its document counts in the two classes.
+    The G statistic of an expression's document counts must reach ``min_evidence`` times the logarithm of the
+    number of examples, as in the Bayesian information criterion: more text offers more chance coincidences.
     Bigrams beyond the ``max_bigrams`` most frequent leave their probability mass to the backoff.
     """
 
     discount: float = 0.75
-    min_evidence: float = 16.0
+    min_evidence: float = 2.5
     max_expressions: int = 100_000
     max_bigrams: int = 1_000_000
 
@@ -59,9 +64,13 @@ class Vocabulary:
         return len(self.expressions) + 2
 
     def bigrams(self, words: Words) -> np.ndarray:
-        """For each word, ``symbol before * n_symbols + symbol``. A pair counts where neither of its words does."""
+        """For each word, ``symbol before * n_symbols + symbol``.
+
+        A word that is no expression itself counts as its stem. A pair counts where neither of its words does.
+        """
         shared = len(self.expressions)
-        alone, paired = (look_up(self.expressions, hashes) for hashes in _expression_hashes(words))
+        whole, stem, paired = (look_up(self.expressions, hashes) for hashes in _expression_hashes(words))
+        alone = np.where(whole == shared, stem, whole)
         symbols = np.where((alone == shared) & (words.previous(alone, shared) == shared), paired, alone)
         return words.previous(symbols, shared + 1) * self.n_symbols + symbols
 
@@ -141,8 +150,9 @@ def _words(texts: pa.Array) -> Words:
     return Words.of(texts, separators=NON_WORD)
 
 
-def _expression_hashes(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    return words.hashes, chain(words.previous(words.hashes), words.hashes)
+def _expression_hashes(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    stems = mix(replace(words, lengths=np.minimum(words.lengths, STEM_BYTES)).hashes)
+    return words.hashes, stems, chain(words.previous(words.hashes), words.hashes)
 
 
 def _one_per_family(labelled: DataFrame, scratch: Scratch) -> DataFrame:
@@ -177,7 +187,7 @@ def _count_by_class(examples: DataFrame, keys_of: Callable[[Words], np.ndarray])
 def _choose_vocabulary(examples: DataFrame, settings: KneserNeySettings) -> Vocabulary:
     def once_per_text(words: Words) -> np.ndarray:
         hashes = np.concatenate(_expression_hashes(words))
-        owners = np.tile(words.owners, 2).astype(np.uint64)
+        owners = np.resize(words.owners, len(hashes)).astype(np.uint64)
         return hashes[np.unique(chain(owners, hashes), return_index=True)[1]]
 
     sizes = dict(zip(CLASSES, examples.selectExpr("count_if(label = 0)", "count_if(label = 1)").first()))
@@ -189,7 +199,8 @@ def _choose_vocabulary(examples: DataFrame, settings: KneserNeySettings) -> Voca
     )
     more_toxic = F.col("toxic") * float(total) > holders * float(sizes["toxic"])
     tested = _count_by_class(examples, once_per_text).where(more_toxic).select("key", evidence.alias("evidence"))
-    telling = tested.where(F.col("evidence") >= settings.min_evidence).orderBy(F.desc("evidence"), "key")
+    needed = settings.min_evidence * math.log1p(total)
+    telling = tested.where(F.col("evidence") >= needed).orderBy(F.desc("evidence"), "key")
     return Vocabulary(np.sort(telling.limit(settings.max_expressions).toArrow()["key"].to_numpy().view(np.uint64)))
 
 

@@ -87,7 +87,7 @@ def test_toxicity_finds_words_and_pairs_and_is_not_misled_by_copies(frame, witho
     examples += [(prose(draw, "grumpkin", "teapot"), 1)] * 40 + [(None, 1), ("?", 0), ("unlabelled", None)]
     model = train_toxicity_model(*corpus(frame, examples, "toxic"))
 
-    texts = [prose(draw, "grumpkin!"), prose(draw, "go away"), prose(draw, "away go"), prose(draw, "teapot")]
+    texts = [prose(draw, "grumpkins!"), prose(draw, "go away"), prose(draw, "away go"), prose(draw, "teapot")]
     word, pair, reversed_pair, copied_word, *odd = scores_of(frame, model, texts + ODD_TEXTS)
     assert min(word, pair) > 0.7 and max(reversed_pair, copied_word, *odd) < 0.1 and odd[:3] == [0, 0, 0]
     once, tenfold = model.log_ratios(pa.array([f"w1x {texts[0]} " * times for times in (1, 10)]))
