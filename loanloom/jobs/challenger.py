@@ -39,7 +39,9 @@ def review_challenger(
         both.select("row_id", "target", "split", "pd_deployed", "pd_challenger"), f"{out_dir}/scores.parquet"
     )
     held_out = in_split(scores, VALID, TEST).withColumnRenamed("pd_deployed", "pd_month")
-    aucs, _ = run_together(spark, lambda: _split_aucs(scores), lambda: write_evaluation(held_out, f"{out_dir}/deployed"))
+    aucs, _ = run_together(
+        spark, lambda: _split_aucs(scores), lambda: write_evaluation(held_out, f"{out_dir}/deployed")
+    )
     write_rollup(aucs, f"{out_dir}/comparison.csv", ["split"])
     return attach_thresholds(scores, aucs, ["split"])
 

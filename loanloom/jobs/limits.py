@@ -113,7 +113,7 @@ def read_decisions(
         placed = global_rank(lines, ["_line"], ["scenario"] if "scenario" in lines.columns else [], "_place")
         numbered = scan_typed(spark, applications, number_as="_place").select("_place", *wanted)
         if require_all and (n_unpaired := placed.where(F.col("_place") > numbered.count()).count()):
-            raise ValueError(f"{applications} shares no key with the decisions and is too short for {n_unpaired} of them")
+            raise ValueError(f"{applications} has no shared key and is too short for {n_unpaired} decision(s)")
         decided = placed.join(numbered, "_place").drop("_line", "_place")
     return fill_missing_columns(decided, DEFAULT_LIMIT)
 

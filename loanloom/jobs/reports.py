@@ -71,7 +71,8 @@ def report_booked_fairness(
     report = checkpoint(booked_fairness(decided, scan_typed(spark, outcomes), by, policy))
     everyone = F.col("dimension") == EVERYONE.name
     groups = fairness_ratio(report.where(~everyone), by)
-    overall = report.where(everyone).drop("dimension", "group_value", "group_no").withColumnRenamed("n", "n_applications")
+    overall = report.where(everyone).drop("dimension", "group_value", "group_no")
+    overall = overall.withColumnRenamed("n", "n_applications")
     _write_by_dimension(groups, f"{out_dir}/booked_fairness_groups.csv")
     summary = documents.fairness_summary(overall, groups, available(decided), by)
     write_json_report(summary, f"{out_dir}/booked_fairness_summary.json")

@@ -72,8 +72,10 @@ def _score_moves(model: DefaultModel, base: DataFrame, repeats: int, seed: int)
         *_TRIAL, "int(target <=> 1) AS bad", "stack(2, new_score, 1, base_score, -1) AS (score, sign)"
     )
     net = moves.groupBy(*_TRIAL, "score").agg(*named(bad="sum(sign * bad)", good="sum(sign * (1 - bad))"))
-    parts = [f"greatest({sign}{x}, 0) AS {x}_{way}" for x in ("bad", "good") for sign, way in (("", "in"), ("-", "out"))]
-    return store(net.where("bad != 0 OR good != 0").selectExpr(*_TRIAL, "score", *parts), "score-moves")
+    parts = named(
+        bad_in="greatest(bad, 0)", bad_out="-least(bad, 0)", good_in="greatest(good, 0)", good_out="-least(good, 0)"
+    )
+    return store(net.where("bad != 0 OR good != 0").select(*_TRIAL, "score", *parts), "score-moves")
 
 
 def _pairs_gained(base: DataFrame, moves: DataFrame) -> DataFrame:
@@ -84,9 +86,15 @@ def _pairs_gained(base: DataFrame, moves: DataFrame) -> DataFrame:
     """
     unchanged = base.selectExpr("base_score AS score", "int(target <=> 1) AS bad", "int(NOT target <=> 1) AS good")
     ladder = cumulative_by_score(unchanged.union(moves.selectExpr("score", "0", "0")), "score", ["bad", "good"])
-    standing = ladder.selectExpr("value", "cum_good - good / 2 AS good_below", "total_bad - cum_bad + bad / 2 AS bad_above")
+    standing = ladder.selectExpr(
+        "value", "cum_good - good / 2 AS good_below", "total_bad - cum_bad + bad / 2 AS bad_above"
+    )
     moved = cumulative_by_score(moves, "score", ["bad_in", "bad_out", "good_in", "good_out"], _TRIAL).selectExpr(
-        *_TRIAL, "value", "bad_in - bad_out AS bad", "good_in - good_out AS good", "cum_good_in - cum_good_out AS cum_good"
+        *_TRIAL,
+        "value",
+        "bad_in - bad_out AS bad",
+        "good_in - good_out AS good",
+        "cum_good_in - cum_good_out AS cum_good",
     )
     gained = "sum(bad * (good_below + cum_good - good / 2) + good * bad_above)"
     return moved.join(standing, "value").groupBy(*_TRIAL).agg(*named(gained=gained))

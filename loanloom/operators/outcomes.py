@@ -109,7 +109,8 @@ def vintage_curves(log: DataFrame, reports: DataFrame) -> DataFrame:
         F.trunc("decided_at", "month").alias("vintage")
     )
     curves = vintages.agg(F.array(*points).alias("points")).select("vintage", F.inline("points"))
-    surviving = F.product(1 - F.try_divide("n_defaulted", "n_at_risk")).over(Window.partitionBy("vintage").orderBy("month"))
+    so_far = Window.partitionBy("vintage").orderBy("month")
+    surviving = F.product(1 - F.try_divide("n_defaulted", "n_at_risk")).over(so_far)
     defaulted = F.when(F.col("n_at_risk") > 0, 1 - surviving).alias("cum_default_rate")
     return curves.select(*curves.columns[:-1], defaulted, "expected_default_rate")
 

@@ -46,7 +46,8 @@ def population_stability(
     cells = "map_values(map_zip_with(counts, known_counts, (bin, a, b) -> struct(nvl(a, 0) AS a, nvl(b, 0) AS b)))"
 
     added = "size(cells) / 2"
-    now, then = (f"(({x} + {added} * (c.a + c.b) / (n + m)) / ({size} + {added}))" for x, size in [("c.a", "n"), ("c.b", "m")])
+    added_here = f"{added} * (c.a + c.b) / (n + m)"
+    now, then = f"((c.a + {added_here}) / (n + {added}))", f"((c.b + {added_here}) / (m + {added}))"
     # Without a shift the index is chi-squared times 1/n + 1/m. This is Wilson and Hilferty's quantile of that.
     freedom, z = "greatest(size(cells) - 1, 1)", literal(NormalDist().inv_cdf(1 - false_alarm_rate))
     chi_squared = f"{freedom} * pow(1 - 2 / (9 * {freedom}) + {z} * sqrt(2 / (9 * {freedom})), 3)"

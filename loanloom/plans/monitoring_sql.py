@@ -32,12 +32,14 @@ def _stability(known: str, current: str, key: str, columns: Sequence[str]) -> st
                 SELECT key, feature, {place} AS place, 1 AS a, 0 AS b FROM later JOIN cuts USING (feature)
                 UNION ALL
                 SELECT key, feature, place, 0, b
-                FROM (SELECT feature, {place} AS place, count(*) AS b FROM known JOIN cuts USING (feature) GROUP BY ALL),
+                FROM (
+                    SELECT feature, {place} AS place, count(*) AS b
+                    FROM known JOIN cuts USING (feature) GROUP BY ALL),
                     (SELECT DISTINCT key FROM later))
             GROUP BY ALL),
         shares AS (
-            SELECT *, (a + k / 2 * (a + b) / (n + m)) / (n + k / 2) AS p, (b + k / 2 * (a + b) / (n + m)) / (m + k / 2) AS q,
-                greatest(k - 1, 1) AS d
+            SELECT *, (a + k / 2 * (a + b) / (n + m)) / (n + k / 2) AS p,
+                (b + k / 2 * (a + b) / (n + m)) / (m + k / 2) AS q, greatest(k - 1, 1) AS d
             FROM (
                 SELECT *, sum(a) OVER w AS n, sum(b) OVER w AS m, count(*) OVER w AS k
                 FROM bins WINDOW w AS (PARTITION BY key, feature)))

@@ -24,7 +24,8 @@ _ENTRIES = f"""(
 
 BOOKED_OUTCOMES_SQL = f"""
     SELECT batch_id, scenario, count(*) FILTER (approved) AS n_approved, count(*) FILTER (observed) AS n_observed,
-        count(*) FILTER (observed AND defaulted = 1) AS n_defaulted, n_defaulted / nullif(n_observed, 0) AS default_rate,
+        count(*) FILTER (observed AND defaulted = 1) AS n_defaulted,
+        n_defaulted / nullif(n_observed, 0) AS default_rate,
         avg(pd_1y) FILTER (observed) AS expected_default_rate,
         coalesce(sum(granted) FILTER (observed), 0) AS sum_limit,
         coalesce(sum(pd_1y * 34e-2 * granted) FILTER (observed), 0) AS expected_loss,

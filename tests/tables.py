@@ -67,7 +67,8 @@ def applicant(**changes) -> dict:
 
 def accounts(changes: Sequence[dict]) -> tuple[list[tuple], str]:
     """Rows and schema of a table that serves as cardholders or applications: a default account per set of changes."""
-    types = {"row_id": "bigint", "split": "string", "batch_id": "bigint", "received_at": "timestamp_ntz"} | FEATURE_TYPES
+    types = {"row_id": "bigint", "split": "string", "batch_id": "bigint", "received_at": "timestamp_ntz"}
+    types |= FEATURE_TYPES
     usual = applicant(split="train", batch_id=1, received_at=datetime(2025, 1, 9))
     rows = [tuple((usual | {"row_id": n} | changed)[name] for name in types) for n, changed in enumerate(changes)]
     return rows, ", ".join(f"{name} {kind}" for name, kind in types.items())

@@ -59,7 +59,8 @@ def test_the_booked_fairness_files(spark, tables, booked, tmp_path):
     assert [summary["overall"][name] for name in ("approval_rate", "approved_bad_rate")] == [0.75, 0.5]
     assert list(summary["group_reports"]) == ["sex"]
     groups = read_csv(tmp_path / "booked_fairness_groups.csv" / "dimension=sex")
-    assert [(line["approved_bad_rate"], line["expected_loss_rate"]) for line in groups] == [("1.0", "0.34"), ("0.0", "0.17")]
+    rates = [(line["approved_bad_rate"], line["expected_loss_rate"]) for line in groups]
+    assert rates == [("1.0", "0.34"), ("0.0", "0.17")]
     with pytest.raises(MissingColumnError, match="decision"):
         report_booked_fairness(spark, reports, reports, str(tmp_path))
 
@@ -127,7 +128,11 @@ def test_file_column_audit(query):
 
 
 def test_detect_score_columns(query):
-    files = {"a": ["proba,bad,pd,y", "9,0,0.2,1.9", "9,0,NA,x", "9,0,0.6,1"], "b": ["id,last_update", "1,7"], "c": ["id"]}
+    files = {
+        "a": ["proba,bad,pd,y", "9,0,0.2,1.9", "9,0,NA,x", "9,0,0.6,1"],
+        "b": ["id,last_update", "1,7"],
+        "c": ["id"],
+    }
     lines = [(n, *line) for n, line in enumerate((name, text) for name, texts in files.items() for text in texts)]
     expected = [
         ("a", "pd", "y", 3, 2, 0.2, 0.6, 0.4, 2 / 3),
