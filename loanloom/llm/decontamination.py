@@ -43,7 +43,8 @@ def find_contamination(
     """
     texts = texts_of(documents, id_col, text_col).withColumn("text_hash", F.xxhash64("text"))
     n_words = F.regexp_count(F.nvl("text", F.lit("")), F.lit(_WORD)).cast("long")
-    found = attach(texts.select(*_DOCUMENT, n_words.alias("n_words")), _leaks(texts, benchmark, window_words), _DOCUMENT)
+    counted = texts.select(*_DOCUMENT, n_words.alias("n_words"))
+    found = attach(counted, _leaks(texts, benchmark, window_words), _DOCUMENT)
     return found.selectExpr(
         "doc_id",
         "n_words",

@@ -38,7 +38,10 @@ FORMS = {
     "card": r"\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}|(?<!\d\.)\d{15,19}",
     "national_id": r"\d{3}-\d\d-\d{4}",
     "ipv4": rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)",
-    "hex_address": r"\p{XDigit}{1,4}+(?::\p{XDigit}{1,4}+){5,7}|\p{XDigit}{4}(?::\p{XDigit}{1,4}+){0,5}:(?::\p{XDigit}{1,4}+){1,6}",
+    "hex_address": (
+        r"\p{XDigit}{1,4}+(?::\p{XDigit}{1,4}+){5,7}"
+        r"|\p{XDigit}{4}(?::\p{XDigit}{1,4}+){0,5}:(?::\p{XDigit}{1,4}+){1,6}"
+    ),
     "phone": (
         r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}"
         r"|\+\d{1,3}[ .-]?(?:\(\d{1,4}\) ?)?\d(?:[ .-]?\d){6,11}"

@@ -54,7 +54,9 @@ class PermutationIndex:
     n_shards: int
     settings: IndexSettings
 
-    def search(self, queries: DataFrame, k: int = 10, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
+    def search(
+        self, queries: DataFrame, k: int = 10, id_col: str = "vec_id", vector_col: str = "embedding"
+    ) -> DataFrame:
         """``query_id``, ``rank``, ``vec_id`` and ``score`` (the distance) of each query's ``k`` nearest found.
 
         Ties go to the smaller id, and an entry with the query's own id is skipped. Queries that could not
@@ -64,7 +66,9 @@ class PermutationIndex:
         asked = store(_with_permutations(usable, self.pivots, self.settings.depth), "queries")
         n_blocks = max(1, math.ceil(asked.count() / BLOCK_QUERIES))
         blocks = asked.selectExpr(
-            "*", f"int(pmod(xxhash64(vec_id), {n_blocks})) AS block", f"explode(sequence(0, {self.n_shards - 1})) AS shard"
+            "*",
+            f"int(pmod(xxhash64(vec_id), {n_blocks})) AS block",
+            f"explode(sequence(0, {self.n_shards - 1})) AS shard",
         )
         shards = self.entries.selectExpr("*", f"explode(sequence(0, {n_blocks - 1})) AS block")
         settings = self.settings

@@ -108,7 +108,9 @@ def ftrl_weights(z: np.ndarray, n: np.ndarray, settings: FtrlSettings) -> np.nda
     return -shrunk / ((settings.beta + np.sqrt(n)) / settings.alpha + settings.l2)
 
 
-def ftrl_update(state: np.ndarray, features: np.ndarray, values: np.ndarray, label: int, settings: FtrlSettings) -> None:
+def ftrl_update(
+    state: np.ndarray, features: np.ndarray, values: np.ndarray, label: int, settings: FtrlSettings
+) -> None:
     """Learn one example into ``state``, whose two rows are ``z`` and ``n``."""
     z, n = state[0, features], state[1, features]
     weights = ftrl_weights(z, n, settings)

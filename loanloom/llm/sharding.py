@@ -87,7 +87,9 @@ def _extents(points: DataFrame, axes: Sequence[str]) -> dict[int, Row]:
     return {row.node: row for row in points.groupBy("node").agg(F.sum("weight").alias("weight"), lows, highs).collect()}
 
 
-def _on_grid(measured: DataFrame, axes: Sequence[str], whole: Row | None, max_group: float, scratch: Scratch) -> DataFrame:
+def _on_grid(
+    measured: DataFrame, axes: Sequence[str], whole: Row | None, max_group: float, scratch: Scratch
+) -> DataFrame:
     """Coordinates scaled to whole numbers, and ``tie``. The rows of a group take its smallest coordinates."""
     groups = measured.groupBy("group_hash").agg(
         *named(members="count(1)", group_weight="sum(weight)", **{f"group_{axis}": f"min({axis})" for axis in axes})

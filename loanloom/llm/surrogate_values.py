@@ -144,23 +144,21 @@ def _with_luhn_digit(digits: Column) -> Column:
 def _with_iban_check(iban: Column) -> Column:
     country, account = F.left(iban, F.lit(2)), F.substr(iban, F.lit(5))
     numbers = _map_characters(F.concat(account, country, F.lit("00")), lambda sign, _: F.conv(sign, 36, 10))
-    remainder = F.aggregate(F.split(numbers, ""), F.lit(0), lambda so_far, digit: (so_far * 10 + digit.cast("int")) % 97)
+    remainder = F.aggregate(F.split(numbers, ""), F.lit(0), lambda rest, digit: (rest * 10 + digit.cast("int")) % 97)
     return F.concat(country, F.lpad((98 - remainder).cast("string"), 2, "0"), account)
 
 
 def _name(value: Column, gender: Column, seed: Column, attempt: Column) -> Column:
-    """A given name of the same gender or, without one, a family name with the same ending. Later attempts are longer."""
+    """A given name of the same gender, or else a family name with the same ending. Later attempts are longer."""
 
     def in_script(name: str, script: Script) -> Column:
         syllables = [consonant + vowel for consonant in script.consonants for vowel in script.vowels]
         places = F.sequence(F.lit(0), F.lit(1) + F.floor(attempt / 2))
         stem = F.array_join(F.transform(places, lambda at: _pick(seed, at, syllables)), "")
-        given = {
-            sex: F.when(attempt < LISTED_NAME_ATTEMPTS, F.lower(_pick(seed, "listed", GIVEN_NAMES[name, sex]))).otherwise(
-                F.concat(stem, F.lit(ending))
-            )
-            for sex, ending in (("female", script.female_ending), ("male", script.male_ending))
-        }
+        given = {}
+        for sex, ending in (("female", script.female_ending), ("male", script.male_ending)):
+            listed = F.lower(_pick(seed, "listed", GIVEN_NAMES[name, sex]))
+            given[sex] = F.when(attempt < LISTED_NAME_ATTEMPTS, listed).otherwise(F.concat(stem, F.lit(ending)))
         kept_ending = F.regexp_extract(value, f"(?:{script.family_endings})$", 0)
         return F.coalesce(_select(gender, given), F.concat(stem, _pick(seed, "last", script.consonants), kept_ending))
 

@@ -52,7 +52,7 @@ def replace_personal_data(
 
 
 def find_mentions(texts: DataFrame) -> DataFrame:
-    """One row per mention: its document, its ``place`` among the document's mentions, ``kind``, ``value`` and ``gender``."""
+    """One row per mention: its document, its ``place`` there, ``kind``, ``value`` and ``gender``."""
     text, mention, kind = F.col("text"), F.col("mention"), F.col("kind")
 
     def described(people: Column) -> Column:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from loanloom.functions.sql import ColumnOrName, named
 from loanloom.llm.frames import attach, known_labels, texts_of
-from loanloom.llm.logistic import fit_platt, sigmoid
+from loanloom.llm.logistic import fit_platt
 from loanloom.llm.words import NON_WORD, Words, chain, look_up, mix, row_chunks, text_chunks
 from loanloom.staging import Scratch
 

@@ -149,7 +149,8 @@ def split_records(records: DataFrame, record_col: str = "record") -> DataFrame:
     )
     present = records.selectExpr(f"binary({quoted(record_col)}) AS record").where(record.isNotNull())
     return present.withColumn("n", head_bytes).selectExpr(
-        "substring(record, 1, n) AS head", f"substring(record, n + 1, length(record) - n - {len(BLANK_LINE)}) AS payload"
+        "substring(record, 1, n) AS head",
+        f"substring(record, n + 1, length(record) - n - {len(BLANK_LINE)}) AS payload",
     )
 
 

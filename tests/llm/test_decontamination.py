@@ -31,7 +31,8 @@ def test_no_window_is_missed_where_equal_hashes_abound(frame, without_broadcasts
 
 
 def test_case_punctuation_short_items_and_odd_rows(frame):
-    items = [(1, TEN), (1, TEN), (10, f"{TEN} eleven"), (2, "Solo"), (3, "ÉTÉ à Paris"), (4, "?!"), (5, None), (None, "x y")]
+    items = [(1, TEN), (1, TEN), (10, f"{TEN} eleven"), (2, "Solo"), (3, "ÉTÉ à Paris")]
+    items += [(4, "?!"), (5, None), (None, "x y")]
     filler = " ".join(f"w{n}" for n in range(30_000))
     texts = [None, "", "...", TEN.upper().replace(" ", "_\n"), TEN[4:], f"{filler} {TEN} eleven", "solo solos SOLO"]
     assert_like_brute_force(frame, [*texts, "été à paris", "ÉtÉ à PARIS!", "x, y", "one\xa0two"], items)

@@ -13,12 +13,15 @@ from tests.support import run_sql
 
 LONG = "The river rose overnight and the ferry stayed in port until the wind had dropped again on Sunday."
 OTHER = "This block is long enough to pass for a paragraph, yet it is no part of the article on this page at all."
-BODY = f"<h1>Flood</h1><p>{LONG}</p><p>Short.</p><ul><li>One<li>Two</ul><p>See <a href=/x>this</a>. {LONG}</p><p>End.</p>"
+BODY = f"<h1>Flood</h1><p>{LONG}</p><p>Short.</p><ul><li>One<li>Two</ul>"
+BODY += f"<p>See <a href=/x>this</a>. {LONG}</p><p>End.</p>"
 ARTICLE = f"Flood\n{LONG}\nShort.\nOne\nTwo\nSee this. {LONG}\nEnd."
 LINKS = "<ul>" + "<li><a href='/a?b>c'>A rather long title of another story</a></li>" * 6 + "</ul>"
 
 LAYOUTS = {
-    "semantic": f"<header><h1>Site</h1>{OTHER}</header><nav>{LINKS}</nav><article>{BODY}</article><aside>{OTHER}</aside>",
+    "semantic": (
+        f"<header><h1>Site</h1>{OTHER}</header><nav>{LINKS}</nav><article>{BODY}</article><aside>{OTHER}</aside>"
+    ),
     "named": (
         f"<div id=cookieBanner>{OTHER}</div><div class='page has-sidebar'><div class=content>{BODY}</div>"
         f"<div class=sidebar><p>{OTHER}</div></div><div id='comments'>{f'<p>{OTHER}</p>' * 9}</div>"
@@ -31,8 +34,12 @@ LAYOUTS = {
     "teasers": f"<main><article>{BODY}</article><article><h2>Next</h2><p>{OTHER}</p></article></main>",
     "adverts": "<article>" + BODY.replace("<ul>", f"<div class=ad><div>{OTHER}</div></div><ul>") + "</article>",
     "wrapped": f"<form id=page><div class=layout-sidebar><main>{BODY}</main></div></form>",
-    "headed": "<article>" + BODY.replace("<h1>Flood</h1>", "<header><h1><a href=/>Flood</a></h1></header>") + "</article>",
-    "hidden": f"<script>x='</p>{OTHER}'</script><!-- <p>{OTHER} --><p hidden>{OTHER}{BODY}<p style='display: none'>{OTHER}",
+    "headed": (
+        "<article>" + BODY.replace("<h1>Flood</h1>", "<header><h1><a href=/>Flood</a></h1></header>") + "</article>"
+    ),
+    "hidden": (
+        f"<script>x='</p>{OTHER}'</script><!-- <p>{OTHER} --><p hidden>{OTHER}{BODY}<p style='display: none'>{OTHER}"
+    ),
 }
 
 

@@ -45,18 +45,21 @@ def test_similar_sets_always_share_a_signature_that_admits_both(percent, class_l
     for size in (1, 2, 3, 4, 5, 7, 8, 9, 15, 16, 17, 31, 33, 64, 130):
         base = draw.sample(range(300), size)
         for _ in range(12):
-            sets.append({*draw.sample(base, size - draw.randint(0, size // 5)), *draw.sample(range(900), draw.randint(0, 2))})
+            kept = draw.sample(base, size - draw.randint(0, size // 5))
+            sets.append({*kept, *draw.sample(range(900), draw.randint(0, 2))})
     frequency = Counter(token for tokens in sets for token in tokens)
     hashes = mix(np.arange(900, dtype=np.uint64))
     flat = [token for tokens in sets for token in sorted(tokens, key=hashes.__getitem__)]
     sizes, rule = np.array(list(map(len, sets))), JaccardRule(1, percent, class_limits)
     posted = defaultdict(dict)
-    for owner, signature, largest in zip(*prefix_signatures(hashes[flat], np.array([frequency[t] for t in flat]), sizes, rule)):
+    frequencies = np.array([frequency[token] for token in flat])
+    for owner, signature, largest in zip(*prefix_signatures(hashes[flat], frequencies, sizes, rule)):
         posted[owner][signature] = largest
 
     for a, b in combinations(range(len(sets)), 2):
         if 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
-            assert any(posted[a][s] >= sizes[b] and posted[b][s] >= sizes[a] for s in posted[a].keys() & posted[b].keys())
+            shared = posted[a].keys() & posted[b].keys()
+            assert any(posted[a][signature] >= sizes[b] and posted[b][signature] >= sizes[a] for signature in shared)
 
 
 def test_components_of_paths_stars_and_random_links(spark, frame):
@@ -107,7 +110,12 @@ def test_drifting_copies_over_a_tiny_vocabulary(frame, without_broadcasts, monke
 
 def test_a_large_group_of_near_copies_is_not_compared_pair_by_pair(frame, monkeypatch):
     compared, verify = [], near_duplicates._verify
-    monkeypatch.setattr(near_duplicates, "_verify", lambda pairs, *rest: compared.append(pairs.count()) or verify(pairs, *rest))
+
+    def count_and_verify(pairs, *rest):
+        compared.append(pairs.count())
+        return verify(pairs, *rest)
+
+    monkeypatch.setattr(near_duplicates, "_verify", count_and_verify)
     draw, base = random.Random(3), [f"b{n}" for n in range(200)]
     rows = [(n, " ".join(edited(base, draw, 2))) for n in range(600)]
     assert {row.component_id for row in link_documents(frame(rows, SCHEMA)).collect()} == {0}

@@ -58,7 +58,8 @@ def test_ties_go_to_the_smaller_id_in_a_large_group_of_copies(frame):
 
 
 def test_unusable_vectors_take_no_part(frame):
-    unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [1.0, -math.inf], [math.inf, None], [1.0, 1.0, 1.0]]
+    unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, 1.0, 1.0]]
+    unusable += [[math.nan, 1.0], [1.0, -math.inf], [math.inf, None]]
     usable = [(1, [1.0, 0.0]), (2, [4.0, 4.0]), (2, [4.0, 4.0]), (None, [1.0, 0.0])]
     rows = [(*row, "x") for row in [*usable, *enumerate(unusable, 3)]]
     table = frame(rows, f"{SCHEMA}, shard string")

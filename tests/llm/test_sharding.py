@@ -23,7 +23,8 @@ def by_shard(rows) -> dict[int, list]:
 def test_splits_fall_on_the_weighted_median_of_the_widest_dimension(frame):
     # The two lowest columns weigh as much as the other six. After that split, y is the wider dimension.
     rows = [(8 * x + y, x, 1e6 * y, 3 if x < 2 else 1) for x in range(8) for y in range(8)]
-    sharded = assign_shards(frame(rows, "id long, x int, y double, bytes int"), ["x", "y"], "bytes", "id", target_bytes=24)
+    table = frame(rows, "id long, x int, y double, bytes int")
+    sharded = assign_shards(table, ["x", "y"], "bytes", "id", target_bytes=24)
     for shard, own in by_shard(sharded.collect()).items():
         assert {2 * (row.x >= 2) + (row.y >= 4e6) for row in own} == {shard}
 
@@ -33,7 +34,8 @@ def test_a_hot_point_is_split_and_small_groups_are_not(frame, without_broadcasts
     rows = [(n, "hot", 10, "copy") for n in range(1_500)]
     rows += [(n, draw.choice(["hot", "a", "b", None]), draw.randint(1, 19), f"g{n // 3}") for n in range(1_500, 4_500)]
     table = frame(rows, "id long, source string, weight long, node string")
-    shards = by_shard(assign_shards(table, ["source", "weight"], "weight", "id", n_shards=7, group_col="node").collect())
+    sharded = assign_shards(table, ["source", "weight"], "weight", "id", n_shards=7, group_col="node")
+    shards = by_shard(sharded.collect())
     even = sum(row[2] for row in rows) / 7
     assert [sum(row.weight for row in shards[shard]) for shard in range(7)] == pytest.approx([even] * 7, rel=0.01)
     spread = Counter(group for own in shards.values() for group in {row.node for row in own})
@@ -42,7 +44,8 @@ def test_a_hot_point_is_split_and_small_groups_are_not(frame, without_broadcasts
 
 def test_odd_rows_all_get_a_place(frame):
     schema = "id long, x double, bytes int, shard string"
-    rows = [(1, math.nan, None), (1, math.nan, None), (None, None, -4), (2, 1e308, 5), (3, -1e308, 10**9), (4, math.inf, 0)]
+    rows = [(1, math.nan, None), (1, math.nan, None), (None, None, -4)]
+    rows += [(2, 1e308, 5), (3, -1e308, 10**9), (4, math.inf, 0)]
     sharded = assign_shards(frame([(*row, "old") for row in rows], schema), ["x"], "bytes", "id", n_shards=8)
     assert sharded.columns == ["id", "x", "bytes", "shard", "slot"]
     shards = by_shard(sharded.collect())
@@ -55,6 +58,7 @@ def test_odd_rows_all_get_a_place(frame):
 def test_the_manifest_of_the_sample_documents(spark, medium_tables):
     texts = {n: text.encode() for n, text in run_sql("SELECT doc_id, text FROM documents", medium_tables)[1]}
     rows = document_shards(spark, medium_tables).collect()
-    assert sorted(row[:4] for row in rows) == [(n, len(text) + 1, zlib.crc32(text), "bytes") for n, text in sorted(texts.items())]
+    expected = [(n, len(text) + 1, zlib.crc32(text), "bytes") for n, text in texts.items()]
+    assert sorted(row[:4] for row in rows) == sorted(expected)
     sizes = [sum(row.size for row in own) for own in by_shard(rows).values()]
     assert sizes == pytest.approx([sum(sizes) / 8] * 8, rel=0.05)

@@ -17,13 +17,15 @@ def record(fields: bytes, block: bytes) -> bytes:
 
 
 def whole(records) -> Counter:
-    return Counter(bytes(row[0]) for row in records.select(warc.record_bytes(F.col("head"), F.col("payload"))).collect())
+    joined = records.select(warc.record_bytes(F.col("head"), F.col("payload")))
+    return Counter(bytes(row[0]) for row in joined.collect())
 
 
 def test_equal_large_payloads_become_revisits(spark, frame, tmp_path, without_broadcasts):
     large, small, tricky = "é" * 500, "x" * 999, "\r\n\r\nWARC/1.1\r\nWARC-Type: revisit\r\n\r\n" * 30_000
     pages = {-1: large, 2: large, 7: large, 3: small, 4: small, 5: None, 6: "", 8: tricky, None: large}
-    rows = [(n, None if n == 5 else "http://a/\r\nWARC-Type: x", text, "clash") for n, text in [*pages.items(), (2, large)]]
+    url = "http://a/\r\nWARC-Type: x"
+    rows = [(n, None if n == 5 else url, text, "clash") for n, text in [*pages.items(), (2, large)]]
     records = warc.page_records(frame(rows, f"{PAGES}, digest string"))
     warc.write_archive(records, str(tmp_path))
     stored = warc.read_archive(spark, str(tmp_path))
@@ -42,8 +44,9 @@ def test_equal_large_payloads_become_revisits(spark, frame, tmp_path, without_br
 
 def test_foreign_records_come_back_byte_for_byte(spark, frame, tmp_path):
     image = bytes(range(256)) + b"\r\n\r\n"
+    odd_fields = b"content-type:application/http\r\nX-Odd:  caf\xe9\r\n folded"
     records = [
-        record(b"content-type:application/http\r\nX-Odd:  caf\xe9\r\n folded", b"HTTP/1.0 200 OK\r\nA: 1\r\n\r\n" + image),
+        record(odd_fields, b"HTTP/1.0 200 OK\r\nA: 1\r\n\r\n" + image),
         record(b"Content-Type: application/http", b"HTTP/1.1 304 cut off"),
         record(b"WARC-Type: resource", image),
         record(b"WARC-Type: resource", image),
