@@ -75,13 +75,12 @@ def words_of(text: Column) -> Column:
     return F.regexp_extract_all(lowered, F.lit(_WORD), 0)
 
 
-def winnow(words: Column, width: int) -> Column:
-    """The fingerprints of all windows of ``width`` words, in k-grams of half that width.
+def winnow(words: Column, width: int, k: int) -> Column:
+    """The fingerprints of all windows of ``width`` words, chosen among their runs of ``k`` words.
 
-    Each is a struct of ``fingerprint``, ``width``, and the starts ``first`` and ``last`` of the run of
+    Each is a struct of ``fingerprint`` and the starts ``first`` and ``last`` of the run of
     windows that chose it. ``words`` is read many times and should be bound.
     """
-    k = (width + 1) // 2
     n_windows = F.size(words) - (width - 1)
 
     def hash_gram(at: Column) -> Column:
@@ -99,7 +98,6 @@ def winnow(words: Column, width: int) -> Column:
                 firsts,
                 lambda first, run: F.struct(
                     minima[first].alias("fingerprint"),
-                    F.lit(width).alias("width"),
                     first.alias("first"),
                     (F.nvl(F.get(firsts, run + 1), n_windows) - 1).alias("last"),
                 ),
@@ -123,16 +121,25 @@ def _leaks(texts: DataFrame, benchmark: DataFrame, window_words: int) -> DataFra
     with Scratch(texts.sparkSession, "winnowing") as scratch:
         worded = benchmark.select("item_id", words_of(F.col("text")).alias("words")).where("size(words) > 0")
         items = scratch.store(worded.withColumn("width", F.least(F.size("words"), F.lit(window_words))))
-        widths = sorted({window_words, *(row.width for row in items.select("width").distinct().collect())})
-
-        own_runs = F.coalesce(*[F.when(F.col("width") == width, winnow(F.col("words"), width)) for width in widths])
-        item_runs = scratch.store(items.select("item_id", "words", own_runs.alias("runs")))
-        wanted = scratch.store(item_runs.select(F.inline("runs")).select("fingerprint").distinct())
-        windows = item_runs.select("item_id", F.inline(_extend(F.col("words"), F.col("runs"))))
+        lengths = {window_words, *(row.width for row in items.select("width").distinct().collect())}
+        searches = {length: _search_for(length, window_words) for length in sorted(lengths)}
+
+        def item_runs(length: int, width: int, k: int) -> Column:
+            leading = F.slice("words", 1, F.size("words") - length + width)
+            runs = bind(leading, lambda words: winnow(words, width, k))
+            widened = F.transform(runs, lambda run: run.withField("width", F.lit(length)))
+            return F.when(F.col("width") == length, widened)
+
+        items = items.withColumn("runs", F.coalesce(*[item_runs(n, *search) for n, search in searches.items()]))
+        wanted = scratch.store(items.select(F.inline_outer("runs")).select("fingerprint", "width").distinct())
+        windows = items.select("item_id", F.inline(_extend(F.col("words"), F.col("runs"))))
         windows = scratch.store(windows.select("passage", "item_id").distinct())
 
-        all_runs = bind(words_of(F.col("text")), lambda words: F.concat(*[winnow(words, width) for width in widths]))
-        hits = attach(texts.select(*_DOCUMENT, F.inline(all_runs)), wanted, ["fingerprint"], "left_semi")
+        def document_runs(words: Column) -> Column:
+            return F.concat(*[winnow(words, *search) for search in sorted(set(searches.values()))])
+
+        fingerprints = texts.select(*_DOCUMENT, F.inline(bind(words_of(F.col("text")), document_runs)))
+        hits = attach(fingerprints, wanted, ["fingerprint"], "inner")
         hit_runs = hits.groupBy(*_DOCUMENT).agg(F.collect_set(F.struct("width", "first", "last")).alias("runs"))
 
         suspects = attach(texts, scratch.store(hit_runs), _DOCUMENT, "inner")
@@ -145,6 +152,19 @@ def _leaks(texts: DataFrame, benchmark: DataFrame, window_words: int) -> DataFra
         return store(leaks, "leaks")
 
 
+def _search_for(length: int, window_words: int) -> tuple[int, int]:
+    """The window width and k-gram size through which passages of ``length`` words are found.
+
+    A short item is found by its first few words. Items of similar length use equally many, so that the
+    documents need not be hashed once for every length.
+    """
+    k = (window_words + 1) // 2
+    if length == window_words:
+        return window_words, k
+    leading = 1 << (min(length, k).bit_length() - 1)
+    return leading, leading
+
+
 def _extend(words: Column, runs: Column) -> Column:
     """Every window of the given runs, as ``start``, ``end`` and its words as one ``passage``."""
 
@@ -158,7 +178,7 @@ def _extend(words: Column, runs: Column) -> Column:
             ),
         )
 
-    return F.flatten(F.transform(runs, windows))
+    return F.filter(F.flatten(F.transform(runs, windows)), lambda window: window["end"] <= F.size(words))
 
 
 def _merge_spans(spans: Column) -> Column:

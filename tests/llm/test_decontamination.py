@@ -40,7 +40,7 @@ def test_case_punctuation_short_items_and_odd_rows(frame):
 
 def test_winnowing_keeps_about_two_fingerprints_in_seven(frame):
     words = frame([([f"w{n}" for n in range(7_000)],)], "words array<string>")
-    (runs,) = words.select(winnow(F.col("words"), 10)).first()
+    (runs,) = words.select(winnow(F.col("words"), 10, 5)).first()
     assert len(runs) == pytest.approx(2_000, rel=0.05)
     assert [start for run in runs for start in range(run.first, run.last + 1)] == list(range(6_991))
 
