@@ -1,8 +1,11 @@
 """DataFrame steps that several corpus operators share."""
 
+import os
 from collections.abc import Sequence
+from pathlib import Path
 
-from pyspark.sql import DataFrame, Window
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loanloom.functions.sql import quoted
@@ -17,6 +20,22 @@ MIN_NUMBERING_PARTS = 256
 NUMBERING_PART_ROWS = 1_000_000
 
 
+def share_code(spark: SparkSession) -> None:
+    """Let Python workers on this machine import the library from wherever the program found it.
+
+    Other machines get it through ``--py-files`` or their environment, as usual.
+    """
+    environment, home = spark.sparkContext.environment, str(Path(__file__).resolve().parents[2])
+    paths = [*filter(None, environment.get("PYTHONPATH", "").split(os.pathsep)), home]
+    environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys(paths))
+
+
+def share[T](spark: SparkSession, parameters: T) -> Broadcast[T]:
+    """Send model parameters of a bounded size to the Python workers, which need the library to read them."""
+    share_code(spark)
+    return spark.sparkContext.broadcast(parameters)
+
+
 def texts_of(rows: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Only ``doc_id`` and ``text``, so that no other column can clash with an operator's working columns."""
     return rows.selectExpr(f"bigint({quoted(id_col)}) AS doc_id", f"string({quoted(text_col)}) AS text")

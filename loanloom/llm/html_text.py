@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.functions.sql import to_column
+from loanloom.llm.frames import share_code
 
 # Elements by their part in a page. Any other element is inline and neither ends a line nor hides text.
 _CONTAINERS = frozenset("article aside body dialog div fieldset footer form header main menu nav section table".split())
@@ -86,6 +87,7 @@ def extract_main_text(
 
     Every row is handled on its own, with no shuffle. Null or empty markup gives an empty text.
     """
+    share_code(pages.sparkSession)
 
     @F.arrow_udf("string")
     def page_text(markup: pa.Array) -> pa.Array:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from loanloom.functions.sql import named, quoted
 from loanloom.llm.components import connected_components
-from loanloom.llm.frames import attach, texts_of
+from loanloom.llm.frames import attach, share_code, texts_of
 from loanloom.llm.signatures import JaccardRule, prefix_signatures
 from loanloom.llm.words import Words, look_up, offsets_of, row_chunks
 from loanloom.session import shuffle_partitions
@@ -47,6 +47,7 @@ def link_documents(
     A null or blank text has no shingles and links with nothing, nor does a row with a null id. Rows that
     repeat an id are one node of the graph, and each of them gets a row in the result.
     """
+    share_code(documents.sparkSession)
     texts = texts_of(documents, id_col, text_col)
     with Scratch(documents.sparkSession, "jaccard") as scratch:
         members = scratch.store(_describe_sets(texts, rule))

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanloom.functions.sql import quoted
+from loanloom.llm.frames import share
 from loanloom.llm.words import offsets_of
 from loanloom.staging import store
 
@@ -130,7 +131,7 @@ class InvertedFiles:
 
 
 def _with_permutations(vectors: DataFrame, pivots: np.ndarray, depth: int) -> DataFrame:
-    shared = vectors.sparkSession.sparkContext.broadcast(pivots)
+    shared = share(vectors.sparkSession, pivots)
 
     def permute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         squared_norms = np.square(shared.value).sum(axis=1)

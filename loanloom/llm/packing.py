@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from loanloom.llm.frames import number_within
+from loanloom.llm.frames import number_within, share
 from loanloom.llm.packing_plan import Plan, plan_sequences
 from loanloom.llm.tokens import Tokenization, cut_into_pieces
 from loanloom.llm.words import offsets_of
@@ -42,7 +42,7 @@ def pack_documents(
     histogram = np.zeros(capacity + 1, dtype=np.int64)
     for length, count in pieces.groupBy("length").count().collect():
         histogram[length] = count
-    places = documents.sparkSession.sparkContext.broadcast(_Places.of(plan_sequences(histogram), histogram))
+    places = share(documents.sparkSession, _Places.of(plan_sequences(histogram), histogram))
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

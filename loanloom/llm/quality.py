@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanloom.functions.sql import ColumnOrName
-from loanloom.llm.frames import attach, known_labels, texts_of
+from loanloom.llm.frames import attach, known_labels, share, texts_of
 from loanloom.llm.logistic import sigmoid
 from loanloom.llm.words import Words, chain, mix, text_chunks
 from loanloom.staging import Scratch
@@ -67,7 +67,7 @@ class QualityModel:
 
     def score(self, text: ColumnOrName) -> Column:
         """``probabilities`` as a column. A null or blank text gets the probability of the intercept alone."""
-        shared = SparkSession.active().sparkContext.broadcast(self)
+        shared = share(SparkSession.active(), self)
 
         @F.arrow_udf("double")
         def quality_score(texts: pa.Array) -> pa.Array:
@@ -122,7 +122,7 @@ def ftrl_update(
 
 def _epoch(examples: DataFrame, n_shards: int, state: np.ndarray, settings: FtrlSettings) -> np.ndarray:
     """The mean state after every shard has gone through its examples once. At most a row per feature is collected."""
-    start = examples.sparkSession.sparkContext.broadcast(state)
+    start = share(examples.sparkSession, state)
 
     def learn(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by([("turn", "ascending"), ("text", "ascending")])

@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from loanloom.llm.frames import texts_of
+from loanloom.llm.frames import share, texts_of
 from loanloom.llm.words import offsets_of, ranges, row_chunks
 
 # A worker forgets the words it has tokenized when they and their ids take this much memory.
@@ -49,7 +49,7 @@ def cut_into_pieces(
     A document is its token ids and the end id, so a null or empty text is one piece of length 1. Only documents
     longer than ``capacity`` are cut. The checksum is over the ids as little-endian unsigned 32-bit numbers.
     """
-    definition = documents.sparkSession.sparkContext.broadcast(Path(tokenization.path).read_text(encoding="utf-8"))
+    definition = share(documents.sparkSession, Path(tokenization.path).read_text(encoding="utf-8"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(definition.value)

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanloom.functions.sql import ColumnOrName, named
-from loanloom.llm.frames import attach, known_labels, texts_of
+from loanloom.llm.frames import attach, known_labels, share, texts_of
 from loanloom.llm.logistic import fit_platt
 from loanloom.llm.words import NON_WORD, Words, chain, look_up, mix, row_chunks, text_chunks
 from loanloom.staging import Scratch
@@ -106,7 +106,7 @@ class ToxicityModel:
 
     def log_ratio(self, text: ColumnOrName) -> Column:
         """``log_ratios`` as a column."""
-        shared = SparkSession.active().sparkContext.broadcast(self)
+        shared = share(SparkSession.active(), self)
 
         @F.arrow_udf("double")
         def toxic_log_ratio(texts: pa.Array) -> pa.Array:
@@ -205,7 +205,7 @@ def _choose_vocabulary(examples: DataFrame, settings: KneserNeySettings) -> Voca
 
 
 def _count_bigrams(examples: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    shared = examples.sparkSession.sparkContext.broadcast(vocabulary)
+    shared = share(examples.sparkSession, vocabulary)
     return _count_by_class(examples, lambda words: shared.value.bigrams(words))
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanloom.functions.sql import named, quoted
-from loanloom.llm.frames import attach
+from loanloom.llm.frames import attach, share_code
 from loanloom.staging import store
 
 # A revisit record is itself a few hundred bytes long, so smaller payloads are written out again.
@@ -159,6 +159,7 @@ def read_warc_files(spark: SparkSession, path: str) -> DataFrame:
 
     A task holds one file as it is stored, which Spark limits to 2 GB, and unpacks it a few megabytes at a time.
     """
+    share_code(spark)
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         records, size = [], 0
