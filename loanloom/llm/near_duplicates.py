@@ -30,6 +30,9 @@ from loanloom.staging import Scratch, store
 BLOCK_TOKENS = 500_000
 TILE_SETS = 500
 
+# Unshared tokens are looked for in this multiple of the share that a link allows. It affects only the cost.
+PROOF_MARGIN = 1.5
+
 _DIGEST = ["digest_high", "digest_low"]
 _POSTING = ["signature", "node", "size", "max_partner"]
 
@@ -53,7 +56,7 @@ def link_documents(
         members = scratch.store(_describe_sets(texts, rule))
         linkable = members.where("n_shingles > 0 AND doc_id IS NOT NULL")
         leaders = scratch.store(linkable.groupBy(*_DIGEST).agg(F.min("doc_id").alias("node")))
-        isolated = _isolated_documents(texts, rule)
+        isolated = _isolated_documents(texts, members, rule)
         suspects = scratch.store(leaders.selectExpr("node AS doc_id").join(isolated, "doc_id", "left_anti"))
         sets = scratch.store(_shingle_sets(attach(texts, suspects, ["doc_id"], "left_semi"), rule))
         roots = _connect(sets, scratch.store(_signatures(sets, rule)), rule, scratch)
@@ -111,20 +114,21 @@ def _shingle_sets(texts: DataFrame, rule: JaccardRule, hash_share: float = 1.0)
     return texts.mapInArrow(shingle, "node long, size long, tokens array<long>").where("size > 0")
 
 
-def _isolated_documents(texts: DataFrame, rule: JaccardRule) -> DataFrame:
+def _isolated_documents(texts: DataFrame, members: DataFrame, rule: JaccardRule) -> DataFrame:
     """Ids of documents that are proven to link with nothing.
 
     A link allows a set only so many tokens that its partner lacks. Finding more than that which no other
-    document has settles the matter, and for most documents twice the allowed share of hashes holds enough
-    of them. A document for which it does not simply goes through the full join.
+    document has settles the matter, and for most documents a part of all hash values holds enough of them.
+    A document for which it does not simply goes through the full join.
     """
     spare_percent = 100 - rule.min_percent
-    probes = _shingle_sets(texts, rule, 2 * spare_percent / 100).select("node", "size", F.explode("tokens"))
-    holders = probes.groupBy("col").agg(*named(holders="count(1)", doc_id="min(node)", size="min(size)"))
-    private = holders.where("holders = 1").groupBy("doc_id", "size").count()
-    proven = private.where(f"100 * count > {spare_percent} * size").select("doc_id")
+    probes = _shingle_sets(texts, rule, PROOF_MARGIN * spare_percent / 100).select("node", F.explode("tokens"))
+    holders = probes.groupBy("col").agg(*named(holders="count(1)", doc_id="min(node)"))
+    private = holders.where("holders = 1").selectExpr("doc_id", "bigint(NULL) AS n_shingles")
+    tallies = private.union(members.select("doc_id", "n_shingles")).groupBy("doc_id")
     # The proof is about one text, so it does not hold for an id that several rows have.
-    return proven.join(texts.groupBy("doc_id").count().where("count > 1"), "doc_id", "left_anti")
+    proven = f"count(n_shingles) = 1 AND 100 * (count(1) - 1) > {spare_percent} * max(n_shingles)"
+    return tallies.agg(*named(proven=proven)).where("proven").select("doc_id")
 
 
 def _signatures(sets: DataFrame, rule: JaccardRule) -> DataFrame:
@@ -180,8 +184,8 @@ def _connect(sets: DataFrame, postings: DataFrame, rule: JaccardRule, scratch: S
             "component != other.component AND size <= other.max_partner AND other.size <= max_partner"
         )
         ordered = fitting.selectExpr("greatest(node, other.node) AS node", "least(node, other.node) AS other")
-        pairs = scratch.store(ordered.distinct())
-        links = scratch.store(_verify(pairs.join(compared, ["node", "other"], "left_anti"), sets, rule))
+        pairs = scratch.store(ordered.distinct().exceptAll(compared))
+        links = scratch.store(_verify(pairs, sets, rule))
         if links.count():
             roots = connected_components(roots.union(links), scratch)
         if last_pass:
@@ -241,7 +245,8 @@ def _open_pairs(postings: DataFrame) -> DataFrame:
 
 def _verify(pairs: DataFrame, sets: DataFrame, rule: JaccardRule) -> DataFrame:
     """The pairs whose whole sets reach the threshold."""
-    one_side = attach(pairs, sets, ["node"], "inner")
-    both = attach(one_side, sets.toDF("other", "other_size", "other_tokens"), ["other"], "inner")
+    needed = attach(sets, pairs.select("node").union(pairs.select("other")), ["node"], "left_semi")
+    one_side = attach(pairs, needed, ["node"], "inner")
+    both = attach(one_side, needed.toDF("other", "other_size", "other_tokens"), ["other"], "inner")
     shared, percent = "size(array_intersect(tokens, other_tokens))", rule.min_percent
     return both.where(f"{100 + percent}L * {shared} >= {percent} * (size + other_size)").select("node", "other")
