@@ -1,10 +1,10 @@
 """Documents as token ids, cut into pieces that fit a training sequence."""
 
+import os
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -16,8 +16,12 @@ from tokenizers import Tokenizer
 from loanloom.llm.frames import share, texts_of
 from loanloom.llm.words import offsets_of, ranges, row_chunks
 
-# A worker forgets the words it has tokenized when they and their ids take this much memory.
-WORD_CACHE_BYTES = 24 << 20
+# A worker forgets the rarer half of the words it has tokenized when they and their ids take this much memory.
+WORD_CACHE_BYTES = 32 << 20
+
+# The known words are hashed again for every chunk of text, so chunks are larger than usual.
+_CHUNK_BYTES = 4 << 20
+_ID_LISTS = pa.list_(pa.uint32())
 
 # Texts in one call of the tokenizer, whose results are far larger than the ids in them.
 _ENCODE_BATCH = 1_000
@@ -54,9 +58,10 @@ def cut_into_pieces(
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(definition.value)
         encode = encoder.encode_by_word if tokenization.by_word else encoder.encode
-        for chunk in row_chunks(batches):
-            ids, counts = encode(chunk["text"].fill_null(""))
-            ids, counts = np.insert(ids, np.cumsum(counts), tokenization.end_id).astype("<u4"), counts + 1
+        for chunk in row_chunks(batches, _CHUNK_BYTES):
+            lists = encode(chunk["text"].fill_null(""))
+            counts = lists.value_lengths().to_numpy().astype(np.int64) + 1
+            ids = np.insert(lists.flatten().to_numpy(), np.cumsum(counts - 1), tokenization.end_id).astype("<u4")
             n_pieces = -(-counts // capacity)
             owners, piece = np.repeat(np.arange(len(counts)), n_pieces), ranges(np.zeros_like(n_pieces), n_pieces)
             lengths = np.minimum(counts[owners] - piece * capacity, capacity)
@@ -71,50 +76,52 @@ def cut_into_pieces(
             if with_ids:
                 columns["ids"] = pa.ListArray.from_arrays(edges, ids.astype(np.int32))
             yield pa.record_batch(columns)
+            pa.default_memory_pool().release_unused()
 
     schema = "doc_id long, piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * with_ids
     return texts_of(documents, id_col, text_col).mapInArrow(cut, schema)
 
 
 class Encoder:
-    """Turns texts into their ids, one text after another, and the number of ids of each."""
+    """Turns texts into lists of ids."""
 
     def __init__(self, definition: str) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._forget()
+        self._words, self._ids = pa.array([], pa.string()), pa.array([], _ID_LISTS)
+        self._uses = np.empty(0, dtype=np.int64)
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, texts: pa.Array) -> pa.ListArray:
         """Hand every text to the tokenizer."""
-        ids, counts = [np.empty(0, dtype=np.uint32)], []
+        lists = [self._ids[:0]]
         for start in range(0, len(texts), _ENCODE_BATCH):
-            batch = texts[start : start + _ENCODE_BATCH].to_pylist()
-            lists = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(batch, add_special_tokens=False)]
-            ids.append(np.fromiter(chain.from_iterable(lists), dtype=np.uint32))
-            counts += map(len, lists)
-        return np.concatenate(ids), np.array(counts, dtype=np.int64)
+            batch = texts[start : start + _ENCODE_BATCH].to_numpy(zero_copy_only=False).tolist()
+            encodings = self._tokenizer.encode_batch_fast(batch, add_special_tokens=False)
+            lists.append(pa.array([encoding.ids for encoding in encodings], _ID_LISTS))
+        return pa.concat_arrays(lists)
 
-    def encode_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def encode_by_word(self, texts: pa.Array) -> pa.ListArray:
         """Hand only unseen words to the tokenizer, and put the texts together from the ids of their words."""
         if self._words.nbytes + self._ids.nbytes > WORD_CACHE_BYTES:
-            self._forget()
-        split, n_known = pc.ascii_split_whitespace(texts.cast(pa.string())), len(self._words)
-        coded = pa.concat_arrays([self._words, split.flatten()]).dictionary_encode()
-        new_ids, new_counts = self.encode(coded.dictionary[n_known:])
+            self._forget_rare_words()
+        split, n_known = pc.ascii_split_whitespace(texts), len(self._words)
+        coded = pa.concat_arrays([self._words, split.flatten().cast(pa.string())]).dictionary_encode()
+        codes = coded.indices[n_known:].to_numpy()
         self._words = coded.dictionary
-        self._ids, self._counts = np.concatenate([self._ids, new_ids]), np.concatenate([self._counts, new_counts])
+        self._ids = pa.concat_arrays([self._ids, self.encode(self._words[n_known:])])
+        self._uses = np.pad(self._uses, (0, len(self._ids) - n_known)) + np.bincount(codes, minlength=len(self._ids))
 
-        codes = coded.indices[n_known:].to_numpy()
-        counts = self._counts[codes]
-        ids = self._ids[ranges(offsets_of(self._counts)[codes], counts)]
-        return ids, np.diff(offsets_of(counts)[offsets_of(split.value_lengths().to_numpy())])
+        per_word = self._ids.take(codes)
+        return pa.ListArray.from_arrays(per_word.offsets.take(split.offsets), per_word.values)
 
-    def _forget(self) -> None:
-        self._words = pa.array([], pa.string())
-        self._ids, self._counts = self.encode(self._words)
+    def _forget_rare_words(self) -> None:
+        kept = np.argsort(self._uses)[len(self._uses) // 2 + 1 :]
+        self._words, self._ids, self._uses = self._words.take(kept), self._ids.take(kept), self._uses[kept]
 
 
 @lru_cache(maxsize=1)
 def _encoder(definition: str) -> Encoder:
+    """The worker's encoder. It runs on one thread, since Spark already gives every core a task."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return Encoder(definition)

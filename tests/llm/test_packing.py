@@ -44,15 +44,15 @@ def one_by_one(histogram: np.ndarray) -> int:
 @settings(deadline=None)
 @given(texts=st.lists(st.lists(st.sampled_from(AWKWARD)).map("".join) | st.text(), min_size=1))
 def test_word_by_word_gives_the_ids_of_the_whole_text(tokenizer, encoder, texts):
-    ids, counts = encoder.encode_by_word(pa.array(["skipped text", *texts])[1:])
     expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
-    assert [part.tolist() for part in np.split(ids, np.cumsum(counts)[:-1])] == expected
+    assert encoder.encode_by_word(pa.array(["skipped text", *texts])[1:]).to_pylist() == expected
+    assert encoder.encode(pa.array(texts)).to_pylist() == expected
 
 
-def test_a_full_word_cache_starts_afresh(tokenizer, encoder, monkeypatch):
+def test_a_full_word_cache_still_gives_the_right_ids(tokenizer, encoder, monkeypatch):
     monkeypatch.setattr(tokens, "WORD_CACHE_BYTES", 1)
     for text in ("one two", "three two"):
-        assert encoder.encode_by_word(pa.array([text]))[0].tolist() == tokenizer.encode(text).ids
+        assert encoder.encode_by_word(pa.array([text]))[0].as_py() == tokenizer.encode(text).ids
 
 
 def test_all_exact_patterns_are_listed():
