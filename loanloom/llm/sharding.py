@@ -3,7 +3,7 @@
 Every node is split along its widest dimension at the weighted median, until each leaf has the target size.
 A node with an odd number of leaves to fill is split at the matching weighted quantile instead. All nodes
 of a level are split together, and each median is found exactly by histograms that close in on it, so
-rows are neither sorted nor shuffled and only one row per node is ever collected.
+rows are neither sorted nor shuffled while the tree grows.
 """
 
 import json
@@ -18,7 +18,9 @@ from loanloom.functions.sql import named, to_column
 from loanloom.llm.frames import attach, number_within
 from loanloom.staging import Scratch, store
 
-HISTOGRAM_BINS = 4_096
+# The bins that the nodes of a level share in one pass, and the fewest that a node gets. They bound what is collected.
+HISTOGRAM_BINS = 16_384
+MIN_NODE_BINS = 16
 
 # A median may fall inside a group only if that weighs more than this share of a shard and would spoil the balance.
 MAX_GROUP_SHARE = 0.05
@@ -133,22 +135,22 @@ def _weighted_medians(points: DataFrame, axes: Sequence[str], searches: Mapping[
     """Per node, the last position of the left part whose weight is nearest to the wanted one."""
     cuts = {}
     while searches:
-        positioned = _positioned(points, axes, searches, "axis int, low long, high long, wanted long")
-        in_range = positioned.where("position BETWEEN plan.low AND plan.high")
-        bin_number = F.expr(f"(position - plan.low) div ((plan.high - plan.low) div {HISTOGRAM_BINS} + 1)")
-        bins = in_range.groupBy("node", "plan.wanted", bin_number.alias("bin")).agg(
-            *named(weight="sum(weight)", low="min(position)", high="max(position)")
-        )
-        before = F.sum("weight").over(Window.partitionBy("node").orderBy("bin")) - F.col("weight")
-        reached = bins.withColumn("wanted", F.col("wanted") - before).where("wanted <= weight")
-        crossing = reached.groupBy("node").agg(F.min(F.struct("low", "high", "wanted", "weight")))
-
-        narrowed = {}
-        for node, (low, high, wanted, weight) in crossing.collect():
-            if low == high:
-                cuts[node] = low if 2 * wanted >= weight else low - 1
+        positioned = _positioned(points, axes, searches, "axis int, low long, high long")
+        n_bins = max(MIN_NODE_BINS, HISTOGRAM_BINS // len(searches))
+        bin_number = F.expr(f"(position - plan.low) div ((plan.high - plan.low) div {n_bins} + 1)").alias("bin")
+        bins = positioned.where("position BETWEEN plan.low AND plan.high").groupBy("node", bin_number)
+        histogram = bins.agg(*named(low="min(position)", high="max(position)", weight="sum(weight)")).drop("bin")
+
+        narrowed, left = {}, {node: search["wanted"] for node, search in searches.items()}
+        for node, low, high, weight in sorted(histogram.collect()):
+            if node not in left:
+                continue
+            if left[node] > weight:
+                left[node] -= weight
+            elif low == high:
+                cuts[node] = low if 2 * left.pop(node) >= weight else low - 1
             else:
-                narrowed[node] = searches[node] | dict(low=low, high=high, wanted=wanted)
+                narrowed[node] = searches[node] | dict(low=low, high=high, wanted=left.pop(node))
         searches = narrowed
     return cuts
 
