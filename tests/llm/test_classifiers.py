@@ -80,16 +80,18 @@ def test_quality_carries_over_to_unseen_words_whatever_the_partitioning(frame):
     assert all(0 <= score <= 1 for score in odd) and odd[:3] == [pytest.approx(sigmoid(model.weights[0]))] * 3
 
 
-def test_toxicity_finds_words_and_pairs_and_is_not_misled_by_copies(frame, without_broadcasts):
+def test_toxicity_finds_words_stems_and_pairs_and_is_not_misled_by_copies(frame, without_broadcasts):
     draw = random.Random(2)
     examples = [(prose(draw, "go w1x", "w2x away"), 0) for _ in range(200)]
     examples += [(prose(draw, "Grumpkin,"), 1) for _ in range(25)] + [(prose(draw, "go away"), 1) for _ in range(25)]
+    examples += [(prose(draw, f"snarfle{n}"), 1) for n in range(25)]
     examples += [(prose(draw, "grumpkin", "teapot"), 1)] * 40 + [(None, 1), ("?", 0), ("unlabelled", None)]
     model = train_toxicity_model(*corpus(frame, examples, "toxic"))
 
-    texts = [prose(draw, "grumpkins!"), prose(draw, "go away"), prose(draw, "away go"), prose(draw, "teapot")]
+    texts = [prose(draw, "grumpkin!"), prose(draw, "go away"), prose(draw, "away go"), prose(draw, "teapot")]
     word, pair, reversed_pair, copied_word, *odd = scores_of(frame, model, texts + ODD_TEXTS)
     assert min(word, pair) > 0.7 and max(reversed_pair, copied_word, *odd) < 0.1 and odd[:3] == [0, 0, 0]
+    assert scores_of(frame, model, [prose(draw, "snarfled")])[0] > 0.7
     once, tenfold = model.log_ratios(pa.array([f"w1x {texts[0]} " * times for times in (1, 10)]))
     assert once == pytest.approx(tenfold, abs=0.005)
     size = model.vocabulary.n_symbols
