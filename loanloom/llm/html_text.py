@@ -10,6 +10,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
+from enum import IntEnum
 from itertools import groupby
 from typing import NamedTuple
 
@@ -21,23 +22,27 @@ from loanloom.functions.sql import to_column
 from loanloom.llm.frames import share_code
 
 # Elements by their part in a page. Any other element is inline and neither ends a line nor hides text.
-_CONTAINERS = frozenset("article aside body dialog div fieldset footer form header main menu nav section table".split())
+_CONTAINERS = frozenset(
+    "article aside body dialog div fieldset footer form header main menu nav section table td".split()
+)
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _BLOCKS = _CONTAINERS | _HEADINGS | frozenset(
-    "address blockquote br caption center dd details dl dt figcaption figure hr li ol p pre summary td th tr ul".split()
+    "address blockquote br caption center dd details dl dt figcaption figure hr li ol p pre summary th tr ul".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _CLOSED_BY_SIBLING = frozenset("a dd dt li option td th tr".split())
-_FURNITURE = frozenset("aside audio button canvas dialog footer form menu nav object select svg template video".split())
+_FURNITURE = frozenset("aside audio button canvas dialog footer menu nav object select svg template video".split())
 
-# Words in a class, id or role that mark page furniture, the head of a page, and the article.
+# Words in a class, id or role that mark page furniture, the head of a page, its content, and an article.
 _FURNITURE_WORDS = frozenset(
-    "ad ads adsbygoogle advert advertisement advertising adverts alert alertdialog breadcrumb breadcrumbs comment "
-    "commentlist comments complementary consent contentinfo cookie cookies copyright dialog disclaimer disqus foot "
-    "footer gdpr login menu modal nav navbar navigation newsletter notice pager pagination popup promo related "
-    "replies reply respond share sharing side sidebar signup social sponsor sponsored subscribe toolbar widget".split()
+    "ad ads adsbygoogle advert advertisement advertising adverts alert alertdialog aside banner breadcrumb breadcrumbs "
+    "comment commentlist comments complementary consent contentinfo cookie cookies copyright dialog disclaimer "
+    "discussion disqus feedback foot footer gdpr login menu modal nav navbar navigation newsletter notice overlay "
+    "pager pagination popup promo promotion recommended related replies reply respond responses share sharing side "
+    "sidebar signup social sponsor sponsored subscribe toolbar trending widget".split()
 )
-_HEAD_WORDS = frozenset("banner header masthead topbar".split())
+_HEAD_WORDS = frozenset("header masthead topbar".split())
+_CONTENT_WORDS = frozenset("content main".split())
 _ARTICLE_WORDS = frozenset("article entry post story".split())
 
 # A stretch of no more blocks than this may be just the head of an article whose body follows.
@@ -72,12 +77,16 @@ class LineBlockRule:
 
 
 class Line(NamedTuple):
-    """A block of text, how many characters it counts for, and the number of its article element (0: none)."""
+    """A block of text, how many characters it counts for, and the number of its article element (0: none).
+
+    ``under_title`` is set for all text in a container that opens with a title.
+    """
 
     text: str = ""
     weight: int = 0
     article: int = 0
     is_title: bool = False
+    under_title: bool = False
 
 
 def extract_main_text(
@@ -114,6 +123,8 @@ def content_stretches(lines: Sequence[Line], rule: LineBlockRule) -> list[Sequen
     marked = [stretch for stretch in found if stretch.articles]
     titled = [stretch for stretch in found if stretch.has_title]
     complete = [stretch for stretch in titled if stretch.articles or stretch.n_blocks > _TITLE_AND_LEAD]
+    if complete:
+        complete = sorted({*complete, *(stretch for stretch in found if stretch.under_title)})
     rivals = complete or marked or found[found.index(titled[0]) if titled else 0 :]
     surge = min(rule.surge_chars, max(stretch.peak for stretch in rivals))
     surging = [stretch for stretch in rivals if stretch.peak >= surge]
@@ -133,6 +144,7 @@ class _Stretch(NamedTuple):
     n_blocks: int
     articles: frozenset[int]
     has_title: bool
+    under_title: bool
 
 
 def _stretches(lines: Sequence[Line], window: int) -> Iterator[_Stretch]:
@@ -144,10 +156,9 @@ def _stretches(lines: Sequence[Line], window: int) -> Iterator[_Stretch]:
         heights = list(run)
         if has_text:
             end = start + len(heights) - (window - 1)
-            articles = frozenset(line.article for line in lines[start:end]) - {0}
-            has_title = any(line.is_title for line in lines[start:end])
-            own = weights[start:end]
-            yield _Stretch(start, end, max(heights), sum(own), sum(map(bool, own)), articles, has_title)
+            _, own, articles, titles, under_title = zip(*lines[start:end])
+            size = (max(heights), sum(own), sum(map(bool, own)))
+            yield _Stretch(start, end, *size, frozenset(articles) - {0}, any(titles), any(under_title))
         start += len(heights)
 
 
@@ -166,12 +177,19 @@ def strip_markup(markup: str, gap_lines: int) -> list[Line]:
     return stripper.lines
 
 
+class _Furniture(IntEnum):
+    """Some sites wrap the whole page in a form, or in a layout named after its sidebar, so those are not certain."""
+
+    NO = 0
+    LIKELY = 1
+    CERTAIN = 2
+
+
 class _Element(NamedTuple):
     """An open element, with what holds for the text inside it."""
 
     tag: str = ""
-    furniture: bool = False
-    hidden: bool = False
+    furniture: _Furniture = _Furniture.NO
     link: bool = False
     heading: str = ""
     in_content: bool = False
@@ -190,10 +208,11 @@ class _Stripper:
     _link_chars: int = 0
     _articles: int = 0
     _title_depth: int = 0
+    _title_seen: bool = False
 
     def text(self, piece: str) -> None:
         inside = self._open[-1]
-        if piece and not (inside.furniture or inside.hidden):
+        if piece and not inside.furniture:
             decoded = html.unescape(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", piece))
             self._pieces.append(decoded)
             self._link_chars += len(decoded.strip()) if inside.link else 0
@@ -207,6 +226,8 @@ class _Stripper:
             self.close(tag)
         if tag in _VOID or (tag not in _BLOCKS and tag != "a" and attributes.endswith("/")):
             return
+        if tag in ("main", "h1") and self._open[-1].furniture is _Furniture.LIKELY and not self._title_seen:
+            self._open = [wrapper._replace(furniture=_Furniture.NO) for wrapper in self._open]
         element = self._describe(tag, attributes, self._open[-1])
         self._separate(element, self._open[-1])
         self._open.append(element)
@@ -228,7 +249,9 @@ class _Stripper:
         if text:
             is_prose = inside.heading or (inside.tag == "p" and inside.article)
             mostly_links = 2 * self._link_chars > len(text) and not is_prose
-            self.lines.append(Line(text, 0 if mostly_links else len(text), inside.article, inside.heading == "h1"))
+            weight = 0 if mostly_links else len(text)
+            self._title_seen |= inside.heading == "h1"
+            self.lines.append(Line(text, weight, inside.article, inside.heading == "h1", self._title_depth > 0))
         self._pieces, self._link_chars = [], 0
 
     def _separate(self, element: _Element, parent: _Element) -> None:
@@ -236,7 +259,7 @@ class _Stripper:
 
         A container leaves one. An article leaves a whole window, and so does a container that opens with the title.
         """
-        if element.furniture or element.hidden or parent.article:
+        if element.furniture or parent.article:
             return
         opens_container = element.tag == "h1" and self.lines[-1:] == [Line()]
         closes_titled = len(self._open) < self._title_depth
@@ -249,23 +272,22 @@ class _Stripper:
 
     def _describe(self, tag: str, attributes: str, parent: _Element) -> _Element:
         words, hidden = _read_attributes("" if tag in ("html", "body") else attributes)
-        is_main = tag == "main" or "main" in words
+        is_content = tag == "main" or bool(words & _CONTENT_WORDS)
         is_head = tag == "header" or bool(words & _HEAD_WORDS)
         named_article = tag in _CONTAINERS and bool(words & _ARTICLE_WORDS)
-        is_page_head = is_head and not (parent.in_content or named_article)
-        furniture = tag in _FURNITURE or bool(words & _FURNITURE_WORDS) or is_page_head
-        # Some sites wrap the whole page in a form, or in a layout that is named after its sidebar.
-        wrapped = tag == "main" or (tag == "article" and self._open_tags["form"] > 0)
-        furniture = (furniture and tag != "main") or (parent.furniture and not wrapped)
+        furniture = _Furniture.NO
+        if hidden or tag in _FURNITURE or (is_head and not (parent.in_content or named_article or tag in _HEADINGS)):
+            furniture = _Furniture.CERTAIN
+        elif tag == "form" or (words & _FURNITURE_WORDS and tag != "main"):
+            furniture = _Furniture.LIKELY
         starts_article = (tag == "article" or (named_article and not is_head)) and not parent.article
         self._articles += starts_article
         return _Element(
             tag,
-            furniture,
-            hidden or parent.hidden,
+            max(furniture, parent.furniture),
             tag == "a" or (parent.link and tag != "p"),
             tag if tag in _HEADINGS else parent.heading,
-            parent.in_content or is_main or starts_article,
+            parent.in_content or is_content or starts_article,
             self._articles if starts_article else parent.article,
         )
 

@@ -24,15 +24,17 @@ LAYOUTS = {
     ),
     "named": (
         f"<div id=cookieBanner>{OTHER}</div><div class='page has-sidebar'><div class=content>{BODY}</div>"
-        f"<div class=sidebar><p>{OTHER}</div></div><div id='comments'>{f'<p>{OTHER}</p>' * 9}</div>"
+        f"<div class=sidebar><p>{OTHER}</div></div><div id='comments'><h1>Replies</h1>{f'<p>{OTHER}</p>' * 9}</div>"
     ),
     "unnamed": f"<div><div>{LINKS}</div></div><div><div>{BODY}</div></div><div><div>All rights reserved.</div></div>",
     "flat": f"<div>Welcome</div><div>{LINKS}</div><div>{BODY}</div><div>All rights reserved.</div>",
     "notice": f"<div>{OTHER}</div><div>{BODY}</div><div><p>{OTHER}</p><p>{OTHER}</p></div>",
     "split": f"<div>{OTHER}</div><div>" + BODY.replace("</h1>", "</h1></div><div>") + "</div>",
-    "table": f"<table><tr><td>{LINKS}</td><td>{BODY}</td></tr></table><form><p>{OTHER}<input></form>",
+    "table": f"<table><tr><td>{LINKS}</td><td>{BODY}</td><td>{OTHER}</td></tr></table><form><p>{OTHER}<input></form>",
     "teasers": f"<main><article>{BODY}</article><article><h2>Next</h2><p>{OTHER}</p></article></main>",
     "adverts": "<article>" + BODY.replace("<ul>", f"<div class=ad><div>{OTHER}</div></div><ul>") + "</article>",
+    "misnamed": f"<div class='sidebar-left'><div class=sidebar>{OTHER}</div><article>{BODY}</article></div>",
+    "sections": "<div>" + BODY.replace("<ul>", "<div><div><div><ul>") + f"</div></div></div></div><div>{OTHER}</div>",
     "wrapped": f"<form id=page><div class=layout-sidebar><main>{BODY}</main></div></form>",
     "headed": (
         "<article>" + BODY.replace("<h1>Flood</h1>", "<header><h1><a href=/>Flood</a></h1></header>") + "</article>"
