@@ -23,6 +23,9 @@ from loanloom.staging import Scratch
 # Each word gives four features, so texts are taken in smaller chunks than usual.
 _CHUNK_BYTES = 1 << 19
 
+# Changes are added up as whole multiples of this, so the sum is the same in whatever order the shards arrive.
+_STATE_UNIT = 2.0**-30
+
 # For the shape of a word, letters and digits stand for their kind and punctuation stands for itself.
 _BYTE_KINDS = np.frombuffer(
     bytes.maketrans(
@@ -130,17 +133,16 @@ def _epoch(examples: DataFrame, n_shards: int, state: np.ndarray, settings: Ftrl
         for offsets, features, values in _sparse_rows(shard["text"].combine_chunks(), learned.shape[1]):
             for row in map(slice, offsets[:-1], offsets[1:]):
                 ftrl_update(learned, features[row], values[row], next(labels), settings)
-        change = learned - start.value
+        change = np.rint((learned - start.value) / _STATE_UNIT).astype(np.int64)
         touched = np.flatnonzero(change.any(axis=0))
         return pa.table({"feature": touched, "z": change[0, touched], "n": change[1, touched]})
 
     shards = examples.groupBy(F.pmod("turn", F.lit(n_shards)))
-    changes = shards.applyInArrow(learn, "feature long, z double, n double").groupBy("feature")
-    # Decimal sums are the same in whatever order the shards arrive.
-    sums = changes.agg(*[F.sum(F.col(name).cast("decimal(18, 9)")).cast("double").alias(name) for name in "zn"])
-    total, mixed = sums.toArrow(), state.copy()
+    changes = shards.applyInArrow(learn, "feature long, z long, n long").groupBy("feature")
+    total, mixed = changes.sum("z", "n").toArrow(), state.copy()
     start.unpersist()
-    mixed[:, total["feature"].to_numpy()] += np.stack([total["z"].to_numpy(), total["n"].to_numpy()]) / n_shards
+    features, *sums = (column.to_numpy() for column in total.columns)
+    mixed[:, features] += np.stack(sums) * (_STATE_UNIT / n_shards)
     return mixed
 
 
