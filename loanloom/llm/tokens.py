@@ -76,7 +76,6 @@ def cut_into_pieces(
             if with_ids:
                 columns["ids"] = pa.ListArray.from_arrays(edges, ids.astype(np.int32))
             yield pa.record_batch(columns)
-            pa.default_memory_pool().release_unused()
 
     schema = "doc_id long, piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * with_ids
     return texts_of(documents, id_col, text_col).mapInArrow(cut, schema)

@@ -60,8 +60,11 @@ def text_chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[sli
 
 
 def row_chunks(batches: Iterator[pa.RecordBatch], chunk_bytes: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
-    """The batches, cut by the size of their ``text`` column."""
-    return (batch[rows] for batch in batches for rows in text_chunks(batch["text"], chunk_bytes))
+    """The batches, cut by the size of their ``text`` column. Memory that a chunk freed goes back to the system."""
+    for batch in batches:
+        for rows in text_chunks(batch["text"], chunk_bytes):
+            yield batch[rows]
+            pa.default_memory_pool().release_unused()
 
 
 @dataclass(frozen=True)
