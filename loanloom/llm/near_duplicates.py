@@ -59,6 +59,9 @@ def link_documents(
         isolated = _isolated_documents(texts, members, rule)
         suspects = scratch.store(leaders.selectExpr("node AS doc_id").join(isolated, "doc_id", "left_anti"))
         sets = scratch.store(_shingle_sets(attach(texts, suspects, ["doc_id"], "left_semi"), rule))
+        # Only repeated rows give a node its set twice, and each repeat would be verified again.
+        if sets.count() > suspects.count():
+            sets = scratch.store(sets.distinct())
         roots = _connect(sets, scratch.store(_signatures(sets, rule)), rule, scratch)
 
         node = "IF(doc_id IS NULL, NULL, nvl(node, doc_id)) AS node"
