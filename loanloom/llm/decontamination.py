@@ -64,7 +64,9 @@ def drop_contaminated(
     """``documents`` with all its columns, without the rows in which ``find_contamination`` finds a window."""
     texts = texts_of(documents, id_col, text_col).withColumn("text_hash", F.xxhash64("text"))
     text_hash = unused_name(documents, "text_hash")
-    leaking = _leaks(texts, benchmark, window_words).select(*_DOCUMENT).toDF(id_col, text_hash)
+    # Without their ids, the many items that share a template match a document only once.
+    nameless = benchmark.selectExpr("bigint(NULL) AS item_id", "text")
+    leaking = _leaks(texts, nameless, window_words).select(*_DOCUMENT).toDF(id_col, text_hash)
     hashed = documents.withColumn(text_hash, F.xxhash64(quoted(text_col)))
     return attach(hashed, leaking, [id_col, text_hash], "left_anti").drop(text_hash)
 
@@ -119,24 +121,10 @@ def _leaks(texts: DataFrame, benchmark: DataFrame, window_words: int) -> DataFra
     if window_words < 1:
         raise ValueError("window_words must be positive")
     with Scratch(texts.sparkSession, "winnowing") as scratch:
-        worded = benchmark.select("item_id", words_of(F.col("text")).alias("words")).where("size(words) > 0")
-        items = scratch.store(worded.withColumn("width", F.least(F.size("words"), F.lit(window_words))))
-        lengths = {window_words, *(row.width for row in items.select("width").distinct().collect())}
-        searches = {length: _search_for(length, window_words) for length in sorted(lengths)}
-
-        def item_runs(length: int, width: int, k: int) -> Column:
-            leading = F.slice("words", 1, F.size("words") - length + width)
-            runs = bind(leading, lambda words: winnow(words, width, k))
-            widened = F.transform(runs, lambda run: run.withField("width", F.lit(length)))
-            return F.when(F.col("width") == length, widened)
-
-        items = items.withColumn("runs", F.coalesce(*[item_runs(n, *search) for n, search in searches.items()]))
-        wanted = scratch.store(items.select(F.inline_outer("runs")).select("fingerprint", "width").distinct())
-        windows = items.select("item_id", F.inline(_extend(F.col("words"), F.col("runs"))))
-        windows = scratch.store(windows.select("passage", "item_id").distinct())
+        searches, wanted, windows = _index_benchmark(benchmark, window_words, scratch)
 
         def document_runs(words: Column) -> Column:
-            return F.concat(*[winnow(words, *search) for search in sorted(set(searches.values()))])
+            return F.concat(*[winnow(words, *search) for search in searches])
 
         fingerprints = texts.select(*_DOCUMENT, F.inline(bind(words_of(F.col("text")), document_runs)))
         hits = attach(fingerprints, wanted, ["fingerprint"], "inner")
@@ -152,6 +140,26 @@ def _leaks(texts: DataFrame, benchmark: DataFrame, window_words: int) -> DataFra
         return store(leaks, "leaks")
 
 
+def _index_benchmark(
+    benchmark: DataFrame, window_words: int, scratch: Scratch
+) -> tuple[list[tuple[int, int]], DataFrame, DataFrame]:
+    """The searches that the items call for, each ``fingerprint`` with its window ``width``, and each ``passage``."""
+    worded = benchmark.select("item_id", words_of(F.col("text")).alias("words")).where("size(words) > 0")
+    items = scratch.store(worded.withColumn("width", F.least(F.size("words"), F.lit(window_words))))
+    lengths = {window_words, *(row.width for row in items.select("width").distinct().collect())}
+    searches = {length: _search_for(length, window_words) for length in sorted(lengths)}
+
+    def item_runs(length: int, width: int, k: int) -> Column:
+        leading = F.slice("words", 1, F.size("words") - length + width)
+        runs = bind(leading, lambda words: winnow(words, width, k))
+        return F.when(F.col("width") == length, F.transform(runs, lambda run: run.withField("width", F.lit(length))))
+
+    items = items.withColumn("runs", F.coalesce(*[item_runs(length, *search) for length, search in searches.items()]))
+    wanted = items.select(F.inline_outer("runs")).select("fingerprint", "width")
+    windows = items.select("item_id", F.inline(_extend(F.col("words"), F.col("runs")))).select("passage", "item_id")
+    return sorted(set(searches.values())), scratch.store(wanted.distinct()), scratch.store(windows.distinct())
+
+
 def _search_for(length: int, window_words: int) -> tuple[int, int]:
     """The window width and k-gram size through which passages of ``length`` words are found.
 
