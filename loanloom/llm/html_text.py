@@ -94,7 +94,8 @@ def extract_main_text(
 ) -> DataFrame:
     """``pages`` with the ``main_text`` of each row as ``text_col``, which replaces a column of that name.
 
-    Every row is handled on its own, with no shuffle. Null or empty markup gives an empty text.
+    Every row is handled on its own, with no shuffle. Null or empty markup gives an empty text, and bytes that
+    are not UTF-8 become the replacement character.
     """
     share_code(pages.sparkSession)
 
@@ -102,7 +103,7 @@ def extract_main_text(
     def page_text(markup: pa.Array) -> pa.Array:
         return pa.array((main_text(page.as_py() or "", rule) for page in markup), pa.string())
 
-    return pages.withColumn(text_col, page_text(to_column(html_col).cast("string")))
+    return pages.withColumn(text_col, page_text(F.make_valid_utf8(to_column(html_col).cast("string"))))
 
 
 def main_text(markup: str, rule: LineBlockRule = LineBlockRule()) -> str:

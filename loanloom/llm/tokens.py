@@ -11,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from loanloom.llm.frames import share, texts_of
@@ -52,6 +53,7 @@ def cut_into_pieces(
 
     A document is its token ids and the end id, so a null or empty text is one piece of length 1. Only documents
     longer than ``capacity`` are cut. The checksum is over the ids as little-endian unsigned 32-bit numbers.
+    Bytes that are not UTF-8 count as the replacement character.
     """
     definition = share(documents.sparkSession, Path(tokenization.path).read_text(encoding="utf-8"))
 
@@ -78,7 +80,7 @@ def cut_into_pieces(
             yield pa.record_batch(columns)
 
     schema = "doc_id long, piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * with_ids
-    return texts_of(documents, id_col, text_col).mapInArrow(cut, schema)
+    return texts_of(documents, id_col, text_col).withColumn("text", F.make_valid_utf8("text")).mapInArrow(cut, schema)
 
 
 class Encoder:

@@ -85,6 +85,7 @@ def test_every_row_is_kept_and_a_long_page_stays_whole(frame):
     texts = [row.text for row in extract_main_text(frame(rows, schema)).collect()]
     assert texts == ["", "", "", "\n".join([LONG] * 20_000)]
     assert extract_main_text(frame([], schema)).collect() == []
+    assert extract_main_text(frame([(b"<p>caf\xe9</p>",)], "html binary")).first().text == "caf\ufffd"
 
 
 def test_the_sample_pages_give_their_article_elements(spark, small_tables):

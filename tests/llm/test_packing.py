@@ -17,7 +17,7 @@ from loanloom.llm import tokens
 from loanloom.llm.packing import assemble_sequences, pack_documents
 from loanloom.llm.packing_plan import best_fit, fit_repeats, full_patterns, plan_sequences
 from loanloom.llm.queries import word_tokenization
-from loanloom.llm.tokens import Encoder
+from loanloom.llm.tokens import Encoder, cut_into_pieces
 
 SCHEMA = "doc_id long, text string"
 AWKWARD = [*" \t\n\x0b\x1c\xa0́aΣİ7字😀'.<|", "'s", "Word", "<|endoftext|>"]
@@ -55,6 +55,12 @@ def test_a_full_word_cache_still_gives_the_right_ids(tokenizer, encoder, monkeyp
         assert encoder.encode_by_word(pa.array([text]))[0].as_py() == tokenizer.encode(text).ids
 
 
+def test_bytes_that_are_not_utf8_count_as_the_replacement_character(frame):
+    table = frame([(1, b"caf\xe9"), (1, "caf\ufffd".encode())], "doc_id long, text binary")
+    broken, mended = cut_into_pieces(table, word_tokenization(), 32).collect()
+    assert broken == mended
+
+
 def test_all_exact_patterns_are_listed():
     lengths = [2, 3, 4, 6, 7, 9, 12]
     expected = {parts[::-1] for parts in combinations_with_replacement([0, *lengths], 3) if sum(parts) == 12}
