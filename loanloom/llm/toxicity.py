@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanloom.functions.sql import ColumnOrName, named
-from loanloom.llm.frames import attach, known_labels, share, texts_of
+from loanloom.llm.frames import attach, known_labels, share, share_code, texts_of
 from loanloom.llm.logistic import fit_platt
 from loanloom.llm.words import NON_WORD, Words, chain, look_up, mix, row_chunks, text_chunks
 from loanloom.staging import Scratch
@@ -133,6 +133,7 @@ def train_toxicity_model(
     Null labels, null ids and texts without words are ignored; repeated rows and copies count once. With
     no examples, every text that has words scores 0.5.
     """
+    share_code(documents.sparkSession)
     with Scratch(documents.sparkSession, "toxicity") as scratch:
         marks = scratch.store(known_labels(labels, label_col, id_col))
         examples = _one_per_family(attach(texts_of(documents, id_col, text_col), marks, ["doc_id"], "inner"), scratch)
