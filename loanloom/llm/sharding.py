@@ -25,6 +25,8 @@ MIN_NODE_BINS = 16
 # A median may fall inside a group only if that weighs more than this share of a shard and would spoil the balance.
 MAX_GROUP_SHARE = 0.05
 
+ROWS_PER_FILE = 100_000
+
 # A position along a dimension is the coordinate in its upper bits and a hash that breaks ties in the lower ones.
 _GRID = 1 << 30
 _HEAVY_GROUP_TIES = 1 << 20
@@ -48,13 +50,13 @@ def assign_shards(
     Rows that are equal in ``group_col`` share one point and so one shard, up to ``MAX_GROUP_SHARE``.
 
     A null or non-finite coordinate counts as the lowest, a null or negative weight as 0, and a null group as
-    none. Ties are split by a hash of the id; repeated rows share a shard and get a slot each. With fewer rows
-    than shards, some shards stay empty.
+    none. Ties are split by a hash of the id, weight, group and coordinates; rows that are equal in all of these
+    share a shard and get a slot each. With fewer rows than shards, some shards stay empty.
     """
     if (n_shards is None) == (target_bytes is None) or (n_shards or target_bytes or 0) < 1 or not dimensions:
         raise ValueError("give some dimensions, and a positive value for either n_shards or target_bytes")
-    row_hash = F.xxhash64(to_column(id_col))
     group = to_column(group_col) if group_col else F.lit(None)
+    row_hash = F.xxhash64(group, *map(to_column, (id_col, weight_col, *dimensions)))
     with Scratch(rows.sparkSession, "kd-tree") as scratch:
         measured = scratch.store(
             rows.select(
@@ -76,6 +78,18 @@ def assign_shards(
     return numbered.select(*[F.col("row")[name].alias(name) for name in kept], F.col("node").alias("shard"), "slot")
 
 
+def write_shards(sharded: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE) -> None:
+    """Write rows with a ``shard`` and a ``slot`` as Parquet into a new folder, with a folder ``shard=N`` per shard.
+
+    Each file holds ``rows_per_file`` consecutive slots in order, so many tasks write a large shard side by side.
+    An empty shard gets no folder.
+    """
+    if rows_per_file < 1:
+        raise ValueError("rows_per_file must be positive")
+    runs = sharded.repartition("shard", F.expr(f"slot div {rows_per_file}")).sortWithinPartitions("shard", "slot")
+    runs.write.option("maxRecordsPerFile", rows_per_file).parquet(path, partitionBy="shard")
+
+
 def _coordinate(rows: DataFrame, name: str) -> Column:
     if isinstance(rows.schema[name].dataType, T.NumericType):
         number = to_column(name).cast("double")

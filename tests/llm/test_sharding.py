@@ -5,10 +5,11 @@ import random
 import zlib
 from collections import Counter, defaultdict
 
+import pyarrow.parquet as pq
 import pytest
 
 from loanloom.llm.queries import document_shards
-from loanloom.llm.sharding import assign_shards
+from loanloom.llm.sharding import assign_shards, write_shards
 from tests.support import run_sql
 
 
@@ -42,6 +43,22 @@ def test_a_hot_point_is_split_and_small_groups_are_not(frame, without_broadcasts
     assert spread.pop("copy") > 1 and set(spread.values()) == {1}
 
 
+def test_rows_without_an_id_do_not_pile_up_in_one_shard(frame):
+    table = frame([(None, "hot", 1_000 + n) for n in range(400)], "id long, source string, weight long")
+    shards = by_shard(assign_shards(table, ["source"], "weight", "id", n_shards=4).collect())
+    sizes = [sum(row.weight for row in shards[shard]) for shard in range(4)]
+    assert sizes == pytest.approx([sum(sizes) / 4] * 4, rel=0.02)
+
+
+def test_each_written_file_holds_one_run_of_slots(frame, tmp_path):
+    rows = [(f"{shard}/{slot}", shard, slot) for shard, size in ((0, 95), (2, 7)) for slot in range(size)]
+    shuffled = random.Random(0).sample(rows, len(rows))
+    write_shards(frame(shuffled, "text string, shard int, slot long"), str(tmp_path / "out"), rows_per_file=10)
+    for shard, size in ((0, 95), (1, 0), (2, 7)):
+        files = [pq.read_table(file)["slot"].to_pylist() for file in tmp_path.glob(f"out/shard={shard}/*.parquet")]
+        assert sorted(files) == [list(range(first, min(first + 10, size))) for first in range(0, size, 10)]
+
+
 def test_odd_rows_all_get_a_place(frame):
     schema = "id long, x double, bytes int, shard string"
     rows = [(1, math.nan, None), (1, math.nan, None), (None, None, -4)]
