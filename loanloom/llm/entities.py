@@ -26,10 +26,14 @@ TITLES = {
     "unknown": r"Dr\.?|Prof\.",
 }
 
+# The words that end the name of a street in an English address.
+STREET_TYPES = "Avenue Ave Boulevard Blvd Drive Lane Road Rd Street Terrace".split()
+
 # Latin, Greek and Cyrillic letters. Scripts written without spaces are left out, so an entity may touch them.
 _LETTERS = r"A-Za-zÀ-ÖØ-öø-ɏΆ-ӿ"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _START, _END = rf"(?<![{_LETTERS}\d])", rf"(?![{_LETTERS}\d])"
+_NAME = r"\p{Lu}\p{Ll}{1,30}+(?:-\p{Lu}\p{Ll}{1,30}+)?"
 
 # The form of each kind of entity. Where several fit, the first counts.
 FORMS = {
@@ -46,6 +50,7 @@ FORMS = {
         r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}"
         r"|\+\d{1,3}[ .-]?(?:\(\d{1,4}\) ?)?\d(?:[ .-]?\d){6,11}"
     ),
+    "street": rf"[1-9]\d{{0,4}}+ (?:{_NAME} ){{1,3}}(?:{'|'.join(STREET_TYPES)})",
     "secret": r"\p{XDigit}{32,128}+|A[KS]IA[A-Z\d]{16}|(?:gh[pousr]_|sk[_-]|xox[abp]-)(?=[\w-]{0,40}\d)[\w-]{20,200}+",
 }
 
@@ -58,7 +63,6 @@ _ASSIGNED_SECRET = (
     r"(?:(?<=[=\"'])|(?=[A-Za-z]{0,40}\d))[\w+/-]{8,200}+"
 )
 
-_NAME = r"\p{Lu}\p{Ll}{1,30}+(?:-\p{Lu}\p{Ll}{1,30}+)?"
 _ANY_TITLE = "|".join(TITLES.values())
 _ANY_GIVEN_NAME = "|".join(name for names in GIVEN_NAMES.values() for name in names)
 _PERSON = (

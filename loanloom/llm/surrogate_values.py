@@ -26,6 +26,10 @@ class Script:
     male_ending: str
     family_endings: str
 
+    @property
+    def syllables(self) -> list[str]:
+        return [consonant + vowel for consonant in self.consonants for vowel in self.vowels]
+
 
 # Family names keep these endings, which carry the gender in Slavic and Greek names.
 SCRIPTS = {
@@ -40,7 +44,8 @@ LISTED_NAME_ATTEMPTS = 2
 SAME_LENGTH_ATTEMPTS = 8
 
 _SEPARATED_KINDS = ("phone", "card", "national_id", "iban")
-_NATIONAL_DIGITS = 10
+# Country calling codes (ITU-T E.164): those of one digit, those of two, and all others have three.
+_COUNTRY_CODE = r"^\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
 _SECRET_PREFIX = "^(?:a[ks]ia|gh[pousr]_|sk[_-](?:live_|test_)?|xox[abp]-)"
 _SHA256_BLOCK_BYTES = 64
 
@@ -48,7 +53,7 @@ _SHA256_BLOCK_BYTES = 64
 def canonical_value(kind: Column, mention: Column) -> Column:
     """What all spellings of an entity share. A phone number is known without its country code."""
     compact = F.lower(F.regexp_replace(mention, r"[^\p{Alnum}]", ""))
-    national = F.when(kind == "phone", F.right(compact, F.lit(_NATIONAL_DIGITS)))
+    national = F.when(kind == "phone", F.regexp_replace(F.regexp_replace(mention, r"[^+\d]", ""), _COUNTRY_CODE, ""))
     return national.when(kind.isin(*_SEPARATED_KINDS), compact).otherwise(F.lower(mention))
 
 
@@ -67,6 +72,7 @@ def invent(kind: Column, value: Column, gender: Column, seed: Column, attempt: C
         "card": bind(_scramble(F.left(value, F.length(value) - 1), seed, kept_head=1), _with_luhn_digit),
         "iban": bind(_scramble(value, seed, kept_head=2), _with_iban_check),
         "ipv4": F.array_join(F.transform(F.split(value, r"\."), lambda part, at: _octet(part, seed, at)), "."),
+        "street": _street(value, seed),
         "secret": _scramble(value, seed, kept_head=F.length(F.regexp_extract(value, _SECRET_PREFIX, 0))),
     }
     invented = F.coalesce(_select(kind, by_kind), _scramble(value, seed))
@@ -92,7 +98,7 @@ def in_format_of(kind: Column, mention: Column, surrogate: Column) -> Column:
 
     country_code = F.left(signs(mention), F.length(signs(mention)) - F.length(canonical_value(kind, mention)))
     return (
-        F.when(kind == "name", F.initcap(surrogate))
+        F.when(kind.isin("name", "street"), F.initcap(surrogate))
         .when(kind.isin(*_SEPARATED_KINDS), bind(F.concat(country_code, surrogate), separated))
         .otherwise(_map_characters(surrogate, cased))
     )
@@ -135,6 +141,14 @@ def _octet(old: Column, seed: Column, at: Column) -> Column:
     return (low + _draw(seed, at, beyond - low)).cast("string")
 
 
+def _street(value: Column, seed: Column) -> Column:
+    """A house number with as many digits, an invented street name, and the same type of street."""
+    lowest = F.pow(10, F.length(F.substring_index(value, " ", 1)) - 1).cast("int")
+    number = (lowest + _draw(seed, "house", 9 * lowest)).cast("string")
+    name = F.concat(*[_pick(seed, place, SCRIPTS["latin"].syllables) for place in ("first", "middle", "last")])
+    return F.concat_ws(" ", number, name, F.substring_index(value, " ", -1))
+
+
 def _with_luhn_digit(digits: Column) -> Column:
     doubled = F.transform(F.split(F.reverse(digits), ""), lambda digit, at: digit.cast("int") * (2 - at % 2))
     total = F.aggregate(doubled, F.lit(0), lambda so_far, part: so_far + F.when(part > 9, part - 9).otherwise(part))
@@ -152,9 +166,8 @@ def _name(value: Column, gender: Column, seed: Column, attempt: Column) -> Colum
     """A given name of the same gender, or else a family name with the same ending. Later attempts are longer."""
 
     def in_script(name: str, script: Script) -> Column:
-        syllables = [consonant + vowel for consonant in script.consonants for vowel in script.vowels]
         places = F.sequence(F.lit(0), F.lit(1) + F.floor(attempt / 2))
-        stem = F.array_join(F.transform(places, lambda at: _pick(seed, at, syllables)), "")
+        stem = F.array_join(F.transform(places, lambda at: _pick(seed, at, script.syllables)), "")
         given = {}
         for sex, ending in (("female", script.female_ending), ("male", script.male_ending)):
             listed = F.lower(_pick(seed, "listed", GIVEN_NAMES[name, sex]))
