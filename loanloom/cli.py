@@ -9,7 +9,7 @@ import dataclasses
 import inspect
 from collections.abc import Callable, Sequence
 from enum import Enum
-from typing import Any, get_args, get_origin
+from typing import Any, NamedTuple, get_args, get_origin
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -81,20 +81,31 @@ COMMANDS = (
 )
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+class Program(NamedTuple):
+    """A command line with one command for each of its jobs."""
+
+    name: str
+    description: str
+    jobs: Sequence[Callable]
+
+
+CREDIT_JOBS = Program("loanloom", "Consumer credit-risk jobs on Spark.", COMMANDS)
+
+
+def main(argv: Sequence[str] | None = None, program: Program = CREDIT_JOBS) -> None:
     """Run one command. A stream runs until it has caught up or, given an interval, until it is stopped."""
-    job, arguments = parse_command(argv)
+    job, arguments = parse_command(argv, program)
     result = job(build_session(f"loanloom {job.__name__}"), **arguments)
     if isinstance(result, StreamingQuery):
         result.awaitTermination()
     print(f"{job.__name__} wrote {arguments['out_dir']}")
 
 
-def parse_command(argv: Sequence[str] | None) -> tuple[Callable, dict[str, Any]]:
+def parse_command(argv: Sequence[str] | None, program: Program = CREDIT_JOBS) -> tuple[Callable, dict[str, Any]]:
     """The job that a command line names, and its keyword arguments."""
-    parser = argparse.ArgumentParser(prog="loanloom", description="Consumer credit-risk jobs on Spark.")
+    parser = argparse.ArgumentParser(prog=program.name, description=program.description)
     commands = parser.add_subparsers(required=True, metavar="command")
-    for job in COMMANDS:
+    for job in program.jobs:
         doc = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(job.__name__.replace("_", "-"), help=doc.splitlines()[0], description=doc)
         command.set_defaults(job=job)
