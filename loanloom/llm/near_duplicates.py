@@ -1,16 +1,17 @@
-"""An exact Jaccard self-join on word shingles, reduced to groups of linked documents.
+"""An exact Jaccard self-join on word shingles, as all its links or as groups of linked documents.
 
 1. Documents with equal shingle sets become one set.
 2. A set with too many shingles that occur nowhere else can have no partner and is put aside.
 3. The other sets get token-combination signatures, from exact shingle frequencies.
-4. Sets that share a signature are verified, unless they are already known to be connected. A large group
-   of near copies is therefore joined through a few anchors instead of through all its pairs.
+4. Sets that share a signature are verified. ``join_similar`` reports every link. ``link_documents`` skips sets
+   that are already known to be connected, and so joins a large group of near copies through a few anchors.
 
 Shingles are compared by 64-bit hash and whole sets by 128-bit hash.
 """
 
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +38,28 @@ _DIGEST = ["digest_high", "digest_low"]
 _POSTING = ["signature", "node", "size", "max_partner"]
 
 
+@dataclass(frozen=True)
+class SimilarDocuments:
+    """The whole result of the join, with exact copies listed instead of paired.
+
+    ``members`` has ``doc_id``, ``n_shingles`` and ``same_as``, the id that stands for the document's set. ``links``
+    has each linked pair of those ids once, as ``first_id`` < ``second_id``, with ``n_shared`` and ``n_union``.
+    """
+
+    members: DataFrame
+    links: DataFrame
+
+    def link_counts(self) -> DataFrame:
+        """``members`` with ``n_links``, the number of other documents that each links with, its copies included."""
+        classes = self.members.dropna(subset="same_as").groupBy("same_as")
+        sizes = store(classes.agg(F.count_distinct("doc_id").alias("copies")), "copies")
+        ends = self.links.selectExpr("stack(2, first_id, second_id, second_id, first_id) AS (owner, same_as)")
+        partners = attach(ends, sizes, ["same_as"]).select("owner", "copies")
+        counted = sizes.selectExpr("same_as", "copies - 1 AS n_links").union(partners).groupBy("same_as")
+        totals = store(counted.agg(F.sum("n_links").alias("n_links")), "link-counts")
+        return attach(self.members, totals, ["same_as"]).fillna({"n_links": 0})
+
+
 def link_documents(
     documents: DataFrame, rule: JaccardRule = JaccardRule(), id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -50,27 +73,38 @@ def link_documents(
     A null or blank text has no shingles and links with nothing, nor does a row with a null id. Rows that
     repeat an id are one node of the graph, and each of them gets a row in the result.
     """
-    share_code(documents.sparkSession)
-    texts = texts_of(documents, id_col, text_col)
     with Scratch(documents.sparkSession, "jaccard") as scratch:
-        members = scratch.store(_describe_sets(texts, rule))
-        linkable = members.where("n_shingles > 0 AND doc_id IS NOT NULL")
-        leaders = scratch.store(linkable.groupBy(*_DIGEST).agg(F.min("doc_id").alias("node")))
-        isolated = _isolated_documents(texts, members, rule)
-        suspects = scratch.store(leaders.selectExpr("node AS doc_id").join(isolated, "doc_id", "left_anti"))
-        sets = scratch.store(_shingle_sets(attach(texts, suspects, ["doc_id"], "left_semi"), rule))
-        # Only repeated rows give a node its set twice, and each repeat would be verified again.
-        if sets.count() > suspects.count():
-            sets = scratch.store(sets.distinct())
+        members, sets = _distinct_sets(texts_of(documents, id_col, text_col), rule, scratch)
         roots = _connect(sets, scratch.store(_signatures(sets, rule)), rule, scratch)
-
-        node = "IF(doc_id IS NULL, NULL, nvl(node, doc_id)) AS node"
-        rooted = attach(attach(members, leaders, _DIGEST).selectExpr("doc_id", "n_shingles", node), roots, ["node"])
+        rooted = attach(members, roots, ["node"])
         return store(
             rooted.selectExpr("doc_id", "n_shingles", "nvl(root, node) AS component_id", "node AS same_as"), "linked"
         )
 
 
+def join_similar(
+    documents: DataFrame, rule: JaccardRule = JaccardRule(), id_col: str = "doc_id", text_col: str = "text"
+) -> SimilarDocuments:
+    """Every link between different sets, with its exact overlap. Sets and odd rows are as in ``link_documents``.
+
+    If rows repeat an id with different texts, a link of that id reports its most similar pair of texts. Near
+    copies that all resemble each other have quadratically many links; where groups suffice, use ``link_documents``.
+    """
+    with Scratch(documents.sparkSession, "jaccard") as scratch:
+        members, sets = _distinct_sets(texts_of(documents, id_col, text_col), rule, scratch)
+        unconnected = scratch.store(_signatures(sets, rule)).withColumn("component", F.col("node"))
+        postings = scratch.store(_viable_postings(unconnected, scratch.store(_open_signatures(unconnected))))
+        pairs = scratch.store(_fitting_pairs(_open_pairs(postings)))
+        verified = _verify(pairs, sets, rule).withColumnsRenamed({"other": "first_id", "node": "second_id"})
+        closest = verified.groupBy("first_id", "second_id").agg(
+            *named(overlap="max(struct(n_shared / n_union, n_shared, n_union))")
+        )
+        return SimilarDocuments(
+            store(members.withColumnRenamed("node", "same_as"), "members"),
+            store(closest.select("first_id", "second_id", "overlap.n_shared", "overlap.n_union"), "links"),
+        )
+
+
 def drop_near_duplicates(
     documents: DataFrame, rule: JaccardRule = JaccardRule(), id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -89,6 +123,22 @@ def drop_near_duplicates(
     return singles.union(once.agg(F.first(F.struct("*"))).toDF("id", "text", "row").select("row.*"))
 
 
+def _distinct_sets(texts: DataFrame, rule: JaccardRule, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+    """Each row with the ``node`` that stands for its set, and the sets of those nodes that may have a partner."""
+    share_code(texts.sparkSession)
+    members = scratch.store(_describe_sets(texts, rule))
+    linkable = members.where("n_shingles > 0 AND doc_id IS NOT NULL")
+    leaders = scratch.store(linkable.groupBy(*_DIGEST).agg(F.min("doc_id").alias("node")))
+    isolated = _isolated_documents(texts, members, rule)
+    suspects = scratch.store(leaders.selectExpr("node AS doc_id").join(isolated, "doc_id", "left_anti"))
+    sets = scratch.store(_shingle_sets(attach(texts, suspects, ["doc_id"], "left_semi"), rule))
+    # Only repeated rows give a node its set twice, and each repeat would be verified again.
+    if sets.count() > suspects.count():
+        sets = scratch.store(sets.distinct())
+    node = "IF(doc_id IS NULL, NULL, nvl(node, doc_id)) AS node"
+    return attach(members, leaders, _DIGEST).selectExpr("doc_id", "n_shingles", node), sets
+
+
 def _describe_sets(texts: DataFrame, rule: JaccardRule) -> DataFrame:
     """The size and the digest of each document's set."""
 
@@ -178,17 +228,12 @@ def _connect(sets: DataFrame, postings: DataFrame, rule: JaccardRule, scratch: S
         n_open, n_postings = heads.selectExpr("sum(open_pairs)", "sum(holders)").first()
         if not n_open:
             return roots
-        viable = attach(labelled, heads.drop("open_pairs"), ["signature"], "inner")
-        postings = scratch.store(viable.where("max_partner >= smallest AND size <= most_tolerant"))
+        postings = scratch.store(_viable_postings(labelled, heads))
 
         last_pass = n_open <= n_postings or 2 * n_open > open_before
         candidates = _open_pairs(postings) if last_pass else postings.withColumnRenamed("anchor", "other")
-        fitting = candidates.where(
-            "component != other.component AND size <= other.max_partner AND other.size <= max_partner"
-        )
-        ordered = fitting.selectExpr("greatest(node, other.node) AS node", "least(node, other.node) AS other")
-        pairs = scratch.store(ordered.distinct().exceptAll(compared))
-        links = scratch.store(_verify(pairs, sets, rule))
+        pairs = scratch.store(_fitting_pairs(candidates).exceptAll(compared))
+        links = scratch.store(_verify(pairs, sets, rule).select("node", "other"))
         if links.count():
             roots = connected_components(roots.union(links), scratch)
         if last_pass:
@@ -223,6 +268,12 @@ def _open_signatures(postings: DataFrame) -> DataFrame:
     return heads.where("holders > host.holders")
 
 
+def _viable_postings(postings: DataFrame, heads: DataFrame) -> DataFrame:
+    """The postings of open signatures whose size suits some other holder, each with its signature's summary."""
+    summarised = attach(postings, heads.drop("open_pairs"), ["signature"], "inner")
+    return summarised.where("max_partner >= smallest AND size <= most_tolerant")
+
+
 def _open_pairs(postings: DataFrame) -> DataFrame:
     """Each posting outside its signature's host component beside every ``other`` one, in tiles of bounded size."""
     tiled = postings.selectExpr(
@@ -246,10 +297,19 @@ def _open_pairs(postings: DataFrame) -> DataFrame:
     return guests.join(others, ["signature", "guest_tile", "other_tile"]).where("in_host OR node < other.node")
 
 
+def _fitting_pairs(candidates: DataFrame) -> DataFrame:
+    """The distinct pairs, ``node`` > ``other``, that lie in different components and whose sizes allow a link."""
+    fitting = candidates.where(
+        "component != other.component AND size <= other.max_partner AND other.size <= max_partner"
+    )
+    return fitting.selectExpr("greatest(node, other.node) AS node", "least(node, other.node) AS other").distinct()
+
+
 def _verify(pairs: DataFrame, sets: DataFrame, rule: JaccardRule) -> DataFrame:
-    """The pairs whose whole sets reach the threshold."""
+    """The pairs whose whole sets reach the threshold, with ``n_shared`` and ``n_union``."""
     needed = attach(sets, pairs.select("node").union(pairs.select("other")), ["node"], "left_semi")
     one_side = attach(pairs, needed, ["node"], "inner")
     both = attach(one_side, needed.toDF("other", "other_size", "other_tokens"), ["other"], "inner")
-    shared, percent = "size(array_intersect(tokens, other_tokens))", rule.min_percent
-    return both.where(f"{100 + percent}L * {shared} >= {percent} * (size + other_size)").select("node", "other")
+    measured = both.withColumn("n_shared", F.size(F.array_intersect("tokens", "other_tokens")).cast("long"))
+    linked = measured.where(f"{100 + rule.min_percent} * n_shared >= {rule.min_percent} * (size + other_size)")
+    return linked.selectExpr("node", "other", "n_shared", "size + other_size - n_shared AS n_union")

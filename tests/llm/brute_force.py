@@ -18,14 +18,15 @@ def smallest_reachable(nodes: Iterable[int], links: Iterable[tuple[int, int]]) -
     return {node: min(group) for node, group in groups.items()}
 
 
-def components(texts: Mapping[int, str | None], size: int = 5, percent: int = 80) -> dict[int, int]:
+def overlaps(texts: Mapping[int, str | None], size: int = 5, percent: int = 80) -> list[tuple[int, int, int, int]]:
+    """Both ids, the intersection and the union of every linked pair, in the order of the ids."""
     sets = {doc_id: shingles(text, size) for doc_id, text in texts.items()}
+    pairs = ((a, b, len(sets[a] & sets[b]), len(sets[a] | sets[b])) for a, b in combinations(sorted(sets), 2))
+    return [(a, b, shared, union) for a, b, shared, union in pairs if shared and 100 * shared >= percent * union]
 
-    def linked(a: set, b: set) -> bool:
-        shared = len(a & b)
-        return shared > 0 and 100 * shared >= percent * (len(a) + len(b) - shared)
 
-    return smallest_reachable(sets, (pair for pair in combinations(sets, 2) if linked(*map(sets.get, pair))))
+def components(texts: Mapping[int, str | None], size: int = 5, percent: int = 80) -> dict[int, int]:
+    return smallest_reachable(texts, (link[:2] for link in overlaps(texts, size, percent)))
 
 
 def contamination(text: str | None, items: Iterable[tuple], width: int = 10) -> tuple[int, set[int], list[int]]:

@@ -12,11 +12,11 @@ from hypothesis import strategies as st
 
 from loanloom.llm import near_duplicates
 from loanloom.llm.components import connected_components
-from loanloom.llm.near_duplicates import drop_near_duplicates, link_documents
+from loanloom.llm.near_duplicates import drop_near_duplicates, join_similar, link_documents
 from loanloom.llm.signatures import JaccardRule, prefix_signatures
 from loanloom.llm.words import Words, mix, text_chunks
 from loanloom.staging import Scratch
-from tests.llm.brute_force import components, shingles, smallest_reachable
+from tests.llm.brute_force import components, overlaps, shingles, smallest_reachable
 
 SCHEMA = "doc_id long, text string"
 
@@ -108,6 +108,34 @@ def test_drifting_copies_over_a_tiny_vocabulary(frame, without_broadcasts, monke
     assert 50 < len(set(expected.values())) < 250
 
 
+def test_the_join_loses_no_link_and_counts_copies(frame, without_broadcasts, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "TILE_SETS", 8)
+    draw = random.Random(4)
+    texts = [[f"w{n}" for n in draw.sample(range(60), size)] for size in (1, 6, 15, 17, 30, 34)]
+    while len(texts) < 250:
+        texts.append(edited(draw.choice(texts), draw, draw.randint(0, 6), vocabulary=60))
+    texts = dict(zip(draw.sample(range(1_000), 250), map(" ".join, texts)))
+    expected = overlaps(texts, size=1)
+    copies = {second for _, second, shared, union in expected if shared == union}
+    between_sets = [link for link in expected if copies.isdisjoint(link[:2])]
+    assert len(copies) > 20 and len(between_sets) > 200
+
+    similar = join_similar(frame(list(texts.items()), SCHEMA), JaccardRule(1, 80, (40, 80)))
+    assert sorted(similar.links.collect()) == between_sets
+    ends = Counter(doc_id for link in expected for doc_id in link[:2])
+    assert dict(similar.link_counts().select("doc_id", "n_links").collect()) == {n: ends[n] for n in texts}
+
+
+def test_the_join_of_odd_rows(frame):
+    nine, eight = "a b c d e f g h i", "a b c d e f g h"
+    rows = [(1, nine, 2), (2, eight, 2), (2, eight, 2), (3, eight.upper(), 2), (None, nine, 0), (4, None, 0), (5, "", 0)]
+    similar = join_similar(frame(rows, f"{SCHEMA}, same_as int"))
+    assert similar.links.collect() == [(1, 2, 4, 5)]
+    counted = similar.link_counts().select("doc_id", "n_links").collect()
+    assert Counter(map(tuple, counted)) == Counter((doc_id, n_links) for doc_id, _, n_links in rows)
+    assert join_similar(frame([], SCHEMA)).link_counts().collect() == []
+
+
 def test_a_large_group_of_near_copies_is_not_compared_pair_by_pair(frame, monkeypatch):
     compared, verify = [], near_duplicates._verify
 
