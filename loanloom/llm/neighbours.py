@@ -11,16 +11,18 @@ pivot nor a much-repeated vector can overload a task. Queries meet the shards in
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loanloom.functions.sql import quoted
 from loanloom.llm.frames import share
+from loanloom.llm.parameters import load_parameters, save_parameters
 from loanloom.llm.words import offsets_of
 from loanloom.staging import store
 
@@ -55,6 +57,19 @@ class PermutationIndex:
     n_shards: int
     settings: IndexSettings
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """Open an index that ``save`` wrote. Its entries stay where they are."""
+        saved = load_parameters(spark, f"{path}/parameters", "permutation index")
+        pivots, n_shards = saved.pop("pivots"), saved.pop("n_shards")
+        return cls(pivots, spark.read.parquet(f"{path}/entries"), n_shards, IndexSettings(**saved))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the index into a new folder. The pivots come last, so a write that broke off cannot be loaded."""
+        self.entries.write.parquet(f"{path}/entries")
+        saved = asdict(self.settings) | {"pivots": self.pivots, "n_shards": self.n_shards}
+        save_parameters(spark, f"{path}/parameters", "permutation index", **saved)
+
     def search(
         self, queries: DataFrame, k: int = 10, id_col: str = "vec_id", vector_col: str = "embedding"
     ) -> DataFrame:

@@ -8,6 +8,7 @@ import math
 import string
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from loanloom.functions.sql import ColumnOrName
 from loanloom.llm.frames import attach, known_labels, share, texts_of
 from loanloom.llm.logistic import sigmoid
+from loanloom.llm.parameters import load_parameters, save_parameters
 from loanloom.llm.words import Words, chain, mix, text_chunks
 from loanloom.staging import Scratch
 
@@ -60,6 +62,15 @@ class QualityModel:
 
     weights: np.ndarray
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """Read a model that ``save`` wrote."""
+        return cls(**load_parameters(spark, path, "quality model"))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model into a new folder."""
+        save_parameters(spark, path, "quality model", weights=self.weights)
+
     def probabilities(self, texts: pa.Array) -> np.ndarray:
         """The probability of label 1 for each text, from a sparse dot product."""
         margins = [

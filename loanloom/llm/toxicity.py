@@ -13,6 +13,7 @@ together, so an expression that one class has never used keeps a small probabili
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 from loanloom.functions.sql import ColumnOrName, named
 from loanloom.llm.frames import attach, known_labels, share, share_code, texts_of
 from loanloom.llm.logistic import fit_platt
+from loanloom.llm.parameters import load_parameters, save_parameters
 from loanloom.llm.words import NON_WORD, Words, chain, look_up, mix, row_chunks, text_chunks
 from loanloom.staging import Scratch
 
@@ -87,6 +89,16 @@ class ToxicityModel:
     slope: float = 1.0
     intercept: float = 0.0
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """Read a model that ``save`` wrote."""
+        saved = load_parameters(spark, path, "toxicity model")
+        return cls(**(saved | {"vocabulary": Vocabulary(saved["vocabulary"])}))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model into a new folder."""
+        save_parameters(spark, path, "toxicity model", **(vars(self) | {"vocabulary": self.vocabulary.expressions}))
+
     def bigram_probabilities(self, bigrams: np.ndarray) -> np.ndarray:
         """Per class, the probability of each bigram's second symbol after its first."""
         contexts, symbols = np.divmod(bigrams, self.vocabulary.n_symbols)
