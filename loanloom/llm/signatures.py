@@ -10,6 +10,7 @@ class k, so each further token of a cell proves one more mismatch. The prefix is
 more mismatches than the threshold allows.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import combinations
@@ -20,6 +21,9 @@ from loanloom.llm.words import chain, ranges
 
 Postings = tuple[np.ndarray, np.ndarray, np.ndarray]
 
+# A class whose tokens would each end more combinations than this joins the class before it.
+MAX_COMBINATIONS_PER_TOKEN = 32
+
 
 @dataclass(frozen=True)
 class JaccardRule:
@@ -43,6 +47,19 @@ class JaccardRule:
         """The fewest tokens that a set shares with any partner, which is also its smallest partner's size."""
         return -(-sizes * self.min_percent // 100)
 
+    @property
+    def affordable_limits(self) -> tuple[int, ...]:
+        """The first ``class_limits``, as far as their combinations stay few.
+
+        A lower threshold means longer prefixes in fewer cells, where wide combinations would far outnumber the tokens.
+        """
+        share = self.min_percent / 100
+        for partners in range(1, len(self.class_limits) + 1):
+            proving_per_cell = math.ceil(partners * (partners + 1) * (1 - share) / share**2)
+            if math.comb(proving_per_cell + partners - 1, partners) > MAX_COMBINATIONS_PER_TOKEN:
+                return self.class_limits[: partners - 1]
+        return self.class_limits
+
 
 def prefix_signatures(tokens: np.ndarray, frequencies: np.ndarray, sizes: np.ndarray, rule: JaccardRule) -> Postings:
     """The signatures of non-empty sets whose sorted ``tokens`` lie one set after another.
@@ -72,10 +89,11 @@ def _level_signatures(
     owners: np.ndarray, tokens: np.ndarray, frequencies: np.ndarray, sizes: np.ndarray, level: int, rule: JaccardRule
 ) -> Iterator[Postings]:
     """Sets, signatures and the mismatches proven before each signature, in the cells of one size level."""
-    widest = len(rule.class_limits) + 1
+    limits = rule.affordable_limits
+    widest = len(limits) + 1
     # With more cells than this a set could run out of tokens before its prefix is complete.
     n_cells = (rule.min_overlap(1 << level) - 1) // max(1, sum(range(widest)))
-    widths = 1 + np.searchsorted(rule.class_limits if n_cells else (), frequencies)
+    widths = 1 + np.searchsorted(limits if n_cells else (), frequencies)
     cells = (tokens % np.uint64(max(n_cells, 1))).astype(np.int64) * widest + widths
 
     by_cell = np.lexsort((cells, owners))

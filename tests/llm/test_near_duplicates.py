@@ -38,7 +38,7 @@ def test_hashed_shingles_are_equal_exactly_where_the_words_are(texts):
     assert [len(a & b) for a in hashed for b in hashed] == [len(a & b) for a in plain for b in plain]
 
 
-@pytest.mark.parametrize("percent", [35, 80, 100])
+@pytest.mark.parametrize("percent", [10, 35, 65, 80, 100])
 @pytest.mark.parametrize("class_limits", [(), (1,), (1, 1), (3, 12), (2, 5, 9)])
 def test_similar_sets_always_share_a_signature_that_admits_both(percent, class_limits):
     draw, sets = random.Random(5), []
@@ -55,6 +55,7 @@ def test_similar_sets_always_share_a_signature_that_admits_both(percent, class_l
     frequencies = np.array([frequency[token] for token in flat])
     for owner, signature, largest in zip(*prefix_signatures(hashes[flat], frequencies, sizes, rule)):
         posted[owner][signature] = largest
+    assert sum(map(len, posted.values())) <= 10 * len(flat)
 
     for a, b in combinations(range(len(sets)), 2):
         if 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
@@ -62,6 +63,10 @@ def test_similar_sets_always_share_a_signature_that_admits_both(percent, class_l
             assert any(posted[a][signature] >= sizes[b] and posted[b][signature] >= sizes[a] for signature in shared)
 
 
+def test_lower_thresholds_use_narrower_combinations():
+    assert [JaccardRule(min_percent=percent).affordable_limits for percent in (80, 35, 10)] == [(32, 1024), (32,), ()]
+
+
 def test_components_of_paths_stars_and_random_links(spark, frame):
     draw = random.Random(2)
     links = [*pairwise(draw.sample(range(60), 60)), *[(n, 199) for n in range(100, 199)], (7, 7)]
@@ -128,7 +133,8 @@ def test_the_join_loses_no_link_and_counts_copies(frame, without_broadcasts, mon
 
 def test_the_join_of_odd_rows(frame):
     nine, eight = "a b c d e f g h i", "a b c d e f g h"
-    rows = [(1, nine, 2), (2, eight, 2), (2, eight, 2), (3, eight.upper(), 2), (None, nine, 0), (4, None, 0), (5, "", 0)]
+    rows = [(1, nine, 2), (2, eight, 2), (2, eight, 2), (3, eight.upper(), 2)]
+    rows += [(None, nine, 0), (4, None, 0), (5, "", 0)]
     similar = join_similar(frame(rows, f"{SCHEMA}, same_as int"))
     assert similar.links.collect() == [(1, 2, 4, 5)]
     counted = similar.link_counts().select("doc_id", "n_links").collect()
