@@ -25,10 +25,19 @@ class Scratch:
         self._spark = spark
         self._folder = new_folder(spark, name)
         self._serials = count()
+        self._paths: dict[DataFrame, str] = {}
 
     def store(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` once. The result must not be read after the block."""
-        return _write_and_read(rows, f"{self._folder}/{next(self._serials)}")
+        path = f"{self._folder}/{next(self._serials)}"
+        stored = _write_and_read(rows, path)
+        self._paths[stored] = path
+        return stored
+
+    def release(self, stored: DataFrame) -> None:
+        """Remove a table of this block that nothing will read again, so that a loop holds only its latest ones."""
+        file_system, location = resolve(self._spark, self._paths.pop(stored))
+        file_system.delete(location, True)
 
     def __enter__(self) -> Self:
         return self
