@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.functions.sql import to_column
-from loanloom.llm.frames import share_code
+from loanloom.workers import share_code
 
 # Elements by their part in a page. Any other element is inline and neither ends a line nor hides text.
 _CONTAINERS = frozenset(

@@ -21,11 +21,12 @@ from pyspark.sql import functions as F
 
 from loanloom.functions.sql import named, quoted
 from loanloom.llm.components import connected_components
-from loanloom.llm.frames import attach, share_code, texts_of
+from loanloom.llm.frames import attach, texts_of
 from loanloom.llm.signatures import JaccardRule, prefix_signatures
 from loanloom.llm.words import Words, look_up, offsets_of, row_chunks
 from loanloom.session import shuffle_partitions
 from loanloom.staging import Scratch, store
+from loanloom.workers import share_code
 
 # Shingles that one task turns into signatures at a time, and sets on each side of a tile of candidate pairs.
 BLOCK_TOKENS = 500_000

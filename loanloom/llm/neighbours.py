@@ -21,10 +21,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loanloom.functions.sql import quoted
-from loanloom.llm.frames import share
 from loanloom.llm.parameters import load_parameters, save_parameters
 from loanloom.llm.words import offsets_of
 from loanloom.staging import store
+from loanloom.workers import share
 
 # Queries that one task searches a shard for, and vectors that are compared with the pivots at once.
 BLOCK_QUERIES = 4_096

@@ -13,11 +13,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from loanloom.llm.frames import number_within, share
+from loanloom.llm.frames import number_within
 from loanloom.llm.packing_plan import Plan, plan_sequences
 from loanloom.llm.tokens import Tokenization, cut_into_pieces
 from loanloom.llm.words import offsets_of
 from loanloom.staging import store
+from loanloom.workers import share
 
 SEQUENCE_TOKENS = 2048
 

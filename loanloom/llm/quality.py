@@ -16,11 +16,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanloom.functions.sql import ColumnOrName
-from loanloom.llm.frames import attach, known_labels, share, texts_of
+from loanloom.llm.frames import attach, known_labels, texts_of
 from loanloom.llm.logistic import sigmoid
 from loanloom.llm.parameters import load_parameters, save_parameters
 from loanloom.llm.words import Words, chain, mix, text_chunks
 from loanloom.staging import Scratch
+from loanloom.workers import share
 
 # Each word gives four features, so texts are taken in smaller chunks than usual.
 _CHUNK_BYTES = 1 << 19

@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from loanloom.llm.frames import share, texts_of
+from loanloom.llm.frames import texts_of
 from loanloom.llm.words import offsets_of, ranges, row_chunks
+from loanloom.workers import share
 
 # A worker forgets the rarer half of the words it has tokenized when they and their ids take this much memory.
 WORD_CACHE_BYTES = 32 << 20

@@ -21,11 +21,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanloom.functions.sql import ColumnOrName, named
-from loanloom.llm.frames import attach, known_labels, share, share_code, texts_of
+from loanloom.llm.frames import attach, known_labels, texts_of
 from loanloom.llm.logistic import fit_platt
 from loanloom.llm.parameters import load_parameters, save_parameters
 from loanloom.llm.words import NON_WORD, Words, chain, look_up, mix, row_chunks, text_chunks
 from loanloom.staging import Scratch
+from loanloom.workers import share, share_code
 
 # The classes, in the order of their labels.
 CLASSES = ("ordinary", "toxic")

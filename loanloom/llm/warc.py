@@ -15,8 +15,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanloom.functions.sql import named, quoted
-from loanloom.llm.frames import attach, share_code
+from loanloom.llm.frames import attach
 from loanloom.staging import store
+from loanloom.workers import share_code
 
 # A revisit record is itself a few hundred bytes long, so smaller payloads are written out again.
 MIN_REVISIT_BYTES = 1000
