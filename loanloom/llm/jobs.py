@@ -12,6 +12,7 @@ from loanloom.llm import warc
 from loanloom.llm.decontamination import WINDOW_WORDS, drop_contaminated, find_contamination
 from loanloom.llm.frames import attach, unused_name
 from loanloom.llm.html_text import LineBlockRule, extract_main_text
+from loanloom.llm.languages import LanguageModel, LanguageSettings, train_language_model
 from loanloom.llm.near_duplicates import drop_near_duplicates, join_similar
 from loanloom.llm.neighbours import IndexSettings, PermutationIndex, build_index
 from loanloom.llm.packing import SEQUENCE_TOKENS, assemble_sequences, pack_documents
@@ -22,6 +23,8 @@ from loanloom.llm.signatures import JaccardRule
 from loanloom.llm.surrogates import replace_personal_data
 from loanloom.llm.tokens import Tokenization
 from loanloom.llm.toxicity import KneserNeySettings, ToxicityModel, train_toxicity_model
+from loanloom.llm.vector_codes import Codebooks, CodeSettings, compress_vectors
+from loanloom.llm.whitening import Whitening, fit_whitening
 from loanloom.staging import Scratch
 
 
@@ -74,6 +77,18 @@ def score_documents(
     spark.read.parquet(documents_path).withColumns(scores).write.parquet(out_dir)
 
 
+def train_languages(
+    spark: SparkSession, documents_path: str, out_dir: str, model: LanguageSettings = LanguageSettings()
+) -> None:
+    """Learn the languages that the documents' ``lang`` names, and save the model."""
+    train_language_model(spark.read.parquet(documents_path), model).save(spark, out_dir)
+
+
+def identify_languages(spark: SparkSession, documents_path: str, language_model: str, out_dir: str) -> None:
+    """Write the documents with their ``language`` and its spans, from a saved model."""
+    LanguageModel.load(spark, language_model).identify(spark.read.parquet(documents_path)).write.parquet(out_dir)
+
+
 def list_similar(spark: SparkSession, documents_path: str, out_dir: str, rule: JaccardRule = JaccardRule()) -> None:
     """Write all ``links`` between similar texts, and as ``members`` each document's text class and number of links."""
     similar = join_similar(spark.read.parquet(documents_path), rule)
@@ -162,6 +177,38 @@ def search_vectors(spark: SparkSession, index_dir: str, queries_path: str, out_d
     PermutationIndex.load(spark, index_dir).search(spark.read.parquet(queries_path), k).write.parquet(out_dir)
 
 
+def train_whitening(
+    spark: SparkSession, embeddings_path: str, out_dir: str, n_components: int | None = None, scale: int = 256
+) -> None:
+    """Fit the whitening of the ``embedding`` column and save it."""
+    fit_whitening(spark.read.parquet(embeddings_path), n_components, scale).save(spark, out_dir)
+
+
+def whiten_vectors(spark: SparkSession, embeddings_path: str, whitening: str, out_dir: str) -> None:
+    """Write the rows with each ``embedding`` replaced by its form under a saved whitening."""
+    Whitening.load(spark, whitening).apply(spark.read.parquet(embeddings_path), name="embedding").write.parquet(out_dir)
+
+
+def train_codebooks(
+    spark: SparkSession, embeddings_path: str, out_dir: str, code: CodeSettings = CodeSettings()
+) -> None:
+    """Fit codebooks to all embeddings. Writes them as ``codebooks``, and each vector's code and error as ``codes``."""
+    compression = compress_vectors(spark.read.parquet(embeddings_path), code)
+    compression.codes.write.parquet(f"{out_dir}/codes")
+    compression.codebooks.save(spark, f"{out_dir}/codebooks")
+
+
+def encode_vectors(spark: SparkSession, embeddings_path: str, codebooks: str, out_dir: str) -> None:
+    """Write the rows with a ``code`` from saved codebooks in the place of ``embedding``."""
+    coded = Codebooks.load(spark, codebooks).encode(spark.read.parquet(embeddings_path))
+    coded.drop("embedding").write.parquet(out_dir)
+
+
+def decode_vectors(spark: SparkSession, codes_path: str, codebooks: str, out_dir: str) -> None:
+    """Write the rows with the ``embedding`` that their ``code`` stands for."""
+    Codebooks.load(spark, codebooks).decode(spark.read.parquet(codes_path)).write.parquet(out_dir)
+
+
 COMMANDS = (
     import_warc,
     export_warc,
@@ -169,6 +216,8 @@ COMMANDS = (
     train_quality,
     train_toxicity,
     score_documents,
+    train_languages,
+    identify_languages,
     list_similar,
     deduplicate,
     list_leaks,
@@ -178,4 +227,9 @@ COMMANDS = (
     write_sequences,
     index_vectors,
     search_vectors,
+    train_whitening,
+    whiten_vectors,
+    train_codebooks,
+    encode_vectors,
+    decode_vectors,
 )

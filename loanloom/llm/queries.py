@@ -1,7 +1,7 @@
 """The corpus operators over a folder of Parquet tables. Each query takes ``(spark, data_dir)``.
 
 The tables are ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality, toxic),
-``benchmark`` (item_id, text), ``pages`` (page_id, url, html) and ``embeddings`` (vec_id, embedding).
+``benchmark`` (item_id, text), ``pages`` (page_id, url, html) and ``embeddings`` (vec_id, embedding, label).
 """
 
 import logging
@@ -10,9 +10,12 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loanloom.functions.sql import literal, literal_array
 from loanloom.llm import warc
 from loanloom.llm.decontamination import find_contamination
+from loanloom.llm.frames import attach
 from loanloom.llm.html_text import extract_main_text
+from loanloom.llm.languages import train_language_model
 from loanloom.llm.near_duplicates import link_documents
 from loanloom.llm.neighbours import build_index
 from loanloom.llm.packing import pack_documents
@@ -21,14 +24,18 @@ from loanloom.llm.sharding import assign_shards
 from loanloom.llm.surrogates import replace_personal_data
 from loanloom.llm.tokens import Tokenization
 from loanloom.llm.toxicity import train_toxicity_model
+from loanloom.llm.vector_codes import compress_vectors
+from loanloom.llm.whitening import fit_whitening
 from loanloom.session import new_folder
 from loanloom.sources.readers import read_table
+from loanloom.staging import store
 
 MIN_QUALITY = 0.5
 MIN_TOXICITY = 0.7
 N_SHARDS = 8
 N_NEIGHBOURS = 10
 QUERY_EVERY = 100
+N_COMPONENTS = 4
 
 SURROGATE_KEY_SETTING = "spark.loanloom.surrogates.secret"
 _TRIAL_KEY = "public key for trial runs"
@@ -125,6 +132,41 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return pack_documents(read_table(spark, data_dir, "documents"), word_tokenization())
 
 
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's place on the four leading whitened axes, with figures by which to audit the fit."""
+    embeddings = read_table(spark, data_dir, "embeddings").select("vec_id", "embedding")
+    whitening = fit_whitening(embeddings, N_COMPONENTS)
+    placed = whitening.apply(embeddings).select("vec_id", whitening.deviation().alias("deviation"), "whitened")
+    return placed.selectExpr("vec_id", "deviation", "posexplode(whitened) AS (axis, place)").selectExpr(
+        "vec_id",
+        "axis + 1 AS component",
+        f"{whitening.n}L AS n",
+        "deviation",
+        "place AS whitened",
+        f"double({literal_array(whitening.explained)}[axis]) AS explained",
+        f"{literal(whitening.identity_error)} AS identity_error",
+    )
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language and number of spans, by a model that has not seen the held-out quarter."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    marked = documents.withColumn("held_out", _held_out(folds=4, fold=2))
+    found = train_language_model(marked.where("NOT held_out")).identify(marked)
+    return found.selectExpr(
+        "doc_id", "held_out", "language.lang AS lang_pred", "language.score", "size(language.spans) AS n_spans"
+    )
+
+
+def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's four-byte code, what the code loses, and what is lost over all embeddings of its label."""
+    compression = compress_vectors(read_table(spark, data_dir, "embeddings"), keep=["label"])
+    by_label = store(compression.codes.groupBy("label").agg(F.sum("error").alias("label_error")), "label-errors")
+    digest = f"{literal(compression.codebooks.sha256)} AS codebooks_sha256"
+    coded = attach(compression.codes, by_label, ["label"])
+    return coded.selectExpr("vec_id", "lower(hex(code)) AS code", "error", "label_error", digest)
+
+
 def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labels that may be learned from. The others are held out to measure the classifiers."""
     return read_table(spark, data_dir, "labels").where(~_held_out())
@@ -146,8 +188,8 @@ def surrogate_key(spark: SparkSession) -> str:
     return key or _TRIAL_KEY
 
 
-def _held_out() -> Column:
-    return F.expr("nvl(crc32(binary(string(doc_id))) % 3 = 1, false)")
+def _held_out(folds: int = 3, fold: int = 1) -> Column:
+    return F.expr(f"nvl(crc32(binary(string(doc_id))) % {folds} = {fold}, false)")
 
 
 def _predictions(documents: DataFrame, score: Column, threshold: float) -> DataFrame:

@@ -49,3 +49,43 @@ ARCHIVED_PAGES_SQL = """
         IF(record_type = 'revisit', latest, NULL) AS refers_to,
         replace(replace(coalesce(url, ''), chr(13), '%0D'), chr(10), '%0A') AS url
     FROM (SELECT *, coalesce(html, '') AS body, max(page_id) OVER (PARTITION BY body) AS latest FROM pages)"""
+
+
+def _assigned(step: int) -> str:
+    """Each part with its nearest entry of the codebooks after ``step`` rounds."""
+    return f"""
+    assigned{step} AS MATERIALIZED (
+        SELECT vec_id, label, part, xs, entry,
+            list_inner_product(xs, xs) - 2 * list_inner_product(xs, cs) + list_inner_product(cs, cs) AS distance
+        FROM parts JOIN books{step} USING (part)
+        QUALIFY row_number() OVER (PARTITION BY vec_id, part ORDER BY distance, entry) = 1)"""
+
+
+def _moved(step: int) -> str:
+    """The codebooks after one more round."""
+    return f"""
+    books{step + 1} AS MATERIALIZED (
+        SELECT part, entry, coalesce(means, cs) AS cs FROM books{step} LEFT JOIN (
+            SELECT part, entry, list(mean ORDER BY place) AS means FROM (
+                SELECT part, entry, place, floor(sum(x) / count(*)) AS mean
+                FROM (SELECT part, entry, unnest(xs) AS x, generate_subscripts(xs, 1) AS place FROM assigned{step})
+                GROUP BY ALL)
+            GROUP BY ALL) USING (part, entry))"""
+
+
+EMBEDDING_CODES_SQL = f"""
+    WITH parts AS MATERIALIZED (
+        SELECT vec_id, label, part, len(embedding) // 4 AS width,
+            [floor(1024 * x::DOUBLE) FOR x IN embedding[part * width + 1:(part + 1) * width]] AS xs
+        FROM embeddings, range(4) r(part) WHERE list_bool_and([coalesce(isfinite(x), false) FOR x IN embedding])),
+    books0 AS (
+        SELECT part, row_number() OVER (PARTITION BY part ORDER BY vec_id) - 1 AS entry, xs AS cs FROM parts
+        QUALIFY entry < 256),
+    {",".join(f"{_assigned(step)}, {_moved(step)}" for step in range(4))}, {_assigned(4)}
+    SELECT vec_id, code, error, (sum(error) OVER (PARTITION BY label))::BIGINT AS label_error,
+        (SELECT sha256(string_agg(array_to_string(cs::BIGINT[], ','), ',' ORDER BY part, entry)) FROM books4)
+            AS codebooks_sha256
+    FROM (
+        SELECT vec_id, label, string_agg(printf('%02x', entry), '' ORDER BY part) AS code,
+            sum(distance)::BIGINT AS error
+        FROM assigned4 GROUP BY ALL)"""

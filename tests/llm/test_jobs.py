@@ -146,3 +146,24 @@ def test_a_saved_index_answers_new_queries(spark, saved, run, read):
     assert PermutationIndex.load(spark, index).settings == IndexSettings(shard_vectors=20)
     found = run(f"search-vectors --index-dir {index} --queries-path {saved([(99, [7.25, 1.0])], schema)} --k 2")
     assert read(found) == [(99, 1, 7, 0.25), (99, 2, 8, 0.75)]
+
+
+def test_a_saved_language_model_identifies_new_documents(saved, run, read):
+    labelled = saved([(1, "the cat and the dog", "en"), (2, "кошка и собака", "ru")], f"{DOCUMENTS}, lang string")
+    model = run(f"train-languages --documents-path {labelled} --model.feature-bits 10")
+    documents = saved([(1, "собака"), (2, "a dog")], DOCUMENTS)
+    found = read(run(f"identify-languages --documents-path {documents} --language-model {model}"))
+    assert [row.language.lang for row in found] == ["ru", "en"]
+
+
+def test_a_saved_whitening_and_saved_codebooks_serve_new_vectors(saved, run, read):
+    schema = "vec_id long, embedding array<double>"
+    fitted, new = saved([(1, [1.0, 0.0]), (2, [5.0, 0.0])], schema), saved([(9, [7.0, 1.0])], schema)
+    whitening = run(f"train-whitening --embeddings-path {fitted} --n-components 1")
+    assert read(run(f"whiten-vectors --embeddings-path {new} --whitening {whitening}")) == [(9, [2.0])]
+
+    trained = run(f"train-codebooks --embeddings-path {fitted} --code.n-parts 1 --code.n-rounds 1 --code.scale 2")
+    assert read(f"{trained}/codes") == [(1, b"\x00", 0), (2, b"\x01", 0)]
+    codes = run(f"encode-vectors --embeddings-path {new} --codebooks {trained}/codebooks")
+    restored = run(f"decode-vectors --codes-path {codes} --codebooks {trained}/codebooks")
+    assert read(restored) == [(9, b"\x01", [5.25, 0.25])]

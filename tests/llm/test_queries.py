@@ -16,7 +16,9 @@ DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 LABELS = "doc_id long, quality int, toxic int"
 
 
-@pytest.mark.parametrize("name", ["near_duplicate_groups", "benchmark_contamination", "archived_pages"])
+@pytest.mark.parametrize(
+    "name", ["near_duplicate_groups", "benchmark_contamination", "archived_pages", "embedding_codes"]
+)
 def test_query_matches_its_statement(spark, small_tables, setting, name):
     for key, value in GENERATED_CODE.items():
         setting(key, value)
