@@ -6,11 +6,15 @@ import tempfile
 import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from typing import Any
+from contextvars import ContextVar, copy_context
+from functools import wraps
+from typing import Any, Concatenate
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
 
+from loanloom.sources.files import resolve
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 SESSION_SETTINGS = {
@@ -27,6 +31,11 @@ SESSION_SETTINGS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
+# The paths that the running job has made in the shared folder, if it is one that owns them.
+_staged: ContextVar[list[str] | None] = ContextVar("staged", default=None)
+
+type Job[**P, R] = Callable[Concatenate[SparkSession, P], R]
+
 
 def build_session(app_name: str = "loanloom", settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. The library also runs on any other session."""
@@ -62,13 +71,40 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, name: str) -> str:
     """A path in the shared folder that no other run uses."""
-    return f"{shared_folder(spark)}/loanloom/{name}-{uuid.uuid4().hex}"
+    folder = f"{shared_folder(spark)}/loanloom/{name}-{uuid.uuid4().hex}"
+    if (staged := _staged.get()) is not None:
+        staged.append(folder)
+    return folder
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where the result outlives any executor."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    pinned = rows.checkpoint()
+    if (staged := _staged.get()) is not None:
+        staged.append(pinned._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get())
+    return pinned
+
+
+def owns_staging[**P, R](job: Job[P, R]) -> Job[P, R]:
+    """Make a job the owner of the checkpoints and stored tables that it makes, however deep down.
+
+    They are removed when the job returns or fails, so its result must rest on its inputs and outputs alone.
+    """
+
+    @wraps(job)
+    def run(spark: SparkSession, *args: P.args, **kwargs: P.kwargs) -> R:
+        made: list[str] = []
+        outer = _staged.set(made)
+        try:
+            return job(spark, *args, **kwargs)
+        finally:
+            _staged.reset(outer)
+            for path in made:
+                file_system, location = resolve(spark, path)
+                file_system.delete(location, True)
+
+    return run
 
 
 def collect_bounded(rows: DataFrame, max_rows: int, what: str) -> list[Row]:
@@ -85,7 +121,7 @@ def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     All steps end before this returns their results, or raises the first step's error among those that failed.
     """
     with ThreadPoolExecutor(len(steps)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in running]
 
 

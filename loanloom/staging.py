@@ -14,7 +14,7 @@ from loanloom.sources.files import resolve
 
 
 def store(rows: DataFrame, name: str) -> DataFrame:
-    """Compute ``rows`` once into a new folder, which stays for as long as the result may be read."""
+    """Compute ``rows`` once into a new folder. It goes with the job that ``owns_staging``, and stays without one."""
     return _write_and_read(rows, new_folder(rows.sparkSession, name))
 
 
