@@ -5,7 +5,7 @@ lowest id, and its other non-empty lines are data. Headers are resolved to colum
 file and joined to the lines, so neither the number of files nor the size of one is a limit.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,29 +20,51 @@ from loanloom.session import checkpoint
 
 
 def file_headers(lines: DataFrame) -> DataFrame:
-    """Per file: the id of its ``header_line``, its unquoted ``headers`` and its ``n_lines`` of data."""
+    """Per file: the id of its ``header_line``, its unquoted ``headers``, if any, and its ``n_lines`` of data."""
     files = lines.groupBy("file_name").agg(
         *named(header_line="min(line_id)", header="min_by(line_text, line_id)", n_filled="count_if(line_text <> '')")
     )
     return files.withColumn("headers", csv_cells("header")).selectExpr(
         "file_name",
         "header_line",
-        f"transform(headers, cell -> {unquote_sql('cell')}) AS headers",
+        f"IF(header <> '', transform(headers, cell -> {unquote_sql('cell')}), NULL) AS headers",
         "n_filled - IF(header <> '', 1, 0) AS n_lines",
     )
 
 
+def with_column_places(files: DataFrame, names: Iterable[str]) -> DataFrame:
+    """Add, under each of ``names``, the place from 1 of the last of the file's ``headers`` that supplies it."""
+
+    def last_place(name: str) -> str:
+        from_end = ", ".join(f"nullifzero(array_position(backwards, '{key}'))" for key in accepted_keys(name))
+        return f"int(size(headers) + 1 - coalesce({from_end})) AS {name}"
+
+    keyed = files.withColumn("backwards", F.reverse(header_keys("headers")))
+    return keyed.selectExpr("*", *map(last_place, names)).drop("backwards")
+
+
+def data_cells(lines: DataFrame, layouts: DataFrame) -> DataFrame:
+    """The data lines of the files in ``layouts``, each with its ``cells`` and its file's row of ``layouts``."""
+    data = lookup_join(lines.where("line_text <> ''"), layouts, ["file_name"], "inner")
+    return data.where("line_id <> header_line").withColumn("cells", csv_cells("line_text"))
+
+
+def cell_sql(place: str | int) -> str:
+    """SQL for the text of the one of ``cells`` at a place from 1; null if the line has no such cell."""
+    return unquote_sql(f"get(cells, {place} - 1)")
+
+
 def parse_application_lines(lines: DataFrame) -> DataFrame:
     """One typed row per data line, with ``n_defaulted`` features that its file has no column for.
 
     Such features take their defaults. A cell that is lacking or not a number is null.
     """
-    cells = _data_cells(lines, _application_layouts(lines).drop("headers", "n_lines"))
+    cells = data_cells(lines, _application_layouts(lines).drop("headers", "n_lines"))
     texts = cells.selectExpr(
         "line_id",
         "file_name",
-        f"nullif({_cell('applicant_id')}, '') AS applicant_id",
-        *[f"IF({name} IS NULL, '{FEATURE_DEFAULTS[name]}', {_cell(name)}) AS {name}" for name in FEATURES],
+        f"nullif({cell_sql('applicant_id')}, '') AS applicant_id",
+        *[f"IF({name} IS NULL, '{FEATURE_DEFAULTS[name]}', {cell_sql(name)}) AS {name}" for name in FEATURES],
         " + ".join(f"int({name} IS NULL)" for name in FEATURES) + " AS n_defaulted",
     )
     return coerce_types(texts, FEATURES)
@@ -52,8 +74,8 @@ def audit_application_files(lines: DataFrame) -> DataFrame:
     """Per file and feature: the header that feeds it, and how many of its cells are not numbers."""
     layouts = _application_layouts(lines)
     places = f"posexplode(array({', '.join(FEATURES)})) AS (feature_no, column_no)"
-    cells = _data_cells(lines, layouts.drop("headers", "n_lines")).selectExpr("file_name", "cells", places)
-    numbers = coerce_types(cells.selectExpr("file_name", "feature_no", f"{_cell('column_no')} AS cell"), ["cell"])
+    cells = data_cells(lines, layouts.drop("headers", "n_lines")).selectExpr("file_name", "cells", places)
+    numbers = coerce_types(cells.selectExpr("file_name", "feature_no", f"{cell_sql('column_no')} AS cell"), ["cell"])
     usable = numbers.groupBy("file_name", "feature_no").agg(*named(n_numbers="count(cell)"))
     columns = layouts.selectExpr("file_name", "headers", "n_lines", places)
     return columns.join(usable, ["file_name", "feature_no"], "left").selectExpr(
@@ -80,8 +102,8 @@ def score_layouts(lines: DataFrame) -> DataFrame:
 
 def parse_score_lines(lines: DataFrame, layouts: DataFrame) -> DataFrame:
     """``file_name``, ``score`` and ``label`` per data line; the label is null if the file has none."""
-    cells = _data_cells(lines, layouts.select("file_name", "header_line", "score_no", "label_no"))
-    texts = cells.select("file_name", "label_no", *named(score=_cell("score_no"), label=_cell("label_no")))
+    cells = data_cells(lines, layouts.select("file_name", "header_line", "score_no", "label_no"))
+    texts = cells.select("file_name", "label_no", *named(score=cell_sql("score_no"), label=cell_sql("label_no")))
     label = F.when(F.col("label_no").isNotNull(), whole_label("label"))
     return coerce_types(texts, ["score", "label"]).select("file_name", "score", label.alias("label"))
 
@@ -102,23 +124,7 @@ def profile_score_files(lines: DataFrame) -> DataFrame:
 
 
 def _application_layouts(lines: DataFrame) -> DataFrame:
-    """``file_headers`` plus, under each field's name, the place of the last header that supplies it."""
-
-    def last_place(name: str) -> str:
-        from_end = ", ".join(f"nullifzero(array_position(backwards, '{key}'))" for key in accepted_keys(name))
-        return f"int(size(headers) + 1 - coalesce({from_end})) AS {name}"
-
-    keyed = file_headers(lines).withColumn("backwards", F.reverse(header_keys("headers")))
-    return checkpoint(keyed.selectExpr("*", *map(last_place, ("applicant_id", *FEATURES))).drop("backwards"))
-
-
-def _data_cells(lines: DataFrame, layouts: DataFrame) -> DataFrame:
-    data = lookup_join(lines.where("line_text <> ''"), layouts, ["file_name"], "inner")
-    return data.where("line_id <> header_line").withColumn("cells", csv_cells("line_text"))
-
-
-def _cell(place: str) -> str:
-    return unquote_sql(f"get(cells, {place} - 1)")
+    return checkpoint(with_column_places(file_headers(lines), ("applicant_id", *FEATURES)))
 
 
 def _first_place(names: Sequence[str]) -> str:

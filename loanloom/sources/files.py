@@ -34,13 +34,18 @@ def is_inside(spark: SparkSession, path: str, folder: str) -> bool:
     return inner.startswith(outer)
 
 
-def require_replaceable(spark: SparkSession, path: str, own_entries: Sequence[str]) -> None:
-    """Fail unless ``path`` is free or holds an earlier output: a folder of only ``own_entries`` (globs)."""
+def holds_only(spark: SparkSession, path: str, entries: Sequence[str]) -> bool:
+    """Whether ``path`` is free, or a folder of nothing but ``entries`` (globs)."""
     file_system, location = resolve(spark, path)
     if not file_system.exists(location):
-        return
-    _, pattern = resolve(spark, f"{glob_literal(path)}/{{{','.join(own_entries)}}}")
-    if len(file_system.listStatus(location)) > len(file_system.globStatus(pattern) or ()):
+        return True
+    _, pattern = resolve(spark, f"{glob_literal(path)}/{{{','.join(entries)}}}")
+    return len(file_system.listStatus(location)) <= len(file_system.globStatus(pattern) or ())
+
+
+def require_replaceable(spark: SparkSession, path: str, own_entries: Sequence[str]) -> None:
+    """Fail unless ``path`` is free or holds an earlier output: a folder of only ``own_entries``."""
+    if not holds_only(spark, path, own_entries):
         raise FileExistsError(f"{path} holds something other than an earlier output and will not be replaced")
 
 
