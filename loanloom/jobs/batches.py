@@ -15,21 +15,21 @@ from loanloom.operators.batches import (
     summarize_batches,
     summarize_rethreshold,
 )
-from loanloom.operators.cleaning import canonicalize_columns, fill_missing_columns
 from loanloom.operators.history import in_scenario
 from loanloom.operators.line_files import parse_application_lines
 from loanloom.operators.policies import batch_policies, with_batch_policy
 from loanloom.operators.portfolio import BASELINE
 from loanloom.schema import FEATURES
-from loanloom.session import run_together
+from loanloom.session import owns_staging, run_together
 from loanloom.sources.policy_pack import read_policy_pack
-from loanloom.sources.readers import scan_lines, scan_table, scan_typed, type_known_columns
-from loanloom.sources.writers import write_csv, write_json_report
+from loanloom.sources.readers import scan_applications, scan_lines, scan_typed
+from loanloom.sources.writers import write_csv, write_json_report, write_parquet
 from loanloom.staging import store
 
 TUNED_DECISIONS_FILE = "tuned_decisions.csv"
 
 
+@owns_staging
 def apply_policy(
     spark: SparkSession,
     applications: str,
@@ -45,14 +45,14 @@ def apply_policy(
     """Score applications, decide each batch under its saved policy and give approvals their limits.
 
     The policy is one ``policy_pack`` for all batches, or each batch's own by way of the ``batches``
-    and ``policy_files`` tables; with neither, ``rule`` applies. Absent feature columns take their
-    defaults and other columns pass through. Writes ``batch_decisions.csv`` and ``batch_summary.json``.
+    and ``policy_files`` tables; with neither, ``rule`` applies. A feature takes its default in the files
+    that have no column for it, and other columns pass through. Writes ``batch_decisions`` as ``.csv`` and as
+    ``.parquet``, and ``batch_summary.json``.
     """
     if bool(batches) != bool(policy_files) or (batches and policy_pack):
         raise ValueError("give either policy_pack, or batches together with policy_files")
-    named = canonicalize_columns(scan_table(spark, applications), FEATURES)
-    typed = type_known_columns(named, only=[*FEATURES, *(BATCH if batches else ())])
-    scored, by = load_model(spark, model).score(fill_missing_columns(typed)), batch_keys(typed)
+    typed = scan_applications(spark, applications, only=[*FEATURES, *(BATCH if batches else ())])
+    scored, by = load_model(spark, model).score(typed), batch_keys(typed)
     policies = None
     if batches:
         policies = batch_policies(scan_typed(spark, batches), scan_typed(spark, policy_files), use_frozen)
@@ -61,6 +61,7 @@ def apply_policy(
     return _decide_and_write(scored, by, policies, rule, policy, f"{out_dir}/batch")
 
 
+@owns_staging
 def score_files(
     spark: SparkSession,
     files: str,
@@ -71,7 +72,7 @@ def score_files(
 ) -> DataFrame:
     """Score and decide application files whose headers differ; each file is one batch.
 
-    Writes ``file_decisions.csv``, and ``file_summary.json`` with a document per file.
+    Writes ``file_decisions`` as ``.csv`` and as ``.parquet``, and ``file_summary.json`` with a document per file.
     """
     scorer = load_model(spark, model)
     scored = scorer.score(parse_application_lines(scan_lines(spark, files)))
@@ -109,9 +110,10 @@ def _decide_and_write(
     scores = stored.select(*by, "pd_month")
     cutoffs = batch_cutoffs(scores if saved is None else with_batch_policy(scores, saved), by, rule)
     granted = grant_by_cutoffs(stored, cutoffs, by, policy)
-    run_together(
+    decisions, *_ = run_together(
         scored.sparkSession,
+        lambda: write_parquet(granted, f"{prefix}_decisions.parquet"),
         lambda: write_csv(granted, f"{prefix}_decisions.csv"),
         lambda: write_json_report(summarize_batches(granted, by), f"{prefix}_summary.json"),
     )
-    return granted
+    return decisions

@@ -9,13 +9,15 @@ from loanloom.models.calibration import UNCHANGED, fit_calibration
 from loanloom.models.scoring import CalibratedModel, load_model
 from loanloom.operators.limits import grant_limits, with_annual_pd
 from loanloom.operators.splitting import VALID, in_split
-from loanloom.sources.readers import scan_typed
-from loanloom.sources.writers import write_csv
+from loanloom.session import owns_staging
+from loanloom.sources.readers import scan_applications, scan_typed
+from loanloom.sources.writers import write_csv, write_parquet
 from loanloom.staging import store
 
 CALIBRATED_MODEL_FOLDER = "calibrated_model"
 
 
+@owns_staging
 def calibrate_model(spark: SparkSession, dataset: str, model: str, out_dir: str) -> CalibratedModel:
     """Fit a model's probabilities to the outcomes of the valid split and save both as ``calibrated_model``.
 
@@ -30,6 +32,7 @@ def calibrate_model(spark: SparkSession, dataset: str, model: str, out_dir: str)
     return calibrated
 
 
+@owns_staging
 def decide_calibrated(
     spark: SparkSession,
     applications: str,
@@ -40,15 +43,17 @@ def decide_calibrated(
 ) -> DataFrame:
     """Score, decide and set limits with a calibrated model, beside what the raw scores would decide.
 
-    Fails unless ``model`` holds both a model and its calibration. Writes ``calibrated_decisions.csv``.
+    Fails unless ``model`` holds both a model and its calibration.
+    Writes ``calibrated_decisions`` as ``.csv`` and as ``.parquet``.
     """
     calibrated = CalibratedModel.load(spark, model)
     line, cuts = calibrated.calibration, (thresholds.approve, thresholds.review_upper)
-    raw = store(calibrated.base.score(scan_typed(spark, applications), "pd_raw"), "scored")
+    raw = store(calibrated.base.score(scan_applications(spark, applications), "pd_raw"), "scored")
     scored = raw.selectExpr("*", f"{literal(line.intercept)} AS intercept", f"{literal(line.slope)} AS slope")
     decided = scored.withColumn("pd_month", line.apply("pd_raw")).withColumns(
         {"decision_raw": decide_fixed("pd_raw", *cuts), "decision": decide_fixed("pd_month", *cuts)}
     )
     granted = grant_limits(with_annual_pd(decided), fund_reviews=False, policy=policy)
-    write_csv(granted, f"{out_dir}/calibrated_decisions.csv")
-    return granted
+    decisions = write_parquet(granted, f"{out_dir}/calibrated_decisions.parquet")
+    write_csv(decisions, f"{out_dir}/calibrated_decisions.csv")
+    return decisions

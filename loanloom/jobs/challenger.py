@@ -6,7 +6,7 @@ from loanloom.config import Boosting
 from loanloom.jobs.preparation import DATASET_FILE, prepare_accounts
 from loanloom.jobs.training import MODEL_FOLDER, train_model, write_evaluation
 from loanloom.models.scoring import load_model
-from loanloom.operators.cleaning import type_accounts
+from loanloom.operators.cleaning import canonicalize_columns, type_accounts
 from loanloom.operators.lookup import attach_thresholds
 from loanloom.operators.metrics import roc_auc
 from loanloom.operators.splitting import TEST, VALID, in_split
@@ -32,7 +32,8 @@ def review_challenger(
     dataset = prepare_accounts(spark, export, clean, settings.seed)
     train_model(spark, f"{clean}/{DATASET_FILE}", challenger, settings)
 
-    old = deployed.score(type_accounts(scan_table(spark, export, number_as="row_id")), "pd_deployed")
+    exported = scan_table(spark, export, number_as="row_id", conform=canonicalize_columns)
+    old = deployed.score(type_accounts(exported), "pd_deployed")
     new = load_model(spark, f"{challenger}/{MODEL_FOLDER}").score(dataset, "pd_challenger")
     both = new.join(old.select("row_id", "pd_deployed"), "row_id")
     scores = write_parquet(

@@ -11,6 +11,7 @@ from loanloom.jobs.policy import freeze_policy
 from loanloom.jobs.preparation import DATASET_FILE, prepare_accounts
 from loanloom.jobs.readout import read_out_cohort
 from loanloom.jobs.training import METRICS_FILE, MODEL_FOLDER, train_model
+from loanloom.session import owns_staging
 from loanloom.sources.files import exists, read_text, write_text
 from loanloom.sources.policy_pack import DECISIONS_FILE
 from loanloom.sources.readers import fingerprint, scan_typed
@@ -58,6 +59,7 @@ def raw_to_policy(
     return scan_typed(spark, f"{pack}/{DECISIONS_FILE}")
 
 
+@owns_staging
 def _run_unfinished(spark: SparkSession, stages: Sequence[_Stage], progress_file: str) -> None:
     """A stage and those after it are struck from the record before it runs, so a stop leaves none half done."""
     recorded, finished = read_text(spark, progress_file) or "", ""

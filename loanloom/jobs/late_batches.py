@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 from loanloom.config import BatchRule
 from loanloom.models.scoring import load_model
 from loanloom.operators.batches import BATCH, batch_cutoffs, decide_by_cutoffs, mark_late
-from loanloom.operators.cleaning import fill_missing_columns
 from loanloom.operators.lookup import lookup_join
-from loanloom.session import checkpoint
-from loanloom.sources.readers import scan_table, scan_typed
+from loanloom.session import checkpoint, owns_staging
+from loanloom.sources.readers import scan_applications, scan_table, scan_typed
 from loanloom.sources.writers import replace_partitions, write_parquet
 
 DECISIONS_FILE = "decisions.parquet"
@@ -21,6 +20,7 @@ CLOSING_CUTOFFS_FILE = "closing_cutoffs.parquet"
 _SCORED = ("row_id", "batch_id", "is_late", "pd_month")
 
 
+@owns_staging
 def decide_at_closing(
     spark: SparkSession, applications: str, batches: str, model: str, out_dir: str, rule: BatchRule = BatchRule()
 ) -> DataFrame:
@@ -28,13 +28,14 @@ def decide_at_closing(
 
     Writes ``decisions.parquet`` with a folder per batch, and ``closing_cutoffs.parquet``.
     """
-    marked = mark_late(scan_typed(spark, applications), scan_typed(spark, batches))
+    marked = mark_late(scan_applications(spark, applications), scan_typed(spark, batches))
     scored = _score(spark, marked.where("NOT is_late"), model)
     cutoffs = write_parquet(batch_cutoffs(scored, rule=rule), f"{out_dir}/{CLOSING_CUTOFFS_FILE}")
     decided = decide_by_cutoffs(scored, cutoffs).selectExpr(*_SCORED, "decision AS first_decision", "decision")
     return write_parquet(_by_batch(decided), f"{out_dir}/{DECISIONS_FILE}", BATCH)
 
 
+@owns_staging
 def redo_late_batches(
     spark: SparkSession, applications: str, batches: str, model: str, out_dir: str, rule: BatchRule = BatchRule()
 ) -> DataFrame:
@@ -44,7 +45,7 @@ def redo_late_batches(
     they replace. Repeating the job, or running it again after a stop, gives the same table.
     """
     closing_cutoffs = scan_table(spark, f"{out_dir}/{CLOSING_CUTOFFS_FILE}")
-    marked = mark_late(scan_typed(spark, applications), scan_typed(spark, batches))
+    marked = mark_late(scan_applications(spark, applications), scan_typed(spark, batches))
     late_batches = checkpoint(marked.where("is_late").select(*BATCH).distinct())
     scored = _score(spark, lookup_join(marked, late_batches, BATCH, "left_semi"), model)
     at_closing = decide_by_cutoffs(scored, closing_cutoffs)
@@ -61,4 +62,4 @@ def _by_batch(decided: DataFrame) -> DataFrame:
 
 
 def _score(spark: SparkSession, applications: DataFrame, model: str) -> DataFrame:
-    return checkpoint(load_model(spark, model).score(fill_missing_columns(applications)).select(*_SCORED))
+    return checkpoint(load_model(spark, model).score(applications).select(*_SCORED))

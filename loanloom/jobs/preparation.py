@@ -4,20 +4,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanloom.config import SEED
-from loanloom.operators.cleaning import USABLE, badly_labelled, clip_bounds, type_accounts, winsorize
+from loanloom.operators.cleaning import (
+    USABLE,
+    badly_labelled,
+    canonicalize_columns,
+    clip_bounds,
+    type_accounts,
+    winsorize,
+)
+from loanloom.operators.column_types import MAX_STORED_COLUMNS, infer_file_types, stored_name, type_file_lines
 from loanloom.operators.line_files import parse_application_lines
 from loanloom.operators.profiling import class_balance
 from loanloom.operators.splitting import sample_batch, stratified_split
 from loanloom.schema import FEATURES
-from loanloom.session import run_together
+from loanloom.session import collect_bounded, owns_staging, run_together
+from loanloom.sources.deliveries import scan_deliveries
 from loanloom.sources.readers import scan_lines, scan_table, scan_typed
-from loanloom.sources.writers import write_parquet, write_rollup, write_splits
+from loanloom.sources.writers import write_csv, write_parquet, write_rollup, write_splits
 from loanloom.staging import store
 
 DATASET_FILE = "dataset.parquet"
 TRIAL_BATCH_FILE = "trial_batch.csv"
+TYPES_FILE = "column_types.parquet"
+TYPED_LINES_FILE = "typed_lines.parquet"
 
 
+@owns_staging
 def prepare_accounts(
     spark: SparkSession, export: str, out_dir: str, seed: int = SEED, multiline: bool | None = None
 ) -> DataFrame:
@@ -28,7 +40,7 @@ def prepare_accounts(
     the manifest ``schema.csv`` and ``split_audit.csv``. Saying with ``multiline`` whether the cells
     of a CSV export hold line breaks saves one pass over it.
     """
-    raw = scan_table(spark, export, number_as="row_id", multiline=multiline)
+    raw = scan_table(spark, export, number_as="row_id", multiline=multiline, conform=canonicalize_columns)
     typed = store(type_accounts(raw), "typed")
     usable = typed.where(F.col("row_status") == USABLE).drop("n_missing", "row_status")
     bounds, assigned, _ = run_together(
@@ -50,6 +62,51 @@ def cut_trial_batch(spark: SparkSession, dataset: str, out_dir: str, size: int =
     return batch
 
 
+@owns_staging
 def ingest_files(spark: SparkSession, files: str, out_dir: str) -> DataFrame:
     """Load application files, each by its own header, into one typed ``applications.parquet``."""
     return write_parquet(parse_application_lines(scan_lines(spark, files)), f"{out_dir}/applications.parquet")
+
+
+@owns_staging
+def load_deliveries(spark: SparkSession, files: str, out_dir: str) -> DataFrame:
+    """Load a folder of CSV and Parquet deliveries, each by its own columns, into ``applications.parquet``.
+
+    Files that cannot be read whole give no rows, and are listed with a reason in ``rejected_files.csv``.
+    If ``files`` is a single such file, the job fails instead.
+    """
+    applications, rejected = scan_deliveries(spark, files)
+    loaded, _ = run_together(
+        spark,
+        lambda: write_parquet(applications, f"{out_dir}/applications.parquet"),
+        lambda: write_csv(rejected, f"{out_dir}/rejected_files.csv"),
+    )
+    return loaded
+
+
+@owns_staging
+def type_files(spark: SparkSession, files: str, out_dir: str) -> DataFrame:
+    """Infer the type of every column of CSV files of unknown layout, and store their lines typed.
+
+    Returns the manifest, which is written as ``column_types.parquet`` and ``column_types.csv``. The lines go to
+    ``typed_lines.parquet``, from which ``read_typed_file`` gives each file back under its own headers.
+    """
+    lines = scan_lines(spark, files)
+    types = write_parquet(infer_file_types(lines), f"{out_dir}/{TYPES_FILE}")
+    run_together(
+        spark,
+        lambda: write_parquet(type_file_lines(lines, types), f"{out_dir}/{TYPED_LINES_FILE}"),
+        lambda: write_csv(types.orderBy("file_name", "column_no"), f"{out_dir}/column_types.csv"),
+    )
+    return types
+
+
+def read_typed_file(spark: SparkSession, out_dir: str, file_name: str) -> DataFrame:
+    """One file that ``type_files`` stored: ``line_id`` and then its own columns, in their order and types."""
+    is_wanted = F.col("file_name") == file_name
+    manifest = scan_table(spark, f"{out_dir}/{TYPES_FILE}").where(is_wanted)
+    columns = collect_bounded(manifest.select("column_no", "inferred_type", "header"), MAX_STORED_COLUMNS, "columns")
+    if not columns:
+        raise FileNotFoundError(f"{out_dir} holds no typed file {file_name}")
+    own = [F.col(stored_name(place, kind)).alias(header) for place, kind, header in sorted(columns)]
+    return scan_table(spark, f"{out_dir}/{TYPED_LINES_FILE}").where(is_wanted).select("line_id", *own)

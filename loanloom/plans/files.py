@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.jobs.batches import score_files
-from loanloom.jobs.preparation import ingest_files
+from loanloom.jobs.preparation import ingest_files, type_files
 from loanloom.operators.line_files import audit_application_files, parse_score_lines, profile_score_files, score_layouts
 from loanloom.operators.thresholds import pick_threshold
 from loanloom.session import checkpoint, new_folder
@@ -33,6 +33,12 @@ def detect_score_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile_score_files(read_table(spark, data_dir, "score_lines"))
 
 
+def infer_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The type that each column of each score file has by a vote of its cells. The files are stored typed."""
+    types = type_files(spark, table_path(data_dir, "score_lines"), new_folder(spark, "infer_column_types"))
+    return types.drop("header_line")
+
+
 def pick_thresholds_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """An approval threshold for each score file, whatever its layout, direction or lack of labels."""
     lines = read_table(spark, data_dir, "score_lines")

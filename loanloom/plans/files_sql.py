@@ -59,6 +59,20 @@ DETECT_SCORE_COLUMNS_SQL = f"""
         avg(label) AS bad_rate
     FROM headers LEFT JOIN choices USING (file_name) LEFT JOIN scores USING (file_name) GROUP BY ALL"""
 
+INFER_COLUMN_TYPES_SQL = f"""
+    WITH {file_lines("score_lines")},
+    votes AS (
+        SELECT file_name, place::INT AS column_no, header,
+            count(line_id) FILTER (WHERE replace(coalesce(cell, ''), ' ', '') = '') AS n_blank, count(x) AS n_number,
+            count(line_id) - n_blank - n_number AS n_other, n_number > 0 AND n_number >= 9 * n_other AS is_numeric,
+            bool_and(x = floor(x) AND abs(x) < pow(2, 53)) AS is_whole, min(x) AS low, max(x) AS high
+        FROM (
+            SELECT *, cells[place] AS cell, {number("cell")} AS x FROM header_cells LEFT JOIN data USING (file_name))
+        GROUP BY file_name, place, header)
+    SELECT file_name, column_no, header, IF(is_numeric, IF(is_whole, 'bigint', 'double'), 'string') AS inferred_type,
+        n_blank, n_number, n_other, IF(is_numeric, low, NULL) AS min_value, IF(is_numeric, high, NULL) AS max_value
+    FROM votes"""
+
 PICK_THRESHOLDS_PER_FILE_SQL = f"""
     WITH {_SCORE_FILES},
     files AS (SELECT file_name, {sorted_list("score")} AS v FROM scores GROUP BY ALL HAVING count(score) > 0),

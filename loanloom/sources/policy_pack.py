@@ -11,6 +11,7 @@ from loanloom.operators.policies import resolve_policy
 from loanloom.session import checkpoint, run_together
 from loanloom.sources.files import read_text
 from loanloom.sources.readers import open_input
+from loanloom.sources.versions import in_force, publishing
 from loanloom.sources.writers import write_csv, write_json_report
 
 DECISIONS_FILE = "policy_decisions.csv"
@@ -21,16 +22,19 @@ _log = logging.getLogger(__name__)
 
 
 def write_policy_pack(decisions: DataFrame, portfolio: DataFrame, folder: str) -> None:
-    """Write the pack from the decided accounts and their one ``final_portfolio`` row."""
-    portfolio, _ = run_together(
-        decisions.sparkSession,
-        partial(checkpoint, portfolio),
-        partial(write_csv, decisions, f"{folder}/{DECISIONS_FILE}"),
-    )
-    figures = portfolio.select("approval_rate", "expected_loss_rate", "sum_limit", "avg_limit")
-    write_json_report(figures, f"{folder}/{PORTFOLIO_FILE}")
-    threshold = portfolio.select("pd_threshold_1y", "approval_rate", "el_cap_pct", "cap_met")
-    write_json_report(threshold, f"{folder}/{THRESHOLD_FILE}")
+    """Publish the pack from the decided accounts and their one ``final_portfolio`` row.
+
+    Readers get the three files of the earlier pack until all three of this one are complete.
+    """
+    spark = decisions.sparkSession
+    with publishing(spark, folder) as (_, draft):
+        portfolio, _ = run_together(
+            spark, partial(checkpoint, portfolio), partial(write_csv, decisions, f"{draft}/{DECISIONS_FILE}")
+        )
+        figures = portfolio.select("approval_rate", "expected_loss_rate", "sum_limit", "avg_limit")
+        write_json_report(figures, f"{draft}/{PORTFOLIO_FILE}")
+        threshold = portfolio.select("pd_threshold_1y", "approval_rate", "el_cap_pct", "cap_met")
+        write_json_report(threshold, f"{draft}/{THRESHOLD_FILE}")
 
 
 def read_policy(
@@ -43,8 +47,8 @@ def read_policy(
 
 
 def read_policy_pack(spark: SparkSession, folder: str, use_frozen: bool = False) -> DataFrame:
-    """``read_policy`` for the files of a pack. The folder itself must exist."""
-    open_input(spark, folder)
+    """``read_policy`` for the files of one version of a pack, the one in force. The folder itself must exist."""
+    folder = open_input(spark, folder)
     return read_policy(spark, f"{folder}/{THRESHOLD_FILE}", f"{folder}/{PORTFOLIO_FILE}", use_frozen)
 
 
@@ -52,7 +56,7 @@ def request_thresholds(spark: SparkSession, policy_file: str | None, use_frozen:
     """The thresholds for answering requests: from a threshold file if one is given, else the defaults."""
     if policy_file is None:
         return FixedThresholds()
-    policy = read_policy(spark, policy_file, use_frozen=use_frozen).first()
+    policy = read_policy(spark, in_force(spark, policy_file), use_frozen=use_frozen).first()
     if policy.threshold_file != "read":
         _log.warning("%s is %s; the fallback thresholds apply", policy_file, policy.threshold_file)
     return FixedThresholds(policy.thr_request, policy.review_upper_request)

@@ -2,31 +2,38 @@
 
 import logging
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from pathlib import PurePosixPath
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanloom.functions.sql import quoted, with_sql_columns
-from loanloom.operators.cleaning import coerce_types
+from loanloom.operators.cleaning import canonicalize_columns, coerce_types, fill_missing_columns
+from loanloom.operators.column_types import with_inferred_types
+from loanloom.operators.lookup import lookup_join
 from loanloom.operators.ranking import number_rows
 from loanloom.schema import FEATURES
-from loanloom.sources.files import exists, folder_depth
+from loanloom.session import checkpoint
+from loanloom.sources.csv_records import NO_HEADER, BrokenFileError, CsvFiles, has_open_lines, scan_records
+from loanloom.sources.files import exists, folder_depth, is_folder
+from loanloom.sources.parquet_layouts import scan_layouts, stack_layouts
+from loanloom.sources.versions import in_force
 
 FORMATS = {".csv": "csv", ".parquet": "parquet", ".pq": "parquet"}
 
-# Standard CSV: quotes are doubled, and a quoted cell may hold line breaks.
+# Standard CSV: quotes are doubled.
 CSV_READ_OPTIONS = {"escape": '"'}
 
-# The rows of a file that one task had to read are spread over tasks of about this size.
-CSV_TASK_BYTES = 32 << 20
+type Conform = Callable[[DataFrame], DataFrame]
 
-# A cell with a line break leaves a line with an odd number of quotes.
-_ODD_QUOTES = """(octet_length(value) - octet_length(replace(value, '"'))) % 2 = 1"""
+# The end of a path that names one partition of a table, such as /split=train.
+_PARTITION = r"(/[^/=]+=[^/]*)+/?$"
 
 _COMPRESSIONS = ("gz", "bz2", "deflate", "lz4", "snappy", "zst")
-_CSV_GLOB = f"*.[cC][sS][vV]{{,.{',.'.join(_COMPRESSIONS)}}}"
+CSV_GLOB = f"*.[cC][sS][vV]{{,.{',.'.join(_COMPRESSIONS)}}}"
 _CSV_NAME = rf"\.(?i:csv)(\.({'|'.join(_COMPRESSIONS)}))?$"
 
 # Columns whose type is known by name, for tables that come as text.
@@ -50,65 +57,118 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return scan_table(spark, table_path(data_dir, name))
 
 
+def file_format(path: str) -> str | None:
+    """``csv`` or ``parquet`` by the path's suffix in any case, else None. CSV may be compressed."""
+    return "csv" if re.search(_CSV_NAME, path) else FORMATS.get(PurePosixPath(path).suffix.lower())
+
+
 def table_format(path: str) -> str:
-    """``csv`` or ``parquet``, by the path's suffix in any case. CSV may be compressed; any other suffix is an error."""
-    suffix = ".csv" if re.search(_CSV_NAME, path) else PurePosixPath(path).suffix.lower()
-    if suffix not in FORMATS:
+    """The ``file_format`` of a table, or of the table that ``path`` is a partition of. None is an error."""
+    found = file_format(_table_root(path))
+    if found is None:
         raise ValueError(f"cannot tell the format of {path}; expected a suffix among {list(FORMATS)}")
-    return FORMATS[suffix]
+    return found
 
 
 def open_input(spark: SparkSession, *paths: str) -> str:
-    """The first of ``paths`` that exists; it is an error if none does."""
+    """The first of ``paths`` that exists, in the version in force if it was published. None is an error."""
     for path in paths:
-        if exists(spark, path):
-            return path
+        if exists(spark, found := in_force(spark, path)):
+            return found
     raise FileNotFoundError(f"no input at {' or '.join(paths)}")
 
 
-def scan_csv(spark: SparkSession, path: str, number_as: str | None = None, multiline: bool | None = None) -> DataFrame:
-    """A CSV file, or a folder of files with one header, with every cell as text.
+def scan_csv(
+    spark: SparkSession,
+    path: str,
+    number_as: str | None = None,
+    multiline: bool | None = None,
+    infer_types: bool = False,
+) -> DataFrame:
+    """A CSV file, or a folder of files with one header. Of repeated headers the last keeps the name.
 
-    Types are not inferred, since one junk cell would spoil them. Of repeated headers the last keeps the name.
-    A large file is split among tasks unless its cells hold line breaks. Then one task has to read it, and the
-    rows are spread afterwards. ``multiline`` says whether they do; if it is left open, a quick pass finds out.
+    A large file is split among tasks, also if its cells hold line breaks. ``multiline`` says whether they do; if it
+    is left open, a quick pass finds out. A quoted cell that is never closed is an error that names its file.
+    Every cell is text, unless ``infer_types`` lets the cells of each column vote on its type.
     """
-    if multiline is None:
-        multiline = not spark.read.text(path).where(_ODD_QUOTES).isEmpty()
-    options = CSV_READ_OPTIONS | {"multiLine": multiline}
-    header = spark.read.options(**options).csv(path).first()
-    if header is None:
-        raise ValueError(f"{path} has no header")
-    names = _distinct_names(header)
-    schema = ", ".join(f"{quoted(name)} string" for name in names)
-    # With the header's own names Spark can check that all the files of a folder agree with it.
-    by_position = names != list(header)
-    rows = _numbered(spark.read.options(**options).csv(path, schema, header=True, enforceSchema=by_position), number_as)
-    if not multiline:
-        return rows
-    tasks, files = _list_files(spark, path).selectExpr(f"sum(ceil(length / {CSV_TASK_BYTES}))", "count(1)").first()
-    return rows.repartition(tasks) if tasks > files else rows
+    reader = spark.read.options(**_partition_options(path))
+    text = reader.text(path)
+    partition_columns = text.columns[1:]
+    if has_open_lines(text) if multiline is None else multiline:
+        found = scan_records(spark, path, **_partition_options(path)).require_whole()
+        rows = _parse_records(found, path, partition_columns, number_as)
+    else:
+        first = reader.options(**CSV_READ_OPTIONS).csv(path).drop(*partition_columns).first()
+        names = _distinct_names(first, path)
+        # With the header's own names Spark can check that all the files of a folder agree with it.
+        rows = _numbered(reader.csv(path, _texts(names), header=True, enforceSchema=names != list(first)), number_as)
+    return with_inferred_types(rows) if infer_types else rows
+
+
+def scan_parquet(
+    spark: SparkSession, path: str, number_as: str | None = None, conform: Conform | None = None
+) -> DataFrame:
+    """A Parquet file or folder, with every column that any of its files has.
+
+    Where a file lacks a column, its rows are null there. ``conform`` sees the files of each schema apart before
+    they are stacked, so what it renames or fills in goes by each file's own columns.
+    """
+    options = _partition_options(path)
+    if conform is None or not is_folder(spark, path):
+        try:
+            merged = _numbered(spark.read.options(**options).parquet(path, mergeSchema=True), number_as)
+            return conform(merged) if conform else merged
+        except Py4JJavaError as error:
+            if "CANNOT_MERGE" not in str(error):
+                raise
+    files = input_files(spark.read.schema("_none int").parquet(path))
+    scans, damaged = scan_layouts(spark, files, basePath=_table_root(path))
+    if damaged or not scans:
+        raise BrokenFileError(f"{next(iter(damaged), path)} is not a whole Parquet file")
+    placed = [scan.withColumn("_place", _place_in_files()) for scan in scans]
+    stacked = stack_layouts(list(map(conform, placed)) if conform else placed)
+    return _numbered(stacked, number_as, F.col("_place")).drop("_place")
 
 
 def scan_table(
-    spark: SparkSession, *paths: str, number_as: str | None = None, multiline: bool | None = None
+    spark: SparkSession,
+    *paths: str,
+    number_as: str | None = None,
+    multiline: bool | None = None,
+    conform: Conform | None = None,
 ) -> DataFrame:
-    """The first of ``paths`` that exists, read as CSV or Parquet by its suffix.
+    """The first of ``paths`` that exists, read by ``scan_csv`` or ``scan_parquet`` according to its suffix.
 
+    A path such as ``dataset.parquet/split=train`` opens that partition alone, with its partition column.
     If the table has no column ``number_as``, one is added that numbers the rows in file order.
     """
     path = open_input(spark, *paths)
-    if table_format(path) == "csv":
-        return scan_csv(spark, path, number_as, multiline)
-    return _numbered(spark.read.parquet(path), number_as)
+    if table_format(path) == "parquet":
+        return scan_parquet(spark, path, number_as, conform)
+    rows = scan_csv(spark, path, number_as, multiline)
+    return conform(rows) if conform else rows
 
 
-def scan_typed(spark: SparkSession, path: str, number_as: str | None = None) -> DataFrame:
-    """``scan_table``, typing the library's own columns where they are text and leaving the others.
+def scan_typed(spark: SparkSession, path: str, number_as: str | None = None, infer_types: bool = False) -> DataFrame:
+    """``scan_table``, typing the library's own columns where they are text, and with ``infer_types`` the others.
 
     Features, scores and amounts that are not numbers become null. A bad id or time is an error.
     """
-    return type_known_columns(scan_table(spark, path, number_as=number_as))
+    typed = type_known_columns(scan_table(spark, path, number_as=number_as))
+    return with_inferred_types(typed) if infer_types else typed
+
+
+def scan_applications(spark: SparkSession, path: str, only: Sequence[str] | None = None) -> DataFrame:
+    """Applications that are ready to be scored, with all the known columns typed or ``only`` some.
+
+    Feature headers are matched ignoring case and punctuation. A feature takes its default in those files that have
+    no column for it, and in no others.
+    """
+
+    def conform(rows: DataFrame) -> DataFrame:
+        return fill_missing_columns(type_known_columns(canonicalize_columns(rows, FEATURES), only))
+
+    return scan_table(spark, path, conform=conform)
 
 
 def type_known_columns(rows: DataFrame, only: Sequence[str] | None = None) -> DataFrame:
@@ -124,22 +184,39 @@ def scan_lines(spark: SparkSession, path: str) -> DataFrame:
 
     All CSV files are read, compressed or not, at any depth; ``file_name`` is the path inside the folder.
     Other files are reported in a warning. A large file is split among tasks unless its compression forbids it.
+    A record whose quoted cells hold line breaks counts as one line, and an unclosed quote is an error.
     """
-    if FORMATS.get(PurePosixPath(path).suffix.lower()) == "parquet":
+    if file_format(path) == "parquet":
         return scan_table(spark, path)
     others = _list_files(spark, path).where(~F.col("path").rlike(_CSV_NAME))
     n_skipped, example = others.selectExpr("count(1)", "min(path)").first()
     if n_skipped:
         _log.warning("skipping %d file(s) in %s that are not CSV, such as %s", n_skipped, path, example)
 
-    text = spark.read.text(path, pathGlobFilter=_CSV_GLOB, recursiveFileLookup=True)
-    outside = rf"^[^:]*:(//[^/]*)?(/[^/]+){{{folder_depth(spark, path)}}}/"
-    inside = F.regexp_replace("_metadata.file_path", outside, "")
-    # Spark reports the path as a URI, in which a plus sign stands for itself.
-    named = text.withColumn("file_name", F.url_decode(F.replace(inside, F.lit("+"), F.lit("%2B"))))
+    options = {"pathGlobFilter": CSV_GLOB, "recursiveFileLookup": True}
+    text = spark.read.options(**options).text(path)
+    if has_open_lines(text):
+        name = name_inside(spark, path, plain_path("origin.file_path"))
+        return _records_as_lines(scan_records(spark, path, **options).require_whole(), name)
+    named = text.withColumn("file_name", name_inside(spark, path, plain_path("_metadata.file_path")))
     return _numbered(named, "line_id").selectExpr("line_id", "file_name", "value AS line_text")
 
 
+def input_files(scan: DataFrame) -> list[str]:
+    """The paths of the files that a scan has listed, in order."""
+    return sorted(re.sub("^([^:]*:)///", r"\1/", unquote(uri)) for uri in scan.inputFiles())
+
+
+def plain_path(uri: str) -> Column:
+    """A file's path as ``input_files`` spells it, from a column with its URI, in which a plus sign is no space."""
+    return F.url_decode(F.replace(F.regexp_replace(uri, "^([^:]*:)///", "$1/"), F.lit("+"), F.lit("%2B")))
+
+
+def name_inside(spark: SparkSession, folder: str, path: Column) -> Column:
+    """A file's ``path`` inside ``folder``; its bare name if ``folder`` is that file itself."""
+    return F.regexp_replace(path, rf"^[^:]*:(//[^/]*)?(/[^/]+){{{folder_depth(spark, folder)}}}/", "")
+
+
 def fingerprint(spark: SparkSession, path: str) -> str:
     """A text that changes with the names, sizes or times of the files at ``path``. None is read."""
     digest = "hex(bit_xor(xxhash64(path, length, modificationTime)))"
@@ -150,13 +227,55 @@ def _list_files(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(open_input(spark, path))
 
 
-def _numbered(rows: DataFrame, name: str | None) -> DataFrame:
+def _table_root(path: str) -> str:
+    return path if file_format(path) else re.sub(_PARTITION, "", path)
+
+
+def _partition_options(path: str) -> dict[str, str]:
+    return {} if _table_root(path) == path else {"basePath": _table_root(path)}
+
+
+def _parse_records(found: CsvFiles, path: str, partition_columns: Sequence[str], number_as: str | None) -> DataFrame:
+    kinds = found.files.groupBy(F.transform("headers", lambda header: F.lower(header)))
+    headers = kinds.agg(F.min(F.struct("origin.file_path", "headers")).alias("first")).select("first.*").take(2)
+    if len(headers) > 1:
+        raise BrokenFileError(f"a header does not conform: {headers[0].file_path} and {headers[1].file_path} differ")
+    names = _distinct_names(headers[0].headers if headers else None, path)
+    records = found.records.withColumn("cells", F.from_csv("record", _texts(names), CSV_READ_OPTIONS))
+    added = [f"origin.{quoted(name)}" for name in partition_columns]
+    if added:
+        records = lookup_join(records, found.files.select("file_id", "origin"), ["file_id"])
+    if number_as and number_as not in (*names, *partition_columns):
+        added.append(f"record_no AS {quoted(number_as)}")
+    return records.selectExpr("cells.*", *added)
+
+
+def _records_as_lines(found: CsvFiles, file_name: Column) -> DataFrame:
+    numbered = found.files.selectExpr("*", "row_number() OVER (ORDER BY origin.file_path) AS n_headers")
+    files = checkpoint(numbered.withColumn("file_name", file_name))
+    header = """array_join(transform(headers, text -> '"' || replace(text, '"', '""') || '"'), ',')"""
+    headers = files.selectExpr("n_before + n_headers AS line_id", "file_name", f"{header} AS line_text")
+    records = lookup_join(found.records, files.select("file_id", "file_name", "n_headers"), ["file_id"])
+    return headers.union(records.selectExpr("record_no + n_headers", "file_name", "record"))
+
+
+def _place_in_files() -> Column:
+    return F.struct("_metadata.file_path", "_metadata.file_block_start")
+
+
+def _numbered(rows: DataFrame, name: str | None, place: Column | None = None) -> DataFrame:
     if name is None or name in rows.columns:
         return rows
-    return number_rows(rows, F.struct("_metadata.file_path", "_metadata.file_block_start"), name=name)
+    return number_rows(rows, _place_in_files() if place is None else place, name=name)
+
 
+def _texts(names: Sequence[str]) -> str:
+    return ", ".join(f"{quoted(name)} string" for name in names)
 
-def _distinct_names(header: Sequence[str | None]) -> list[str]:
+
+def _distinct_names(header: Sequence[str | None] | None, path: str) -> list[str]:
+    if header is None:
+        raise BrokenFileError(f"{path} is broken: {NO_HEADER}")
     names = [(name or "").removeprefix("\N{ZERO WIDTH NO-BREAK SPACE}") for name in header]
     last = {name.lower(): place for place, name in enumerate(names, 1) if name}
     return [name if last.get(name.lower()) == place else f"{name}_column{place}" for place, name in enumerate(names, 1)]

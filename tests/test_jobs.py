@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
@@ -19,6 +20,7 @@ from loanloom.plans.preparation_sql import COERCE_RAW_ACCOUNTS_SQL
 from loanloom.schema import MissingColumnError
 from loanloom.sources.policy_pack import request_thresholds
 from loanloom.sources.readers import table_path
+from loanloom.sources.versions import in_force
 from tests.support import assert_same_rows, decide, pairwise_auc, quantile, read_csv, read_json, run_sql
 
 
@@ -90,11 +92,12 @@ def test_sweep_and_frontier_reports(spark, csv_file, out):
 def test_a_frozen_pack_decides_the_trial_batch(spark, table, csv_file, out):
     cohort = csv_file("cohort.csv", "pd_month", *[str(n / 1000) for n in range(1, 101)])
     policy.freeze_policy(spark, cohort, str(out / "pack"), el_cap_pct=0)
-    assert read_json(out / "pack" / "policy_threshold.json")[0]["cap_met"] is False
+    assert read_json(out / "pack" / "copy-a" / "policy_threshold.json")[0]["cap_met"] is False
     policy.freeze_policy(spark, cohort, str(out / "pack"))
-    (frozen,), (portfolio,) = (read_json(out / "pack" / f"policy_{name}.json") for name in ("threshold", "portfolio"))
+    pack = Path(in_force(spark, str(out / "pack")))
+    (frozen,), (portfolio,) = (read_json(pack / f"policy_{name}.json") for name in ("threshold", "portfolio"))
     assert frozen["approval_rate"] == portfolio["approval_rate"] == 0.75
-    granted = [float(line["limit_final"]) for line in read_csv(out / "pack" / "policy_decisions.csv")]
+    granted = [float(line["limit_final"]) for line in read_csv(pack / "policy_decisions.csv")]
     assert portfolio["sum_limit"] == sum(granted)
 
     preparation.cut_trial_batch(spark, table("cardholders"), str(out), size=41)

@@ -93,11 +93,11 @@ def test_evaluating_a_model_scores_each_row_once(spark, small_tables, plan, mode
     assert text.count("EXP(") == 1
 
 
-def test_applying_a_policy_decides_from_stored_scores(spark, small_tables, plan, tmp_path):
+def test_applying_a_policy_returns_the_stored_decisions(spark, small_tables, plan, tmp_path):
     inputs = (table_path(small_tables, name) for name in ("applications", "saved_model"))
     text = plan(apply_policy(spark, *inputs, str(tmp_path)).select("row_id", "decision"))
     assert "EXP(" not in text
-    assert columns_read(text) == [{"row_id", "batch_id", "pd_month"}]
+    assert columns_read(text) == [{"row_id", "decision"}]
 
 
 def test_sketches_scan_at_full_width_and_merge_in_two_levels(spark, plan):

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from loanloom import session
 from loanloom.jobs.preparation import ingest_files
-from loanloom.sources import keyed_table, readers
+from loanloom.sources import keyed_table
 from loanloom.sources.files import exists, read_text, write_text
 from loanloom.sources.keyed_table import KeyedTable
 from loanloom.sources.readers import fingerprint, scan_lines, scan_table, scan_typed
@@ -95,9 +95,8 @@ def test_compressed_and_nested_files_are_read_and_others_reported(spark, tmp_pat
 
 
 @pytest.mark.parametrize("note", ['a, "b"', "two\nlines"])
-def test_a_large_csv_file_reaches_several_tasks_numbered_in_file_order(spark, setting, monkeypatch, tmp_path, note):
+def test_a_large_csv_file_reaches_several_tasks_numbered_in_file_order(spark, setting, tmp_path, note):
     setting("spark.sql.files.maxPartitionBytes", "5000")
-    monkeypatch.setattr(readers, "CSV_TASK_BYTES", 5_000)
     cell = '"' + note.replace('"', '""') + '"'
     (tmp_path / "export.csv").write_text("id,note\n" + "".join(f"{n},{cell}\n" for n in range(1, 2_001)))
     rows = scan_table(spark, str(tmp_path / "export.csv"), number_as="row_id")
