@@ -25,12 +25,13 @@ from loanloom.jobs import (
     policy,
     preparation,
     readout,
+    releases,
     reports,
     requests,
     training,
 )
 from loanloom.plans import named_queries
-from loanloom.session import build_session
+from loanloom.session import build_session, owns_staging
 from loanloom.sources.writers import write_table
 from loanloom.streaming import monitoring, scoring
 
@@ -48,11 +49,16 @@ COMMANDS = (
     preparation.prepare_accounts,
     preparation.cut_trial_batch,
     preparation.ingest_files,
+    preparation.load_deliveries,
+    preparation.type_files,
     training.train_model,
+    training.trace_training,
     training.explain_model,
     challenger.review_challenger,
     calibration.calibrate_model,
     calibration.decide_calibrated,
+    releases.publish_release,
+    releases.decide_by_release,
     readout.read_out_cohort,
     policy.search_threshold,
     policy.run_sweep,
@@ -93,11 +99,19 @@ CREDIT_JOBS = Program("loanloom", "Consumer credit-risk jobs on Spark.", COMMAND
 
 
 def main(argv: Sequence[str] | None = None, program: Program = CREDIT_JOBS) -> None:
-    """Run one command. A stream runs until it has caught up or, given an interval, until it is stopped."""
+    """Run one command, and remove what it staged in the shared folder.
+
+    A stream runs until it has caught up or, given an interval, until it is stopped.
+    """
     job, arguments = parse_command(argv, program)
-    result = job(build_session(f"loanloom {job.__name__}"), **arguments)
-    if isinstance(result, StreamingQuery):
-        result.awaitTermination()
+
+    @owns_staging
+    def run_to_the_end(spark: SparkSession) -> None:
+        result = job(spark, **arguments)
+        if isinstance(result, StreamingQuery):
+            result.awaitTermination()
+
+    run_to_the_end(build_session(f"loanloom {job.__name__}"))
     print(f"{job.__name__} wrote {arguments['out_dir']}")
 
 

@@ -122,9 +122,9 @@ FALLBACK_THRESHOLDS = FixedThresholds(approve=0.05, review_upper=0.07)
 class Boosting:
     """Settings of the gradient-boosted default model.
 
-    MLlib's boosting starts from even odds, so a model that stops early overstates the risk of the safest
-    accounts. ``calibrate-model`` corrects that afterwards. ``start_at_base_rate`` avoids it, at the cost of a
-    little AUC: it weights the classes to be even, and the model's last stage takes that weight out again.
+    ``early_stopping_share`` of each class is set aside. Boosting ends once ``patience`` rounds in a row have not
+    lowered the loss on those rows by more than the tolerance. A share of 0 fits all ``max_trees``.
+    ``start_at_base_rate`` weights the classes to be even, which spreads the scores of the safest accounts further.
     """
 
     learning_rate: float = 0.05
@@ -135,4 +135,9 @@ class Boosting:
     max_bins: int = 255
     early_stopping_share: float = 0.10
     early_stopping_tolerance: float = 1e-7
+    patience: int = 10
     seed: int = SEED
+
+    def __post_init__(self) -> None:
+        if min(self.patience, self.max_trees) < 1 or not 0 <= self.early_stopping_share < 1:
+            raise ValueError("boosting needs a tree, a patience of at least 1, and rows that are not set aside")

@@ -1,22 +1,30 @@
 """Jobs that train, evaluate and explain the default model."""
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.config import Boosting
 from loanloom.jobs.documents import model_metrics
-from loanloom.models.boosted import BoostedModel
+from loanloom.models.boosted import BoostedModel, Training, boost
 from loanloom.models.importance import permutation_importance
 from loanloom.models.scoring import DefaultModel, load_model
 from loanloom.operators.metrics import evaluate_scores, precision_recall_points, roc_points
 from loanloom.operators.splitting import TEST, TRAIN, VALID, in_split
-from loanloom.session import run_together
+from loanloom.session import owns_staging, run_together
+from loanloom.sources.files import exists, is_inside
 from loanloom.sources.readers import scan_typed
-from loanloom.sources.writers import write_csv, write_json_report, write_parquet, write_rollup
+from loanloom.sources.writers import write_csv, write_json_report, write_parquet, write_rollup, write_splits
 
 MODEL_FOLDER = "model"
 METRICS_FILE = "metrics.json"
 
+_CURVE = pa.schema(
+    {"round_no": pa.int32(), "n_fit": pa.int64(), "n_stop": pa.int64()}
+    | dict.fromkeys(("fit_loss", "stop_loss", "valid_loss", "mean_pd"), pa.float64())
+)
 
+
+@owns_staging
 def train_model(
     spark: SparkSession, dataset: str, out_dir: str, settings: Boosting = Boosting(), diagnostics: bool = True
 ) -> DataFrame:
@@ -40,6 +48,33 @@ def train_model(
     return held_out
 
 
+@owns_staging
+def trace_training(spark: SparkSession, accounts: str, out_dir: str, settings: Boosting = Boosting()) -> DataFrame:
+    """Train the default model until it stops improving, and report the losses of every round.
+
+    The curve has the mean log loss of the rows that the trees are fitted to, of those set aside to stop on and of
+    the valid split, and the fitted rows' mean prediction. Round 0 has no trees. Unless both classes are fitted it is
+    empty. Writes ``splits.parquet`` with ``schema.csv``, the last round's ``model`` and ``loss_curve.csv``.
+    """
+    splits = f"{out_dir}/splits.parquet"
+    if is_inside(spark, accounts, splits):
+        raise ValueError(f"the stored splits would replace the input at {accounts}; choose another out_dir")
+    stored = write_splits(scan_typed(spark, accounts), splits, f"{out_dir}/schema.csv")
+    # Each split is opened by its own path, so that no other row can reach the fit.
+    train, valid = (
+        scan_typed(spark, path) if exists(spark, path) else stored.limit(0)
+        for path in (f"{splits}/split={TRAIN}", f"{splits}/split={VALID}")
+    )
+    rounds = []
+    if not train.isEmpty():
+        training = boost(train, settings)
+        rounds = _rounds(training, valid)
+        training.model.save(spark, f"{out_dir}/{MODEL_FOLDER}")
+    curve = spark.createDataFrame(pa.Table.from_pylist([dict(zip(_CURVE.names, each)) for each in rounds], _CURVE))
+    write_rollup(curve, f"{out_dir}/loss_curve.csv", ["round_no"])
+    return curve
+
+
 def write_evaluation(held_out: DataFrame, out_dir: str, curves: bool = True) -> None:
     """Write ``metrics.json`` and, with ``curves``, ``roc.csv`` and ``precision_recall.csv`` for scores by split."""
     by = ["split"]
@@ -67,3 +102,12 @@ def write_importance(model: DefaultModel, accounts: DataFrame, out_dir: str) ->
 def write_curve(points: DataFrame, path: str) -> None:
     """Write a curve with one folder per split. A long curve is many files, ordered by ``point_no``."""
     write_csv(points.sortWithinPartitions("split", "point_no"), path, ["split"])
+
+
+def _rounds(training: Training, valid: DataFrame) -> list[tuple]:
+    if not len(training.intercepts):
+        return []
+    parts = training.rows.where("NOT is_stop"), training.rows.where("is_stop"), training.model.encode(valid)
+    fit, stop, held_out = training.losses(*parts)
+    figures = zip(fit.loss, stop.loss, held_out.loss, fit.mean_pd)
+    return [(round_no, fit.n, stop.n, *losses) for round_no, losses in enumerate(figures)]

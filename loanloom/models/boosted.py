@@ -1,29 +1,41 @@
 """The gradient-boosted default model, as an MLlib pipeline that holds its own preprocessing."""
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from loanloom.config import Boosting
-from loanloom.functions.sql import literal, quoted
+from loanloom.functions.sql import literal, quoted, with_sql_columns
+from loanloom.models.early_stopping import Losses, fit_intercepts, staged_losses, stopping_round
 from loanloom.models.encoding import fit_inputs
+from loanloom.models.forest import MARGIN_UNIT, Forest
 from loanloom.operators.cleaning import select_columns
-from loanloom.operators.splitting import random_draw
+from loanloom.operators.splitting import set_aside
 from loanloom.schema import FEATURES
-from loanloom.session import checkpoint
+from loanloom.session import checkpoint, run_together
 from loanloom.sources.files import require_replaceable
+from loanloom.sources.versions import OWN_ENTRIES, in_force, publishing
+from loanloom.workers import share, to_matrix
 
 # Every training task returns a full set of histograms for each tree level, so tasks should be few and full.
 ROWS_PER_TASK = 1_000_000
 MIN_ROWS_PER_TASK = 6_000
 MIN_TASKS = 8
 
+# Trees stay useful for longer the more rows there are. This generous guess of how long sizes the first attempt.
+ROUNDS_PER_ROOT_OF_ROWS = 0.65
+
 _INPUT_PREFIX = "_input_"
 # MLlib reads a dot in a column name as a struct field, and a clipped code can be a fraction.
 _DOT = "%2E"
@@ -41,78 +53,123 @@ class BoostedModel:
 
     @classmethod
     def fit(cls, train: DataFrame, settings: Boosting = Boosting()) -> "BoostedModel":
-        """Fit preprocessing and trees to ``target``, on the given rows and no others.
-
-        A seeded share of the rows is held back from the trees, to stop boosting once it no longer helps.
-        """
-        columns = ["row_id", "target", *FEATURES]
-        uniform = random_draw("early stopping", settings.seed, "row_id") / 2.0**64 + 0.5
-        held_back = uniform < settings.early_stopping_share
-        train = select_columns(train, columns, required=columns).withColumn("_held_back", held_back)
-        n_rows, n_bad, n_held_back = train.selectExpr("count(1)", "sum(target)", "count_if(_held_back)").first()
-        if n_rows == 0:
-            raise ValueError("there are no rows to train on")
-        bad_weight = (n_rows - n_bad) / n_bad if settings.start_at_base_rate and 0 < n_bad < n_rows else 1.0
-        preprocessing = _fit_preprocessing(train)
-        encoded = PipelineModel(preprocessing).transform(_arranged(train, n_rows))
-        weight = f"IF(target = 1, {literal(bad_weight)}, 1D) AS _weight"
-        vectors = checkpoint(encoded.selectExpr("_features", "target", "_held_back", weight))
-
-        booster = _booster(settings, bad_weight)
-        early_stopping = {booster.validationIndicatorCol: "_held_back"} if 0 < n_held_back < n_rows else {}
-        # SQL cannot index an MLlib vector, but a vector's text is a JSON array that keeps every bit.
-        pd_month = _unweighted_sql("from_json(string(_probability), 'array<double>')[1]", bad_weight)
-        readout = SQLTransformer(statement=f"SELECT *, {pd_month} AS pd_month FROM __THIS__")
-        return cls(PipelineModel([*preprocessing, booster.fit(vectors, early_stopping), readout]))
+        """The model of ``boost``."""
+        return boost(train, settings).model
 
     @classmethod
-    def load(cls, path: str) -> "BoostedModel":
-        """Read a model that ``save`` wrote."""
-        return cls(PipelineModel.load(path))
+    def load(cls, spark: SparkSession, path: str) -> "BoostedModel":
+        """Read the model that was last saved whole."""
+        return cls(PipelineModel.load(in_force(spark, path)))
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Save preprocessing and trees as one unit. This replaces an older copy, but nothing else."""
-        require_replaceable(spark, path, own_entries=("metadata", "stages"))
-        self.pipeline.write().overwrite().save(path)
+        """Publish preprocessing and trees as one unit. An older copy stays in force until this one is complete."""
+        require_replaceable(spark, path, own_entries=("metadata", "stages", *OWN_ENTRIES))
+        with publishing(spark, path) as version:
+            self.pipeline.write().overwrite().save(version.folder)
 
     @property
     def trees(self) -> GBTClassificationModel:
-        """The fitted ensemble. Its ``thresholds`` are the class weights that it was fitted with."""
+        """The fitted ensemble. The second of its ``thresholds`` is what the intercept divides its odds by."""
         return self.pipeline.stages[2]
 
     @property
     def input_names(self) -> list[str]:
-        return [column.removeprefix(_INPUT_PREFIX).replace(_DOT, ".") for column in self._input_columns]
-
-    @property
-    def used_slots(self) -> list[int]:
-        return self.trees.featureImportances.toArray().nonzero()[0].tolist()
+        columns = self.pipeline.stages[1].getInputCols()
+        return [column.removeprefix(_INPUT_PREFIX).replace(_DOT, ".") for column in columns]
 
     def score(self, rows: DataFrame, name: str = "pd_month") -> DataFrame:
         """Builds the same vectors as the pipeline's assembler, which works row by row and is slower."""
-        encoded = self._with_inputs(rows, "_inputs")
+        encoded = _with_inputs(self.pipeline.stages, rows, "_inputs")
         return self._with_probability(encoded, "_inputs", name).drop("_inputs")
 
     def encode(self, rows: DataFrame) -> DataFrame:
-        return self._with_inputs(rows, "inputs")
+        return _with_inputs(self.pipeline.stages, rows, "inputs")
 
     def score_inputs(self, rows: DataFrame, name: str) -> DataFrame:
         return self._with_probability(rows, "inputs", name)
 
-    def _with_inputs(self, rows: DataFrame, name: str) -> DataFrame:
-        inputs = f"array({', '.join(map(quoted, self._input_columns))}) AS {name}"
-        return self.pipeline.stages[0].transform(rows).selectExpr(*map(quoted, rows.columns), inputs)
+    def score_swaps(self, pairs: DataFrame) -> DataFrame:
+        """Keeps each tree's part of the row's own score, and replaces only the parts that a swap changes."""
+        shared, kept = share(pairs.sparkSession, Forest.of(self.trees)), pairs.drop("own", "donor").schema
+
+        def swap(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for chunk in shared.value.chunks(batches):
+                own = to_matrix(chunk["own"])
+                margins = shared.value.tree_margins(own)
+                changes = np.pad(shared.value.swap_changes(own, to_matrix(chunk["donor"]), margins), [(0, 0), (1, 0)])
+                rows, places = np.nonzero((changes != 0) | (np.arange(changes.shape[1]) == 0))
+                before = margins.sum(axis=1)[rows]
+                slots = pa.array(places - 1, pa.int32(), mask=places == 0)
+                scores = {"slot": slots, "own_score": before, "new_score": before + changes[rows, places]}
+                yield pa.record_batch({name: chunk[name].take(rows) for name in kept.names} | scores)
+
+        added = StructType.fromDDL("slot int, own_score long, new_score long")
+        _, divisor = self.trees.getThresholds()
+        logistic = f"1 / (1 + {literal(divisor)} * exp(-{{}} * {literal(MARGIN_UNIT)}))"
+        swapped = pairs.mapInArrow(swap, StructType([*kept.toNullable(), *added]))
+        return with_sql_columns(swapped, {name: logistic.format(name) for name in ("own_score", "new_score")})
 
     def _with_probability(self, rows: DataFrame, inputs: str, name: str) -> DataFrame:
-        _, bad_weight = self.trees.getThresholds()
+        _, divisor = self.trees.getThresholds()
         predicted = self.trees.transform(rows.withColumn("_features", array_to_vector(inputs)))
-        weighted = predicted.withColumn("_weighted", vector_to_array("_probability")[1])
-        scored = weighted.withColumn(name, F.expr(_unweighted_sql("_weighted", bad_weight)))
-        return scored.drop("_features", "_margin", "_probability", "_prediction", "_weighted")
+        raw = predicted.withColumn("_raw", vector_to_array("_probability")[1])
+        scored = raw.withColumn(name, F.expr(_with_intercept_sql("_raw", divisor)))
+        return scored.drop("_features", "_margin", "_probability", "_prediction", "_raw")
 
-    @property
-    def _input_columns(self) -> list[str]:
-        return self.pipeline.stages[1].getInputCols()
+
+class Training(NamedTuple):
+    """A fitted ``model``, the ``intercepts`` of its rounds from 0, and the encoded rows with ``is_stop``.
+
+    There are no intercepts unless the trees saw both classes.
+    """
+
+    model: BoostedModel
+    intercepts: np.ndarray
+    rows: DataFrame
+
+    def losses(self, *parts: DataFrame) -> list[Losses]:
+        """For each of several tables of encoded rows, its losses in every round up to the model's."""
+        forest = Forest.of(self.model.trees)
+        steps = [lambda part=part: staged_losses(forest, self.intercepts, part) for part in parts]
+        return run_together(self.rows.sparkSession, *steps)
+
+
+def boost(train: DataFrame, settings: Boosting = Boosting()) -> Training:
+    """Fit preprocessing and trees to ``target``, on the given rows and no others.
+
+    A seeded share of each class is set aside, and the model ends with the round in which the loss on those rows has
+    not improved for ``patience`` rounds. MLlib can neither wait like that nor continue a fit, so more trees are fitted
+    than are likely needed and the rest are cut off. If they were too few, all ``max_trees`` are fitted. A tree does
+    not depend on how many follow it, so the guess affects only the time taken.
+    """
+    columns = ["row_id", "target", *FEATURES]
+    train = select_columns(train, columns, required=columns)
+    n_rows = train.count()
+    if n_rows == 0:
+        raise ValueError("there are no rows to train on")
+    preprocessing, marked = run_together(
+        train.sparkSession,
+        lambda: _fit_preprocessing(train),
+        lambda: set_aside(train, settings.early_stopping_share, settings.seed, "is_stop"),
+    )
+    encoded = _with_inputs(preprocessing, _arranged(marked, n_rows), "inputs")
+    rows = checkpoint(encoded.select("inputs", "target", "is_stop"))
+    fit_rows, stop_rows = rows.where("NOT is_stop"), rows.where("is_stop")
+    n_fit, n_bad = fit_rows.selectExpr("count(1)", "count_if(target = 1)").first()
+    if not 0 < n_bad < n_fit:
+        trees = _grow(rows, settings, min(settings.patience, settings.max_trees))
+        return Training(_assemble(preprocessing, trees, 0.0), np.zeros(0), rows)
+
+    likely = settings.patience + math.ceil(ROUNDS_PER_ROOT_OF_ROWS * math.sqrt(n_fit)) if n_fit < n_rows else math.inf
+    bad_weight = (n_fit - n_bad) / n_bad if settings.start_at_base_rate else None
+    for n_trees in sorted({min(likely, settings.max_trees), settings.max_trees}):
+        trees = _grow(fit_rows, settings, n_trees, bad_weight)
+        forest = Forest.of(trees)
+        intercepts = fit_intercepts(forest, fit_rows, n_bad / n_fit)
+        if last := n_fit < n_rows and stopping_round(staged_losses(forest, intercepts, stop_rows).loss, settings):
+            trees, intercepts = _first_trees(train.sparkSession, trees, last), intercepts[: last + 1]
+            break
+    return Training(_assemble(preprocessing, trees, intercepts[-1]), intercepts, rows)
 
 
 def _fit_preprocessing(train: DataFrame) -> list[Transformer]:
@@ -125,32 +182,56 @@ def _fit_preprocessing(train: DataFrame) -> list[Transformer]:
     ]
 
 
+def _with_inputs(stages: list[Transformer], rows: DataFrame, name: str) -> DataFrame:
+    encoder, assembler, *_ = stages
+    inputs = f"array({', '.join(map(quoted, assembler.getInputCols()))}) AS {name}"
+    return encoder.transform(rows).selectExpr(*map(quoted, rows.columns), inputs)
+
+
 def _arranged(train: DataFrame, n_rows: int) -> DataFrame:
     """The rows in a layout that follows from the rows alone, and not from the input files or the cluster."""
     tasks = min(max(math.ceil(n_rows / ROWS_PER_TASK), MIN_TASKS), math.ceil(n_rows / MIN_ROWS_PER_TASK))
     return train.repartition(tasks, "row_id").sortWithinPartitions("row_id")
 
 
-def _unweighted_sql(probability: str, bad_weight: float) -> str:
-    """SQL that takes the class weight out of a probability. It names the probability once, so the trees run once."""
-    if bad_weight == 1:
-        return probability
-    return f"coalesce(1 / (1 + (try_divide(1, {probability}) - 1) * {literal(bad_weight)}), 0D)"
-
-
-def _booster(settings: Boosting, bad_weight: float) -> GBTClassifier:
+def _grow(rows: DataFrame, settings: Boosting, n: int, bad_weight: float | None = None) -> GBTClassificationModel:
     booster = GBTClassifier(
         featuresCol="_features",
         labelCol="target",
-        weightCol="_weight",
         predictionCol="_prediction",
         lossType="logistic",
         stepSize=settings.learning_rate,
         maxDepth=settings.max_depth,
         minInstancesPerNode=settings.min_leaf_rows,
-        maxIter=settings.max_trees,
+        maxIter=n,
         maxBins=settings.max_bins,
-        validationTol=settings.early_stopping_tolerance,
         seed=settings.seed,
     )
-    return booster.setRawPredictionCol("_margin").setProbabilityCol("_probability").setThresholds([1.0, bad_weight])
+    booster.setRawPredictionCol("_margin").setProbabilityCol("_probability")
+    examples = rows.select(array_to_vector("inputs").alias("_features"), "target")
+    if bad_weight is None:
+        return booster.fit(examples)
+    weighted = examples.selectExpr("*", f"IF(target = 1, {literal(bad_weight)}, 1D) AS _weight")
+    return booster.setWeightCol("_weight").fit(weighted)
+
+
+def _first_trees(spark: SparkSession, trees: GBTClassificationModel, n: int) -> GBTClassificationModel:
+    """Only the JVM class has a constructor from trees."""
+    whole, build = trees._java_obj, getattr(spark._jvm, "org.apache.spark.ml.classification.GBTClassificationModel")
+    cut = GBTClassificationModel(build(trees.uid, whole.trees()[:n], whole.treeWeights()[:n], trees.numFeatures, 2))
+    for param in filter(trees.isSet, trees.params):
+        cut.set(cut.getParam(param.name), trees.getOrDefault(param))
+    return cut
+
+
+def _assemble(preprocessing: list[Transformer], trees: GBTClassificationModel, intercept: float) -> BoostedModel:
+    divisor = math.exp(-intercept)
+    # SQL cannot index an MLlib vector, but a vector's text is a JSON array that keeps every bit.
+    pd_month = _with_intercept_sql("from_json(string(_probability), 'array<double>')[1]", divisor)
+    readout = SQLTransformer(statement=f"SELECT *, {pd_month} AS pd_month FROM __THIS__")
+    return BoostedModel(PipelineModel([*preprocessing, trees.setThresholds([1.0, divisor]), readout]))
+
+
+def _with_intercept_sql(probability: str, divisor: float) -> str:
+    """SQL that divides the odds of a probability. It names the probability once, so the trees run once."""
+    return f"coalesce(1 / (1 + (try_divide(1, {probability}) - 1) * {literal(divisor)}), 0D)"

@@ -14,7 +14,7 @@ from loanloom.functions.numbers import finite_sql
 from loanloom.functions.sql import literal, literal_table, quoted, with_sql_columns
 from loanloom.operators.quantiles import column_quantiles, stack_columns
 from loanloom.schema import CATEGORICAL_FEATURES, NUMERIC_FEATURES
-from loanloom.session import collect_bounded
+from loanloom.session import collect_bounded, run_together
 
 # More levels than this mean that a column does not hold category codes.
 MAX_LEVELS = 5_000
@@ -81,7 +81,8 @@ def fit_scalers(train: DataFrame, columns: Sequence[str] = NUMERIC_FEATURES) ->
 
 def fit_inputs(train: DataFrame) -> list[ModelInput]:
     """All model inputs, in vector order."""
-    return [*fit_indicators(train), *fit_scalers(train)]
+    indicators, scalers = run_together(train.sparkSession, lambda: fit_indicators(train), lambda: fit_scalers(train))
+    return [*indicators, *scalers]
 
 
 def one_hot(rows: DataFrame, indicators: Sequence[Indicator], name: str = "indicators") -> DataFrame:

@@ -4,18 +4,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.config import SEED
-from loanloom.functions.sql import literal, literal_array, named
+from loanloom.functions.sql import literal, named
 from loanloom.models.scoring import DefaultModel
-from loanloom.operators.cumulative import cumulative_by_score
-from loanloom.operators.metrics import roc_auc
 from loanloom.operators.quantiles import name_columns
+from loanloom.operators.ranges import RANGE, range_edges, with_range
 from loanloom.operators.ranking import global_rank
 from loanloom.operators.splitting import random_draw
 from loanloom.schema import FEATURES
-from loanloom.session import checkpoint, run_together, shuffle_partitions
-from loanloom.staging import store
+from loanloom.session import checkpoint, shuffle_partitions
+from loanloom.staging import Scratch
+
+RANGES_PER_TASK = 4
 
 _TRIAL = ["slot", "repeat"]
+_ALL = ("all_bad", "all_good")
+_UNSHUFFLED = [f"IF(slot IS NULL, {x}, 0) AS all_{x}" for x in ("bad", "good")]
+# A good row is outranked by all the bad rows but those below it. The former cancel, since a trial's moves add up to 0.
+_GAINED = "bad * double(moved_below) + IF(slot IS NULL, 0, bad * double(all_good_below) - good * double(all_bad_below))"
 
 
 def permutation_importance(model: DefaultModel, rows: DataFrame, repeats: int = 5, seed: int = SEED) -> DataFrame:
@@ -24,20 +29,20 @@ def permutation_importance(model: DefaultModel, rows: DataFrame, repeats: int =
     Also ``n`` and ``base_auc``, equal on all rows, and ``importance_rank``. The figures are null if a
     class is absent.
 
-    Every input and repeat is tried in one job, over all rows. A row is scored again only where it gets
-    another value of an input that some tree uses, and only the scores that move are sorted.
+    Every input and repeat is tried in one job, over all rows. Only the trees that a shuffled value affects are
+    scored again, and only the scores that move are sorted.
     """
-    base = checkpoint(model.score(rows, "base_score").selectExpr("row_id", "target", "base_score", *FEATURES))
-    (exact,), (n_rows, n_bad), gains = run_together(
-        base.sparkSession,
-        lambda: roc_auc(base, "base_score").first(),
-        lambda: base.selectExpr("count(1)", "count_if(target = 1)").first(),
-        lambda: checkpoint(_pairs_gained(base, _score_moves(model, base, repeats, seed))),
-    )
+    with Scratch(rows.sparkSession, "importance") as scratch:
+        counts = scratch.store(_score_counts(model.score_swaps(_with_donors(model, rows, repeats, seed))))
+        gains = checkpoint(_pairs_gained(counts))
+    unshuffled = gains.where("slot IS NULL").select("n_bad", "n_good", "gained").first()
+    n_bad, n_good, concordant = unshuffled or (0, 0, 0)
+    n_rows, exact = n_bad + n_good, concordant / (n_bad * n_good) if n_bad * n_good else None
     # A trial that moves no score has no row, and counts as a drop of 0.
-    lost = f"collect_list(try_divide(-gained, {literal(float(n_bad * (n_rows - n_bad)))}))"
+    lost = f"collect_list(try_divide(-gained, {literal(float(n_bad * n_good))}))"
     drops = (
-        gains.groupBy(F.col("slot").alias("column_no"))
+        gains.where("slot IS NOT NULL")
+        .groupBy(F.col("slot").alias("column_no"))
         .agg(*named(drops=f"concat({lost}, array_repeat(0D, {repeats} - int(count(1))))"))
         .select("column_no", F.explode("drops").alias("lost"))
         .groupBy("column_no")
@@ -63,60 +68,55 @@ def top_features(importances: DataFrame, size: int = 10) -> DataFrame:
     return importances.orderBy("importance_rank").limit(size)
 
 
-def _score_moves(model: DefaultModel, base: DataFrame, repeats: int, seed: int) -> DataFrame:
-    """Per trial and ``score``: how many bad and good rows it gains (``_in``) or loses (``_out``) on balance."""
-    changed = f"filter(cast({literal_array(model.used_slots)} AS array<int>), slot -> donor[slot] != own[slot])"
-    trials = _with_donors(model, base, repeats, seed).selectExpr("*", f"explode({changed}) AS slot")
-    swapped = "concat(slice(own, 1, slot), array(donor[slot]), slice(own, slot + 2, size(own)))"
-    moves = model.score_inputs(trials.withColumn("inputs", F.expr(swapped)), "new_score").selectExpr(
-        *_TRIAL, "int(target <=> 1) AS bad", "stack(2, new_score, 1, base_score, -1) AS (score, sign)"
+def _score_counts(swaps: DataFrame) -> DataFrame:
+    """Per trial and ``score``: how many ``bad`` and ``good`` rows it gains on balance; negative if it loses some.
+
+    The trial with a null slot stands for the unshuffled rows, which all come in.
+    """
+    moves = swaps.where("slot IS NOT NULL OR repeat = 1").selectExpr(
+        *_TRIAL, "bad", "stack(2, new_score, 1, own_score, IF(slot IS NULL, 0, -1)) AS (score, sign)"
     )
     net = moves.groupBy(*_TRIAL, "score").agg(*named(bad="sum(sign * bad)", good="sum(sign * (1 - bad))"))
-    parts = named(
-        bad_in="greatest(bad, 0)", bad_out="-least(bad, 0)", good_in="greatest(good, 0)", good_out="-least(good, 0)"
-    )
-    return store(net.where("bad != 0 OR good != 0").select(*_TRIAL, "score", *parts), "score-moves")
+    return net.where("bad != 0 OR good != 0")
 
 
-def _pairs_gained(base: DataFrame, moves: DataFrame) -> DataFrame:
+def _pairs_gained(counts: DataFrame) -> DataFrame:
     """Per trial, the change in the number of pairs in which the bad row outranks the good one, ties counting half.
 
-    That number is bilinear in the two classes' scores. So the change is that of the moved bad rows against
-    all good rows after the move, plus that of the moved good rows against the bad rows before it.
+    That number is bilinear in the two classes' scores. So the change is that of the moved bad rows against the moved
+    good ones, plus that of each against the unshuffled rows of the other class. For the null slot it is the number
+    itself. Pairs inside a range of scores are counted after one shuffle, and the others from the ranges' totals.
     """
-    unchanged = base.selectExpr("base_score AS score", "int(target <=> 1) AS bad", "int(NOT target <=> 1) AS good")
-    ladder = cumulative_by_score(unchanged.union(moves.selectExpr("score", "0", "0")), "score", ["bad", "good"])
-    standing = ladder.selectExpr(
-        "value", "cum_good - good / 2 AS good_below", "total_bad - cum_bad + bad / 2 AS bad_above"
-    )
-    moved = cumulative_by_score(moves, "score", ["bad_in", "bad_out", "good_in", "good_out"], _TRIAL).selectExpr(
-        *_TRIAL,
-        "value",
-        "bad_in - bad_out AS bad",
-        "good_in - good_out AS good",
-        "cum_good_in - cum_good_out AS cum_good",
+    edges = range_edges(counts, "score", RANGES_PER_TASK * shuffle_partitions(counts.sparkSession))
+    ranged = with_range(counts, "score", edges).repartition(RANGE).selectExpr("*", *_UNSHUFFLED)
+    rising = f"PARTITION BY {RANGE} ORDER BY score"
+    inside = ranged.selectExpr(
+        "*",
+        f"sum(good) OVER (PARTITION BY {RANGE}, slot, repeat ORDER BY score) - good / 2 AS moved_below",
+        *[f"sum({x}) OVER ({rising}) - sum({x}) OVER ({rising} RANGE CURRENT ROW) / 2 AS {x}_below" for x in _ALL],
     )
-    gained = "sum(bad * (good_below + cum_good - good / 2) + good * bad_above)"
-    return moved.join(standing, "value").groupBy(*_TRIAL).agg(*named(gained=gained))
+    totals = named(bad="sum(bad)", good="sum(good)", inside=f"sum({_GAINED})")
+    ranges = checkpoint(inside.groupBy(RANGE, *_TRIAL).agg(*totals))
+    unshuffled = ranges.selectExpr(RANGE, *_UNSHUFFLED).groupBy(RANGE).agg(*named(**{x: f"sum({x})" for x in _ALL}))
+    openings = unshuffled.selectExpr(RANGE, *[f"sum({x}) OVER (ORDER BY {RANGE}) - {x} AS {x}_below" for x in _ALL])
+    moved_below = f"sum(good) OVER (PARTITION BY slot, repeat ORDER BY {RANGE}) - good AS moved_below"
+    across = ranges.join(openings, RANGE).selectExpr("*", moved_below)
+    return across.groupBy(*_TRIAL).agg(*named(n_bad="sum(bad)", n_good="sum(good)", gained=f"sum(inside + {_GAINED})"))
 
 
-def _with_donors(model: DefaultModel, base: DataFrame, repeats: int, seed: int) -> DataFrame:
-    """Each row once per ``repeat``, with its ``own`` inputs and those of a ``donor``.
+def _with_donors(model: DefaultModel, rows: DataFrame, repeats: int, seed: int) -> DataFrame:
+    """Each row once per ``repeat`` from 1, with ``bad``, its ``own`` inputs and those of a ``donor``.
 
     The rows are put in one random order for themselves and another for each repeat. Those at the
-    same position meet, which makes every repeat a uniform permutation of all rows. In repeat 0 a
-    row is its own donor.
+    same position meet, which makes every repeat a uniform permutation of all rows.
     """
-    copies = base.selectExpr("*", f"explode(sequence(0, {repeats})) AS repeat")
+    copies = rows.selectExpr("row_id", "target", *FEATURES, f"explode(sequence(0, {repeats})) AS repeat")
     drawn = copies.withColumn("draw", random_draw("permutation", seed, "repeat", "row_id"))
     placed = global_rank(drawn, ["draw", "row_id"], by=["repeat"], name="position")
-    # Each row now becomes hundreds of scorings, so the task count must not be cut to fit its bytes.
-    spread = placed.repartition(shuffle_partitions(base.sparkSession), "position")
+    # Each row now becomes dozens of scorings, so the task count must not be cut to fit its bytes.
+    spread = placed.repartition(shuffle_partitions(rows.sparkSession), "position")
     own = "OVER (PARTITION BY position ORDER BY repeat)"
-    return model.encode(spread).selectExpr(
-        "repeat",
-        f"first(target) {own} AS target",
-        f"first(base_score) {own} AS base_score",
-        f"first(inputs) {own} AS own",
-        "inputs AS donor",
+    paired = model.encode(spread).selectExpr(
+        "repeat", f"int(first(target) {own} <=> 1) AS bad", f"first(inputs) {own} AS own", "inputs AS donor"
     )
+    return paired.where("repeat > 0")

@@ -11,6 +11,7 @@ from loanloom.models.calibration import Calibration
 from loanloom.models.stumps import StumpModel
 from loanloom.sources.files import exists, read_text, write_text
 from loanloom.sources.readers import scan_table
+from loanloom.sources.versions import in_force, publishing
 
 CALIBRATION_FILE = "calibration.json"
 
@@ -22,9 +23,8 @@ class DefaultModel(Protocol):
     def input_names(self) -> list[str]:
         """The name of each element of ``inputs``."""
 
-    @property
-    def used_slots(self) -> list[int]:
-        """The elements of ``inputs`` that some tree splits on."""
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model for ``load_model``, in the place of an older copy."""
 
     def score(self, rows: DataFrame, name: str = "pd_month") -> DataFrame:
         """Add the probability, which is never null, to a table or stream that has the features."""
@@ -35,6 +35,13 @@ class DefaultModel(Protocol):
     def score_inputs(self, rows: DataFrame, name: str) -> DataFrame:
         """The second half of ``score``: add the probability that follows from ``inputs``."""
 
+    def score_swaps(self, pairs: DataFrame) -> DataFrame:
+        """Score rows that have two arrays of inputs, as if one input at a time came from ``donor`` and not ``own``.
+
+        The arrays give way to ``own_score``, the swapped ``slot`` and its ``new_score``. Each row also comes once
+        with a null slot, for no swap. Swaps that cannot change the score are left out.
+        """
+
 
 @dataclass(frozen=True)
 class CalibratedModel:
@@ -46,26 +53,23 @@ class CalibratedModel:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "CalibratedModel":
         """Read what ``save`` wrote; fail if the calibration or its model is absent."""
-        text = read_text(spark, f"{path}/{CALIBRATION_FILE}")
+        folder = in_force(spark, path)
+        text = read_text(spark, f"{folder}/{CALIBRATION_FILE}")
         if text is None:
             raise FileNotFoundError(f"no saved calibration at {path}")
         saved = json.loads(text)
-        return cls(load_model(spark, f"{path}/{saved['model']}"), Calibration(saved["intercept"], saved["slope"]))
+        return cls(load_model(spark, f"{folder}/{saved['model']}"), Calibration(saved["intercept"], saved["slope"]))
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Save a copy of the model together with its calibration, so that the two cannot drift apart."""
-        name = "trees.parquet" if isinstance(self.base, StumpModel) else "pipeline"
-        self.base.save(spark, f"{path}/{name}")
-        write_text(spark, f"{path}/{CALIBRATION_FILE}", json.dumps({"model": name, **asdict(self.calibration)}))
+        """Publish a copy of the model together with its calibration, so that the two cannot drift apart."""
+        with publishing(spark, path) as version:
+            described = {"model": save_beside(spark, self.base, version.folder), **asdict(self.calibration)}
+            write_text(spark, f"{version.folder}/{CALIBRATION_FILE}", json.dumps(described))
 
     @property
     def input_names(self) -> list[str]:
         return self.base.input_names
 
-    @property
-    def used_slots(self) -> list[int]:
-        return self.base.used_slots
-
     def score(self, rows: DataFrame, name: str = "pd_month") -> DataFrame:
         return self.base.score(rows, name).withColumn(name, self.calibration.apply(name))
 
@@ -75,13 +79,25 @@ class CalibratedModel:
     def score_inputs(self, rows: DataFrame, name: str) -> DataFrame:
         return self.base.score_inputs(rows, name).withColumn(name, self.calibration.apply(name))
 
+    def score_swaps(self, pairs: DataFrame) -> DataFrame:
+        calibrated = {name: self.calibration.apply(name) for name in ("own_score", "new_score")}
+        return self.base.score_swaps(pairs).withColumns(calibrated)
+
+
+def save_beside(spark: SparkSession, model: DefaultModel, folder: str) -> str:
+    """Save a model among the other files of ``folder``, and return its name there, which goes by its kind."""
+    name = {StumpModel: "trees.parquet", BoostedModel: "pipeline", CalibratedModel: "calibrated"}[type(model)]
+    model.save(spark, f"{folder}/{name}")
+    return name
+
 
 def load_model(spark: SparkSession, path: str) -> DefaultModel:
     """Load a trained or calibrated model's folder, or a table of one-split trees; fail if there is none."""
     if not exists(spark, path):
         raise FileNotFoundError(f"no saved model at {path}")
-    if exists(spark, f"{path}/metadata"):
-        return BoostedModel.load(path)
-    if exists(spark, f"{path}/{CALIBRATION_FILE}"):
-        return CalibratedModel.load(spark, path)
-    return StumpModel.from_table(scan_table(spark, path))
+    folder = in_force(spark, path)
+    if exists(spark, f"{folder}/{CALIBRATION_FILE}"):
+        return CalibratedModel.load(spark, folder)
+    if exists(spark, f"{folder}/metadata"):
+        return BoostedModel.load(spark, folder)
+    return StumpModel.from_table(scan_table(spark, folder))

@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanloom.functions.sql import literal, literal_table, quoted
+from loanloom.functions.sql import literal, literal_array, literal_table, quoted
 from loanloom.schema import FEATURES, require_columns
 from loanloom.session import collect_bounded
 from loanloom.sources.writers import write_parquet
@@ -57,6 +57,7 @@ class StumpModel:
 
     @property
     def used_slots(self) -> list[int]:
+        """The elements of ``inputs`` that some tree splits on."""
         return sorted({FEATURES.index(stump.feature) for stump in self.stumps})
 
     def score(self, rows: DataFrame, name: str = "pd_month") -> DataFrame:
@@ -69,6 +70,14 @@ class StumpModel:
     def score_inputs(self, rows: DataFrame, name: str) -> DataFrame:
         return rows.withColumn(name, F.expr(_logistic([f"inputs[{slot}]" for slot in self.used_slots])))
 
+    def score_swaps(self, pairs: DataFrame) -> DataFrame:
+        changed = f"filter({literal_array(self.used_slots)}, slot -> donor[slot] != own[slot])"
+        own_score = _logistic([f"own[{slot}]" for slot in self.used_slots])
+        new_score = _logistic([f"IF(slot <=> {slot}, donor[{slot}], own[{slot}])" for slot in self.used_slots])
+        scored = pairs.selectExpr("*", f"{own_score} AS own_score")
+        swaps = scored.selectExpr("*", f"explode(array_append({changed}, int(NULL))) AS slot")
+        return swaps.withColumn("new_score", F.expr(new_score)).drop("own", "donor")
+
     def _step_function(self, feature: str) -> str:
         """SQL for the sum of the trees on one feature."""
         stumps = [stump for stump in self.stumps if stump.feature == feature]

@@ -51,6 +51,18 @@ def stratified_split(
     return assigned.drop("_draw", "_last_test", "_last_valid")
 
 
+def set_aside(
+    rows: DataFrame, share: float, seed: int, name: str, label: str = "target", key: str = "row_id"
+) -> DataFrame:
+    """Add ``name``, which is true for exactly ``ceil(share * size)`` rows of each class, drawn as for a split."""
+    drawn = rows.withColumn("_draw", random_draw("early stopping", seed, key))
+    # In decimals, because a tenth of 30 is a little over 3 in doubles.
+    shares, draws = f"array({share!r}BD)", checkpoint(drawn.select(label, "_draw"))
+    cuts = order_statistics(draws, "_draw", shares, "ceil(total_n * probe)", by=[label])
+    marked = attach_thresholds(drawn, cuts.select(label, F.col("value").alias("_last")), [label])
+    return marked.withColumn(name, F.expr("nvl(_draw <= _last, false)")).drop("_draw", "_last")
+
+
 def sample_batch(accounts: DataFrame, size: int = 1_000) -> DataFrame:
     """A trial batch: the first accounts of the test split by ``row_id``, without label or split.
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from loanloom.jobs.calibration import CALIBRATED_MODEL_FOLDER, calibrate_model, decide_calibrated
 from loanloom.jobs.challenger import review_challenger
 from loanloom.jobs.readout import read_out_cohort
-from loanloom.jobs.training import train_model, write_importance
+from loanloom.jobs.training import trace_training, train_model, write_importance
 from loanloom.models import encoding, importance
 from loanloom.models.boosted import BoostedModel
 from loanloom.models.calibration import calibration_effect, fit_calibration
@@ -49,6 +49,11 @@ def train_pd_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return train_model(spark, table_path(data_dir, "cardholders"), new_folder(spark, "train_pd_model"))
 
 
+def early_stopping_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The losses of each round of a default model that is trained until ten rounds bring no gain, and saved."""
+    return trace_training(spark, table_path(data_dir, "cardholders"), new_folder(spark, "early_stopping_curve"))
+
+
 def score_with_reloaded_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Applications decided by a model that was saved and loaded, beside its scores before saving."""
     fitted = BoostedModel.fit(in_split(read_table(spark, data_dir, "cardholders"), TRAIN))

@@ -23,6 +23,7 @@ from loanloom.plans import modeling
 from loanloom.plans.common_sql import scored
 from loanloom.schema import FEATURES
 from loanloom.sources.readers import read_table, table_path
+from loanloom.sources.versions import in_force
 from tests.conftest import GENERATED_CODE
 from tests.support import decide, pairwise_auc, quantile, read_csv, read_json, run_sql
 
@@ -51,8 +52,14 @@ def test_the_model_beats_simple_yardsticks_on_held_out_rows(trained, medium_tabl
 
 def test_the_default_fit_is_unweighted_stops_early_and_keeps_its_leaf_size(spark, trained):
     trees = load_model(spark, str(trained[0] / "model")).trees
-    assert (trees.getThresholds(), trees.getMinInstancesPerNode(), trees.getMaxIter()) == ([1, 1], 25, 100)
-    assert trees.isSet("validationIndicatorCol") and trees.getNumTrees < 100
+    assert (trees.isSet("weightCol"), trees.getMinInstancesPerNode(), trees.getStepSize()) == (False, 25, 0.05)
+    assert 10 < trees.getNumTrees < 100
+
+
+def test_the_default_fit_is_centred_and_approves_some_at_the_fixed_threshold(trained):
+    scores, outcomes = np.array([(row.pd_month, row.target) for row in trained[1]]).T
+    assert scores.mean() == pytest.approx(outcomes.mean(), abs=0.02)
+    assert (scores <= 0.05).mean() > 0.02 and outcomes[scores <= 0.05].mean() < outcomes.mean() / 2
 
 
 def test_scores_are_centred_and_reach_the_range_where_approvals_are_made(spark, medium_tables):
@@ -91,7 +98,7 @@ def test_training_writes_its_reports(spark, trained):
 def test_plain_mllib_gets_the_same_scores_from_the_saved_model(spark, trained, medium_tables):
     out, rows = trained
     valid = in_split(read_table(spark, medium_tables, "cardholders"), VALID)
-    predicted = PipelineModel.load(str(out / "model")).transform(valid).select("row_id", "pd_month")
+    predicted = PipelineModel.load(in_force(spark, str(out / "model"))).transform(valid).select("row_id", "pd_month")
     assert dict(predicted.collect()) == {row.row_id: row.pd_month for row in rows if row.split == VALID}
 
 
