@@ -28,6 +28,14 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def unused_name(rows: DataFrame, name: str) -> str:
+    """``name``, lengthened until ``rows`` has no such column."""
+    taken = {column.lower() for column in rows.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def literal(value: Scalar) -> str:
     """A SQL literal. Floats, which must be finite, become doubles with every bit kept."""
     if value is None:

@@ -1,13 +1,13 @@
 """Many-to-one joins that stay balanced when one key holds a large share of the rows."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from loanloom.functions.sql import quoted
+from loanloom.functions.sql import named, quoted, unused_name
 from loanloom.session import checkpoint, collect_bounded, shuffle_partitions
 
 # Hot keys are found on a sample. Each key beyond the most frequent hundred has under 1% of the rows.
@@ -15,8 +15,13 @@ HOT_KEY_SAMPLE = 0.01
 HOT_KEY_MIN_ROWS = 10_000
 MAX_HOT_KEYS = 100
 
+# A Bloom filter is broadcast as at most this many words of 64 bits. It gets a word for every few keys, at which under
+# 1% of other keys pass, and is not worth building once a word would stand for more than the most.
+MAX_FILTER_WORDS = 1 << 21
+FILTER_KEYS_PER_WORD = 4
+MOST_KEYS_PER_WORD = 24
+
 _FIXED_WIDTH = (T.NumericType, T.BooleanType, T.DateType, T.TimestampType, T.TimestampNTZType)
-_SALT = "_salt"
 
 
 def lookup_join(
@@ -35,17 +40,39 @@ def lookup_join(
     """
     if fits_broadcast(lookup, broadcast_bytes):
         return _equi_join(rows, F.broadcast(lookup), keys, how, match_nulls)
-    key_hash = _key_hash(rows, lookup, keys)
-    hot = _hot_key_hashes(rows, key_hash)
-    if not hot:
-        return _equi_join(rows, lookup, keys, how, match_nulls)
+    return _shuffled_join(rows, lookup, keys, how, match_nulls)
 
-    # The input partition is the salt: it parts identical rows too, and a retried task repeats it.
-    salts = shuffle_partitions(rows.sparkSession)
-    is_hot = f"{key_hash} IN ({', '.join(f'{value}L' for value in hot)})"
-    salted = rows.withColumn(_SALT, F.expr(f"IF({is_hot}, pmod(spark_partition_id(), {salts}), 0)"))
-    copied = lookup.withColumn(_SALT, F.expr(f"explode(sequence(0, IF({is_hot}, {salts - 1}, 0)))"))
-    return _equi_join(salted, copied, [*keys, _SALT], how, match_nulls).drop(_SALT)
+
+def selective_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    match_nulls: bool = False,
+    broadcast_bytes: int | None = None,
+    pin: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
+    """``lookup_join`` for wide or very many rows of which few have a match.
+
+    If the lookup is too large to broadcast, a Bloom filter of its keys goes out instead, and only the rows that pass
+    it are shuffled. A left or anti join reads ``rows`` a second time for the others. Rows that are costly to compute
+    can have those that pass stored by ``pin``, so that the search for hot keys does not compute them again.
+    """
+    if fits_broadcast(lookup, broadcast_bytes):
+        return _equi_join(rows, F.broadcast(lookup), keys, how, match_nulls)
+    n_keys = lookup.count()
+    if n_keys > MOST_KEYS_PER_WORD * MAX_FILTER_WORDS:
+        return _shuffled_join(rows, lookup, keys, how, match_nulls)
+
+    key_hash, place, bits = _key_hash(rows, lookup, keys), unused_name(rows, "_word"), unused_name(rows, "_bits")
+    word = f"pmod({key_hash}, {min(n_keys // FILTER_KEYS_PER_WORD + 1, MAX_FILTER_WORDS)})"
+    mask = " | ".join(f"shiftleft(1L, int(shiftright({key_hash}, {shift}) & 63))" for shift in range(40, 64, 6))
+    words = checkpoint(lookup.groupBy(*named(**{place: word})).agg(*named(**{bits: f"bit_or({mask})"})))
+    tested = rows.join(F.broadcast(words), F.expr(f"{word} = {place}"), "left")
+    passes = F.expr(f"({mask}) & ~nvl({bits}, 0L) = 0")
+    candidates, others = (tested.where(condition).drop(place, bits) for condition in (passes, ~passes))
+    joined = _shuffled_join(pin(candidates) if pin else candidates, lookup, keys, how, match_nulls)
+    return joined if how in ("inner", "left_semi") else joined.unionByName(others, allowMissingColumns=True)
 
 
 def attach_thresholds(rows: DataFrame, thresholds: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -79,6 +106,20 @@ def fits_broadcast(table: DataFrame, max_bytes: int | None = None) -> bool:
     return budget >= 0
 
 
+def _shuffled_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, match_nulls: bool) -> DataFrame:
+    key_hash = _key_hash(rows, lookup, keys)
+    hot = _hot_key_hashes(rows, key_hash)
+    if not hot:
+        return _equi_join(rows, lookup, keys, how, match_nulls)
+
+    # The input partition is the salt: it parts identical rows too, and a retried task repeats it.
+    salt, salts = _working_name(rows, lookup, "_salt"), shuffle_partitions(rows.sparkSession)
+    is_hot = f"{key_hash} IN ({', '.join(f'{value}L' for value in hot)})"
+    salted = rows.withColumn(salt, F.expr(f"IF({is_hot}, pmod(spark_partition_id(), {salts}), 0)"))
+    copied = lookup.withColumn(salt, F.expr(f"explode(sequence(0, IF({is_hot}, {salts - 1}, 0)))"))
+    return _equi_join(salted, copied, [*keys, salt], how, match_nulls).drop(salt)
+
+
 def _bytes_sql(field: T.StructField) -> str:
     if isinstance(field.dataType, T.ArrayType) and isinstance(field.dataType.elementType, _FIXED_WIDTH):
         return f"8L * array_size({quoted(field.name)})"
@@ -105,7 +146,13 @@ def _hot_key_hashes(rows: DataFrame, key_hash: str) -> list[int]:
 
 
 def _equi_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, match_nulls: bool) -> DataFrame:
-    aliases = {key: f"_key{place}" for place, key in enumerate(keys)}
+    aliases = {key: _working_name(left, right, f"_key{place}") for place, key in enumerate(keys)}
     equals = "<=>" if match_nulls else "="
     condition = " AND ".join(f"{quoted(key)} {equals} {alias}" for key, alias in aliases.items())
     return left.join(right.withColumnsRenamed(aliases), F.expr(condition), how).drop(*aliases.values())
+
+
+def _working_name(left: DataFrame, right: DataFrame, name: str) -> str:
+    while (free := unused_name(left, unused_name(right, name))) != name:
+        name = free
+    return name

@@ -27,7 +27,10 @@ def share[T](spark: SparkSession, parameters: T) -> Broadcast[T]:
 
 
 def to_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """A non-empty column of equally long arrays as a matrix."""
+    """A non-empty column of arrays as a matrix. Arrays of different lengths are an error."""
+    shortest, longest = pc.min_max(pc.list_value_length(lists)).as_py().values()
+    if shortest != longest:
+        raise ValueError(f"the vectors differ in length, from {shortest} to {longest}")
     return pc.list_flatten(lists).to_numpy().reshape(len(lists), -1)
 
 

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from loanloom.operators.joins import join_by_position, join_on_key
-from loanloom.operators.lookup import attach_thresholds, fits_broadcast, lookup_join
+from loanloom.operators.lookup import attach_thresholds, fits_broadcast, lookup_join, selective_join
 from loanloom.schema import MissingColumnError
 
 THRESHOLD = "spark.sql.autoBroadcastJoinThreshold"
@@ -34,6 +34,29 @@ def test_a_hot_key_is_spread_over_all_tasks(spark, setting, hot_key, hot_value,
     assert max(Counter(joined.task).values()) < 120_000 / 3
 
 
+def test_working_columns_never_take_the_names_of_others(spark, setting):
+    setting(THRESHOLD, "-1")
+    rows = spark.range(30_000).selectExpr("1 AS key", "'a' AS _key0", "'b' AS _salt", "'c' AS _word")
+    lookup = spark.range(3).selectExpr("id AS key", "'d' AS _key0_", "'e' AS _salt_")
+    assert selective_join(rows, lookup, ["key"]).distinct().collect() == [(1, *"abcde")]
+
+
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
+def test_a_selective_join_shuffles_little_more_than_the_matches(spark, setting, how):
+    setting(THRESHOLD, "-1")
+    rows = spark.range(20_000).selectExpr("id", "int(nullif(id, 7)) AS key")
+    lookup = spark.range(0, 20_000, 50).selectExpr("nullif(id, 0) AS key", "-id AS value")
+    shuffled = []
+
+    def note(candidates):
+        shuffled.append(candidates.count())
+        return candidates
+
+    joined = selective_join(rows, lookup, ["key"], how, match_nulls=True, pin=note)
+    assert sorted(joined.collect()) == sorted(lookup_join(rows, lookup, ["key"], how, match_nulls=True).collect())
+    assert 400 <= shuffled[0] < 700
+
+
 def test_thresholds_reach_every_row(frame):
     rows = frame([(1, "a", 0.0), (2, None, 0.0), (3, "c", 0.0)], "id int, team string, cut double")
     cuts = frame([("a", 0.1), (None, 0.2)], "team string, cut double")
