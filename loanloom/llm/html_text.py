@@ -1,17 +1,16 @@
 """The main text of web pages, by the distribution of text over line blocks.
 
-Stripping the markup turns a page into lines: one per block of text, and blank ones where containers open
-or close and where page furniture stood. Text lengths are summed over a sliding window of lines. The sum
-surges where an article begins and dives to zero where it ends, and the lines between are kept.
+Without its markup a page is a list of lines: one per block of text, and blank ones where boxes begin and end. A line
+weighs as much as its text is long, or nothing if it is mostly links or looks like page furniture. The weights are
+summed over a sliding window of lines. The sum surges where an article begins and dives to zero where it ends, and
+every line in between is kept, whatever its markup says.
 """
 
-import html
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, field
-from enum import IntEnum
-from itertools import groupby
+from dataclasses import dataclass
+from itertools import accumulate, groupby
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -19,74 +18,43 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.functions.sql import to_column
+from loanloom.llm.html_blocks import Block, Box, Furniture, Page, strip_markup
 from loanloom.workers import share_code
 
-# Elements by their part in a page. Any other element is inline and neither ends a line nor hides text.
-_CONTAINERS = frozenset(
-    "article aside body dialog div fieldset footer form header main menu nav section table td".split()
-)
-_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-_BLOCKS = _CONTAINERS | _HEADINGS | frozenset(
-    "address blockquote br caption center dd details dl dt figcaption figure hr li ol p pre summary th tr ul".split()
-)
-_VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_CLOSED_BY_SIBLING = frozenset("a dd dt li option td th tr".split())
-_FURNITURE = frozenset("aside audio button canvas dialog footer menu nav object select svg template video".split())
-
-# Words in a class, id or role that mark page furniture, the head of a page, its content, and an article.
-_FURNITURE_WORDS = frozenset(
-    "ad ads adsbygoogle advert advertisement advertising adverts alert alertdialog aside banner breadcrumb breadcrumbs "
-    "comment commentlist comments complementary consent contentinfo cookie cookies copyright dialog disclaimer "
-    "discussion disqus feedback foot footer gdpr login menu modal nav navbar navigation newsletter notice overlay "
-    "pager pagination popup promo promotion recommended related replies reply respond responses share sharing side "
-    "sidebar signup social sponsor sponsored subscribe toolbar trending widget".split()
-)
-_HEAD_WORDS = frozenset("header masthead topbar".split())
-_CONTENT_WORDS = frozenset("content main".split())
-_ARTICLE_WORDS = frozenset("article entry post story".split())
-
-# A stretch of no more blocks than this may be just the head of an article whose body follows.
+# A box of no more blocks than this may be just the head of an article whose body follows.
 _TITLE_AND_LEAD = 2
+# Text under a title or in an article element counts this many times when the heaviest is looked for.
+_MARKED_BONUS = 2
 
-_MARKUP = re.compile(
-    r"""<!--.*?(?:-->|\Z)
-      | <(?P<raw>script|style|title|textarea|noscript|iframe)(?=[\s>]).*?(?:</(?P=raw)\s*>|\Z)
-      | <(?P<closing>/?)(?P<tag>[a-z][^\s/>]*+)(?P<attributes>(?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>=]++|=)*+)(?:>|\Z)
-      | <[!?/][^>]*+(?:>|\Z)""",
-    re.IGNORECASE | re.DOTALL | re.VERBOSE | re.ASCII,
-)
-_ATTRIBUTE = re.compile(r"""([^\s=]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
-_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-# Class names such as "has-sidebar" or "tag-social" describe an element without saying what it is.
-_DESCRIBING_CLASS = re.compile(r"(?<![\w-])(?:has|with|no|is|tag|category)[-_]\S*", re.IGNORECASE)
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-_OVERLONG_REFERENCE = re.compile(r"&#\d{100,};?")
+_BYLINE = re.compile(r".{0,40}[^.!?。]")
+_COMMENTS_HEADING = re.compile(r"(?i)(\d+ |readers?'? )?comments?( \(\d+\))?:?|\d+ re(plies|sponses)|leave a \w+")
 
 
 @dataclass(frozen=True)
 class LineBlockRule:
-    """Where the article is.
-
-    A stretch of lines must reach ``surge_chars`` in a window of ``window_lines`` lines, or the page's highest
-    sum if that is lower, and hold ``min_share`` of the text of the heaviest stretch.
-    """
+    """The sum over ``window_lines`` lines surges when it reaches ``surge_chars``, or the page's highest if lower."""
 
     window_lines: int = 3
     surge_chars: int = 80
-    min_share: float = 0.4
 
 
-class Line(NamedTuple):
-    """A block of text, how many characters it counts for, and the number of its article element (0: none).
+class Story(NamedTuple):
+    """The blocks from ``first`` up to ``end`` that an article element holds or a title governs.
 
-    ``under_title`` is set for all text in a container that opens with a title.
+    It ``is_boxed`` if the markup says where it ends, and not if it merely runs on to the end of the page.
     """
 
+    first: int
+    end: int
+    is_boxed: bool
+
+
+class Line(NamedTuple):
+    """A block of text or a blank, how many characters it counts for, and its story if it has one."""
+
     text: str = ""
     weight: int = 0
-    article: int = 0
-    is_title: bool = False
-    under_title: bool = False
+    story: Story | None = None
 
 
 def extract_main_text(
@@ -94,8 +62,8 @@ def extract_main_text(
 ) -> DataFrame:
     """``pages`` with the ``main_text`` of each row as ``text_col``, which replaces a column of that name.
 
-    Every row is handled on its own, with no shuffle. Null or empty markup gives an empty text, and bytes that
-    are not UTF-8 become the replacement character.
+    Every row is handled whole, however long, and on its own, so repeated rows stay and an empty table stays empty.
+    Null or empty markup gives an empty text, and bytes that are not UTF-8 become the replacement character.
     """
     share_code(pages.sparkSession)
 
@@ -108,196 +76,154 @@ def extract_main_text(
 
 def main_text(markup: str, rule: LineBlockRule = LineBlockRule()) -> str:
     """The article's blocks in page order, one per line, with references decoded and white space collapsed."""
-    lines = strip_markup(markup, rule.window_lines)
+    lines = lay_out(strip_markup(markup), rule)
     return "\n".join(line.text for stretch in content_stretches(lines, rule) for line in stretch if line.text)
 
 
 def content_stretches(lines: Sequence[Line], rule: LineBlockRule) -> list[Sequence[Line]]:
-    """The stretches between a surge and a dive that make up the article.
+    """The stretches from a surge to the next dive that make up the article.
 
-    Stretches with a title and a body are preferred, and after them those that the page marks as an article. A
-    marked article stays whole even if the sum dives inside it. A title that stands apart is taken along.
+    Without titles or article elements those are all that surge. Otherwise the story with the most text wins, and the
+    short stretches under its title and between its surges stay too, so that an advert or a picture cuts nothing off.
     """
     found = list(_stretches(lines, rule.window_lines))
     if not found:
         return []
-    marked = [stretch for stretch in found if stretch.articles]
-    titled = [stretch for stretch in found if stretch.has_title]
-    complete = [stretch for stretch in titled if stretch.articles or stretch.n_blocks > _TITLE_AND_LEAD]
-    if complete:
-        complete = sorted({*complete, *(stretch for stretch in found if stretch.under_title)})
-    rivals = complete or marked or found[found.index(titled[0]) if titled else 0 :]
-    surge = min(rule.surge_chars, max(stretch.peak for stretch in rivals))
-    surging = [stretch for stretch in rivals if stretch.peak >= surge]
-    least_weight = rule.min_share * max(stretch.weight for stretch in surging)
-    heavy = [stretch for stretch in surging if stretch.weight >= least_weight]
-    titles = [stretch for stretch in titled if stretch.start <= heavy[0].start]
-    starts = {stretch.start for stretch in heavy + titles[-1:]}
-    articles = frozenset().union(*[stretch.articles for stretch in heavy])
-    return [lines[part.start : part.end] for part in found if part.start in starts or part.articles & articles]
-
-
-class _Stretch(NamedTuple):
-    start: int
-    end: int
-    peak: int
-    weight: int
-    n_blocks: int
-    articles: frozenset[int]
-    has_title: bool
-    under_title: bool
-
-
-def _stretches(lines: Sequence[Line], window: int) -> Iterator[_Stretch]:
-    """The runs of lines over which the sum of the last ``window`` weights stays above zero."""
+    surge = min(rule.surge_chars, max(peak for _, peak in found))
+    weights = Counter()
+    for stretch, peak in found:
+        story, weight = stretch[0].story, (peak >= surge) * sum(line.weight for line in stretch)
+        weights[story] += weight * (_MARKED_BONUS if story else 1)
+    ((story, _),) = weights.most_common(1)
+    own = [(stretch, peak >= surge) for stretch, peak in found if stretch[0].story == story]
+    last = max(place for place, (_, surges) in enumerate(own) if surges or (story and story.is_boxed))
+    return [stretch for stretch, surges in own[: last + 1] if surges or story]
+
+
+def lay_out(page: Page, rule: LineBlockRule) -> list[Line]:
+    """The lines of a page.
+
+    A box has a blank line on each side, and two if it has several blocks of its own. Furniture and stories are set
+    apart by a whole window of them.
+    """
+    is_furniture = _furniture_blocks(page, rule)
+    blanks = [0] * (len(page.blocks) + 1)
+    for box in page.boxes:
+        for edge in (box.first, box.end):
+            blanks[edge] += 1 + (box.n_own > 1)
+    lines, before = [], None
+    for block, gap, furniture, story in zip(page.blocks, blanks, is_furniture, _stories(page.blocks, is_furniture)):
+        lines += [Line()] * (min(gap, rule.window_lines) if (furniture, story) == before else rule.window_lines)
+        lines.append(Line(block.text, 0 if furniture or block.is_links else len(block.text), story))
+        before = (furniture, story)
+    return lines
+
+
+def _stretches(lines: Sequence[Line], window: int) -> Iterator[tuple[Sequence[Line], int]]:
+    """The runs of lines over which the sum of the last ``window`` weights stays above zero, each with its peak."""
     weights = [line.weight for line in lines]
     sums = [sum(weights[max(end - window, 0) : end]) for end in range(1, len(lines) + window)]
     start = 0
     for has_text, run in groupby(sums, bool):
         heights = list(run)
         if has_text:
-            end = start + len(heights) - (window - 1)
-            _, own, articles, titles, under_title = zip(*lines[start:end])
-            size = (max(heights), sum(own), sum(map(bool, own)))
-            yield _Stretch(start, end, *size, frozenset(articles) - {0}, any(titles), any(under_title))
+            yield lines[start : start + len(heights) - (window - 1)], max(heights)
         start += len(heights)
 
 
-def strip_markup(markup: str, gap_lines: int) -> list[Line]:
-    """The lines of a page. Broken markup is closed the way browsers roughly do, and is never an error."""
-    stripper, done = _Stripper(gap_lines), 0
-    for match in _MARKUP.finditer(markup):
-        stripper.text(markup[done : match.start()])
-        done = match.end()
-        if match["closing"]:
-            stripper.close(match["tag"].lower())
-        elif match["tag"]:
-            stripper.open(match["tag"].lower(), match["attributes"])
-    stripper.text(markup[done:])
-    stripper.end_line()
-    return stripper.lines
-
-
-class _Furniture(IntEnum):
-    """Some sites wrap the whole page in a form, or in a layout named after its sidebar, so those are not certain."""
-
-    NO = 0
-    LIKELY = 1
-    CERTAIN = 2
-
-
-class _Element(NamedTuple):
-    """An open element, with what holds for the text inside it."""
-
-    tag: str = ""
-    furniture: _Furniture = _Furniture.NO
-    link: bool = False
-    heading: str = ""
-    in_content: bool = False
-    article: int = 0
-
-
-@dataclass
-class _Stripper:
-    """Follows the open elements of a page and collects its lines."""
-
-    gap_lines: int
-    lines: list[Line] = field(default_factory=list)
-    _open: list[_Element] = field(default_factory=lambda: [_Element()])
-    _open_tags: Counter = field(default_factory=Counter)
-    _pieces: list[str] = field(default_factory=list)
-    _link_chars: int = 0
-    _articles: int = 0
-    _title_depth: int = 0
-    _title_seen: bool = False
-
-    def text(self, piece: str) -> None:
-        inside = self._open[-1]
-        if piece and not inside.furniture:
-            decoded = html.unescape(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", piece))
-            self._pieces.append(decoded)
-            self._link_chars += len(decoded.strip()) if inside.link else 0
-
-    def open(self, tag: str, attributes: str) -> None:
-        if tag in _BLOCKS:
-            self.end_line()
-            if tag != "br" and self._open_tags["p"]:
-                self.close("p")
-        if tag in _CLOSED_BY_SIBLING and self._open[-1].tag == tag:
-            self.close(tag)
-        if tag in _VOID or (tag not in _BLOCKS and tag != "a" and attributes.endswith("/")):
-            return
-        if tag in ("main", "h1") and self._open[-1].furniture is _Furniture.LIKELY and not self._title_seen:
-            self._open = [wrapper._replace(furniture=_Furniture.NO) for wrapper in self._open]
-        element = self._describe(tag, attributes, self._open[-1])
-        self._separate(element, self._open[-1])
-        self._open.append(element)
-        self._open_tags[tag] += 1
-
-    def close(self, tag: str) -> None:
-        if tag in _BLOCKS:
-            self.end_line()
-        # A stray end tag closes nothing, and an inline one does not close the blocks opened after it.
-        while self._open_tags[tag] and (tag in _BLOCKS or tag in _FURNITURE or self._open[-1].tag not in _BLOCKS):
-            element = self._open.pop()
-            self._open_tags[element.tag] -= 1
-            self._separate(element, self._open[-1])
-            if element.tag == tag:
-                break
-
-    def end_line(self) -> None:
-        text, inside = " ".join("".join(self._pieces).split()), self._open[-1]
-        if text:
-            is_prose = inside.heading or (inside.tag == "p" and inside.article)
-            mostly_links = 2 * self._link_chars > len(text) and not is_prose
-            weight = 0 if mostly_links else len(text)
-            self._title_seen |= inside.heading == "h1"
-            self.lines.append(Line(text, weight, inside.article, inside.heading == "h1", self._title_depth > 0))
-        self._pieces, self._link_chars = [], 0
-
-    def _separate(self, element: _Element, parent: _Element) -> None:
-        """Blank lines at the edge of an element outside articles.
-
-        A container leaves one. An article leaves a whole window, and so does a container that opens with the title.
-        """
-        if element.furniture or parent.article:
-            return
-        opens_container = element.tag == "h1" and self.lines[-1:] == [Line()]
-        closes_titled = len(self._open) < self._title_depth
-        if opens_container or closes_titled:
-            self._title_depth = len(self._open) if opens_container else 0
-        if element.article or opens_container or closes_titled:
-            self.lines += [Line()] * self.gap_lines
-        elif element.tag in _CONTAINERS:
-            self.lines.append(Line())
-
-    def _describe(self, tag: str, attributes: str, parent: _Element) -> _Element:
-        words, hidden = _read_attributes("" if tag in ("html", "body") else attributes)
-        is_content = tag == "main" or bool(words & _CONTENT_WORDS)
-        is_head = tag == "header" or bool(words & _HEAD_WORDS)
-        named_article = tag in _CONTAINERS and bool(words & _ARTICLE_WORDS)
-        furniture = _Furniture.NO
-        if hidden or tag in _FURNITURE or (is_head and not (parent.in_content or named_article or tag in _HEADINGS)):
-            furniture = _Furniture.CERTAIN
-        elif tag == "form" or (words & _FURNITURE_WORDS and tag != "main"):
-            furniture = _Furniture.LIKELY
-        starts_article = (tag == "article" or (named_article and not is_head)) and not parent.article
-        self._articles += starts_article
-        return _Element(
-            tag,
-            max(furniture, parent.furniture),
-            tag == "a" or (parent.link and tag != "p"),
-            tag if tag in _HEADINGS else parent.heading,
-            parent.in_content or is_content or starts_article,
-            self._articles if starts_article else parent.article,
-        )
-
-
-def _read_attributes(attributes: str) -> tuple[frozenset[str], bool]:
-    """The words of an element's class, id and role, and whether it is hidden from view."""
-    if not attributes:
-        return frozenset(), False
-    values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
-    names = _DESCRIBING_CLASS.sub("", " ".join(values.get(name, "") for name in ("class", "id", "role", "itemprop")))
-    hidden = "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", "")))
-    return frozenset(word.lower() for word in _NAME_WORD.findall(names)), hidden
+def _furniture_blocks(page: Page, rule: LineBlockRule) -> list[bool]:
+    """Which blocks look like furniture or reader comments.
+
+    A box that is only likely furniture is a wrapper instead if it holds the first title or the main element, if it is
+    a form with most of the page's paragraphs, or if the page has several paragraphs and no text outside it.
+    """
+    blocks, boxes = page
+    certain = _inherited(boxes, {box for box in boxes if box.furniture is Furniture.CERTAIN})
+    is_text = [not (block.is_links or block.box in certain) for block in blocks]
+    texts = [0, *accumulate(is_text)]
+    paragraphs = [0, *accumulate(text and len(block.text) >= rule.surge_chars for block, text in zip(blocks, is_text))]
+    titles = [block.box for block in blocks if block.heading == 1 and block.box not in certain]
+    wrappers = set()
+    for box in titles[:1] + [box for box in boxes if box.tag == "main"][:1]:
+        while box:
+            wrappers.add(box)
+            box = box.parent
+
+    def wraps_page(box: Box) -> bool:
+        held = paragraphs[box.end] - paragraphs[box.first]
+        is_all = texts[box.end] - texts[box.first] == texts[-1]
+        return box in wrappers or (held > 1 and (is_all or (box.tag == "form" and 2 * held > paragraphs[-1])))
+
+    furniture = _inherited(boxes, certain | {box for box in boxes if box.furniture and not wraps_page(box)})
+    marks = [0] * (len(blocks) + 1)
+    for first, end in _comment_threads(page, paragraphs):
+        marks[first] += 1
+        marks[end] -= 1
+    return [block.box in furniture or depth > 0 for block, depth in zip(blocks, accumulate(marks))]
+
+
+def _inherited(boxes: Sequence[Box], marked: set[Box]) -> set[Box]:
+    for box in boxes:
+        if box.parent in marked:
+            marked.add(box)
+    return marked
+
+
+def _comment_threads(page: Page, paragraphs: Sequence[int]) -> Iterator[tuple[int, int]]:
+    """Ranges of blocks that are reader comments although no name says so. They always follow some paragraphs.
+
+    They stand under a heading that announces them, or they are a row of small boxes after the last of a box's own
+    paragraphs. Each of those has a byline or, outside an article element, is a single block.
+    """
+    blocks, boxes = page
+    for place, block in enumerate(blocks):
+        if block.heading > 1 and paragraphs[place] and _COMMENTS_HEADING.fullmatch(block.text):
+            later = (at for at in range(place + 1, block.box.end) if 0 < blocks[at].heading <= block.heading)
+            if next(later, None) is None:
+                yield place, block.box.end
+
+    children = defaultdict(list)
+    for box in boxes[1:]:
+        children[box.parent].append(box)
+    for host in boxes:
+        if host.n_own <= _TITLE_AND_LEAD + 1:
+            continue
+        closing = children[host]
+        for row in (closing, children[closing[-1]] if closing else ()):
+            first, n_items = host.end, 0
+            for item in reversed(row):
+                if item.end != first or not _is_comment(item, blocks[item.first]):
+                    break
+                first, n_items = item.first, n_items + 1
+            if n_items > 1 and paragraphs[first] - paragraphs[host.first] > 1:
+                yield first, host.end
+
+
+def _is_comment(box: Box, opening: Block) -> bool:
+    if box.tag not in ("div", "article") or box.furniture or 0 < opening.heading < 4:
+        return False
+    return bool(_BYLINE.fullmatch(opening.text)) if box.end - box.first > 1 else not box.article
+
+
+def _stories(blocks: Sequence[Block], is_furniture: Sequence[bool]) -> list[Story | None]:
+    """Each block's story. An article element takes along a title that stands just before it."""
+    stories, titled, article = [], None, None
+    for place, (block, furniture) in enumerate(zip(blocks, is_furniture)):
+        titled = titled if titled and place < titled.end else None
+        element = block.box.article
+        if element and place == element.first:
+            article = Story(place, element.end, True)
+            if titled and place - titled.first <= _TITLE_AND_LEAD and not (block.heading or furniture):
+                stories[titled.first :] = [article] * (place - titled.first)
+        elif block.heading == 1 and not (element or furniture):
+            governed = _governed(place, block.box)
+            titled = titled if titled and titled[1:] == governed[1:] else governed
+        stories.append(article if element else titled)
+    return stories
+
+
+def _governed(place: int, box: Box) -> Story:
+    """What a title governs: the rest of its box, or of the box around a mere head or section."""
+    while box.parent and (box.tag in ("section", "header") or box.end - box.first <= _TITLE_AND_LEAD):
+        box = box.parent
+    return Story(place, box.end, box.tag not in ("", "body"))

@@ -1,12 +1,14 @@
 """Main-text extraction from made-up pages in several layouts."""
 
 import html
+import random
 import re
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from loanloom.llm import html_text
 from loanloom.llm.html_text import Line, LineBlockRule, content_stretches, extract_main_text, main_text
 from loanloom.llm.queries import page_texts
 from tests.support import run_sql
@@ -50,6 +52,75 @@ def test_only_the_article_is_kept(layout):
     assert main_text(f"<!DOCTYPE html><html><head><title>Site</title></head><body>{LAYOUTS[layout]}") == ARTICLE
 
 
+def paragraphs(first: int, end: int) -> str:
+    return "".join(f"<p>{n}. {LONG}</p>" for n in range(first, end))
+
+
+EIGHT = paragraphs(0, 8)
+SIGNED = f"<div><div>Ann, 3 May</div><p>{OTHER}</p></div>" * 12
+MISLEADING = {
+    "sections named after their subject": (
+        f"<article><h1>Flood</h1>{paragraphs(0, 2)}<section id=side-effects>{paragraphs(2, 4)}</section>"
+        f"<section id=discussion>{paragraphs(4, 6)}</section><section id=cookies>{paragraphs(6, 8)}</section></article>"
+    ),
+    "a named span": "<h1>Flood</h1>" + EIGHT.replace("the ferry", "<span class='share-price ad'>the ferry</span>"),
+    "a class that tells a state": f"<article class='post comments-open'><h2>Flood</h2>{EIGHT}</article><div>Bye</div>",
+    "a form around the page": f"<div>Skip to content</div><form>{LINKS}<div><h2>Flood</h2>{EIGHT}</div></form>",
+    "a nested picture": f"<div><h1>Flood</h1>{paragraphs(0, 6)}<div><div><img></div></div>{paragraphs(6, 8)}</div>",
+    "an advert near the end": f"<p>Flood</p>{paragraphs(0, 7)}<div class=ad-slot>{OTHER}</div>{paragraphs(7, 8)}",
+    "a teaser": f"<article>Read more</article><div><h2>Flood</h2>{EIGHT}</div>",
+    "a site name": f"<div><h1>Site</h1><p>All the news</p><p>Since 1901</p></div><div><h2>Flood</h2>{EIGHT}</div>",
+    "a box per paragraph": "<div><h1>Flood</h1>" + EIGHT.replace("p>", "div>") + "</div><div>Bye</div>",
+    "a title above the article": f"<div><h1>Flood</h1><div class=entry-content>{EIGHT}</div></div><div>{OTHER}</div>",
+    "signed comments": f"<div><h1>Flood</h1>{EIGHT}<div>{SIGNED}</div></div>",
+    "unsigned comments": f"<div><h1>Flood</h1>{EIGHT}{f'<div><p>{OTHER}</p></div>' * 3}</div>",
+    "wrapped unsigned comments": f"<div><h1>Flood</h1>{EIGHT}<div>{f'<div><p>{OTHER}</p></div>' * 3}</div></div>",
+    "announced comments": f"<article><h1>Flood</h1>{EIGHT}<h3>2 Comments</h3><p>{OTHER}<p>{OTHER}</article>",
+}
+
+
+@pytest.mark.parametrize("layout", MISLEADING)
+def test_misleading_markup_neither_cuts_the_article_nor_adds_to_it(layout):
+    assert main_text(f"<body>{MISLEADING[layout]}") == "\n".join(["Flood", *(f"{n}. {LONG}" for n in range(8))])
+
+
+def test_boxes_under_headings_of_one_level_are_parts_of_one_article():
+    parts = "".join(f"<div><h2>Part {n}</h2>{paragraphs(2 * n, 2 * n + 2)}</div>" for n in range(3))
+    assert len(main_text(f"<body><div>{LINKS}</div><div>{parts}</div><div>Bye</div>").splitlines()) == 9
+
+
+def plain_line_blocks(markup: str) -> str:
+    """The textbook method, on the lines of the source: from each sum of 80 over three lines to the next of 0."""
+    lines = [re.sub("<a .*?</a>|<[^>]*>", "", line) for line in markup.splitlines()]
+    sums = [sum(map(len, lines[at : at + 3])) for at in range(len(lines))]
+    dives = [-1, *(at for at, total in enumerate(sums) if not total), len(lines)]
+    kept = [lines[a + 1 : b] for a, b in zip(dives, dives[1:]) if max(sums[a + 1 : b], default=0) >= 80]
+    return "\n".join(filter(None, sum(kept, [])))
+
+
+def bare_page(seed: int) -> str:
+    """Boxes of prose, of links and of short remarks in any order, with no names and no telling tags."""
+    draw = random.Random(seed)
+
+    def box(lines: list[str]) -> str:
+        return "\n".join(["<div>", "<div>", *lines, "</div>", "</div>"])
+
+    boxes = [box([f"<p>{LONG[: draw.randint(1, 25)].strip()}</p>"] * draw.randint(1, 5)) for _ in range(3)]
+    boxes += [box([f"<p><a href=/>{OTHER}</a></p>"] * draw.randint(1, 5)) for _ in range(2)]
+    for _ in range(draw.randint(1, 3)):
+        texts = [LONG, *draw.choices([LONG, "Short.", "<b>More</b> and more text"], k=draw.randrange(9))]
+        boxes.append(box([f"<p>{text}</p>" for text in draw.sample(texts, len(texts))]))
+    return "\n".join(draw.sample(boxes, len(boxes)))
+
+
+def test_on_bare_pages_the_window_sums_alone_decide(monkeypatch):
+    pages = list(map(bare_page, range(200)))
+    assert list(map(main_text, pages)) == list(map(plain_line_blocks, pages))
+    monkeypatch.setattr(html_text, "content_stretches", lambda lines, rule: [lines])
+    assert all(main_text(page) != plain_line_blocks(page) for page in pages)
+    assert main_text(LAYOUTS["semantic"]) != ARTICLE
+
+
 @pytest.mark.parametrize(
     "markup, text",
     [
