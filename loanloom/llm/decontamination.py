@@ -11,8 +11,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanloom.functions.sql import bind, quoted
-from loanloom.llm.frames import attach, texts_of, unused_name
+from loanloom.functions.sql import bind, quoted, unused_name
+from loanloom.llm.frames import attach, attach_to_few, texts_of
 from loanloom.staging import Scratch, store
 
 WINDOW_WORDS = 10
@@ -39,7 +39,8 @@ def find_contamination(
     that occurrences of windows cover, ``n_hit`` is their length, and ``item_ids`` lists the items, sorted.
 
     A null text has no words. Repeated items count once, and an item with a null id hits words but is not
-    listed. Documents with a repeated or null id are each judged by their own text.
+    listed. Documents with a repeated or null id are each judged by their own text. Long texts are searched whole,
+    an empty table gives no rows, and an empty benchmark hits nothing.
     """
     texts = texts_of(documents, id_col, text_col).withColumn("text_hash", F.xxhash64("text"))
     n_words = F.regexp_count(F.nvl("text", F.lit("")), F.lit(_WORD)).cast("long")
@@ -68,7 +69,7 @@ def drop_contaminated(
     nameless = benchmark.selectExpr("bigint(NULL) AS item_id", "text")
     leaking = _leaks(texts, nameless, window_words).select(*_DOCUMENT).toDF(id_col, text_hash)
     hashed = documents.withColumn(text_hash, F.xxhash64(quoted(text_col)))
-    return attach(hashed, leaking, [id_col, text_hash], "left_anti").drop(text_hash)
+    return attach_to_few(hashed, leaking, [id_col, text_hash], "left_anti").drop(text_hash)
 
 
 def words_of(text: Column) -> Column:
@@ -127,10 +128,10 @@ def _leaks(texts: DataFrame, benchmark: DataFrame, window_words: int) -> DataFra
             return F.concat(*[winnow(words, *search) for search in searches])
 
         fingerprints = texts.select(*_DOCUMENT, F.inline(bind(words_of(F.col("text")), document_runs)))
-        hits = attach(fingerprints, wanted, ["fingerprint"], "inner")
+        hits = attach_to_few(fingerprints, wanted, ["fingerprint"], "inner", scratch.store)
         hit_runs = hits.groupBy(*_DOCUMENT).agg(F.collect_set(F.struct("width", "first", "last")).alias("runs"))
 
-        suspects = attach(texts, scratch.store(hit_runs), _DOCUMENT, "inner")
+        suspects = attach_to_few(texts, scratch.store(hit_runs), _DOCUMENT, "inner")
         extended = F.inline(bind(words_of(F.col("text")), lambda words: _extend(words, F.col("runs"))))
         matches = attach(suspects.select(*_DOCUMENT, extended), windows, ["passage"], "inner")
         leaks = matches.groupBy(*_DOCUMENT).agg(

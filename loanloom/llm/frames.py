@@ -1,12 +1,13 @@
 """DataFrame steps that several corpus operators share."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, NullType
 
 from loanloom.functions.sql import quoted
-from loanloom.operators.lookup import lookup_join
+from loanloom.operators.lookup import lookup_join, selective_join
 from loanloom.staging import store
 
 # A side table is broadcast up to this measured size, since the alternative is to shuffle whole texts.
@@ -18,7 +19,12 @@ NUMBERING_PART_ROWS = 1_000_000
 
 
 def texts_of(rows: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Only ``doc_id`` and ``text``, so that no other column can clash with an operator's working columns."""
+    """Only ``doc_id`` and ``text``, so that no other column can clash with an operator's working columns.
+
+    Every operator that tells documents apart does so through this, and so needs ids of an integer type.
+    """
+    if not isinstance(kind := rows.select(quoted(id_col)).schema[0].dataType, IntegralType | NullType):
+        raise TypeError(f"{id_col} is {kind.simpleString()}, but ids must be integers; xxhash64 turns any id into one")
     return rows.selectExpr(f"bigint({quoted(id_col)}) AS doc_id", f"string({quoted(text_col)}) AS text")
 
 
@@ -27,12 +33,15 @@ def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "
     return lookup_join(rows, lookup, keys, how, match_nulls=True, broadcast_bytes=BROADCAST_BYTES)
 
 
-def unused_name(rows: DataFrame, name: str) -> str:
-    """``name``, lengthened until ``rows`` has no such column."""
-    taken = {column.lower() for column in rows.columns}
-    while name.lower() in taken:
-        name += "_"
-    return name
+def attach_to_few(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    pin: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
+    """``attach`` where few rows match, as when findings go back to their texts. The others are not shuffled."""
+    return selective_join(rows, lookup, keys, how, match_nulls=True, broadcast_bytes=BROADCAST_BYTES, pin=pin)
 
 
 def number_within(rows: DataFrame, group: str, key: Sequence[str], name: str) -> DataFrame:

@@ -7,10 +7,10 @@ an output that already exists is an error.
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from loanloom.functions.sql import to_column
+from loanloom.functions.sql import to_column, unused_name
 from loanloom.llm import warc
 from loanloom.llm.decontamination import WINDOW_WORDS, drop_contaminated, find_contamination
-from loanloom.llm.frames import attach, unused_name
+from loanloom.llm.frames import attach
 from loanloom.llm.html_text import LineBlockRule, extract_main_text
 from loanloom.llm.languages import LanguageModel, LanguageSettings, train_language_model
 from loanloom.llm.near_duplicates import drop_near_duplicates, join_similar

@@ -45,7 +45,8 @@ def page_records(
 
     Among equal payloads of at least ``min_revisit_bytes``, the page with the largest id is the response and
     the others are revisits of it. Null markup is an empty payload, a null URL an empty one, and line breaks in
-    a URL are percent-encoded. A page with a null id is always a response. Repeated rows give repeated records.
+    a URL are percent-encoded. A page with a null id is always a response. Repeated rows give repeated records,
+    a long page is one record however long, and an empty table gives none.
     """
     fetched = pages.selectExpr(
         f"bigint({quoted(id_col)}) AS page_id",
