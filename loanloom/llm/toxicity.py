@@ -1,17 +1,12 @@
 """A toxicity classifier: one Kneser-Ney bigram model of toxic text and one of ordinary text.
 
-A text's evidence is its log-likelihood under the toxic model minus that under the ordinary one, per word.
-A logistic curve fitted on the training documents turns that into a score from 0 to 1.
-
-The models run over expressions: words, stems and word pairs that toxic documents use more than by chance.
-All rarer or neutral words pool their counts in one shared symbol, within which they are equally likely in
-both classes. Without that, the small toxic sample would make every topic or language that it happens to
-favour look toxic. Each class backs off to its own continuation counts and then to those of both classes
-together, so an expression that one class has never used keeps a small probability there.
+Each word of a text has a log-likelihood under both models. Most words differ a little by chance, because the toxic
+sample is small and happens to favour some topics and languages, and over a whole text that noise drowns the few words
+that matter. So a word counts only by how far the toxic model leads beyond a margin of doubt. The mean of that over
+the text is its evidence, and a logistic curve fitted on the training documents turns it into a score from 0 to 1.
 """
 
-import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from typing import Self
 
@@ -20,116 +15,86 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanloom.functions.sql import ColumnOrName, named
-from loanloom.llm.frames import attach, known_labels, texts_of
+from loanloom.functions.sql import ColumnOrName, literal
+from loanloom.llm.frames import attach, attach_to_few, known_labels, texts_of
+from loanloom.llm.kneser_ney import COUNT_UNIT, ClassModels, Counts, estimate, words_of
 from loanloom.llm.logistic import fit_platt
 from loanloom.llm.parameters import load_parameters, save_parameters
-from loanloom.llm.words import NON_WORD, Words, chain, look_up, mix, row_chunks, text_chunks
+from loanloom.llm.words import row_chunks, text_chunks
 from loanloom.staging import Scratch
 from loanloom.workers import share, share_code
 
-# The classes, in the order of their labels.
-CLASSES = ("ordinary", "toxic")
-
-# Rare forms of a word pool their counts under its first few bytes.
-STEM_BYTES = 6
-
-# Training documents with the same smallest shingle are mostly copies of one text and count once.
 _FAMILY_SHINGLE_WORDS = 5
-
-# The logistic curve is fitted on a histogram of log-likelihood ratios with this many bins per unit.
-_RATIO_BINS = 2_000
+# The logistic curve is fitted on a histogram of the root of the evidence, with this many bins per unit.
+_EVIDENCE_BINS = 2_000
+_CHUNK_BYTES = 1 << 20
+_LEVELS = ("bigrams", "contexts", "words", "stems")
+_KIND = "toxicity model"
 
 
 @dataclass(frozen=True)
 class KneserNeySettings:
-    """How the classifier is trained. Every labelled document is read; the two maxima bound the model's size.
+    """How the classifier is trained.
 
-    The G statistic of an expression's document counts must reach ``min_evidence`` times the logarithm of the
-    number of examples, as in the Bayesian information criterion: more text offers more chance coincidences.
-    Bigrams beyond the ``max_bigrams`` most frequent leave their probability mass to the backoff.
+    The discounts are larger than a model for prediction would have: a pair of words must recur before it says
+    anything about a class. ``doubt`` is the margin, in nats. Texts with the same label and smallest shingle are mostly
+    copies; all are counted, but together they weigh no more than ``max_copies`` texts, unless that is None.
+    If there are more than about ``max_examples`` labels, that many are drawn by hash, which bounds the model.
     """
 
-    discount: float = 0.75
-    min_evidence: float = 2.5
-    max_expressions: int = 100_000
-    max_bigrams: int = 1_000_000
-
-
-@dataclass(frozen=True)
-class Vocabulary:
-    """Sorted hashes of the expressions. Their symbols are followed by the shared symbol and the start symbol."""
-
-    expressions: np.ndarray
-
-    @property
-    def n_symbols(self) -> int:
-        return len(self.expressions) + 2
-
-    def bigrams(self, words: Words) -> np.ndarray:
-        """For each word, ``symbol before * n_symbols + symbol``.
-
-        A word that is no expression itself counts as its stem. A pair counts where neither of its words does.
-        """
-        shared = len(self.expressions)
-        whole, stem, paired = (look_up(self.expressions, hashes) for hashes in _expression_hashes(words))
-        alone = np.where(whole == shared, stem, whole)
-        symbols = np.where((alone == shared) & (words.previous(alone, shared) == shared), paired, alone)
-        return words.previous(symbols, shared + 1) * self.n_symbols + symbols
+    bigram_discount: float = 8.0
+    word_discount: float = 2.0
+    doubt: float = 2.5
+    max_copies: int | None = 4
+    max_examples: int = 1_000_000
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Both language models; the arrays of probabilities have one row per class."""
+    """The ordinary and the toxic language model, and the curve from the root of the evidence to the score."""
 
-    vocabulary: Vocabulary
-    bigrams: np.ndarray
-    discounted: np.ndarray
-    backoff_weights: np.ndarray
-    continuation: np.ndarray
+    models: ClassModels
+    doubt: float
     slope: float = 1.0
     intercept: float = 0.0
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
         """Read a model that ``save`` wrote."""
-        saved = load_parameters(spark, path, "toxicity model")
-        return cls(**(saved | {"vocabulary": Vocabulary(saved["vocabulary"])}))
+        saved = load_parameters(spark, path, _KIND)
+        levels = [Counts(*(saved.pop(f"{level}_{part}") for part in Counts._fields)) for level in _LEVELS]
+        return cls(ClassModels(*levels, saved.pop("totals")), **saved)
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the model into a new folder."""
-        save_parameters(spark, path, "toxicity model", **(vars(self) | {"vocabulary": self.vocabulary.expressions}))
-
-    def bigram_probabilities(self, bigrams: np.ndarray) -> np.ndarray:
-        """Per class, the probability of each bigram's second symbol after its first."""
-        contexts, symbols = np.divmod(bigrams, self.vocabulary.n_symbols)
-        backed_off = self.backoff_weights[:, contexts] * self.continuation[:, symbols]
-        return self.discounted[:, look_up(self.bigrams, bigrams)] + backed_off
-
-    def log_ratios(self, texts: pa.Array) -> np.ndarray:
-        """Toxic minus ordinary log-likelihood per word; 0 for a text without words."""
-        ratios = [np.empty(0)]
-        for rows in text_chunks(texts):
-            words = _words(texts[rows])
-            bigrams, places = np.unique(self.vocabulary.bigrams(words), return_inverse=True)
-            ordinary, toxic = np.log(self.bigram_probabilities(bigrams))
-            sums = np.bincount(words.owners, (toxic - ordinary)[places], len(words.per_text))
-            ratios.append(sums / np.maximum(words.per_text, 1))
-        return np.concatenate(ratios)
-
-    def log_ratio(self, text: ColumnOrName) -> Column:
-        """``log_ratios`` as a column."""
+        saved = {"totals": self.models.totals, "doubt": self.doubt, "slope": self.slope, "intercept": self.intercept}
+        for level in _LEVELS:
+            saved |= {f"{level}_{part}": array for part, array in getattr(self.models, level)._asdict().items()}
+        save_parameters(spark, path, _KIND, **saved)
+
+    def log_ratios(self, texts: pa.Array, doubt: float | None = None) -> np.ndarray:
+        """Toxic minus ordinary log-likelihood per word, or only each word's lead beyond ``doubt``. 0 without words."""
+        means = [np.empty(0)]
+        for rows in text_chunks(texts, _CHUNK_BYTES):
+            words = words_of(texts[rows])
+            ordinary, toxic = self.models.log_likelihoods(words).T
+            leads = toxic - ordinary if doubt is None else np.maximum(toxic - ordinary - doubt, 0)
+            means.append(np.bincount(words.owners, leads, len(words.per_text)) / np.maximum(words.per_text, 1))
+        return np.concatenate(means)
+
+    def evidence(self, text: ColumnOrName) -> Column:
+        """``log_ratios`` beyond the model's doubt, as a column."""
         shared = share(SparkSession.active(), self)
 
         @F.arrow_udf("double")
-        def toxic_log_ratio(texts: pa.Array) -> pa.Array:
-            return pa.array(shared.value.log_ratios(texts))
+        def toxic_evidence(texts: pa.Array) -> pa.Array:
+            return pa.array(shared.value.log_ratios(texts, shared.value.doubt))
 
-        return toxic_log_ratio(text)
+        return toxic_evidence(text)
 
     def score(self, text: ColumnOrName) -> Column:
-        """The probability that a text is toxic. A null text, or one without words, scores 0."""
-        probability = 0.5 + 0.5 * F.tanh(0.5 * (self.slope * self.log_ratio(text) + self.intercept))
+        """The probability that a whole text, however long, is toxic. A null text, or one without words, scores 0."""
+        probability = 0.5 + 0.5 * F.tanh(0.5 * (self.slope * F.sqrt(self.evidence(text)) + self.intercept))
         return F.when(F.regexp_like(text, F.lit(r"[^\s\p{Punct}]")), probability).otherwise(0.0)
 
 
@@ -143,110 +108,36 @@ def train_toxicity_model(
 ) -> ToxicityModel:
     """Learn from the documents that ``labels`` marks 0 or 1. Only their texts are inputs.
 
-    Null labels, null ids and texts without words are ignored; repeated rows and copies count once. With
-    no examples, every text that has words scores 0.5.
+    Null labels, null ids and texts without words are ignored, and repeated rows count as copies. With no examples,
+    every text that has words scores 0.5.
     """
-    share_code(documents.sparkSession)
     with Scratch(documents.sparkSession, "toxicity") as scratch:
         marks = scratch.store(known_labels(labels, label_col, id_col))
-        examples = _one_per_family(attach(texts_of(documents, id_col, text_col), marks, ["doc_id"], "inner"), scratch)
-        vocabulary = _choose_vocabulary(examples, settings)
-        model = _estimate(scratch.store(_count_bigrams(examples, vocabulary)), vocabulary, settings)
-
-        binned = examples.select("label", F.round(model.log_ratio("text") * _RATIO_BINS).alias("bin"))
-        histogram = binned.groupBy("bin", "label").count().toPandas().sort_values(["bin", "label"])
-    bins, classes, counts = histogram.to_numpy(dtype=float).T
-    slope, intercept = fit_platt(bins / _RATIO_BINS, classes, counts)
+        drawn = marks.where(f"abs(xxhash64(doc_id) / {literal(2.0**63)}) * {marks.count()} <= {settings.max_examples}")
+        labelled = attach_to_few(texts_of(documents, id_col, text_col), drawn, ["doc_id"], "inner")
+        examples = _weigh_copies(labelled.select("label", "text"), settings.max_copies, scratch)
+        models = estimate(examples, settings.bigram_discount, settings.word_discount, scratch)
+        model = ToxicityModel(models, settings.doubt)
+
+        binned = examples.withColumn("bin", F.round(F.sqrt(model.evidence("text")) * _EVIDENCE_BINS))
+        histogram = binned.groupBy("bin", "label").sum("weight").toPandas().sort_values(["bin", "label"])
+    bins, classes, weights = histogram.to_numpy(dtype=float).T
+    slope, intercept = fit_platt(bins / _EVIDENCE_BINS, classes, weights / COUNT_UNIT)
     return replace(model, slope=slope, intercept=intercept)
 
 
-def _words(texts: pa.Array) -> Words:
-    return Words.of(texts, separators=NON_WORD)
-
-
-def _expression_hashes(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    stems = mix(replace(words, lengths=np.minimum(words.lengths, STEM_BYTES)).hashes)
-    return words.hashes, stems, chain(words.previous(words.hashes), words.hashes)
-
-
-def _one_per_family(labelled: DataFrame, scratch: Scratch) -> DataFrame:
-    """One document per label and family of copies. Else every word of a much-copied text would look telling."""
+def _weigh_copies(labelled: DataFrame, max_copies: int | None, scratch: Scratch) -> DataFrame:
+    """The texts that have words, with their ``weight``. Else every word of a much-copied text would look telling."""
 
     def families(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in row_chunks(batches):
-            sets = _words(chunk["text"]).shingle_sets(_FAMILY_SHINGLE_WORDS)
+            sets = words_of(chunk["text"]).shingle_sets(_FAMILY_SHINGLE_WORDS)
             smallest = pa.array([tokens.view(np.int64)[0] if len(tokens) else None for tokens in sets], pa.int64())
-            yield chunk.drop_columns("text").append_column("family", smallest)
-
-    stored = scratch.store(labelled.withColumn("serial", F.monotonically_increasing_id()))
-    described = stored.mapInArrow(families, "doc_id long, label int, serial long, family long").dropna(subset="family")
-    firsts = described.groupBy("label", "family").agg(F.min_by("serial", "doc_id").alias("serial")).select("serial")
-    return attach(stored, scratch.store(firsts), ["serial"], "left_semi")
-
-
-def _count_by_class(examples: DataFrame, keys_of: Callable[[Words], np.ndarray]) -> DataFrame:
-    """How often each ``key`` that ``keys_of`` finds in some words occurs in ``ordinary`` and in ``toxic`` texts."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in row_chunks(batches):
-            for label in range(len(CLASSES)):
-                words = _words(chunk["text"].filter(chunk["label"].to_numpy() == label))
-                keys, counts = np.unique(keys_of(words).view(np.int64), return_counts=True)
-                yield pa.record_batch({"key": keys, "ordinary": counts * (1 - label), "toxic": counts * label})
-
-    counted = examples.mapInArrow(count, "key long, ordinary long, toxic long")
-    return counted.groupBy("key").agg(*[F.sum(name).alias(name) for name in CLASSES])
-
-
-def _choose_vocabulary(examples: DataFrame, settings: KneserNeySettings) -> Vocabulary:
-    def once_per_text(words: Words) -> np.ndarray:
-        hashes = np.concatenate(_expression_hashes(words))
-        owners = np.resize(words.owners, len(hashes)).astype(np.uint64)
-        return hashes[np.unique(chain(owners, hashes), return_index=True)[1]]
-
-    sizes = dict(zip(CLASSES, examples.selectExpr("count_if(label = 0)", "count_if(label = 1)").first()))
-    total, holders = sum(sizes.values()), F.col("ordinary") + F.col("toxic")
-    evidence = 2 * sum(
-        F.when(observed > 0, observed * F.log(F.try_divide(observed * float(total), margin * float(size)))).otherwise(0)
-        for name, size in sizes.items()
-        for observed, margin in ((F.col(name), holders), (size - F.col(name), total - holders))
-    )
-    more_toxic = F.col("toxic") * float(total) > holders * float(sizes["toxic"])
-    tested = _count_by_class(examples, once_per_text).where(more_toxic).select("key", evidence.alias("evidence"))
-    needed = settings.min_evidence * math.log1p(total)
-    telling = tested.where(F.col("evidence") >= needed).orderBy(F.desc("evidence"), "key")
-    return Vocabulary(np.sort(telling.limit(settings.max_expressions).toArrow()["key"].to_numpy().view(np.uint64)))
-
-
-def _count_bigrams(examples: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    shared = share(examples.sparkSession, vocabulary)
-    return _count_by_class(examples, lambda words: shared.value.bigrams(words))
-
-
-def _estimate(counts: DataFrame, vocabulary: Vocabulary, settings: KneserNeySettings) -> ToxicityModel:
-    """Interpolated Kneser-Ney estimates. Totals come from all bigrams, and have one row per symbol."""
-    size, discount = vocabulary.n_symbols, settings.discount
-
-    def per_symbol(symbol: str, total: str) -> np.ndarray:
-        groups = counts.groupBy(F.expr(symbol).alias("key"))
-        symbols, totals = _as_arrays(groups.agg(*named(**{name: total.format(name) for name in CLASSES})))
-        return np.stack([np.bincount(symbols, row, size) for row in totals])
-
-    after_context = per_symbol(f"key div {size}", "sum({})")
-    contexts_before = per_symbol(f"key % {size}", "count_if({} > 0)")
-
-    shared = contexts_before.sum(axis=0) + 1.0
-    own = np.maximum(contexts_before - discount, 0) / np.maximum(contexts_before.sum(axis=1, keepdims=True), 1)
-    continuation = own + (1 - own.sum(axis=1, keepdims=True)) * shared / shared.sum()
-
-    frequent = counts.orderBy(F.expr("ordinary + toxic").desc(), "key").limit(settings.max_bigrams)
-    bigrams, seen = _as_arrays(frequent)
-    discounted = np.maximum(seen - discount, 0) / np.maximum(after_context[:, bigrams // size], 1)
-    backoff_weights = 1 - np.stack([np.bincount(bigrams // size, row, size) for row in discounted])
-    # The added column of zeros answers for every bigram that was not seen.
-    return ToxicityModel(vocabulary, bigrams, np.pad(discounted, ((0, 0), (0, 1))), backoff_weights, continuation)
-
-
-def _as_arrays(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    table = counts.toArrow().sort_by("key")
-    return table["key"].to_numpy(), np.stack([table[name].to_numpy() for name in CLASSES])
+            yield chunk.append_column("family", smallest)
+
+    share_code(labelled.sparkSession)
+    stored = scratch.store(labelled.mapInArrow(families, "label int, text string, family long").dropna())
+    limit = literal(max_copies)
+    large = scratch.store(stored.groupBy("label", "family").count().where(f"count > {limit}"))
+    weight = f"nvl(ceil({COUNT_UNIT} * {limit} / count), {COUNT_UNIT}) AS weight"
+    return attach(stored, large, ["label", "family"]).selectExpr("label", "text", weight)

@@ -1,8 +1,9 @@
 """Slow, obvious versions of the corpus operators."""
 
 import re
-from collections.abc import Iterable, Mapping
-from itertools import combinations
+from collections import Counter, defaultdict
+from collections.abc import Callable, Iterable, Mapping
+from itertools import combinations, pairwise
 
 
 def shingles(text: str | None, size: int = 5) -> set[tuple]:
@@ -45,3 +46,27 @@ def contamination(text: str | None, items: Iterable[tuple], width: int = 10) ->
                 hit.update(range(at, at + size))
                 found.add(item_id)
     return len(words), hit, sorted(found - {None})
+
+
+def kneser_ney(examples: Iterable[tuple[str, int]], high: float, low: float) -> Callable[[int, str | None, str], float]:
+    """The probability of a word after a context, or after None at the start, in the model of a label."""
+    bigrams, words, stems = ([kind() for _ in range(2)] for kind in (lambda: defaultdict(Counter), Counter, Counter))
+    for text, label in examples:
+        for context, word in pairwise([None, *text.split()]):
+            bigrams[label][context][word] += 1
+    for label in range(2):
+        words[label].update(word for following in bigrams[label].values() for word in following)
+        for word, count in words[label].items():
+            stems[label][word[:5]] += min(count, low)
+    forms, classes = Counter(word[:5] for word in words[0] | words[1]), Counter([*stems[0], *stems[1]])
+
+    def smoothed(counts: Counter, key: str, discount: float, lower: float) -> float:
+        handed_down = sum(min(count, discount) for count in counts.values())
+        return (max(counts[key] - discount, 0) + handed_down * lower) / counts.total() if counts else lower
+
+    def probability(label: int, context: str | None, word: str) -> float:
+        shared = (classes[word[:5]] + 1) / (classes.total() + len(classes) + 1)
+        by_stem = smoothed(stems[label], word[:5], low, shared) / (forms[word[:5]] + 1)
+        return smoothed(bigrams[label][context], word, high, smoothed(words[label], word, low, by_stem))
+
+    return probability

@@ -3,15 +3,19 @@
 import math
 import random
 import zlib
+from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from loanloom.llm import queries
+from loanloom.llm.kneser_ney import words_of
 from loanloom.llm.logistic import fit_platt, sigmoid
-from loanloom.llm.quality import FtrlSettings, ftrl_update, ftrl_weights, train_quality_model
+from loanloom.llm.quality import FtrlSettings, _sparse_rows, ftrl_update, ftrl_weights, train_quality_model
 from loanloom.llm.toxicity import KneserNeySettings, train_toxicity_model
+from tests.llm import brute_force
 from tests.support import pairwise_auc, run_sql
 
 SCHEMA = "doc_id long, text string, label string, score string"
@@ -68,6 +72,29 @@ def test_one_ftrl_step_by_hand():
     assert state[0, 0] == pytest.approx(-1 + gradient - (math.hypot(1, gradient) - 1) / 0.5 * 0.16)
 
 
+def test_one_shard_learns_what_a_plain_ftrl_loop_does(frame):
+    draw, settings = random.Random(5), FtrlSettings(feature_bits=10)
+    examples = [(prose(draw, *["$$$"] * (9 * (n % 2))), 1 - n % 2) for n in range(30)]
+    documents, labels = corpus(frame, examples, "quality")
+    order = documents.dropna().selectExpr("xxhash64(doc_id)", "doc_id").collect()
+    z, n = Counter(), Counter()
+
+    def weight(feature: int) -> float:
+        pull = math.copysign(max(abs(z[feature]) - settings.l1, 0), -z[feature])
+        return pull / ((settings.beta + math.sqrt(n[feature])) / settings.alpha + settings.l2)
+
+    for text, label in [examples[doc_id] for _, doc_id in sorted(order)] * settings.epochs:
+        ((_, features, values),) = _sparse_rows(pa.array([text]), 1 << settings.feature_bits)
+        weights = list(map(weight, features))
+        error = 1 / (1 + math.exp(-math.sumprod(weights, values))) - label
+        for feature, value, old in zip(features, values, weights):
+            grown = n[feature] + (error * value) ** 2
+            z[feature] += error * value - (math.sqrt(grown) - math.sqrt(n[feature])) / settings.alpha * old
+            n[feature] = grown
+    learned = train_quality_model(documents, labels, settings).weights
+    assert learned == pytest.approx(list(map(weight, range(len(learned)))), abs=1e-5)
+
+
 def test_quality_carries_over_to_unseen_words_whatever_the_partitioning(frame):
     draw = random.Random(1)
     examples = [(prose(draw), 1) for _ in range(90)] + [(f"spam{n}x " * 40, 0) for n in range(30)]
@@ -94,19 +121,39 @@ def test_toxicity_finds_words_stems_and_pairs_and_is_not_misled_by_copies(frame,
     assert scores_of(frame, model, [prose(draw, "snarfled")])[0] > 0.7
     once, tenfold = model.log_ratios(pa.array([f"w1x {texts[0]} " * times for times in (1, 10)]))
     assert once == pytest.approx(tenfold, abs=0.005)
-    size = model.vocabulary.n_symbols
-    assert model.bigram_probabilities(np.arange(size**2)).reshape(2, size, size).sum(axis=2) == pytest.approx(1)
-
-
-def test_kneser_ney_by_hand(frame):
-    # "b" follows one context in the toxic class and none in the ordinary one, out of three such pairs in all.
-    examples = [("a", 0), ("a", 1), ("b", 1)]
-    model = train_toxicity_model(*corpus(frame, examples, "toxic"), KneserNeySettings(discount=0.5, min_evidence=0.1))
-    size = model.vocabulary.n_symbols
-    shared = 2 / (3 + size)
-    toxic = 0.5 / 2 + 0.5 * (0.5 / 2 + 0.5 * shared)
-    ordinary = 0.5 * (0.5 * shared)
-    assert model.log_ratios(pa.array(["b"])) == pytest.approx([math.log(toxic / ordinary)])
+
+
+def test_log_ratios_equal_those_of_models_kept_in_dictionaries(frame):
+    draw = random.Random(3)
+    vocabulary = [f"{stem}{ending}" for stem in ("a", "bb", *(f"stem{n}" for n in range(9))) for ending in range(12)]
+
+    def text(label: int) -> str:
+        weights = [1 / (1 + (place + 7 * label) % 90) ** 1.3 for place in range(120)]
+        return " ".join(draw.choices(vocabulary[:120], weights, k=draw.randint(1, 40)))
+
+    examples = [(text(n % 4 == 0), int(n % 4 == 0)) for n in range(300)]
+    settings = KneserNeySettings(bigram_discount=1.5, word_discount=2.25, max_copies=None)
+    model = train_toxicity_model(*corpus(frame, examples, "toxic"), settings)
+    probability = brute_force.kneser_ney([*examples, examples[0]], 1.5, 2.25)
+
+    texts = [f"{text(n % 2)} {vocabulary[-n]} stem1new unheard {text(0)}" for n in range(40)]
+    leads = [
+        [math.log(probability(1, *pair) / probability(0, *pair)) for pair in pairwise([None, *text.split()])]
+        for text in texts
+    ]
+    assert model.log_ratios(pa.array(texts)) == pytest.approx(list(map(np.mean, leads)), abs=1e-9)
+    beyond = [np.maximum(np.array(each) - 0.5, 0).mean() for each in leads]
+    assert model.log_ratios(pa.array(texts), doubt=0.5) == pytest.approx(beyond, abs=1e-9)
+
+
+def test_each_language_model_is_a_distribution(frame):
+    examples = [("first second first firsts second", 0), ("first thirds first thirds first second", 1)] * 3
+    model = train_toxicity_model(*corpus(frame, examples, "toxic"), KneserNeySettings(0.75, 0.5))
+    # Every known word, a new form of each known stem, and a new stem.
+    outcomes = ["first", "firsts", "second", "thirds", "firstly", "secondly", "thirdly", "other"]
+    for context in ("first", "thirds", "other"):
+        likelihoods = model.models.log_likelihoods(words_of(pa.array([f"{context} {word}" for word in outcomes])))
+        assert np.exp(likelihoods[1::2]).sum(axis=0) == pytest.approx([1, 1])
 
 
 def test_platt_scaling_recovers_a_known_curve():
