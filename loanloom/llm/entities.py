@@ -1,45 +1,21 @@
-"""Detecting personal data and secrets in text, with regular expressions that run inside the JVM."""
+"""Detecting personal data and secrets by their form, with regular expressions that run inside the JVM."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Common given names by script and gender. They mark the start of a person's name, and serve as surrogates.
-GIVEN_NAMES = {
-    ("latin", "female"): (
-        "Alice Amelia Barbara Camille Carmen Charlotte Claire Elizabeth Emily Emma Fatima Isabel Jane Jennifer "
-        "Jessica Julia Karen Laura Linda Lucía Margaret Maria María Mary Olivia Patricia Priya Sarah Sophie Susan"
-    ).split(),
-    ("latin", "male"): (
-        "Ahmed Andrew Antonio Bob Carlos Charles Daniel David François George Hans Jacques James Javier John "
-        "Joseph José Juan Jürgen Klaus Matthew Michael Miguel Mohammed Paul Peter Pierre Richard Robert Thomas William"
-    ).split(),
-    ("cyrillic", "female"): "Анна Дарья Екатерина Елена Ирина Мария Наталья Ольга Светлана Татьяна".split(),
-    ("cyrillic", "male"): "Александр Алексей Андрей Владимир Дмитрий Иван Михаил Николай Павел Сергей".split(),
-    ("greek", "female"): "Αικατερίνη Βασιλική Γεωργία Δήμητρα Ελένη Μαρία Σοφία".split(),
-    ("greek", "male"): "Βασίλης Γεώργιος Γιάννης Δημήτρης Κώστας Νίκος Παναγιώτης".split(),
-}
-
-# Forms of address by the gender that they imply.
-TITLES = {
-    "female": r"Mrs\.?|Ms\.?|Miss|Frau|Mme\.?|Madame|Sra\.|Señora|Госпожа|Κυρία",
-    "male": r"Mr\.?|Herr|Monsieur|Sr\.|Señor|Господин|Κύριος",
-    "unknown": r"Dr\.?|Prof\.",
-}
+from loanloom.llm.people import END, LETTERS, NAME, START, name_pattern
 
 # The words that end the name of a street in an English address.
 STREET_TYPES = "Avenue Ave Boulevard Blvd Drive Lane Road Rd Street Terrace".split()
 
-# Latin, Greek and Cyrillic letters. Scripts written without spaces are left out, so an entity may touch them.
-_LETTERS = r"A-Za-zÀ-ÖØ-öø-ɏΆ-ӿ"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
-_START, _END = rf"(?<![{_LETTERS}\d])", rf"(?![{_LETTERS}\d])"
-_NAME = r"\p{Lu}\p{Ll}{1,30}+(?:-\p{Lu}\p{Ll}{1,30}+)?"
 
 # The form of each kind of entity. Where several fit, the first counts.
 FORMS = {
-    "email": rf"[{_LETTERS}\d][{_LETTERS}\d._%+-]{{0,63}}+@(?:[{_LETTERS}\d-]{{1,63}}+\.){{1,8}}[{_LETTERS}]{{2,24}}",
+    "email": rf"[{LETTERS}\d][{LETTERS}\d._%+-]{{0,63}}+@(?:[{LETTERS}\d-]{{1,63}}+\.){{1,8}}[{LETTERS}]{{2,24}}",
     "iban": r"[A-Z]{2}\d\d ?[A-Z\d]{4}(?: ?\d{4}){2,6}(?: ?\d{1,3})?",
-    "card": r"\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}|(?<!\d\.)\d{15,19}",
+    # Rows of years and timestamps in microseconds begin with 14 to 21, which no card does.
+    "card": r"(?!1[4-9]|2[01])(?:\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}|(?<!\d\.)\d{15,19})",
     "national_id": r"\d{3}-\d\d-\d{4}",
     "ipv4": rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)",
     "hex_address": (
@@ -49,53 +25,41 @@ FORMS = {
     "phone": (
         r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}"
         r"|\+\d{1,3}[ .-]?(?:\(\d{1,4}\) ?)?\d(?:[ .-]?\d){6,11}"
+        r"|(?<!\d[ .,])(?:[2-9]\d\d \d{3} \d{4}|0[1-9]\d{1,3}[ -]\d{3,4}[ -]?\d{3,4}|0[1-9](?: \d\d){4})(?! \d)"
+    ),
+    "street": rf"[1-9]\d{{0,4}}+ (?:{NAME} ){{1,3}}(?:{'|'.join(STREET_TYPES)})",
+    # Forty or 64 hexadecimal digits on their own are a commit or a file digest, and so are 32 that are called one.
+    "secret": (
+        r"(?=\p{XDigit}{32})(?<!(?i:md5|hash|checksum|commit|etag)\W{1,3})\p{XDigit}{32}"
+        r"|A[KS]IA[A-Z\d]{16}|(?:gh[pousr]_|sk[_-]|xox[abp]-)(?=[\w-]{0,40}\d)[\w-]{20,200}+"
     ),
-    "street": rf"[1-9]\d{{0,4}}+ (?:{_NAME} ){{1,3}}(?:{'|'.join(STREET_TYPES)})",
-    "secret": r"\p{XDigit}{32,128}+|A[KS]IA[A-Z\d]{16}|(?:gh[pousr]_|sk[_-]|xox[abp]-)(?=[\w-]{0,40}\d)[\w-]{20,200}+",
 }
 
 # Every form has one of these signs in its first word, so an ordinary word is dismissed without trying each form.
 _MAY_BE_A_FORM = r"(?=[^\s\d@:]{0,64}+[\d@:]|A[KS]IA)"
 
-# Whatever is assigned to a name like these is a secret too.
+# Whatever is assigned to a name like these is a secret too. After a mere space it must not look like a plain word.
 _ASSIGNED_SECRET = (
-    r"""(?<=[=:"' ])(?<=[=:"']|[=:] )(?<=(?i:password|passwd|secret|token|api_?key)["']? ?[=:] ?["']?)"""
-    r"(?:(?<=[=\"'])|(?=[A-Za-z]{0,40}\d))[\w+/-]{8,200}+"
-)
-
-_ANY_TITLE = "|".join(TITLES.values())
-_ANY_GIVEN_NAME = "|".join(name for names in GIVEN_NAMES.values() for name in names)
-_PERSON = (
-    rf"(?=\p{{Lu}}\p{{Ll}}++\.? \p{{Lu}}){_START}"
-    rf"(?:(?:(?:{_ANY_TITLE}) ){{1,3}}{_NAME}(?: {_NAME})?|(?:(?:{_ANY_GIVEN_NAME}) ){{1,3}}{_NAME}){_END}"
+    r"""(?:(?<=[="'])|(?=[A-Za-z]{0,40}+(?:\d|[!#$%&*@^_]\w))(?<=[: ]))(?:"""
+    r"""(?<=(?i:password|passwd|pwd)(?:["']? ?[=:] ?| is )["']?)[^\s"'<>]{5,200}[^\s"'<>.,;:)»]"""
+    r"""|(?<=(?i:secret|token|(?:api|secret|access)_?key)["']? ?[=:] ?["']?)[\w+/-]{8,200}+)"""
 )
 
 
-def find_people(text: Column) -> Column:
-    """The distinct full names in a text: a form of address or a known given name, then capitalised words."""
-    return F.array_distinct(F.regexp_extract_all(text, F.lit(_PERSON), 0))
-
-
-def mention_pattern(people: Column) -> Column:
-    """A pattern for all mentions in one text. Each word of its ``people`` counts wherever it stands, alone too."""
-    untitled = F.regexp_replace(F.array_join(people, " "), f"{_START}(?:{_ANY_TITLE}) ", "")
-    names = F.sort_array(F.array_distinct(F.regexp_extract_all(untitled, F.lit(_NAME), 0)), asc=False)
-    forms = F.lit(f"{_MAY_BE_A_FORM}(?:{'|'.join(FORMS.values())})|{_ASSIGNED_SECRET}")
-    return F.concat(F.lit(f"{_START}(?:"), F.concat_ws("|", forms, names), F.lit(f"){_END}"))
-
-
-def kind_of(mention: Column) -> Column:
-    """The key of ``FORMS`` that a mention has, or ``name``."""
-    forms = FORMS | {"name": _NAME}
-    return F.coalesce(*[F.when(mention.rlike(f"^(?:{form})$"), kind) for kind, form in forms.items()], F.lit("secret"))
+def mention_pattern(names: Column) -> Column:
+    """A pattern for all mentions in one text. Each of its ``names`` counts wherever it stands, alone too."""
+    forms = f"{START}(?:{_ASSIGNED_SECRET}|{_MAY_BE_A_FORM}(?:{'|'.join(FORMS.values())})){END}"
+    return F.concat_ws("|", F.lit(forms), name_pattern(names))
 
 
-def gender_of(name: Column, people: Column) -> Column:
-    """``female`` or ``male`` for a given name that is known or follows a telling form of address, else null."""
+def kind_of(mention: Column, is_name: Column) -> Column:
+    """``name`` or the key of ``FORMS`` that a mention has; null for what looks like a card but fails its check."""
+    fitting = [F.when(mention.rlike(f"^(?:{form})$"), kind) for kind, form in FORMS.items()]
+    is_false_card = mention.rlike(f"^(?:{FORMS['card']})$") & (luhn_sum(F.regexp_replace(mention, r"\D", "")) % 10 != 0)
+    return F.when(is_name, "name").when(~is_false_card, F.coalesce(*fitting, F.lit("secret")))
 
-    def addressed(gender: str) -> Column:
-        telling = F.filter(people, lambda person: F.contains(person, F.concat(F.lit(" "), name, F.lit(" "))))
-        return F.exists(telling, lambda person: person.rlike(f"^(?:{TITLES[gender]}) "))
 
-    known = [F.when(name.isin(names), gender) for (_, gender), names in GIVEN_NAMES.items()]
-    return F.coalesce(*known, *[F.when(addressed(gender), gender) for gender in ("female", "male")])
+def luhn_sum(digits: Column) -> Column:
+    """The checksum that a valid card number makes a multiple of ten."""
+    doubled = F.transform(F.split(F.reverse(digits), ""), lambda digit, at: digit.try_cast("int") * (1 + at % 2))
+    return F.aggregate(doubled, F.lit(0), lambda so_far, part: so_far + F.when(part > 9, part - 9).otherwise(part))

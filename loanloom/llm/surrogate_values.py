@@ -12,7 +12,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from loanloom.functions.sql import bind, literal_array
-from loanloom.llm.entities import GIVEN_NAMES
+from loanloom.llm.entities import luhn_sum
+from loanloom.llm.people import GIVEN_NAMES, HAN_FAMILY_NAMES
 
 
 @dataclass(frozen=True)
@@ -35,6 +36,7 @@ class Script:
 SCRIPTS = {
     "cyrillic": Script("а-ӿ", "бвгдзклмнпрст", "аеиоу", "на", "н", "ова|ева|ина|ская|ов|ев|ин|ский|енко"),
     "greek": Script("ά-ώ", "βγδθκλμνπρτ", "αειο", "να", "νης", "πούλου|όπουλος|ου|ος|ης|η"),
+    "arabic": Script("ء-ي", "بتجدرزسفقكلمن", "اوي", "ة", "ر", "ي"),
     "latin": Script("a-zß-ɏ", "bdfgklmnprstv", "aeiou", "na", "rt", "ova|ov|ska|ski|son|dóttir|ez"),
 }
 
@@ -46,14 +48,16 @@ SAME_LENGTH_ATTEMPTS = 8
 _SEPARATED_KINDS = ("phone", "card", "national_id", "iban")
 # Country calling codes (ITU-T E.164): those of one digit, those of two, and all others have three.
 _COUNTRY_CODE = r"^\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
+_DIALLING_PREFIX = f"{_COUNTRY_CODE}|^0"
 _SECRET_PREFIX = "^(?:a[ks]ia|gh[pousr]_|sk[_-](?:live_|test_)?|xox[abp]-)"
 _SHA256_BLOCK_BYTES = 64
 
 
 def canonical_value(kind: Column, mention: Column) -> Column:
-    """What all spellings of an entity share. A phone number is known without its country code."""
+    """What all spellings of an entity share. A phone number is known without its country code or leading 0."""
     compact = F.lower(F.regexp_replace(mention, r"[^\p{Alnum}]", ""))
-    national = F.when(kind == "phone", F.regexp_replace(F.regexp_replace(mention, r"[^+\d]", ""), _COUNTRY_CODE, ""))
+    dialled = F.regexp_replace(mention, r"[^+\d]", "")
+    national = F.when(kind == "phone", F.regexp_replace(dialled, _DIALLING_PREFIX, ""))
     return national.when(kind.isin(*_SEPARATED_KINDS), compact).otherwise(F.lower(mention))
 
 
@@ -98,7 +102,8 @@ def in_format_of(kind: Column, mention: Column, surrogate: Column) -> Column:
 
     country_code = F.left(signs(mention), F.length(signs(mention)) - F.length(canonical_value(kind, mention)))
     return (
-        F.when(kind.isin("name", "street"), F.initcap(surrogate))
+        F.when((kind == "name") & (mention == F.upper(mention)), F.upper(surrogate))
+        .when(kind.isin("name", "street"), F.initcap(surrogate))
         .when(kind.isin(*_SEPARATED_KINDS), bind(F.concat(country_code, surrogate), separated))
         .otherwise(_map_characters(surrogate, cased))
     )
@@ -150,9 +155,7 @@ def _street(value: Column, seed: Column) -> Column:
 
 
 def _with_luhn_digit(digits: Column) -> Column:
-    doubled = F.transform(F.split(F.reverse(digits), ""), lambda digit, at: digit.cast("int") * (2 - at % 2))
-    total = F.aggregate(doubled, F.lit(0), lambda so_far, part: so_far + F.when(part > 9, part - 9).otherwise(part))
-    return F.concat(digits, F.pmod(-total, F.lit(10)).cast("string"))
+    return F.concat(digits, F.pmod(-luhn_sum(F.concat(digits, F.lit("0"))), F.lit(10)).cast("string"))
 
 
 def _with_iban_check(iban: Column) -> Column:
@@ -176,4 +179,16 @@ def _name(value: Column, gender: Column, seed: Column, attempt: Column) -> Colum
         return F.coalesce(_select(gender, given), F.concat(stem, _pick(seed, "last", script.consonants), kept_ending))
 
     written = [F.when(value.rlike(f"^[{script.letters}]"), in_script(name, script)) for name, script in SCRIPTS.items()]
-    return F.coalesce(*written, in_script("latin", SCRIPTS["latin"]))
+    han = F.when(value.rlike(r"^\p{IsHan}"), _han_name(value, gender, seed, attempt))
+    return F.coalesce(*written, han, in_script("latin", SCRIPTS["latin"]))
+
+
+def _han_name(value: Column, gender: Column, seed: Column, attempt: Column) -> Column:
+    """A family name and a given name of the same gender, as long as the real one while such names are free."""
+
+    def character(at: Column) -> Column:
+        female, male = (_pick(seed, at, GIVEN_NAMES["han", sex]) for sex in ("female", "male"))
+        return F.when(gender == "female", female).otherwise(male)
+
+    given = F.transform(F.sequence(F.lit(2), F.length(value) + F.floor(attempt / 3)), character)
+    return F.concat(_pick(seed, "family", HAN_FAMILY_NAMES), F.array_join(given, ""))

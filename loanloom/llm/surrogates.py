@@ -4,12 +4,13 @@ Every entity gets one surrogate for the whole corpus, so that references to the
 agree. No surrogate equals another one or any real value of its kind, so that different ones stay different.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loanloom.functions.sql import bind, quoted, to_column
-from loanloom.llm.entities import find_people, gender_of, kind_of, mention_pattern
-from loanloom.llm.frames import attach, texts_of, unused_name
+from loanloom.functions.sql import named, quoted, to_column, unused_name
+from loanloom.llm.entities import kind_of, mention_pattern
+from loanloom.llm.frames import attach, attach_to_few, texts_of
+from loanloom.llm.people import find_people, gender_of, name_words, possible_names
 from loanloom.llm.surrogate_values import canonical_value, hmac_sha256, in_format_of, invent
 from loanloom.staging import Scratch, store
 
@@ -28,41 +29,62 @@ def replace_personal_data(
     part of the query plan, so event logs need the same care as the key. ``count_col``, if given, receives
     the number of mentions and replaces a column of that name.
 
-    Null and empty texts, and those without mentions, come back unchanged. Rows with a repeated or null id
-    are each rewritten by their own text.
+    Null and empty texts, and those without mentions, come back unchanged, and an empty table stays empty. Long
+    texts are searched whole. Rows with a repeated or null id are each rewritten by their own text.
     """
     if not key:
         raise ValueError("surrogates need a key")
     text_hash, edit = unused_name(documents, "text_hash"), unused_name(documents, "edit")
     with Scratch(documents.sparkSession, "surrogates") as scratch:
-        mentions = scratch.store(find_mentions(texts_of(documents, id_col, text_col)))
-        replaced = attach(mentions, assign_surrogates(mentions, key, scratch), _ENTITY)
-        written = F.struct("place", in_format_of(F.col("kind"), F.col("mention"), F.col("surrogate")).alias("text"))
-        edits = replaced.select(*_DOCUMENT, written.alias("written")).groupBy(*_DOCUMENT)
-        edits = store(edits.agg(F.sort_array(F.collect_set("written"))["text"]).toDF(id_col, text_hash, edit), "edits")
-
-    text, replacements = to_column(text_col), F.col(edit)
-    gaps = F.split(text, mention_pattern(find_people(text)))
+        texts = texts_of(documents, id_col, text_col).withColumn("text_hash", F.xxhash64("text"))
+        people = scratch.store(people_by_document(texts, scratch))
+        mentions = scratch.store(find_mentions(attach_to_few(texts, people, _DOCUMENT)))
+        replaced = attach(mentions, assign_surrogates(mentions.dropna(subset="kind"), key, scratch), _ENTITY)
+        new = F.when(F.col("kind").isNotNull(), in_format_of(F.col("kind"), F.col("mention"), F.col("surrogate")))
+        written = replaced.withColumn("new", new).groupBy(*_DOCUMENT)
+        listed = written.agg(*named(found="sort_array(collect_set(struct(place, new, nvl(new, mention) AS text)))"))
+        edits = attach(listed, people.drop("people"), _DOCUMENT).selectExpr(
+            *_DOCUMENT, "struct(names, found.text, size(array_compact(found.new)) AS n)"
+        )
+        edits = store(edits.toDF(id_col, text_hash, edit), "edits")
+
+    text, replacements = to_column(text_col), F.col(edit)["text"]
+    gaps = F.split(text, mention_pattern(F.col(edit)["names"]))
     woven = F.array_join(F.zip_with(gaps, replacements, lambda gap, new: F.concat_ws("", gap, new)), "")
     changes = {text_col: F.when(replacements.isNull(), text).otherwise(woven)}
     if count_col:
-        changes[count_col] = F.nvl(F.array_size(replacements), F.lit(0))
-    joined = attach(documents.withColumn(text_hash, F.xxhash64(quoted(text_col))), edits, [id_col, text_hash])
-    return joined.withColumns(changes).drop(text_hash, edit)
+        changes[count_col] = F.nvl(F.col(edit)["n"], F.lit(0))
+    hashed = documents.withColumn(text_hash, F.xxhash64(quoted(text_col)))
+    return attach_to_few(hashed, edits, [id_col, text_hash]).withColumns(changes).drop(text_hash, edit)
 
 
-def find_mentions(texts: DataFrame) -> DataFrame:
-    """One row per mention: its document, its ``place`` there, ``kind``, ``value`` and ``gender``."""
-    text, mention, kind = F.col("text"), F.col("mention"), F.col("kind")
+def people_by_document(texts: DataFrame, scratch: Scratch) -> DataFrame:
+    """For each document that names someone: those ``people`` as written, and the words of their ``names``.
+
+    A full name that is recognised in any document counts in all of them, also where nothing around it gives it away.
+    """
+    text = F.col("text")
+    lists = F.posexplode(F.array(possible_names(text), find_people(text))).alias("is_sure", "persons")
+    found = texts.select(*_DOCUMENT, lists).selectExpr(*_DOCUMENT, "is_sure", "explode(persons) AS person")
+    worded = found.withColumn("words", name_words(F.col("person")))
+    full_name = "IF(size(words) > 1 OR person = get(words, 0), lower(words[0] || ' ' || element_at(words, -1)), NULL)"
+    sightings = scratch.store(worded.selectExpr("*", f"{full_name} AS full_name"))
+    sure = sightings.where("is_sure = 1")
+    known = scratch.store(sure.select("full_name").dropna().distinct())
+    confirmed = sure.union(attach(sightings.where("is_sure = 0"), known, ["full_name"], "left_semi"))
+    gathered = named(people="collect_set(person)", names="array_distinct(flatten(collect_set(words)))")
+    return confirmed.groupBy(*_DOCUMENT).agg(*gathered)
 
-    def described(people: Column) -> Column:
-        found = F.call_function("regexp_extract_all", text, mention_pattern(people), F.lit(0))
-        return F.transform(found, lambda one: F.struct(one.alias("mention"), gender_of(one, people).alias("gender")))
 
-    listed = F.posexplode(bind(find_people(text), described)).alias("place", "found")
-    mentions = texts.select("doc_id", F.xxhash64("text").alias("text_hash"), "text").select(*_DOCUMENT, listed)
-    typed = mentions.select(*_DOCUMENT, "place", "found.*").withColumn("kind", kind_of(mention))
-    return typed.withColumn("value", canonical_value(kind, mention))
+def find_mentions(texts: DataFrame) -> DataFrame:
+    """A row per match in texts that have their people: its document, ``place``, ``kind``, ``value`` and ``gender``."""
+    mention, kind = F.col("mention"), F.col("kind")
+    found = F.call_function("regexp_extract_all", F.col("text"), mention_pattern(F.col("names")), F.lit(0))
+    shouted = texts.withColumn("capitals", F.transform("names", lambda name: F.upper(name)))
+    mentions = shouted.select(*_DOCUMENT, "people", "capitals", F.posexplode(found).alias("place", "mention"))
+    typed = mentions.withColumn("kind", kind_of(mention, F.array_contains("capitals", F.upper(mention))))
+    gender = F.when(kind == "name", gender_of(mention, F.col("people")))
+    return typed.withColumns({"value": canonical_value(kind, mention), "gender": gender}).drop("people", "capitals")
 
 
 def assign_surrogates(mentions: DataFrame, key: str, scratch: Scratch) -> DataFrame:
