@@ -1,48 +1,61 @@
 """Approximate nearest neighbours through a permutation index.
 
 A vector is represented by its nearest pivots, in order, and is posted in the inverted file of each of them
-(Amato and Savino, "Approximate Similarity Search in Metric Spaces Using Inverted Files"). A query walks
-the files of its own pivots to rank the vectors by Spearman's footrule, and the best are reranked by true
+(Amato and Savino, "Approximate Similarity Search in Metric Spaces Using Inverted Files"). A query takes the vectors
+that are led by one of its own leading pivots, ranks them by Spearman's footrule, and reranks the best by true
 Euclidean distance.
 
-The index is split into shards by a hash of the id, each with its own inverted files, so neither a popular
-pivot nor a much-repeated vector can overload a task. Queries meet the shards in blocks.
+Vectors are stored in shards by their leading pivot, with neighbouring pivots side by side and a popular pivot split
+over several shards. A query goes only to the shards of its leading pivots. How many pivots it must follow is measured
+when the index is built: a handful on clustered embeddings, and most of them on vectors without any structure.
 """
 
 import math
 from collections.abc import Iterator
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loanloom.functions.sql import quoted
+from loanloom.functions.sql import named, quoted
+from loanloom.llm.frames import attach
 from loanloom.llm.parameters import load_parameters, save_parameters
-from loanloom.llm.words import offsets_of
+from loanloom.llm.vectors import is_complete, measure, vector_chunks
+from loanloom.llm.words import look_up, offsets_of, ranges
+from loanloom.session import collect_bounded, run_together, shuffle_partitions
 from loanloom.staging import store
-from loanloom.workers import share
+from loanloom.workers import share, to_lists, to_matrix
 
-# Queries that one task searches a shard for, and vectors that are compared with the pivots at once.
+# Queries that one task searches a shard for.
 BLOCK_QUERIES = 4_096
-_CHUNK_VECTORS = 2_048
+MAX_PIVOTS = 16_384
 
+# Distances from vectors to pivots that are held at once.
+_CHUNK_DISTANCES = 1 << 20
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
+_KIND = "permutation index"
 
 
 @dataclass(frozen=True)
 class IndexSettings:
-    """``n_pivots`` vectors, chosen by hash, are the pivots, and a permutation lists the ``depth`` nearest.
+    """At least ``n_pivots`` vectors, chosen by hash, are the pivots, and a permutation lists the ``depth`` nearest.
 
-    Of each shard the best ``rerank_share`` by footrule, and at least ``min_rerank``, get a true distance.
-    The defaults suit vectors with no structure at all; clustered embeddings need far less depth.
+    A large table gets as many pivots as the root of its size, up to ``MAX_PIVOTS``. In each shard the best
+    ``rerank_share`` by footrule, and at least ``min_rerank``, get a true distance.
+
+    The index is tuned on the ``trial_neighbours`` true neighbours of ``n_trials`` further vectors. A query follows
+    enough pivots to come across ``reach`` of them, and the share is doubled until a search finds ``min_recall``.
     """
 
     n_pivots: int = 512
     depth: int = 128
+    reach: float = 0.98
+    min_recall: float = 0.95
+    n_trials: int = 128
+    trial_neighbours: int = 10
     rerank_share: float = 0.05
     min_rerank: int = 200
     shard_vectors: int = 4_096
@@ -50,135 +63,226 @@ class IndexSettings:
 
 @dataclass(frozen=True)
 class PermutationIndex:
-    """The pivots, and a stored table of ``shard``, ``vec_id``, ``vector`` and ``permutation``."""
+    """A stored table of ``vec_id``, ``vector`` and ``permutation``, and the pivots with the ``sizes`` that they lead.
+
+    Taken in the order of their leading pivots, every ``shard_vectors`` entries make a shard.
+    """
 
-    pivots: np.ndarray
     entries: DataFrame
-    n_shards: int
+    pivots: np.ndarray
+    sizes: np.ndarray
+    n_probes: int
     settings: IndexSettings
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
         """Open an index that ``save`` wrote. Its entries stay where they are."""
-        saved = load_parameters(spark, f"{path}/parameters", "permutation index")
-        pivots, n_shards = saved.pop("pivots"), saved.pop("n_shards")
-        return cls(pivots, spark.read.parquet(f"{path}/entries"), n_shards, IndexSettings(**saved))
+        saved = load_parameters(spark, f"{path}/parameters", _KIND)
+        fitted = [saved.pop(name) for name in ("pivots", "sizes", "n_probes")]
+        return cls(spark.read.parquet(f"{path}/entries"), *fitted, IndexSettings(**saved))
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the index into a new folder. The pivots come last, so a write that broke off cannot be loaded."""
         self.entries.write.parquet(f"{path}/entries")
-        saved = asdict(self.settings) | {"pivots": self.pivots, "n_shards": self.n_shards}
-        save_parameters(spark, f"{path}/parameters", "permutation index", **saved)
+        fitted = {"pivots": self.pivots, "sizes": self.sizes, "n_probes": self.n_probes}
+        save_parameters(spark, f"{path}/parameters", _KIND, **fitted, **asdict(self.settings))
 
     def search(
         self, queries: DataFrame, k: int = 10, id_col: str = "vec_id", vector_col: str = "embedding"
     ) -> DataFrame:
         """``query_id``, ``rank``, ``vec_id`` and ``score`` (the distance) of each query's ``k`` nearest found.
 
-        Ties go to the smaller id, and an entry with the query's own id is skipped. Queries that could not
-        be indexed get no rows. Entries that repeat an id count once, and so do queries.
+        Ties go to the smaller id, and an entry with the query's own id is skipped. Queries that could not be indexed
+        get no rows, and those of another length are an error. Entries that repeat an id count once, as do queries.
         """
-        usable = usable_vectors(queries, id_col, vector_col).where(F.size("vector") == self.pivots.shape[1])
-        asked = store(_with_permutations(usable, self.pivots, self.settings.depth), "queries")
-        n_blocks = max(1, math.ceil(asked.count() / BLOCK_QUERIES))
-        blocks = asked.selectExpr(
-            "*",
-            f"int(pmod(xxhash64(vec_id), {n_blocks})) AS block",
-            f"explode(sequence(0, {self.n_shards - 1})) AS shard",
-        )
-        shards = self.entries.selectExpr("*", f"explode(sequence(0, {n_blocks - 1})) AS block")
-        settings = self.settings
-        found = shards.groupBy("shard", "block").cogroup(blocks.groupBy("shard", "block")).applyInArrow(
+        n_tasks, settings = shuffle_partitions(queries.sparkSession), self.settings
+        visits = self.visits(usable_vectors(queries, id_col, vector_col), k)
+        loads = store(visits.groupBy("shard").agg(*named(n_blocks=f"ceil(count(1) / {BLOCK_QUERIES})")), "loads")
+        blocks = attach(visits, loads, ["shard"]).withColumn("block", F.expr("pmod(xxhash64(vec_id), n_blocks)"))
+        visited = attach(self._in_shards(), loads, ["shard"], "inner")
+        shards = visited.selectExpr("*", "explode(sequence(0L, n_blocks - 1)) AS block")
+        # A task's work is its entries times its queries, so the task count must not be cut to fit their bytes.
+        left, right = (side.drop("n_blocks").repartition(n_tasks, "shard", "block") for side in (shards, blocks))
+        found = left.groupBy("shard", "block").cogroup(right.groupBy("shard", "block")).applyInArrow(
             lambda shard, block: _search_shard(shard, block, k, settings), "query_id long, vec_id long, score double"
         )
         nearest = found.groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
         return nearest.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
+    def visits(self, queries: DataFrame, k: int) -> DataFrame:
+        """Each of the ``usable_vectors`` once per ``shard`` it must search, with its ``permutation`` and ``probes``.
+
+        The probes are its leading pivots, and as many more as it takes to have enough candidates.
+        """
+        shared, settings, least = share(queries.sparkSession, (self.pivots, self.sizes)), self.settings, self.n_probes
+
+        def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            pivots, sizes = shared.value
+            starts = offsets_of(sizes)
+            first, last = starts[:-1] // settings.shard_vectors, (starts[1:] - 1) // settings.shard_vectors
+            n_shards = (last + 1 - first) * (sizes > 0)
+            for chunk, orders in _by_nearness(batches if len(pivots) else (), pivots, len(pivots)):
+                too_few = np.cumsum(sizes[orders], axis=1) <= max(k, settings.min_rerank)
+                probes = [order[: max(least, n + 1)] for order, n in zip(orders, too_few.sum(axis=1))]
+                shards = [np.unique(ranges(first[led], n_shards[led])) for led in probes]
+                added = {"permutation": to_lists(orders[:, : settings.depth]), "probes": probes, "shards": shards}
+                yield pa.record_batch({"vec_id": chunk["vec_id"], "vector": chunk["vector"], **added})
+
+        schema = "vec_id long, vector array<double>, permutation array<short>, probes array<short>, shards array<long>"
+        routed = store(queries.distinct().mapInArrow(route, schema), "queries")
+        return routed.selectExpr("* EXCEPT (shards)", "explode(shards) AS shard")
+
+    def _in_shards(self) -> DataFrame:
+        """An entry takes a hashed place among those of its leading pivot."""
+        starts = F.from_json(F.lit(str(offsets_of(self.sizes).tolist())), "array<long>")
+        first, end = (starts[F.col("permutation")[0] + step] for step in (0, 1))
+        place = first + F.pmod(F.xxhash64("vec_id", "vector"), end - first)
+        return self.entries.withColumn("shard", F.floor(place / self.settings.shard_vectors))
+
 
 def build_index(
     vectors: DataFrame, settings: IndexSettings = IndexSettings(), id_col: str = "vec_id", vector_col: str = "embedding"
 ) -> PermutationIndex:
-    """Index all ``usable_vectors`` that have the most common length. An empty table gives an empty index."""
-    usable = usable_vectors(vectors, id_col, vector_col)
-    lengths = usable.groupBy(F.size("vector").alias("length")).count()
-    common = lengths.orderBy(F.desc("count"), "length").first()
-    length, n_vectors = common or (1, 0)
-    usable = usable.where(F.size("vector") == length)
+    """Index all ``usable_vectors``. Different lengths are an error, and an empty table gives an empty index."""
+    spark, usable = vectors.sparkSession, usable_vectors(vectors, id_col, vector_col)
+    n_vectors = measure(usable.withColumnRenamed("vector", "point")).n
+    if not n_vectors:
+        nothing = usable.selectExpr("*", "cast(NULL AS array<short>) AS permutation")
+        return PermutationIndex(nothing, np.zeros((0, 0)), np.zeros(0, dtype=np.int64), 0, settings)
+
+    n_pivots = min(max(settings.n_pivots, math.isqrt(n_vectors)), MAX_PIVOTS)
+    sample = usable.orderBy(F.xxhash64("vec_id", "vector")).limit(n_pivots + settings.n_trials)
+    drawn = sample.toArrow()
+    pivots = _side_by_side(np.unique(to_matrix(drawn["vector"][:n_pivots]), axis=0))
+    shared, trials = share(spark, pivots), drawn[-settings.n_trials :]
 
-    drawn = usable.orderBy(F.xxhash64("vec_id", "vector")).limit(settings.n_pivots).toArrow()
-    pivots = np.unique(_matrix(drawn["vector"]), axis=0) if n_vectors else np.zeros((1, length))
-    n_shards = max(1, math.ceil(n_vectors / settings.shard_vectors))
-    entries = _with_permutations(usable, pivots, settings.depth)
-    sharded = entries.selectExpr(f"int(pmod(xxhash64(vec_id), {n_shards})) AS shard", "*")
-    return PermutationIndex(pivots, store(sharded, "permutation-index"), n_shards, settings)
+    def permute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk, orders in _by_nearness(batches, shared.value, settings.depth):
+            yield chunk.append_column("permutation", to_lists(orders))
+
+    entries = store(usable.mapInArrow(permute, "vec_id long, vector array<double>, permutation array<short>"), "index")
+    led = entries.selectExpr("vector", "permutation[0] AS leader")
+    counts, (leaders, distances) = run_together(
+        spark,
+        lambda: collect_bounded(led.groupBy("leader").count(), MAX_PIVOTS, "pivots"),
+        lambda: _true_neighbours(led, to_matrix(trials["vector"]), settings.trial_neighbours + 1),
+    )
+    sizes = np.bincount(*zip(*counts), minlength=len(pivots)).astype(np.int64)
+    places = _remoteness(to_matrix(trials["vector"]), pivots).argsort(axis=1).argsort(axis=1)
+    n_probes = int(np.quantile(np.take_along_axis(places, leaders, axis=1), settings.reach, method="higher")) + 1
+    index = PermutationIndex(entries, pivots, sizes, n_probes, settings)
+    while max(share_now := index.settings.rerank_share, settings.min_rerank / n_vectors) < 1:
+        if _recall(index, trials, distances[:, -1]) >= settings.min_recall:
+            break
+        index = replace(index, settings=replace(settings, rerank_share=2 * share_now or 1.0))
+    return index
 
 
 def usable_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
     """``vec_id`` and ``vector``, without null ids and vectors that are null, zero or not wholly finite."""
-    typed = vectors.selectExpr(
+    typed = vectors.where(is_complete(vector_col)).selectExpr(
         f"bigint({quoted(id_col)}) AS vec_id", f"cast({quoted(vector_col)} AS array<double>) AS vector"
     )
-    # NaN is greater than infinity in Spark, and array_contains gives null for an array that holds a null.
-    largest = F.greatest(F.array_max("vector"), -F.array_min("vector"))
-    complete = F.array_contains("vector", math.inf).isNotNull()
-    return typed.where(F.col("vec_id").isNotNull() & complete & (largest > 0) & (largest < math.inf))
+    return typed.where("vec_id IS NOT NULL AND (array_max(vector) > 0 OR array_min(vector) < 0)")
 
 
 class InvertedFiles:
-    """For each pivot, the rows that have it in their permutation and how near the front it stands there."""
+    """For each pivot in use, how near the front it stands in each row's permutation; 0 where it is absent."""
 
-    def __init__(self, permutations: np.ndarray, n_pivots: int) -> None:
-        self._n_rows, self._depth = permutations.shape
-        rows, places = np.divmod(np.argsort(permutations, axis=None, kind="stable"), self._depth)
-        ends = offsets_of(np.bincount(permutations.ravel(), minlength=n_pivots))[1:-1]
-        self._rows, self._leads = np.split(rows, ends), np.split(self._depth - places, ends)
+    def __init__(self, permutations: np.ndarray) -> None:
+        n_rows, self._depth = permutations.shape
+        self._pivots, files = np.unique(permutations, return_inverse=True)
+        self._falling = np.arange(self._depth, 0, -1, dtype=np.min_scalar_type(self._depth))
+        self._leads = np.zeros((len(self._pivots) + 1, n_rows), dtype=self._falling.dtype)
+        self._leads[files.reshape(n_rows, -1), np.arange(n_rows)[:, None]] = self._falling
 
     def footrule(self, permutation: np.ndarray) -> np.ndarray:
         """Each row's footrule distance to ``permutation``; an absent pivot counts as just beyond the last place.
 
-        Two leads differ by their sum less twice the smaller one, so only shared pivots need be visited.
+        Two leads differ by their sum less twice the smaller one, so only the query's own files need be read.
         """
-        overlaps = np.zeros(self._n_rows, dtype=np.int64)
-        for lead, pivot in zip(range(self._depth, 0, -1), permutation.tolist()):
-            overlaps[self._rows[pivot]] += np.minimum(self._leads[pivot], lead)
-        return self._depth * (self._depth + 1) - 2 * overlaps
-
-
-def _with_permutations(vectors: DataFrame, pivots: np.ndarray, depth: int) -> DataFrame:
-    shared = share(vectors.sparkSession, pivots)
-
-    def permute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        squared_norms = np.square(shared.value).sum(axis=1)
-        for batch in batches:
-            for chunk in pa.Table.from_batches([batch]).to_batches(_CHUNK_VECTORS):
-                remoteness = squared_norms - 2 * _matrix(chunk["vector"]) @ shared.value.T
-                nearest = np.argsort(remoteness, axis=1)[:, :depth].astype(np.int32)
-                offsets = np.arange(len(chunk) + 1) * nearest.shape[1]
-                yield chunk.append_column("permutation", pa.ListArray.from_arrays(offsets, nearest.ravel()))
-
-    return vectors.mapInArrow(permute, "vec_id long, vector array<double>, permutation array<int>")
+        farthest = self._depth * (self._depth + 1)
+        shared = np.minimum(self._leads[look_up(self._pivots, permutation)], self._falling[:, None])
+        return farthest - 2 * shared.sum(axis=0, dtype=np.min_scalar_type(farthest))
+
+
+def _remoteness(vectors: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Squared distances, less a term that is the same along each row."""
+    if vectors.shape[1] != others.shape[1]:
+        raise ValueError(f"the vectors differ in length: {vectors.shape[1]} and {others.shape[1]}")
+    return np.square(others).sum(axis=1) - 2 * vectors @ others.T
+
+
+def _by_nearness(
+    batches: Iterator[pa.RecordBatch], pivots: np.ndarray, depth: int
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Chunks of rows, and each row's ``depth`` nearest pivots in order."""
+    for chunk in vector_chunks(batches, _CHUNK_DISTANCES // max(len(pivots), 1)):
+        remoteness = _remoteness(to_matrix(chunk["vector"]), pivots)
+        near = np.argpartition(remoteness, min(depth, len(pivots)) - 1, axis=1)[:, :depth]
+        order = np.take_along_axis(remoteness, near, axis=1).argsort(axis=1)
+        yield chunk, np.take_along_axis(near, order, axis=1).astype(np.int16)
+
+
+def _side_by_side(pivots: np.ndarray) -> np.ndarray:
+    """The pivots in an order that keeps near ones together: split between two far ones, and so on in each part."""
+    if len(pivots) <= 2:
+        return pivots
+    one = pivots[np.square(pivots - pivots[0]).sum(axis=1).argmax()]
+    along = pivots @ (pivots[np.square(pivots - one).sum(axis=1).argmax()] - one)
+    order, least = along.argsort(), len(pivots) // 4 + 1
+    widest_gap = least + np.diff(along[order])[least - 1 : len(pivots) - least].argmax()
+    return np.concatenate(list(map(_side_by_side, np.split(pivots[order], [widest_gap]))))
+
+
+def _true_neighbours(led: DataFrame, trials: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each trial vector, the leading pivots and distances of its ``k`` nearest entries, itself included."""
+    shared = share(led.sparkSession, trials)
+
+    def nearest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        n_trials = len(shared.value)
+        best, leaders = np.zeros((n_trials, 0)), np.zeros((n_trials, 0), dtype=np.int64)
+        for chunk in vector_chunks(batches):
+            best = np.hstack([best, _remoteness(shared.value, to_matrix(chunk["vector"]))])
+            leaders = np.hstack([leaders, np.tile(chunk["leader"].to_numpy(), (n_trials, 1))])
+            kept = np.argpartition(best, min(k, best.shape[1]) - 1, axis=1)[:, :k]
+            best, leaders = (np.take_along_axis(values, kept, axis=1) for values in (best, leaders))
+        trial = np.arange(n_trials).repeat(best.shape[1])
+        yield pa.record_batch({"trial": trial, "remoteness": best.ravel(), "leader": leaders.ravel()})
+
+    found = led.mapInArrow(nearest, "trial long, remoteness double, leader long")
+    ranked = found.withColumn("rank", F.row_number().over(Window.partitionBy("trial").orderBy("remoteness", "leader")))
+    table = ranked.where(F.col("rank") <= k).toArrow().sort_by([("trial", "ascending"), ("rank", "ascending")])
+    leaders, remoteness = (table[name].to_numpy().reshape(len(trials), -1) for name in ("leader", "remoteness"))
+    # Rounded up, since this way to a distance loses digits.
+    squares = remoteness + np.square(trials).sum(axis=1, keepdims=True) * (1 + 1e-12)
+    return leaders, np.sqrt(np.maximum(squares, 0)) * (1 + 1e-12)
+
+
+def _recall(index: PermutationIndex, trials: pa.Table, radii: np.ndarray) -> float:
+    """The share of what a search finds for the trial vectors that is as near as their farthest true neighbour."""
+    asked = index.entries.sparkSession.createDataFrame(trials)
+    found = index.search(asked, index.settings.trial_neighbours, vector_col="vector").toArrow().to_pylist()
+    radius = dict(zip(trials["vec_id"].to_pylist(), radii))
+    return np.mean([row["score"] <= radius[row["query_id"]] for row in found] or [True])
 
 
 def _search_shard(shard: pa.Table, queries: pa.Table, k: int, settings: IndexSettings) -> pa.Table:
     if not len(shard) or not len(queries):
         return _FOUND.empty_table()
     shard = shard.sort_by("vec_id")
-    ids, vectors = shard["vec_id"].to_numpy(), _matrix(shard["vector"])
-    files = InvertedFiles(_matrix(shard["permutation"]), settings.n_pivots)
+    ids, vectors, permutations = shard["vec_id"].to_numpy(), to_matrix(shard["vector"]), to_matrix(shard["permutation"])
+    files, leaders = InvertedFiles(permutations), permutations[:, 0].copy()
     n_rerank = max(k, settings.min_rerank, math.ceil(settings.rerank_share * len(ids)))
 
     found = []
-    asked = zip(queries["vec_id"].to_numpy(), _matrix(queries["vector"]), _matrix(queries["permutation"]))
-    for query_id, vector, permutation in asked:
-        ranked = np.argsort(files.footrule(permutation), kind="stable")
-        candidates = ranked[ids[ranked] != query_id][:n_rerank]
+    asked = zip(queries["vec_id"].to_numpy(), to_matrix(queries["vector"]), to_matrix(queries["permutation"]))
+    for (query_id, vector, permutation), probes in zip(asked, queries["probes"]):
+        reached = np.flatnonzero(np.isin(leaders, probes.values.to_numpy()) & (ids != query_id))
+        candidates = reached[np.argsort(files.footrule(permutation)[reached], kind="stable")[:n_rerank]]
         distances = np.sqrt(np.square(vectors[candidates] - vector).sum(axis=1))
         order = np.lexsort((candidates, distances))
         best = order[np.sort(np.unique(ids[candidates[order]], return_index=True)[1])[:k]]
         found.append((np.full(len(best), query_id), ids[candidates[best]], distances[best]))
     return pa.table([np.concatenate(column) for column in zip(*found)], schema=_FOUND)
-
-
-def _matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    return pc.list_flatten(lists).to_numpy().reshape(len(lists), -1)

@@ -4,9 +4,10 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.errors import PythonException
 
 from loanloom.llm import neighbours
-from loanloom.llm.neighbours import IndexSettings, InvertedFiles, build_index
+from loanloom.llm.neighbours import IndexSettings, InvertedFiles, build_index, usable_vectors
 from loanloom.llm.queries import nearest_neighbours
 from tests.support import run_sql
 
@@ -33,7 +34,7 @@ def test_the_inverted_files_give_the_footrule():
         return [*permutation, pivot].index(pivot)
 
     expected = [sum(abs(place(query, pivot) - place(other, pivot)) for pivot in range(12)) for other in others]
-    assert InvertedFiles(np.array(others), 12).footrule(np.array(query)).tolist() == expected
+    assert InvertedFiles(np.array(others)).footrule(np.array(query)).tolist() == expected
 
 
 def test_recall_over_several_shards_and_blocks(frame, monkeypatch):
@@ -45,6 +46,24 @@ def test_recall_over_several_shards_and_blocks(frame, monkeypatch):
     assert recall(found, vectors, range(0, 9_000, 50)) >= 0.9
 
 
+def test_on_clustered_vectors_a_query_meets_few_shards(frame):
+    draw = np.random.default_rng(2)
+    vectors = draw.normal(size=(60, 32))[draw.integers(60, size=8_000)] + draw.normal(size=(8_000, 32)) / 4
+    table = frame(list(enumerate(vectors.tolist())), SCHEMA)
+    index, queries = build_index(table, IndexSettings(shard_vectors=250, min_rerank=50)), table.where("vec_id % 50 = 0")
+    visits = index.visits(usable_vectors(queries), 10).groupBy("vec_id").count().collect()
+    assert max(count for _, count in visits) <= 8 and index.sizes.sum() == 32 * 250
+    assert recall(index.search(queries).collect(), vectors, range(0, 8_000, 50)) >= 0.9
+
+
+def test_too_small_a_rerank_share_is_raised_until_the_recall_holds(frame):
+    vectors = np.random.default_rng(3).normal(size=(2_000, 16))
+    table = frame(list(enumerate(vectors.tolist())), SCHEMA)
+    index = build_index(table, IndexSettings(n_pivots=16, depth=4, min_rerank=10, rerank_share=0.2))
+    assert index.settings.rerank_share > 0.2
+    assert recall(index.search(table.where("vec_id % 50 = 0")).collect(), vectors, range(0, 2_000, 50)) >= 0.9
+
+
 def test_recall_on_the_sample_embeddings(spark, small_tables):
     vectors = np.array([row[0] for row in run_sql("SELECT embedding FROM embeddings ORDER BY vec_id", small_tables)[1]])
     assert recall(nearest_neighbours(spark, small_tables).collect(), vectors, range(0, len(vectors), 100)) >= 0.9
@@ -58,10 +77,18 @@ def test_ties_go_to_the_smaller_id_in_a_large_group_of_copies(frame):
 
 
 def test_unusable_vectors_take_no_part(frame):
-    unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, 1.0, 1.0]]
+    unusable = [None, [], [0.0, -0.0], [1.0, None]]
     unusable += [[math.nan, 1.0], [1.0, -math.inf], [math.inf, None]]
     usable = [(1, [1.0, 0.0]), (2, [4.0, 4.0]), (2, [4.0, 4.0]), (None, [1.0, 0.0])]
     rows = [(*row, "x") for row in [*usable, *enumerate(unusable, 3)]]
     table = frame(rows, f"{SCHEMA}, shard string")
     assert sorted(build_index(table).search(table).collect()) == [(1, 1, 2, 5.0), (2, 1, 1, 5.0)]
     assert build_index(frame([], SCHEMA)).search(table).collect() == []
+
+
+def test_vectors_of_different_lengths_are_refused(frame):
+    table = frame([(1, [1.0]), (2, [1.0, 2.0])], SCHEMA)
+    with pytest.raises(ValueError, match="differ in length"):
+        build_index(table)
+    with pytest.raises(PythonException, match="differ in length"):
+        build_index(table.where("vec_id = 1")).search(table)
