@@ -22,9 +22,6 @@ from loanloom.staging import Scratch, store
 HISTOGRAM_BINS = 16_384
 MIN_NODE_BINS = 16
 
-# A median may fall inside a group only if that weighs more than this share of a shard and would spoil the balance.
-MAX_GROUP_SHARE = 0.05
-
 ROWS_PER_FILE = 100_000
 
 # A position along a dimension is the coordinate in its upper bits and a hash that breaks ties in the lower ones.
@@ -41,17 +38,20 @@ def assign_shards(
     n_shards: int | None = None,
     target_bytes: int | None = None,
     group_col: str | None = None,
+    max_group_share: float = math.inf,
 ) -> DataFrame:
     """``rows`` with ``shard`` and ``slot``, its place in the shard from 0. Columns of those names are replaced.
 
     Give either ``n_shards`` or the ``target_bytes`` of a shard, in the unit of ``weight_col``. ``rows`` is
     stored once, so it should hold metadata rather than texts. Numeric dimensions are compared by their range
     in a node relative to their whole range. Any other type is a category, and categories are ordered by hash.
-    Rows that are equal in ``group_col`` share one point and so one shard, up to ``MAX_GROUP_SHARE``.
+    Rows that are equal in ``group_col`` share one point and so one shard, however heavy the group is. Where balance
+    matters more, ``max_group_share`` lets a median fall inside the groups that weigh more than that share of a shard.
 
     A null or non-finite coordinate counts as the lowest, a null or negative weight as 0, and a null group as
     none. Ties are split by a hash of the id, weight, group and coordinates; rows that are equal in all of these
-    share a shard and get a slot each. With fewer rows than shards, some shards stay empty.
+    share a shard and get a slot each. With fewer rows than shards, some shards stay empty, and an empty table
+    gives an empty result.
     """
     if (n_shards is None) == (target_bytes is None) or (n_shards or target_bytes or 0) < 1 or not dimensions:
         raise ValueError("give some dimensions, and a positive value for either n_shards or target_bytes")
@@ -71,7 +71,7 @@ def assign_shards(
         whole = _extents(measured.withColumn("node", F.lit(0)), axes).get(0)
         total = whole.weight if whole else 0
         n_shards = n_shards or max(1, math.ceil(total / target_bytes))
-        points = scratch.store(_on_grid(measured, axes, whole, MAX_GROUP_SHARE * total / n_shards, scratch))
+        points = scratch.store(_on_grid(measured, axes, whole, max_group_share * max(total, 1) / n_shards, scratch))
         leaves = store(_grow_tree(points, axes, n_shards).select("row", "row_hash", "node"), "shards")
     numbered = number_within(leaves, "node", ["row_hash"], "slot")
     kept = [name for name in rows.columns if name.lower() not in ("shard", "slot")]

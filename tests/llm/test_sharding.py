@@ -4,6 +4,7 @@ import math
 import random
 import zlib
 from collections import Counter, defaultdict
+from itertools import accumulate
 
 import pyarrow.parquet as pq
 import pytest
@@ -30,12 +31,13 @@ def test_splits_fall_on_the_weighted_median_of_the_widest_dimension(frame):
         assert {2 * (row.x >= 2) + (row.y >= 4e6) for row in own} == {shard}
 
 
-def test_a_hot_point_is_split_and_small_groups_are_not(frame, without_broadcasts):
+def test_a_hot_point_is_split_on_request_and_small_groups_are_not(frame, without_broadcasts):
     draw = random.Random(1)
     rows = [(n, "hot", 10, "copy") for n in range(1_500)]
     rows += [(n, draw.choice(["hot", "a", "b", None]), draw.randint(1, 19), f"g{n // 3}") for n in range(1_500, 4_500)]
     table = frame(rows, "id long, source string, weight long, node string")
-    sharded = assign_shards(table, ["source", "weight"], "weight", "id", n_shards=7, group_col="node")
+    options = {"n_shards": 7, "group_col": "node", "max_group_share": 0.05}
+    sharded = assign_shards(table, ["source", "weight"], "weight", "id", **options)
     shards = by_shard(sharded.collect())
     even = sum(row[2] for row in rows) / 7
     assert [sum(row.weight for row in shards[shard]) for shard in range(7)] == pytest.approx([even] * 7, rel=0.01)
@@ -43,6 +45,34 @@ def test_a_hot_point_is_split_and_small_groups_are_not(frame, without_broadcasts
     assert spread.pop("copy") > 1 and set(spread.values()) == {1}
 
 
+def sorted_tree(points: list[tuple], first: int, leaves: int) -> dict[tuple, int]:
+    """The shard of each (x, y, weight) in the unit square, by sorting every node."""
+    if leaves == 1 or not points:
+        return dict.fromkeys(points, first)
+    widths = [max(values) - min(values) for values in list(zip(*points))[:2]]
+    ordered = sorted(points, key=lambda point: point[widths.index(max(widths))])
+    sums = [0, *accumulate(weight for _, _, weight in ordered)]
+    left = leaves // 2
+    cut = min(range(len(sums)), key=lambda size: (abs(sums[size] - sums[-1] * left // leaves), -size))
+    return sorted_tree(ordered[:cut], first, left) | sorted_tree(ordered[cut:], first + left, leaves - left)
+
+
+def test_the_tree_equals_one_built_by_sorting_whole_groups(frame):
+    draw = random.Random(2)
+    sizes = [400, 60, 60, *draw.choices([1, 1, 2, 5], k=500)]
+    points = [(0.0, 0.0, 1), (1.0, 1.0, 1), *[(draw.random(), draw.random() ** 3, size) for size in sizes]]
+    rows = [(x, y, 1, group) for group, (x, y, size) in enumerate(points) for _ in range(size)]
+    table = frame([(n, *row) for n, row in enumerate(rows)], "id long, x double, y double, weight int, text int")
+    sharded = assign_shards(table, ["x", "y"], "weight", "id", n_shards=7, group_col="text")
+    assert {(points[row.text], row.shard) for row in sharded.collect()} == set(sorted_tree(points, 0, 7).items())
+
+
+def test_null_and_empty_texts_have_a_size_of_one(spark, tables):
+    rows = [(1, None, None, None), (2, "", "en", "web"), (3, "é" * 500_000, "fr", None)]
+    found = document_shards(spark, tables(documents=(rows, "doc_id long, text string, lang string, source string")))
+    assert [(row.size, row.text_crc32 > 0) for row in sorted(found.collect())] == [(1, 0), (1, 0), (1_000_001, 1)]
+
+
 def test_rows_without_an_id_do_not_pile_up_in_one_shard(frame):
     table = frame([(None, "hot", 1_000 + n) for n in range(400)], "id long, source string, weight long")
     shards = by_shard(assign_shards(table, ["source"], "weight", "id", n_shards=4).collect())
