@@ -5,6 +5,7 @@
 3. The other sets get token-combination signatures, from exact shingle frequencies.
 4. Sets that share a signature are verified. ``join_similar`` reports every link. ``link_documents`` skips sets
    that are already known to be connected, and so joins a large group of near copies through a few anchors.
+5. Where large groups resemble each other without linking, a set is held against all the tokens of a group at once.
 
 Shingles are compared by 64-bit hash and whole sets by 128-bit hash.
 """
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 
 from loanloom.functions.sql import named, quoted
 from loanloom.llm.components import connected_components
-from loanloom.llm.frames import attach, texts_of
+from loanloom.llm.frames import attach, attach_to_few, texts_of
 from loanloom.llm.signatures import JaccardRule, prefix_signatures
 from loanloom.llm.words import Words, look_up, offsets_of, row_chunks
 from loanloom.session import shuffle_partitions
@@ -32,6 +33,9 @@ from loanloom.workers import share_code
 BLOCK_TOKENS = 500_000
 TILE_SETS = 500
 
+# A component with this many sets under one signature is a crowd, which is cheaper to rule out than to compare with.
+CROWD_SETS = 24
+
 # Unshared tokens are looked for in this multiple of the share that a link allows. It affects only the cost.
 PROOF_MARGIN = 1.5
 
@@ -72,7 +76,8 @@ def link_documents(
     links reach, and ``same_as`` the smallest id with the very same set.
 
     A null or blank text has no shingles and links with nothing, nor does a row with a null id. Rows that
-    repeat an id are one node of the graph, and each of them gets a row in the result.
+    repeat an id are one node of the graph, and each of them gets a row in the result. Long texts are compared
+    whole, and an empty table gives an empty result. Ids must be integers.
     """
     with Scratch(documents.sparkSession, "jaccard") as scratch:
         members, sets = _distinct_sets(texts_of(documents, id_col, text_col), rule, scratch)
@@ -117,10 +122,10 @@ def drop_near_duplicates(
     copies = linked.where("doc_id != component_id").select("doc_id").toDF(id_col)
     counted = linked.where("doc_id = component_id").groupBy("doc_id").count()
     repeated = store(counted.where("count > 1").select("doc_id").toDF(id_col), "repeated")
-    singles = attach(documents, copies.union(repeated), [id_col], "left_anti")
+    singles = attach_to_few(documents, copies.union(repeated), [id_col], "left_anti")
     if not repeated.count():
         return singles
-    once = attach(documents, repeated, [id_col], "left_semi").groupBy(quoted(id_col), quoted(text_col))
+    once = attach_to_few(documents, repeated, [id_col], "left_semi").groupBy(quoted(id_col), quoted(text_col))
     return singles.union(once.agg(F.first(F.struct("*"))).toDF("id", "text", "row").select("row.*"))
 
 
@@ -132,7 +137,7 @@ def _distinct_sets(texts: DataFrame, rule: JaccardRule, scratch: Scratch) -> tup
     leaders = scratch.store(linkable.groupBy(*_DIGEST).agg(F.min("doc_id").alias("node")))
     isolated = _isolated_documents(texts, members, rule)
     suspects = scratch.store(leaders.selectExpr("node AS doc_id").join(isolated, "doc_id", "left_anti"))
-    sets = scratch.store(_shingle_sets(attach(texts, suspects, ["doc_id"], "left_semi"), rule))
+    sets = scratch.store(_shingle_sets(attach_to_few(texts, suspects, ["doc_id"], "left_semi"), rule))
     # Only repeated rows give a node its set twice, and each repeat would be verified again.
     if sets.count() > suspects.count():
         sets = scratch.store(sets.distinct())
@@ -226,13 +231,16 @@ def _connect(sets: DataFrame, postings: DataFrame, rule: JaccardRule, scratch: S
     while True:
         labelled = attach(postings, roots, ["node"]).selectExpr(*_POSTING, "nvl(root, node) AS component")
         heads = scratch.store(_open_signatures(labelled))
-        n_open, n_postings = heads.selectExpr("sum(open_pairs)", "sum(holders)").first()
+        crowded = f"count_if(least(host.holders, holders - host.holders) >= {CROWD_SETS})"
+        n_open, n_postings, n_crowded = heads.selectExpr("sum(open_pairs)", "sum(holders)", crowded).first()
         if not n_open:
             return roots
         postings = scratch.store(_viable_postings(labelled, heads))
 
         last_pass = n_open <= n_postings or 2 * n_open > open_before
         candidates = _open_pairs(postings) if last_pass else postings.withColumnRenamed("anchor", "other")
+        if last_pass and n_crowded:
+            candidates = _pairs_among_crowds(postings, sets, rule, scratch)
         pairs = scratch.store(_fitting_pairs(candidates).exceptAll(compared))
         links = scratch.store(_verify(pairs, sets, rule).select("node", "other"))
         if links.count():
@@ -298,6 +306,44 @@ def _open_pairs(postings: DataFrame) -> DataFrame:
     return guests.join(others, ["signature", "guest_tile", "other_tile"]).where("in_host OR node < other.node")
 
 
+def _pairs_among_crowds(postings: DataFrame, sets: DataFrame, rule: JaccardRule, scratch: Scratch) -> DataFrame:
+    """``_open_pairs``, without those of a set and a crowd in which it is proven to have no partner."""
+    columns = [*_POSTING, "component"]
+    shares = postings.groupBy("signature", "component").agg(*named(members="count(1)", least_size="min(size)"))
+    crowds = scratch.store(shares.where(f"members >= {CROWD_SETS}"))
+    marked = attach(postings.select(*columns), crowds.drop("least_size"), ["signature", "component"])
+    loose = marked.where("members IS NULL")
+    among_loose = _open_pairs(_viable_postings(loose, scratch.store(_open_signatures(loose))))
+
+    facing = attach(marked, crowds.toDF("signature", "crowd", "crowd_sets", "least_size"), ["signature"], "inner")
+    meetings = facing.where("members IS NULL OR component > crowd")
+    in_crowds = marked.where("members IS NOT NULL")
+    reach = _shared_with_crowds(meetings.select("node", "crowd"), in_crowds.select("node", "component"), sets, scratch)
+    possible = attach(meetings, reach, ["node", "crowd"], "inner").where(
+        f"{100 + rule.min_percent} * n_shared >= {rule.min_percent} * (size + least_size)"
+    )
+    guests = possible.selectExpr(*columns, "crowd", f"explode(sequence(0L, crowd_sets div {TILE_SETS})) AS tile")
+    hosts = in_crowds.selectExpr(
+        "signature",
+        "component AS crowd",
+        f"pmod(xxhash64(node), members div {TILE_SETS} + 1) AS tile",
+        "struct(node, size, max_partner, component) AS other",
+    )
+    with_crowds = guests.join(hosts, ["signature", "crowd", "tile"])
+    return among_loose.select(*columns, "other").union(with_crowds.select(*columns, "other"))
+
+
+def _shared_with_crowds(asked: DataFrame, members: DataFrame, sets: DataFrame, scratch: Scratch) -> DataFrame:
+    """Per asked ``node`` and ``crowd``: ``n_shared``, its tokens that any member has. No one member shares more."""
+
+    def tokens(nodes: DataFrame) -> DataFrame:
+        listed = scratch.store(nodes.toDF("node", "crowd").distinct())
+        return attach(sets, listed, ["node"], "inner").selectExpr("node", "crowd", "explode(tokens) AS token")
+
+    shared = tokens(asked).join(tokens(members).drop("node").distinct(), ["crowd", "token"], "left_semi")
+    return scratch.store(shared.groupBy("node", "crowd").agg(*named(n_shared="count(1)")))
+
+
 def _fitting_pairs(candidates: DataFrame) -> DataFrame:
     """The distinct pairs, ``node`` > ``other``, that lie in different components and whose sizes allow a link."""
     fitting = candidates.where(

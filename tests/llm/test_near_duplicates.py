@@ -100,8 +100,10 @@ def test_odd_rows_and_the_exact_threshold(frame):
     assert [roots[n] for n in (1, 2, 4, 7, 8, 10, 12)] == [-3, 2, 4, 7, 6, 9, 11]
 
 
-def test_drifting_copies_over_a_tiny_vocabulary(frame, without_broadcasts, monkeypatch):
+@pytest.mark.parametrize("crowd_sets", [2, 1_000])
+def test_drifting_copies_over_a_tiny_vocabulary(frame, without_broadcasts, monkeypatch, crowd_sets):
     monkeypatch.setattr(near_duplicates, "TILE_SETS", 4)
+    monkeypatch.setattr(near_duplicates, "CROWD_SETS", crowd_sets)
     draw = random.Random(1)
     texts = [[f"w{n}" for n in draw.sample(range(60), size)] for size in (6, 15, 17, 30, 34)]
     while len(texts) < 300:
@@ -142,14 +144,32 @@ def test_the_join_of_odd_rows(frame):
     assert join_similar(frame([], SCHEMA)).link_counts().collect() == []
 
 
-def test_a_large_group_of_near_copies_is_not_compared_pair_by_pair(frame, monkeypatch):
-    compared, verify = [], near_duplicates._verify
+@pytest.fixture
+def compared(monkeypatch) -> list[int]:
+    """Gathers the number of pairs in each verification."""
+    counts, verify = [], near_duplicates._verify
 
     def count_and_verify(pairs, *rest):
-        compared.append(pairs.count())
+        counts.append(pairs.count())
         return verify(pairs, *rest)
 
     monkeypatch.setattr(near_duplicates, "_verify", count_and_verify)
+    return counts
+
+
+def test_groups_that_nearly_link_are_not_compared_pair_by_pair(frame, compared):
+    # Three versions of a template, at a similarity of about 0.77, and a fourth that one document ties to the first.
+    draw, common = random.Random(6), [f"b{n}" for n in range(354)]
+    versions = [common + [f"v{version}w{n}" for n in range(50)] for version in range(4)]
+    texts = {n: " ".join([*versions[n % 3], f"own{n}"]) for n in range(600)}
+    texts |= {n: " ".join(edited(versions[3], draw, 1)) for n in range(600, 640)}
+    texts[640] = " ".join(versions[3] + versions[0][-25:])
+    found = dict(link_documents(frame(list(texts.items()), SCHEMA)).select("doc_id", "component_id").collect())
+    assert found == components(texts) and set(found.values()) == {0, 1, 2}
+    assert sum(compared) < 20 * len(texts)
+
+
+def test_a_large_group_of_near_copies_is_not_compared_pair_by_pair(frame, compared):
     draw, base = random.Random(3), [f"b{n}" for n in range(200)]
     rows = [(n, " ".join(edited(base, draw, 2))) for n in range(600)]
     assert {row.component_id for row in link_documents(frame(rows, SCHEMA)).collect()} == {0}
