@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loanloom.llm.frames import number_within
-from loanloom.llm.packing_plan import Plan, plan_sequences
+from loanloom.llm.packing_plan import MAX_PATTERNS, Plan, plan_sequences
 from loanloom.llm.tokens import Tokenization, cut_into_pieces
 from loanloom.llm.words import offsets_of
 from loanloom.staging import store
@@ -30,12 +30,14 @@ def pack_documents(
     with_ids: bool = False,
     id_col: str = "doc_id",
     text_col: str = "text",
+    max_patterns: float = MAX_PATTERNS,
 ) -> DataFrame:
     """The rows of ``cut_into_pieces``, each with its ``sequence_id`` and its ``offset`` in that sequence.
 
     Sequences are numbered from 0, and their pieces follow each other from offset 0 without gaps. Every input
     row is packed, also one with a null or repeated id. The result does not depend on how the input is
     partitioned. With ``with_ids`` the token ids travel along, ready for ``assemble_sequences``.
+    An empty table gives no pieces. ``max_patterns`` is that of ``plan_sequences``.
     """
     if capacity < 1:
         raise ValueError("capacity must be positive")
@@ -43,7 +45,7 @@ def pack_documents(
     histogram = np.zeros(capacity + 1, dtype=np.int64)
     for length, count in pieces.groupBy("length").count().collect():
         histogram[length] = count
-    places = share(documents.sparkSession, _Places.of(plan_sequences(histogram), histogram))
+    places = share(documents.sparkSession, _Places.of(plan_sequences(histogram, max_patterns), histogram))
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -67,7 +69,7 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
 class _Places:
     """All places of a plan, ordered by length, as runs of the same offset in consecutive sequences.
 
-    There is a run per part of a pattern, so the size is bounded by the capacity and ``MAX_PATTERNS``.
+    There is a run per part of a pattern, so the size is bounded by the capacity and ``max_patterns``.
     """
 
     length_starts: np.ndarray

@@ -11,7 +11,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 
-# For capacities with more three-part patterns than this, an even selection of them is listed.
+# This many three-part patterns are all that there are for a capacity of up to about 2,450.
 MAX_PATTERNS = 500_000
 
 # Rounding leaves a remainder, to which the patterns are fitted again.
@@ -22,21 +22,25 @@ FIT_STEPS = 150
 Plan = Counter[tuple[int, ...]]
 
 
-def plan_sequences(histogram: np.ndarray) -> Plan:
-    """Patterns that use exactly ``histogram[n]`` pieces of each length n. The capacity is the last index."""
+def plan_sequences(histogram: np.ndarray, max_patterns: float = MAX_PATTERNS) -> Plan:
+    """Patterns that use exactly ``histogram[n]`` pieces of each length n. The capacity is the last index.
+
+    If there are more than ``max_patterns`` patterns, an even selection is fitted; ``math.inf`` fits them all.
+    Every piece is packed either way.
+    """
     capacity, left, plan = len(histogram) - 1, histogram.astype(np.int64), Plan()
     for _ in range(FITS):
-        patterns = full_patterns(np.flatnonzero(left), capacity)
+        patterns = full_patterns(np.flatnonzero(left), capacity, max_patterns)
         plan += _take_rounded(patterns, fit_repeats(patterns, left), left)
     return plan + best_fit(left)
 
 
-def full_patterns(lengths: np.ndarray, capacity: int) -> np.ndarray:
+def full_patterns(lengths: np.ndarray, capacity: int, max_patterns: float = MAX_PATTERNS) -> np.ndarray:
     """The rows of three falling ``lengths`` that add up to ``capacity``, where 0 stands for no piece."""
     present = np.zeros(capacity + 1, dtype=bool)
     present[lengths] = present[0] = True
     options = np.flatnonzero(present)
-    stride = max(1, math.ceil(len(options) ** 3 / (12 * capacity * MAX_PATTERNS)))
+    stride = max(1, math.ceil(len(options) ** 3 / (12 * capacity * max_patterns)))
     rows = []
     for shortest in options[3 * options <= capacity][::stride]:
         middle = options[(options >= shortest) & (2 * options <= capacity - shortest)]
