@@ -4,23 +4,30 @@ Junk goes first, so that the costlier stages see less. Personal data is replaced
 benchmark passages have been looked for, since both searches need the original words.
 
 Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder with the ``labels`` and ``benchmark``
-tables. All but the last return the columns they were given. What happens to nulls, empty texts and repeated
-rows is stated by the operator that a stage calls.
+tables. Documents need an integer ``doc_id`` and a ``text``, and all stages but the last return the columns they were
+given. Texts of any length are handled whole, and an empty table stays empty. What happens to nulls, empty texts and
+repeated rows is stated by the operator that a stage calls.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loanloom.cli import Program, main
+from loanloom.functions.sql import unused_name
 from loanloom.llm.decontamination import drop_contaminated
-from loanloom.llm.frames import unused_name
 from loanloom.llm.near_duplicates import drop_near_duplicates
-from loanloom.llm.packing import pack_documents
+from loanloom.llm.packing import assemble_sequences, pack_documents
 from loanloom.llm.quality import train_quality_model
 from loanloom.llm.queries import MIN_QUALITY, surrogate_key, training_labels, word_tokenization
 from loanloom.llm.surrogates import replace_personal_data
+from loanloom.session import new_folder
 from loanloom.sources.readers import read_table
 from loanloom.staging import Scratch, store
 
+_log = logging.getLogger(__name__)
+
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects. It learns from the labelled ones among ``docs``."""
@@ -39,11 +46,13 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put surrogates in the place of personal data, and bring ``n_chars`` of the changed texts up to date."""
+    """Put surrogates in the place of personal data, and bring any ``n_chars`` of the changed texts up to date."""
     mentions = unused_name(docs, "mentions")
     replaced = replace_personal_data(docs, surrogate_key(spark), count_col=mentions)
-    n_chars = F.when(F.col(mentions) > 0, F.length("text")).otherwise(F.col("n_chars"))
-    return replaced.withColumn("n_chars", n_chars).drop(mentions)
+    if "n_chars" in docs.columns:
+        n_chars = F.when(F.col(mentions) > 0, F.length("text")).otherwise(F.col("n_chars"))
+        replaced = replaced.withColumn("n_chars", n_chars)
+    return replaced.drop(mentions)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,10 +70,28 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written to the shared folder and read by the next stage."""
-    docs = read_table(spark, sf_dir, "documents")
+    """Apply the stages to ``documents``. The cleaned texts that the pieces refer to stay in the shared folder."""
+    name, last_stage = STAGES[-1]
+    return store(last_stage(spark, clean_documents(spark, sf_dir, new_folder(spark, "clean-documents")), sf_dir), name)
+
+
+def build_corpus(spark: SparkSession, data_dir: str, out_dir: str) -> None:
+    """Write the cleaned ``documents`` and the packed ``sequences`` of their token ids, ready to train on."""
+    cleaned = clean_documents(spark, data_dir, f"{out_dir}/documents")
+    packed = pack_documents(cleaned, word_tokenization(), with_ids=True)
+    assemble_sequences(packed).write.parquet(f"{out_dir}/sequences")
+
+
+def clean_documents(spark: SparkSession, sf_dir: str, path: str) -> DataFrame:
+    """Apply all stages but the packing, each to the stored result of the one before, and write to the new ``path``."""
+    docs, (*filters, (_, last_cleaning)) = read_table(spark, sf_dir, "documents"), STAGES[:-1]
     with Scratch(spark, "corpus") as scratch:
-        for _, stage in STAGES[:-1]:
+        for _, stage in filters:
             docs = scratch.store(stage(spark, docs, sf_dir))
-        name, last_stage = STAGES[-1]
-        return store(last_stage(spark, docs, sf_dir), name)
+        last_cleaning(spark, docs, sf_dir).write.parquet(path)
+    _log.info("the cleaned documents are in %s", path)
+    return spark.read.parquet(path)
+
+
+if __name__ == "__main__":
+    main(program=Program("corpus_pipeline", "From raw documents to packed training sequences.", [build_corpus]))
