@@ -2,8 +2,10 @@
 
 import random
 import re
+from collections import Counter
 
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from loanloom.llm import queries, queries_sql
@@ -34,9 +36,10 @@ def test_each_stage_acts_on_its_planted_cases_and_on_nothing_else(spark, tables)
     texts = {n: " ".join(f"w{draw.randrange(500)}x" for _ in range(80)) for n in range(60)}
     texts |= {n: f"buy{n}$$$ " * 40 for n in range(60, 80)}
     texts |= {80: texts[1], 81: texts[2] + " more", 82: None, 83: "", 4: texts[4] + " jo@example.org"}
-    rows = [(n, text, None, "web", len(text or ""), "clash") for n, text in texts.items()]
+    texts |= {84: " ".join(f"w{draw.randrange(500)}x" for _ in range(30_000)), None: texts[6]}
+    rows = [(n, text, None, "web", len(text or ""), "clash", 1, 2) for n, text in texts.items()]
     folder = tables(
-        documents=([*rows, rows[5]], f"{DOCUMENTS}, mentions string"),
+        documents=([*rows, rows[5]], f"{DOCUMENTS}, mentions string, _key0 int, _salt int"),
         labels=([(n, int(n < 60), 0) for n in range(75)] + [(n, 1, 0) for n in (82, 83)], LABELS),
         benchmark=([(1, " ".join(texts[3].split()[20:32]))], "item_id long, text string"),
     )
@@ -50,7 +53,24 @@ def test_each_stage_acts_on_its_planted_cases_and_on_nothing_else(spark, tables)
     (changed,) = [row for row in docs.collect() if row.text != texts[row.doc_id]]
     assert changed.doc_id == 4 and re.fullmatch(r"\w\w@\w{7}\.org", changed.text.split()[-1])
     pieces = corpus_pipeline.STAGES[-1][1](spark, docs, folder).collect()
-    assert sorted(row.doc_id for row in pieces) == sorted(remaining)
+    assert Counter(row.doc_id for row in pieces if row.piece == 0) == Counter(remaining)
+
+
+def test_the_corpus_is_written_as_clean_texts_and_their_token_sequences(spark, tables, tmp_path):
+    # A made-up address.
+    rows = [(1, "write to jo@example.org"), (2, "write to jo@example.org"), (3, "and something else")]
+    folder = tables(documents=(rows, "doc_id long, text string"), labels=([], LABELS))
+    corpus_pipeline.build_corpus(spark, folder, str(tmp_path))
+    texts = dict(spark.read.parquet(f"{tmp_path}/documents").collect())
+    (sequence,) = spark.read.parquet(f"{tmp_path}/sequences").collect()
+    encode = Tokenizer.from_file(queries.word_tokenization().path).encode
+    assert sorted(texts) == sorted(sequence.doc_ids) == [1, 3] and "jo@example" not in texts[1]
+    assert sequence.ids == sum(([*encode(texts[n], add_special_tokens=False).ids, 0] for n in sequence.doc_ids), [])
+
+
+def test_ids_that_are_not_integers_are_refused(spark, frame):
+    with pytest.raises(TypeError, match="integers"):
+        corpus_pipeline.keep_one_per_group(spark, frame([("a", "text")], "doc_id string, text string"), "")
 
 
 def test_the_pipeline_runs_on_empty_tables(spark, tables):
