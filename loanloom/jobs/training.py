@@ -36,7 +36,11 @@ def train_model(
     accounts = scan_typed(spark, dataset)
     model = BoostedModel.fit(in_split(accounts, TRAIN), settings)
     scored = model.score(in_split(accounts, VALID, TEST)).select("row_id", "split", "target", "pd_month")
-    held_out = write_parquet(scored, f"{out_dir}/held_out_scores.parquet")
+
+    def evaluate() -> DataFrame:
+        held_out = write_parquet(scored, f"{out_dir}/held_out_scores.parquet")
+        write_evaluation(held_out, out_dir, curves=diagnostics)
+        return held_out
 
     def save_and_explain() -> None:
         # MLlib stages are not safe to use from two threads at once.
@@ -44,8 +48,7 @@ def train_model(
         if diagnostics:
             write_importance(model, accounts, out_dir)
 
-    run_together(spark, save_and_explain, lambda: write_evaluation(held_out, out_dir, curves=diagnostics))
-    return held_out
+    return run_together(spark, evaluate, save_and_explain)[0]
 
 
 @owns_staging

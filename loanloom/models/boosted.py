@@ -10,9 +10,8 @@ import pyarrow as pa
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loanloom.config import Boosting
@@ -78,15 +77,18 @@ class BoostedModel:
         return [column.removeprefix(_INPUT_PREFIX).replace(_DOT, ".") for column in columns]
 
     def score(self, rows: DataFrame, name: str = "pd_month") -> DataFrame:
-        """Builds the same vectors as the pipeline's assembler, which works row by row and is slower."""
-        encoded = _with_inputs(self.pipeline.stages, rows, "_inputs")
-        return self._with_probability(encoded, "_inputs", name).drop("_inputs")
+        """The trees run as generated column expressions, so no vector is built and unused inputs are pruned."""
+        encoder, assembler, trees, _ = self.pipeline.stages
+        probability = _score_sql(assembler, trees)
+        columns = {column: quoted(column) for column in rows.columns} | {name: f"{probability} AS {quoted(name)}"}
+        return encoder.transform(rows).selectExpr(*columns.values())
 
     def encode(self, rows: DataFrame) -> DataFrame:
         return _with_inputs(self.pipeline.stages, rows, "inputs")
 
     def score_inputs(self, rows: DataFrame, name: str) -> DataFrame:
-        return self._with_probability(rows, "inputs", name)
+        margin = Forest.of(self.trees).margin_sql([f"inputs[{slot}]" for slot in range(len(self.input_names))])
+        return with_sql_columns(rows, {name: _probability_sql(self.trees, margin)})
 
     def score_swaps(self, pairs: DataFrame) -> DataFrame:
         """Keeps each tree's part of the row's own score, and replaces only the parts that a swap changes."""
@@ -104,17 +106,8 @@ class BoostedModel:
                 yield pa.record_batch({name: chunk[name].take(rows) for name in kept.names} | scores)
 
         added = StructType.fromDDL("slot int, own_score long, new_score long")
-        _, divisor = self.trees.getThresholds()
-        logistic = f"1 / (1 + {literal(divisor)} * exp(-{{}} * {literal(MARGIN_UNIT)}))"
         swapped = pairs.mapInArrow(swap, StructType([*kept.toNullable(), *added]))
-        return with_sql_columns(swapped, {name: logistic.format(name) for name in ("own_score", "new_score")})
-
-    def _with_probability(self, rows: DataFrame, inputs: str, name: str) -> DataFrame:
-        _, divisor = self.trees.getThresholds()
-        predicted = self.trees.transform(rows.withColumn("_features", array_to_vector(inputs)))
-        raw = predicted.withColumn("_raw", vector_to_array("_probability")[1])
-        scored = raw.withColumn(name, F.expr(_with_intercept_sql("_raw", divisor)))
-        return scored.drop("_features", "_margin", "_probability", "_prediction", "_raw")
+        return with_sql_columns(swapped, {name: _probability_sql(self.trees, name) for name in added.names[1:]})
 
 
 class Training(NamedTuple):
@@ -225,13 +218,15 @@ def _first_trees(spark: SparkSession, trees: GBTClassificationModel, n: int) ->
 
 
 def _assemble(preprocessing: list[Transformer], trees: GBTClassificationModel, intercept: float) -> BoostedModel:
-    divisor = math.exp(-intercept)
-    # SQL cannot index an MLlib vector, but a vector's text is a JSON array that keeps every bit.
-    pd_month = _with_intercept_sql("from_json(string(_probability), 'array<double>')[1]", divisor)
-    readout = SQLTransformer(statement=f"SELECT *, {pd_month} AS pd_month FROM __THIS__")
-    return BoostedModel(PipelineModel([*preprocessing, trees.setThresholds([1.0, divisor]), readout]))
+    trees.setThresholds([1.0, math.exp(-intercept)])
+    readout = SQLTransformer(statement=f"SELECT *, {_score_sql(preprocessing[1], trees)} AS pd_month FROM __THIS__")
+    return BoostedModel(PipelineModel([*preprocessing, trees, readout]))
+
+
+def _score_sql(assembler: VectorAssembler, trees: GBTClassificationModel) -> str:
+    return _probability_sql(trees, Forest.of(trees).margin_sql(list(map(quoted, assembler.getInputCols()))))
 
 
-def _with_intercept_sql(probability: str, divisor: float) -> str:
-    """SQL that divides the odds of a probability. It names the probability once, so the trees run once."""
-    return f"coalesce(1 / (1 + (try_divide(1, {probability}) - 1) * {literal(divisor)}), 0D)"
+def _probability_sql(trees: GBTClassificationModel, margin: str) -> str:
+    _, divisor = trees.getThresholds()
+    return f"1 / (1 + {literal(divisor)} * exp({margin} * {literal(-MARGIN_UNIT)}))"

@@ -1,18 +1,20 @@
-"""Fitted trees as flat arrays, for work inside tasks that needs each tree's own part of the score.
+"""Fitted trees as flat arrays, from which scores are generated as SQL and each tree's own part can be read in tasks.
 
-MLlib only gives the sum over all trees. The losses after every round need the running sum, and permutation importance
-needs to change one term of it. Leaf values are integers, so a sum is the same in whatever order it is reached, and
-rows that end in the same leaves tie exactly.
+MLlib needs a vector per row and only gives the sum over all trees. The losses after every round need the running sum,
+and permutation importance needs to change one term of it. Leaf values are integers, so a sum is the same in whatever
+order it is reached, and rows that end in the same leaves tie exactly.
 """
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import GBTClassificationModel
 
+from loanloom.functions.sql import literal
+
 # Margins are whole multiples of this much log-odds.
 MARGIN_UNIT = 2.0**-48
 
@@ -54,6 +56,22 @@ class Forest:
         slots, cuts, values = map(np.array, zip(*nodes))
         return cls(np.array(roots), slots, cuts, np.array(children), values, trees.getMaxDepth())
 
+    def margin_sql(self, inputs: Sequence[str]) -> str:
+        """SQL for the sum of all trees in units, as nested conditions on SQL for each of the ``inputs``."""
+
+        def tree(node: int) -> str:
+            low, high = self.children[node]
+            if low == node:
+                return f"{self.values[node]}L"
+            return f"IF({inputs[self.slots[node]]} <= {literal(self.cuts[node])}, {tree(low)}, {tree(high)})"
+
+        def total(roots: np.ndarray) -> str:
+            return tree(roots[0]) if len(roots) == 1 else f"({' + '.join(map(total, np.array_split(roots, 2)))})"
+
+        # Fused with its stage, a forest would be one method far beyond the JVM's size limit. A lambda, which Spark
+        # never fuses, gets the projection compiled on its own and split into many small methods.
+        return f"({total(self.roots)} + transform(array(0L), zero -> zero)[0])"
+
     def chunks(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The batches in runs whose working arrays stay in the processor's cache."""
         size = max(_CHUNK_PAIRS // len(self.roots), 1)

@@ -142,7 +142,7 @@ def _outcomes(lines: DataFrame) -> DataFrame:
 
 
 def _settle(outcomes: DataFrame) -> DataFrame:
-    """The prefix scan, as in ``_quote_states`` but over blocks: how each truly starts and ends, and its file's fault."""
+    """The prefix scan, as in ``_quote_states`` but over blocks: how each starts and ends, and its file's fault."""
     along = "OVER (PARTITION BY file_id ORDER BY start)"
     whole = "OVER (PARTITION BY file_id ORDER BY start ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
     settled = "IF(ends_inside[0] = ends_inside[1], int(ends_inside[0]) - flips, NULL)"

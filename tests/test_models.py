@@ -1,12 +1,14 @@
 """Training, saving, explaining and recalibrating models."""
 
 import math
+import re
 from collections import defaultdict
 from itertools import product
 
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.ml.functions import vector_to_array
 
 from loanloom.config import SEED, Boosting
 from loanloom.jobs.readout import saved_threshold
@@ -102,6 +104,20 @@ def test_plain_mllib_gets_the_same_scores_from_the_saved_model(spark, trained, m
     assert dict(predicted.collect()) == {row.row_id: row.pd_month for row in rows if row.split == VALID}
 
 
+def test_generated_expressions_score_as_the_mllib_trees_do(spark, trained, medium_tables, setting, capsys):
+    setting("spark.sql.codegen.wholeStage", "true")
+    setting("spark.sql.codegen.factoryMode", "CODEGEN_ONLY")
+    setting("spark.sql.codegen.fallback", "false")
+    setting("spark.sql.maxPlanStringLength", "10000000")
+    model, applications = load_model(spark, str(trained[0] / "model")), read_table(spark, medium_tables, "applications")
+    generated = model.score(applications, "generated")
+    generated.explain()
+    assert not re.search("UDF|Python|Exchange", capsys.readouterr().out)
+    both = model.pipeline.transform(generated).select("generated", vector_to_array("_probability")[1])
+    scores, raw = np.array(both.collect()).T
+    assert scores == pytest.approx(raw / (raw + (1 - raw) * model.trees.getThresholds()[1]), abs=1e-12)
+
+
 def test_saving_a_model_spares_a_folder_with_other_content(spark, trained):
     with pytest.raises(FileExistsError):
         load_model(spark, str(trained[0] / "model")).save(spark, str(trained[0]))
