@@ -30,7 +30,8 @@ from loanloom.staging import Scratch
 
 def import_warc(spark: SparkSession, warc_path: str, out_dir: str) -> None:
     """Store the records of WARC files in an archive that holds each payload once."""
-    warc.write_archive(warc.read_warc_files(spark, warc_path), out_dir)
+    with Scratch(spark, "warc") as scratch:
+        warc.write_archive(scratch.store(warc.read_warc_files(spark, warc_path)), out_dir)
 
 
 def export_warc(spark: SparkSession, archive_dir: str, out_dir: str) -> None:
