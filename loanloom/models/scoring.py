@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from loanloom.models.boosted import BoostedModel
 from loanloom.models.calibration import Calibration
 from loanloom.models.stumps import StumpModel
-from loanloom.sources.files import exists, read_text, write_text
+from loanloom.sources.files import exists, holds, read_text, write_text
 from loanloom.sources.readers import scan_table
 from loanloom.sources.versions import in_force, publishing
 
@@ -96,8 +96,8 @@ def load_model(spark: SparkSession, path: str) -> DefaultModel:
     if not exists(spark, path):
         raise FileNotFoundError(f"no saved model at {path}")
     folder = in_force(spark, path)
-    if exists(spark, f"{folder}/{CALIBRATION_FILE}"):
+    if holds(spark, folder, CALIBRATION_FILE):
         return CalibratedModel.load(spark, folder)
-    if exists(spark, f"{folder}/metadata"):
+    if holds(spark, folder, "metadata"):
         return BoostedModel.load(spark, folder)
     return StumpModel.from_table(scan_table(spark, folder))

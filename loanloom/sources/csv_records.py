@@ -108,7 +108,7 @@ def _scan_blocks(spark: SparkSession, path: str, options: dict) -> DataFrame:
         rf"explode(IF({lone_returns}, split(value || '\n', r'(?<=\r)(?!\n)'), array(value || '\n'))) AS line",
     )
     own = spark.range(0).select(*[F.lit(None).cast(field.dataType).alias(field.name) for field in lines.schema])
-    flags = f"{_OPENS} AS opens", f"{_STAYS} AS stays", r"line IN ('\n', '\r\n', '\r') AS is_empty"
+    flags = f"{_OPENS} AS opens", f"{_STAYS} AS stays", r"ltrim(line) IN ('\n', '\r\n', '\r') AS is_empty"
     return own.limit(0).union(lines).selectExpr("*", *flags)
 
 
@@ -128,8 +128,8 @@ def _outcomes(lines: DataFrame) -> DataFrame:
                     misquoted[case] |= bool((states[:-1] & _flags(run, "is_stray")).any())
                     inside[case], n_records[case] = bool(states[-1]), int(begun[-1])
             outcome = {"ends_inside": [inside], "misquoted": [misquoted], "n_records": [n_records]}
-            keys = dict(zip(first.column_names, first.columns))
-            yield pa.record_batch(keys | {"header": pa.array([header or None], pa.binary())} | outcome)
+            whole_header = pa.array([header if header and n_records[0] > inside[0] else None], pa.binary())
+            yield pa.record_batch(dict(zip(first.column_names, first.columns)) | {"header": whole_header} | outcome)
 
     flagged = lines.selectExpr(
         "* EXCEPT (origin, line)",
@@ -149,7 +149,7 @@ def _settle(outcomes: DataFrame) -> DataFrame:
     fault = f"""CASE
         WHEN bool_or(misquoted[int(starts_open)]) {whole} THEN {literal(MISPLACED_QUOTE)}
         WHEN last(ends_open) {whole} THEN {literal(UNCLOSED_QUOTE)}
-        WHEN first(n_records[0] <= int(ends_open)) {whole} THEN {literal(NO_HEADER)} END"""
+        WHEN first(header IS NULL) {whole} THEN {literal(NO_HEADER)} END"""
     return (
         outcomes.selectExpr("*", f"count_if(ends_inside[0] AND NOT ends_inside[1]) {along} AS flips")
         .selectExpr("*", f"(nvl(last({settled}, true) {along}, 0) + flips) % 2 = 1 AS ends_open")

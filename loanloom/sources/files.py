@@ -34,6 +34,12 @@ def is_inside(spark: SparkSession, path: str, folder: str) -> bool:
     return inner.startswith(outer)
 
 
+def holds(spark: SparkSession, path: str, name: str) -> bool:
+    """Whether ``path`` is a folder with an entry ``name``. Some file systems refuse to look below a plain file."""
+    file_system, location = resolve(spark, path)
+    return file_system.isDirectory(location) and file_system.exists(location.suffix(f"/{name}"))
+
+
 def holds_only(spark: SparkSession, path: str, entries: Sequence[str]) -> bool:
     """Whether ``path`` is free, or a folder of nothing but ``entries`` (globs)."""
     file_system, location = resolve(spark, path)

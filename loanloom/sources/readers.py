@@ -27,6 +27,9 @@ FORMATS = {".csv": "csv", ".parquet": "parquet", ".pq": "parquet"}
 # Standard CSV: quotes are doubled.
 CSV_READ_OPTIONS = {"escape": '"'}
 
+# Says for all CSV tables of a session whether their cells hold line breaks, which saves the pass that finds out.
+MULTILINE_SETTING = "spark.loanloom.csv.multiline"
+
 type Conform = Callable[[DataFrame], DataFrame]
 
 # The end of a path that names one partition of a table, such as /split=train.
@@ -87,21 +90,26 @@ def scan_csv(
 ) -> DataFrame:
     """A CSV file, or a folder of files with one header. Of repeated headers the last keeps the name.
 
-    A large file is split among tasks, also if its cells hold line breaks. ``multiline`` says whether they do; if it
-    is left open, a quick pass finds out. A quoted cell that is never closed is an error that names its file.
+    A large file is split among tasks, also if its cells hold line breaks. ``multiline`` says whether they do; if
+    neither it nor ``MULTILINE_SETTING`` does, a quick pass finds out. Unless that pass is waived, a quoted cell that
+    is never closed is an error that names its file.
     Every cell is text, unless ``infer_types`` lets the cells of each column vote on its type.
     """
-    reader = spark.read.options(**_partition_options(path))
-    text = reader.text(path)
+    options = CSV_READ_OPTIONS | _partition_options(path)
+    text = spark.read.options(**options).text(path)
     partition_columns = text.columns[1:]
-    if has_open_lines(text) if multiline is None else multiline:
-        found = scan_records(spark, path, **_partition_options(path)).require_whole()
+    if multiline is None:
+        promised = spark.conf.get(MULTILINE_SETTING, None)
+        multiline = promised.lower() != "false" if promised else has_open_lines(text)
+    if multiline:
+        found = scan_records(spark, path, **options).require_whole()
         rows = _parse_records(found, path, partition_columns, number_as)
     else:
-        first = reader.options(**CSV_READ_OPTIONS).csv(path).drop(*partition_columns).first()
+        first = spark.read.options(**options).csv(path).drop(*partition_columns).first()
         names = _distinct_names(first, path)
         # With the header's own names Spark can check that all the files of a folder agree with it.
-        rows = _numbered(reader.csv(path, _texts(names), header=True, enforceSchema=names != list(first)), number_as)
+        cells = spark.read.options(**options).csv(path, _texts(names), header=True, enforceSchema=names != list(first))
+        rows = _numbered(cells, number_as)
     return with_inferred_types(rows) if infer_types else rows
 
 

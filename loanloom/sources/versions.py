@@ -2,7 +2,7 @@
 
     model/
       copy-a/  copy-b/                 the files of a version
-      published/1.copy-a  2.copy-b     an empty marker per version; the highest number is in force
+      _published/1.copy-a  2.copy-b    an empty marker per version; the highest number is in force
 
 A version is written into a folder that no reader is sent to, and its marker comes last. A file without content is
 there or not on every file system, object stores included, so nothing has to be renamed or locked. A folder that a stop
@@ -15,9 +15,9 @@ from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
-from loanloom.sources.files import exists, glob_literal, holds_only, resolve, write_text
+from loanloom.sources.files import exists, glob_literal, holds, holds_only, resolve, write_text
 
-MARKERS = "published"
+MARKERS = "_published"
 OWN_ENTRIES = (MARKERS, "copy-?", "version-*")
 
 
@@ -55,7 +55,7 @@ def in_force(spark: SparkSession, path: str) -> str:
 
     Until a first version is finished, what the folder held before stays in force. If it held nothing, that is an error.
     """
-    if exists(spark, f"{path}/{MARKERS}"):
+    if holds(spark, path, MARKERS):
         version = current_version(spark, path)
         if version is None and holds_only(spark, path, OWN_ENTRIES):
             raise FileNotFoundError(f"no whole version has been published at {path}")

@@ -74,7 +74,7 @@ def test_a_calibration_never_meets_another_model(spark, stopped_at_every_write,
         model.save(spark, str(tmp_path))
     seen = stopped_at_every_write(lambda: new.save(spark, str(tmp_path)), lambda: load_model(spark, str(tmp_path)))
     assert seen == [old, old, old, new]
-    assert sorted(entry.name for entry in tmp_path.iterdir()) == ["copy-a", "copy-b", "published"]
+    assert sorted(entry.name for entry in tmp_path.iterdir()) == ["_published", "copy-a", "copy-b"]
 
 
 def test_a_trained_model_replaces_a_plainly_saved_one_only_once_it_is_whole(
