@@ -58,6 +58,7 @@ COMMANDS = (
     calibration.calibrate_model,
     calibration.decide_calibrated,
     releases.publish_release,
+    releases.roll_back_release,
     releases.decide_by_release,
     readout.read_out_cohort,
     policy.search_threshold,
@@ -149,7 +150,7 @@ def _item_type(annotation: Any) -> Any:
 def _add_option(command: argparse.ArgumentParser, name: str, annotation: Any, default: Any) -> None:
     flag, kind = f"--{name.replace('_', '-')}", _item_type(annotation)
     if default is inspect.Parameter.empty:
-        command.add_argument(flag, required=True)
+        command.add_argument(flag, type=kind, required=True)
     elif kind is bool:
         command.add_argument(flag, action=argparse.BooleanOptionalAction, default=default)
     else:

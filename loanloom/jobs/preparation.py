@@ -18,7 +18,8 @@ from loanloom.operators.profiling import class_balance
 from loanloom.operators.splitting import sample_batch, stratified_split
 from loanloom.schema import FEATURES
 from loanloom.session import collect_bounded, owns_staging, run_together
-from loanloom.sources.deliveries import scan_deliveries
+from loanloom.sources.deliveries import Deliveries, with_deliveries
+from loanloom.sources.files import is_inside
 from loanloom.sources.readers import scan_lines, scan_table, scan_typed
 from loanloom.sources.writers import write_csv, write_parquet, write_rollup, write_splits
 from loanloom.staging import store
@@ -75,13 +76,18 @@ def load_deliveries(spark: SparkSession, files: str, out_dir: str) -> DataFrame:
     Files that cannot be read whole give no rows, and are listed with a reason in ``rejected_files.csv``.
     If ``files`` is a single such file, the job fails instead.
     """
-    applications, rejected = scan_deliveries(spark, files)
-    loaded, _ = run_together(
-        spark,
-        lambda: write_parquet(applications, f"{out_dir}/applications.parquet"),
-        lambda: write_csv(rejected, f"{out_dir}/rejected_files.csv"),
-    )
-    return loaded
+    if is_inside(spark, out_dir, files):
+        raise ValueError(f"a rerun would load its own output from {files}; choose an out_dir outside it")
+
+    def write(deliveries: Deliveries) -> DataFrame:
+        loaded, _ = run_together(
+            spark,
+            lambda: write_parquet(deliveries.applications, f"{out_dir}/applications.parquet"),
+            lambda: write_csv(deliveries.rejected, f"{out_dir}/rejected_files.csv"),
+        )
+        return loaded
+
+    return with_deliveries(spark, files, write)
 
 
 @owns_staging

@@ -8,6 +8,7 @@ from loanloom.models.scoring import load_model
 from loanloom.operators.splitting import VALID, in_split
 from loanloom.session import owns_staging
 from loanloom.sources.readers import scan_applications, scan_typed
+from loanloom.sources.versions import restore_version
 from loanloom.sources.writers import write_csv
 
 
@@ -25,6 +26,12 @@ def publish_release(
     return Release.publish(spark, out_dir, scorer, thresholds)
 
 
+def roll_back_release(spark: SparkSession, out_dir: str, version: int) -> Release:
+    """Put an earlier version of the releases in ``out_dir`` into force again. Nothing is copied or removed."""
+    restore_version(spark, out_dir, version)
+    return Release.in_force(spark, out_dir)
+
+
 def decide_by_release(spark: SparkSession, applications: str, releases: str, out_dir: str) -> DataFrame:
     """Score and decide applications by the release in force; fail if there is none.
 

@@ -33,7 +33,7 @@ class Release:
             raise FileNotFoundError(f"no release is in force at {path}")
         saved = json.loads(read_text(spark, f"{version.folder}/{RELEASE_FILE}"))
         model = load_model(spark, f"{version.folder}/{saved['model']}")
-        return cls(version.number, model, FixedThresholds(saved["thr_approve"], saved["review_upper"]))
+        return cls(saved["version"], model, FixedThresholds(saved["thr_approve"], saved["review_upper"]))
 
     @classmethod
     def publish(cls, spark: SparkSession, path: str, model: DefaultModel, thresholds: FixedThresholds) -> "Release":

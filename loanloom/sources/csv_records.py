@@ -23,7 +23,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -35,6 +35,7 @@ from loanloom.workers import share, share_code
 UNCLOSED_QUOTE = "it ends inside a quoted cell"
 MISPLACED_QUOTE = "a quote is out of place in a record of several lines, so a closing quote is probably missing"
 NO_HEADER = "it has no header"
+NOT_UTF8 = "it is not UTF-8 text"
 
 # The tasks are told how each block starts, in some 30 bytes. This many blocks of 128 MB make over 500 TB.
 MAX_BLOCKS = 1 << 22
@@ -46,8 +47,12 @@ _STRICT_CELL = f'(?:"{_QUOTED_TEXT}"|[^,"]*+)'
 _OPENS = rf"""contains(line, '"') AND line RLIKE r'^(?:{_LOOSE_CELL},)*+"{_QUOTED_TEXT}\z'"""
 _STAYS = rf"""NOT contains(line, '"') OR line RLIKE r'^{_QUOTED_TEXT}(?:",(?:{_STRICT_CELL},)*+"{_QUOTED_TEXT})?\z'"""
 _CLOSES = rf"""line RLIKE r'^{_QUOTED_TEXT}"(?:,{_STRICT_CELL})*+[\r\n]*\z'"""
+# UTF-16 without a byte-order mark is valid UTF-8, but for its zero bytes.
+_FOREIGN = "NOT is_valid_utf8(line) OR contains(line, chr(0) || ',' || chr(0))"
 
-_OUTCOME = "header binary, ends_inside array<boolean>, misquoted array<boolean>, n_records array<long>"
+_OUTCOME = (
+    "header binary, is_foreign boolean, ends_inside array<boolean>, misquoted array<boolean>, n_records array<long>"
+)
 _PIECE = "file_id long, start long, record_no long, is_whole boolean, piece binary"
 _SPLIT_SETTING = "spark.sql.files.minPartitionNum"
 
@@ -74,15 +79,15 @@ class CsvFiles(NamedTuple):
         return self
 
 
-def has_open_lines(text: DataFrame) -> bool:
-    """Whether any line of a text scan ends inside a quoted cell. If none does, every line is a record."""
-    return not text.selectExpr("value AS line").where(_OPENS).isEmpty()
+def has_doubtful_lines(text: DataFrame) -> bool:
+    """Whether any line of a text scan ends inside a quoted cell or is not UTF-8. If not, every line is a record."""
+    return not text.selectExpr("value AS line").where(f"({_OPENS}) OR {_FOREIGN}").isEmpty()
 
 
-def scan_records(spark: SparkSession, path: str, **options: str | bool) -> CsvFiles:
-    """Examine the UTF-8 files that Spark's text reader finds at ``path`` with these ``options``."""
+def scan_records(spark: SparkSession, path: str, only: Column | None = None, **options: str | bool) -> CsvFiles:
+    """Examine the files that Spark's text reader finds with these ``options``, or ``only`` some by their metadata."""
     share_code(spark)
-    lines = _scan_blocks(spark, path, options)
+    lines = _scan_blocks(spark, path, F.lit(True) if only is None else only, options)
     blocks = checkpoint(_settle(_outcomes(lines)))
     named = blocks.where("start = 0").withColumn("cells", csv_cells(F.expr(_text_sql("header"))))
     headers = f"transform(cells, cell -> {unquote_sql('cell')}) AS headers"
@@ -90,7 +95,7 @@ def scan_records(spark: SparkSession, path: str, **options: str | bool) -> CsvFi
     return CsvFiles(files, _records(lines, blocks))
 
 
-def _scan_blocks(spark: SparkSession, path: str, options: dict) -> DataFrame:
+def _scan_blocks(spark: SparkSession, path: str, only: Column, options: dict) -> DataFrame:
     """Every ``line`` with its own line end, its block, and what it does to the quote state.
 
     Spark sizes blocks by the number of cores at the time of each scan. The files are therefore opened through a copy
@@ -98,7 +103,7 @@ def _scan_blocks(spark: SparkSession, path: str, options: dict) -> DataFrame:
     """
     fixed = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
     fixed.conf.set(_SPLIT_SETTING, spark.conf.get(_SPLIT_SETTING, None) or spark.sparkContext.defaultParallelism)
-    text = fixed.read.options(**options).text(path, lineSep="\n")
+    text = fixed.read.options(**options).text(path, lineSep="\n").where(only)
     lone_returns = r"instr(value, '\r') BETWEEN 1 AND length(value) - 1"
     lines = text.selectExpr(
         "xxhash64(_metadata.file_path) AS file_id",
@@ -117,9 +122,11 @@ def _outcomes(lines: DataFrame) -> DataFrame:
 
     def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, runs in _by_block(batches):
-            inside, misquoted, n_records, first, header = [False, True], [False, False], [0, 0], None, b""
+            inside, misquoted, n_records = [False, True], [False, False], [0, 0]
+            first, header, is_foreign = None, b"", False
             for run in runs:
                 first = first or run.select(["block_id", "file_id", "start", "origin"]).take([0])
+                is_foreign |= _flags(run, "is_foreign").any()
                 for case in (0, 1):
                     states = _quote_states(run, inside[case])
                     begun = n_records[case] + np.cumsum(~states[:-1] & ~_flags(run, "is_empty"))
@@ -127,18 +134,20 @@ def _outcomes(lines: DataFrame) -> DataFrame:
                         header += b"".join(run["line"].filter(begun == 1).drop_null().to_pylist())
                     misquoted[case] |= bool((states[:-1] & _flags(run, "is_stray")).any())
                     inside[case], n_records[case] = bool(states[-1]), int(begun[-1])
-            outcome = {"ends_inside": [inside], "misquoted": [misquoted], "n_records": [n_records]}
             whole_header = pa.array([header if header and n_records[0] > inside[0] else None], pa.binary())
-            yield pa.record_batch(dict(zip(first.column_names, first.columns)) | {"header": whole_header} | outcome)
+            columns = [*first.columns, whole_header, [is_foreign], [inside], [misquoted], [n_records]]
+            yield pa.record_batch(columns, schema.names)
 
     flagged = lines.selectExpr(
         "* EXCEPT (origin, line)",
         f"NOT (stays OR {_CLOSES}) AS is_stray",
+        f"{_FOREIGN} AS is_foreign",
         "IF(start = 0, origin, NULL) AS origin",
         "IF(start = 0, binary(line), NULL) AS line",
     )
     keys = flagged.select("block_id", "file_id", "start", "origin").schema
-    return flagged.mapInArrow(follow, StructType([*keys, *StructType.fromDDL(_OUTCOME)]).toNullable())
+    schema = StructType([*keys, *StructType.fromDDL(_OUTCOME)]).toNullable()
+    return flagged.mapInArrow(follow, schema)
 
 
 def _settle(outcomes: DataFrame) -> DataFrame:
@@ -147,6 +156,7 @@ def _settle(outcomes: DataFrame) -> DataFrame:
     whole = "OVER (PARTITION BY file_id ORDER BY start ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
     settled = "IF(ends_inside[0] = ends_inside[1], int(ends_inside[0]) - flips, NULL)"
     fault = f"""CASE
+        WHEN bool_or(is_foreign) {whole} THEN {literal(NOT_UTF8)}
         WHEN bool_or(misquoted[int(starts_open)]) {whole} THEN {literal(MISPLACED_QUOTE)}
         WHEN last(ends_open) {whole} THEN {literal(UNCLOSED_QUOTE)}
         WHEN first(header IS NULL) {whole} THEN {literal(NO_HEADER)} END"""

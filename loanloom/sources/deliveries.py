@@ -4,11 +4,14 @@ Each file is judged by its own suffix and content. One that cannot be read whole
 gives no rows, so a broken delivery neither stops the others nor leaks into them.
 """
 
-from collections.abc import Mapping
+import re
+from collections.abc import Callable, Collection, Mapping
 from functools import reduce
 from typing import NamedTuple
 
 import pyarrow as pa
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,9 +23,9 @@ from loanloom.operators.line_files import cell_sql, with_column_places
 from loanloom.operators.lookup import lookup_join
 from loanloom.schema import FEATURE_DEFAULTS, FEATURE_TYPES, FEATURES
 from loanloom.sources.csv_records import NO_HEADER, BrokenFileError, scan_records
-from loanloom.sources.files import is_folder
+from loanloom.sources.files import decode_path, input_files, is_folder, name_inside, plain_path
 from loanloom.sources.parquet_layouts import scan_layouts
-from loanloom.sources.readers import CSV_GLOB, file_format, input_files, name_inside, open_input, plain_path
+from loanloom.sources.readers import CSV_GLOB, file_format, open_input
 
 COLUMN_TYPES = {
     "row_id": "bigint",
@@ -36,6 +39,11 @@ COLUMN_TYPES = {
 UNKNOWN_FORMAT = "its suffix is neither that of CSV nor that of Parquet"
 DAMAGED_PARQUET = "it is not a whole Parquet file"
 NO_FEATURES = "it has none of the feature columns"
+UNREADABLE = "it cannot be read to its end"
+
+# Each file that fails halfway costs another attempt, and more than this many point to a fault of the store.
+MAX_UNREADABLE = 10
+_FAILED_FILE = re.compile(r"\[FAILED_READ_FILE[\w.]*\] Encountered error while reading file (\S+)\.\s")
 
 
 class Deliveries(NamedTuple):
@@ -45,7 +53,23 @@ class Deliveries(NamedTuple):
     rejected: DataFrame
 
 
-def scan_deliveries(spark: SparkSession, path: str) -> Deliveries:
+def with_deliveries[T](spark: SparkSession, path: str, action: Callable[[Deliveries], T]) -> T:
+    """Run ``action`` on ``scan_deliveries``, and again without each file that Spark's tasks keep failing to read.
+
+    A compressed file that is cut off, or a Parquet file with a damaged page, shows only once it is read.
+    """
+    unreadable = set()
+    while True:
+        try:
+            return action(scan_deliveries(spark, path, unreadable))
+        except (Py4JJavaError, PySparkException) as error:
+            failed = set(map(decode_path, _FAILED_FILE.findall(str(error)))) - unreadable
+            if not failed or len(unreadable) >= MAX_UNREADABLE:
+                raise
+            unreadable |= failed
+
+
+def scan_deliveries(spark: SparkSession, path: str, unreadable: Collection[str] = ()) -> Deliveries:
     """Read all files below the folder ``path``. If ``path`` is one file and that is rejected, it is an error.
 
     An application has its ``file_name`` and the columns of ``COLUMN_TYPES``, whose headers are matched ignoring case
@@ -56,13 +80,14 @@ def scan_deliveries(spark: SparkSession, path: str) -> Deliveries:
     everything = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(open_input(spark, path))
     by_format = {"csv": [], "parquet": [], None: []}
     for file in input_files(everything):
-        by_format[file_format(file)].append(file)
+        if file not in unreadable:
+            by_format[file_format(file)].append(file)
     tables, reasons = _parquet_applications(spark, by_format["parquet"])
-    rejected = _reason_table(spark, reasons | dict.fromkeys(by_format[None], UNKNOWN_FORMAT))
-    csv_table, csv_rejected = _csv_applications(spark, path, by_format["csv"])
+    reasons |= dict.fromkeys(by_format[None], UNKNOWN_FORMAT) | dict.fromkeys(unreadable, UNREADABLE)
+    csv_table, csv_rejected = _csv_applications(spark, path, by_format["csv"], unreadable)
 
     name = name_inside(spark, path, F.col("path")).alias("file_name")
-    rejected = rejected.union(csv_rejected).select(name, "reason")
+    rejected = _reason_table(spark, reasons).union(csv_rejected).select(name, "reason")
     if not is_folder(spark, path) and (lone := rejected.first()):
         raise BrokenFileError(f"{path} is broken: {lone.reason}")
     return Deliveries(reduce(DataFrame.union, tables, csv_table).select(name, "*").drop("path"), rejected)
@@ -85,9 +110,12 @@ def _parquet_applications(spark: SparkSession, files: list[str]) -> tuple[list[D
     return tables, reasons
 
 
-def _csv_applications(spark: SparkSession, path: str, listed: list[str]) -> tuple[DataFrame, DataFrame]:
+def _csv_applications(
+    spark: SparkSession, path: str, listed: list[str], unreadable: Collection[str]
+) -> tuple[DataFrame, DataFrame]:
     """Headers are resolved to places once per file and joined to the records, so layouts may be as many as files."""
-    files, records = scan_records(spark, path, pathGlobFilter=CSV_GLOB, recursiveFileLookup=True)
+    readable = ~plain_path("_metadata.file_path").isin(*unreadable) if unreadable else None
+    files, records = scan_records(spark, path, readable, pathGlobFilter=CSV_GLOB, recursiveFileLookup=True)
     is_last = "array_position(reverse(headers), headers[place - 1]) = size(headers) + 1 - place"
     unclaimed = f"array_except(sequence(1, size(headers)), array({', '.join(COLUMN_TYPES)}))"
     layouts = with_column_places(files.withColumn("path", plain_path("origin.file_path")), COLUMN_TYPES).selectExpr(

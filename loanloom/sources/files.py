@@ -1,13 +1,18 @@
-"""Small control files, through the same Hadoop file systems that Spark reads tables from."""
+"""Paths and small control files, through the same Hadoop file systems that Spark reads tables from."""
 
 import re
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 MAX_TEXT_BYTES = 1 << 20
 
+# Spark writes a URI without a host with one slash or with three.
+_NO_HOST = "^([^:]*:)///"
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
@@ -60,6 +65,26 @@ def glob_literal(path: str) -> str:
     return re.sub(r"[\\*?\[\]{},]", r"\\\g<0>", path)
 
 
+def input_files(scan: DataFrame) -> list[str]:
+    """The paths of the files that a scan has listed, in order."""
+    return sorted(map(decode_path, scan.inputFiles()))
+
+
+def decode_path(uri: str) -> str:
+    """The path of a file that Spark reports by its URI."""
+    return unquote(re.sub(_NO_HOST, r"\1/", uri))
+
+
+def plain_path(uri: str) -> Column:
+    """``decode_path`` for a column. In a URI a plus sign stands for itself."""
+    return F.url_decode(F.replace(F.regexp_replace(uri, _NO_HOST, "$1/"), F.lit("+"), F.lit("%2B")))
+
+
+def name_inside(spark: SparkSession, folder: str, path: Column) -> Column:
+    """A file's ``path`` inside ``folder``; its bare name if ``folder`` is that file itself."""
+    return F.regexp_replace(path, rf"^[^:]*:(//[^/]*)?(/[^/]+){{{folder_depth(spark, folder)}}}/", "")
+
+
 def read_text(spark: SparkSession, path: str) -> str | None:
     """The text of a small file, or of the part files in a folder that Spark wrote; None if absent."""
     file_system, location = resolve(spark, path)

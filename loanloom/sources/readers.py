@@ -4,7 +4,6 @@ import logging
 import re
 from collections.abc import Callable, Sequence
 from pathlib import PurePosixPath
-from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,8 +16,8 @@ from loanloom.operators.lookup import lookup_join
 from loanloom.operators.ranking import number_rows
 from loanloom.schema import FEATURES
 from loanloom.session import checkpoint
-from loanloom.sources.csv_records import NO_HEADER, BrokenFileError, CsvFiles, has_open_lines, scan_records
-from loanloom.sources.files import exists, folder_depth, is_folder
+from loanloom.sources.csv_records import NO_HEADER, BrokenFileError, CsvFiles, has_doubtful_lines, scan_records
+from loanloom.sources.files import exists, input_files, is_folder, name_inside, plain_path
 from loanloom.sources.parquet_layouts import scan_layouts, stack_layouts
 from loanloom.sources.versions import in_force
 
@@ -92,7 +91,7 @@ def scan_csv(
 
     A large file is split among tasks, also if its cells hold line breaks. ``multiline`` says whether they do; if
     neither it nor ``MULTILINE_SETTING`` does, a quick pass finds out. Unless that pass is waived, a quoted cell that
-    is never closed is an error that names its file.
+    is never closed, or text that is not UTF-8, is an error that names its file.
     Every cell is text, unless ``infer_types`` lets the cells of each column vote on its type.
     """
     options = CSV_READ_OPTIONS | _partition_options(path)
@@ -100,7 +99,7 @@ def scan_csv(
     partition_columns = text.columns[1:]
     if multiline is None:
         promised = spark.conf.get(MULTILINE_SETTING, None)
-        multiline = promised.lower() != "false" if promised else has_open_lines(text)
+        multiline = promised.lower() != "false" if promised else has_doubtful_lines(text)
     if multiline:
         found = scan_records(spark, path, **options).require_whole()
         rows = _parse_records(found, path, partition_columns, number_as)
@@ -203,28 +202,13 @@ def scan_lines(spark: SparkSession, path: str) -> DataFrame:
 
     options = {"pathGlobFilter": CSV_GLOB, "recursiveFileLookup": True}
     text = spark.read.options(**options).text(path)
-    if has_open_lines(text):
+    if has_doubtful_lines(text):
         name = name_inside(spark, path, plain_path("origin.file_path"))
         return _records_as_lines(scan_records(spark, path, **options).require_whole(), name)
     named = text.withColumn("file_name", name_inside(spark, path, plain_path("_metadata.file_path")))
     return _numbered(named, "line_id").selectExpr("line_id", "file_name", "value AS line_text")
 
 
-def input_files(scan: DataFrame) -> list[str]:
-    """The paths of the files that a scan has listed, in order."""
-    return sorted(re.sub("^([^:]*:)///", r"\1/", unquote(uri)) for uri in scan.inputFiles())
-
-
-def plain_path(uri: str) -> Column:
-    """A file's path as ``input_files`` spells it, from a column with its URI, in which a plus sign is no space."""
-    return F.url_decode(F.replace(F.regexp_replace(uri, "^([^:]*:)///", "$1/"), F.lit("+"), F.lit("%2B")))
-
-
-def name_inside(spark: SparkSession, folder: str, path: Column) -> Column:
-    """A file's ``path`` inside ``folder``; its bare name if ``folder`` is that file itself."""
-    return F.regexp_replace(path, rf"^[^:]*:(//[^/]*)?(/[^/]+){{{folder_depth(spark, folder)}}}/", "")
-
-
 def fingerprint(spark: SparkSession, path: str) -> str:
     """A text that changes with the names, sizes or times of the files at ``path``. None is read."""
     digest = "hex(bit_xor(xxhash64(path, length, modificationTime)))"

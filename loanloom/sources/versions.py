@@ -50,6 +50,13 @@ def publishing(spark: SparkSession, path: str, keep_history: bool = False) -> It
     write_text(spark, f"{path}/{MARKERS}/{number + 1}.{name}", "")
 
 
+def restore_version(spark: SparkSession, path: str, number: int) -> None:
+    """Put a version that was published whole with ``keep_history`` into force again, by one more marker."""
+    if not exists(spark, f"{path}/{MARKERS}/{number}.version-{number}"):
+        raise FileNotFoundError(f"no version {number} has been published at {path}")
+    write_text(spark, f"{path}/{MARKERS}/{current_version(spark, path).number + 1}.version-{number}", "")
+
+
 def in_force(spark: SparkSession, path: str) -> str:
     """Where to read ``path``: the current version of a published folder or of an entry in one, else itself.
 

@@ -1,5 +1,6 @@
 """Folders whose files differ in columns, types and format. All files are made up, some of them broken."""
 
+import gzip
 import json
 import math
 from datetime import datetime
@@ -94,3 +95,24 @@ def test_each_delivery_is_loaded_or_rejected_on_its_own(spark, tmp_path):
     assert read_csv(out / "rejected_files.csv") == []
     with pytest.raises(BrokenFileError, match="open.csv.*quoted cell"):
         load_deliveries(spark, str(folder / "open.csv"), str(out))
+
+
+def test_files_that_fail_halfway_or_have_another_encoding_are_rejected(spark, tmp_path):
+    folder, text = tmp_path / "in", "age,notes\n" + "".join(f"{n},geprüft\n" for n in range(5_000))
+    write(folder / "sound.parquet", age=[30])
+    write(folder / "bad page.parquet", age=[31])
+    whole = (folder / "bad page.parquet").read_bytes()
+    (folder / "bad page.parquet").write_bytes(whole[:4] + b"\xff" * 30 + whole[34:])
+    (folder / "cut.csv.gz").write_bytes(gzip.compress(text.encode())[:-2_000])
+    for encoding in ("latin-1", "utf-16-le"):
+        (folder / f"{encoding}.csv").write_bytes(text.encode(encoding))
+
+    assert load_deliveries(spark, str(folder), str(tmp_path / "out")).select("age").collect() == [(30,)]
+    assert {line["file_name"]: line["reason"] for line in read_csv(tmp_path / "out" / "rejected_files.csv")} == {
+        **dict.fromkeys(["bad page.parquet", "cut.csv.gz"], deliveries.UNREADABLE),
+        **dict.fromkeys(["latin-1.csv", "utf-16-le.csv"], csv_records.NOT_UTF8),
+    }
+    with pytest.raises(BrokenFileError, match="latin-1.csv.*UTF-8"):
+        scan_table(spark, str(folder / "latin-1.csv"))
+    with pytest.raises(ValueError, match="own output"):
+        load_deliveries(spark, str(folder), str(folder / "out"))

@@ -13,7 +13,7 @@ from loanloom import session
 from loanloom.config import Boosting, FixedThresholds
 from loanloom.jobs.batches import apply_policy
 from loanloom.jobs.preparation import prepare_accounts
-from loanloom.jobs.releases import decide_by_release, publish_release
+from loanloom.jobs.releases import decide_by_release, publish_release, roll_back_release
 from loanloom.models import releases, scoring
 from loanloom.models.boosted import BoostedModel
 from loanloom.models.calibration import Calibration
@@ -115,6 +115,18 @@ def test_a_release_is_the_old_or_the_new_one(spark, stopped_at_every_write, tmp_
     assert load_model(spark, f"{path}/version-1/trees.parquet") == old.model
 
 
+def test_a_release_can_be_rolled_back_but_not_to_one_that_broke_off(spark, tmp_path):
+    path = str(tmp_path)
+    first, second = (Release.publish(spark, path, model_no(n), FixedThresholds(n / 10, n / 5)) for n in (1, 2))
+    with pytest.raises(InterruptedError), versions.publishing(spark, path, keep_history=True):
+        raise InterruptedError
+    with pytest.raises(FileNotFoundError, match="version 3"):
+        roll_back_release(spark, path, 3)
+    assert roll_back_release(spark, path, 1) == first
+    assert Release.publish(spark, path, model_no(9), FixedThresholds()).version == 4
+    assert roll_back_release(spark, path, 2) == second
+
+
 def test_a_first_version_that_broke_off_is_not_in_force(spark, tmp_path):
     with pytest.raises(InterruptedError), versions.publishing(spark, str(tmp_path)):
         raise InterruptedError
