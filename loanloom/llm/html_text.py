@@ -86,31 +86,33 @@ def content_stretches(lines: Sequence[Line], rule: LineBlockRule) -> list[Sequen
     Without titles or article elements those are all that surge. Otherwise the story with the most text wins, and the
     short stretches under its title and between its surges stay too, so that an advert or a picture cuts nothing off.
     """
-    found = list(_stretches(lines, rule.window_lines))
-    if not found:
-        return []
-    surge = min(rule.surge_chars, max(peak for _, peak in found))
-    weights = Counter()
-    for stretch, peak in found:
-        story, weight = stretch[0].story, (peak >= surge) * sum(line.weight for line in stretch)
-        weights[story] += weight * (_MARKED_BONUS if story else 1)
-    ((story, _),) = weights.most_common(1)
-    own = [(stretch, peak >= surge) for stretch, peak in found if stretch[0].story == story]
-    last = max(place for place, (_, surges) in enumerate(own) if surges or (story and story.is_boxed))
-    return [stretch for stretch, surges in own[: last + 1] if surges or story]
+    by_story = defaultdict(list)
+    for stretch, peak in _stretches(lines, rule.window_lines):
+        by_story[stretch[0].story].append((stretch, peak))
+
+    def kept(story: Story | None) -> list[Sequence[Line]]:
+        own = by_story[story]
+        surge = min(rule.surge_chars, max(peak for _, peak in own))
+        last = max(place for place, (_, peak) in enumerate(own) if peak >= surge or (story and story.is_boxed))
+        return [stretch for stretch, peak in own[: last + 1] if peak >= surge or story]
+
+    def weight(stretches: list[Sequence[Line]]) -> int:
+        return sum(line.weight * (_MARKED_BONUS if line.story else 1) for stretch in stretches for line in stretch)
+
+    return max(map(kept, by_story), key=weight, default=[])
 
 
 def lay_out(page: Page, rule: LineBlockRule) -> list[Line]:
     """The lines of a page.
 
-    A box has a blank line on each side, and two if it has several blocks of its own. Furniture and stories are set
-    apart by a whole window of them.
+    A box has a blank line on each side, and two if it has several blocks of its own. None follows a heading.
+    Furniture and stories are set apart by a whole window of them.
     """
     is_furniture = _furniture_blocks(page, rule)
     blanks = [0] * (len(page.blocks) + 1)
     for box in page.boxes:
         for edge in (box.first, box.end):
-            blanks[edge] += 1 + (box.n_own > 1)
+            blanks[edge] += 0 if page.blocks[edge - 1].heading else 1 + (box.n_own > 1)
     lines, before = [], None
     for block, gap, furniture, story in zip(page.blocks, blanks, is_furniture, _stories(page.blocks, is_furniture)):
         lines += [Line()] * (min(gap, rule.window_lines) if (furniture, story) == before else rule.window_lines)
@@ -206,19 +208,28 @@ def _is_comment(box: Box, opening: Block) -> bool:
 
 
 def _stories(blocks: Sequence[Block], is_furniture: Sequence[bool]) -> list[Story | None]:
-    """Each block's story. An article element takes along a title that stands just before it."""
-    stories, titled, article = [], None, None
+    """Each block's story.
+
+    An article takes along a title that stands just before it. Boxes that are only named like one, such as a lead
+    and a body, make one story with their siblings.
+    """
+    stories, titled, articles = [], None, {}
     for place, (block, furniture) in enumerate(zip(blocks, is_furniture)):
         titled = titled if titled and place < titled.end else None
         element = block.box.article
-        if element and place == element.first:
-            article = Story(place, element.end, True)
-            if titled and place - titled.first <= _TITLE_AND_LEAD and not (block.heading or furniture):
-                stories[titled.first :] = [article] * (place - titled.first)
+        owner = element and (element if element.tag == "article" else element.parent)
+        if owner and owner not in articles and not furniture:
+            articles[owner] = Story(place, owner.end, True)
+            if titled and not block.heading:
+                is_near = place - titled.first <= _TITLE_AND_LEAD
+                if element.tag != "article" and (titled.is_boxed or not is_near):
+                    articles[owner] = titled
+                elif is_near:
+                    stories[titled.first :] = [articles[owner]] * (place - titled.first)
         elif block.heading == 1 and not (element or furniture):
             governed = _governed(place, block.box)
             titled = titled if titled and titled[1:] == governed[1:] else governed
-        stories.append(article if element else titled)
+        stories.append(articles.get(owner, titled))
     return stories
 
 

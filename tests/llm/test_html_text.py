@@ -72,6 +72,12 @@ MISLEADING = {
     "a site name": f"<div><h1>Site</h1><p>All the news</p><p>Since 1901</p></div><div><h2>Flood</h2>{EIGHT}</div>",
     "a box per paragraph": "<div><h1>Flood</h1>" + EIGHT.replace("p>", "div>") + "</div><div>Bye</div>",
     "a title above the article": f"<div><h1>Flood</h1><div class=entry-content>{EIGHT}</div></div><div>{OTHER}</div>",
+    "a body in named parts": (
+        f"<h1>Flood</h1><div class=story-lead>{paragraphs(0, 1)}</div><div class=story-text>{paragraphs(1, 7)}</div>"
+        f"<div class=ad>{OTHER}</div><div class=story-text>{paragraphs(7, 8)}</div><div>{OTHER}</div>"
+    ),
+    "a named lead": f"<div><h1>Flood</h1><div class=post-lead>{paragraphs(0, 1)}</div>{paragraphs(1, 8)}</div>",
+    "a title in its own box": f"<div>{LINKS}</div><div><h2>Flood</h2></div><div>{EIGHT}</div><div>Bye</div>",
     "signed comments": f"<div><h1>Flood</h1>{EIGHT}<div>{SIGNED}</div></div>",
     "unsigned comments": f"<div><h1>Flood</h1>{EIGHT}{f'<div><p>{OTHER}</p></div>' * 3}</div>",
     "wrapped unsigned comments": f"<div><h1>Flood</h1>{EIGHT}<div>{f'<div><p>{OTHER}</p></div>' * 3}</div></div>",
@@ -84,6 +90,10 @@ def test_misleading_markup_neither_cuts_the_article_nor_adds_to_it(layout):
     assert main_text(f"<body>{MISLEADING[layout]}") == "\n".join(["Flood", *(f"{n}. {LONG}" for n in range(8))])
 
 
+def test_a_poem_of_short_lines_outweighs_one_long_notice():
+    assert main_text(f"<div>{OTHER}</div><article>{'A short line<br>' * 40}</article>").count("line") == 40
+
+
 def test_boxes_under_headings_of_one_level_are_parts_of_one_article():
     parts = "".join(f"<div><h2>Part {n}</h2>{paragraphs(2 * n, 2 * n + 2)}</div>" for n in range(3))
     assert len(main_text(f"<body><div>{LINKS}</div><div>{parts}</div><div>Bye</div>").splitlines()) == 9
