@@ -43,8 +43,10 @@ TITLES = {
 
 # Capitalised words that are no part of a name.
 _PLAIN_WORDS = (
-    "An And Are As At But By For From Has He If In Is It Of On Or Our Out She That The They This To Was We When "
-    "With You Your Dear Hello Hi Thanks"
+    "After Also Although An And Are As Ask At Because Before But By Call Coach Contact Dear Did Does Finally For From "
+    "Has He Hello Hi However If In Is It Judge Later Meanwhile Now Of On Once Only Or Our Out President Professor "
+    "Senator She Since So Tell Thanks That The Then They This To Today Until Was We When While Why With Yesterday "
+    "Yet You Your"
 ).split()
 
 # Latin, Greek, Cyrillic and Arabic letters. Scripts written without spaces are left out, so an entity may touch them.
