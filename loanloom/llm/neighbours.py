@@ -146,7 +146,7 @@ def build_index(
 ) -> PermutationIndex:
     """Index all ``usable_vectors``. Different lengths are an error, and an empty table gives an empty index."""
     spark, usable = vectors.sparkSession, usable_vectors(vectors, id_col, vector_col)
-    n_vectors = measure(usable.withColumnRenamed("vector", "point")).n
+    n_vectors = measure(usable, "vector").n
     if not n_vectors:
         nothing = usable.selectExpr("*", "cast(NULL AS array<short>) AS permutation")
         return PermutationIndex(nothing, np.zeros((0, 0)), np.zeros(0, dtype=np.int64), 0, settings)

@@ -1,13 +1,16 @@
 """Embeddings on an integer grid, where sums and distances are exact."""
 
+import math
 from collections.abc import Iterator
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.functions.sql import literal, quoted
+from loanloom.workers import to_matrix
 
 # Vectors handled at once, so that a task's working arrays stay small whatever the batch size.
 CHUNK_VECTORS = 1_024
@@ -34,13 +37,20 @@ def on_grid(vector_col: str, scale: int) -> Column:
     return F.expr(f"transform({quoted(vector_col)}, entry -> floor({literal(float(scale))} * double(entry)))")
 
 
-def measure(points: DataFrame) -> Extent:
-    """The extent of the column ``point``. Vectors of different lengths are an error, since they share no space."""
-    largest = "max(greatest(double(array_max(point)), -double(array_min(point))))"
-    n, shortest, longest, size = points.selectExpr("count(1)", "min(size(point))", "max(size(point))", largest).first()
+def grid_matrix(vectors: pa.Array | pa.ChunkedArray, scale: int) -> np.ndarray:
+    """``on_grid`` inside a task, where it takes no loop over the entries."""
+    return np.floor(scale * to_matrix(vectors).astype(float)).astype(np.int64)
+
+
+def measure(rows: DataFrame, vector_col: str = "point", scale: int = 1) -> Extent:
+    """The extent of complete vectors on a grid. Different lengths are an error, since they share no space."""
+    vector = quoted(vector_col)
+    largest = f"max(greatest(double(array_max({vector})), -double(array_min({vector}))))"
+    lengths = f"min(size({vector}))", f"max(size({vector}))"
+    n, shortest, longest, size = rows.selectExpr("count(1)", *lengths, largest).first()
     if shortest != longest:
         raise ValueError(f"the vectors differ in length, from {shortest} to {longest}")
-    return Extent(n, longest or 0, int(size or 0))
+    return Extent(n, longest or 0, math.ceil(scale * (size or 0)))
 
 
 def vector_chunks(batches: Iterator[pa.RecordBatch], size: int = CHUNK_VECTORS) -> Iterator[pa.RecordBatch]:

@@ -18,10 +18,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanloom.functions.sql import literal_array
+from loanloom.functions.sql import to_column
 from loanloom.llm.parameters import load_parameters, save_parameters
 from loanloom.llm.totals import add_up
-from loanloom.llm.vectors import CHUNK_VECTORS, Extent, is_complete, measure, on_grid, vector_chunks
+from loanloom.llm.vectors import CHUNK_VECTORS, Extent, grid_matrix, is_complete, measure, on_grid, vector_chunks
 from loanloom.staging import Scratch
 from loanloom.workers import share, to_lists, to_matrix
 
@@ -32,6 +32,8 @@ MAX_GRID_ENTRY = 1 << 29
 # Sums of squares outgrow 64 bits, so they are added up as three digits of this many bits.
 _DIGIT_BITS = 21
 _DIGITS = 3
+# With room for the rounding of a sum of doubles.
+_LARGEST_LONG = 2.0**63 * (1 - 1e-9)
 _KIND = "whitening"
 
 
@@ -74,10 +76,10 @@ class Whitening:
         shared = share(rows.sparkSession, self)
 
         @F.arrow_udf("array<double>")
-        def whiten(points: pa.Array) -> pa.Array:
-            return to_lists(shared.value.project(to_matrix(points)))
+        def whiten(vectors: pa.Array) -> pa.Array:
+            return to_lists(shared.value.project(grid_matrix(vectors, shared.value.scale)))
 
-        return rows.where(is_complete(vector_col)).withColumn(name, whiten(on_grid(vector_col, self.scale)))
+        return rows.where(is_complete(vector_col)).withColumn(name, whiten(to_column(vector_col)))
 
     def project(self, points: np.ndarray) -> np.ndarray:
         """Whiten a matrix of grid vectors. An axis without variance gives 0."""
@@ -90,9 +92,15 @@ class Whitening:
 
     def deviation(self, vector_col: str = "embedding") -> Column:
         """A complete vector's exact squared distance from the mean, times ``n`` squared; null beyond 64 bits."""
-        sums = F.expr(f"cast({literal_array(self.sums.tolist())} AS array<long>)")
-        gaps = F.zip_with(on_grid(vector_col, self.scale), sums, lambda entry, total: entry * self.n - total)
-        return F.aggregate(gaps, F.lit(0).cast("long"), lambda total, gap: F.try_add(total, F.try_multiply(gap, gap)))
+        scale, n, sums = self.scale, self.n, self.sums
+
+        @F.arrow_udf("long")
+        def squared_gaps(vectors: pa.Array) -> pa.Array:
+            points = grid_matrix(vectors, scale)
+            too_large = np.square(float(n) * points - sums).sum(axis=1) > _LARGEST_LONG
+            return pa.array(np.square(n * points - sums).sum(axis=1), mask=too_large)
+
+        return squared_gaps(to_column(vector_col))
 
 
 def fit_whitening(

@@ -70,6 +70,12 @@ def test_no_usable_vector_gives_no_rows(spark, tables, vectors):
     assert result.collect() == [] and [kind for _, kind in result.dtypes[-3:]] == ["double"] * 3
 
 
+def test_a_deviation_beyond_64_bits_is_null(frame):
+    table = frame([(n, [2e6 if n else -2e6, float(n)]) for n in range(6)], SCHEMA)
+    found = [deviation for (deviation,) in table.select(fit_whitening(table).deviation()).collect()]
+    assert found == [None, *((256 * 4 * 10**6) ** 2 + (256 * (6 * n - 15)) ** 2 for n in range(1, 6))]
+
+
 def test_vectors_that_share_no_space_or_grid_are_refused(frame):
     with pytest.raises(ValueError, match="differ in length"):
         fit_whitening(frame([(1, [1.0]), (2, [1.0, 2.0])], SCHEMA))
