@@ -25,9 +25,9 @@ from loanloom.llm import distance_bounds
 from loanloom.llm.distance_bounds import MAX_ENTRIES, MAX_SQUARED_DISTANCE, Bounds, squared_distances, squared_lengths
 from loanloom.llm.parameters import load_parameters, save_parameters
 from loanloom.llm.totals import add_up
-from loanloom.llm.vectors import Extent, is_complete, measure, on_grid, vector_chunks
+from loanloom.llm.vectors import Extent, grid_matrix, is_complete, measure, vector_chunks
 from loanloom.staging import Scratch, store
-from loanloom.workers import share, to_lists, to_matrix
+from loanloom.workers import share, to_lists
 
 _KIND = "set of codebooks"
 
@@ -37,17 +37,17 @@ class CodeSettings:
     """A code has one byte for each of ``n_parts``, from codebooks of ``n_entries`` fitted in ``n_rounds``.
 
     The other settings trade stored bounds against distance computations, and never change the result. A part
-    tracks ``min_bounds`` entries at first, when the entries still move far. That number doubles, up to ``max_bounds``,
-    while more than ``search_share`` of the parts need a full search. Otherwise it falls to the least that would have
-    kept full searches to that share.
+    tracks ``max_bounds`` entries at first. After each round that number falls halfway to the least that would have
+    left only ``search_share`` of the parts to a full search, but not below ``min_bounds``. If none would have, it
+    doubles again.
     """
 
     n_parts: int = 4
     n_entries: int = MAX_ENTRIES
     n_rounds: int = 4
     scale: int = 1_024
-    min_bounds: int = 4
-    max_bounds: int = 16
+    min_bounds: int = 8
+    max_bounds: int = 32
     search_share: float = 0.10
 
     def __post_init__(self) -> None:
@@ -58,7 +58,8 @@ class CodeSettings:
         """The next number of bounds, given how many parts had 0, 1, ... rivals and lastly needed a full search."""
         beyond = rivals.sum() - np.cumsum(rivals[:-1])
         enough = np.flatnonzero(beyond <= self.search_share * rivals.sum())
-        return int(np.clip(enough[0] if len(enough) else 2 * (len(rivals) - 2), self.min_bounds, self.max_bounds))
+        b = len(rivals) - 2
+        return int(np.clip((enough[0] + b) // 2 if len(enough) else 2 * b, self.min_bounds, self.max_bounds))
 
 
 @dataclass(frozen=True)
@@ -84,16 +85,16 @@ class Codebooks:
 
     def encode(self, rows: DataFrame, vector_col: str = "embedding", name: str = "code") -> DataFrame:
         """The rows whose vector is complete, with its code. Another length than the fitted one is an error."""
-        shared = share(rows.sparkSession, self.entries)
+        shared, scale = share(rows.sparkSession, self.entries), self.scale
 
         @F.arrow_udf("binary")
-        def nearest(points: pa.Array) -> pa.Array:
+        def nearest(vectors: pa.Array) -> pa.Array:
             books = shared.value
-            parts = to_matrix(points).reshape(len(points), len(books), books.shape[2]).swapaxes(0, 1)
+            parts = _parts(vectors, len(books), scale)
             codes = [squared_distances(part, book).argmin(axis=1) for part, book in zip(parts, books)]
             return _to_binary(np.stack(codes, axis=1).astype(np.uint8))
 
-        return rows.where(is_complete(vector_col)).withColumn(name, nearest(on_grid(vector_col, self.scale)))
+        return rows.where(is_complete(vector_col)).withColumn(name, nearest(to_column(vector_col)))
 
     def decode(self, rows: DataFrame, code_col: str = "code", name: str = "embedding") -> DataFrame:
         """The rows that have a code, with the vector that it stands for: the middle of its entries' grid cells."""
@@ -134,20 +135,20 @@ def compress_vectors(
     """
     carried = [name for name in dict.fromkeys([id_col, *keep]) if name not in ("code", "error")]
     points = rows.where(is_complete(vector_col)).select(
-        F.struct(*map(quoted, carried)).alias("carried"), on_grid(vector_col, settings.scale).alias("point")
+        F.struct(*map(quoted, carried)).alias("carried"), to_column(vector_col).alias("vector")
     )
-    extent = measure(points)
+    extent = measure(points, "vector", settings.scale)
     if not extent.n:
         nothing = points.selectExpr("carried.*", "binary(NULL) AS code", "bigint(NULL) AS error")
         return Compression(Codebooks(np.zeros((settings.n_parts, 0, 0), dtype=np.int64), settings.scale), nothing, [])
 
     layout = _Layout.of(extent, settings)
-    first = points.orderBy(F.col("carried")[id_col].asc_nulls_last(), "point").limit(settings.n_entries)
-    books = to_matrix(first.select("point").toArrow()["point"]).reshape(-1, *layout.shape).swapaxes(0, 1)
+    first = points.orderBy(F.col("carried")[id_col].asc_nulls_last(), "vector").limit(settings.n_entries)
+    books = _parts(first.select("vector").toArrow()["vector"], settings.n_parts, settings.scale)
     most_bounds, history = books.shape[1] - 1, []
     with Scratch(rows.sparkSession, "vector-codes") as scratch:
-        layout = layout._replace(b=min(settings.min_bounds, most_bounds))
-        table = scratch.store(_first_assignment(points, layout, books))
+        layout = layout._replace(b=min(settings.max_bounds, most_bounds))
+        table = scratch.store(_first_assignment(points, layout, books, settings.scale))
         for _ in range(settings.n_rounds):
             moved, rivals = _centroids(table, layout, books)
             wanted = layout._replace(b=min(settings.adapted_bounds(rivals), most_bounds), tested=layout.b)
@@ -178,7 +179,7 @@ class _Layout(NamedTuple):
         if farthest > MAX_SQUARED_DISTANCE:
             raise ValueError(f"the components are too large for exact distances at a scale of {settings.scale}")
         component, distance = np.min_scalar_type(-extent.largest - 1), np.min_scalar_type(math.isqrt(farthest) + 1)
-        return cls((settings.n_parts, width), component, distance, settings.min_bounds, settings.min_bounds)
+        return cls((settings.n_parts, width), component, distance, settings.max_bounds, settings.max_bounds)
 
     @property
     def dtype(self) -> np.dtype:
@@ -205,11 +206,15 @@ class _Layout(NamedTuple):
         return [records[name].swapaxes(0, 1).astype(np.int64, order="C") for name in names]
 
 
-def _first_assignment(points: DataFrame, layout: _Layout, books: np.ndarray) -> DataFrame:
+def _parts(vectors: pa.Array | pa.ChunkedArray, n_parts: int, scale: int) -> np.ndarray:
+    return grid_matrix(vectors, scale).reshape(len(vectors), n_parts, -1).swapaxes(0, 1)
+
+
+def _first_assignment(points: DataFrame, layout: _Layout, books: np.ndarray, scale: int) -> DataFrame:
     shared = share(points.sparkSession, books)
 
     def assign(chunk: pa.RecordBatch) -> dict[str, pa.Array]:
-        parts = to_matrix(chunk["point"]).reshape(-1, *layout.shape).swapaxes(0, 1)
+        parts = _parts(chunk["vector"], len(shared.value), scale)
         bounds = [distance_bounds.search(part, book, layout.b) for part, book in zip(parts, shared.value)]
         return {"state": layout.pack(parts, bounds, np.full(parts.shape[:2], layout.tested + 1))}
 

@@ -46,7 +46,7 @@ def test_the_number_of_bounds_follows_their_use():
     settings = CodeSettings(min_bounds=1, max_bounds=6, search_share=0.1)
     assert settings.adapted_bounds(np.array([10, 10, 10, 70])) == 4
     assert settings.adapted_bounds(np.array([10, 10, 10, 10, 10, 50])) == 6
-    assert settings.adapted_bounds(np.array([70, 15, 10, 2, 2, 1])) == 2
+    assert settings.adapted_bounds(np.array([70, 15, 10, 2, 2, 1])) == 3
     assert settings.adapted_bounds(np.array([100, 0, 0, 0])) == 1
 
 
