@@ -8,8 +8,8 @@ the quotes through each block under both assumptions, and a prefix scan over the
     1       back on / Monday          no, yes                                    inside
     2       or later" / 2,"paid"      no, no                                     inside
 
-The scan also numbers the records and finds the broken files. A second pass then joins lines into records where they
-lie. Only the record that straddles two blocks is shuffled.
+The scan also numbers the records and finds the broken files. Lines are then joined into records where they lie.
+Only the few records that straddle two blocks are shuffled, once, in a pass of their own.
 
 A quote opens a cell only at the cell's start, so ``5" disk`` is plain text. Once a record has run over a line break
 it must be strictly quoted: otherwise a lost closing quote would make the next note's opening quote pass for it,
@@ -192,7 +192,7 @@ def _records(lines: DataFrame, blocks: DataFrame) -> DataFrame:
         straddled = blocks.where("fault IS NULL AND (starts_open OR ends_open)").select("block_id")
         parts = raw.join(F.broadcast(straddled), "block_id", "left_semi").mapInArrow(assemble, _PIECE)
         joined = F.expr("aggregate(sort_array(collect_list(struct(start, piece))).piece, X'', (a, b) -> a || b)")
-        records = records.union(parts.where("NOT is_whole").groupBy("file_id", "record_no").agg(joined))
+        records = records.union(checkpoint(parts.where("NOT is_whole").groupBy("file_id", "record_no").agg(joined)))
     return records.selectExpr("file_id", "record_no", f"{_text_sql('piece')} AS record")
 
 

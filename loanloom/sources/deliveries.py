@@ -37,7 +37,7 @@ COLUMN_TYPES = {
 }
 
 UNKNOWN_FORMAT = "its suffix is neither that of CSV nor that of Parquet"
-DAMAGED_PARQUET = "it is not a whole Parquet file"
+DAMAGED_PARQUET = "it is not a whole Parquet file with columns that Spark can read"
 NO_FEATURES = "it has none of the feature columns"
 UNREADABLE = "it cannot be read to its end"
 

@@ -12,6 +12,7 @@ from functools import reduce
 from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import NumericType
 
@@ -24,10 +25,12 @@ MAX_LAYOUTS = 500
 
 # How the Parquet library reports a file that is cut off or of another format. Other errors may pass on a retry.
 _DAMAGE_SIGNS = ("is not a Parquet file", "corrupted file", "can not read class")
+# How Spark reports a type that it lacks, such as nanosecond times, and a repeated column name.
+_REFUSALS = ("PARQUET_TYPE", "COLUMN_ALREADY_EXISTS")
 
 
 class Layouts(NamedTuple):
-    """A scan for each distinct schema, and the files whose footer is damaged."""
+    """A scan for each distinct schema, and the files whose footer is damaged or whose schema Spark refuses."""
 
     scans: list[DataFrame]
     damaged: list[str]
@@ -54,7 +57,14 @@ def scan_layouts(spark: SparkSession, files: Sequence[str], **options: str) -> L
     damaged = groups.pop(None, [])
     if len(groups) > MAX_LAYOUTS:
         raise ValueError(f"the Parquet files have more than {MAX_LAYOUTS} different schemas")
-    scans = [spark.read.options(**options).parquet(*map(glob_literal, group)) for group in groups.values()]
+    scans = []
+    for group in groups.values():
+        try:
+            scans.append(spark.read.options(**options).parquet(*map(glob_literal, group)))
+        except AnalysisException as error:
+            if not (error.getCondition() or "").startswith(_REFUSALS):
+                raise
+            damaged += group
     return Layouts(scans, damaged)
 
 

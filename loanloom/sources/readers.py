@@ -131,7 +131,7 @@ def scan_parquet(
     files = input_files(spark.read.schema("_none int").parquet(path))
     scans, damaged = scan_layouts(spark, files, basePath=_table_root(path))
     if damaged or not scans:
-        raise BrokenFileError(f"{next(iter(damaged), path)} is not a whole Parquet file")
+        raise BrokenFileError(f"{next(iter(damaged), path)} is not a whole Parquet file that Spark can read")
     placed = [scan.withColumn("_place", _place_in_files()) for scan in scans]
     stacked = stack_layouts(list(map(conform, placed)) if conform else placed)
     return _numbered(stacked, number_as, F.col("_place")).drop("_place")

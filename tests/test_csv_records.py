@@ -56,12 +56,12 @@ def test_records_are_whole_and_in_order_wherever_blocks_and_batches_end(spark, s
     assert len({row[4] for row in found[:200]}) > 3
 
 
-def test_only_records_that_straddle_blocks_are_shuffled(spark, small_blocks, setting, capsys, tmp_path):
+def test_the_records_are_read_in_one_scan_without_a_shuffle(spark, small_blocks, setting, capsys, tmp_path):
     setting("spark.sql.maxPlanStringLength", "1000000")
     (tmp_path / "notes.csv").write_bytes(as_csv([["note"], *[["a\nb\nc\nd\ne"]] * 1_000]))
-    scan_csv(spark, str(tmp_path / "notes.csv")).explain()
-    _, below_the_shuffle = capsys.readouterr().out.split("Exchange hashpartitioning")
-    assert "NOT is_whole" in below_the_shuffle.split("MapInArrow")[0]
+    scan_csv(spark, str(tmp_path / "notes.csv"), number_as="row_id").explain()
+    plan = capsys.readouterr().out
+    assert plan.count("FileScan") == 1 and "Exchange" not in plan
 
 
 @pytest.mark.parametrize("later_note", ["", '"paid"', '"two\nlines"', '",odd"'])

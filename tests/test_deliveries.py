@@ -59,6 +59,7 @@ def test_each_delivery_is_loaded_or_rejected_on_its_own(spark, tmp_path):
     folder, out, long_id, noon = tmp_path / "in take", tmp_path / "out", 2**53 + 1, datetime(2025, 1, 2, 12)
     write(folder / "bank" / "a+b.PQ", row_id=[1, 2], Age=[30.0, None], limit_bal=[math.inf, 5.0], branch=["x", None])
     write(folder / "other.parquet", weather=["fair"])
+    write(folder / "nanos.parquet", age=[1], received_at=pa.array([1], pa.timestamp("ns")))
     files = {
         "notes.CSV": f'Row ID,PAY_0,notes,zip,zip,received_at\r\n{long_id},2.0,"a,""b""\r\n c",1,007,{noon}\r\n4,NA,""',
         "open.csv": 'row_id,age,notes\n5,20,\n6,21,"open\n7,22,\n',
@@ -87,7 +88,7 @@ def test_each_delivery_is_loaded_or_rejected_on_its_own(spark, tmp_path):
         "torn.csv": csv_records.MISPLACED_QUOTE,
         **dict.fromkeys(["empty.csv", "blank.csv"], csv_records.NO_HEADER),
         **dict.fromkeys(["other.csv", "other.parquet"], deliveries.NO_FEATURES),
-        "false.parquet": deliveries.DAMAGED_PARQUET,
+        **dict.fromkeys(["false.parquet", "nanos.parquet"], deliveries.DAMAGED_PARQUET),
         "book.xlsx": deliveries.UNKNOWN_FORMAT,
     }
 
