@@ -18,9 +18,6 @@ from loanloom.llm.frames import texts_of
 from loanloom.llm.words import offsets_of, ranges, row_chunks
 from loanloom.workers import share
 
-# A worker forgets the rarer half of the words it has tokenized when they and their ids take this much memory.
-WORD_CACHE_BYTES = 32 << 20
-
 # The known words are hashed again for every chunk of text, so chunks are larger than usual.
 _CHUNK_BYTES = 4 << 20
 _ID_LISTS = pa.list_(pa.uint32())
@@ -34,12 +31,14 @@ class Tokenization:
     """A ``tokenizers`` file, and the id that ends each document. The file is read once and sent to the executors.
 
     Set ``by_word`` if the tokenizer drops white space and no token spans it. Each distinct word is then
-    tokenized once per worker, which gives the same ids several times faster.
+    tokenized once per worker, which gives the same ids several times faster. A worker forgets the rarer half of
+    its words when they and their ids take ``cache_bytes``; looking them up takes several times as much.
     """
 
     path: str
     end_id: int = 0
     by_word: bool = False
+    cache_bytes: int = 32 << 20
 
 
 def cut_into_pieces(
@@ -59,7 +58,7 @@ def cut_into_pieces(
     definition = share(documents.sparkSession, Path(tokenization.path).read_text(encoding="utf-8"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(definition.value)
+        encoder = _encoder(definition.value, tokenization.cache_bytes)
         encode = encoder.encode_by_word if tokenization.by_word else encoder.encode
         for chunk in row_chunks(batches, _CHUNK_BYTES):
             lists = encode(chunk["text"].fill_null(""))
@@ -87,8 +86,8 @@ def cut_into_pieces(
 class Encoder:
     """Turns texts into lists of ids."""
 
-    def __init__(self, definition: str) -> None:
-        self._tokenizer = Tokenizer.from_str(definition)
+    def __init__(self, definition: str, cache_bytes: int = Tokenization.cache_bytes) -> None:
+        self._tokenizer, self._cache_bytes = Tokenizer.from_str(definition), cache_bytes
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._words, self._ids = pa.array([], pa.string()), pa.array([], _ID_LISTS)
@@ -105,7 +104,7 @@ class Encoder:
 
     def encode_by_word(self, texts: pa.Array) -> pa.ListArray:
         """Hand only unseen words to the tokenizer, and put the texts together from the ids of their words."""
-        if self._words.nbytes + self._ids.nbytes > WORD_CACHE_BYTES:
+        if self._words.nbytes + self._ids.nbytes > self._cache_bytes:
             self._forget_rare_words()
         split, n_known = pc.ascii_split_whitespace(texts), len(self._words)
         coded = pa.concat_arrays([self._words, split.flatten().cast(pa.string())]).dictionary_encode()
@@ -123,7 +122,7 @@ class Encoder:
 
 
 @lru_cache(maxsize=1)
-def _encoder(definition: str) -> Encoder:
+def _encoder(definition: str, cache_bytes: int) -> Encoder:
     """The worker's encoder. It runs on one thread, since Spark already gives every core a task."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    return Encoder(definition)
+    return Encoder(definition, cache_bytes)

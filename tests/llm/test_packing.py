@@ -13,7 +13,6 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from loanloom.llm import tokens
 from loanloom.llm.packing import assemble_sequences, pack_documents
 from loanloom.llm.packing_plan import best_fit, fit_repeats, full_patterns, plan_sequences
 from loanloom.llm.queries import word_tokenization
@@ -49,8 +48,8 @@ def test_word_by_word_gives_the_ids_of_the_whole_text(tokenizer, encoder, texts)
     assert encoder.encode(pa.array(texts)).to_pylist() == expected
 
 
-def test_a_full_word_cache_still_gives_the_right_ids(tokenizer, encoder, monkeypatch):
-    monkeypatch.setattr(tokens, "WORD_CACHE_BYTES", 1)
+def test_a_full_word_cache_still_gives_the_right_ids(tokenizer):
+    encoder = Encoder(tokenizer.to_str(), cache_bytes=1)
     for text in ("one two", "three two"):
         assert encoder.encode_by_word(pa.array([text]))[0].as_py() == tokenizer.encode(text).ids
 
