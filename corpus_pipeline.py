@@ -10,6 +10,7 @@ repeated rows is stated by the operator that a stage calls.
 """
 
 import logging
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,10 +23,14 @@ from loanloom.llm.packing import assemble_sequences, pack_documents
 from loanloom.llm.quality import train_quality_model
 from loanloom.llm.queries import MIN_QUALITY, surrogate_key, training_labels, word_tokenization
 from loanloom.llm.surrogates import replace_personal_data
+from loanloom.llm.tokens import Tokenization
 from loanloom.session import new_folder
 from loanloom.sources.readers import read_table
 from loanloom.staging import Scratch, store
 
+# The earlier stages leave the executors' heaps at their full size, so the tokenizer gets less memory than on its own.
+WORD_CACHE_BYTES = 10 << 20
+
 _log = logging.getLogger(__name__)
 
 
@@ -57,7 +62,7 @@ def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place every document's tokens in sequences of 2,048, as one row per piece."""
-    return pack_documents(docs, word_tokenization())
+    return pack_documents(docs, _tokenization())
 
 
 STAGES = [
@@ -78,7 +83,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 def build_corpus(spark: SparkSession, data_dir: str, out_dir: str) -> None:
     """Write the cleaned ``documents`` and the packed ``sequences`` of their token ids, ready to train on."""
     cleaned = clean_documents(spark, data_dir, f"{out_dir}/documents")
-    packed = pack_documents(cleaned, word_tokenization(), with_ids=True)
+    packed = pack_documents(cleaned, _tokenization(), with_ids=True)
     assemble_sequences(packed).write.parquet(f"{out_dir}/sequences")
 
 
@@ -93,5 +98,9 @@ def clean_documents(spark: SparkSession, sf_dir: str, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def _tokenization() -> Tokenization:
+    return replace(word_tokenization(), cache_bytes=WORD_CACHE_BYTES)
+
+
 if __name__ == "__main__":
     main(program=Program("corpus_pipeline", "From raw documents to packed training sequences.", [build_corpus]))
