@@ -8,16 +8,13 @@ the quotes through each block under both assumptions, and a prefix scan over the
     1       back on / Monday          no, yes                                    inside
     2       or later" / 2,"paid"      no, no                                     inside
 
-The scan also numbers the records and finds the broken files. Lines are then joined into records where they lie.
-Only the few records that straddle two blocks are shuffled, once, in a pass of their own.
-
-A quote opens a cell only at the cell's start, so ``5" disk`` is plain text. Once a record has run over a line break
-it must be strictly quoted: otherwise a lost closing quote would make the next note's opening quote pass for it,
-and the rows between the two would vanish into one cell.
+The scan also numbers the records and finds the broken files. In a second pass, lines are joined into records where
+they lie. The few records that straddle blocks are put together from the blocks' edges, which the first pass has
+kept, and nothing else is shuffled.
 """
 
 from collections.abc import Iterator
-from itertools import groupby, pairwise
+from itertools import chain, groupby, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -25,11 +22,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from loanloom.functions.sql import literal, quoted
 from loanloom.functions.text import csv_cells, unquote_sql
 from loanloom.session import checkpoint
+from loanloom.sources.csv_lines import OPENS, Lines, Walk
 from loanloom.workers import share, share_code
 
 UNCLOSED_QUOTE = "it ends inside a quoted cell"
@@ -40,19 +39,12 @@ NOT_UTF8 = "it is not UTF-8 text"
 # The tasks are told how each block starts, in some 30 bytes. This many blocks of 128 MB make over 500 TB.
 MAX_BLOCKS = 1 << 22
 
-_QUOTED_TEXT = '(?:[^"]++|"")*+'
-_LOOSE_CELL = f'(?:"{_QUOTED_TEXT}"|(?!"))[^,]*+'
-_STRICT_CELL = f'(?:"{_QUOTED_TEXT}"|[^,"]*+)'
-# A line that ends inside a cell if it starts outside one; one that does so if it starts inside; one that closes it.
-_OPENS = rf"""contains(line, '"') AND line RLIKE r'^(?:{_LOOSE_CELL},)*+"{_QUOTED_TEXT}\z'"""
-_STAYS = rf"""NOT contains(line, '"') OR line RLIKE r'^{_QUOTED_TEXT}(?:",(?:{_STRICT_CELL},)*+"{_QUOTED_TEXT})?\z'"""
-_CLOSES = rf"""line RLIKE r'^{_QUOTED_TEXT}"(?:,{_STRICT_CELL})*+[\r\n]*\z'"""
-# UTF-16 without a byte-order mark is valid UTF-8, but for its zero bytes.
-_FOREIGN = "NOT is_valid_utf8(line) OR contains(line, chr(0) || ',' || chr(0))"
-
-_OUTCOME = (
-    "header binary, is_foreign boolean, ends_inside array<boolean>, misquoted array<boolean>, n_records array<long>"
-)
+# Java's matcher recurses for every repeat that it might have to give back, and this pattern never has to.
+_OPENS = f"""contains(value, '"') AND value RLIKE r'{OPENS.replace("*", "*+")}'"""
+_FOREIGN = "NOT is_valid_utf8(value) OR contains(value, chr(0) || ',' || chr(0))"
+
+_OUTCOME = """header binary, is_foreign boolean, lead binary,
+    ends_inside array<boolean>, misquoted array<boolean>, n_records array<long>, tails array<binary>"""
 _PIECE = "file_id long, start long, record_no long, is_whole boolean, piece binary"
 _SPLIT_SETTING = "spark.sql.files.minPartitionNum"
 
@@ -81,22 +73,23 @@ class CsvFiles(NamedTuple):
 
 def has_doubtful_lines(text: DataFrame) -> bool:
     """Whether any line of a text scan ends inside a quoted cell or is not UTF-8. If not, every line is a record."""
-    return not text.selectExpr("value AS line").where(f"({_OPENS}) OR {_FOREIGN}").isEmpty()
+    return not text.where(f"({_OPENS}) OR {_FOREIGN}").isEmpty()
 
 
 def scan_records(spark: SparkSession, path: str, only: Column | None = None, **options: str | bool) -> CsvFiles:
     """Examine the files that Spark's text reader finds with these ``options``, or ``only`` some by their metadata."""
     share_code(spark)
     lines = _scan_blocks(spark, path, F.lit(True) if only is None else only, options)
-    blocks = checkpoint(_settle(_outcomes(lines)))
+    outcomes = checkpoint(_outcomes(lines))
+    blocks = checkpoint(_settle(outcomes))
     named = blocks.where("start = 0").withColumn("cells", csv_cells(F.expr(_text_sql("header"))))
     headers = f"transform(cells, cell -> {unquote_sql('cell')}) AS headers"
     files = named.selectExpr("file_id", "origin", headers, "n_before", "fault")
-    return CsvFiles(files, _records(lines, blocks))
+    return CsvFiles(files, _records(lines, outcomes, blocks))
 
 
 def _scan_blocks(spark: SparkSession, path: str, only: Column, options: dict) -> DataFrame:
-    """Every ``line`` with its own line end, its block, and what it does to the quote state.
+    """The bytes of every ``line``, with its file and block.
 
     Spark sizes blocks by the number of cores at the time of each scan. The files are therefore opened through a copy
     of the session in which that number is fixed, so the passes see the same blocks even if executors come and go.
@@ -104,54 +97,38 @@ def _scan_blocks(spark: SparkSession, path: str, only: Column, options: dict) ->
     fixed = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
     fixed.conf.set(_SPLIT_SETTING, spark.conf.get(_SPLIT_SETTING, None) or spark.sparkContext.defaultParallelism)
     text = fixed.read.options(**options).text(path, lineSep="\n").where(only)
-    lone_returns = r"instr(value, '\r') BETWEEN 1 AND length(value) - 1"
     lines = text.selectExpr(
         "xxhash64(_metadata.file_path) AS file_id",
         "xxhash64(_metadata.file_path, _metadata.file_block_start, _metadata.file_block_length) AS block_id",
         "_metadata.file_block_start AS start",
         f"struct({', '.join(['_metadata.file_path', *map(quoted, text.columns[1:])])}) AS origin",
-        rf"explode(IF({lone_returns}, split(value || '\n', r'(?<=\r)(?!\n)'), array(value || '\n'))) AS line",
+        "binary(value) AS line",
     )
     own = spark.range(0).select(*[F.lit(None).cast(field.dataType).alias(field.name) for field in lines.schema])
-    flags = f"{_OPENS} AS opens", f"{_STAYS} AS stays", r"ltrim(line) IN ('\n', '\r\n', '\r') AS is_empty"
-    return own.limit(0).union(lines).selectExpr("*", *flags)
+    return own.limit(0).union(lines)
 
 
 def _outcomes(lines: DataFrame) -> DataFrame:
     """A row per block. Each array holds the outcome if the block starts outside a cell, and then if inside."""
 
     def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, runs in _by_block(batches):
-            inside, misquoted, n_records = [False, True], [False, False], [0, 0]
-            first, header, is_foreign = None, b"", False
+        for keys, runs in _by_block(batches):
+            outside, inside, is_foreign = Walk(False, None if keys["start"][0].as_py() else b""), Walk(True), False
             for run in runs:
-                first = first or run.select(["block_id", "file_id", "start", "origin"]).take([0])
-                is_foreign |= _flags(run, "is_foreign").any()
-                for case in (0, 1):
-                    states = _quote_states(run, inside[case])
-                    begun = n_records[case] + np.cumsum(~states[:-1] & ~_flags(run, "is_empty"))
-                    if not case:
-                        header += b"".join(run["line"].filter(begun == 1).drop_null().to_pylist())
-                    misquoted[case] |= bool((states[:-1] & _flags(run, "is_stray")).any())
-                    inside[case], n_records[case] = bool(states[-1]), int(begun[-1])
-            whole_header = pa.array([header if header and n_records[0] > inside[0] else None], pa.binary())
-            columns = [*first.columns, whole_header, [is_foreign], [inside], [misquoted], [n_records]]
-            yield pa.record_batch(columns, schema.names)
-
-    flagged = lines.selectExpr(
-        "* EXCEPT (origin, line)",
-        f"NOT (stays OR {_CLOSES}) AS is_stray",
-        f"{_FOREIGN} AS is_foreign",
-        "IF(start = 0, origin, NULL) AS origin",
-        "IF(start = 0, binary(line), NULL) AS line",
-    )
-    keys = flagged.select("block_id", "file_id", "start", "origin").schema
-    schema = StructType([*keys, *StructType.fromDDL(_OUTCOME)]).toNullable()
-    return flagged.mapInArrow(follow, schema)
+                is_foreign = is_foreign or run.is_foreign()
+                outside.advance(run)
+                inside.advance(run)
+            header = outside.header if outside.n_records > outside.inside else None
+            cases = zip(*[(walk.inside, walk.misquoted, walk.n_records, walk.tail) for walk in (outside, inside)])
+            yield pa.record_batch([*keys.columns, [header], [is_foreign], [inside.lead], *zip(cases)], schema=layout)
+
+    schema = StructType([*lines.drop("line").schema, *StructType.fromDDL(_OUTCOME)]).toNullable()
+    layout = to_arrow_schema(schema)
+    return lines.withColumn("origin", F.expr("IF(start = 0, origin, NULL)")).mapInArrow(follow, schema)
 
 
 def _settle(outcomes: DataFrame) -> DataFrame:
-    """The prefix scan, as in ``_quote_states`` but over blocks: how each starts and ends, and its file's fault."""
+    """The prefix scan, as over lines but now over blocks: how each starts and ends, and its file's fault."""
     along = "OVER (PARTITION BY file_id ORDER BY start)"
     whole = "OVER (PARTITION BY file_id ORDER BY start ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
     settled = "IF(ends_inside[0] = ends_inside[1], int(ends_inside[0]) - flips, NULL)"
@@ -160,57 +137,73 @@ def _settle(outcomes: DataFrame) -> DataFrame:
         WHEN bool_or(misquoted[int(starts_open)]) {whole} THEN {literal(MISPLACED_QUOTE)}
         WHEN last(ends_open) {whole} THEN {literal(UNCLOSED_QUOTE)}
         WHEN first(header IS NULL) {whole} THEN {literal(NO_HEADER)} END"""
+    lost = "lead IS NULL AS lead_lost", "transform(tails, tail -> tail IS NULL) AS tail_lost"
+    long_edge = "fault IS NULL AND (starts_open AND lead_lost OR ends_open AND tail_lost[int(starts_open)])"
     return (
-        outcomes.selectExpr("*", f"count_if(ends_inside[0] AND NOT ends_inside[1]) {along} AS flips")
+        outcomes.selectExpr("* EXCEPT (lead, tails)", *lost)
+        .selectExpr("*", f"count_if(ends_inside[0] AND NOT ends_inside[1]) {along} AS flips")
         .selectExpr("*", f"(nvl(last({settled}, true) {along}, 0) + flips) % 2 = 1 AS ends_open")
         .selectExpr("*", f"lag(ends_open, 1, false) {along} AS starts_open", f"first(origin.file_path) {along} AS path")
         .selectExpr("*", f"{fault} AS fault")
         .selectExpr("*", "IF(fault IS NULL, n_records[int(starts_open)] - int(start = 0), 0) AS n")
-        .selectExpr("*", "sum(n) OVER (ORDER BY path, start) - n AS n_before")
-        .drop("ends_inside", "misquoted", "n_records", "flips", "path")
+        .selectExpr("*", "sum(n) OVER (ORDER BY path, start) - n AS n_before", f"{long_edge} AS has_long_edge")
+        .drop("ends_inside", "misquoted", "n_records", "lead_lost", "tail_lost", "flips", "path")
     )
 
 
-def _records(lines: DataFrame, blocks: DataFrame) -> DataFrame:
-    columns = "block_id", "fault IS NULL AS is_sound", "starts_open", "ends_open", "n_before", "n"
+def _records(lines: DataFrame, outcomes: DataFrame, blocks: DataFrame) -> DataFrame:
+    columns = "block_id", "fault IS NULL AS is_sound", "has_long_edge", "starts_open", "ends_open", "n_before", "n"
     openings = blocks.selectExpr(*columns).limit(MAX_BLOCKS + 1).toArrow().sort_by("block_id").combine_chunks()
     if len(openings) > MAX_BLOCKS:
         raise ValueError(f"more than {MAX_BLOCKS:,} blocks of CSV; read fewer files at once")
-    shared = share(lines.sparkSession, openings)
+    shared = share(lines.sparkSession, openings.drop_columns("has_long_edge"))
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block_id, runs in _by_block(batches):
+        for keys, runs in _by_block(batches):
+            block_id = keys["block_id"][0].as_py()
             found = shared.value.slice(np.searchsorted(shared.value["block_id"].to_numpy(), block_id), 1).to_pylist()
             if not found or found[0].pop("block_id") != block_id:
                 raise RuntimeError("the CSV files have changed since they were examined")
             if found[0].pop("is_sound"):
-                yield from _pieces(runs, **found[0])
+                yield from _pieces(keys, runs, **found[0])
 
-    raw = lines.drop("origin").withColumn("line", F.expr("binary(line)"))
+    raw = lines.drop("origin")
     records = raw.mapInArrow(assemble, _PIECE).where("is_whole").select("file_id", "record_no", "piece")
     if pc.any(pc.and_(openings["is_sound"], openings["starts_open"])).as_py():
-        straddled = blocks.where("fault IS NULL AND (starts_open OR ends_open)").select("block_id")
-        parts = raw.join(F.broadcast(straddled), "block_id", "left_semi").mapInArrow(assemble, _PIECE)
+        parts = _kept_edges(outcomes, blocks)
+        if pc.any(openings["has_long_edge"]).as_py():
+            again = raw.join(F.broadcast(blocks.where("has_long_edge").select("block_id")), "block_id", "left_semi")
+            parts = parts.union(again.mapInArrow(assemble, _PIECE).where("NOT is_whole").drop("is_whole"))
         joined = F.expr("aggregate(sort_array(collect_list(struct(start, piece))).piece, X'', (a, b) -> a || b)")
-        records = records.union(checkpoint(parts.where("NOT is_whole").groupBy("file_id", "record_no").agg(joined)))
+        records = records.union(checkpoint(parts.groupBy("file_id", "record_no").agg(joined)))
     return records.selectExpr("file_id", "record_no", f"{_text_sql('piece')} AS record")
 
 
+def _kept_edges(outcomes: DataFrame, blocks: DataFrame) -> DataFrame:
+    """The pieces of straddling records that the first pass kept, under the assumption that proved right."""
+    settled = blocks.where("fault IS NULL AND NOT has_long_edge")
+    lead, tail = "IF(starts_open, lead, NULL)", "IF(ends_open, tails[int(starts_open)], NULL)"
+    return (
+        settled.join(outcomes.select("block_id", "lead", "tails"), "block_id")
+        .selectExpr("file_id", "start", f"stack(2, n_before, {lead}, n_before + n, {tail}) AS (record_no, piece)")
+        .where("piece IS NOT NULL")
+    )
+
+
 def _pieces(
-    runs: Iterator[pa.RecordBatch], starts_open: bool, ends_open: bool, n_before: int, n: int
+    keys: pa.RecordBatch, runs: Iterator[Lines], starts_open: bool, ends_open: bool, n_before: int, n: int
 ) -> Iterator[pa.RecordBatch]:
     """The records of one block. The first and the last may be only its share of a record."""
     straddling = [n_before] * starts_open + [n_before + n] * ends_open
-    done = n_before
+    has_header, done = keys["start"][0].as_py() == 0, n_before
     for run in _cut_between_records(runs, starts_open):
-        has_header = run["start"][0].as_py() == 0
-        numbers = done + np.cumsum(_flags(run, "begins"))
+        numbers = done + np.cumsum(run["begins"].to_numpy(zero_copy_only=False))
         firsts, done = np.flatnonzero(np.diff(numbers, prepend=-1)), numbers[-1]
         grouped = pa.ListArray.from_arrays(np.append(firsts, len(run)), run["line"])
         record_no = numbers[firsts] - has_header
         pieces = {
-            "file_id": run["file_id"].take(firsts),
-            "start": run["start"].take(firsts),
+            "file_id": pa.repeat(keys["file_id"][0], len(firsts)),
+            "start": pa.repeat(keys["start"][0], len(firsts)),
             "record_no": record_no,
             "is_whole": ~np.isin(record_no, straddling),
             "piece": pc.binary_join(grouped, pa.scalar(b"", run["line"].type)),
@@ -218,13 +211,14 @@ def _pieces(
         yield pa.record_batch(pieces).slice(int(has_header and record_no[0] == n_before))
 
 
-def _cut_between_records(runs: Iterator[pa.RecordBatch], inside: bool) -> Iterator[pa.RecordBatch]:
+def _cut_between_records(runs: Iterator[Lines], inside: bool) -> Iterator[pa.RecordBatch]:
     """The lines without empty ones between records, with ``begins``, in runs that no record of the block outlasts."""
     held = []
     for run in runs:
-        states = _quote_states(run, inside)
-        marked = run.append_column("begins", pa.array(~states[:-1])).filter(states[:-1] | ~_flags(run, "is_empty"))
-        begins, inside = np.flatnonzero(_flags(marked, "begins")), states[-1]
+        states = run.quote_states(inside)
+        in_record, inside = states[:-1] | ~run.is_empty, states[-1]
+        marked = pa.record_batch({"line": run.texts, "begins": ~states[:-1]}).filter(in_record)
+        begins = np.flatnonzero(~states[:-1][in_record])
         if len(begins):
             yield from filter(len, [pa.concat_batches([*held, marked[: begins[-1]]])])
             held, marked = [], marked[begins[-1] :]
@@ -232,20 +226,8 @@ def _cut_between_records(runs: Iterator[pa.RecordBatch], inside: bool) -> Iterat
     yield from filter(len, [pa.concat_batches(held)])
 
 
-def _quote_states(lines: pa.RecordBatch, inside: bool) -> np.ndarray:
-    """Whether a quoted cell is open before each line, and after the last.
-
-    A line settles the state whatever it was, flips it or leaves it. So the state is the last settled one, flipped
-    as often as lines have flipped it since.
-    """
-    opens, stays = (np.append(inside, _flags(lines, name)) for name in ("opens", "stays"))
-    flips = np.cumsum(opens & ~stays)
-    last_settled = np.maximum.accumulate(np.arange(len(opens)) * (opens == stays))
-    return ((opens - flips)[last_settled] + flips) % 2 == 1
-
-
-def _by_block(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Iterator[pa.RecordBatch]]]:
-    """Each block of a task with its lines, in runs."""
+def _by_block(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Iterator[Lines]]]:
+    """Each block of a task, as one row of its keys and its lines in runs."""
 
     def runs() -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
@@ -253,11 +235,9 @@ def _by_block(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Iterator
             for first, end in pairwise([0, *(np.flatnonzero(ids[1:] != ids[:-1]) + 1), len(ids)]):
                 yield batch[first:end]
 
-    return groupby(runs(), lambda run: run["block_id"][0].as_py())
-
-
-def _flags(lines: pa.RecordBatch, name: str) -> np.ndarray:
-    return lines[name].to_numpy(zero_copy_only=False)
+    for _, of_block in groupby(runs(), lambda run: run["block_id"][0].as_py()):
+        opening = next(of_block)
+        yield opening.drop_columns("line").take([0]), (Lines(run["line"]) for run in chain([opening], of_block))
 
 
 def _text_sql(lines: str) -> str:

@@ -5,11 +5,16 @@ import gzip
 import io
 import random
 
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from loanloom.jobs.batches import apply_policy
 from loanloom.jobs.preparation import ingest_files, prepare_accounts
+from loanloom.sources import csv_records
+from loanloom.sources.csv_lines import MAX_EDGE_BYTES, Lines, Walk
 from loanloom.sources.csv_records import BrokenFileError
 from loanloom.sources.readers import scan_csv, scan_table, table_path
 from loanloom.sources.writers import write_csv
@@ -64,6 +69,45 @@ def test_the_records_are_read_in_one_scan_without_a_shuffle(spark, small_blocks,
     assert plan.count("FileScan") == 1 and "Exchange" not in plan
 
 
+def test_straddling_records_take_no_pass_of_their_own(spark, small_blocks, monkeypatch, tmp_path):
+    n_read, scan_blocks = spark.sparkContext.accumulator(0), csv_records._scan_blocks
+
+    def count(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    def counted_scan(*arguments):
+        lines = scan_blocks(*arguments)
+        return lines.mapInArrow(count, lines.schema)
+
+    monkeypatch.setattr(csv_records, "_scan_blocks", counted_scan)
+    (tmp_path / "notes.csv").write_bytes(as_csv([["note"], *[["a\nb\nc\nd\nef"]] * 400]))
+    assert scan_csv(spark, str(tmp_path / "notes.csv")).collect() == [("a\nb\nc\nd\nef",)] * 400
+    assert n_read.value == 2 * (1 + 5 * 400)
+
+
+def test_records_too_long_to_be_kept_as_edges_are_whole(spark, setting, tmp_path):
+    setting("spark.sql.files.maxPartitionBytes", str(2 * MAX_EDGE_BYTES))
+    line = 'a "long" note, ' * 60 + "\n"
+    lengths = [3 * MAX_EDGE_BYTES, *[5_000] * 300, 7 * MAX_EDGE_BYTES, 5_000]
+    rows = [(str(n), f"{line * (length // len(line))}{n}") for n, length in enumerate(lengths)]
+    (tmp_path / "notes.csv").write_bytes(as_csv([["id", "note"], *rows]))
+    found = scan_csv(spark, str(tmp_path / "notes.csv"), number_as="row_id").collect()
+    assert [row[:2] for row in sorted(found, key=lambda row: row.row_id)] == rows
+
+
+@settings(deadline=None)
+@given(st.integers(0, 10_000), st.sampled_from(["\n", "\r\n", "\r"]), st.integers(1, 9))
+def test_a_walk_finds_the_same_records_however_its_lines_are_batched(seed, line_end, batch_size):
+    rows = random_rows(seed, 12)
+    values, walk = pa.array(as_csv(rows, line_end).split(b"\n")), Walk(inside=False, header=b"")
+    for first in range(0, len(values), batch_size):
+        walk.advance(Lines(values.slice(first, batch_size)))
+    assert (walk.n_records, walk.inside, walk.misquoted, walk.lead) == (len(rows), False, False, b"")
+    assert [next(csv.reader([text.decode()])) for text in (walk.header, walk.tail)] == [rows[0], rows[-1]]
+
+
 @pytest.mark.parametrize("later_note", ["", '"paid"', '"two\nlines"', '",odd"'])
 def test_a_lost_closing_quote_is_an_error_that_names_the_file(spark, small_blocks, tmp_path, later_note):
     folder = tmp_path / "table.csv"
