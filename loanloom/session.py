@@ -12,6 +12,7 @@ from typing import Any, Concatenate
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from loanloom.sources.files import resolve
 
@@ -50,6 +51,21 @@ def set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
     return unset
 
 
+def scan_under(
+    spark: SparkSession, settings: Mapping[str, str | int], scan: Callable[[SparkSession], DataFrame]
+) -> DataFrame:
+    """The rows of ``scan``, whose files are cut into blocks under ``settings`` however often they are read.
+
+    The files are opened through a copy of the session, so no other scan is affected. The result belongs to ``spark``.
+    """
+    copy = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for key, value in settings.items():
+        copy.conf.set(key, value)
+    rows = scan(copy)
+    own = spark.range(0).select(*[F.lit(None).cast(field.dataType).alias(field.name) for field in rows.schema])
+    return own.limit(0).union(rows)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder, reachable from every executor, that ``spark.checkpoint.dir`` names.
 

@@ -27,7 +27,7 @@ from pyspark.sql.types import StructType
 
 from loanloom.functions.sql import literal, quoted
 from loanloom.functions.text import csv_cells, unquote_sql
-from loanloom.session import checkpoint
+from loanloom.session import checkpoint, scan_under
 from loanloom.sources.csv_lines import OPENS, Lines, Walk
 from loanloom.workers import share, share_code
 
@@ -91,21 +91,22 @@ def scan_records(spark: SparkSession, path: str, only: Column | None = None, **o
 def _scan_blocks(spark: SparkSession, path: str, only: Column, options: dict) -> DataFrame:
     """The bytes of every ``line``, with its file and block.
 
-    Spark sizes blocks by the number of cores at the time of each scan. The files are therefore opened through a copy
-    of the session in which that number is fixed, so the passes see the same blocks even if executors come and go.
+    Spark sizes blocks by the number of cores at the time of each scan. That number is fixed here, so that the passes
+    see the same blocks even if executors come and go.
     """
-    fixed = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
-    fixed.conf.set(_SPLIT_SETTING, spark.conf.get(_SPLIT_SETTING, None) or spark.sparkContext.defaultParallelism)
-    text = fixed.read.options(**options).text(path, lineSep="\n").where(only)
-    lines = text.selectExpr(
-        "xxhash64(_metadata.file_path) AS file_id",
-        "xxhash64(_metadata.file_path, _metadata.file_block_start, _metadata.file_block_length) AS block_id",
-        "_metadata.file_block_start AS start",
-        f"struct({', '.join(['_metadata.file_path', *map(quoted, text.columns[1:])])}) AS origin",
-        "binary(value) AS line",
-    )
-    own = spark.range(0).select(*[F.lit(None).cast(field.dataType).alias(field.name) for field in lines.schema])
-    return own.limit(0).union(lines)
+
+    def lines(session: SparkSession) -> DataFrame:
+        text = session.read.options(**options).text(path, lineSep="\n").where(only)
+        return text.selectExpr(
+            "xxhash64(_metadata.file_path) AS file_id",
+            "xxhash64(_metadata.file_path, _metadata.file_block_start, _metadata.file_block_length) AS block_id",
+            "_metadata.file_block_start AS start",
+            f"struct({', '.join(['_metadata.file_path', *map(quoted, text.columns[1:])])}) AS origin",
+            "binary(value) AS line",
+        )
+
+    cores = spark.conf.get(_SPLIT_SETTING, None) or spark.sparkContext.defaultParallelism
+    return scan_under(spark, {_SPLIT_SETTING: cores}, lines)
 
 
 def _outcomes(lines: DataFrame) -> DataFrame:
