@@ -4,14 +4,11 @@ Each file is judged by its own suffix and content. One that cannot be read whole
 gives no rows, so a broken delivery neither stops the others nor leaks into them.
 """
 
-import re
 from collections.abc import Callable, Collection, Mapping
 from functools import reduce
 from typing import NamedTuple
 
 import pyarrow as pa
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +22,7 @@ from loanloom.schema import FEATURE_DEFAULTS, FEATURE_TYPES, FEATURES
 from loanloom.sources.csv_records import NO_HEADER, BrokenFileError, scan_records
 from loanloom.sources.files import decode_path, input_files, is_folder, name_inside, plain_path
 from loanloom.sources.parquet_layouts import scan_layouts
+from loanloom.sources.probing import READ_ERRORS, failed_files, find_unreadable
 from loanloom.sources.readers import CSV_GLOB, file_format, open_input
 
 COLUMN_TYPES = {
@@ -41,10 +39,6 @@ DAMAGED_PARQUET = "it is not a whole Parquet file with columns that Spark can re
 NO_FEATURES = "it has none of the feature columns"
 UNREADABLE = "it cannot be read to its end"
 
-# Each file that fails halfway costs another attempt, and more than this many point to a fault of the store.
-MAX_UNREADABLE = 10
-_FAILED_FILE = re.compile(r"\[FAILED_READ_FILE[\w.]*\] Encountered error while reading file (\S+)\.\s")
-
 
 class Deliveries(NamedTuple):
     """The ``applications`` of the sound files, and ``file_name`` and ``reason`` of the ``rejected`` ones."""
@@ -54,19 +48,16 @@ class Deliveries(NamedTuple):
 
 
 def with_deliveries[T](spark: SparkSession, path: str, action: Callable[[Deliveries], T]) -> T:
-    """Run ``action`` on ``scan_deliveries``, and again without each file that Spark's tasks keep failing to read.
+    """Run ``action`` on ``scan_deliveries``. If a file fails halfway, find all that do and run it without them.
 
     A compressed file that is cut off, or a Parquet file with a damaged page, shows only once it is read.
     """
-    unreadable = set()
-    while True:
-        try:
-            return action(scan_deliveries(spark, path, unreadable))
-        except (Py4JJavaError, PySparkException) as error:
-            failed = set(map(decode_path, _FAILED_FILE.findall(str(error)))) - unreadable
-            if not failed or len(unreadable) >= MAX_UNREADABLE:
-                raise
-            unreadable |= failed
+    try:
+        return action(scan_deliveries(spark, path))
+    except READ_ERRORS as error:
+        if not failed_files(error):
+            raise
+    return action(scan_deliveries(spark, path, find_unreadable(spark, _delivered_files(spark, path))))
 
 
 def scan_deliveries(spark: SparkSession, path: str, unreadable: Collection[str] = ()) -> Deliveries:
@@ -77,9 +68,8 @@ def scan_deliveries(spark: SparkSession, path: str, unreadable: Collection[str]
     empty, not finite or not of their column's type are null, and never defaulted. Cells under any other header are
     kept as a JSON object in ``other_cells``.
     """
-    everything = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(open_input(spark, path))
     by_format = {"csv": [], "parquet": [], None: []}
-    for file in input_files(everything):
+    for file in _delivered_files(spark, path):
         if file not in unreadable:
             by_format[file_format(file)].append(file)
     tables, reasons = _parquet_applications(spark, by_format["parquet"])
@@ -93,6 +83,11 @@ def scan_deliveries(spark: SparkSession, path: str, unreadable: Collection[str]
     return Deliveries(reduce(DataFrame.union, tables, csv_table).select(name, "*").drop("path"), rejected)
 
 
+def _delivered_files(spark: SparkSession, path: str) -> list[str]:
+    everything = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    return input_files(everything.load(open_input(spark, path)))
+
+
 def _parquet_applications(spark: SparkSession, files: list[str]) -> tuple[list[DataFrame], dict[str, str]]:
     scans, damaged = scan_layouts(spark, files)
     tables, reasons = [], dict.fromkeys(damaged, DAMAGED_PARQUET)

@@ -3,23 +3,35 @@
 Left to itself Spark reads a folder by the columns of one of its files, which hides the other files' values and
 cannot tell an absent column from an empty one. Here the files are grouped by the schema in their footers. Each
 group is one ordinary scan, so a million files in five layouts make five scans.
+
+The footers of many files are read by tasks, with Arrow. What Arrow cannot open, be it damaged or in a store that only
+Spark can reach, is read through Spark's own file system instead, and only that reading can call a file damaged.
 """
 
+import hashlib
+import math
+import re
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
+from functools import cache, reduce
 from typing import NamedTuple
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from py4j.protocol import Py4JJavaError
+from pyarrow.fs import FileSystem
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import NumericType
 
 from loanloom.functions.sql import quoted, with_sql_columns
 from loanloom.sources.files import glob_literal
+from loanloom.workers import share_code
 
 FOOTER_THREADS = 32
+# Files that would not fill two tasks are not worth a job.
+FOOTERS_PER_TASK = 256
 # More scans than this in one plan mean that the files are not one table.
 MAX_LAYOUTS = 500
 
@@ -28,6 +40,8 @@ _DAMAGE_SIGNS = ("is not a Parquet file", "corrupted file", "can not read class"
 # How Spark reports a type that it lacks, such as nanosecond times, and a repeated column name.
 _REFUSALS = ("PARQUET_TYPE", "COLUMN_ALREADY_EXISTS")
 
+_URI = re.compile(r"([^:]*):(?://([^/]*))?(.*)", re.DOTALL)
+
 
 class Layouts(NamedTuple):
     """A scan for each distinct schema, and the files whose footer is damaged or whose schema Spark refuses."""
@@ -38,22 +52,11 @@ class Layouts(NamedTuple):
 
 def scan_layouts(spark: SparkSession, files: Sequence[str], **options: str) -> Layouts:
     """Group the files by schema. Only their footers are read, many at a time."""
-    library, settings = spark._jvm.org.apache.parquet, spark._jsc.hadoopConfiguration()
-    read_footer, location = library.hadoop.ParquetFileReader.readFooter, spark._jvm.org.apache.hadoop.fs.Path
-    schema_only = library.format.converter.ParquetMetadataConverter.SKIP_ROW_GROUPS
-
-    def schema_of(file: str) -> str | None:
-        try:
-            return read_footer(settings, location(file), schema_only).getFileMetaData().getSchema().toString()
-        except Py4JJavaError as error:
-            if any(sign in str(error.java_exception) for sign in _DAMAGE_SIGNS):
-                return None
-            raise
-
+    schemas = _schemas_by_tasks(spark, files) if len(files) >= 2 * FOOTERS_PER_TASK else {}
+    schemas |= _schemas_by_threads(spark, [file for file in files if file not in schemas])
     groups = defaultdict(list)
-    with ThreadPoolExecutor(FOOTER_THREADS) as pool:
-        for file, schema in zip(files, pool.map(schema_of, files)):
-            groups[schema].append(file)
+    for file in files:
+        groups[schemas[file]].append(file)
     damaged = groups.pop(None, [])
     if len(groups) > MAX_LAYOUTS:
         raise ValueError(f"the Parquet files have more than {MAX_LAYOUTS} different schemas")
@@ -79,3 +82,56 @@ def stack_layouts(tables: Sequence[DataFrame]) -> DataFrame:
         for table in tables
     ]
     return reduce(lambda stacked, table: stacked.unionByName(table, allowMissingColumns=True), aligned)
+
+
+def _schemas_by_tasks(spark: SparkSession, files: Sequence[str]) -> dict[str, str]:
+    """A digest of the schema of each file that Arrow can open."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        with ThreadPoolExecutor(FOOTER_THREADS) as pool:
+            for batch in batches:
+                digests = pool.map(_schema_digest, batch["file"].to_pylist())
+                yield batch.append_column("digest", pa.array(digests, pa.string()))
+
+    share_code(spark)
+    listed = spark.createDataFrame(pa.table({"file": files})).repartition(math.ceil(len(files) / FOOTERS_PER_TASK))
+    return dict(zip(*listed.mapInArrow(read, "file string, digest string").dropna().toArrow().to_pydict().values()))
+
+
+def _schema_digest(file: str) -> str | None:
+    scheme, host, path = _URI.fullmatch(file).groups("")
+    if not (store := _arrow_store(scheme, host)):
+        return None
+    file_system, root = store
+    try:
+        schema = pq.read_metadata(root.rstrip("/") + path, filesystem=file_system).schema
+        # The first line only names the Python object.
+        return hashlib.sha256(str(schema).partition("\n")[2].encode()).hexdigest()
+    except (OSError, ValueError, pa.ArrowException):
+        return None
+
+
+@cache
+def _arrow_store(scheme: str, host: str) -> tuple[FileSystem, str] | None:
+    try:
+        return FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}://{host}/")
+    except (OSError, pa.ArrowException):
+        return None
+
+
+def _schemas_by_threads(spark: SparkSession, files: Sequence[str]) -> dict[str, str | None]:
+    """The schema of each file as text; None if its footer is damaged."""
+    library, settings = spark._jvm.org.apache.parquet, spark._jsc.hadoopConfiguration()
+    read_footer, location = library.hadoop.ParquetFileReader.readFooter, spark._jvm.org.apache.hadoop.fs.Path
+    schema_only = library.format.converter.ParquetMetadataConverter.SKIP_ROW_GROUPS
+
+    def schema_of(file: str) -> str | None:
+        try:
+            return read_footer(settings, location(file), schema_only).getFileMetaData().getSchema().toString()
+        except Py4JJavaError as error:
+            if any(sign in str(error.java_exception) for sign in _DAMAGE_SIGNS):
+                return None
+            raise
+
+    with ThreadPoolExecutor(FOOTER_THREADS) as pool:
+        return dict(zip(files, pool.map(schema_of, files)))

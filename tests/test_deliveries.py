@@ -12,7 +12,7 @@ import pytest
 
 from loanloom.jobs.batches import apply_policy
 from loanloom.jobs.preparation import load_deliveries, prepare_accounts
-from loanloom.sources import csv_records, deliveries
+from loanloom.sources import csv_records, deliveries, parquet_layouts, probing
 from loanloom.sources.csv_records import BrokenFileError
 from loanloom.sources.readers import scan_table, table_path
 from tests.support import read_csv
@@ -33,6 +33,31 @@ def test_a_folder_has_the_columns_of_all_its_files(spark, tmp_path):
     assert sorted(found.collect()) == [(1, 1, None, None), (2, 2, 30.0, "7"), (3, 3, 40.5, "x")]
 
 
+def test_tasks_read_the_footers_of_many_files_and_leave_only_the_doubtful_ones(spark, monkeypatch, tmp_path):
+    layouts = [{"age": [30]}, {"age": [30.5]}, {"Age": [31], "code": ["x"]}]
+    for n in range(12):
+        write(tmp_path / f"{n} [a+b], 5%.parquet", **layouts[n % 3])
+    (tmp_path / "false.parquet").write_text("age\n20\n")
+    files = sorted(f"file:{path}" for path in tmp_path.iterdir())
+    left_over, by_threads = [], parquet_layouts._schemas_by_threads
+
+    def noting(session, rest):
+        left_over.extend(rest)
+        return by_threads(session, rest)
+
+    monkeypatch.setattr(parquet_layouts, "_schemas_by_threads", noting)
+    monkeypatch.setattr(parquet_layouts, "FOOTERS_PER_TASK", 5)
+    scans, damaged = parquet_layouts.scan_layouts(spark, files)
+    assert sorted(scan.collect() for scan in scans) == [[(30,)] * 4, [(30.5,)] * 4, [(31, "x")] * 4]
+    assert left_over == damaged == files[-1:]
+
+
+def test_a_store_that_arrow_does_not_know_is_left_to_spark(tmp_path):
+    write(tmp_path / "a.parquet", age=[30])
+    assert parquet_layouts._schema_digest(f"file:{tmp_path}/a.parquet")
+    assert parquet_layouts._schema_digest(f"unknown://host{tmp_path}/a.parquet") is None
+
+
 def test_defaults_fill_only_the_files_that_lack_the_column(spark, small_tables, tmp_path):
     folder = tmp_path / "new.parquet"
     write(folder / "batch_id=1" / "a.parquet", row_id=[1], age=[20])
@@ -117,3 +142,32 @@ def test_files_that_fail_halfway_or_have_another_encoding_are_rejected(spark, tm
         scan_table(spark, str(folder / "latin-1.csv"))
     with pytest.raises(ValueError, match="own output"):
         load_deliveries(spark, str(folder), str(folder / "out"))
+
+
+def write_gzipped(folder: Path, n_sound: int, n_cut: int) -> None:
+    whole = gzip.compress(b"age\n30\n")
+    for n in range(n_sound + n_cut):
+        (folder / f"{n}.csv.gz").write_bytes(whole if n < n_sound else whole[:-12])
+
+
+def test_a_load_starts_over_once_however_many_files_fail_halfway(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(probing, "FILES_PER_GROUP", 4)
+    monkeypatch.setattr(probing, "GROUPS_AT_ONCE", 3)
+    write_gzipped(tmp_path, n_sound=3, n_cut=12)
+    attempts, scan = [], deliveries.scan_deliveries
+
+    def noting(*arguments):
+        attempts.append(arguments)
+        return scan(*arguments)
+
+    monkeypatch.setattr(deliveries, "scan_deliveries", noting)
+    loaded, rejected = deliveries.with_deliveries(spark, str(tmp_path), lambda both: [each.collect() for each in both])
+    assert sorted((row.file_name, row.age) for row in loaded) == [(f"{n}.csv.gz", 30) for n in range(3)]
+    assert dict(rejected) == {f"{n}.csv.gz": deliveries.UNREADABLE for n in range(3, 15)} and len(attempts) == 2
+
+
+def test_failures_nearly_everywhere_stop_the_load_instead_of_rejecting_the_files(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(probing, "PLAUSIBLE_FAILURES", 2)
+    write_gzipped(tmp_path, n_sound=1, n_cut=3)
+    with pytest.raises(probing.READ_ERRORS, match="FAILED_READ_FILE"):
+        probing.find_unreadable(spark, [f"file:{path}" for path in tmp_path.iterdir()])
