@@ -9,6 +9,7 @@ import gzip
 import io
 import re
 from collections.abc import Iterator
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 
 from loanloom.functions.sql import named, quoted
 from loanloom.llm.frames import attach
+from loanloom.session import scan_under
 from loanloom.staging import store
 from loanloom.workers import share_code
 
@@ -29,6 +31,9 @@ _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-di
 _GZIP_MAGIC = b"\x1f\x8b"
 _CONTENT_LENGTH = re.compile(rb"\r\nContent-Length:\s*(\d+)", re.IGNORECASE)
 _BATCH_BYTES = 8 << 20
+_TASK_BYTES = 128 << 20
+# What stands between two records. A payload may hold it too, so it only cuts a file into pieces of a handy size.
+_SEAM = BLANK_LINE + b"WARC/"
 _PAGE_URN = "urn:page:"
 _UNKNOWN_DATE = "1970-01-01T00:00:00Z"
 
@@ -159,14 +164,19 @@ def split_records(records: DataFrame, record_col: str = "record") -> DataFrame:
 def read_warc_files(spark: SparkSession, path: str) -> DataFrame:
     """``head`` and ``payload`` of the records in plain or gzipped WARC files. A broken record is an error.
 
-    A task holds one file as it is stored, which Spark limits to 2 GB, and unpacks it a few megabytes at a time.
+    A file streams through one task, a batch of records at a time, so it may be of any size. Only a gzipped file whose
+    name does not end in ``.gz`` is held whole, as it is stored. An empty file has no records.
     """
     share_code(spark)
 
+    def pieces(session: SparkSession) -> DataFrame:
+        return session.read.text(path, lineSep=_SEAM.decode()).selectExpr("_metadata.file_path", "binary(value)")
+
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         records, size = [], 0
-        for name, content in (file for batch in batches for file in zip(*batch.columns)):
-            for record in _records_in(name.as_py(), content.as_py()):
+        rows = (row for batch in batches for row in zip(*batch.columns))
+        for name, of_file in groupby(rows, lambda row: row[0].as_py()):
+            for record in _records_in(name, io.BufferedReader(_Rejoined(piece.as_py() for _, piece in of_file))):
                 records.append(record)
                 size += len(record)
                 if size >= _BATCH_BYTES:
@@ -174,8 +184,10 @@ def read_warc_files(spark: SparkSession, path: str) -> DataFrame:
                     records, size = [], 0
         yield pa.record_batch({"record": pa.array(records, pa.binary())})
 
-    files = spark.read.format("binaryFile").load(path).select("path", "content")
-    return split_records(files.mapInArrow(unpack, "record binary"))
+    # Only the stated lengths, followed from a file's start, tell a record from one quoted in a payload.
+    largest = spark.read.format("binaryFile").load(path).selectExpr("nvl(max(length), 0)").first()[0]
+    unsplit = {"spark.sql.files.maxPartitionBytes": max(largest, _TASK_BYTES), "spark.sql.files.minPartitionNum": 1}
+    return split_records(scan_under(spark, unsplit, pieces).mapInArrow(unpack, "record binary"))
 
 
 def write_warc_files(records: DataFrame, path: str, max_records_per_file: int = 20_000) -> None:
@@ -185,8 +197,24 @@ def write_warc_files(records: DataFrame, path: str, max_records_per_file: int =
     writer.text(path, compression="gzip", lineSep=BLANK_LINE.decode())
 
 
-def _records_in(name: str, content: bytes) -> Iterator[bytes]:
-    stream = gzip.open(io.BytesIO(content)) if content.startswith(_GZIP_MAGIC) else io.BytesIO(content)
+class _Rejoined(io.RawIOBase):
+    """The bytes of a file, from the pieces between its seams."""
+
+    def __init__(self, pieces: Iterator[bytes]) -> None:
+        self._pieces = pieces
+        self._current = io.BytesIO(next(pieces))
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        while not (n_read := self._current.readinto(buffer)) and (piece := next(self._pieces, None)) is not None:
+            self._current = io.BytesIO(_SEAM + piece)
+        return n_read
+
+
+def _records_in(name: str, content: io.BufferedReader) -> Iterator[bytes]:
+    stream = gzip.open(content) if content.peek().startswith(_GZIP_MAGIC) else content
     while header := stream.readline():
         while not header.endswith(BLANK_LINE) and (line := stream.readline()):
             header += line

@@ -2,7 +2,10 @@
 
 import gzip
 import hashlib
+import io
+import random
 from collections import Counter
+from itertools import chain, islice, repeat
 
 import pytest
 from pyspark.sql import functions as F
@@ -74,6 +77,25 @@ def test_warc_files_go_into_the_archive_and_come_out_again(spark, tmp_path):
         warc.read_warc_files(spark, str(crawl)).collect()
 
 
+def test_records_quoted_in_payloads_stay_there_whatever_the_block_size(spark, setting, tmp_path):
+    setting("spark.sql.files.maxPartitionBytes", "20000")
+    setting("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    draw, inner = random.Random(0), record(b"WARC-Type: resource", b"inner")
+    scraps = [inner, b"\r\n", b"\r\n\r\n", b"\r", b"WARC/", b"WAR", b"\xff\x00"]
+    records = [record(b"WARC-Type: resource", b"".join(draw.choices(scraps, k=n % 60))) for n in range(600)]
+    content = b"".join(records)
+    files = {"a.warc": content, "b.warc.gz": gzip.compress(content), "misnamed.warc": gzip.compress(content), "c": b""}
+    for name, stored in files.items():
+        (tmp_path / name).write_bytes(stored)
+    assert whole(warc.read_warc_files(spark, str(tmp_path))) == Counter(records * 3)
+
+
+def test_records_come_out_before_their_file_has_ended():
+    one = record(b"WARC-Type: resource", b"again")
+    endless = io.BufferedReader(warc._Rejoined(chain([one[:-4]], repeat(one[5:-4]))))
+    assert list(islice(warc._records_in("endless.warc", endless), 3)) == [one] * 3
+
+
 @pytest.mark.parametrize("damage", ["X'00'", "binary(NULL)"])
 def test_a_damaged_payload_is_an_error(spark, frame, tmp_path, damage):
     good, bad = str(tmp_path / "good"), str(tmp_path / "bad")
