@@ -133,18 +133,22 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each embedding's place on the four leading whitened axes, with figures by which to audit the fit."""
+    """Each embedding's place on the four leading whitened axes, with figures by which to audit the fit.
+
+    ``deviation`` is null where it outgrows 64 bits, and ``deviation_digits`` spells it out in either case.
+    """
     embeddings = read_table(spark, data_dir, "embeddings").select("vec_id", "embedding")
     whitening = fit_whitening(embeddings, N_COMPONENTS)
-    placed = whitening.apply(embeddings).select("vec_id", whitening.deviation().alias("deviation"), "whitened")
-    return placed.selectExpr("vec_id", "deviation", "posexplode(whitened) AS (axis, place)").selectExpr(
+    placed = whitening.apply(embeddings).select("vec_id", whitening.deviation().alias("exact"), "whitened")
+    return placed.selectExpr("vec_id", "exact", "posexplode(whitened) AS (axis, place)").selectExpr(
         "vec_id",
         "axis + 1 AS component",
         f"{whitening.n}L AS n",
-        "deviation",
+        "try_cast(exact AS long) AS deviation",
         "place AS whitened",
         f"double({literal_array(whitening.explained)}[axis]) AS explained",
         f"{literal(whitening.identity_error)} AS identity_error",
+        "string(exact) AS deviation_digits",
     )
 
 

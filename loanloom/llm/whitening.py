@@ -32,8 +32,8 @@ MAX_GRID_ENTRY = 1 << 29
 # Sums of squares outgrow 64 bits, so they are added up as three digits of this many bits.
 _DIGIT_BITS = 21
 _DIGITS = 3
-# With room for the rounding of a sum of doubles.
-_LARGEST_LONG = 2.0**63 * (1 - 1e-9)
+# The most that a Spark decimal holds.
+_DECIMAL_DIGITS = 38
 _KIND = "whitening"
 
 
@@ -91,14 +91,16 @@ class Whitening:
         return np.einsum("rd,ad->ra", points - whole - remainder / self.n, self.axes) / spread + 0.0
 
     def deviation(self, vector_col: str = "embedding") -> Column:
-        """A complete vector's exact squared distance from the mean, times ``n`` squared; null beyond 64 bits."""
-        scale, n, sums = self.scale, self.n, self.sums
+        """A complete vector's exact squared distance from the mean, times ``n`` squared; null beyond 38 digits.
 
-        @F.arrow_udf("long")
+        It is a decimal, because a few million vectors are enough to take it beyond 64 bits.
+        """
+        scale, n, sums = self.scale, int(self.n), self.sums
+
+        @F.arrow_udf(f"decimal({_DECIMAL_DIGITS})")
         def squared_gaps(vectors: pa.Array) -> pa.Array:
-            points = grid_matrix(vectors, scale)
-            too_large = np.square(float(n) * points - sums).sum(axis=1) > _LARGEST_LONG
-            return pa.array(np.square(n * points - sums).sum(axis=1), mask=too_large)
+            exact = scaled_squared_gaps(grid_matrix(vectors, scale), n, sums)
+            return pa.array(np.where(exact < 10**_DECIMAL_DIGITS, exact, None), pa.decimal128(_DECIMAL_DIGITS))
 
         return squared_gaps(to_column(vector_col))
 
@@ -142,6 +144,20 @@ def polarised_covariance(points: DataFrame, extent: Extent) -> tuple[np.ndarray,
     return sums, covariance
 
 
+def scaled_squared_gaps(points: np.ndarray, n: int, sums: np.ndarray) -> np.ndarray:
+    """Per row, the sum of ``(n * points - sums) ** 2`` as an unbounded integer.
+
+    ``n`` is factored out, so that the sums over the dimensions stay within 64 bits for all but extreme entries.
+    """
+    whole, remainder = np.divmod(sums, n)
+    centred = points - whole
+    largest = int(np.abs(centred).max())
+    if len(sums) * largest * max(largest, n) >= 1 << 63:
+        centred = centred.astype(object)
+    squares, products = (centred * centred).sum(axis=1).astype(object), (centred @ remainder).astype(object)
+    return n * (n * squares - 2 * products) + sum(value * value for value in remainder.tolist())
+
+
 def _sum_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
     yield 0, np.atleast_1d(sum(to_matrix(chunk["point"]).sum(axis=0) for chunk in vector_chunks(batches)))
 

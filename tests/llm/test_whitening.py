@@ -8,7 +8,7 @@ import pytest
 
 from loanloom.llm.queries import whitened_embeddings
 from loanloom.llm.vectors import measure
-from loanloom.llm.whitening import MAX_GRID_ENTRY, fit_whitening, polarised_covariance
+from loanloom.llm.whitening import MAX_GRID_ENTRY, fit_whitening, polarised_covariance, scaled_squared_gaps
 from tests.support import run_sql
 
 SCHEMA = "vec_id long, embedding array<double>"
@@ -67,13 +67,23 @@ def test_tied_axes_are_whitened_and_an_axis_without_variance_gives_zero(frame):
 @pytest.mark.parametrize("vectors", [[], UNUSABLE])
 def test_no_usable_vector_gives_no_rows(spark, tables, vectors):
     result = whitened_embeddings(spark, tables(embeddings=(list(enumerate(vectors)), SCHEMA)))
-    assert result.collect() == [] and [kind for _, kind in result.dtypes[-3:]] == ["double"] * 3
+    assert result.collect() == [] and [kind for _, kind in result.dtypes[3:7]] == ["bigint", *["double"] * 3]
 
 
-def test_a_deviation_beyond_64_bits_is_null(frame):
-    table = frame([(n, [2e6 if n else -2e6, float(n)]) for n in range(6)], SCHEMA)
-    found = [deviation for (deviation,) in table.select(fit_whitening(table).deviation()).collect()]
-    assert found == [None, *((256 * 4 * 10**6) ** 2 + (256 * (6 * n - 15)) ** 2 for n in range(1, 6))]
+def test_a_deviation_beyond_64_bits_is_null_but_keeps_its_digits(spark, tables):
+    folder = tables(embeddings=([(n, [2e6 if n else -2e6, float(n)]) for n in range(6)], SCHEMA))
+    found = whitened_embeddings(spark, folder).where("component = 1").orderBy("vec_id").collect()
+    expected = [(256 * (4 if n else 20) * 10**6) ** 2 + (256 * (6 * n - 15)) ** 2 for n in range(6)]
+    assert [row.deviation for row in found] == [None, *expected[1:]]
+    assert [row.deviation_digits for row in found] == list(map(str, expected))
+
+
+@pytest.mark.parametrize("n, spread", [(1, 5), (10**12, 300), (10**9, MAX_GRID_ENTRY)])
+def test_deviations_are_exact_for_a_fit_list_of_any_length(n, spread):
+    draw = np.random.default_rng(3)
+    points, sums = draw.integers(-spread, spread, (20, 64)), draw.integers(-spread * n, spread * n, 64)
+    expected = [sum((n * x - total) ** 2 for x, total in zip(row, sums.tolist())) for row in points.tolist()]
+    assert scaled_squared_gaps(points, n, sums).tolist() == expected
 
 
 def test_vectors_that_share_no_space_or_grid_are_refused(frame):
