@@ -1,8 +1,9 @@
 """The gradient-boosted default model, as an MLlib pipeline that holds its own preprocessing."""
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -17,8 +18,9 @@ from pyspark.sql.types import StructType
 from loanloom.config import Boosting
 from loanloom.functions.sql import literal, quoted, with_sql_columns
 from loanloom.models.early_stopping import Losses, fit_intercepts, staged_losses, stopping_round
-from loanloom.models.encoding import fit_inputs
+from loanloom.models.encoding import ModelInput, fit_inputs
 from loanloom.models.forest import MARGIN_UNIT, Forest
+from loanloom.models.histogram_trees import grow_binned
 from loanloom.operators.cleaning import select_columns
 from loanloom.operators.splitting import set_aside
 from loanloom.schema import FEATURES
@@ -32,6 +34,9 @@ ROWS_PER_TASK = 1_000_000
 MIN_ROWS_PER_TASK = 6_000
 MIN_TASKS = 8
 
+# MLlib's own jobs start sooner than those with Python tasks, but take far longer per row.
+MAX_MLLIB_ROWS = 100_000
+
 # Trees stay useful for longer the more rows there are. This generous guess of how long sizes the first attempt.
 ROUNDS_PER_ROOT_OF_ROWS = 0.65
 
@@ -140,23 +145,24 @@ def boost(train: DataFrame, settings: Boosting = Boosting()) -> Training:
     n_rows = train.count()
     if n_rows == 0:
         raise ValueError("there are no rows to train on")
-    preprocessing, marked = run_together(
+    inputs, marked = run_together(
         train.sparkSession,
-        lambda: _fit_preprocessing(train),
+        lambda: fit_inputs(train),
         lambda: set_aside(train, settings.early_stopping_share, settings.seed, "is_stop"),
     )
+    preprocessing = _preprocessing(inputs)
     encoded = _with_inputs(preprocessing, _arranged(marked, n_rows), "inputs")
     rows = checkpoint(encoded.select("inputs", "target", "is_stop"))
     fit_rows, stop_rows = rows.where("NOT is_stop"), rows.where("is_stop")
     n_fit, n_bad = fit_rows.selectExpr("count(1)", "count_if(target = 1)").first()
     if not 0 < n_bad < n_fit:
-        trees = _grow(rows, settings, min(settings.patience, settings.max_trees))
+        trees = _grow(rows, n_rows, inputs, settings, min(settings.patience, settings.max_trees))
         return Training(_assemble(preprocessing, trees, 0.0), np.zeros(0), rows)
 
     likely = settings.patience + math.ceil(ROUNDS_PER_ROOT_OF_ROWS * math.sqrt(n_fit)) if n_fit < n_rows else math.inf
     bad_weight = (n_fit - n_bad) / n_bad if settings.start_at_base_rate else None
     for n_trees in sorted({min(likely, settings.max_trees), settings.max_trees}):
-        trees = _grow(fit_rows, settings, n_trees, bad_weight)
+        trees = _grow(fit_rows, n_fit, inputs, settings, n_trees, bad_weight)
         forest = Forest.of(trees)
         intercepts = fit_intercepts(forest, fit_rows, n_bad / n_fit)
         if last := n_fit < n_rows and stopping_round(staged_losses(forest, intercepts, stop_rows).loss, settings):
@@ -165,9 +171,9 @@ def boost(train: DataFrame, settings: Boosting = Boosting()) -> Training:
     return Training(_assemble(preprocessing, trees, intercepts[-1]), intercepts, rows)
 
 
-def _fit_preprocessing(train: DataFrame) -> list[Transformer]:
+def _preprocessing(fitted: Sequence[ModelInput]) -> list[Transformer]:
     """The trees cannot route a missing number, so it takes the training median, which scales to 0."""
-    inputs = {_INPUT_PREFIX + each.name.replace(".", _DOT): each.sql for each in fit_inputs(train)}
+    inputs = {_INPUT_PREFIX + each.name.replace(".", _DOT): each.sql for each in fitted}
     encoded = ", ".join(f"nvl({sql}, 0D) AS {quoted(column)}" for column, sql in inputs.items())
     return [
         SQLTransformer(statement=f"SELECT *, {encoded} FROM __THIS__"),
@@ -187,7 +193,9 @@ def _arranged(train: DataFrame, n_rows: int) -> DataFrame:
     return train.repartition(tasks, "row_id").sortWithinPartitions("row_id")
 
 
-def _grow(rows: DataFrame, settings: Boosting, n: int, bad_weight: float | None = None) -> GBTClassificationModel:
+def _grow(
+    rows: DataFrame, n_rows: int, inputs: list[ModelInput], settings: Boosting, n: int, bad_weight: float | None = None
+) -> GBTClassificationModel:
     booster = GBTClassifier(
         featuresCol="_features",
         labelCol="target",
@@ -201,11 +209,16 @@ def _grow(rows: DataFrame, settings: Boosting, n: int, bad_weight: float | None
         seed=settings.seed,
     )
     booster.setRawPredictionCol("_margin").setProbabilityCol("_probability")
+    if bad_weight is not None:
+        booster.setWeightCol("_weight")
+    if n_rows > MAX_MLLIB_ROWS:
+        groups = [list(slots) for _, slots in groupby(range(len(inputs)), lambda slot: inputs[slot].source)]
+        return grow_binned(booster, rows, groups, settings, bad_weight or 1.0)
     examples = rows.select(array_to_vector("inputs").alias("_features"), "target")
     if bad_weight is None:
         return booster.fit(examples)
     weighted = examples.selectExpr("*", f"IF(target = 1, {literal(bad_weight)}, 1D) AS _weight")
-    return booster.setWeightCol("_weight").fit(weighted)
+    return booster.fit(weighted)
 
 
 def _first_trees(spark: SparkSession, trees: GBTClassificationModel, n: int) -> GBTClassificationModel:
