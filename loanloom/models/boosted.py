@@ -183,7 +183,8 @@ def _preprocessing(fitted: Sequence[ModelInput]) -> list[Transformer]:
 
 def _with_inputs(stages: list[Transformer], rows: DataFrame, name: str) -> DataFrame:
     encoder, assembler, *_ = stages
-    inputs = f"array({', '.join(map(quoted, assembler.getInputCols()))}) AS {name}"
+    # The lambda keeps Spark from fusing all inputs into one method, which would be too long for the JVM to compile.
+    inputs = f"array({', '.join(map(quoted, assembler.getInputCols()))} * transform(array(1D), x -> x)[0]) AS {name}"
     return encoder.transform(rows).selectExpr(*map(quoted, rows.columns), inputs)
 
 

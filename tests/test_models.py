@@ -118,6 +118,13 @@ def test_generated_expressions_score_as_the_mllib_trees_do(spark, trained, mediu
     assert scores == pytest.approx(raw / (raw + (1 - raw) * model.trees.getThresholds()[1]), abs=1e-12)
 
 
+def test_the_inputs_are_not_fused_into_one_long_method(spark, trained, medium_tables, setting, capsys):
+    for key, value in (GENERATED_CODE | {"spark.sql.maxPlanStringLength": "10000000"}).items():
+        setting(key, value)
+    load_model(spark, str(trained[0] / "model")).encode(read_table(spark, medium_tables, "cardholders")).explain()
+    assert capsys.readouterr().out.splitlines()[1].startswith("Project")
+
+
 def test_saving_a_model_spares_a_folder_with_other_content(spark, trained):
     with pytest.raises(FileExistsError):
         load_model(spark, str(trained[0] / "model")).save(spark, str(trained[0]))
