@@ -1,5 +1,9 @@
 """Permutation importance: how much AUC a model loses when one input is shuffled across all rows."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,15 +11,20 @@ from loanloom.config import SEED
 from loanloom.functions.sql import literal, named
 from loanloom.models.scoring import DefaultModel
 from loanloom.operators.quantiles import name_columns
-from loanloom.operators.ranges import RANGE, range_edges, with_range
+from loanloom.operators.ranges import RANGE, SAMPLES_PER_RANGE, range_edges
 from loanloom.operators.ranking import global_rank
 from loanloom.operators.splitting import random_draw
 from loanloom.schema import FEATURES
 from loanloom.session import checkpoint, shuffle_partitions
-from loanloom.staging import Scratch
+from loanloom.workers import share_code
 
 RANGES_PER_TASK = 4
+# A task holds the moves of one range of scores at a time, so there are more ranges the more swaps there are.
+SWAPS_PER_RANGE = 1 << 20
+# Swaps that are sorted together before their moves are shuffled.
+SWAPS_PER_RUN = 1 << 18
 
+_MOVE = {"score": np.float64, "kind": np.int32, "n": np.int32}
 _TRIAL = ["slot", "repeat"]
 _ALL = ("all_bad", "all_good")
 _UNSHUFFLED = [f"IF(slot IS NULL, {x}, 0) AS all_{x}" for x in ("bad", "good")]
@@ -32,9 +41,8 @@ def permutation_importance(model: DefaultModel, rows: DataFrame, repeats: int =
     Every input and repeat is tried in one job, over all rows. Only the trees that a shuffled value affects are
     scored again, and only the scores that move are sorted.
     """
-    with Scratch(rows.sparkSession, "importance") as scratch:
-        counts = scratch.store(_score_counts(model.score_swaps(_with_donors(model, rows, repeats, seed))))
-        gains = checkpoint(_pairs_gained(counts))
+    swaps = model.score_swaps(_with_donors(model, rows, repeats, seed))
+    gains = checkpoint(_pairs_gained(_packed_moves(swaps, repeats, _score_edges(model, rows, repeats)), repeats))
     unshuffled = gains.where("slot IS NULL").select("n_bad", "n_good", "gained").first()
     n_bad, n_good, concordant = unshuffled or (0, 0, 0)
     n_rows, exact = n_bad + n_good, concordant / (n_bad * n_good) if n_bad * n_good else None
@@ -68,35 +76,85 @@ def top_features(importances: DataFrame, size: int = 10) -> DataFrame:
     return importances.orderBy("importance_rank").limit(size)
 
 
-def _score_counts(swaps: DataFrame) -> DataFrame:
-    """Per trial and ``score``: how many ``bad`` and ``good`` rows it gains on balance; negative if it loses some.
+def _score_edges(model: DefaultModel, rows: DataFrame, repeats: int) -> list[float]:
+    """Edges that share out the work by score. Shuffled scores are spread much as the unshuffled ones are."""
+    n_rows, fewest = rows.count(), RANGES_PER_TASK * shuffle_partitions(rows.sparkSession)
+    n_ranges = max(fewest, n_rows * repeats * len(model.input_names) // SWAPS_PER_RANGE)
+    sample = rows.select(*FEATURES).sample(min(n_ranges * SAMPLES_PER_RANGE / max(n_rows, 1), 1.0), seed=0)
+    scores = model.score_swaps(model.encode(sample).selectExpr("inputs AS own", "inputs AS donor"))
+    return range_edges(checkpoint(scores.select("own_score")), "own_score", n_ranges)
 
-    The trial with a null slot stands for the unshuffled rows, which all come in.
-    """
-    moves = swaps.where("slot IS NOT NULL OR repeat = 1").selectExpr(
-        *_TRIAL, "bad", "stack(2, new_score, 1, own_score, IF(slot IS NULL, 0, -1)) AS (score, sign)"
-    )
-    net = moves.groupBy(*_TRIAL, "score").agg(*named(bad="sum(sign * bad)", good="sum(sign * (1 - bad))"))
-    return net.where("bad != 0 OR good != 0")
 
+def _packed_moves(swaps: DataFrame, repeats: int, edges: list[float]) -> DataFrame:
+    """The moves of each range of scores as packed arrays, so that a shuffled row carries hundreds of them.
+
+    A move says that ``n`` rows of a ``kind`` come to a ``score``, or leave it if negative. The kind is twice the
+    trial's number, plus 1 for bad rows. Trial 0 stands for the unshuffled rows, which all come in.
+    """
 
-def _pairs_gained(counts: DataFrame) -> DataFrame:
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for run in _runs(batch.drop_null() for batch in batches):
+            kinds, own, new = (column.to_numpy() for column in run.columns)
+            scores, ranks = np.unique(np.concatenate([new, own[kinds > 1]]), return_inverse=True)
+            ways = np.concatenate([2 * kinds, 2 * kinds[kinds > 1] + 1])
+            keys, counts = np.unique(ranks << 32 | ways, return_counts=True)
+            moves = {"score": scores[keys >> 32], "kind": keys.astype(np.int32) >> 1, "n": counts * (1 - keys % 2 * 2)}
+            bounds = np.searchsorted(moves["score"], [-np.inf, *edges, np.inf])
+            ranges = np.flatnonzero(np.diff(bounds))
+            pieces = {name: np.split(moves[name].astype(kind), bounds[ranges[1:]]) for name, kind in _MOVE.items()}
+            yield pa.record_batch({RANGE: ranges} | {name: [x.tobytes() for x in pieces[name]] for name in _MOVE})
+
+    share_code(swaps.sparkSession)
+    kind = f"2 * nvl(slot * {repeats} + repeat, 0) + bad AS kind"
+    moved = swaps.where("slot IS NOT NULL OR repeat = 1").selectExpr(kind, "own_score", "new_score")
+    return moved.mapInArrow(pack, f"{RANGE} long, score binary, kind binary, n binary")
+
+
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    held, n_held = [], 0
+    for batch in batches:
+        held.append(batch)
+        n_held += len(batch)
+        if n_held >= SWAPS_PER_RUN:
+            yield pa.Table.from_batches(held)
+            held, n_held = [], 0
+    if n_held:
+        yield pa.Table.from_batches(held)
+
+
+def _count_range(packed: pa.Table) -> pa.Table:
+    """Per trial: the ``bad`` and ``good`` rows that one range gains on balance, and the pairs gained ``inside`` it."""
+
+    def below(counts: np.ndarray) -> np.ndarray:
+        return counts.cumsum() - counts / 2
+
+    scores, kinds, counts = (np.frombuffer(b"".join(packed[name].to_pylist()), kind) for name, kind in _MOVE.items())
+    _, ranks = np.unique(scores, return_inverse=True)
+    keys, cells = np.unique((kinds >> 1).astype(np.int64) << 32 | ranks, return_inverse=True)
+    trials, ranks = keys >> 32, keys & 0xFFFFFFFF
+    bad, good = np.bincount(cells, counts * (kinds & 1)), np.bincount(cells, counts * (~kinds & 1))
+    all_bad, all_good = (below(np.bincount(ranks, each * (trials == 0)))[ranks] for each in (bad, good))
+    gained = bad * below(good) + (trials > 0) * (bad * all_good - good * all_bad)
+    starts = np.flatnonzero(np.diff(trials, prepend=-1))
+    bad, good, gained = (np.add.reduceat(each, starts) for each in (bad, good, gained))
+    # The running count of good rows went on from the trials before.
+    inside = gained - bad * (good.cumsum() - good)
+    totals = {"trial": trials[starts], "bad": bad.astype(np.int64), "good": good.astype(np.int64), "inside": inside}
+    return pa.table({RANGE: pa.repeat(packed[RANGE][0], len(starts))} | totals)
+
+
+def _pairs_gained(moves: DataFrame, repeats: int) -> DataFrame:
     """Per trial, the change in the number of pairs in which the bad row outranks the good one, ties counting half.
 
     That number is bilinear in the two classes' scores. So the change is that of the moved bad rows against the moved
     good ones, plus that of each against the unshuffled rows of the other class. For the null slot it is the number
     itself. Pairs inside a range of scores are counted after one shuffle, and the others from the ranges' totals.
     """
-    edges = range_edges(counts, "score", RANGES_PER_TASK * shuffle_partitions(counts.sparkSession))
-    ranged = with_range(counts, "score", edges).repartition(RANGE).selectExpr("*", *_UNSHUFFLED)
-    rising = f"PARTITION BY {RANGE} ORDER BY score"
-    inside = ranged.selectExpr(
-        "*",
-        f"sum(good) OVER (PARTITION BY {RANGE}, slot, repeat ORDER BY score) - good / 2 AS moved_below",
-        *[f"sum({x}) OVER ({rising}) - sum({x}) OVER ({rising} RANGE CURRENT ROW) / 2 AS {x}_below" for x in _ALL],
+    totals = moves.groupBy(RANGE).applyInArrow(
+        _count_range, f"{RANGE} long, trial long, bad long, good long, inside double"
     )
-    totals = named(bad="sum(bad)", good="sum(good)", inside=f"sum({_GAINED})")
-    ranges = checkpoint(inside.groupBy(RANGE, *_TRIAL).agg(*totals))
+    trial = f"IF(trial > 0, int((trial - 1) div {repeats}), NULL) AS slot", f"(trial - 1) % {repeats} + 1 AS repeat"
+    ranges = checkpoint(totals.selectExpr(RANGE, *trial, "bad", "good", "inside"))
     unshuffled = ranges.selectExpr(RANGE, *_UNSHUFFLED).groupBy(RANGE).agg(*named(**{x: f"sum({x})" for x in _ALL}))
     openings = unshuffled.selectExpr(RANGE, *[f"sum({x}) OVER (ORDER BY {RANGE}) - {x} AS {x}_below" for x in _ALL])
     moved_below = f"sum(good) OVER (PARTITION BY slot, repeat ORDER BY {RANGE}) - good AS moved_below"
