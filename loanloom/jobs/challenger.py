@@ -10,12 +10,13 @@ from loanloom.operators.cleaning import canonicalize_columns, type_accounts
 from loanloom.operators.lookup import attach_thresholds
 from loanloom.operators.metrics import roc_auc
 from loanloom.operators.splitting import TEST, VALID, in_split
-from loanloom.session import checkpoint, run_together
+from loanloom.session import checkpoint, run_together, with_small_methods
 from loanloom.sources.files import is_inside
 from loanloom.sources.readers import scan_table
 from loanloom.sources.writers import write_parquet, write_rollup
 
 
+@with_small_methods
 def review_challenger(
     spark: SparkSession, export: str, model: str, out_dir: str, settings: Boosting = Boosting()
 ) -> DataFrame:

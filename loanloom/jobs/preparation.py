@@ -17,7 +17,7 @@ from loanloom.operators.line_files import parse_application_lines
 from loanloom.operators.profiling import class_balance
 from loanloom.operators.splitting import sample_batch, stratified_split
 from loanloom.schema import FEATURES
-from loanloom.session import collect_bounded, owns_staging, run_together
+from loanloom.session import collect_bounded, owns_staging, run_together, with_small_methods
 from loanloom.sources.deliveries import Deliveries, with_deliveries
 from loanloom.sources.files import is_inside
 from loanloom.sources.readers import scan_lines, scan_table, scan_typed
@@ -31,6 +31,7 @@ TYPED_LINES_FILE = "typed_lines.parquet"
 
 
 @owns_staging
+@with_small_methods
 def prepare_accounts(
     spark: SparkSession, export: str, out_dir: str, seed: int = SEED, multiline: bool | None = None
 ) -> DataFrame:

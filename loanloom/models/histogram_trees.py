@@ -13,6 +13,7 @@ import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
@@ -25,10 +26,12 @@ from loanloom.config import Boosting
 from loanloom.models.binning import Bins, fit_bins
 from loanloom.session import new_folder, owns_staging, shared_folder
 from loanloom.sources.files import resolve, write_text
-from loanloom.workers import share_code, to_matrix
+from loanloom.workers import settle_worker, share_code, to_matrix
 
-# The rows that a task works on at once, few enough for their arrays to stay in the processor's cache.
-BLOCK_ROWS = 1 << 17
+# The rows that are cached as one record, few enough for a task to route one record while the next is on its way.
+BLOCK_ROWS = 1 << 14
+# The most rows that a task counts at once.
+RUN_ROWS = 1 << 17
 # Every task returns a full set of histograms, so tasks should be few and full.
 MIN_TASK_ROWS = 100_000
 MAX_TASK_ROWS = 4_000_000
@@ -87,8 +90,8 @@ def grow_binned(
         raise ValueError("every target must be 0 or 1")
     examples = rows.select("inputs", "target")
     bins = fit_bins(examples, groups, settings, n_rows, n_bad, bad_weight)
-    # The finest unit in which a block's sum is exact as a double, and the sum of all rows fits 64 bits.
-    unit = 2.0 ** math.ceil(math.log2(4 * max(bad_weight, 1) * max(BLOCK_ROWS / 2**53, n_rows / 2**62)))
+    # The finest unit in which a run's sum is exact as a double, and the sum of all rows fits 64 bits.
+    unit = 2.0 ** math.ceil(math.log2(4 * max(bad_weight, 1) * max(RUN_ROWS / 2**53, n_rows / 2**62)))
     splits, trees, weights = bins.splits(), [], [1.0, *[settings.learning_rate] * (booster.getMaxIter() - 1)]
     shared_folder(spark)
     blocks, cached, saved = _blocks(examples, bins, n_rows), [], []
@@ -192,19 +195,25 @@ def _histograms(
     routes: dict[int, tuple[int, ...]], wanted: list[int], widths: list[int], residuals: Residuals, blocks: Iterator
 ) -> Iterator[np.ndarray]:
     """A task's sums per measure, ``wanted`` node and bin."""
+
+    def pick(block: Block) -> list[np.ndarray]:
+        if not routes:
+            return [np.zeros(len(block.signs), dtype=np.intp), *block]
+        place = places.take(_leaves(routes, block.codes))
+        rows = np.flatnonzero(place >= 0)
+        return [each.take(rows, axis=-1) for each in (place, *block)]
+
+    settle_worker()
     places, total = np.full(2 * len(routes) + 1, -1), None
     places[wanted] = range(len(wanted))
-    for codes, signs, margins in blocks:
-        place = 0
-        if routes:
-            leaves = _leaves(routes, codes)
-            rows = np.flatnonzero((places >= 0).take(leaves))
-            place, codes, signs, margins = places[leaves[rows]], codes.take(rows, axis=1), signs[rows], margins[rows]
-        measures = residuals.measures(signs, margins)
+    cell_type = np.min_scalar_type(len(wanted) * max(widths))
+    for run in batched(map(pick, blocks), RUN_ROWS // BLOCK_ROWS):
+        place, codes, signs, margins = map(np.hstack, zip(*run))
+        place, measures = place.astype(cell_type), residuals.measures(signs, margins)
         if total is None:
             total = np.zeros((len(measures), len(wanted), sum(widths)), dtype=np.int64)
         for column, width, end in zip(codes, widths, np.cumsum(widths)):
-            cells = np.add(column, place * width, dtype=np.intp)
+            cells = (place * width + column).astype(np.intp)
             for sums, measure in zip(total, measures):
                 counted = np.bincount(cells, measure, len(wanted) * width)
                 sums[:, end - width : end] += counted.astype(np.int64).reshape(-1, width)
@@ -212,6 +221,7 @@ def _histograms(
 
 
 def _advance(routes: dict[int, tuple[int, ...]], steps: np.ndarray, block: Block) -> Block:
+    settle_worker()
     return block._replace(margins=block.margins + steps.take(_leaves(routes, block.codes)))
 
 

@@ -18,6 +18,10 @@ from loanloom.sources.files import resolve
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# The JVM never compiles a method of over 8,000 bytes, a size that Spark's fused code for two dozen
+# features can pass. With this limit Spark generates smaller methods instead, which run 3 to 10 times faster.
+SMALL_METHODS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -27,9 +31,7 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The queries share many generated classes, and compiling one again takes longer than a small stage.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # The JVM never compiles a method of over 8,000 bytes, a size that Spark's fused code for two dozen
-    # features can pass. With this limit Spark generates smaller methods instead, which run 3 to 10 times faster.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
+    **SMALL_METHODS,
 }
 
 # The paths that the running job has made in the shared folder, if it is one that owns them.
@@ -123,6 +125,21 @@ def owns_staging[**P, R](job: Job[P, R]) -> Job[P, R]:
     return run
 
 
+def with_small_methods[**P, R](job: Job[P, R]) -> Job[P, R]:
+    """Run a job under ``SMALL_METHODS``, unless the session has a limit of its own. The session is left as it was."""
+
+    @wraps(job)
+    def run(spark: SparkSession, *args: P.args, **kwargs: P.kwargs) -> R:
+        defaulted = set_defaults(spark, SMALL_METHODS)
+        try:
+            return job(spark, *args, **kwargs)
+        finally:
+            for key in defaulted:
+                spark.conf.unset(key)
+
+    return run
+
+
 def collect_bounded(rows: DataFrame, max_rows: int, what: str) -> list[Row]:
     """Collect a table that must be small, such as model parameters. A larger one is an error."""
     collected = rows.limit(max_rows + 1).collect()

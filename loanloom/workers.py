@@ -1,6 +1,8 @@
 """What the steps that run in Python workers share: the library's code, fitted parameters and Arrow arrays."""
 
+import gc
 import os
+from functools import cache
 from pathlib import Path
 
 import numpy as np
@@ -26,6 +28,16 @@ def share[T](spark: SparkSession, parameters: T) -> Broadcast[T]:
     return spark.sparkContext.broadcast(parameters)
 
 
+@cache
+def settle_worker() -> None:
+    """Exempt what this worker has imported from garbage collection, once.
+
+    A reused worker runs a full collection after every task, which over those modules takes longer than a short task.
+    """
+    gc.collect()
+    gc.freeze()
+
+
 def to_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A non-empty column of arrays as a matrix. Arrays of different lengths are an error."""
     shortest, longest = pc.min_max(pc.list_value_length(lists)).as_py().values()
