@@ -12,7 +12,8 @@ from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loanloom.config import Boosting
@@ -37,10 +38,14 @@ MIN_TASKS = 8
 # MLlib's own jobs start sooner than those with Python tasks, but take far longer per row.
 MAX_MLLIB_ROWS = 100_000
 
+# Beyond this many nodes, generated expressions take long to plan and to compile, and longer per row than Arrow batches.
+MAX_GENERATED_NODES = 4_000
+
 # Trees stay useful for longer the more rows there are. This generous guess of how long sizes the first attempt.
 ROUNDS_PER_ROOT_OF_ROWS = 0.65
 
 _INPUT_PREFIX = "_input_"
+_MARGIN = "_margin_units"
 # MLlib reads a dot in a column name as a struct field, and a clipped code can be a fraction.
 _DOT = "%2E"
 
@@ -82,11 +87,17 @@ class BoostedModel:
         return [column.removeprefix(_INPUT_PREFIX).replace(_DOT, ".") for column in columns]
 
     def score(self, rows: DataFrame, name: str = "pd_month") -> DataFrame:
-        """The trees run as generated column expressions, so no vector is built and unused inputs are pruned."""
+        """A small forest runs as generated column expressions and a large one on Arrow batches, with equal scores."""
         encoder, assembler, trees, _ = self.pipeline.stages
-        probability = _score_sql(assembler, trees)
+        forest, inputs = Forest.of(trees), list(map(quoted, assembler.getInputCols()))
+        encoded = encoder.transform(rows)
+        if len(forest.slots) > MAX_GENERATED_NODES:
+            encoded, margin = encoded.withColumn(_MARGIN, _batched_margin(rows.sparkSession, forest, inputs)), _MARGIN
+        else:
+            margin = forest.margin_sql(inputs)
+        probability = _probability_sql(trees, margin)
         columns = {column: quoted(column) for column in rows.columns} | {name: f"{probability} AS {quoted(name)}"}
-        return encoder.transform(rows).selectExpr(*columns.values())
+        return encoded.selectExpr(*columns.values())
 
     def encode(self, rows: DataFrame) -> DataFrame:
         return _with_inputs(self.pipeline.stages, rows, "inputs")
@@ -237,6 +248,19 @@ def _assemble(preprocessing: list[Transformer], trees: GBTClassificationModel, i
     return BoostedModel(PipelineModel([*preprocessing, trees, readout]))
 
 
+def _batched_margin(spark: SparkSession, forest: Forest, inputs: Sequence[str]) -> Column:
+    """What ``Forest.margin_sql`` gives, worked out for a batch of rows at a time."""
+    shared = share(spark, forest)
+
+    @F.arrow_udf("long")
+    def margin(*columns: pa.Array) -> pa.Array:
+        chunks = shared.value.chunks([pa.record_batch(list(columns), names=inputs)])
+        matrices = (np.array([column.to_numpy() for column in chunk.columns]).T for chunk in chunks)
+        return pa.array(np.concatenate([shared.value.tree_margins(each).sum(axis=1) for each in matrices]))
+
+    return margin(*inputs)
+
+
 def _score_sql(assembler: VectorAssembler, trees: GBTClassificationModel) -> str:
     return _probability_sql(trees, Forest.of(trees).margin_sql(list(map(quoted, assembler.getInputCols()))))
 
