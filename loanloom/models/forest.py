@@ -8,18 +8,20 @@ order it is reached, and rows that end in the same leaves tie exactly.
 import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import GBTClassificationModel
 
 from loanloom.functions.sql import literal
+from loanloom.models.bitmap_trees import MAX_DEPTH, BitmapTrees
 
 # Margins are whole multiples of this much log-odds.
 MARGIN_UNIT = 2.0**-48
 
 # Pairs of a row and a tree that are followed at once.
-_CHUNK_PAIRS = 1 << 16
+_CHUNK_PAIRS = 1 << 19
 _LINE = re.compile(r"\(weight (\S+)\)|If \(feature (\d+) <= (\S+)\)|Predict: (\S+)|(Else)")
 
 
@@ -73,7 +75,7 @@ class Forest:
         return f"({total(self.roots)} + transform(array(0L), zero -> zero)[0])"
 
     def chunks(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The batches in runs whose working arrays stay in the processor's cache."""
+        """The batches in runs whose working arrays take a few megabytes, however many trees there are."""
         size = max(_CHUNK_PAIRS // len(self.roots), 1)
         for batch in batches:
             for start in range(0, len(batch), size):
@@ -81,6 +83,8 @@ class Forest:
 
     def tree_margins(self, inputs: np.ndarray) -> np.ndarray:
         """What each tree adds to each row's log-odds, in units."""
+        if self.depth <= MAX_DEPTH:
+            return self._bitmaps.tree_margins(inputs.T).T
         rows, nodes = self._starts(len(inputs))
         for _ in range(self.depth):
             nodes = self._step(nodes, self._tested(inputs, rows, nodes))
@@ -93,9 +97,11 @@ class Forest:
     def swap_changes(self, own: np.ndarray, donor: np.ndarray, margins: np.ndarray) -> np.ndarray:
         """Per row and input, the change in units if that one input takes the donor's value.
 
-        ``margins`` are the ``tree_margins`` of ``own``. A tree is scored again only for an input that it tests on
-        the row's own path with another outcome, and only from that test down.
+        ``margins`` are the ``tree_margins`` of ``own``. A tree is scored again only for the inputs that it tests; a
+        deep one only where such a test on the row's own path has another outcome, and only from that test down.
         """
+        if self.depth <= MAX_DEPTH:
+            return self._bitmaps.swap_changes(own.T, donor.T, margins.T).T
         rows, nodes = self._starts(len(own))
         changes, turned = np.zeros(own.shape, dtype=np.int64), np.full((self.depth, len(rows)), -1)
         for level in range(self.depth):
@@ -111,6 +117,10 @@ class Forest:
             turned[level, pairs], nodes = slot, onward
         return changes
 
+    @cached_property
+    def _bitmaps(self) -> BitmapTrees:
+        return BitmapTrees.of(self.roots, self.slots, self.cuts, self.children, self.values, self.depth)
+
     def _starts(self, n_rows: int) -> tuple[np.ndarray, np.ndarray]:
         return np.repeat(np.arange(n_rows), len(self.roots)), np.tile(self.roots, n_rows)
 

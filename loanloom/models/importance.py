@@ -41,8 +41,9 @@ def permutation_importance(model: DefaultModel, rows: DataFrame, repeats: int =
     Every input and repeat is tried in one job, over all rows. Only the trees that a shuffled value affects are
     scored again, and only the scores that move are sorted.
     """
-    swaps = model.score_swaps(_with_donors(model, rows, repeats, seed))
-    gains = checkpoint(_pairs_gained(_packed_moves(swaps, repeats, _score_edges(model, rows, repeats)), repeats))
+    size = rows.count()
+    swaps = model.score_swaps(_with_donors(model, rows, size, repeats, seed))
+    gains = checkpoint(_pairs_gained(_packed_moves(swaps, repeats, _score_edges(model, rows, size, repeats)), repeats))
     unshuffled = gains.where("slot IS NULL").select("n_bad", "n_good", "gained").first()
     n_bad, n_good, concordant = unshuffled or (0, 0, 0)
     n_rows, exact = n_bad + n_good, concordant / (n_bad * n_good) if n_bad * n_good else None
@@ -76,9 +77,9 @@ def top_features(importances: DataFrame, size: int = 10) -> DataFrame:
     return importances.orderBy("importance_rank").limit(size)
 
 
-def _score_edges(model: DefaultModel, rows: DataFrame, repeats: int) -> list[float]:
+def _score_edges(model: DefaultModel, rows: DataFrame, n_rows: int, repeats: int) -> list[float]:
     """Edges that share out the work by score. Shuffled scores are spread much as the unshuffled ones are."""
-    n_rows, fewest = rows.count(), RANGES_PER_TASK * shuffle_partitions(rows.sparkSession)
+    fewest = RANGES_PER_TASK * shuffle_partitions(rows.sparkSession)
     n_ranges = max(fewest, n_rows * repeats * len(model.input_names) // SWAPS_PER_RANGE)
     sample = rows.select(*FEATURES).sample(min(n_ranges * SAMPLES_PER_RANGE / max(n_rows, 1), 1.0), seed=0)
     scores = model.score_swaps(model.encode(sample).selectExpr("inputs AS own", "inputs AS donor"))
@@ -162,7 +163,7 @@ def _pairs_gained(moves: DataFrame, repeats: int) -> DataFrame:
     return across.groupBy(*_TRIAL).agg(*named(n_bad="sum(bad)", n_good="sum(good)", gained=f"sum(inside + {_GAINED})"))
 
 
-def _with_donors(model: DefaultModel, rows: DataFrame, repeats: int, seed: int) -> DataFrame:
+def _with_donors(model: DefaultModel, rows: DataFrame, n_rows: int, repeats: int, seed: int) -> DataFrame:
     """Each row once per ``repeat`` from 1, with ``bad``, its ``own`` inputs and those of a ``donor``.
 
     The rows are put in one random order for themselves and another for each repeat. Those at the
@@ -170,11 +171,15 @@ def _with_donors(model: DefaultModel, rows: DataFrame, repeats: int, seed: int)
     """
     copies = rows.selectExpr("row_id", "target", *FEATURES, f"explode(sequence(0, {repeats})) AS repeat")
     drawn = copies.withColumn("draw", random_draw("permutation", seed, "repeat", "row_id"))
-    placed = global_rank(drawn, ["draw", "row_id"], by=["repeat"], name="position")
+    # A sort is fast only where its first key tells rows apart, so that key is the repeat with half of the draw.
+    leading = F.expr("shiftleft(bigint(repeat), 32) + shiftright(draw, 32)")
+    ranked = global_rank(drawn, [leading, "draw", "row_id"], name="position")
+    placed = ranked.withColumn("position", F.expr(f"position - repeat * {n_rows}L"))
     # Each row now becomes dozens of scorings, so the task count must not be cut to fit its bytes.
     spread = placed.repartition(shuffle_partitions(rows.sparkSession), "position")
     own = "OVER (PARTITION BY position ORDER BY repeat)"
-    paired = model.encode(spread).selectExpr(
+    # Rows are sorted for the window while they are narrow.
+    paired = model.encode(spread.sortWithinPartitions("position", "repeat")).selectExpr(
         "repeat", f"int(first(target) {own} <=> 1) AS bad", f"first(inputs) {own} AS own", "inputs AS donor"
     )
     return paired.where("repeat > 0")
