@@ -162,8 +162,9 @@ def boost(train: DataFrame, settings: Boosting = Boosting()) -> Training:
         lambda: set_aside(train, settings.early_stopping_share, settings.seed, "is_stop"),
     )
     preprocessing = _preprocessing(inputs)
-    encoded = _with_inputs(preprocessing, _arranged(marked, n_rows), "inputs")
-    rows = checkpoint(encoded.select("inputs", "target", "is_stop"))
+    # The inputs take several times the bytes of the features, and are sooner encoded again than stored and read.
+    encoded = _with_inputs(preprocessing, checkpoint(_arranged(marked, n_rows)), "inputs")
+    rows = encoded.select("inputs", "target", "is_stop")
     fit_rows, stop_rows = rows.where("NOT is_stop"), rows.where("is_stop")
     n_fit, n_bad = fit_rows.selectExpr("count(1)", "count_if(target = 1)").first()
     if not 0 < n_bad < n_fit:
