@@ -68,8 +68,8 @@ def staged_losses(forest: Forest, intercepts: np.ndarray, rows: DataFrame) -> Lo
         for chunk in shared.value.chunks(batches):
             margins = shared.value.staged_margins(to_matrix(chunk["inputs"]))[:, :n_rounds] + intercepts
             n += len(chunk)
-            loss += np.logaddexp(0, margins * (1 - 2 * chunk["target"].to_numpy()[:, None])).sum(axis=0)
-            predicted += _probability(margins).sum(axis=0)
+            chunk_loss, chunk_predicted = _loss_and_prediction(margins, chunk["target"].to_numpy())
+            loss, predicted = loss + chunk_loss, predicted + chunk_predicted
         yield pa.record_batch({"round_no": np.arange(n_rounds), "n": n, "loss": loss, "pd": predicted})
 
     sums = rows.select("inputs", "target").mapInArrow(add_up, "round_no long, n long, loss double, pd double")
@@ -89,5 +89,12 @@ def stopping_round(losses: Sequence[float], settings: Boosting) -> int | None:
     return None
 
 
+def _loss_and_prediction(log_odds: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Per round, the sums of the rows' log losses and of their predictions. One exponential serves both."""
+    lesser_odds = np.exp(-np.abs(log_odds))
+    loss = np.log1p(lesser_odds).sum(axis=0) + np.maximum(log_odds * (1.0 - 2 * targets[:, None]), 0).sum(axis=0)
+    return loss, (np.maximum(lesser_odds, log_odds > 0) / (1 + lesser_odds)).sum(axis=0)
+
+
 def _probability(log_odds: np.ndarray) -> np.ndarray:
     return (1 + np.tanh(log_odds / 2)) / 2

@@ -92,7 +92,10 @@ class Forest:
 
     def staged_margins(self, inputs: np.ndarray) -> np.ndarray:
         """Each row's log-odds after 0, 1, 2, ... trees, without an intercept."""
-        return np.pad(self.tree_margins(inputs), [(0, 0), (1, 0)]).cumsum(axis=1) * MARGIN_UNIT
+        sums = np.zeros((len(self.roots) + 1, len(inputs)), dtype=np.int64)
+        for before, after, margins in zip(sums, sums[1:], self.tree_margins(inputs).T):
+            np.add(before, margins, out=after)
+        return sums.T * MARGIN_UNIT
 
     def swap_changes(self, own: np.ndarray, donor: np.ndarray, margins: np.ndarray) -> np.ndarray:
         """Per row and input, the change in units if that one input takes the donor's value.
