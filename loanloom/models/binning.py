@@ -4,14 +4,17 @@ The cuts are those that MLlib finds for the same rows and seed. The indicators o
 other, so together they take one column of codes, however many levels there are.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from loanloom.config import Boosting
-from loanloom.functions.sql import literal, named
+from loanloom.functions.sql import named
+from loanloom.models.encoding import InputReader
+from loanloom.workers import share_code
 
 MIN_CUT_SAMPLE = 10_000
 
@@ -48,16 +51,32 @@ class Bins:
         for column, group in zip(codes, self.groups):
             taken = 0
             for slot in group:
-                passed = np.searchsorted(self.cuts[slot], inputs[:, slot])
-                column += ((passed > 0) * (taken + passed)).astype(codes.dtype)
-                taken += len(self.cuts[slot])
+                cuts, values = self.cuts[slot], inputs[:, slot]
+                passed = (~(values <= cuts[0]) if len(cuts) == 1 else cuts.searchsorted(values)).astype(codes.dtype)
+                column += (passed > 0) * (taken + passed)
+                taken += len(cuts)
         return codes
 
 
 def fit_bins(
-    rows: DataFrame, groups: Sequence[Sequence[int]], settings: Boosting, n_rows: int, n_bad: int, bad_weight: float
+    rows: DataFrame,
+    groups: Sequence[Sequence[int]],
+    settings: Boosting,
+    n_rows: int,
+    n_bad: int,
+    bad_weight: float,
+    reader: InputReader = InputReader(),
 ) -> Bins:
-    """Cuts at even steps through each of the ``inputs``, placed on about ``max_bins`` squared rows as in MLlib."""
+    """Cuts at even steps through each of the inputs, placed on about ``max_bins`` squared rows as in MLlib."""
+
+    def nonzero_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            inputs, weight = reader.matrix(batch), np.where(np.asarray(batch["target"]) == 1, bad_weight, 1.0)
+            row, slot = np.nonzero(inputs)
+            yield pa.record_batch({"slot": slot, "value": inputs[row, slot], "weight": weight[row]})
+
+    share_code(rows.sparkSession)
+    rows = reader.select(rows, "target")
     spark, max_bins = rows.sparkSession, min(settings.max_bins, n_rows)
     share = min(max(max_bins**2, MIN_CUT_SAMPLE) / n_rows, 1.0)
     if share < 1:
@@ -65,8 +84,7 @@ def fit_bins(
         seed = spark._jvm.org.apache.spark.util.random.XORShiftRandom(settings.seed).nextInt()
         picked = rows._jdf.javaRDD().sample(False, share, seed)
         rows = DataFrame(spark._jsparkSession.createDataFrame(picked, rows._jdf.schema()), spark)
-    weight = f"IF(target = 1, {literal(bad_weight)}, 1D) AS weight"
-    cells = rows.selectExpr("posexplode(inputs) AS (slot, value)", weight).where("value != 0")
+    cells = rows.mapInArrow(nonzero_cells, "slot long, value double, weight double")
     counted = cells.groupBy("slot", "value").agg(*named(weight="sum(weight)")).toArrow()
     slots, values, weights = (column.to_numpy() for column in counted.columns)
     total, n_slots = share * (n_rows - n_bad + bad_weight * n_bad), sum(map(len, groups))

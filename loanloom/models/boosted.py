@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 from loanloom.config import Boosting
 from loanloom.functions.sql import literal, quoted, with_sql_columns
 from loanloom.models.early_stopping import Losses, fit_intercepts, staged_losses, stopping_round
-from loanloom.models.encoding import ModelInput, fit_inputs
+from loanloom.models.encoding import InputReader, ModelInput, fit_inputs
 from loanloom.models.forest import MARGIN_UNIT, Forest
 from loanloom.models.histogram_trees import grow_binned
 from loanloom.operators.cleaning import select_columns
@@ -127,7 +127,7 @@ class BoostedModel:
 
 
 class Training(NamedTuple):
-    """A fitted ``model``, the ``intercepts`` of its rounds from 0, and the encoded rows with ``is_stop``.
+    """A fitted ``model``, the ``intercepts`` of its rounds from 0, the encoded rows with ``is_stop``, and their reader.
 
     There are no intercepts unless the trees saw both classes.
     """
@@ -135,11 +135,12 @@ class Training(NamedTuple):
     model: BoostedModel
     intercepts: np.ndarray
     rows: DataFrame
+    reader: InputReader = InputReader()
 
     def losses(self, *parts: DataFrame) -> list[Losses]:
-        """For each of several tables of encoded rows, its losses in every round up to the model's."""
+        """For each of several tables of features and ``target``, its losses in every round up to the model's."""
         forest = Forest.of(self.model.trees)
-        steps = [lambda part=part: staged_losses(forest, self.intercepts, part) for part in parts]
+        steps = [lambda part=part: staged_losses(forest, self.intercepts, part, self.reader) for part in parts]
         return run_together(self.rows.sparkSession, *steps)
 
 
@@ -161,26 +162,27 @@ def boost(train: DataFrame, settings: Boosting = Boosting()) -> Training:
         lambda: fit_inputs(train),
         lambda: set_aside(train, settings.early_stopping_share, settings.seed, "is_stop"),
     )
-    preprocessing = _preprocessing(inputs)
+    preprocessing, reader = _preprocessing(inputs), InputReader(inputs)
     # The inputs take several times the bytes of the features, and are sooner encoded again than stored and read.
     encoded = _with_inputs(preprocessing, checkpoint(_arranged(marked, n_rows)), "inputs")
-    rows = encoded.select("inputs", "target", "is_stop")
+    rows = encoded.select("inputs", "target", "is_stop", *FEATURES)
     fit_rows, stop_rows = rows.where("NOT is_stop"), rows.where("is_stop")
     n_fit, n_bad = fit_rows.selectExpr("count(1)", "count_if(target = 1)").first()
     if not 0 < n_bad < n_fit:
         trees = _grow(rows, n_rows, inputs, settings, min(settings.patience, settings.max_trees))
-        return Training(_assemble(preprocessing, trees, 0.0), np.zeros(0), rows)
+        return Training(_assemble(preprocessing, trees, 0.0), np.zeros(0), rows, reader)
 
     likely = settings.patience + math.ceil(ROUNDS_PER_ROOT_OF_ROWS * math.sqrt(n_fit)) if n_fit < n_rows else math.inf
     bad_weight = (n_fit - n_bad) / n_bad if settings.start_at_base_rate else None
     for n_trees in sorted({min(likely, settings.max_trees), settings.max_trees}):
         trees = _grow(fit_rows, n_fit, inputs, settings, n_trees, bad_weight)
         forest = Forest.of(trees)
-        intercepts = fit_intercepts(forest, fit_rows, n_bad / n_fit)
-        if last := n_fit < n_rows and stopping_round(staged_losses(forest, intercepts, stop_rows).loss, settings):
+        intercepts = fit_intercepts(forest, fit_rows, n_bad / n_fit, reader)
+        stop_losses = staged_losses(forest, intercepts, stop_rows, reader).loss if n_fit < n_rows else []
+        if last := stopping_round(stop_losses, settings):
             trees, intercepts = _first_trees(train.sparkSession, trees, last), intercepts[: last + 1]
             break
-    return Training(_assemble(preprocessing, trees, intercepts[-1]), intercepts, rows)
+    return Training(_assemble(preprocessing, trees, intercepts[-1]), intercepts, rows, reader)
 
 
 def _preprocessing(fitted: Sequence[ModelInput]) -> list[Transformer]:
@@ -226,7 +228,7 @@ def _grow(
         booster.setWeightCol("_weight")
     if n_rows > MAX_MLLIB_ROWS:
         groups = [list(slots) for _, slots in groupby(range(len(inputs)), lambda slot: inputs[slot].source)]
-        return grow_binned(booster, rows, groups, settings, bad_weight or 1.0)
+        return grow_binned(booster, rows, groups, settings, bad_weight or 1.0, InputReader(inputs))
     examples = rows.select(array_to_vector("inputs").alias("_features"), "target")
     if bad_weight is None:
         return booster.fit(examples)

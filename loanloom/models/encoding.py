@@ -8,6 +8,8 @@ zeroes a column whose quartiles coincide.
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.functions.numbers import finite_sql
@@ -15,6 +17,7 @@ from loanloom.functions.sql import literal, literal_table, quoted, with_sql_colu
 from loanloom.operators.quantiles import column_quantiles, stack_columns
 from loanloom.schema import CATEGORICAL_FEATURES, NUMERIC_FEATURES
 from loanloom.session import collect_bounded, run_together
+from loanloom.workers import to_matrix
 
 # More levels than this mean that a column does not hold category codes.
 MAX_LEVELS = 5_000
@@ -41,6 +44,10 @@ class Indicator:
     def sql(self) -> str:
         return f"double({self.condition})"
 
+    def apply(self, values: np.ndarray) -> np.ndarray:
+        """``sql`` for an array in which NaN stands for a missing value."""
+        return np.isnan(values) if self.level is None else values == self.level
+
 
 @dataclass(frozen=True)
 class Scaler:
@@ -59,10 +66,44 @@ class Scaler:
     def sql(self) -> str:
         return f"(double({finite_sql(quoted(self.source))}) - {literal(self.center)}) / {literal(self.scale)}"
 
+    def apply(self, values: np.ndarray) -> np.ndarray:
+        """``sql`` for an array in which NaN stands for a missing value, with 0 in the place of null."""
+        if self.center is None or self.scale is None:
+            return np.zeros(len(values))
+        return np.where(np.isnan(values), 0, (values - self.center) / self.scale)
+
 
 ModelInput = Indicator | Scaler
 
 
+@dataclass(frozen=True)
+class InputReader:
+    """How a task gets the inputs of its rows: by applying the ``fitted`` ones to the features, else from ``inputs``.
+
+    The inputs are several times as many as the features, and cost far more to send to a task than to work out there.
+    """
+
+    fitted: Sequence[ModelInput] = ()
+
+    @property
+    def sources(self) -> list[str]:
+        return list(dict.fromkeys(each.source for each in self.fitted))
+
+    def select(self, rows: DataFrame, *others: str) -> DataFrame:
+        """What ``matrix`` reads, and the ``others``. Spark sends one array to a task sooner than many columns."""
+        features = ", ".join(f"nvl(double({quoted(name)}), double('nan'))" for name in self.sources)
+        return rows.selectExpr(f"array({features}) AS features" if self.fitted else "inputs", *others)
+
+    def matrix(self, batch: pa.RecordBatch) -> np.ndarray:
+        """The inputs of a non-empty batch, by row and slot."""
+        if not self.fitted:
+            return to_matrix(batch["inputs"])
+        columns = to_matrix(batch["features"]).T.copy()
+        columns[np.isinf(columns)] = np.nan
+        features = dict(zip(self.sources, columns))
+        return np.array([each.apply(features[each.source]) for each in self.fitted], dtype=float).T
+
+
 def fit_indicators(train: DataFrame, columns: Sequence[str] = CATEGORICAL_FEATURES) -> list[Indicator]:
     """An indicator for every level seen in training: by column, levels ascending and missing last."""
     counts = stack_columns(train, columns).groupBy("column_no", "value").count()

@@ -10,7 +10,7 @@ first is taken, where MLlib leaves the choice to rounding errors.
 
 import json
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import batched
@@ -24,14 +24,17 @@ from pyspark.sql import DataFrame, Row, SparkSession
 
 from loanloom.config import Boosting
 from loanloom.models.binning import Bins, fit_bins
+from loanloom.models.encoding import InputReader
 from loanloom.session import new_folder, owns_staging, shared_folder
 from loanloom.sources.files import resolve, write_text
-from loanloom.workers import settle_worker, share_code, to_matrix
+from loanloom.workers import settle_worker, share_code
 
 # The rows that are cached as one record, few enough for a task to route one record while the next is on its way.
-BLOCK_ROWS = 1 << 14
+BLOCK_ROWS = 1 << 16
 # The most rows that a task counts at once.
 RUN_ROWS = 1 << 17
+# Columns with few codes are counted as one, as long as they have no more combinations than this.
+MAX_JOINT_CODES = 256
 # Every task returns a full set of histograms, so tasks should be few and full.
 MIN_TASK_ROWS = 100_000
 MAX_TASK_ROWS = 4_000_000
@@ -81,27 +84,38 @@ class Residuals(NamedTuple):
 
 
 def grow_binned(
-    booster: GBTClassifier, rows: DataFrame, groups: Sequence[Sequence[int]], settings: Boosting, bad_weight: float = 1
+    booster: GBTClassifier,
+    rows: DataFrame,
+    groups: Sequence[Sequence[int]],
+    settings: Boosting,
+    bad_weight: float = 1,
+    reader: InputReader = InputReader(),
 ) -> GBTClassificationModel:
-    """The model that ``booster`` fits to ``inputs`` and ``target``. The slots of a group exclude each other."""
+    """The model that ``booster`` fits to the inputs and ``target``. The slots of a group exclude each other."""
     spark = rows.sparkSession
     n_rows, n_bad, n_good = rows.selectExpr("count(1)", "count_if(target = 1)", "count_if(target = 0)").first()
     if n_bad + n_good < n_rows:
         raise ValueError("every target must be 0 or 1")
-    examples = rows.select("inputs", "target")
-    bins = fit_bins(examples, groups, settings, n_rows, n_bad, bad_weight)
+    bins = fit_bins(rows, groups, settings, n_rows, n_bad, bad_weight, reader)
     # The finest unit in which a run's sum is exact as a double, and the sum of all rows fits 64 bits.
     unit = 2.0 ** math.ceil(math.log2(4 * max(bad_weight, 1) * max(RUN_ROWS / 2**53, n_rows / 2**62)))
     splits, trees, weights = bins.splits(), [], [1.0, *[settings.learning_rate] * (booster.getMaxIter() - 1)]
     shared_folder(spark)
-    blocks, cached, saved = _blocks(examples, bins, n_rows), [], []
+    blocks, cached, saved = _blocks(rows, reader, bins, n_rows), [], []
     try:
         for round_no, weight in enumerate(weights):
-            cached.append(blocks.persist(StorageLevel.MEMORY_AND_DISK))
+            # A serialized cache is compressed, and every level of the tree would have to unpack it.
+            cached.append(blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER))
             if round_no % ROUNDS_PER_CHECKPOINT == 0:
                 blocks.checkpoint()
                 saved.append(blocks)
-            trees.append(_tree(blocks, splits, bins.widths, Residuals(round_no == 0, bad_weight, unit), settings))
+            residuals = Residuals(round_no == 0, bad_weight, unit)
+            # Every root holds all rows, so its bins are counted only for the first tree.
+            root = _summed(blocks, partial(_histograms, {}, [0], bins.widths, residuals, count=residuals.first))
+            if residuals.first:
+                counts = root[0]
+            root[0] = counts
+            trees.append(_tree(blocks, root, splits, bins.widths, residuals, settings))
             _release(spark, cached[:-1], saved[:-1])
             del cached[:-1], saved[:-1]
             steps = np.array([weight * node.mean for node in trees[-1]])
@@ -111,12 +125,12 @@ def grow_binned(
     return _as_mllib(spark, booster, trees, weights, splits, len(bins.cuts))
 
 
-def _blocks(rows: DataFrame, bins: Bins, n_rows: int) -> RDD:
+def _blocks(rows: DataFrame, reader: InputReader, bins: Bins, n_rows: int) -> RDD:
     """All rows as ``Block``s, spread so that each level of a tree takes whole waves of tasks."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
-            packed = np.vstack([bins.encode(to_matrix(batch["inputs"])), np.asarray(batch["target"]) == 1])
+            packed = np.vstack([bins.encode(reader.matrix(batch)), np.asarray(batch["target"]) == 1])
             yield pa.record_batch({"packed": [packed.tobytes()]})
 
     def gather(pieces: Iterator[Row]) -> Iterator[np.ndarray]:
@@ -131,23 +145,27 @@ def _blocks(rows: DataFrame, bins: Bins, n_rows: int) -> RDD:
     share_code(rows.sparkSession)
     cores = rows.sparkSession.sparkContext.defaultParallelism
     tasks = min(math.ceil(n_rows / MIN_TASK_ROWS), cores * math.ceil(n_rows / (cores * MAX_TASK_ROWS)))
-    gathered = rows.mapInArrow(encode, "packed binary").repartition(tasks).rdd.mapPartitions(gather)
+    encoded = reader.select(rows, "target").mapInArrow(encode, "packed binary")
+    gathered = encoded.repartition(tasks).rdd.mapPartitions(gather)
     return gathered.map(lambda each: Block(each[:-1], 2 * each[-1].astype(np.int8) - 1, np.zeros(each.shape[1])))
 
 
-def _tree(blocks: RDD, splits: np.recarray, widths: list[int], residuals: Residuals, settings: Boosting) -> list[Node]:
-    """One tree, level by level. A histogram is indexed by measure, node and bin."""
-    nodes: list[Node] = []
+def _summed(blocks: RDD, histograms: Callable[[Iterator], Iterator[np.ndarray]]) -> np.ndarray:
+    counted = blocks.mapPartitions(histograms)
+    return counted.treeReduce(np.add) if counted.getNumPartitions() > MAX_DIRECT_TASKS else counted.reduce(np.add)
 
-    def count(wanted: list[int]) -> np.ndarray:
-        counted = blocks.mapPartitions(partial(_histograms, _routes(nodes, splits), wanted, widths, residuals))
-        return counted.treeReduce(np.add) if counted.getNumPartitions() > MAX_DIRECT_TASKS else counted.reduce(np.add)
+
+def _tree(
+    blocks: RDD, root: np.ndarray, splits: np.recarray, widths: list[int], residuals: Residuals, settings: Boosting
+) -> list[Node]:
+    """One tree, level by level from the histogram of its ``root``. A histogram is indexed by measure, node and bin."""
+    nodes: list[Node] = []
 
     def add_node(sums: np.ndarray) -> int:
         nodes.append(Node(int(sums[0]), *map(float, residuals.weight_and_mean(sums))))
         return len(nodes) - 1
 
-    histograms, starts = count([0]), np.cumsum([0, *widths])[splits.column]
+    histograms, starts = root, np.cumsum([0, *widths])[splits.column]
     level = [add_node(histograms[:, 0, : widths[0]].sum(axis=1))]
     for depth in range(settings.max_depth if len(splits) else 0):
         running = histograms.cumsum(axis=2)
@@ -166,7 +184,7 @@ def _tree(blocks: RDD, splits: np.recarray, widths: list[int], residuals: Residu
         if not families or depth + 1 == settings.max_depth:
             break
         parents, smaller, larger = map(list, zip(*families))
-        counted = count(smaller)
+        counted = _summed(blocks, partial(_histograms, _routes(nodes, splits), smaller, widths, residuals))
         level, histograms = smaller + larger, np.concatenate([counted, histograms[:, parents] - counted], axis=1)
     return nodes
 
@@ -192,32 +210,56 @@ def _leaves(routes: dict[int, tuple[int, ...]], codes: np.ndarray) -> np.ndarray
 
 
 def _histograms(
-    routes: dict[int, tuple[int, ...]], wanted: list[int], widths: list[int], residuals: Residuals, blocks: Iterator
+    routes: dict[int, tuple[int, ...]],
+    wanted: list[int],
+    widths: list[int],
+    residuals: Residuals,
+    blocks: Iterator,
+    count: bool = True,
 ) -> Iterator[np.ndarray]:
-    """A task's sums per measure, ``wanted`` node and bin."""
+    """A task's sums per measure, ``wanted`` node and bin. Without ``count`` the numbers of rows are left at 0."""
 
     def pick(block: Block) -> list[np.ndarray]:
         if not routes:
-            return [np.zeros(len(block.signs), dtype=np.intp), *block]
-        place = places.take(_leaves(routes, block.codes))
-        rows = np.flatnonzero(place >= 0)
-        return [each.take(rows, axis=-1) for each in (place, *block)]
+            return [np.zeros(len(block.signs), dtype=cell_type), *block]
+        place = places.take(_leaves(routes, block.codes), mode="wrap")
+        rows = np.flatnonzero(place < len(wanted))
+        # No index is out of range, and wrapping takes half as long as checking.
+        return [each.take(rows, axis=-1, mode="wrap") for each in (place, *block)]
 
     settle_worker()
-    places, total = np.full(2 * len(routes) + 1, -1), None
+    cell_type, spans = np.min_scalar_type(len(wanted) * max(MAX_JOINT_CODES, *widths)), _joint_columns(widths)
+    places, totals = np.full(2 * len(routes) + 1, len(wanted), dtype=cell_type), None
     places[wanted] = range(len(wanted))
-    cell_type = np.min_scalar_type(len(wanted) * max(widths))
     for run in batched(map(pick, blocks), RUN_ROWS // BLOCK_ROWS):
         place, codes, signs, margins = map(np.hstack, zip(*run))
-        place, measures = place.astype(cell_type), residuals.measures(signs, margins)
-        if total is None:
-            total = np.zeros((len(measures), len(wanted), sum(widths)), dtype=np.int64)
-        for column, width, end in zip(codes, widths, np.cumsum(widths)):
-            cells = (place * width + column).astype(np.intp)
+        measures = residuals.measures(signs, margins)
+        if totals is None:
+            totals = [np.zeros((len(measures), len(wanted), *widths[span]), dtype=np.int64) for span in spans]
+        for span, total in zip(spans, totals):
+            cells = place
+            for column, width in zip(codes[span], widths[span]):
+                cells = cells * width + column
+            cells = cells.astype(np.intp)
             for sums, measure in zip(total, measures):
-                counted = np.bincount(cells, measure, len(wanted) * width)
-                sums[:, end - width : end] += counted.astype(np.int64).reshape(-1, width)
-    yield total
+                if count or measure is not None:
+                    sums += np.bincount(cells, measure, sums.size).astype(np.int64).reshape(sums.shape)
+    yield np.concatenate([sums for total in totals for sums in _by_column(total)], axis=2)
+
+
+def _joint_columns(widths: list[int]) -> list[slice]:
+    """The stretches of columns that are counted as one."""
+    starts = [0]
+    for column in range(1, len(widths)):
+        if math.prod(widths[starts[-1] : column + 1]) > MAX_JOINT_CODES:
+            starts.append(column)
+    return list(map(slice, starts, [*starts[1:], len(widths)]))
+
+
+def _by_column(joint: np.ndarray) -> list[np.ndarray]:
+    """From sums per measure, node and combination of codes, the histogram of each column."""
+    axes = range(2, joint.ndim)
+    return [joint.sum(axis=tuple(other for other in axes if other != axis)) for axis in axes]
 
 
 def _advance(routes: dict[int, tuple[int, ...]], steps: np.ndarray, block: Block) -> Block:

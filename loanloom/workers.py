@@ -11,6 +11,9 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
+# Just under the largest freed block by which the GNU C library raises the amount of memory that it keeps for reuse.
+_REUSED_BYTES = 30 << 20
+
 
 def share_code(spark: SparkSession) -> None:
     """Let Python workers on this machine import the library from wherever the program found it.
@@ -30,10 +33,12 @@ def share[T](spark: SparkSession, parameters: T) -> Broadcast[T]:
 
 @cache
 def settle_worker() -> None:
-    """Exempt what this worker has imported from garbage collection, once.
+    """Exempt what this worker has imported from garbage collection, and have it reuse the memory of its arrays, once.
 
     A reused worker runs a full collection after every task, which over those modules takes longer than a short task.
+    And until it has freed one large block, it takes fresh pages from the system for every array of a few megabytes.
     """
+    np.empty(_REUSED_BYTES, dtype=np.uint8)
     gc.collect()
     gc.freeze()
 
